@@ -62,27 +62,34 @@ def mean(total_amount: str = "total_amount", count: str = "fact_count") -> Colum
     return F.col(total_amount).cast("double") / F.col(count)
 
 
-def _floor_divide(dividend: Column, divisor: Column) -> Column:
-    """The floor of a quotient of decimals whose divisor is positive; null if it is zero."""
-    divisor = F.when(divisor != 0, divisor)
-    return (dividend - F.pmod(dividend, divisor)) / divisor
+def _rounded_quotient(dividend: str, divisor: str) -> str:
+    """SQL for the whole number nearest to a quotient, halves upward, if the divisor is positive.
 
+    Dividing wide decimals rounds at the sixth place, which would lift 0.4999996 to a half. Taking
+    the remainder off first leaves a division without any rounding.
+    """
+    raised, doubled = f"(2 * {dividend} + {divisor})", f"if({divisor} > 0, 2 * {divisor}, NULL)"
+    return f"(({raised} - pmod({raised}, {doubled})) / {doubled})"
 
-def percent(part: Column, whole: Column) -> Column:
-    """``part / whole x 100``, rounded half away from zero to two places; null if whole is 0.
 
-    Dividing wide decimals rounds at the sixth place, which would lift 1.0049996 to 1.01. Taking
-    the remainder off first leaves a division without any rounding.
+def percent_sql(part: str, whole: str) -> str:
+    """The SQL text of ``percent``."""
+    hundredths = _rounded_quotient(f"10000 * abs({part})", f"abs({whole})")
+    return f"double({hundredths} * if((({part}) < 0) = (({whole}) < 0), 1, -1)) / 100"
+
+
+def percent(part: str, whole: str) -> Column:
+    """``part / whole x 100`` of two SQL expressions, rounded half away from zero to two places.
+
+    Null if the whole is null or 0. A negative whole keeps its sign.
     """
-    hundredths = _floor_divide(F.abs(part) * 20000 + F.abs(whole), F.abs(whole) * 2)
-    sign = F.when((part < 0) == (whole < 0), 1).otherwise(-1)
-    return (hundredths * sign).cast("double") / 100
+    return F.expr(percent_sql(part, whole))
 
 
-def whole_percent(part: Column, whole: Column) -> Column:
+def whole_percent(part: str, whole: str) -> Column:
     """``part / whole x 100`` as the nearest whole number, halves upward; null if whole is 0."""
-    signed_part = F.when(whole < 0, -part).otherwise(part)
-    return _floor_divide(signed_part * 200 + F.abs(whole), F.abs(whole) * 2).try_cast("bigint")
+    signed_part = f"if(({whole}) < 0, -100, 100) * ({part})"
+    return F.expr(_rounded_quotient(signed_part, f"abs({whole})")).try_cast("bigint")
 
 
 def dollar_label(amount: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money, periods
 from tallyhouse.jobs import star_writer
-from tallyhouse.jobs.loading import loadable
+from tallyhouse.jobs.loading import CUSTOM_SOURCE, loadable
 from tallyhouse.jobs.run_log import Run
 from tallyhouse.operators import cleaning, dimensions, facts
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
@@ -33,7 +33,7 @@ VERSION_COLUMNS = (*DECISION_COLUMNS[:6], "currency", "source_system", "delivery
 def merge_records(
     warehouse: Warehouse,
     raw_records: DataFrame,
-    source: str = "custom",
+    source: str = CUSTOM_SOURCE,
     rules: CategoryRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Merge records in one run, and return what was decided for each entry.

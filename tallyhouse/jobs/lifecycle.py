@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.frames import union_all
-from tallyhouse.jobs.loading import load_sources
+from tallyhouse.jobs.loading import load_sources, raise_failures
 from tallyhouse.jobs.run_log import LoadResult, create_missing_tables
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.operators.star import Star
@@ -44,14 +44,13 @@ def first_start(
 ) -> DataFrame:
     """Go from export folders to a filled warehouse with its views, and report quarterly profit.
 
-    Raises ``WarehouseError`` if the warehouse has no facts afterwards.
+    Raises ``WarehouseError`` rather than report on part of the data or on none.
     """
-    results = load_sources(warehouse, folders, rules=rules)
-    initialize(warehouse)
+    raise_failures(load_sources(warehouse, folders, rules=rules))
     star = star_of(warehouse)
     if star.facts.isEmpty():
-        causes = [f"{result.source}: {result.error or 'no records'}" for result in results]
-        raise WarehouseError(f"no facts were loaded ({'; '.join(causes)})")
+        raise WarehouseError("no facts were loaded")
+    catalog.publish(star)
     return views.with_profit(views.income_lines(star, *views.QUARTER)).orderBy("year", "quarter")
 
 
@@ -65,7 +64,7 @@ def full_refresh(
     """Empty the star and its logs, and load the folders anew under the given rules.
 
     Nothing changes unless this is ``confirmed`` and every folder exists. If a source fails, the
-    others are still loaded and ``WarehouseError`` is raised at the end.
+    others are still loaded and ``LoadFailed`` is raised at the end.
     """
     if not confirmed:
         raise ValueError("a full refresh empties the warehouse and has to be confirmed")
@@ -78,6 +77,5 @@ def full_refresh(
     create_missing_tables(emptied)
     emptied.commit()
     results = load_sources(warehouse, folders, rules=rules)
-    if failures := [f"{result.source}: {result.error}" for result in results if result.error]:
-        raise WarehouseError(f"the refresh is incomplete ({'; '.join(failures)})")
+    raise_failures(results)
     return results

@@ -1,11 +1,11 @@
 """Loading export files and flat records into a warehouse.
 
 Loads append: the same input loaded twice counts twice. To make a load safe to restart, give it a
-``load_key``; once a run with that key has completed, loading it again does nothing.
+``load_key``; once a source has completed a run with that key, loading it again does nothing.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.frames import spread
-from tallyhouse.jobs.run_log import LoadResult, Run, completed_result
+from tallyhouse.jobs.run_log import LoadFailed, LoadResult, Run, completed_result
 from tallyhouse.jobs.star_writer import write_records
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.session import run_together
@@ -24,6 +24,7 @@ from tallyhouse.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 ALL_SOURCES = "all"
+CUSTOM_SOURCE = "custom"
 
 
 def loadable(raw_records: DataFrame) -> DataFrame:
@@ -35,13 +36,13 @@ def loadable(raw_records: DataFrame) -> DataFrame:
 def load_records(
     warehouse: Warehouse,
     raw_records: DataFrame,
-    source: str = "custom",
+    source: str = CUSTOM_SOURCE,
     rules: CategoryRules = DEFAULT_RULES,
     load_key: str | None = None,
 ) -> LoadResult:
     """Load records from any extractor in one run. Their schema is checked before any write."""
     records = loadable(raw_records)
-    if earlier := completed_result(warehouse, load_key):
+    if earlier := completed_result(warehouse, source, load_key):
         return earlier
     with Run(warehouse, source, load_key) as run:
         write_records(run, records, rules)
@@ -52,19 +53,26 @@ def write_documents(run: Run, documents: Mapping[str, DataFrame], rules: Categor
     """Write the records of a table of documents per source, and list all in ``load_documents``.
 
     An invalid document loads nothing and stops no other. It is listed with its reason and its text.
+    Each document is read and parsed once for both purposes.
     """
-    run_id = F.lit(run.result.run_id)
-
-    def list_documents() -> None:
-        listed = exports.validate(documents).withColumn("run_id", run_id)
-        written = run.change.append("load_documents", listed)
-        counts = written.agg(F.count("*"), F.count_if(F.col("status") != VALID)).first()
-        run.result.documents, run.result.invalid_documents = counts
-
-    records = exports.extract(documents).withColumns(
-        {"delivery_id": F.col("doc_id"), "record_id": F.lit(None).cast("bigint")}
-    )
-    run_together(run.change.spark, partial(write_records, run, records, rules), list_documents)
+    parsed = {
+        source: exports.export_format(source).parse(table).drop("body").persist()
+        for source, table in documents.items()
+    }
+    try:
+        listed = exports.validate(parsed).withColumn("run_id", F.lit(run.result.run_id))
+        counts = run.change.append("load_documents", listed).agg(
+            F.count("*"), F.count_if(F.col("status") != VALID)
+        )
+        records = exports.extract(parsed).withColumns(
+            {"delivery_id": F.col("doc_id"), "record_id": F.lit(None).cast("bigint")}
+        )
+        (run.result.documents, run.result.invalid_documents), _ = run_together(
+            run.change.spark, counts.first, partial(write_records, run, records, rules)
+        )
+    finally:
+        for table in parsed.values():
+            table.unpersist()
 
 
 def load_exports(
@@ -74,9 +82,9 @@ def load_exports(
     rules: CategoryRules = DEFAULT_RULES,
     load_key: str | None = None,
 ) -> LoadResult:
-    """Load a folder of one source's JSON files in one run. A failure is logged, then raised."""
+    """Load a folder of one source's JSON files in one run; raises ``LoadFailed`` if that fails."""
     exports.export_format(source)
-    if earlier := completed_result(warehouse, load_key):
+    if earlier := completed_result(warehouse, source, load_key):
         return earlier
     with Run(warehouse, source, load_key) as run:
         write_documents(run, {source: read_export_folder(warehouse.spark, folder)}, rules)
@@ -88,6 +96,7 @@ def load_sources(
     folders: Mapping[str, str],
     source: str = ALL_SOURCES,
     rules: CategoryRules = DEFAULT_RULES,
+    load_key: str | None = None,
 ) -> list[LoadResult]:
     """Load one source or all from their folders, each in a run of its own.
 
@@ -100,11 +109,16 @@ def load_sources(
             raise ValueError(f"no folder is given for {name}")
     results = []
     for name in chosen:
-        run = Run(warehouse, name)
         try:
-            with run:
-                write_documents(run, {name: read_export_folder(warehouse.spark, folders[name])}, rules)
-        except Exception:
-            logger.exception("loading %s failed", name)
-        results.append(run.result)
+            results.append(load_exports(warehouse, name, folders[name], rules, load_key))
+        except LoadFailed as failure:
+            logger.error("%s", failure)
+            results.append(failure.result)
     return results
+
+
+def raise_failures(results: Sequence[LoadResult]) -> None:
+    """Raise ``LoadFailed`` for the first of the results that carries an error."""
+    for result in results:
+        if result.error:
+            raise LoadFailed(result)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.periods import moment_literal, utc_now
-from tallyhouse.jobs.loading import loadable
+from tallyhouse.jobs.loading import CUSTOM_SOURCE, loadable
 from tallyhouse.operators import cleaning
 from tallyhouse.session import run_together
 from tallyhouse.sources.rejects import write_rejects
@@ -26,7 +26,7 @@ class Replay(NamedTuple):
     rejects_path: str | None
 
 
-def quarantine(raw_records: DataFrame, folder: str, source: str = "custom") -> str | None:
+def quarantine(raw_records: DataFrame, folder: str, source: str = CUSTOM_SOURCE) -> str | None:
     """Write the records that can't be loaded as CSV in ``folder``; return the path, if any."""
     rejects = cleaning.rejected(cleaning.assess(loadable(raw_records)))
     return write_rejects(rejects, folder, source)

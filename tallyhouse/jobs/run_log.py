@@ -6,6 +6,7 @@ import logging
 import uuid
 from dataclasses import asdict, dataclass
 from decimal import Decimal
+from typing import NoReturn
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.periods import utc_now
 from tallyhouse.operators.runs import COMPLETED, FAILED, STARTED
 from tallyhouse.sources.dataset import literal_table
-from tallyhouse.sources.warehouse import Snapshot, Warehouse
+from tallyhouse.sources.warehouse import Snapshot, Warehouse, WarehouseError
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +35,14 @@ class LoadResult:
     error: str | None = None
 
 
+class LoadFailed(WarehouseError):
+    """A run failed and was logged as such. ``result`` names the run and its error."""
+
+    def __init__(self, result: LoadResult):
+        super().__init__(f"loading {result.source} failed: {result.error}")
+        self.result = result
+
+
 def create_missing_tables(change: Snapshot) -> list[str]:
     """Declare the warehouse tables that don't exist yet, and return their names."""
     missing = [name for name in schemas.WAREHOUSE_TABLES if not change.has(name)]
@@ -73,13 +82,13 @@ class Run:
             self._commit_event(self.change, COMPLETED)
         except Exception as error:
             self.fail(error)
-            raise
 
-    def fail(self, error: Exception) -> None:
-        """Log the error and abandon everything that the run wrote."""
+    def fail(self, error: Exception) -> NoReturn:
+        """Log the error, abandon everything that the run wrote, and raise ``LoadFailed``."""
         message = f"{type(error).__name__}: {error}"
         self.result = LoadResult(self.result.run_id, self.result.source, error=message)
         self._commit_event(self.warehouse.snapshot(), FAILED)
+        raise LoadFailed(self.result) from error
 
     def _commit_event(self, change: Snapshot, status: str) -> None:
         event = asdict(self.result) | {
@@ -97,13 +106,13 @@ class Run:
         logger.info("run %s of %s %s", self.result.run_id, self.result.source, status)
 
 
-def completed_result(warehouse: Warehouse, load_key: str | None) -> LoadResult | None:
+def completed_result(warehouse: Warehouse, source: str, load_key: str | None) -> LoadResult | None:
     """The logged result of the run that has already completed this load, if there is one."""
     state = warehouse.snapshot()
     if load_key is None or not state.has("load_runs"):
         return None
-    is_it = (F.col("load_key") == load_key) & (F.col("status") == COMPLETED)
-    event = state.table("load_runs").where(is_it).first()
+    same_load = (F.col("source_system") == source) & (F.col("load_key") == load_key)
+    event = state.table("load_runs").where(same_load & (F.col("status") == COMPLETED)).first()
     if event is None:
         return None
     counts = {name: event[name] for name in schemas.LOAD_COUNTS}

@@ -36,7 +36,7 @@ def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
             partial(write_rejects, run, staged),
             partial(add_days, run, accepted),
             partial(add_sources, run, accepted),
-            partial(_merge_accounts, run, accepted, rules),
+            partial(_merge_accounts, run, accepted, rules, scratch),
             partial(last_fact_key, run),
         )
         run_together(
@@ -83,8 +83,8 @@ def add_sources(run: Run, accepted: DataFrame) -> None:
     run.change.replace("dim_source", stored.unionByName(added))
 
 
-def _merge_accounts(run: Run, accepted: DataFrame, rules: CategoryRules) -> None:
-    incoming = dimensions.distinct_accounts(accepted, rules, F.col("position"))
+def _merge_accounts(run: Run, accepted: DataFrame, rules: CategoryRules, scratch: Scratch) -> None:
+    incoming = scratch.keep(dimensions.distinct_accounts(accepted, rules, F.col("position")))
     merged = dimensions.merge_accounts(run.change.table("dim_account"), incoming, run.started_at)
     run.change.replace("dim_account", merged)
 

@@ -11,6 +11,7 @@ from tallyhouse.operators import cleaning, dimensions, facts
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.operators.star import Star
 from tallyhouse.reports.breakdowns import monthly_statements
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import PARTITION_COLUMNS, Warehouse
 
 METRICS_COVER = "monthly_metrics_covered_until"
@@ -50,8 +51,9 @@ def upsert_accounts(
         described_by=dimensions.first_of_latest_batch(),
         introduced_by=F.struct("batch_id", "record_id"),
     )
-    merged = dimensions.merge_accounts(change.table("dim_account"), incoming, now)
-    written = change.replace("dim_account", merged)
+    with Scratch(warehouse.spark, "accounts") as scratch:
+        merged = dimensions.merge_accounts(change.table("dim_account"), scratch.keep(incoming), now)
+        written = change.replace("dim_account", merged)
     change.commit()
     action = (
         F.when(F.col("created_at") == moment_literal(now), "inserted")

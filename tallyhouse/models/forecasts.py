@@ -1,6 +1,6 @@
 """Forecasts per category and per account. All series are fitted at once, by aggregation."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import periods
@@ -83,7 +83,7 @@ def account_months(star: Star, year: int) -> DataFrame:
         .withColumn("typical", F.median("grown").over(Window.partitionBy("account_key", "month")))
     )
 
-    def by_month(value):
+    def by_month(value: Column) -> Column:
         entries = F.collect_set(F.when(value.isNotNull(), F.struct("month", value)))
         return F.map_from_entries(entries)
 

@@ -7,7 +7,7 @@
    branches use either but none uses both, such as "Raw Materials" and "Materials Bought".
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import is_small
@@ -80,7 +80,7 @@ def _word_roles(uses: DataFrame) -> DataFrame:
     aspects = ["account_type", "account_category"]
     count = F.col("count")
 
-    def largest_share(aspect: str):
+    def largest_share(aspect: str) -> Column:
         chosen = F.when(F.col("aspect") == aspect, count)
         return F.coalesce(F.max(chosen) / F.sum(chosen), F.lit(1.0))
 

@@ -120,7 +120,7 @@ def merge_accounts(
     """The dimension after ``distinct_accounts`` were merged in.
 
     A known account takes the incoming description, a null parent included. It keeps its key, its
-    creation time and the source's names for it.
+    creation time and the source's names for it. ``incoming`` is read twice, so store it first.
     """
     overwritten = (*DESCRIPTION, *also_overwrite)
     update = F.struct(

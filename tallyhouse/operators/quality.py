@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.frames import with_columns_once
 from tallyhouse.functions import money
 from tallyhouse.functions.text import strip
 from tallyhouse.operators import cleaning
@@ -31,7 +32,7 @@ def constraint_violations(records: DataFrame) -> DataFrame:
     A record's breaches are packed into the bits of one number, so that finding repeated ids
     shuffles two integers per record and none of its text.
     """
-    amount = strip("amount")
+    amount = F.col("trimmed_amount")
     checks = {(name, "not_null"): F.isnull(name) for name in REQUIRED_FIELDS}
     checks |= {(name, "length"): F.length(name) > n for name, n in schemas.MAX_LENGTHS.items()}
     checks["amount", "range"] = money.parse_amount(amount).isNull() & money.is_number(amount)
@@ -43,7 +44,8 @@ def constraint_violations(records: DataFrame) -> DataFrame:
     found["record_id", "unique"] = is_repeated
     listed = F.array_compact(F.array(*[F.when(found[check], F.lit(list(check))) for check in found]))
     return (
-        records.groupBy("record_id")
+        with_columns_once(records, trimmed_amount=strip("amount"))
+        .groupBy("record_id")
         .agg(F.bit_or(breaches).alias("breaches"), F.count("*").alias("row_count"))
         .where((F.col("breaches") > 0) | is_repeated)
         .withColumn("check", F.explode(listed))

@@ -72,6 +72,6 @@ def load_health(events: DataFrame) -> DataFrame:
         .groupBy(groups)
         .agg(F.avg(seconds).cast("double").alias("median_seconds"))
     )
-    failed = F.col("records_failed").cast(money.TOTAL)
-    reject_percent = money.percent(failed, failed + F.col("records_processed"))
+    failed = f"CAST(records_failed AS {money.TOTAL})"
+    reject_percent = money.percent(failed, f"{failed} + records_processed")
     return months.withColumn("reject_percent", reject_percent).join(medians, groups, "left")

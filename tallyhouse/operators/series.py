@@ -61,7 +61,7 @@ def account_coverage(star: Star) -> DataFrame:
             *[count.alias(name) for name, count in counts.items()],
         )
     )
-    missing = F.col("missing_months")
+    sparsity = money.percent("bigint(missing_months)", "missing_months + active_months")
     return (
         star.accounts.join(histories, "account_key", "left")
         .select(
@@ -70,20 +70,20 @@ def account_coverage(star: Star) -> DataFrame:
             "last_month",
             *[money.or_zero(name).cast("int").alias(name) for name in counts],
         )
-        .withColumn("sparsity_percent", money.percent(missing, missing + F.col("active_months")))
+        .withColumn("sparsity_percent", sparsity)
     )
 
 
 def outlier_facts(facts: DataFrame, min_facts: int = 12, max_z_score: float = 3.0) -> DataFrame:
     """The facts that lie more than ``max_z_score`` standard deviations from their account's mean."""
     amount = F.col("amount").cast("double")
+    is_judged = (F.count("*") >= min_facts) & (F.min(amount) < F.max(amount))
     histories = facts.groupBy("account_key").agg(
-        F.count("*").alias("fact_count"),
+        is_judged.alias("is_judged"),
         F.avg(amount).alias("mean_amount"),
         F.stddev_samp(amount).alias("stddev_amount"),
     )
-    judged = histories.where((F.col("fact_count") >= min_facts) & (F.col("stddev_amount") > 0))
-    statistics = materialize(judged.drop("fact_count"), "account-statistics")
+    statistics = materialize(histories.where("is_judged").drop("is_judged"), "account-statistics")
     return (
         lookup(facts, statistics, "account_key")
         .withColumn("z_score", F.try_divide(amount - F.col("mean_amount"), "stddev_amount"))

@@ -20,8 +20,7 @@ from tallyhouse.session import run_together
 
 TOP_EXPENSES_AGAINST_REVENUE = """
 SELECT year_quarter, int(rank_in_quarter) AS rank_in_quarter, account_name, account_category,
-       total_amount, revenue,
-       double(round(try_divide(total_amount * 100e12BD, revenue), -10) / 1e12BD) AS percent_of_revenue
+       total_amount, revenue, percent_of(total_amount, revenue) AS percent_of_revenue
 FROM v_top_accounts_quarterly JOIN v_profit_loss USING (year, quarter, year_quarter)
 WHERE year = :year AND account_type = 'expense' AND rank_in_quarter <= :places
 ORDER BY year_quarter, rank_in_quarter

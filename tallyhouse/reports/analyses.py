@@ -78,7 +78,7 @@ def monthly_margin(star: Star, year: int) -> DataFrame:
 
 def quarterly_revenue_change(star: Star, year: int) -> DataFrame:
     """Revenue against the quarter before, within one year: its first quarter has no change."""
-    previous = F.col("previous_quarter_revenue")
+    change = money.percent("revenue - previous_quarter_revenue", "previous_quarter_revenue")
     by_quarter = Window.partitionBy("year").orderBy("year_quarter")
     return (
         star.in_year(year)
@@ -89,33 +89,33 @@ def quarterly_revenue_change(star: Star, year: int) -> DataFrame:
             F.col("total_amount").alias("revenue"),
             F.lag("total_amount").over(by_quarter).alias("previous_quarter_revenue"),
         )
-        .withColumn("percent_change", money.percent(F.col("revenue") - previous, previous))
+        .withColumn("percent_change", change)
         .orderBy("year_quarter")
     )
 
 
 def _side_by_side(star: Star, group: str, period: str, first: object, second: object) -> DataFrame:
-    """Each group's totals in a ``first`` and a ``second`` period, null where it has no facts."""
+    """Each group's totals in two periods as ``before`` and ``after``, null without facts."""
     return (
         star.where(F.col(period).isin(first, second))
         .booked(group, period)
         .groupBy(group)
         .agg(
-            money.total(F.when(F.col(period) == first, F.col("amount"))).alias("first"),
-            money.total(F.when(F.col(period) == second, F.col("amount"))).alias("second"),
+            money.total(F.when(F.col(period) == first, F.col("amount"))).alias("before"),
+            money.total(F.when(F.col(period) == second, F.col("amount"))).alias("after"),
         )
     )
 
 
 def compare_quarters(star: Star, first: str, second: str) -> DataFrame:
     """Two quarters side by side for each account type."""
-    before, after = money.or_zero("first"), money.or_zero("second")
+    before, after = money.or_zero("before"), money.or_zero("after")
     return _side_by_side(star, "account_type", "year_quarter", first, second).select(
         "account_type",
         before.alias("q1_amount"),
         after.alias("q2_amount"),
         (after - before).alias("change"),
-        money.percent(after - before, before).alias("percent_change"),
+        money.percent("coalesce(after, 0) - before", "before").alias("percent_change"),
     )
 
 
@@ -128,7 +128,7 @@ def category_increase(
     star: Star, year: int, previous_year: int, account_type: str = "expense", limit: int = 10
 ) -> DataFrame:
     """The categories that rose most. A new category rises by its whole total."""
-    before, after = money.or_zero("first"), F.col("second")
+    before, after = money.or_zero("before"), F.col("after")
     increases = (
         _category_years(star, year, previous_year, account_type)
         .where(after.isNotNull())
@@ -137,7 +137,7 @@ def category_increase(
             after.alias("current_amount"),
             before.alias("previous_amount"),
             (after - before).alias("absolute_increase"),
-            money.percent(after - before, before).alias("percent_increase"),
+            money.percent("after - before", "before").alias("percent_increase"),
         )
     )
     return leaders(increases, largest_first("absolute_increase", "account_category"), limit)
@@ -149,7 +149,7 @@ def top_growing_category(
     """Of the categories with facts in both years, the one that rose most."""
     return (
         _category_years(star, year, previous_year, account_type)
-        .select("account_category", (F.col("second") - F.col("first")).alias("increase"))
+        .select("account_category", (F.col("after") - F.col("before")).alias("increase"))
         .where(F.isnotnull("increase"))
         .orderBy(F.desc("increase"), "account_category")
         .limit(1)

@@ -80,7 +80,7 @@ def drilldown(star: Star) -> DataFrame:
         # As part of a struct, a null category is equal to itself.
         line_above = F.struct(*keys).alias("line_above")
         wholes = above.select(line_above, F.col("total_amount").alias("whole"))
-        share = money.percent(F.col("total_amount"), F.col("whole"))
+        share = money.percent("total_amount", "whole")
         joined = lookup(lines.select("*", line_above), wholes, "line_above")
         return joined.withColumn("share_percent", share).drop("line_above", "whole")
 
@@ -176,7 +176,7 @@ def expense_change_drivers(star: Star) -> DataFrame:
         year.alias("year"),
         quarter.alias("quarter"),
         F.col("current").alias("expenses"),
-        money.percent(change, F.col("previous")).alias("change_percent"),
+        money.percent("current - previous", "previous").alias("change_percent"),
         F.col("category.key").alias("driver_category"),
         F.col("category.change").alias("category_change"),
         F.col("category.account.key").alias("driver_account_key"),

@@ -32,9 +32,15 @@ VIEWS = {
 
 OBSOLETE_VIEWS = ("v_top_accounts",)
 
+# Gives queries the exactly rounded percentage that the views use.
+PERCENT_FUNCTION = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION percent_of(part {money.TOTAL}, whole {money.TOTAL})
+RETURNS DOUBLE RETURN {money.percent_sql("part", "whole")}
+"""
+
 
 def publish(star: Star) -> dict[str, DataFrame]:
-    """Make the four star tables and the eight views usable by name in the session's SQL.
+    """Make the four star tables, the eight views and ``percent_of`` usable in the session's SQL.
 
     No data is read. The names show the star as it is now, so publish again after a load.
     """
@@ -45,8 +51,10 @@ def publish(star: Star) -> dict[str, DataFrame]:
         "dim_source": star.sources,
         **{name: view.define(star) for name, view in VIEWS.items()},
     }
+    spark = star.facts.sparkSession
+    spark.sql(PERCENT_FUNCTION)
     for name in OBSOLETE_VIEWS:
-        star.facts.sparkSession.catalog.dropTempView(name)
+        spark.catalog.dropTempView(name)
     for name, rows in named.items():
         rows.createOrReplaceTempView(name)
     return named

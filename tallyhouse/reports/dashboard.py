@@ -164,5 +164,5 @@ def expense_share(star: Star, limit: int = TOP_CATEGORIES) -> DataFrame:
         "account_category",
         shorten("account_category", CATEGORY_LABEL_WIDTH).alias("label"),
         F.col("total_amount").cast("double"),
-        money.whole_percent(F.col("total_amount"), F.col("all_expenses")).alias("share_percent"),
+        money.whole_percent("total_amount", "all_expenses").alias("share_percent"),
     )

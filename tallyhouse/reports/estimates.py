@@ -1,8 +1,9 @@
 """Estimates from fixed-size sketches, which cost one pass over the facts however many there are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.periods import month_label
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import Star
@@ -41,12 +42,20 @@ def amount_quantiles(star: Star) -> DataFrame:
     """Estimated typical and extreme amounts per category, account type and year."""
     groups = ["account_category", "account_type"]
     accounts = star.categorized().accounts.select("account_key", *groups)
-    quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    amount = F.col("amount")
+    quantiles = F.percentile_approx(amount.cast("double"), [*QUANTILES.values()], QUANTILE_ACCURACY)
+
+    def as_amount(estimate: Column) -> Column:
+        # The sketch holds doubles, which can't give back every digit of an extreme amount.
+        least, greatest = F.min(amount), F.max(amount)
+        exact = F.when(estimate <= least, least).when(estimate >= greatest, greatest)
+        return exact.otherwise(estimate.cast(AMOUNT))
+
     return (
         lookup(star.facts, accounts, "account_key")
         .groupBy(*groups, "year")
         .agg(
             F.count("*").alias("fact_count"),
-            *[quantiles[place].alias(name) for place, name in enumerate(QUANTILES)],
+            *[as_amount(quantiles[place]).alias(name) for place, name in enumerate(QUANTILES)],
         )
     )

@@ -74,7 +74,7 @@ def top_accounts(
         raise ValueError(f"period must be one of {', '.join(views.RANKINGS)}, not {period!r}")
     ranking = views.RANKINGS[period]
     totals = views.named_account_totals(star.in_year(year).of_type(account_type), ranking)
-    groups = ["account_type", ranking.within]
+    groups = ["account_type", *ranking.period]
     top = top_per_group(totals, groups, views.largest_account_first(), limit, ranking.rank)
     return presented(top.orderBy(F.desc("year"), F.desc("total_amount"), *groups, ranking.rank))
 

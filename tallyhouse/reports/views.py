@@ -17,16 +17,15 @@ NAMED_ACCOUNT = ("account_name", "account_type", "account_category")
 
 
 class Ranking(NamedTuple):
-    """The period columns of an account ranking, the one that it restarts on, and its rank column."""
+    """The period columns of an account ranking, and the name of its rank column."""
 
     period: tuple[str, ...]
-    within: str
     rank: str
 
 
 RANKINGS = {
-    "yearly": Ranking(("year",), "year", "rank_in_type_year"),
-    "quarterly": Ranking(QUARTER, "year_quarter", "rank_in_quarter"),
+    "yearly": Ranking(("year",), "rank_in_type_year"),
+    "quarterly": Ranking(QUARTER, "rank_in_quarter"),
 }
 
 
@@ -80,8 +79,7 @@ def with_profit(lines: DataFrame) -> DataFrame:
     profits = lines.selectExpr(
         "*", "revenue - cogs AS gross_profit", "revenue - cogs - expenses AS net_profit"
     )
-    margin = money.percent(F.col("net_profit"), F.col("revenue"))
-    return profits.withColumn("profit_margin_percent", margin)
+    return profits.withColumn("profit_margin_percent", money.percent("net_profit", "revenue"))
 
 
 def profit_loss(star: Star) -> DataFrame:
@@ -103,11 +101,10 @@ def yoy_growth(star: Star) -> DataFrame:
     )
     # Because it mentions the total, the subquery shares the aggregation instead of scanning again.
     first_year = totals.agg(F.min(F.when(F.isnotnull("total_amount"), F.col("year")))).scalar()
-    growth = F.col("current_amount") - money.or_zero("previous_amount")
-    return compared.where(F.col("current_year") > first_year).select(
-        "*",
-        growth.alias("absolute_growth"),
-        money.percent(growth, F.col("previous_amount")).alias("growth_percent"),
+    return (
+        compared.where(F.col("current_year") > first_year)
+        .selectExpr("*", "current_amount - coalesce(previous_amount, 0) AS absolute_growth")
+        .withColumn("growth_percent", money.percent("absolute_growth", "previous_amount"))
     )
 
 
@@ -122,12 +119,8 @@ def monthly_trend(star: Star) -> DataFrame:
         F.col("total_amount").alias("month_total"),
         F.lag("total_amount").over(by_month).alias("prev_month_total"),
     )
-    change = F.col("month_total") - F.col("prev_month_total")
-    return months.select(
-        "*",
-        change.alias("mom_change"),
-        money.percent(change, F.col("prev_month_total")).alias("mom_change_percent"),
-    )
+    changes = months.selectExpr("*", "month_total - prev_month_total AS mom_change")
+    return changes.withColumn("mom_change_percent", money.percent("mom_change", "prev_month_total"))
 
 
 def named_account_totals(star: Star, ranking: Ranking) -> DataFrame:
@@ -149,7 +142,7 @@ def largest_account_first() -> list[Column]:
 def _ranked_accounts(star: Star, ranking: Ranking) -> DataFrame:
     return rank_rows(
         named_account_totals(star, ranking),
-        ["account_type", ranking.within],
+        ["account_type", *ranking.period],
         largest_account_first(),
         ranking.rank,
         groups_are_small=star.has_few_accounts,

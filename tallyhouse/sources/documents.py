@@ -3,6 +3,8 @@
 import os
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallyhouse.functions import nested
 
 VALID = "valid"
 BYTES_PER_TASK = 32 << 20
+SMALL_FILE_BYTES = 256 << 10
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,17 +23,22 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     so as its place in the load order. Any other name gives a stable id that is derived from it.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(str(folder))
-    # Spark prices each file at megabytes, which would give a few dozen small exports a task.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(scan) // BYTES_PER_TASK)
     files = scan.select(
         F.col("_metadata.file_name").alias("escaped_name"),
         F.col("modificationTime").alias("modified"),
         F.col("content").cast("string").alias("body"),
-    ).coalesce(tasks)
+    )
+    listed, size = len(scan._jdf.inputFiles()), estimated_bytes(scan)
+    tasks = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
+    if files.coalesce(tasks).count() < listed:
+        files = _with_empty_files(files)
+    if size < listed * SMALL_FILE_BYTES:
+        # Spark gives a task a few dozen files however small they are, and the largest to the same.
+        files = files.coalesce(tasks).repartition(tasks, "escaped_name")
 
     name = F.url_decode(F.replace("escaped_name", F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(name, r"\A(0|-?[1-9][0-9]*)\.json\z", 1).try_cast("bigint")
-    return _with_empty_files(files).select(
+    return files.select(
         F.coalesce(number, F.xxhash64(name)).alias("doc_id"),
         name.alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), "modified").alias("received_at"),
@@ -40,16 +48,8 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_empty_files(files: DataFrame) -> DataFrame:
     """Add the files of length zero, which Spark lists but never scans, so that they get refused."""
-    spark = files.sparkSession
-    uris = files._jdf.inputFiles()
-    if len(uris) == files.count():
-        return files
-    jvm = spark._jvm
-    strings = jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(uris), strings)
-    names = DataFrame(listing, spark).select(
-        F.substring_index("value", "/", -1).alias("escaped_name")
-    )
+    listed = pa.table({"escaped_name": [uri.rpartition("/")[2] for uri in files.inputFiles()]})
+    names = files.sparkSession.createDataFrame(listed)
     empty = names.join(files, "escaped_name", "left_anti")
     return files.unionByName(empty, allowMissingColumns=True)
 
@@ -62,8 +62,6 @@ def write_export_folder(documents: DataFrame, folder_uri: str) -> None:
     target = folder_uri.replace("s3a://", "s3://", 1)
 
     def write_files(rows: Iterator[Row]) -> None:
-        from pyarrow import fs
-
         if target.startswith("file:"):
             system, folder = fs.LocalFileSystem(), os.path.normpath(target.removeprefix("file:"))
         else:
@@ -76,10 +74,13 @@ def write_export_folder(documents: DataFrame, folder_uri: str) -> None:
 
 
 def parse(documents: DataFrame, envelope_fault: Callable[[Column], Column]) -> DataFrame:
-    """Add the parsed ``document`` and its ``status``. Nothing in a body can raise.
+    """Add the parsed ``document``, its ``status`` and, unless that is valid, its ``invalid_body``.
 
     ``envelope_fault`` names what a document with a ``data`` entry lacks in its format, or is null.
+    Documents that are parsed already stay as they are.
     """
+    if "document" in documents.columns:
+        return documents
     # Without this Spark refuses an object with a repeated key; with it the last one counts.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     document = F.col("document")
@@ -89,4 +90,5 @@ def parse(documents: DataFrame, envelope_fault: Callable[[Column], Column]) -> D
         .otherwise(F.coalesce(envelope_fault(document), F.lit(VALID)))
     )
     parsed = with_columns_once(documents, document=nested.parse_document("body"))
-    return parsed.withColumn("status", status)
+    invalid_body = F.when(F.col("status") != VALID, F.col("body"))
+    return parsed.withColumn("status", status).withColumn("invalid_body", invalid_body)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
 from tallyhouse.sources import column_reports, period_statements
-from tallyhouse.sources.documents import VALID
 
 
 @dataclass(frozen=True)
@@ -39,11 +38,10 @@ def export_format(source: str) -> ExportFormat:
 
 def validate(documents: Mapping[str, DataFrame]) -> DataFrame:
     """Every document's status, and the body of each invalid one, from a table per source system."""
-    body = F.when(F.col("status") != VALID, F.col("body")).alias("invalid_body")
     return union_all(
         export_format(source)
         .parse(table)
-        .select(F.lit(source).alias("source_system"), "doc_id", "file_name", "status", body)
+        .select(F.lit(source).alias("source_system"), "doc_id", "file_name", "status", "invalid_body")
         for source, table in documents.items()
     )
 

@@ -37,7 +37,7 @@ def watch_reject_rates(
             *[F.count_if(F.col("error_type") == kind).alias(kind) for kind in cleaning.ERROR_TYPES],
         )
     )
-    rate = money.percent(sum(map(F.col, cleaning.ERROR_TYPES)), F.col("record_count"))
+    rate = money.percent(" + ".join(cleaning.ERROR_TYPES), "record_count")
     return log_changes("reject_rates", hours.withColumn("reject_percent", rate), warehouse, trigger)
 
 
