@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark gives a file scan no more than one task for this many bytes.
+# A file scan of this many bytes may well be a single task.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 

@@ -92,6 +92,12 @@ def whole_percent(part: str, whole: str) -> Column:
     return F.expr(_rounded_quotient(signed_part, f"abs({whole})")).try_cast("bigint")
 
 
+def share(amount: str, part: str, whole: str) -> Column:
+    """``amount x part / whole`` of SQL expressions to the nearest cent, for a positive whole."""
+    cents = _rounded_quotient(f"100 * ({amount}) * ({part})", f"({whole})")
+    return F.expr(f"{cents} / 100").cast(TOTAL)
+
+
 def dollar_label(amount: Column | str) -> Column:
     """Whole dollars for display, such as ``$1,235``."""
     return F.concat(F.lit("$"), F.format_number(F.round(amount, 0), 0))

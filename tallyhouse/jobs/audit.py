@@ -72,9 +72,10 @@ def document_totals(warehouse: Warehouse) -> DataFrame:
     star = Star(state.table)
     facts = lookup(star.facts, star.source_names(), "source_key")
     outcomes = _outcomes(facts, state.rejects(), ["source_system", "delivery_id"])
+    document = ["source_system", "doc_id"]
     return (
         state.table("load_documents")
-        .select("source_system", "doc_id", "status")
-        .join(outcomes.withColumnRenamed("delivery_id", "doc_id"), ["source_system", "doc_id"], "left")
+        .select(*document, "status")
+        .join(outcomes.withColumnRenamed("delivery_id", "doc_id"), document, "left")
         .fillna(0)
     )

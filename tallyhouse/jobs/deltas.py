@@ -16,18 +16,16 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
-DECISION_COLUMNS = (
+ENTRY_VERSION = (
     "record_id",
     "account_id",
     "period_start",
     "period_end",
     "source_record_id",
     "amount",
-    "stored_fact_key",
-    "stored_amount",
-    "action",
 )
-VERSION_COLUMNS = (*DECISION_COLUMNS[:6], "currency", "source_system", "delivery_id", "extracted_at")
+DECISION_COLUMNS = (*ENTRY_VERSION, "stored_fact_key", "stored_amount", "action")
+VERSION_COLUMNS = (*ENTRY_VERSION, "currency", "source_system", "delivery_id", "extracted_at")
 
 
 def merge_records(

@@ -23,7 +23,7 @@ def star_of(warehouse: Warehouse) -> Star:
 
 
 def initialize(warehouse: Warehouse) -> DataFrame:
-    """Create the tables that are missing, publish the views, and list the tables with their sizes."""
+    """Create the missing tables, publish the views, and list the tables with their sizes."""
     state = warehouse.snapshot()
     created = create_missing_tables(state)
     if created:

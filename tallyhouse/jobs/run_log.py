@@ -18,6 +18,9 @@ from tallyhouse.sources.warehouse import Snapshot, Warehouse, WarehouseError
 
 logger = logging.getLogger(__name__)
 
+# Each event is a folder of its own until there are this many; then they are written as one.
+MAX_LOG_FOLDERS = 32
+
 
 @dataclass
 class LoadResult:
@@ -101,7 +104,11 @@ class Run:
         }
         schema = schemas.WAREHOUSE_TABLES["load_runs"]
         row = [event[name] for name in schema]
-        change.append("load_runs", literal_table(change.spark, schema, [row]))
+        logged = literal_table(change.spark, schema, [row])
+        if len(change.parts("load_runs")) < MAX_LOG_FOLDERS:
+            change.append("load_runs", logged)
+        else:
+            change.replace("load_runs", change.table("load_runs").union(logged).hint("rebalance"))
         change.commit()
         logger.info("run %s of %s %s", self.result.run_id, self.result.source, status)
 

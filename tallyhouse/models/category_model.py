@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import moment_literal
 from tallyhouse.functions.text import words
+from tallyhouse.operators.categories import latest_decisions
 from tallyhouse.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ class Training(NamedTuple):
 
 
 def _terms() -> Column:
-    """All that the model sees of an account: its type, and the words of its and its parent's name."""
+    """All that the model sees: an account's type and the words of its and its parent's name."""
     of_parent = words(F.coalesce("parent_account_name", F.lit("")))
     return F.concat(
         F.array(F.concat(F.lit("type:"), "account_type")),
@@ -92,16 +93,13 @@ def label_accounts(accounts: DataFrame, reviews: DataFrame, test_from: datetime)
 
     Labels from ``test_from`` on are held out, so that accuracy is measured on later decisions.
     """
-    latest = F.max_by(F.struct("category", "reviewed_at"), F.struct("reviewed_at", "review_id"))
-    decided = reviews.dropna(subset="category").groupBy("account_key").agg(latest.alias("review"))
     split = (
-        F.when(F.isnull("review"), "unlabelled")
-        .when(F.col("review.reviewed_at") < moment_literal(test_from), "train")
+        F.when(F.isnull("label"), "unlabelled")
+        .when(F.col("reviewed_at") < moment_literal(test_from), "train")
         .otherwise("test")
     )
-    return accounts.join(decided, "account_key", "left").select(
-        *accounts.columns, split.alias("split"), F.col("review.category").alias("label")
-    )
+    labelled = accounts.join(latest_decisions(reviews), "account_key", "left")
+    return labelled.select(*accounts.columns, split.alias("split"), "label")
 
 
 def learn_categories(

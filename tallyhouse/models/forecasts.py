@@ -9,7 +9,7 @@ from tallyhouse.operators.star import Star
 MIN_QUARTERS = 4
 MIN_MONTHS = 24
 # The yearly growth that a forecast assumes is kept between halving and doubling.
-GROWTH_LIMITS = (0.5, 2.0)
+MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
 # The bounds cover this share of an account's past errors.
 COVERAGE = 0.8
 
@@ -21,7 +21,8 @@ def next_quarter(star: Star) -> DataFrame:
     the shortcut through sums of squares loses all precision on a series that is nearly straight.
     """
     series = ["account_type", "account_category"]
-    points = star.categorized().totals(*series, "year", "quarter").select(
+    quarters = star.categorized().totals(*series, "year", "quarter")
+    points = quarters.select(
         *series,
         periods.quarter_number().alias("number"),
         F.col("total_amount").cast("double").alias("total"),
@@ -37,6 +38,7 @@ def next_quarter(star: Star) -> DataFrame:
             "mean_number": F.avg("number").over(whole_series),
         }
     )
+    year, quarter = periods.year_and_quarter(F.col("number"))
     on_line = F.expr("mean_total + slope * (number - mean_number)")
     return (
         fitted.groupBy(*series, "slope", "mean_total", "mean_number")
@@ -48,7 +50,7 @@ def next_quarter(star: Star) -> DataFrame:
         .withColumn("number", target)
         .select(
             *series,
-            periods.quarter_label(*periods.year_and_quarter(F.col("number"))).alias("forecast_quarter"),
+            periods.quarter_label(year, quarter).alias("forecast_quarter"),
             "point_count",
             "slope",
             on_line.alias("forecast"),
@@ -78,7 +80,7 @@ def account_months(star: Star, year: int) -> DataFrame:
         .repartition("account_key")
         .withColumn("past", F.when(F.col("year") < year, F.col("total_amount").cast("double")))
         .withColumn("year_before", F.when(follows_on, F.lag("past").over(same_month)))
-        .withColumn("growth", F.least(F.greatest(ratio, F.lit(GROWTH_LIMITS[0])), F.lit(GROWTH_LIMITS[1])))
+        .withColumn("growth", F.least(F.greatest(ratio, F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH)))
         .withColumn("grown", past * growth ** (year - F.col("year")))
         .withColumn("typical", F.median("grown").over(Window.partitionBy("account_key", "month")))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import is_small
 from tallyhouse.functions import money
 from tallyhouse.functions.text import words
+from tallyhouse.operators.categories import FALLBACK_CATEGORY
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import largest_first, rank_rows
 from tallyhouse.operators.similarity import deletions
@@ -27,6 +28,8 @@ MIN_TYPE_SHARE = 0.95
 MIN_CATEGORY_SHARE = 0.4
 # A word without meaning labels a branch if this share of its accounts has it from their parent.
 MIN_INHERITED_SHARE = 0.3
+# In choosing a wording's category, the one that only says "no rule matched" counts this much.
+FALLBACK_VOTE = 0.25
 # Two wordings only count as avoiding each other if by chance they would share this many branches.
 MIN_EXPECTED_BRANCHES = 2.5
 # Wordings of similar popularity form a band, in which each is one bit of a number.
@@ -63,7 +66,7 @@ def cluster_accounts(star: Star) -> DataFrame:
 
 
 def _corrections(uses: DataFrame) -> DataFrame:
-    """Each misspelt ``word`` with its ``correction``: words are near if they leave the same rest."""
+    """Each misspelt ``word`` and its ``correction``. Words are near if they leave the same rest."""
     counted = uses.groupBy(F.col("word").alias("text")).count()
     variants = deletions(counted.where(F.length("text") >= MIN_TYPO_LENGTH))
     commonest = variants.groupBy("rest").agg(F.max(F.struct("count", "text")).alias("best"))
@@ -142,10 +145,11 @@ def _synonyms(worded: DataFrame, scratch: Scratch) -> DataFrame:
     """
     usage = worded.select("wording", "branch").dropna().distinct()
     branches = usage.agg(F.count_distinct("branch")).scalar()
+    vote = F.when(F.col("account_category") == FALLBACK_CATEGORY, FALLBACK_VOTE).otherwise(1)
     categories = (
         worded.dropna(subset="account_category")
         .groupBy("wording", "account_type", "account_category")
-        .count()
+        .agg(F.sum(vote).alias("count"))
         .groupBy("wording", "account_type")
         .agg(F.max(F.struct("count", "account_category"))["account_category"].alias("category"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import with_columns_once
+from tallyhouse.functions import money
 from tallyhouse.sources.dataset import literal_table
 
 FALLBACK_CATEGORY = "Other Expenses"
@@ -54,6 +55,12 @@ STANDARD_CATEGORIES = (*DEFAULT_KEYWORDS, FALLBACK_CATEGORY)
 # Rules are a parameter and travel inside the query plan, so their number is checked.
 MAX_RULES = 100_000
 
+MATCH = "struct<account_category: string, matched_on: string, rule_id: bigint>"
+
+
+def _constant(value: object, sql_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
 
 class Rule(NamedTuple):
     """Literal text that gives a category wherever it occurs, in any case. Lower ids go first."""
@@ -72,7 +79,7 @@ class CategoryRules:
     @classmethod
     def from_keywords(cls, keywords: dict[str, str]) -> CategoryRules:
         """Rules from comma-separated keywords per category, in the order written."""
-        pairs = [(category, word) for category in keywords for word in keywords[category].split(",")]
+        pairs = [(name, word) for name, listed in keywords.items() for word in listed.split(",")]
         return cls(Rule(n, category, word.strip()) for n, (category, word) in enumerate(pairs, 1))
 
     @classmethod
@@ -83,17 +90,20 @@ class CategoryRules:
             raise ValueError(f"a rule set may hold at most {MAX_RULES:,} rules")
         return cls(Rule(*row) for row in rows)
 
-    def first_match(self, lowered_text: Column) -> Column:
-        """The first rule whose keyword occurs in lower-cased text, as a struct, or null."""
-        as_json = json.dumps([rule._asdict() for rule in self.rules])
-        rules = F.from_json(
-            F.lit(as_json), "array<struct<rule_id: bigint, category: string, keyword: string>>"
-        )
-        keywords = F.from_json(
-            F.lit(json.dumps([rule.keyword.lower() for rule in self.rules])), "array<string>"
-        )
-        occurs = F.transform(keywords, lambda keyword: lowered_text.contains(keyword))
-        return F.get(rules, F.array_position(occurs, True).cast("int") - 1)
+    def first_match(self, lowered_text: str, matched_on: str) -> Column:
+        """The ``MATCH`` of the first rule whose keyword occurs in a lower-cased column, or null.
+
+        The rules enter the plan as two array constants. A branch per rule would soon make the
+        generated code too long for the JVM to compile.
+        """
+        matches = [
+            {"account_category": rule.category, "matched_on": matched_on, "rule_id": rule.rule_id}
+            for rule in self.rules
+        ]
+        keywords = _constant([rule.keyword.lower() for rule in self.rules], "array<string>")
+        occurs = F.transform(keywords, lambda keyword: F.contains(lowered_text, keyword))
+        first = F.array_position(occurs, True).cast("int") - 1
+        return F.get(_constant(matches, f"array<{MATCH}>"), first)
 
 
 DEFAULT_RULES = CategoryRules.from_keywords(DEFAULT_KEYWORDS)
@@ -107,30 +117,24 @@ def categorize(
     The type decides for revenue and cost of goods. Otherwise any keyword in the name beats any
     that needs the parent's name as well, and an account without a match gets the fallback.
     """
-    of_type = F.coalesce(
-        *[F.when(F.col("account_type") == kind, name) for kind, name in CATEGORY_OF_TYPE.items()]
-    )
-    with_parent = F.concat("account_name", F.lit(" "), F.coalesce(parent, F.lit("")))
-    texts = with_columns_once(
-        accounts, _of_type=of_type, _name=F.lower("account_name"), _both=F.lower(with_parent)
-    )
-    by_type = F.col("_of_type").isNotNull()
-    by_name = with_columns_once(texts, _by_name=F.when(~by_type, rules.first_match(F.col("_name"))))
-    undecided = ~by_type & F.col("_by_name").isNull()
-    matched = with_columns_once(
-        by_name, _by_parent=F.when(undecided, rules.first_match(F.col("_both")))
+
+    def without_rule(category: str, matched_on: str) -> Column:
+        return _constant({"account_category": category, "matched_on": matched_on}, MATCH)
+
+    by_type = [
+        F.when(F.col("account_type") == account_type, without_rule(category, "type"))
+        for account_type, category in CATEGORY_OF_TYPE.items()
+    ]
+    match = F.coalesce(
+        *by_type,
+        rules.first_match("_name", "name"),
+        rules.first_match("_both", "parent"),
+        without_rule(FALLBACK_CATEGORY, "default"),
     )
-    rule = F.coalesce("_by_name", "_by_parent")
-    return matched.withColumns(
-        {
-            "account_category": F.coalesce("_of_type", rule["category"], F.lit(FALLBACK_CATEGORY)),
-            "matched_on": F.when(by_type, "type")
-            .when(F.col("_by_name").isNotNull(), "name")
-            .when(F.col("_by_parent").isNotNull(), "parent")
-            .otherwise("default"),
-            "rule_id": rule["rule_id"],
-        }
-    ).drop("_of_type", "_name", "_both", "_by_name", "_by_parent")
+    both = F.expr(f"lower(account_name || ' ' || coalesce({parent}, ''))")
+    lowered = with_columns_once(accounts, _name=F.lower("account_name"), _both=both)
+    matched = lowered.drop("account_category").select("*", F.inline(F.array(match)))
+    return matched.drop("_name", "_both")
 
 
 def check_categories(accounts: DataFrame) -> DataFrame:
@@ -147,3 +151,30 @@ def check_categories(accounts: DataFrame) -> DataFrame:
         .groupBy("account_category", is_standard.alias("is_standard"))
         .agg(F.sum("count").alias("account_count"))
     )
+
+
+def latest_decisions(reviews: DataFrame) -> DataFrame:
+    """Each reviewed account's latest review that names a category, as ``label`` and its time."""
+    decision = F.struct(F.col("category").alias("label"), "reviewed_at")
+    latest = F.max_by(decision, F.struct("reviewed_at", "review_id")).alias("latest")
+    decided = reviews.dropna(subset="category").groupBy("account_key").agg(latest)
+    return decided.select("account_key", "latest.*")
+
+
+def rule_usage(accounts: DataFrame, rule_table: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How many accounts each rule decides, and how often accountants chose the same category.
+
+    This exposes rules that never fire and short keywords that fire inside other words.
+    """
+    decided = categorize(accounts, CategoryRules.from_table(rule_table)).dropna(subset="rule_id")
+    counts = (
+        decided.join(latest_decisions(reviews), "account_key", "left")
+        .groupBy("rule_id")
+        .agg(
+            F.count("*").alias("account_count"),
+            F.count("label").alias("reviewed_count"),
+            F.count_if(F.col("label") == F.col("account_category")).alias("agreed_count"),
+        )
+    )
+    usage = rule_table.join(counts, "rule_id", "left").fillna(0)
+    return usage.withColumn("agreed_percent", money.percent("agreed_count", "reviewed_count"))

@@ -1,5 +1,7 @@
 """Cleaning raw records: each one is either accepted in typed form or rejected with a reason."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,24 +41,24 @@ NORMALIZED_COLUMNS = (
 )
 
 
+@cache
 def or_default(name: str) -> Column:
     """A raw field, or its default if it is null."""
     return F.coalesce(name, F.lit(DEFAULTS[name]))
 
 
-def assess(records: DataFrame) -> DataFrame:
-    """The raw records, unchanged, with what was read from them and a verdict.
+@cache
+def _readings() -> dict[str, Column]:
+    return {
+        "clean_name": strip(or_default("account_name")),
+        "start_day": parse_day(F.col("period_start")),
+        "end_day": parse_day(F.col("period_end")),
+        "clean_amount": money.parse_amount(F.col("_amount")),
+    }
 
-    Adds ``clean_name``, ``start_day``, ``end_day``, ``clean_amount`` and ``account_id``, and for a
-    record that can't be loaded ``error_type`` and ``error_message``.
-    """
-    parsed = with_columns_once(
-        records.withColumn("_amount", strip(or_default("amount"))),
-        clean_name=strip(or_default("account_name")),
-        start_day=parse_day(F.col("period_start")),
-        end_day=parse_day(F.col("period_end")),
-        clean_amount=money.parse_amount(F.col("_amount")),
-    )
+
+@cache
+def _verdict() -> dict[str, Column]:
     faults = [
         (F.isnull("start_day"), "invalid_dates", "period_start is not a year-month-day date"),
         (F.isnull("end_day"), "invalid_dates", "period_end is not a year-month-day date"),
@@ -65,15 +67,22 @@ def assess(records: DataFrame) -> DataFrame:
     for name, limit in schemas.MAX_LENGTHS.items():
         is_long = F.length("clean_name" if name == "account_name" else name) > limit
         faults.append((is_long, "too_long", f"{name} has more than {limit} characters"))
-
     identity = account_id(or_default("source_system"), or_default("account_type"), "clean_name")
-    return parsed.drop("_amount").withColumns(
-        {
-            "account_id": identity,
-            "error_message": F.coalesce(*[F.when(found, text) for found, _, text in faults]),
-            "error_type": F.coalesce(*[F.when(found, kind) for found, kind, _ in faults]),
-        }
-    )
+    return {
+        "account_id": identity,
+        "error_message": F.coalesce(*[F.when(found, text) for found, _, text in faults]),
+        "error_type": F.coalesce(*[F.when(found, kind) for found, kind, _ in faults]),
+    }
+
+
+def assess(records: DataFrame) -> DataFrame:
+    """The raw records, unchanged, with what was read from them and a verdict.
+
+    Adds ``clean_name``, ``start_day``, ``end_day``, ``clean_amount`` and ``account_id``, and for a
+    record that can't be loaded ``error_type`` and ``error_message``.
+    """
+    trimmed = records.withColumn("_amount", strip(or_default("amount")))
+    return with_columns_once(trimmed, **_readings()).drop("_amount").withColumns(_verdict())
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
@@ -95,8 +104,7 @@ def accepted(assessed: DataFrame) -> DataFrame:
 
 def rejected(assessed: DataFrame) -> DataFrame:
     """The records that failed, as they were delivered, with the reason."""
-    readings = ("clean_name", "start_day", "end_day", "clean_amount", "account_id")
-    return assessed.where(F.isnotnull("error_type")).drop(*readings)
+    return assessed.where(F.isnotnull("error_type")).drop("account_id", *_readings())
 
 
 def with_categories(records: DataFrame, rules: CategoryRules = DEFAULT_RULES) -> DataFrame:

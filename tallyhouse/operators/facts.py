@@ -99,7 +99,7 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 
 def compare_with_stored(versions: DataFrame, star: Star) -> DataFrame:
-    """Add each version's ``stored_fact_key``, ``stored_amount`` and the ``action`` that it needs."""
+    """Add each version's ``stored_fact_key``, its ``stored_amount`` and the ``action`` to take."""
     entry = ("account_id", *ENTRY)
     incoming = with_period_keys(versions)
     stored = lookup(star.facts, star.accounts.select("account_key", "account_id"), "account_key")

@@ -54,7 +54,8 @@ def root_paths(forest: DataFrame, separator: str, scratch: Scratch) -> DataFrame
         if climbing.isEmpty():
             return union_all(finished).drop("beyond")
         above = union_all([*finished, climbing]).select(
-            F.struct("beyond", "root", "depth", "path").alias("above"), F.col("node").alias("beyond")
+            F.struct("beyond", "root", "depth", "path").alias("above"),
+            F.col("node").alias("beyond"),
         )
         longer = {
             "beyond": F.col("above.beyond"),
@@ -62,7 +63,8 @@ def root_paths(forest: DataFrame, separator: str, scratch: Scratch) -> DataFrame
             "depth": F.col("above.depth") + 1 + F.col("depth"),
             "path": F.concat("above.path", F.lit(separator), "path"),
         }
-        stretches = scratch.keep(lookup(climbing, above, "beyond").withColumns(longer).drop("above"))
+        joined = lookup(climbing, above, "beyond")
+        stretches = scratch.keep(joined.withColumns(longer).drop("above"))
 
 
 def subtree_sums(
@@ -87,7 +89,9 @@ def subtree_sums(
             .agg(*[F.sum(name).alias(name) for name in measures])
         )
         sums, links = run_together(
-            scratch.spark, partial(scratch.keep, added), partial(scratch.keep, _doubled(links, links))
+            scratch.spark,
+            partial(scratch.keep, added),
+            partial(scratch.keep, _doubled(links, links)),
         )
     return sums
 

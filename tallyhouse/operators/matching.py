@@ -68,10 +68,12 @@ def match_names(accounts: DataFrame, threshold: float = 0.8) -> DataFrame:
     spelling = ["block", "is_left", "text"]
     spellings = scratch.keep(spelled.groupBy(spelling).agg(F.min("account_key").alias("id")))
     sets = spellings.withColumn("tokens", trigrams(F.col("text")))
-    members = lookup(spelled, spellings, spelling)
+    members = scratch.keep(lookup(spelled, spellings, spelling).select("id", "account_key"))
+    report_accounts = members.toDF("left_id", "report_account_key")
+    statement_accounts = members.toDF("right_id", "statement_account_key")
     return (
         jaccard_pairs(sets, threshold, scratch)
-        .join(members.selectExpr("id AS left_id", "account_key AS report_account_key"), "left_id")
-        .join(members.selectExpr("id AS right_id", "account_key AS statement_account_key"), "right_id")
+        .join(report_accounts, "left_id")
+        .join(statement_accounts, "right_id")
         .select("report_account_key", "statement_account_key", "similarity")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.frames import with_columns_once
 from tallyhouse.functions import money
+from tallyhouse.functions.periods import month_number, month_number_label
 from tallyhouse.functions.text import strip
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.joins import lookup
@@ -42,7 +43,7 @@ def constraint_violations(records: DataFrame) -> DataFrame:
     is_repeated = F.col("row_count") > 1
     found = {check: F.col("breaches").bitwiseAND(bit) > 0 for check, bit in bits.items()}
     found["record_id", "unique"] = is_repeated
-    listed = F.array_compact(F.array(*[F.when(found[check], F.lit(list(check))) for check in found]))
+    listed = F.array_compact(F.array(*[F.when(found[check], F.lit([*check])) for check in found]))
     return (
         with_columns_once(records, trimmed_amount=strip("amount"))
         .groupBy("record_id")
@@ -96,3 +97,16 @@ def scorecard(records: DataFrame) -> DataFrame:
             *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()],
         )
     )
+
+
+def source_freshness(star: Star) -> DataFrame:
+    """Each source's number of facts, its first and latest month and when it was last loaded."""
+    number = month_number()
+    loaded = star.facts.groupBy("source_key").agg(
+        F.count("*").alias("fact_count"),
+        month_number_label(F.min(number)).alias("first_month"),
+        month_number_label(F.max(number)).alias("latest_month"),
+        F.max("year").alias("latest_year"),
+        F.max("created_at").alias("last_loaded_at"),
+    )
+    return star.source_names().join(loaded, "source_key", "full").fillna({"fact_count": 0})

@@ -1,13 +1,18 @@
 """Checks that no money is lost or doubled: within an export, in extraction, and between sources."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import with_columns_once
+from tallyhouse.frames import union_all, with_columns_once
 from tallyhouse.functions import money
 from tallyhouse.functions.text import strip
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import Star
-from tallyhouse.sources import column_reports, period_statements
+from tallyhouse.sources import column_reports, exports, period_statements
+from tallyhouse.sources.documents import VALID
+from tallyhouse.sources.scratch import materialize
 
 TOTAL_COLUMN_TITLE = "Total"
 CELL_FATES = ("skipped_undated", "skipped_nameless", "skipped_zero", "extracted")
@@ -32,7 +37,9 @@ def report_total_differences(reports: DataFrame) -> DataFrame:
     stated = F.try_element_at("worths", place)
     all_cells = F.aggregate("worths", F.lit(0).cast(money.TOTAL), lambda total, one: total + one)
     totals = with_columns_once(
-        with_columns_once(rows, worths=worths), stated_total=stated, computed_total=all_cells - stated
+        with_columns_once(rows, worths=worths),
+        stated_total=stated,
+        computed_total=all_cells - stated,
     )
     return totals.selectExpr(
         "doc_id",
@@ -116,6 +123,7 @@ def source_differences(star: Star) -> DataFrame:
     has_each = [F.bool_or(source == system) for system in sides.values()]
     shared = accounts.groupBy(pair).agg((has_each[0] & has_each[1]).alias("in_both"))
     totals = [money.total(F.when(source == sides[s], F.col("amount"))).alias(s) for s in sides]
+    difference = money.or_zero("report_amount") - money.or_zero("statement_amount")
     status = (
         F.when(F.isnull("statement_amount"), "report_only")
         .when(F.isnull("report_amount"), "statement_only")
@@ -128,6 +136,24 @@ def source_differences(star: Star) -> DataFrame:
         .groupBy(*pair, "year", "month")
         .agg(*totals)
         .join(shared.where("in_both").select(pair), pair)
-        .withColumn("difference", money.or_zero("report_amount") - money.or_zero("statement_amount"))
+        .withColumn("difference", difference)
         .withColumn("status", status)
     )
+
+
+def repeated_uploads(documents: Mapping[str, DataFrame]) -> DataFrame:
+    """The valid documents whose text their source has sent before, and which would count twice."""
+    digests = union_all(
+        exports.export_format(source)
+        .parse(table)
+        .where(F.col("status") == VALID)
+        .select(F.lit(source).alias("source_system"), "doc_id", "file_name", "body")
+        for source, table in documents.items()
+    ).withColumn("body", F.sha2("body", 256))
+    uploads = materialize(digests, "uploads")
+    text = ["source_system", "body"]
+    firsts = uploads.groupBy(text).agg(
+        F.min("doc_id").alias("first_doc_id"), F.count("*").alias("upload_count")
+    )
+    repeated = lookup(uploads, firsts.where("upload_count > 1"), text)
+    return repeated.where("doc_id > first_doc_id").drop("body")

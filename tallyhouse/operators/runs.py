@@ -24,7 +24,11 @@ def _runs(events: DataFrame) -> DataFrame:
     has_ended = F.col("status").isin(COMPLETED, FAILED)
     return (
         events.groupBy("run_id")
-        .agg(current.alias("current"), started_at.alias("started_at"), F.min("event_at").alias("first_at"))
+        .agg(
+            current.alias("current"),
+            started_at.alias("started_at"),
+            F.min("event_at").alias("first_at"),
+        )
         .select("run_id", "current.*", "started_at", "first_at")
         .withColumn("completed_at", F.when(has_ended, F.col("event_at")))
         .withColumn("duration_seconds", seconds_between(F.col("started_at"), F.col("completed_at")))

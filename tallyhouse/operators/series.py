@@ -27,7 +27,7 @@ def gap_filled_series(star: Star) -> DataFrame:
             F.posexplode(F.sequence("number", "before_next")).alias("since_active", "number"),
         )
         .withColumn("amount", F.when(F.col("since_active") == 0, F.col("total_amount")))
-        .withColumn("so_far", F.sum("amount").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("so_far", F.sum("amount").over(in_order))
     )
     a_year_ago = money.or_zero(F.lag("so_far", 12).over(in_order))
     return months.select(
@@ -75,7 +75,7 @@ def account_coverage(star: Star) -> DataFrame:
 
 
 def outlier_facts(facts: DataFrame, min_facts: int = 12, max_z_score: float = 3.0) -> DataFrame:
-    """The facts that lie more than ``max_z_score`` standard deviations from their account's mean."""
+    """The facts that lie over ``max_z_score`` standard deviations from their account's mean."""
     amount = F.col("amount").cast("double")
     is_judged = (F.count("*") >= min_facts) & (F.min(amount) < F.max(amount))
     histories = facts.groupBy("account_key").agg(

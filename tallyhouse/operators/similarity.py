@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import spread
@@ -75,12 +75,13 @@ def jaccard_pairs(
     candidates = (
         smaller.withColumnRenamed("set", "small")
         .join(
-            larger.select("signature", (~F.col("is_left")).alias("is_left"), F.col("set").alias("large")),
+            larger.selectExpr("signature", "NOT is_left AS is_left", "set AS large"),
             ["signature", "is_left"],
         )
         .where(may_match)
         .selectExpr(
-            "if(is_left, small.id, large.id) AS left_id", "if(is_left, large.id, small.id) AS right_id"
+            "if(is_left, small.id, large.id) AS left_id",
+            "if(is_left, large.id, small.id) AS right_id",
         )
         .distinct()
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ class Star:
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self.open_table = open_table
+        self.open_table = cache(open_table)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Star:
@@ -46,7 +46,7 @@ class Star:
     def sources(self) -> DataFrame:
         return self.open_table("dim_source")
 
-    @cached_property
+    @property
     def has_few_accounts(self) -> bool:
         """Whether one task may hold a row for every account."""
         return is_small(self.accounts)
@@ -101,10 +101,11 @@ class Star:
     def joined(self, *account_columns: str) -> DataFrame:
         """Each fact that finds all its dimensions, with its days, source and account columns."""
         accounts = self.accounts.select("account_key", *account_columns)
-        start, end = F.col("date").alias("period_start"), F.col("date").alias("period_end")
+        start = (F.col("date").alias("period_start"), "month_name", "year_month")
+        end = F.col("date").alias("period_end")
         return (
             lookup(lookup(self.facts, self.source_names(), "source_key"), accounts, "account_key")
-            .join(self.calendar("period_start_key", start, "month_name", "year_month"), "period_start_key")
+            .join(self.calendar("period_start_key", *start), "period_start_key")
             .join(self.calendar("period_end_key", end), "period_end_key")
         )
 
@@ -118,7 +119,7 @@ class Star:
         """
         grain = [name for name in self.facts.columns if name in ("account_key", *columns)]
         attributes = [name for name in columns if name not in grain]
-        accounts = self.accounts.select("account_key", *attributes)
+        accounts = self.accounts.selectExpr("account_key", *attributes)
         if is_small(accounts):
             singles = self.facts.selectExpr(
                 *grain, "amount", "1L AS fact_count", "amount AS min_amount", "amount AS max_amount"
@@ -134,11 +135,16 @@ class Star:
 
     def totals(self, *columns: str, also: Sequence[Column] = ()) -> DataFrame:
         """``total_amount``, ``fact_count`` and further aggregates of ``booked`` per group."""
-        return (
-            self.booked(*columns)
-            .groupBy(*columns)
-            .agg(money.total().alias("total_amount"), F.sum("fact_count").alias("fact_count"), *also)
-        )
+        sums = (money.total().alias("total_amount"), F.sum("fact_count").alias("fact_count"))
+        return self.booked(*columns).groupBy(*columns).agg(*sums, *also)
+
+    def in_order(self, summary: DataFrame, *order: Column | str) -> DataFrame:
+        """Sort an aggregate of the facts.
+
+        A distributed sort takes a sampling job and a shuffle. If even the facts are small, so is
+        their summary, and it is sorted where it is computed.
+        """
+        return (summary.coalesce(1) if is_small(self.facts) else summary).orderBy(*order)
 
     def account_totals(self) -> DataFrame:
         """``total_amount`` and ``fact_count`` per account key of the facts, known or not."""

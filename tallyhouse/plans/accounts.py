@@ -42,7 +42,8 @@ GAP_FILLED_SERIES_SQL = f"""
 WITH totals AS (
     SELECT account_key, year * 12 + month - 1 AS n, sum(amount) AS amount
     FROM {sql.BOOKED} GROUP BY ALL),
-months AS (SELECT account_key, unnest(range(min(n), max(n) + 1)) AS n FROM totals GROUP BY account_key)
+months AS (
+    SELECT account_key, unnest(range(min(n), max(n) + 1)) AS n FROM totals GROUP BY account_key)
 SELECT account_key, {_MONTH_LABEL.format("n")} AS year_month, amount, amount IS NULL AS is_gap,
        amount - lag(amount) OVER history AS mom_change,
        coalesce(sum(amount) OVER (history ROWS 11 PRECEDING), 0) AS trailing_12_total
@@ -119,7 +120,8 @@ links AS (
 reach(account_key, linked) AS (
     SELECT account_key, account_key FROM dim_account
     UNION
-    SELECT reach.account_key, links.linked FROM reach JOIN links ON links.account_key = reach.linked),
+    SELECT reach.account_key, links.linked
+    FROM reach JOIN links ON links.account_key = reach.linked),
 members AS (SELECT account_key, min(linked) AS group_key FROM reach GROUP BY account_key)
 SELECT account_key, group_key, arg_min(account_name, account_key) OVER alike AS group_name,
        count(*) OVER alike AS group_size, coalesce(sum(total) OVER alike, 0) AS group_amount

@@ -11,7 +11,8 @@ from tallyhouse.reports import analyses
 _CATEGORY_YEARS = f"""(
     SELECT account_category, sum(amount) FILTER (year = 2024) AS after,
            sum(amount) FILTER (year = 2023) AS before
-    FROM {sql.BOOKED} WHERE account_type = 'expense' AND account_category IS NOT NULL GROUP BY ALL)"""
+    FROM {sql.BOOKED} WHERE account_type = 'expense' AND account_category IS NOT NULL
+    GROUP BY account_category)"""
 
 
 def _largest(group: str, condition: str) -> str:
@@ -102,7 +103,8 @@ def quarterly_revenue_change(spark: SparkSession, data_dir: str, year: int = 202
 QUARTERLY_REVENUE_CHANGE_SQL = f"""
 SELECT year_quarter, revenue, before AS previous_quarter_revenue,
        {sql.percent("revenue - before", "before")} AS percent_change
-FROM (SELECT year_quarter, sum(amount) AS revenue, lag(revenue) OVER (ORDER BY year_quarter) AS before
+FROM (SELECT year_quarter, sum(amount) AS revenue,
+             lag(revenue) OVER (ORDER BY year_quarter) AS before
       FROM {sql.BOOKED} WHERE account_type = 'revenue' AND year = 2024 GROUP BY year_quarter)
 ORDER BY year_quarter
 """
@@ -146,7 +148,8 @@ def top_growing_category(spark: SparkSession, data_dir: str, year: int = 2024) -
 
 
 TOP_GROWING_CATEGORY_SQL = f"""
-SELECT account_category, after - before AS increase FROM {_CATEGORY_YEARS} WHERE increase IS NOT NULL
+SELECT account_category, after - before AS increase
+FROM {_CATEGORY_YEARS} WHERE increase IS NOT NULL
 ORDER BY increase DESC, account_category LIMIT 1
 """
 
@@ -186,7 +189,8 @@ def largest_accounts_in_year(
 
 
 LARGEST_ACCOUNTS_IN_YEAR_SQL = f"""
-SELECT row_number() OVER (ORDER BY sum(amount) DESC, account_name, account_category)::INT AS position,
+SELECT row_number() OVER (
+           ORDER BY sum(amount) DESC, account_name, account_category)::INT AS position,
        account_name, account_category, sum(amount) AS total_expenses, count(*) AS transaction_count
 FROM {sql.BOOKED} WHERE account_type = 'expense' AND year = 2024
 GROUP BY account_name, account_category

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import inputs
 from tallyhouse.plans import sql_parts as sql
-from tallyhouse.reports import breakdowns, estimates
+from tallyhouse.reports import breakdowns, estimates, timing
 
 SEARCH_TERMS = ("wages", "lease", "café", "r&d", "rd_")
 
@@ -104,7 +104,8 @@ RECATEGORIZE_IMPACT_SQL = f"""
 SELECT year, account_type, account_category AS old_category, new_category,
        count(DISTINCT account_key) AS account_count, count(*) AS fact_count,
        sum(amount) AS moved_amount
-FROM fact_financials JOIN {sql.categorized("dim_account", "parent_account_name")} USING (account_key)
+FROM {sql.categorized("dim_account", "parent_account_name")}
+JOIN fact_financials USING (account_key)
 WHERE account_category IS DISTINCT FROM new_category GROUP BY ALL
 """
 
@@ -124,6 +125,45 @@ LEFT JOIN fact_financials USING (account_key) WHERE contains(lower(account_name)
 """
 
 
+def prorated_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set monthly totals as booked beside those with longer periods spread over their days."""
+    return timing.prorated_months(Star.read(spark, data_dir))
+
+
+PRORATED_MONTHLY_TOTALS_SQL = f"""
+WITH periods AS (
+    SELECT account_type, coalesce(try_strptime(period_start_key::TEXT, '%Y%m%d')::DATE,
+                                  make_date(year, month, 1)) AS first_day,
+           greatest(try_strptime(period_end_key::TEXT, '%Y%m%d')::DATE - first_day, 0) + 1 AS days,
+           (sum(amount) * 100)::HUGEINT AS cents
+    FROM {sql.BOOKED} GROUP BY account_type, year, month, period_start_key, period_end_key)
+SELECT strftime(first_day + n::INT, '%Y-%m') AS year_month, account_type,
+       sum(if(n = 0, cents, 0))::DECIMAL(30,0) * 0.01 AS booked_amount,
+       sum(floor(cents * (n + 1) / days + 0.5) - floor(cents * n / days + 0.5))::BIGINT * 0.01
+           AS prorated_amount
+FROM (SELECT *, unnest(range(days)) AS n FROM periods) GROUP BY ALL
+"""
+
+
+def profit_after_close(spark: SparkSession, data_dir: str, closing_days: int = 45) -> DataFrame:
+    """Show how far each quarter's profit moved through facts that were loaded after its close."""
+    return timing.profit_after_close(Star.read(spark, data_dir), closing_days)
+
+
+PROFIT_AFTER_CLOSE_SQL = f"""
+SELECT year_quarter, sum(if(is_late, 0, signed)) AS profit_at_close,
+       count(*) FILTER (is_late) AS late_facts, sum(signed) - profit_at_close AS late_change,
+       sum(signed) AS net_profit, {sql.percent("late_change", "profit_at_close")} AS change_percent
+FROM (SELECT year_quarter,
+             fact_financials.created_at::DATE - last_day(make_date(year, quarter * 3, 1)) > 45
+                 AS is_late,
+             CASE WHEN account_type = 'revenue' THEN amount
+                  WHEN account_type IN ('cogs', 'expense') THEN -amount ELSE 0 END AS signed
+      FROM {sql.BOOKED})
+GROUP BY year_quarter
+"""
+
+
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many accounts were active per type in every month, quarter and year."""
     return estimates.active_accounts(Star.read(spark, data_dir))

@@ -79,7 +79,8 @@ report_rows(doc_id, path, currency, node, is_data, account_name, account_type, p
                 THEN nullif({sql.strip(_text("child", "ColData[0].value"))}, '') END,
            CASE WHEN (child->>'type') IS DISTINCT FROM 'Section' THEN account_type
                 WHEN regexp_matches({_text("child", "group")}, 'Income|Revenue') THEN 'revenue'
-                WHEN regexp_matches({_text("child", "group")}, 'Cost of Goods Sold|COGS') THEN 'cogs'
+                WHEN regexp_matches({_text("child", "group")}, 'Cost of Goods Sold|COGS')
+                THEN 'cogs'
                 WHEN contains({_text("child", "group")}, 'Expenses') THEN 'expense'
                 ELSE account_type END,
            coalesce(account_name, parent_account)
@@ -240,3 +241,17 @@ SELECT source_system, doc_id, count(fate) AS candidates,
        count(*) FILTER (fate = 'extracted') AS extracted
 FROM statuses LEFT JOIN fates USING (source_system, doc_id) WHERE status = 'valid' GROUP BY ALL
 """
+
+
+def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the exports that were uploaded again, before a load counts their amounts twice."""
+    return reconciliation.repeated_uploads(inputs.all_documents(spark, data_dir))
+
+
+REPEATED_EXPORTS_SQL = f"""
+WITH RECURSIVE {DOCUMENT_PARTS}
+SELECT source_system, doc_id, file_name, min(doc_id) OVER same_text AS first_doc_id,
+       count(*) OVER same_text AS upload_count
+FROM (FROM reports UNION ALL FROM statements) WHERE status = 'valid'
+WINDOW same_text AS (PARTITION BY source_system, doc::TEXT) QUALIFY doc_id > first_doc_id
+"""

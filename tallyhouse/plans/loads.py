@@ -53,7 +53,8 @@ FROM loaded JOIN described USING (account_id) WHERE loaded.source_system = 'quic
 def load_period_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the period statements from JSON files into a copy of the star; list the new facts."""
     facts = _load_source(spark, data_dir, period_statements.SOURCE_SYSTEM)
-    return facts.select("account_id", *DESCRIPTION, "source_account_id", *BOOKING, "source_record_id")
+    account = ("account_id", *DESCRIPTION, "source_account_id")
+    return facts.select(*account, *BOOKING, "source_record_id")
 
 
 LOAD_PERIOD_STATEMENTS_SQL = f"""

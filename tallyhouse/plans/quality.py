@@ -85,6 +85,38 @@ GROUP BY account_category
 """
 
 
+def category_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many accounts each keyword rule decides, and how often accountants agree with it."""
+    names = ("dim_account", "category_rules", "category_reviews")
+    return categories.rule_usage(*[read_table(spark, data_dir, name) for name in names])
+
+
+CATEGORY_RULE_USAGE_SQL = f"""
+WITH labels AS (
+    SELECT account_key, last(category ORDER BY reviewed_at, review_id) AS label
+    FROM category_reviews WHERE category IS NOT NULL GROUP BY account_key)
+SELECT rule_id, category, keyword, count(account_key) AS account_count,
+       count(label) AS reviewed_count, count(*) FILTER (label = category) AS agreed_count,
+       {sql.percent("agreed_count", "reviewed_count")} AS agreed_percent
+FROM category_rules
+LEFT JOIN {sql.categorized("dim_account", "parent_account_name")} ON winning_rule = rule_id
+LEFT JOIN labels USING (account_key) GROUP BY rule_id, category, keyword
+"""
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check after a load that each source has facts, and how far they reach."""
+    return quality.source_freshness(Star.read(spark, data_dir))
+
+
+SOURCE_FRESHNESS_SQL = f"""
+SELECT source_key, source_name AS source_system, count(fact_key) AS fact_count,
+       min({sql.YEAR_MONTH}) AS first_month, max({sql.YEAR_MONTH}) AS latest_month,
+       max(year) AS latest_year, max(fact_financials.created_at) AS last_loaded_at
+FROM dim_source FULL JOIN fact_financials USING (source_key) GROUP BY ALL
+"""
+
+
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two export sources month by month on the accounts that they share."""
     return reconciliation.source_differences(Star.read(spark, data_dir))
@@ -92,7 +124,8 @@ def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_SOURCES_SQL = f"""
 WITH shared AS (
-    SELECT account_key, account_type, source_system, lower({sql.strip("account_name")}) AS match_name
+    SELECT account_key, account_type, source_system,
+           lower({sql.strip("account_name")}) AS match_name
     FROM dim_account WHERE source_system IN ('quickbooks', 'rootfi')
     QUALIFY count(DISTINCT source_system) OVER (PARTITION BY account_type, match_name) = 2)
 SELECT account_type, match_name, year, month,

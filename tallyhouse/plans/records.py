@@ -18,7 +18,8 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZE_RECORDS_SQL = f"""
 SELECT record_id, account_id, account_name, account_type, account_category, parent_account,
-       source_system, source_account_id, period_start, period_end, amount, currency, source_record_id
+       source_system, source_account_id, period_start, period_end, amount, currency,
+       source_record_id
 FROM {sql.normalized()}
 """
 
@@ -75,7 +76,8 @@ _REPAIRED_DAY = r"regexp_replace({}, '^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1')"
 
 REPLAY_REJECTS_SQL = f"""
 WITH repaired AS (
-    SELECT DISTINCT record_id, error_type AS first_error, account_name, account_type, parent_account,
+    SELECT DISTINCT record_id, error_type AS first_error,
+           account_name, account_type, parent_account,
            {_REPAIRED_DAY.format(sql.strip("period_start"))} AS period_start,
            {_REPAIRED_DAY.format(sql.strip("period_end"))} AS period_end,
            regexp_replace(amount, '[,$]', '', 'g') AS amount,
@@ -171,6 +173,7 @@ SELECT strftime(date, '%Y%m%d')::BIGINT AS date_key, date, year(date)::INT AS ye
        quarter(date)::INT AS quarter, month(date)::INT AS month, monthname(date) AS month_name,
        year || '-Q' || quarter AS year_quarter, {sql.YEAR_MONTH} AS year_month
 FROM (SELECT unnest([period_start, period_end]) AS date FROM {sql.accepted()}
-      UNION SELECT DATE '2020-01-01' + n::INT FROM range(DATE '2027-01-01' - DATE '2020-01-01') t(n))
+      UNION
+      SELECT unnest(generate_series(DATE '2020-01-01', DATE '2026-12-31', INTERVAL 1 DAY))::DATE)
 WHERE date NOT IN (SELECT date FROM dim_date)
 """

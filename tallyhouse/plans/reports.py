@@ -162,7 +162,8 @@ def wide_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WIDE_LEDGER_SQL = """
-SELECT fact_key, account_name, account_type, account_category, parent_account_name, amount, currency,
+SELECT fact_key, account_name, account_type, account_category, parent_account_name,
+       amount, currency,
        f.year, f.quarter, f.month, f.year_quarter, starts.date AS period_start,
        ends.date AS period_end, starts.month_name, starts.year_month, source_name AS source_system,
        source_record_id
@@ -196,7 +197,7 @@ WHERE account_type IN ('expense', 'revenue') AND rank_in_type_year <= 5
 
 
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the chart series: quarterly profit, and the latest year's top accounts and revenue."""
+    """Prepare the charts of quarterly profit and of the latest year's top accounts and revenue."""
     return dashboard.charts(Star.read(spark, data_dir))
 
 
@@ -224,7 +225,8 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEADLINE_METRICS_SQL = f"""
-SELECT earned::DOUBLE AS total_revenue, kept::DOUBLE AS total_profit, spent::DOUBLE AS total_expenses,
+SELECT earned::DOUBLE AS total_revenue, kept::DOUBLE AS total_profit,
+       spent::DOUBLE AS total_expenses,
        margin AS latest_margin_percent, printf('$%,d', round(earned)::BIGINT) AS revenue_label,
        printf('$%,d', round(kept)::BIGINT) AS profit_label,
        printf('$%,d', round(spent)::BIGINT) AS expenses_label,

@@ -47,7 +47,8 @@ def sum_of(*account_types: str) -> str:
 
 def first_rule(text: str) -> str:
     """The id of the first category rule whose keyword occurs in the text."""
-    return f"(SELECT min(rule_id) FROM category_rules WHERE contains(lower({text}), lower(keyword)))"
+    occurs = f"contains(lower({text}), lower(keyword))"
+    return f"(SELECT min(rule_id) FROM category_rules WHERE {occurs})"
 
 
 def categorized(accounts: str, parent: str) -> str:

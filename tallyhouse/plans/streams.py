@@ -4,10 +4,8 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse import schemas
-from tallyhouse.frames import union_all
 from tallyhouse.jobs import audit
 from tallyhouse.operators.dimensions import DESCRIPTION
 from tallyhouse.plans import inputs
@@ -22,18 +20,17 @@ from tallyhouse.streaming.backfill import backfill
 
 def _backfill(warehouse: Warehouse, data_dir: str, table: str, job: Callable, **options) -> None:
     rows = read_table(warehouse.spark, data_dir, table)
-    backfill(rows, schemas.DATASET_TABLES[table], partial(job, warehouse=warehouse, **options))
+    backfill([rows], partial(job, warehouse=warehouse, **options))
 
 
 def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load exports of both formats as they arrive, and show what each document gave."""
-    documents = union_all(
-        read_table(spark, data_dir, export.name).withColumn("source_system", F.lit(source))
-        for source, export in FORMATS.items()
-    )
-    warehouse = inputs.empty_warehouse(spark)
-    job = partial(loading.load_exports, warehouse=warehouse, rules=inputs.rules(spark, data_dir))
-    backfill(documents, loading.EXPORT_FEED, job)
+    warehouse, rules = inputs.empty_warehouse(spark), inputs.rules(spark, data_dir)
+
+    def job(*feeds: DataFrame) -> StreamingQuery:
+        return loading.load_exports(dict(zip(FORMATS, feeds, strict=True)), warehouse, rules)
+
+    backfill([read_table(spark, data_dir, export.name) for export in FORMATS.values()], job)
     return audit.document_totals(warehouse)
 
 
@@ -63,7 +60,8 @@ FROM {sql.normalized()}
 
 def stream_account_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the account dimension current from a feed of raw records."""
-    warehouse, rules = inputs.star_copy(spark, data_dir, "dim_account"), inputs.rules(spark, data_dir)
+    warehouse = inputs.star_copy(spark, data_dir, "dim_account")
+    rules = inputs.rules(spark, data_dir)
     _backfill(warehouse, data_dir, "raw_records", loading.upsert_accounts, rules=rules)
     winner = loading.WINNER_COLUMNS.values()
     return warehouse.table("dim_account").select("account_id", "account_key", *DESCRIPTION, *winner)
@@ -170,6 +168,7 @@ WITH starts AS (
 ends AS (
     SELECT run_id, min(event_at) AS ended_at FROM run_events
     WHERE status IN ('completed', 'failed') GROUP BY run_id)
-SELECT *, if(ended_at IS NULL, 'unfinished', 'slow') AS alert FROM starts LEFT JOIN ends USING (run_id)
+SELECT *, if(ended_at IS NULL, 'unfinished', 'slow') AS alert
+FROM starts LEFT JOIN ends USING (run_id)
 WHERE coalesce(ended_at, (SELECT max(event_at) FROM run_events)) > started_at + INTERVAL 1 HOUR
 """

@@ -146,7 +146,7 @@ QUALIFY row_number() OVER (entry ORDER BY created_at DESC, fact_key DESC) = 1
 def refresh_monthly_metrics(
     spark: SparkSession, data_dir: str, built_at: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:
-    """Build the monthly totals as of ``built_at``, then refresh them with the facts loaded since."""
+    """Build the monthly totals as of ``built_at``, then add the facts that were loaded since."""
     warehouse = inputs.star_copy(spark, data_dir, "fact_financials", "dim_account")
     upkeep.refresh_monthly_metrics(warehouse, until=built_at)
     return upkeep.refresh_monthly_metrics(warehouse)
@@ -175,7 +175,8 @@ lines AS (
     SELECT year, month, 'net_profit', NULL, sum(if(account_type = 'revenue', amount, -amount))
     FROM booked GROUP BY ALL)
 SELECT {sql.YEAR_MONTH} AS year_month, section, account_category, amount,
-       sum(amount) OVER (PARTITION BY section, account_category, year ORDER BY month) AS year_to_date,
+       sum(amount) OVER (
+           PARTITION BY section, account_category, year ORDER BY month) AS year_to_date,
        (SELECT amount FROM lines earlier
         WHERE earlier.year = lines.year - 1 AND earlier.month = lines.month
           AND earlier.section = lines.section

@@ -61,26 +61,27 @@ def monthly_revenue(star: Star, year: int) -> DataFrame:
     """A year's revenue per calendar month, oldest first."""
     month = ("year_month", "month_name")
     totals = star.in_year(year).of_type("revenue").with_start_day(*month).totals(*month)
-    return totals.select(*month, F.col("total_amount").alias("revenue")).orderBy("year_month")
+    return star.in_order(totals.selectExpr(*month, "total_amount AS revenue"), "year_month")
 
 
 def monthly_margin(star: Star, year: int) -> DataFrame:
     """A year's revenue, costs, profit and margin per month, oldest first."""
     months = views.with_profit(views.income_lines(star.in_year(year), "year", "month"))
-    return months.select(
+    margins = months.select(
         month_label().alias("year_month"),
         "revenue",
         (F.col("cogs") + F.col("expenses")).alias("costs"),
         F.col("net_profit").alias("profit"),
         "profit_margin_percent",
-    ).orderBy("year_month")
+    )
+    return star.in_order(margins, "year_month")
 
 
 def quarterly_revenue_change(star: Star, year: int) -> DataFrame:
     """Revenue against the quarter before, within one year: its first quarter has no change."""
     change = money.percent("revenue - previous_quarter_revenue", "previous_quarter_revenue")
     by_quarter = Window.partitionBy("year").orderBy("year_quarter")
-    return (
+    quarters = (
         star.in_year(year)
         .of_type("revenue")
         .totals("year", "year_quarter")
@@ -89,9 +90,8 @@ def quarterly_revenue_change(star: Star, year: int) -> DataFrame:
             F.col("total_amount").alias("revenue"),
             F.lag("total_amount").over(by_quarter).alias("previous_quarter_revenue"),
         )
-        .withColumn("percent_change", change)
-        .orderBy("year_quarter")
     )
+    return star.in_order(quarters.withColumn("percent_change", change), "year_quarter")
 
 
 def _side_by_side(star: Star, group: str, period: str, first: object, second: object) -> DataFrame:
@@ -159,13 +159,13 @@ def top_growing_category(
 def category_by_quarter(star: Star, year: int) -> DataFrame:
     """A year's quarters by category, across account types: oldest first, then largest."""
     groups = ("year_quarter", "account_category")
-    return (
+    quarters = (
         star.in_year(year)
         .categorized()
         .totals(*groups, also=[views.account_count()])
         .select(*groups, "account_count", "total_amount", money.mean().alias("avg_transaction"))
-        .orderBy("year_quarter", F.desc("total_amount"), "account_category")
     )
+    return star.in_order(quarters, "year_quarter", F.desc("total_amount"), "account_category")
 
 
 def account_growth(star: Star, account_type: str = "revenue") -> DataFrame:
@@ -216,7 +216,7 @@ def largest_categories(
 def total_by_category(
     star: Star, as_of: date, which_year: str = "this", account_type: str = "revenue"
 ) -> DataFrame:
-    """Every category's total in 'this' or 'last' year, seen from a date and never from the clock."""
+    """Every category's total in 'this' or 'last' year, seen from a date and not from the clock."""
     if which_year not in YEARS_BACK:
         raise ValueError(f"which_year must be 'this' or 'last', not {which_year!r}")
     return largest_categories(star, as_of.year - YEARS_BACK[which_year], account_type, None)

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import union_all
+from tallyhouse.frames import union_all, with_columns_once
 from tallyhouse.functions import money, periods
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.categories import CategoryRules, categorize
@@ -186,7 +186,8 @@ def expense_change_drivers(star: Star) -> DataFrame:
 
 def recategorize_impact(star: Star, rules: CategoryRules) -> DataFrame:
     """How much money would move between categories if the rules replaced the stored ones."""
-    proposed = categorize(star.accounts.withColumn("old_category", F.col("account_category")), rules)
+    stored = star.accounts.withColumnRenamed("account_category", "old_category")
+    proposed = categorize(stored, rules)
     changed = proposed.withColumnRenamed("account_category", "new_category").where(
         ~F.col("old_category").eqNullSafe(F.col("new_category"))
     )
@@ -202,8 +203,8 @@ def search_accounts(star: Star, terms: Sequence[str]) -> DataFrame:
     """Each term's accounts and what was booked on them. Terms are literal text, in any case."""
     wanted = F.lit(list(dict.fromkeys(terms))).cast("array<string>")
     found = F.filter(wanted, lambda term: F.col("lowered").contains(F.lower(term)))
-    matches = star.accounts.withColumn("lowered", F.lower("account_name")).withColumn("terms", found)
-    matches = matches.where(F.size("terms") > 0)
+    lowered = with_columns_once(star.accounts, lowered=F.lower("account_name"))
+    matches = lowered.withColumn("terms", found).where(F.size("terms") > 0)
     booked = star.using(accounts=matches).totals("account_key")
     return matches.join(booked, "account_key", "left").select(
         F.explode("terms").alias("term"),

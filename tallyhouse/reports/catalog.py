@@ -74,6 +74,6 @@ def recreate_views(star: Star) -> DataFrame:
 
 
 def query(star: Star, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run SQL with ``:name`` parameters over the published names. Spark's errors reach the caller."""
+    """Run SQL with ``:name`` parameters over the published names. Errors reach the caller."""
     publish(star)
     return star.facts.sparkSession.sql(sql, args=dict(parameters or {}))

@@ -98,18 +98,6 @@ def recent_revenue(star: Star, year: int | None) -> DataFrame:
 def charts(star: Star) -> DataFrame:
     """One row per point and series of the profit, top-account and revenue charts."""
     year = latest_year(star.booked("year"))
-
-    def points(
-        rows: DataFrame, chart: Column, position: str, series: Column, label: Column, value: str
-    ) -> DataFrame:
-        return rows.select(
-            chart.alias("chart"),
-            F.col(position).alias("position"),
-            series.alias("series"),
-            label.alias("label"),
-            F.col(value).cast("double").alias("value"),
-        )
-
     # This window sees one row per calendar quarter.
     newest_first = Window.orderBy(F.desc("year"), F.desc("quarter"))
     profit = (
@@ -117,18 +105,20 @@ def charts(star: Star) -> DataFrame:
         .withColumn("position", F.row_number().over(newest_first))
         .withColumnsRenamed(PROFIT_SERIES)
         .unpivot(["position", "year_quarter"], list(PROFIT_SERIES.values()), "series", "value")
+        .select(F.lit("profit_loss"), "position", "series", "year_quarter", "value")
+    )
+    top = _top_accounts(star.in_year(year)).select(
+        _top_list_name(),
+        "rank_in_type_year",
+        F.lit("amount"),
+        shorten("account_name", ACCOUNT_LABEL_WIDTH),
+        "total_amount",
     )
-    top = _top_accounts(star.in_year(year))
-    name = shorten("account_name", ACCOUNT_LABEL_WIDTH)
-    revenue = recent_revenue(star, year)
-    quarter, month = F.col("year_quarter"), F.col("year_month")
-    return union_all(
-        [
-            points(profit, F.lit("profit_loss"), "position", F.col("series"), quarter, "value"),
-            points(top, _top_list_name(), "rank_in_type_year", F.lit("amount"), name, "total_amount"),
-            points(revenue, F.lit("revenue_trend"), "position", F.lit("Revenue"), month, "month_total"),
-        ]
+    revenue = recent_revenue(star, year).select(
+        F.lit("revenue_trend"), "position", F.lit("Revenue"), "year_month", "month_total"
     )
+    columns = ("chart", "position", "series", "label", "value")
+    return union_all(standard.presented(chart.toDF(*columns)) for chart in (profit, top, revenue))
 
 
 def headline_metrics(star: Star) -> DataFrame:

@@ -33,33 +33,33 @@ def monthly_report(
 ) -> DataFrame:
     """Amounts and active accounts per month and account type, newest month first."""
     months = _of_year(views.monthly_summary(star.of_type(account_type)), year)
-    return presented(months.orderBy(F.desc("year"), F.desc("month"), "account_type"))
+    return presented(star.in_order(months, F.desc("year"), F.desc("month"), "account_type"))
 
 
 def category_report(star: Star, account_type: str | None = None) -> DataFrame:
     """Each category's amounts, accounts and facts per quarter, largest total first."""
     quarters = views.category_performance(star.of_type(account_type))
     ties = ("account_category", "account_type", "year_quarter")
-    return presented(quarters.orderBy(F.desc("total_amount"), *ties))
+    return presented(star.in_order(quarters, F.desc("total_amount"), *ties))
 
 
 def profit_loss_report(star: Star, year: int | None = None) -> DataFrame:
     """Revenue, costs, profit and margin per quarter, newest first."""
     quarters = views.profit_loss(star.in_year(year))
-    return presented(quarters.orderBy(F.desc("year"), F.desc("quarter")))
+    return presented(star.in_order(quarters, F.desc("year"), F.desc("quarter")))
 
 
 def yoy_report(star: Star, year: int | None = None) -> DataFrame:
     """Each category's growth over the year before: newest year first, then fastest growth."""
     growth = _of_year(views.yoy_growth(star), year, "current_year")
     order = (F.desc("current_year"), F.desc("growth_percent"), "account_category", "account_type")
-    return presented(growth.orderBy(*order))
+    return presented(star.in_order(growth, *order))
 
 
 def trend_report(star: Star, year: int | None = None, account_type: str | None = None) -> DataFrame:
     """Monthly totals and their change, newest first. January still compares with December."""
     months = _of_year(views.monthly_trend(star.of_type(account_type)), year)
-    return presented(months.orderBy(F.desc("year"), F.desc("month"), "account_type"))
+    return presented(star.in_order(months, F.desc("year"), F.desc("month"), "account_type"))
 
 
 def top_accounts(
@@ -76,7 +76,8 @@ def top_accounts(
     totals = views.named_account_totals(star.in_year(year).of_type(account_type), ranking)
     groups = ["account_type", *ranking.period]
     top = top_per_group(totals, groups, views.largest_account_first(), limit, ranking.rank)
-    return presented(top.orderBy(F.desc("year"), F.desc("total_amount"), *groups, ranking.rank))
+    order = (F.desc("year"), F.desc("total_amount"), *groups, ranking.rank)
+    return presented(star.in_order(top, *order))
 
 
 def ledger_report(star: Star) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The eight reporting views. Money stays exact and rows stay unsorted, so others can build on them."""
+"""The eight reporting views. Money stays exact and rows unsorted, so others can build on them."""
 
 from typing import NamedTuple
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +16,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # This also decides which tables the library treats as small.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Lets a table of a few megabytes be scanned by more than one core.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Spark renders the plan at every stage, which in full detail takes as long as a small stage.
+    "spark.sql.ui.explainMode": "simple",
+    # A handful of reports overflows the default of 100, and then each run compiles its code anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,6 +51,12 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``using_settings``, but whatever the session has chosen for itself stays."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return using_settings(spark, unset)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

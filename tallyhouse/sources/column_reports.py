@@ -8,6 +8,8 @@
 Inside a valid envelope, a list, an object or a name of the wrong JSON type counts as absent.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +35,17 @@ ROW = f"""struct<
     Rows: struct<Row: variant>>"""
 
 
-def parse(documents: DataFrame) -> DataFrame:
-    """The documents, parsed and with their ``status``."""
+def _envelope_fault(document: Column) -> Column:
+    return (
+        F.when(~has_value(document, "data.Header"), "missing_header")
+        .when(~has_value(document, "data.Columns"), "missing_columns")
+        .when(~has_value(document, "data.Rows"), "missing_rows")
+    )
 
-    def envelope_fault(document: Column) -> Column:
-        return (
-            F.when(~has_value(document, "data.Header"), "missing_header")
-            .when(~has_value(document, "data.Columns"), "missing_columns")
-            .when(~has_value(document, "data.Rows"), "missing_rows")
-        )
 
-    return export_files.parse(documents, envelope_fault)
+def parse(documents: DataFrame) -> DataFrame:
+    """The documents, parsed and with their ``status``."""
+    return export_files.parse(documents, _envelope_fault)
 
 
 def section_type(group: Column) -> Column:
@@ -57,8 +59,9 @@ def section_type(group: Column) -> Column:
     )
 
 
-def _valid_reports(documents: DataFrame) -> DataFrame:
-    """The valid documents with their ``currency`` and ``periods``, the Money columns in order."""
+@cache
+def _money_columns() -> Column:
+    """A report's Money columns in order, each with its title and the last of each metadata pair."""
 
     def period(column: Column) -> Column:
         def last_value(name: str) -> Column:
@@ -72,14 +75,18 @@ def _valid_reports(documents: DataFrame) -> DataFrame:
             last_value("ColKey").alias("col_key"),
         )
 
-    document = F.col("document")
-    columns = field(document, "data.Columns.Column", f"array<{COLUMN}>")
+    columns = field(F.col("document"), "data.Columns.Column", f"array<{COLUMN}>")
     money_columns = F.filter(columns, lambda column: column["ColType"] == "Money")
-    currency = field(document, "data.Header.Currency", "string")
+    return F.coalesce(F.transform(money_columns, period), F.array())
+
+
+def _valid_reports(documents: DataFrame) -> DataFrame:
+    """The valid documents with their ``currency`` and their Money columns as ``periods``."""
+    currency = field(F.col("document"), "data.Header.Currency", "string")
     return with_columns_once(
         parse(documents).where(F.col("status") == export_files.VALID),
         currency=F.coalesce(currency, F.lit("USD")),
-        periods=F.coalesce(F.transform(money_columns, period), F.array()),
+        periods=_money_columns(),
     )
 
 
@@ -119,6 +126,11 @@ def _child_nodes(parent: Column) -> Column:
     return F.transform(parent["below"], node)
 
 
+@cache
+def _all_nodes() -> Column:
+    return flatten_tree(_child_nodes(F.col("top")), _child_nodes)
+
+
 def rows(documents: DataFrame) -> DataFrame:
     """One row per node of each valid report, or a single empty one for a report without any.
 
@@ -134,10 +146,8 @@ def rows(documents: DataFrame) -> DataFrame:
     )
     top_rows = field(F.col("document"), "data.Rows.Row", "variant")
     reports = with_columns_once(_valid_reports(documents).withColumn("top_rows", top_rows), top=top)
-    nodes = flatten_tree(_child_nodes(F.col("top")), _child_nodes)
-    return reports.select("doc_id", "currency", "periods", F.inline_outer(nodes)).withColumn(
-        "cells", F.slice("cells", 2, F.size("periods")).cast("array<string>")
-    )
+    nodes = reports.select("doc_id", "currency", "periods", F.inline_outer(_all_nodes()))
+    return nodes.withColumn("cells", F.slice("cells", 2, F.size("periods")).cast("array<string>"))
 
 
 def account_rows(documents: DataFrame) -> DataFrame:
@@ -156,7 +166,7 @@ def carries_amount(text: Column) -> Column:
 
 
 def records(documents: DataFrame) -> DataFrame:
-    """One raw record per account row and period with an amount, and its ``position`` in the load."""
+    """One raw record per account row and period with an amount, and its ``position`` in a load."""
     cells = account_rows(documents).select("*", F.posexplode_outer("cells").alias("offset", "cell"))
     period = F.get("periods", F.col("offset"))
     return (

@@ -1,7 +1,9 @@
 """Exported JSON files as a table with one row per document."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,11 +12,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import estimated_bytes, with_columns_once
 from tallyhouse.functions import nested
+from tallyhouse.sources.files import ANY_FILE_AGE
 
 VALID = "valid"
 BYTES_PER_TASK = 32 << 20
 SMALL_FILE_BYTES = 256 << 10
 
+JSON_FILES = {
+    "format": "binaryFile",
+    "pathGlobFilter": "*.json",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+}
+FILE_COLUMNS = (
+    "_metadata.file_name AS escaped_name",
+    "convert_timezone('UTC', modificationTime) AS received_at",
+    "string(content) AS body",
+)
+
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.json`` file of a folder, in the documents schema.
@@ -22,12 +36,8 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file that is named by a number, such as ``1042.json``, has that number as its ``doc_id`` and
     so as its place in the load order. Any other name gives a stable id that is derived from it.
     """
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(str(folder))
-    files = scan.select(
-        F.col("_metadata.file_name").alias("escaped_name"),
-        F.col("modificationTime").alias("modified"),
-        F.col("content").cast("string").alias("body"),
-    )
+    scan = spark.read.load(str(folder), **JSON_FILES)
+    files = scan.selectExpr(*FILE_COLUMNS)
     listed, size = len(scan._jdf.inputFiles()), estimated_bytes(scan)
     tasks = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
     if files.coalesce(tasks).count() < listed:
@@ -35,13 +45,22 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     if size < listed * SMALL_FILE_BYTES:
         # Spark gives a task a few dozen files however small they are, and the largest to the same.
         files = files.coalesce(tasks).repartition(tasks, "escaped_name")
+    return _as_documents(files)
+
+
+def stream_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files that arrive in a folder, as a stream of documents."""
+    scan = spark.readStream.load(str(folder), **JSON_FILES, **ANY_FILE_AGE)
+    return _as_documents(scan.selectExpr(*FILE_COLUMNS))
 
+
+def _as_documents(files: DataFrame) -> DataFrame:
     name = F.url_decode(F.replace("escaped_name", F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(name, r"\A(0|-?[1-9][0-9]*)\.json\z", 1).try_cast("bigint")
     return files.select(
         F.coalesce(number, F.xxhash64(name)).alias("doc_id"),
         name.alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modified").alias("received_at"),
+        "received_at",
         "body",
     )
 
@@ -57,7 +76,7 @@ def _with_empty_files(files: DataFrame) -> DataFrame:
 def write_export_folder(documents: DataFrame, folder_uri: str) -> None:
     """Unpack an archive of documents into an existing folder, as one ``DOC_ID.json`` each.
 
-    The executors write the files. A retried task writes the same bytes to the same names.
+    The executors write the files. Each appears whole, so a lost or repeated task does no harm.
     """
     target = folder_uri.replace("s3a://", "s3://", 1)
 
@@ -66,13 +85,25 @@ def write_export_folder(documents: DataFrame, folder_uri: str) -> None:
             system, folder = fs.LocalFileSystem(), os.path.normpath(target.removeprefix("file:"))
         else:
             system, folder = fs.FileSystem.from_uri(target)
+        draft = f"{folder}/.{uuid.uuid4().hex}"
         for doc_id, body in rows:
-            with system.open_output_stream(f"{folder}/{doc_id}.json") as file:
+            with system.open_output_stream(draft) as file:
                 file.write(f"{body or ''}\n".encode())
+            system.move(draft, f"{folder}/{doc_id}.json")
 
     documents.select("doc_id", "body").foreachPartition(write_files)
 
 
+@cache
+def _status(envelope_fault: Callable[[Column], Column]) -> Column:
+    document = F.col("document")
+    return (
+        F.when(~nested.is_complete(document), "invalid_json")
+        .when(~nested.has_value(document, "data"), "missing_data")
+        .otherwise(F.coalesce(envelope_fault(document), F.lit(VALID)))
+    )
+
+
 def parse(documents: DataFrame, envelope_fault: Callable[[Column], Column]) -> DataFrame:
     """Add the parsed ``document``, its ``status`` and, unless that is valid, its ``invalid_body``.
 
@@ -83,12 +114,8 @@ def parse(documents: DataFrame, envelope_fault: Callable[[Column], Column]) -> D
         return documents
     # Without this Spark refuses an object with a repeated key; with it the last one counts.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    document = F.col("document")
-    status = (
-        F.when(~nested.is_complete(document), "invalid_json")
-        .when(~nested.has_value(document, "data"), "missing_data")
-        .otherwise(F.coalesce(envelope_fault(document), F.lit(VALID)))
+    return (
+        with_columns_once(documents, document=nested.parse_document("body"))
+        .withColumn("status", _status(envelope_fault))
+        .withColumn("invalid_body", F.when(F.col("status") != VALID, F.col("body")))
     )
-    parsed = with_columns_once(documents, document=nested.parse_document("body"))
-    invalid_body = F.when(F.col("status") != VALID, F.col("body"))
-    return parsed.withColumn("status", status).withColumn("invalid_body", invalid_body)

@@ -38,10 +38,9 @@ def export_format(source: str) -> ExportFormat:
 
 def validate(documents: Mapping[str, DataFrame]) -> DataFrame:
     """Every document's status, and the body of each invalid one, from a table per source system."""
+    listed = ("doc_id", "file_name", "status", "invalid_body")
     return union_all(
-        export_format(source)
-        .parse(table)
-        .select(F.lit(source).alias("source_system"), "doc_id", "file_name", "status", "invalid_body")
+        export_format(source).parse(table).select(F.lit(source).alias("source_system"), *listed)
         for source, table in documents.items()
     )
 

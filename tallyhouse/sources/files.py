@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A file stream would otherwise skip a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Location:
     """A path on shared storage, such as HDFS or an object store."""

@@ -8,6 +8,8 @@
 Inside a valid envelope, a list, an object or a name of the wrong JSON type counts as absent.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,40 +34,39 @@ PERIODS = f"""array<struct<
     {", ".join(f"{name}: {ITEMS}" for name in SECTION_LISTS)}>>"""
 
 
-def parse(documents: DataFrame) -> DataFrame:
-    """The documents, parsed and with their ``status``."""
+def _envelope_fault(document: Column) -> Column:
+    # Only the length of the list matters, so its entries are read as the cheapest type.
+    entries = field(document, "data", "array<boolean>")
+    # Read as a variant, a key that holds null is still present.
+    start = field(document, "data[0].period_start", "variant")
+    end = field(document, "data[0].period_end", "variant")
+    return (
+        F.when(entries.isNull(), "data_not_list")
+        .when(F.size(entries) == 0, "empty_data")
+        .when(start.isNull() | end.isNull(), "missing_period")
+    )
 
-    def envelope_fault(document: Column) -> Column:
-        entries = field(document, "data", "array<boolean>")
-        # Read as a variant, a key that holds null is still present.
-        start = field(document, "data[0].period_start", "variant")
-        end = field(document, "data[0].period_end", "variant")
-        return (
-            F.when(entries.isNull(), "data_not_list")
-            .when(F.size(entries) == 0, "empty_data")
-            .when(start.isNull() | end.isNull(), "missing_period")
-        )
 
-    return export_files.parse(documents, envelope_fault)
+def parse(documents: DataFrame) -> DataFrame:
+    """The documents, parsed and with their ``status``."""
+    return export_files.parse(documents, _envelope_fault)
 
 
 def periods(documents: DataFrame) -> DataFrame:
     """One row per period of each valid statement, with its section lists still nested."""
-    period = F.col("period")
     entries = field(F.col("document"), "data", PERIODS)
-    is_dated = (period["period_start"] != "") & (period["period_end"] != "")
     return (
         parse(documents)
         .where(F.col("status") == export_files.VALID)
         .select("doc_id", F.posexplode(entries).alias("offset", "period"))
-        .select(
+        .selectExpr(
             "doc_id",
-            (F.col("offset") + 1).alias("period_index"),
+            "offset + 1 AS period_index",
             "period.period_start",
             "period.period_end",
-            F.coalesce(is_dated, F.lit(False)).alias("is_dated"),
-            F.coalesce(F.nullif(period["currency_id"], F.lit("")), F.lit("USD")).alias("currency"),
-            F.coalesce(period["rootfi_id"], F.lit("")).alias("source_record_id"),
+            "(period.period_start <> '' AND period.period_end <> '') IS TRUE AS is_dated",
+            "coalesce(nullif(period.currency_id, ''), 'USD') AS currency",
+            "coalesce(period.rootfi_id, '') AS source_record_id",
             *[f"period.{name}" for name in SECTION_LISTS],
         )
     )
@@ -104,17 +105,22 @@ def _item_nodes(parent: Column) -> Column:
     return F.transform(parent["below"], node)
 
 
+@cache
+def _all_nodes() -> Column:
+    sections = F.concat(*[_section_nodes(*entry) for entry in SECTION_LISTS.items()])
+    return flatten_tree(sections, _item_nodes)
+
+
 def items(documents: DataFrame) -> DataFrame:
     """One row per section and item of each period, or a single empty one for a period without any.
 
     ``path`` holds the positions from the section down. ``is_leaf`` marks the items without items of
     their own. ``is_named`` is false for a nameless item and for everything below one.
     """
-    sections = F.concat(*[_section_nodes(*entry) for entry in SECTION_LISTS.items()])
     is_leaf = F.col("is_present") & (F.size("path") > 1) & ~F.col("has_children")
     return (
         periods(documents)
-        .select("*", F.inline_outer(flatten_tree(sections, _item_nodes)))
+        .select("*", F.inline_outer(_all_nodes()))
         .withColumn("is_leaf", is_leaf)
         .drop("has_children", *SECTION_LISTS)
     )
@@ -133,6 +139,7 @@ def records(documents: DataFrame) -> DataFrame:
     loadable = F.col("is_leaf") & F.col("is_dated") & F.col("is_named")
     parent_is_item = F.size("path") > 2
     parent = F.when(parent_is_item, strip("parent_name")).otherwise(F.col("parent_name"))
+    path = F.concat(F.array("period_index"), "path")
     return (
         items(documents)
         .where(loadable & carries_amount(F.col("value")))
@@ -149,8 +156,6 @@ def records(documents: DataFrame) -> DataFrame:
             F.lit(SOURCE_SYSTEM).alias("source_system"),
             "source_account_id",
             "source_record_id",
-            F.struct("doc_id", F.concat(F.array("period_index"), "path").alias("path")).alias(
-                "position"
-            ),
+            F.struct("doc_id", path.alias("path")).alias("position"),
         )
     )

@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -30,6 +30,9 @@ from tallyhouse.sources.rejects import read_rejects, write_rejects
 
 PARTITION_COLUMNS = {"fact_financials": "year", "monthly_statements": "year_month"}
 
+# The folder of a row's file, in the form in which manifests list it.
+PART_OF_FILE = "regexp_extract(_metadata.file_path, '/(part=[^/]+(/[^/]+)?)/[^/]+$', 1)"
+
 
 class WarehouseError(RuntimeError):
     """A table is missing, or another writer got in the way."""
@@ -56,7 +59,7 @@ class Warehouse:
         return self.snapshot().rejects()
 
     def attach(self, paths: Mapping[str, str]) -> Warehouse:
-        """Start star tables from existing Parquet data, which is neither copied nor ever changed."""
+        """Start star tables from existing Parquet data, which is never copied or changed."""
         change = self.snapshot()
         for name, path in paths.items():
             if change.has(name):
@@ -91,10 +94,6 @@ class Snapshot:
         self._tables = tables or {}
         self._reject_folders = list(reject_folders)
 
-    @property
-    def table_names(self) -> list[str]:
-        return sorted(self._tables)
-
     def has(self, name: str) -> bool:
         return name in self._tables
 
@@ -144,10 +143,9 @@ class Snapshot:
         Only the folders that hold such a row are written again.
         """
         entry = self._entry(name)
-        folder = F.regexp_extract("_metadata.file_path", r"/(part=\w+(?:/[^/]+)?)/[^/]+$", 1)
         if not entry["parts"] and not entry["attached"]:
             return
-        located = self._read(name, entry["parts"], entry["attached"], folder.alias("_folder"))
+        located = self._read(name, entry["parts"], entry["attached"], f"{PART_OF_FILE} AS _folder")
         hits = located.join(changes, key, "left_semi").select("_folder").distinct()
         touched = {row["_folder"] for row in hits.collect()}
         if not touched:
@@ -203,7 +201,7 @@ class Snapshot:
         return self._tables[name]
 
     def _read(
-        self, name: str, parts: Sequence[str], attached: str | None, *extra: Column
+        self, name: str, parts: Sequence[str], attached: str | None, *extra: str
     ) -> DataFrame:
         schema = self._entry(name)["schema"]
         base = f"{self.root.path}/{name}"
@@ -215,7 +213,7 @@ class Snapshot:
             scans.append(reader.parquet(*[f"{base}/{part}" for part in parts]))
         if not scans:
             return literal_table(self.spark, schema)
-        return union_all(scan.select(*schema, *extra) for scan in scans)
+        return union_all(scan.selectExpr(*schema, *extra) for scan in scans)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         part = f"part=p{uuid.uuid4().hex}"

@@ -1,36 +1,58 @@
 """Feeding a stored table through a streaming job, to backfill its result or to try the job out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse import schemas
+from tallyhouse.session import run_together, using_defaults
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.streaming.deliveries import read_feed
 
 
 def backfill(
-    table: DataFrame,
-    schema: schemas.Schema,
-    start_job: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = 3,
+    tables: Sequence[DataFrame], start_job: Callable[..., StreamingQuery], deliveries: int = 3
 ) -> None:
-    """Deliver all rows of ``table`` to a job, in several deliveries and in no particular order.
+    """Deliver all rows of some tables to a job, in several deliveries and in no particular order.
 
-    ``start_job`` takes the feed and has to stop once it has worked off what is there. It is started
-    anew for each delivery, from its checkpoint, just as a scheduler would run it.
+    ``start_job`` takes one feed per table and has to stop once it has worked off what is there. It
+    is started anew for each delivery, from its checkpoint, just as a scheduler would run it.
     """
-    spark = table.sparkSession
-    with Scratch(spark, "backfill") as scratch:
-        waiting, inbox = scratch / "waiting", scratch / "inbox"
-        number = F.pmod(F.xxhash64(*schema), F.lit(deliveries))
-        table.withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting.path)
-        if not waiting.folder_names():
-            table.write.parquet(f"{waiting.path}/empty")
-        inbox.make_folder()
-        feed = read_feed(spark, inbox.path, schema)
-        for name in waiting.folder_names():
-            (waiting / name).move_to(inbox / name.replace("=", "-"))
-            start_job(feed).awaitTermination()
+    spark = tables[0].sparkSession
+    # A stream keeps one state store per shuffle partition, and Spark's 200 suit no cluster's size.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with Scratch(spark, "backfill") as scratch, using_defaults(spark, partitions):
+        queues = [_Queue(table, scratch / str(place)) for place, table in enumerate(tables)]
+        run_together(spark, *[partial(queue.fill, deliveries) for queue in queues])
+        while sum(queue.deliver_next() for queue in queues):
+            start_job(*[queue.feed() for queue in queues]).awaitTermination()
+
+
+class _Queue:
+    """One table's deliveries, which wait in a folder until they are moved into its inbox."""
+
+    def __init__(self, table: DataFrame, folder: Location):
+        self.table = table
+        self.waiting, self.inbox = folder / "waiting", folder / "inbox"
+
+    def fill(self, deliveries: int) -> None:
+        number = F.pmod(F.xxhash64(*self.table.columns), F.lit(deliveries))
+        self.table.withColumn("delivery", number).write.parquet(
+            self.waiting.path, partitionBy="delivery"
+        )
+        if not self.waiting.folder_names():
+            self.table.write.parquet(f"{self.waiting.path}/empty")
+        self.inbox.make_folder()
+
+    def deliver_next(self) -> bool:
+        """Move the next delivery into the inbox, and say whether there was one."""
+        names = self.waiting.folder_names()
+        if names:
+            (self.waiting / names[0]).move_to(self.inbox / names[0].replace("=", "-"))
+        return bool(names)
+
+    def feed(self) -> DataFrame:
+        return read_feed(self.table.sparkSession, self.inbox.path, dict(self.table.dtypes))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import schemas
-from tallyhouse.session import using_settings
+from tallyhouse.session import using_defaults
+from tallyhouse.sources.files import ANY_FILE_AGE
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 # The arguments of ``DataStreamWriter.trigger``. By default a job works off what is there and stops.
 Trigger = Mapping[str, Any] | None
 
-# Without watermarks state is never evicted, so unless the session says otherwise it is kept on disk.
+# Without watermarks state is never evicted, so by default it is kept on disk and off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,10 +45,10 @@ def read_feed(
     spark: SparkSession, folder: str, schema: schemas.Schema, max_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, in deliveries of about ``max_bytes`` at most."""
-    reader = spark.readStream.schema(schemas.ddl(schema)).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schemas.ddl(schema)).options(**ANY_FILE_AGE)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(str(folder))
+    return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 def start(
@@ -71,9 +72,7 @@ def start(
             # The rows must still be computed, or the stream's own state would miss this delivery.
             batch.write.format("noop").mode("append").save()
 
-    spark = rows.sparkSession
-    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with using_settings(spark, unset):
+    with using_defaults(rows.sparkSession, STATE_SETTINGS):
         return (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.root.path}/_streams/{name}")
@@ -83,7 +82,9 @@ def start(
         )
 
 
-def log_changes(name: str, rows: DataFrame, warehouse: Warehouse, trigger: Trigger) -> StreamingQuery:
+def log_changes(
+    name: str, rows: DataFrame, warehouse: Warehouse, trigger: Trigger = None
+) -> StreamingQuery:
     """Append every new version of a result row to the table ``name``, with its ``revision``.
 
     A delivery then costs what it changed, however large the result has grown.
@@ -101,4 +102,5 @@ def latest_revisions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The current rows of a table that ``log_changes`` writes."""
     columns = changes.drop("revision").columns
     latest = F.max_by(F.struct(*[name for name in columns if name not in key]), "revision")
-    return changes.groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*").select(columns)
+    current = changes.groupBy(*key).agg(latest.alias("latest"))
+    return current.select(*key, "latest.*").select(columns)

@@ -1,13 +1,13 @@
 """Streaming loads of export documents, of raw records and of the accounts in them."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse import schemas
-from tallyhouse.frames import spread
+from tallyhouse.frames import spread, union_all
 from tallyhouse.functions.periods import utc_now
 from tallyhouse.jobs.loading import write_documents
 from tallyhouse.jobs.run_log import Run, create_missing_tables
@@ -19,29 +19,32 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.deliveries import Delivery, Trigger, start
 
-EXPORT_FEED = {"source_system": "string", **schemas.DOCUMENTS}
-
 # The account columns that name the record which an account's description comes from.
 WINNER_COLUMNS = {"batch_id": "last_batch_id", "record_id": "last_record_id"}
 
 
 def load_exports(
-    documents: DataFrame,
+    feeds: Mapping[str, DataFrame],
     warehouse: Warehouse,
     rules: CategoryRules = DEFAULT_RULES,
     trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Load a stream of ``EXPORT_FEED`` documents into the star, one logged run per delivery."""
+    """Load a stream of documents per source into the star, in one logged run per delivery."""
+    for source in feeds:
+        exports.export_format(source)
 
     def apply(delivery: Delivery) -> None:
         by_source = {
             source: spread(delivery.rows.where(F.col("source_system") == source))
-            for source in exports.FORMATS
+            for source in feeds
         }
         with Run(warehouse, "exports") as run:
             write_documents(run, by_source, rules)
             delivery.acknowledge(run.change)
 
+    documents = union_all(
+        feeds[source].withColumn("source_system", F.lit(source)) for source in sorted(feeds)
+    )
     return start("load_exports", documents, warehouse, apply, trigger)
 
 

@@ -88,13 +88,14 @@ def restatements(warehouse: Warehouse) -> DataFrame:
 def watch_stalled_runs(
     events: DataFrame, warehouse: Warehouse, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Keep ``stalled_runs``: the runs that ended, or are still open, over an hour after their start.
+    """Keep ``stalled_runs``: those that ended, or are still open, over an hour after their start.
 
     Time is that of the latest event seen. It can stall a run that has no new event, so the runs
     that are open or slow are kept in ``watched_runs`` and judged again after every delivery.
     """
     status = F.col("status")
-    first_start = F.min(F.when(status == STARTED, F.struct("event_at", "event_id", "source_system")))
+    event = F.struct("event_at", "event_id", "source_system")
+    first_start = F.min(F.when(status == STARTED, event))
     runs = events.groupBy("run_id").agg(
         first_start["source_system"].alias("source_system"),
         first_start["event_at"].alias("started_at"),

@@ -8,17 +8,19 @@ from tests import samples
 from tests.support import NOON, account, document_rows, event, fact, record, star_tables
 
 PADDING = chr(0xA0)
-NAMES = ["Rent", "RENT", f"{PADDING}Rent\t", "Rents", "Café R&D", "rd_wages", "🎪" * 21, "", "a\"b,\nc"]
+NAMES = ["Rent", "RENT", f"{PADDING}Rent\t", "Rents", "Café R&D", "rd_wages"]
+NAMES += ["🎪" * 21, "", 'a"b,\nc']
 TYPES = ["revenue", "expense", "expense", "cogs", "other", "Expense"]
 CATEGORIES = [None, "Revenue", "Taxes & Fees", "taxes & fees ", "A category with a very long name"]
 SOURCES = ["quickbooks", "rootfi"]
-DAYS = ["2024-01-01", "2024-1-1T09:00", "2019-12-31", "2024-01-31", "31/01/2024", "2024-02-30", None]
+DAYS = ["2024-01-01", "2024-1-1T09:00", "2019-12-31", "2024-01-31"]
+DAYS += ["31/01/2024", "2024-02-30", None]
 AMOUNTS = ["10", "10.005", "-1e1", " 0.004 ", "$1,000", "", "1e18", None]
 
 
 def _accounts(pick):
     drawn = [
-        account(key * 3, pick(NAMES), pick(TYPES), pick(CATEGORIES), pick([None, *NAMES]), pick(SOURCES))
+        account(key * 3, *map(pick, (NAMES, TYPES, CATEGORIES, [None, *NAMES], SOURCES)))
         for key in range(70)
     ]
     return list({row["account_id"]: row for row in drawn}.values())
@@ -26,7 +28,7 @@ def _accounts(pick):
 
 def _facts(pick, accounts):
     keys = [row["account_key"] for row in accounts] + [0] * 20 + [1000]
-    months = [f"{year}-{month:02d}" for year in (2021, 2023, 2024, 2025) for month in (1, 2, 4, 7, 12)]
+    months = [f"{year}-{month}" for year in (2021, 2023, 2024, 2025) for month in (1, 2, 4, 7, 12)]
     return [
         fact(
             pick(keys),
@@ -113,7 +115,7 @@ def odd_tables(seed=8):
         "raw_records": _records(pick),
         "run_events": _events(pick),
         "category_rules": [(3, "Premises", "RENT"), (1, "Food", "CAFÉ"), (2, "Spanning", "s bank")],
-        "category_reviews": [(1, 0, "Revenue", NOON), (2, 0, None, NOON), (3, 999, "Revenue", NOON)],
+        "category_reviews": [(1, 0, "Food", NOON), (2, 0, None, NOON), (3, 999, "Food", NOON)],
         "column_reports": document_rows([*[_report(pick) for _ in range(6)], *broken]),
         "period_statements": document_rows([*broken, *[_statement(pick) for _ in range(6)]]),
     }

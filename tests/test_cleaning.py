@@ -86,7 +86,9 @@ def test_default_rules(spark):
 
 
 def test_keywords_are_literal_and_ordered_by_id(spark):
-    rules = CategoryRules([Rule(9, "Late", "café"), Rule(2, "It's", "CAFÉ"), Rule(5, "Dot", "a.\\'")])
+    rules = CategoryRules(
+        [Rule(9, "Late", "café"), Rule(2, "It's", "CAFÉ"), Rule(5, "Dot", "a.\\'")]
+    )
     names = ["Café", "Cafe", "xa.\\'", "ab\\'"]
     accounts = [*(account(1, name) for name in names), account(1, "Café", "cogs")]
     found = categorize(frame(spark, schemas.ACCOUNTS, accounts), rules)
@@ -112,7 +114,7 @@ def test_an_oversized_rule_table_is_refused(spark):
         CategoryRules.from_table(rules)
 
 
-AWKWARD = ["a,b", 'say "hi"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", " pad ", "\\", "#", "", None]
+AWKWARD = ["a,b", 'say "hi"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", " x ", "\\", "#", "", None]
 
 
 def test_rejects_survive_their_csv_file(spark, tmp_path):

@@ -34,7 +34,8 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, data_root, any_size):
     data_dir = str(data_root / "sf0.1")
     with duck(data_dir) as connection:
         exact = {row[:4]: row[4] for row in connection.sql(SORTED_AMOUNTS).fetchall()}
-    found = {row[:4]: row[4:] for row in values(breakdowns.approx_amount_quantiles(spark, data_dir))}
+    estimated = breakdowns.approx_amount_quantiles(spark, data_dir)
+    found = {row[:4]: row[4:] for row in values(estimated)}
     assert found.keys() == exact.keys()
     for group, amounts in exact.items():
         slack = 0.005 * len(amounts) + 1

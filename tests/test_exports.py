@@ -1,4 +1,4 @@
-"""Validating and flattening both export formats. All documents here are made up, broken ones too."""
+"""Validating and flattening both export formats. All documents are made up, broken ones too."""
 
 import json
 import random
@@ -89,7 +89,8 @@ def test_report_records(spark):
 
 def test_periods_count_money_columns_only_and_take_the_last_metadata(spark):
     restated = money_column("Jan", "1999-01-01", "2024-01-31")
-    restated["MetaData"] += [{"Name": "StartDate", "Value": "soon"}, {"Name": "ColKey", "Value": "k"}]
+    restated["MetaData"].append({"Name": "StartDate", "Value": "soon"})
+    restated["MetaData"].append({"Name": "ColKey", "Value": "k"})
     columns = [DECEMBER, {"ColType": "Text"}, 7, restated, {"ColType": "Money", "MetaData": {}}]
     reports = documents(spark, report([data_row("A", "1", "2", "3", "4")], columns, currency=None))
     assert values(column_reports.periods(reports)) == [
@@ -106,7 +107,7 @@ def test_report_rows_inherit_through_nameless_and_odd_rows(spark):
         data_row(" ", "9", below=[data_row("Under blank", "2")]),
         section("OtherIncomeExpenses", [data_row("Under section", "3")]),
         section("expenses", data_row("Under lower case", "4")),
-        {"group": "COGS", "ColData": [{"value": "Untyped"}], "Rows": {"Row": data_row("Kept", "5")}},
+        data_row("Untyped", "9", below=data_row("Kept", "5")) | {"type": None, "group": "COGS"},
         data_row(42, "9"),
         {"type": "Data", "ColData": "none", "Rows": {"Row": "none"}},
         {"type": "Data", "ColData": [], "Rows": [data_row("Lost", "9")]},
@@ -124,7 +125,8 @@ def test_report_rows_inherit_through_nameless_and_odd_rows(spark):
 
 def test_statement_records(spark):
     records = period_statements.records(documents(spark, STATEMENT, None))
-    assert Counter(values(records, *NAMED, "currency", "source_account_id", "source_record_id")) == {
+    found = values(records, *NAMED, "currency", "source_account_id", "source_record_id")
+    assert Counter(found) == {
         ("Widgets", "revenue", "Goods", "500", "USD", "r1", "11"): 1,
         ("Bonus", "expense", "Payroll", "60", "USD", None, "11"): 1,
         ("BONUS", "expense", "Marketing", "40", "USD", None, "11"): 1,
@@ -144,7 +146,8 @@ def test_odd_statement_items(spark):
     ignored = [item("Other", 9, item("Lost", 9))]
     body = statement(period(revenue=[item(" As is ", 0, *items), None], other_income=ignored))
     records = period_statements.records(documents(spark, body))
-    assert in_load_order(records, "account_name", "parent_account", "amount", "source_record_id") == [
+    columns = ("account_name", "parent_account", "amount", "source_record_id")
+    assert in_load_order(records, *columns) == [
         ("Child", "Padded", "1.005", ""),
         ("Text", " As is ", "n/a", ""),
         ("Empty", " As is ", "", ""),

@@ -39,7 +39,8 @@ def test_amounts_round_half_away_from_zero_from_their_written_digits(spark):
 
 
 def test_text_that_is_no_storable_amount_gives_null(spark):
-    unreadable = ["", "NaN", "Infinity", "12d", "(5)", "1,000", "1_000", "٣", "1\n", ".", "e5", None]
+    unreadable = ["NaN", "Infinity", "12d", "(5)", "1,000", "1_000", "٣", "1\n", ".", "e5"]
+    unreadable += ["", None]
     too_large = ["1e18", "-999999999999999999.995", "1e2147483647", "1e99999999999"]
     assert set(applied(spark, money.parse_amount, unreadable + too_large).values()) == {None}
 

@@ -88,7 +88,8 @@ def test_components_of_a_shuffled_chain_and_a_sparse_graph(spark):
     oriented = frame(spark, {"low": "bigint", "high": "bigint"}, [sorted(edge) for edge in edges])
     with Scratch(spark, "test") as scratch:
         found = sorted(values(graphs.connected_components(oriented, scratch)))
-    assert found == [(n, lowest) for n, lowest in components(range(400), edges).items() if n > lowest]
+    lowest = components(range(400), edges)
+    assert found == [(node, lowest[node]) for node in lowest if node > lowest[node]]
 
 
 def within_one_edit(one, other):
@@ -102,7 +103,7 @@ def test_name_groups(spark, any_size):
     generator = random.Random(6)
     names = ["".join(generator.choices("abÉ雑1 -", k=generator.randint(4, 8))) for _ in range(120)]
     names += ["", "!!", "?", "xy", "yx", "z" * 450, "z" * 449 + "q"]
-    accounts = [account(key, name, "cogs" if key < 30 else "expense") for key, name in enumerate(names)]
+    accounts = [account(n, name, "cogs" if n < 30 else "expense") for n, name in enumerate(names)]
     plain = [re.sub(r"\W", "", name.lower()) for name in names]
     links = [
         (a, b)
@@ -123,7 +124,8 @@ def test_name_groups(spark, any_size):
 def test_no_similar_pair_is_missed(spark, threshold, common_token_sets):
     generator = random.Random(7)
     tokens = [str(n) for n in range(40)]
-    bases = [set(generator.sample(tokens, generator.choice([1, 2, 4, 5, 9, 30]))) for _ in range(60)]
+    sizes = [1, 2, 4, 5, 9, 30]
+    bases = [set(generator.sample(tokens, generator.choice(sizes))) for _ in range(60)]
     sets = [
         generator.choice(bases) ^ set(generator.sample(tokens, generator.randint(0, 3)))
         for _ in range(600)

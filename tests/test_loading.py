@@ -57,7 +57,8 @@ def test_first_start_leaves_a_whole_star(started):
     assert (star.accounts.count(), star.sources.count(), star.dates.count()) == (7, 2, 2557)
     assert quality.orphan_facts(star).isEmpty()
     bonus = star.accounts.where("lower(account_name) = 'bonus'")
-    assert values(bonus, "account_name", "account_category") == [("Bonus", "Payroll & Compensation")]
+    described = values(bonus, "account_name", "account_category")
+    assert described == [("Bonus", "Payroll & Compensation")]
 
 
 def test_first_start_logs_runs_rejects_and_invalid_documents(started):
@@ -158,7 +159,7 @@ def test_records_are_merged_into_a_stored_star(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize(("owner", "step"), [(star_writer, "append_facts"), (Run, "complete")])
-def test_a_stopped_load_is_invisible_and_restarts_cleanly(spark, warehouse, monkeypatch, owner, step):
+def test_a_stopped_load_is_invisible_until_restarted(spark, warehouse, monkeypatch, owner, step):
     records = raw(spark, record(1), record(1), record(2, amount="x"), record(3, "Tax", batch_id=2))
 
     def cut_power(*_):
@@ -244,4 +245,5 @@ def test_merging_inserts_updates_and_skips(spark, warehouse, tmp_path):
 
     again = deltas.merge_records(warehouse, records)
     assert Counter(values(again, "action")) == {("unchanged",): 5}
-    assert sorted(values(warehouse.table("fact_financials"), "fact_key", "amount", "currency")) == facts
+    after = values(warehouse.table("fact_financials"), "fact_key", "amount", "currency")
+    assert sorted(after) == facts

@@ -1,4 +1,4 @@
-"""Learned categories, forecasts and clusters: held-out accuracy and made-up cases with a known answer."""
+"""Categories, forecasts and clusters: held-out accuracy, and made-up cases with a known answer."""
 
 import random
 from collections import Counter, defaultdict
@@ -60,7 +60,8 @@ def test_labels_with_one_or_no_training_account(spark, tmp_path, first_review, p
 def test_account_forecasts_beat_the_mean_of_the_year_before(spark, data_root):
     stored = Star.read(spark, data_root / "sf0.1")
     last_year = defaultdict(list)
-    for key, total in values(stored.in_year(2024).totals("account_key", "month"), "account_key", "total_amount"):
+    months = stored.in_year(2024).totals("account_key", "month")
+    for key, total in values(months, "account_key", "total_amount"):
         last_year[key].append(float(total))
 
     rows = forecasts.account_months(stored, 2025).collect()
@@ -70,7 +71,8 @@ def test_account_forecasts_beat_the_mean_of_the_year_before(spark, data_root):
     error = median(abs(actual - row.forecast) for row, actual in known)
     naive_error = median(abs(actual - mean(last_year[row.account_key])) for row, actual in known)
     assert error <= 0.7 * naive_error
-    assert 0.7 <= mean(row.lower_bound <= actual <= row.upper_bound for row, actual in known) <= 0.95
+    coverage = mean(row.lower_bound <= actual <= row.upper_bound for row, actual in known)
+    assert 0.7 <= coverage <= 0.95
 
 
 def test_a_forecast_follows_season_and_growth_and_never_sees_its_own_year(spark):

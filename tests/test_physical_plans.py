@@ -43,7 +43,7 @@ def test_cleaning_parses_each_value_once_in_the_jvm(spark, data_dir, explained):
 def test_filters_and_columns_reach_the_scan(spark, data_dir, explained):
     text = explained(analyses.quarter_profit(spark, data_dir, 2023, 2))
     assert "EqualTo(year,2023), EqualTo(quarter,2)" in text
-    assert "ReadSchema: struct<account_key:bigint,amount:decimal(20,2),year:int,quarter:int>" in text
+    assert "struct<account_key:bigint,amount:decimal(20,2),year:int,quarter:int>" in text
 
 
 def test_a_year_filter_prunes_the_warehouse_folders(spark, warehouse, explained):
@@ -61,14 +61,14 @@ def test_few_accounts_are_broadcast_and_no_fact_is_shuffled(spark, data_dir, exp
     assert "hashpartitioning(account_key" not in text
 
 
-def test_many_accounts_meet_facts_that_are_already_totalled(spark, data_dir, explained, large_tables):
+def test_many_accounts_meet_facts_already_totalled(spark, data_dir, explained, large_tables):
     text = explained(reports.profit_loss_report(spark, data_dir))
     assert "Broadcast" not in text
     assert re.search(r"hashpartitioning\(account_key#\d+L, year#", text)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, explained):
-    assert re.search(r"row_number\(\), 10, Partial", explained(reports.top_accounts_yearly(spark, data_dir)))
+    assert "row_number(), 10, Partial" in explained(reports.top_accounts_yearly(spark, data_dir))
 
 
 @pytest.mark.parametrize("plan", [reports.yoy_report, reports.expense_share])

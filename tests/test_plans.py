@@ -57,7 +57,8 @@ def results(request, spark, folders):
         rows = PLANS[name](session, folders[dataset])
         return rows.columns, values(rows)
 
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params for test in tests]
     cases = [(params["name"], params["dataset"]) for params in selected]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in cases}
@@ -85,5 +86,7 @@ def test_plan_equals_its_sql_but_for_new_keys(results, folders, name, dataset):
         stored = {value for (value,) in connection.sql(f"SELECT {key} FROM {dimension}").fetchall()}
         expected = connection.sql(sql).fetchall()
     assert len({row[place] for row in rows} - {None}) == len(rows)
-    blanked = [row if row[place] in stored else (*row[:place], None, *row[place + 1 :]) for row in rows]
+    blanked = [
+        row if row[place] in stored else (*row[:place], None, *row[place + 1 :]) for row in rows
+    ]
     assert_same_rows(blanked, expected)

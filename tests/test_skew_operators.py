@@ -26,7 +26,8 @@ def largest_partition(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, any_size, how):
     size = 3 * joins.HOT_KEYS
-    rows = spark.range(size).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 2 WHEN id > 9 THEN id END k")
+    key = "CASE WHEN id % 3 = 0 THEN 2 WHEN id > 9 THEN id END AS k"
+    rows = spark.range(size).selectExpr("id", key)
     table = spark.range(0, size, 2).selectExpr("id AS k", "-id AS v")
     found = joins.lookup(rows, table, "k", how)
     assert Counter(values(found)) == Counter(values(rows.join(table, "k", how)))
@@ -42,7 +43,8 @@ def test_lookup_spreads_a_key_that_holds_most_rows(spark, large_tables, fixed_pa
 def scores():
     generator = random.Random(3)
     teams = ["big"] * 8 + ["small", None]
-    rows = [(generator.choice(teams), generator.choice([0, 0, n]), f"é{n}") for n in range(-700, 2000)]
+    pick = generator.choice
+    rows = [(pick(teams), pick([0, 0, n]), f"é{n}") for n in range(-700, 2000)]
     rows += [("big", 0, None), ("alone", 1, "🎪")]
     return sorted(rows, key=lambda row: (-row[1], row[2] is None, row[2]))
 

@@ -1,6 +1,8 @@
-"""Streaming jobs under repeats, late arrivals and restarts."""
+"""Streaming jobs under repeats, late arrivals and restarts. Broken input is made up."""
 
 import itertools
+import os
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from tallyhouse import schemas
 from tallyhouse.jobs import audit, lifecycle
 from tallyhouse.operators import quality
 from tallyhouse.session import using_settings
+from tallyhouse.sources.documents import stream_export_folder
 from tallyhouse.sources.warehouse import Snapshot
 from tallyhouse.streaming import figures, loading, monitors
 from tallyhouse.streaming.deliveries import read_feed
@@ -19,8 +22,8 @@ from tests.support import (
     NOON,
     account,
     attach_star,
-    document_rows,
     event,
+    export_folder,
     fact,
     record,
     values,
@@ -73,12 +76,18 @@ def test_records_load_once_across_repeats_and_both_kinds_of_stop(warehouse, feed
     assert values(warehouse.rejects(), "record_id", "error_type") == [(2, "invalid_amount")]
 
 
-def test_exports_load_as_they_arrive(warehouse, feed):
-    deliver = feed(loading.load_exports, loading.EXPORT_FEED)
-    first, broken, again = [("quickbooks", *row) for row in document_rows([REPORT, None, REPORT])]
-    deliver(again, ("rootfi", *document_rows([STATEMENT])[0]))
+def test_export_files_load_as_they_arrive(spark, warehouse, tmp_path):
+    folders = {
+        "quickbooks": export_folder(tmp_path / "reports", REPORT),
+        "rootfi": export_folder(tmp_path / "statements", STATEMENT),
+    }
+    feeds = {source: stream_export_folder(spark, folder) for source, folder in folders.items()}
+    loading.load_exports(feeds, warehouse).awaitTermination()
     lose_last_acknowledgement(warehouse)
-    deliver(first, broken)
+    (tmp_path / "reports" / "2.json").write_text("{cut off")
+    shutil.copy(tmp_path / "reports" / "1.json", tmp_path / "reports" / "3.json")
+    os.utime(tmp_path / "reports" / "3.json", (0, 0))
+    loading.load_exports(feeds, warehouse).awaitTermination()
     assert sorted(values(audit.document_totals(warehouse))) == [
         ("quickbooks", 1, "valid", 6, 1, 5, 3080),
         ("quickbooks", 2, "invalid_json", 0, 0, 0, 0),

@@ -9,7 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.jobs import upkeep
 from tallyhouse.sources.scratch import Scratch, shared_folder
 from tallyhouse.sources.warehouse import Warehouse, WarehouseError
-from tests.support import account, attach_star, fact, frame, keyed, values
+from tests.support import attach_star, fact, frame, keyed, values
 
 
 def test_writes_stay_private_until_they_are_committed(spark, warehouse):
@@ -44,7 +44,7 @@ def test_the_second_of_two_writers_fails(spark, warehouse):
 
 
 def test_an_update_rewrites_only_the_folders_that_it_touches(spark, warehouse, tmp_path):
-    attach_star(warehouse, tmp_path / "star", [account(1, "A")], [fact(1, "2022-01", 1, fact_key=9)])
+    attach_star(warehouse, tmp_path / "star", [], [fact(1, "2022-01", 1, fact_key=9)])
     change = warehouse.snapshot()
     facts = keyed([fact(1, "2023-01", 2), fact(1, "2024-01", 3), fact(1, "2024-02", 4)])
     change.append("fact_financials", frame(spark, schemas.FACTS, facts))
