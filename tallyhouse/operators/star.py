@@ -14,6 +14,17 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.dataset import read_table
 
 
+@cache
+def _merged_partials() -> tuple[Column, ...]:
+    """The aggregates that merge rows of ``Star.booked``."""
+    return (
+        money.total().alias("amount"),
+        F.sum("fact_count").alias("fact_count"),
+        F.min("min_amount").alias("min_amount"),
+        F.max("max_amount").alias("max_amount"),
+    )
+
+
 class Star:
     """Facts with their account, date and source dimensions, opened by table name when needed.
 
@@ -135,8 +146,24 @@ class Star:
 
     def totals(self, *columns: str, also: Sequence[Column] = ()) -> DataFrame:
         """``total_amount``, ``fact_count`` and further aggregates of ``booked`` per group."""
-        sums = (money.total().alias("total_amount"), F.sum("fact_count").alias("fact_count"))
-        return self.booked(*columns).groupBy(*columns).agg(*sums, *also)
+        amount, fact_count, *_ = _merged_partials()
+        groups = self.booked(*columns).groupBy(*columns)
+        return groups.agg(amount, fact_count, *also).withColumnRenamed("amount", "total_amount")
+
+    def summaries(self, *columns: str) -> DataFrame:
+        """``totals`` with the exact ``account_count`` and the least and the greatest amount.
+
+        Each task notes the accounts that it saw as bits, 64 neighbouring keys to a number. That
+        shuffles far fewer rows than listing them, and no group's accounts meet in one task.
+        """
+        blocks = self.booked(*columns).selectExpr("*", "shiftright(account_key, 6) AS key_block")
+        per_block = blocks.groupBy(*columns, "key_block").agg(
+            F.expr("bit_or(shiftleft(1L, int(account_key & 63))) AS seen"), *_merged_partials()
+        )
+        merged = per_block.groupBy(*columns).agg(
+            F.expr("sum(bit_count(seen)) AS account_count"), *_merged_partials()
+        )
+        return merged.withColumnRenamed("amount", "total_amount")
 
     def in_order(self, summary: DataFrame, *order: Column | str) -> DataFrame:
         """Sort an aggregate of the facts.

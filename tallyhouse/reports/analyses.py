@@ -162,7 +162,7 @@ def category_by_quarter(star: Star, year: int) -> DataFrame:
     quarters = (
         star.in_year(year)
         .categorized()
-        .totals(*groups, also=[views.account_count()])
+        .summaries(*groups)
         .select(*groups, "account_count", "total_amount", money.mean().alias("avg_transaction"))
     )
     return star.in_order(quarters, "year_quarter", F.desc("total_amount"), "account_category")

@@ -194,7 +194,7 @@ def recategorize_impact(star: Star, rules: CategoryRules) -> DataFrame:
     groups = ("year", "account_type", "old_category", "new_category")
     return (
         star.using(accounts=changed)
-        .totals(*groups, also=[views.account_count()])
+        .summaries(*groups)
         .select(*groups, "account_count", "fact_count", F.col("total_amount").alias("moved_amount"))
     )
 

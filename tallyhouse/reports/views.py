@@ -1,5 +1,6 @@
 """The eight reporting views. Money stays exact and rows unsorted, so others can build on them."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,11 @@ QUARTER = ("year", "quarter", "year_quarter")
 MONTH = ("year", "quarter", "month", "year_month", "year_quarter", "month_name")
 INCOME_LINES = ("fact_count", "revenue", "cogs", "expenses")
 NAMED_ACCOUNT = ("account_name", "account_type", "account_category")
+TOTAL_AND_MEAN = (
+    "fact_count AS transaction_count",
+    "total_amount",
+    "double(total_amount) / fact_count AS avg_amount",
+)
 
 
 class Ranking(NamedTuple):
@@ -29,21 +35,9 @@ RANKINGS = {
 }
 
 
-def account_count() -> Column:
-    """Aggregate: the exact number of distinct accounts."""
-    return F.count_distinct("account_key").alias("account_count")
-
-
 def _summary(star: Star, *groups: str) -> DataFrame:
-    extremes = [F.min("min_amount").alias("min_amount"), F.max("max_amount").alias("max_amount")]
-    return star.totals(*groups, also=[account_count(), *extremes]).select(
-        *groups,
-        "account_count",
-        F.col("fact_count").alias("transaction_count"),
-        "total_amount",
-        money.mean().alias("avg_amount"),
-        "min_amount",
-        "max_amount",
+    return star.summaries(*groups).selectExpr(
+        *groups, "account_count", *TOTAL_AND_MEAN, "min_amount", "max_amount"
     )
 
 
@@ -57,21 +51,22 @@ def category_performance(star: Star) -> DataFrame:
     return _summary(star.categorized(), "account_category", "account_type", *QUARTER)
 
 
+@cache
+def _income_sums() -> tuple[Column, ...]:
+    return (
+        F.sum("fact_count").alias("fact_count"),
+        money.or_zero(money.total_of("revenue")).alias("revenue"),
+        money.or_zero(money.total_of("cogs")).alias("cogs"),
+        money.or_zero(money.total_of("expense")).alias("expenses"),
+    )
+
+
 def income_lines(star: Star, *groups: str) -> DataFrame:
     """The ``INCOME_LINES`` per group of fact columns.
 
     Facts of any other type are counted but enter no sum.
     """
-    return (
-        star.booked(*groups, "account_type")
-        .groupBy(*groups)
-        .agg(
-            F.sum("fact_count").alias("fact_count"),
-            money.or_zero(money.total_of("revenue")).alias("revenue"),
-            money.or_zero(money.total_of("cogs")).alias("cogs"),
-            money.or_zero(money.total_of("expense")).alias("expenses"),
-        )
-    )
+    return star.booked(*groups, "account_type").groupBy(*groups).agg(*_income_sums())
 
 
 def with_profit(lines: DataFrame) -> DataFrame:
@@ -125,15 +120,11 @@ def monthly_trend(star: Star) -> DataFrame:
 
 def named_account_totals(star: Star, ranking: Ranking) -> DataFrame:
     """What an account ranking orders. Like-named accounts of different sources are merged."""
-    return star.totals(*NAMED_ACCOUNT, *ranking.period).select(
-        *NAMED_ACCOUNT,
-        *ranking.period,
-        F.col("fact_count").alias("transaction_count"),
-        "total_amount",
-        money.mean().alias("avg_amount"),
-    )
+    groups = (*NAMED_ACCOUNT, *ranking.period)
+    return star.totals(*groups).selectExpr(*groups, *TOTAL_AND_MEAN)
 
 
+@cache
 def largest_account_first() -> list[Column]:
     """The order of every account ranking. Ties are broken, so ranks are reproducible."""
     return largest_first("total_amount", "account_name", "account_category")

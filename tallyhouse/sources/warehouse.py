@@ -58,6 +58,16 @@ class Warehouse:
     def rejects(self) -> DataFrame:
         return self.snapshot().rejects()
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the present state doesn't name: replaced, or never committed.
+
+        They can be removed while no job is writing and nobody reads an earlier state.
+        """
+        used = self.snapshot().folders()
+        names = [name for name in self.root.folder_names() if not name.startswith("_")]
+        found = [f"{name}/{part}" for name in names for part in (self.root / name).folder_names()]
+        return [f"{self.root.path}/{folder}" for folder in found if folder not in used]
+
     def attach(self, paths: Mapping[str, str]) -> Warehouse:
         """Start star tables from existing Parquet data, which is never copied or changed."""
         change = self.snapshot()
@@ -101,6 +111,12 @@ class Snapshot:
         """The table's folders, relative to the table's own."""
         return list(self._entry(name)["parts"])
 
+    def folders(self) -> set[str]:
+        """The folders of all writes that this state has data in, relative to the warehouse."""
+        parts = [(name, part) for name in self._tables for part in self.parts(name)]
+        written = {f"{name}/{part.partition('/')[0]}" for name, part in parts}
+        return written | {f"rejects/{name}" for name in self._reject_folders}
+
     def table(self, name: str) -> DataFrame:
         entry = self._entry(name)
         return self._read(name, entry["parts"], entry["attached"])

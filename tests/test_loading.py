@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.jobs import audit, deltas, lifecycle, loading, star_writer
-from tallyhouse.jobs.run_log import LoadFailed, Run
+from tallyhouse.jobs.run_log import MAX_LOG_FOLDERS, LoadFailed, Run
 from tallyhouse.operators import quality
 from tallyhouse.operators.categories import CategoryRules, Rule
 from tallyhouse.operators.runs import run_states
@@ -187,6 +187,14 @@ def test_a_failure_after_writing_publishes_only_the_error(spark, warehouse):
     assert logged(warehouse, "status", "error_message") == [("failed", "OSError: disk full")]
 
 
+def test_a_long_run_log_is_folded_without_losing_events(warehouse):
+    runs = MAX_LOG_FOLDERS // 2 + 1
+    for _ in range(runs):
+        Run(warehouse, "custom").complete()
+    assert len(warehouse.snapshot().parts("load_runs")) == 2
+    assert logged(warehouse, "status") == [("completed",)] * runs
+
+
 def test_a_full_refresh_drops_everything_and_applies_the_new_rules(warehouse, folders, tmp_path):
     attach_star(warehouse, tmp_path / "star", [account(1, "Old")], [fact(1, "2022-01", 5)])
     rules = CategoryRules([Rule(1, "Rewards", "bonus")])

@@ -1,11 +1,12 @@
 """Filters, parameters and corner cases of the reports, on a small star."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyhouse.reports import analyses, breakdowns, catalog, dashboard, standard
+from tallyhouse.reports import analyses, breakdowns, catalog, dashboard, standard, timing
 from tests import support
 from tests.support import account, fact, values
 
@@ -119,6 +120,36 @@ def test_relative_ranges_at_the_start_of_a_year():
     }
 
 
+def test_accounts_are_counted_exactly_whatever_their_keys(spark, any_size):
+    keys = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    accounts = [account(key, "Same") for key in keys]
+    wide = support.star(spark, accounts, [fact(key, "2024-01", 1) for key in keys * 2])
+    assert values(wide.summaries("year"), "account_count", "fact_count") == [(9, 18)]
+
+
+def test_prorating_spreads_a_quarter_without_losing_a_cent(spark):
+    facts = [
+        fact(1, "2024-01", 100, period_end_key=20240331),
+        fact(1, "2024-05", 7, period_end_key=20240101),
+    ]
+    months = timing.prorated_months(support.star(spark, [account(1, "Rent")], facts))
+    assert sorted(values(months.drop("account_type"))) == [
+        ("2024-01", 100, Decimal("34.07")),
+        ("2024-02", 0, Decimal("31.86")),
+        ("2024-03", 0, Decimal("34.07")),
+        ("2024-05", 7, 7),
+    ]
+
+
+def test_the_last_closing_day_is_still_on_time(spark):
+    facts = [
+        fact(1, "2024-12", 200, created_at=datetime(2025, 1, 10, 23, 59)),
+        fact(1, "2024-10", -50, created_at=datetime(2025, 1, 11)),
+    ]
+    closed = timing.profit_after_close(support.star(spark, [account(1, "A", "revenue")], facts), 10)
+    assert values(closed) == [("2024-Q4", 200, 1, -50, 150, -25.0)]
+
+
 def test_sql_sees_tables_views_and_parameters(spark, star):
     spark.range(1).createOrReplaceTempView("v_top_accounts")
     query = """

@@ -1,5 +1,6 @@
 """The warehouse's commits, and the shared scratch folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -64,13 +65,16 @@ def test_an_update_rewrites_only_the_folders_that_it_touches(spark, warehouse, t
     assert values(attached, "currency") == [("USD",)]
 
 
-def test_compaction_keeps_the_rows(spark, warehouse):
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
     change = warehouse.snapshot()
     for start in range(3):
         change.append("numbers", spark.range(start, start + 1))
     change.commit()
     upkeep.compact(warehouse, "numbers")
     assert len(warehouse.snapshot().parts("numbers")) == 1
+    assert len(warehouse.unused_folders()) == 3
+    for folder in warehouse.unused_folders():
+        shutil.rmtree(folder)
     assert sorted(values(warehouse.table("numbers"))) == [(0,), (1,), (2,)]
 
 
