@@ -1,14 +1,18 @@
 """Helpers about the size and shape of DataFrames, shared by sources and operators."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable
+from functools import cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A file scan of this many bytes may well be a single task.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+T = TypeVar("T")
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a scan comes from the lengths of its files."""
@@ -36,6 +40,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the column expressions that a function builds for the life of the Spark context.
+
+    Every column operation is a call into the JVM, and a large expression takes thousands. Streams
+    and dashboards would otherwise pay for them with each delivery and each request.
+    """
+
+    @cache
+    def for_context(_: SparkContext, *arguments: Hashable) -> T:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: for_context(SparkContext.getOrCreate(), *arguments))
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

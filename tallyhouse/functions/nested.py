@@ -12,6 +12,11 @@ END_MARK = "end of document"
 # field with this type and passing it through ``as_text`` therefore gives null for other values.
 JSON_STRING = "binary"
 
+# Nearly all nodes of a chart of accounts lie within this many levels of its top.
+TOP_LEVELS = 4
+
+Step = Callable[[Column], Column]
+
 
 def parse_document(body: Column | str) -> Column:
     """Parse JSON text for use with ``is_complete``, ``field`` and ``has_value``.
@@ -34,9 +39,10 @@ def field(document: Column, path: str, sql_type: str) -> Column:
 
 
 def has_value(document: Column, path: str) -> Column:
-    """Whether the path holds anything but null. An object is recognised without copying it."""
+    """Whether the path holds anything but null. Objects and lists aren't copied to find out."""
     is_object = field(document, path, "struct<_: boolean>").isNotNull()
-    return is_object | field(document, path, "string").isNotNull()
+    is_list = field(document, path, "array<boolean>").isNotNull()
+    return is_object | is_list | field(document, path, "string").isNotNull()
 
 
 def as_text(json_string: Column) -> Column:
@@ -44,7 +50,7 @@ def as_text(json_string: Column) -> Column:
     return json_string.cast("string")
 
 
-def flatten_tree(roots: Column, children_of: Callable[[Column], Column]) -> Column:
+def flatten_tree(roots: Column, children_of: Step) -> Column:
     """An array of all nodes of the trees that start at ``roots``, level by level.
 
     A node is a struct with an array field ``below``, its unread children; ``children_of`` turns
@@ -52,28 +58,40 @@ def flatten_tree(roots: Column, children_of: Callable[[Column], Column]) -> Colu
     takes the place of ``below``.
 
     The walk is a single expression, so a document is read once and needs no shuffle. ``aggregate``
-    can't leave its loop early. Three nested loops of eight steps skip ahead once the tree is
-    exhausted, and their 512 levels are more than the JSON parser accepts.
+    can't leave its loop early and copies what it has gathered at every step. So a short loop takes
+    the top levels, and only what lies deeper enters three nested loops of eight steps. Those skip
+    ahead once the tree is exhausted, and their 512 levels are more than the JSON parser accepts.
     """
 
+    def has_children(node: Column) -> Column:
+        return F.coalesce(F.size(node["below"]) > 0, F.lit(False))
+
+    def finished(level: Column) -> Column:
+        def flagged(node: Column) -> Column:
+            return node.withField("has_children", has_children(node)).dropFields("below")
+
+        return F.transform(level, flagged)
+
+    def start(level: Column) -> Column:
+        # Never evaluated: this only gives the empty array its type.
+        no_nodes = F.when(F.lit(False), finished(level)).otherwise(F.array())
+        return F.struct(level.alias("level"), no_nodes.alias("seen"))
+
     def descend(walk: Column) -> Column:
-        parents = F.filter(walk["level"], lambda node: F.size(node["below"]) > 0)
+        parents = F.filter(walk["level"], has_children)
         return F.struct(
             F.flatten(F.transform(parents, children_of)).alias("level"),
-            F.concat(walk["seen"], walk["level"]).alias("seen"),
+            F.concat(walk["seen"], finished(walk["level"])).alias("seen"),
         )
 
-    def eight_times(step: Callable[[Column], Column], start: Column) -> Column:
-        return F.aggregate(
-            F.sequence(F.lit(1), F.lit(8)),
-            start,
-            lambda walk, _: F.when(F.size(walk["level"]) > 0, step(walk)).otherwise(walk),
-        )
+    def repeat(times: int, step: Step, first: Column, finish: Step | None = None) -> Column:
+        def unless_exhausted(walk: Column, _: Column) -> Column:
+            return F.when(F.size(walk["level"]) > 0, step(walk)).otherwise(walk)
+
+        return F.aggregate(F.array_repeat(F.lit(0), times), first, unless_exhausted, finish)
 
-    def finished(node: Column) -> Column:
-        has_children = F.coalesce(F.size(node["below"]) > 0, F.lit(False))
-        return node.withField("has_children", has_children).dropFields("below")
+    def with_deeper_levels(walk: Column) -> Column:
+        sixty_four_levels = partial(repeat, 8, partial(repeat, 8, descend))
+        return F.concat(walk["seen"], repeat(8, sixty_four_levels, start(walk["level"]))["seen"])
 
-    all_levels = partial(eight_times, partial(eight_times, partial(eight_times, descend)))
-    start = F.struct(roots.alias("level"), F.slice(roots, 1, 0).alias("seen"))
-    return F.transform(all_levels(start)["seen"], finished)
+    return repeat(TOP_LEVELS, descend, start(roots), with_deeper_levels)

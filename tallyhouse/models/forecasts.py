@@ -8,8 +8,9 @@ from tallyhouse.operators.star import Star
 
 MIN_QUARTERS = 4
 MIN_MONTHS = 24
-# The yearly growth that a forecast assumes is kept between halving and doubling.
+# Assumed growth is kept between halving and doubling a year, and compounds for so many years.
 MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
+GROWTH_YEARS = 10
 # The bounds cover this share of an account's past errors.
 COVERAGE = 0.8
 
@@ -81,7 +82,7 @@ def account_months(star: Star, year: int) -> DataFrame:
         .withColumn("past", F.when(F.col("year") < year, F.col("total_amount").cast("double")))
         .withColumn("year_before", F.when(follows_on, F.lag("past").over(same_month)))
         .withColumn("growth", F.least(F.greatest(ratio, F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH)))
-        .withColumn("grown", past * growth ** (year - F.col("year")))
+        .withColumn("grown", past * growth ** F.least(year - F.col("year"), F.lit(GROWTH_YEARS)))
         .withColumn("typical", F.median("grown").over(Window.partitionBy("account_key", "month")))
     )
 

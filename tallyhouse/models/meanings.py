@@ -3,7 +3,7 @@
 1. A misspelt word is replaced by the far more frequent word that it nearly is.
 2. Words that occur across account types or categories say where, not what: branch labels, "North",
    "(old)". What remains of a name is its wording.
-3. A branch picks one wording for each thing. So two wordings of one category are synonyms if many
+3. A branch picks one wording for each thing. So two wordings under one heading are synonyms if many
    branches use either but none uses both, such as "Raw Materials" and "Materials Bought".
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import is_small
 from tallyhouse.functions import money
 from tallyhouse.functions.text import words
-from tallyhouse.operators.categories import FALLBACK_CATEGORY
+from tallyhouse.operators.hierarchy import parent_links
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import largest_first, rank_rows
 from tallyhouse.operators.similarity import deletions
@@ -28,8 +28,6 @@ MIN_TYPE_SHARE = 0.95
 MIN_CATEGORY_SHARE = 0.4
 # A word without meaning labels a branch if this share of its accounts has it from their parent.
 MIN_INHERITED_SHARE = 0.3
-# In choosing a wording's category, the one that only says "no rule matched" counts this much.
-FALLBACK_VOTE = 0.25
 # Two wordings only count as avoiding each other if by chance they would share this many branches.
 MIN_EXPECTED_BRANCHES = 2.5
 # Wordings of similar popularity form a band, in which each is one bit of a number.
@@ -40,7 +38,8 @@ def cluster_accounts(star: Star) -> DataFrame:
     """Each account's cluster, with the cluster's usual name, its size and its total amount."""
     scratch = Scratch(star.accounts.sparkSession, "meanings")
     worded = scratch.keep(_wordings(star.accounts, scratch))
-    synonyms = scratch.keep(_synonyms(worded, scratch))
+    headings = _headings(worded, parent_links(star.accounts))
+    synonyms = scratch.keep(_synonyms(worded, scratch.keep(headings), scratch))
     members = lookup(worded, synonyms, "wording", "left").withColumn(
         "meaning", F.coalesce("synonym", "wording")
     )
@@ -130,14 +129,27 @@ def _wordings(accounts: DataFrame, scratch: Scratch) -> DataFrame:
         "account_key",
         "account_name",
         "account_type",
-        "account_category",
         "branch",
         short_name.alias("short_name"),
         F.concat_ws(":", "account_type", F.coalesce("gist", short_name)).alias("wording"),
     )
 
 
-def _synonyms(worded: DataFrame, scratch: Scratch) -> DataFrame:
+def _headings(worded: DataFrame, links: DataFrame) -> DataFrame:
+    """Each wording's ``heading``: the other wording that it most often stands under."""
+    children = worded.selectExpr("account_key AS node", "wording").join(links, "node")
+    parents = worded.selectExpr("account_key AS parent", "wording AS heading")
+    return (
+        lookup(children, parents, "parent")
+        .where("wording <> heading")
+        .groupBy("wording", "heading")
+        .count()
+        .groupBy("wording")
+        .agg(F.max(F.struct("count", "heading"))["heading"].alias("heading"))
+    )
+
+
+def _synonyms(worded: DataFrame, headings: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``synonym`` of each ``wording`` that has a more popular one.
 
     A branch's wordings become a bit mask. OR-ing the masks of all branches that use a wording shows
@@ -145,23 +157,15 @@ def _synonyms(worded: DataFrame, scratch: Scratch) -> DataFrame:
     """
     usage = worded.select("wording", "branch").dropna().distinct()
     branches = usage.agg(F.count_distinct("branch")).scalar()
-    vote = F.when(F.col("account_category") == FALLBACK_CATEGORY, FALLBACK_VOTE).otherwise(1)
-    categories = (
-        worded.dropna(subset="account_category")
-        .groupBy("wording", "account_type", "account_category")
-        .agg(F.sum(vote).alias("count"))
-        .groupBy("wording", "account_type")
-        .agg(F.max(F.struct("count", "account_category"))["account_category"].alias("category"))
-    )
     popular = usage.groupBy("wording").count().where(F.col("count") > MIN_EXPECTED_BRANCHES)
-    family = ["account_type", "category"]
+    siblings = popular.join(headings, "wording")
     order = largest_first("count", "wording")
-    ranked = rank_rows(popular.join(categories, "wording"), family, order, "rank", is_small(worded))
+    ranked = rank_rows(siblings, ["heading"], order, "rank", is_small(worded))
     seats = scratch.keep(
         ranked.selectExpr(
             "wording",
             "count",
-            f"struct(account_type, category, (rank - 1) div {BAND_WIDTH} AS number) AS band",
+            f"struct(heading, (rank - 1) div {BAND_WIDTH} AS number) AS band",
             f"shiftleft(1L, int((rank - 1) % {BAND_WIDTH})) AS bit",
         )
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,34 +20,93 @@ CATEGORY_OF_TYPE = {"revenue": "Revenue", "cogs": "Cost of Goods Sold"}
 
 # The default keywords of each standard category. Categories are tried from the top.
 DEFAULT_KEYWORDS = {
-    "Revenue": "income, revenue, sales, service_division",
-    "Cost of Goods Sold": "cogs, cost of goods, freight, material cost, material_cost, shipping",
+    "Revenue": ("income", "revenue", "sales", "service_division"),
+    "Cost of Goods Sold": (
+        "cogs",
+        "cost of goods",
+        "freight",
+        "material cost",
+        "material_cost",
+        "shipping",
+    ),
     "Payroll & Compensation": (
-        "alc, compensation, contribution to fund, employee, gratuity, hiring, incentive, "
-        "labor expense, labor_expense, payroll, salaries, salary, vacation payout, wages"
+        "alc",
+        "compensation",
+        "contribution to fund",
+        "employee",
+        "gratuity",
+        "hiring",
+        "incentive",
+        "labor expense",
+        "labor_expense",
+        "payroll",
+        "salaries",
+        "salary",
+        "vacation payout",
+        "wages",
     ),
-    "Marketing & Advertising": "advertisement, advertising, marketing, promotion",
+    "Marketing & Advertising": ("advertisement", "advertising", "marketing", "promotion"),
     "Technology & IT": (
-        "application service, cloud, computer, hosting, internet, it, network, saas, "
-        "secured storage, software, technology"
+        "application service",
+        "cloud",
+        "computer",
+        "hosting",
+        "internet",
+        "it",
+        "network",
+        "saas",
+        "secured storage",
+        "software",
+        "technology",
     ),
     "Professional Services": (
-        "accounting, consultant, consulting, fts, legal, license, licensing, "
-        "payment to reviewers, processing fee, professional"
+        "accounting",
+        "consultant",
+        "consulting",
+        "fts",
+        "legal",
+        "license",
+        "licensing",
+        "payment to reviewers",
+        "processing fee",
+        "professional",
     ),
     "Travel & Entertainment": (
-        "accommodation, entertainment, flight, hotel, meal, transportation, travel, trip"
+        "accommodation",
+        "entertainment",
+        "flight",
+        "hotel",
+        "meal",
+        "transportation",
+        "travel",
+        "trip",
     ),
     "Facilities & Operations": (
-        "building, cleaning, lease, leasing, maintenance, operations, rent, workplace equipment"
+        "building",
+        "cleaning",
+        "lease",
+        "leasing",
+        "maintenance",
+        "operations",
+        "rent",
+        "workplace equipment",
     ),
     "Office & Administrative": (
-        "admin, communication, correspondence, equipment, import duty, insurance, membership, "
-        "office, stationery, supplies, telephone"
+        "admin",
+        "communication",
+        "correspondence",
+        "equipment",
+        "import duty",
+        "insurance",
+        "membership",
+        "office",
+        "stationery",
+        "supplies",
+        "telephone",
     ),
-    "Research & Development": "development, innovation, r&d, rd_, research",
-    "Depreciation & Amortization": "amortization, depreciation",
-    "Taxes & Fees": "bank, duty, fee for, tax",
+    "Research & Development": ("development", "innovation", "r&d", "rd_", "research"),
+    "Depreciation & Amortization": ("amortization", "depreciation"),
+    "Taxes & Fees": ("bank", "duty", "fee for", "tax"),
 }
 
 STANDARD_CATEGORIES = (*DEFAULT_KEYWORDS, FALLBACK_CATEGORY)
@@ -77,10 +136,10 @@ class CategoryRules:
         self.rules = sorted(rules)
 
     @classmethod
-    def from_keywords(cls, keywords: dict[str, str]) -> CategoryRules:
-        """Rules from comma-separated keywords per category, in the order written."""
-        pairs = [(name, word) for name, listed in keywords.items() for word in listed.split(",")]
-        return cls(Rule(n, category, word.strip()) for n, (category, word) in enumerate(pairs, 1))
+    def from_keywords(cls, keywords: Mapping[str, Iterable[str]]) -> CategoryRules:
+        """Rules from the keywords of each category, in the order written."""
+        pairs = [(category, word) for category, words in keywords.items() for word in words]
+        return cls(Rule(rule_id, *pair) for rule_id, pair in enumerate(pairs, 1))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> CategoryRules:

@@ -1,12 +1,10 @@
 """Cleaning raw records: each one is either accepted in typed form or rejected with a reason."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.frames import with_columns_once
+from tallyhouse.frames import built_once, with_columns_once
 from tallyhouse.functions import money
 from tallyhouse.functions.identity import account_id
 from tallyhouse.functions.periods import parse_day
@@ -41,13 +39,13 @@ NORMALIZED_COLUMNS = (
 )
 
 
-@cache
+@built_once
 def or_default(name: str) -> Column:
     """A raw field, or its default if it is null."""
     return F.coalesce(name, F.lit(DEFAULTS[name]))
 
 
-@cache
+@built_once
 def _readings() -> dict[str, Column]:
     return {
         "clean_name": strip(or_default("account_name")),
@@ -57,7 +55,7 @@ def _readings() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _verdict() -> dict[str, Column]:
     faults = [
         (F.isnull("start_day"), "invalid_dates", "period_start is not a year-month-day date"),

@@ -12,11 +12,11 @@ from tallyhouse.sources.scratch import Scratch
 PATH_SEPARATOR = " > "
 
 
-def _forest(accounts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every account as (node, parent, label, in_loop).
+def parent_links(accounts: DataFrame) -> DataFrame:
+    """The keys (node, parent) of each account whose parent exists.
 
     The parent is the account of the same source and type with the parent's name in any case, the
-    lowest key if there are several. An account on a loop of parents becomes a root.
+    lowest key if there are several.
     """
     family = ["source_system", "account_type"]
     named = accounts.groupBy(*family, F.lower("account_name").alias("parent_name")).agg(
@@ -27,7 +27,12 @@ def _forest(accounts: DataFrame, scratch: Scratch) -> DataFrame:
         F.col("account_key").alias("node"),
         F.lower("parent_account_name").alias("parent_name"),
     ).dropna()
-    links = scratch.keep(lookup(children, named, [*family, "parent_name"]).select("node", "parent"))
+    return lookup(children, named, [*family, "parent_name"]).select("node", "parent")
+
+
+def _forest(accounts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every account as (node, parent, label, in_loop). One on a loop of parents becomes a root."""
+    links = scratch.keep(parent_links(accounts))
     loops = graphs.nodes_on_loops(links, scratch).withColumn("in_loop", F.lit(True))
     return scratch.keep(
         accounts.selectExpr("account_key AS node", "account_name AS label")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import is_small
 
-HOT_KEYS = 10_000
+# A key is hot if it has this many rows and is among this many most frequent keys.
+MIN_HOT_ROWS = 1_000
+MAX_HOT_KEYS = 10_000
 
 
 def lookup(
@@ -15,16 +17,17 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per key: inner, left, semi or anti.
 
-    A small table is broadcast. Of a larger one, only the entries for the ``HOT_KEYS`` most frequent
-    keys are, so their rows are joined where they lie. The other rows are shuffled, and none of
-    their keys can hold more than one in ``HOT_KEYS`` of all rows.
+    A small table is broadcast. Of a larger one, only the entries for the hot keys are, so their
+    rows are joined where they lie. The other rows are shuffled; each of their keys has either few
+    rows or less than one in ``MAX_HOT_KEYS`` of all. Without hot keys, Spark skips that branch.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    frequent = rows.groupBy(keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    hot_keys = F.broadcast(frequent.select(keys))
+    frequent = rows.groupBy(keys).count().where(F.col("count") >= MIN_HOT_ROWS)
+    most_frequent = frequent.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    hot_keys = F.broadcast(most_frequent.select(keys))
     hot_entries = F.broadcast(table.join(hot_keys, keys, "left_semi"))
     hot = rows.join(hot_keys, keys, "left_semi").join(hot_entries, keys, how)
     rest = rows.join(hot_keys, keys, "left_anti").join(table, keys, how)

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
-
 # Up to this rank Spark keeps only each group's leaders in every task, before any shuffle.
 LEADERS_PER_TASK = 1000
 # A full ranking is cut into at most 2 ** 15 ranges, which also bounds what it broadcasts.
@@ -44,33 +42,36 @@ def rank_rows(
     ranged = _with_range(rows, [*map(F.col, groups), *order])
     keys = [*groups, "_range"]
     so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy("_range"))
-    # Only the first group of a range can have begun earlier: there is at most one shift per range.
+    group = F.struct(*keys)
+    # Only the first group of a range can have begun earlier, so each range has one shift.
     shifts = (
         ranged.groupBy(keys)
         .count()
-        .select(*keys, (so_far - F.col("count")).alias("_shift"))
-        .where(F.col("_shift") > 0)
+        .withColumn("_shift", so_far - F.col("count"))
+        .groupBy("_range")
+        .agg(F.max("_shift").alias("_shift"), F.max_by(group, "_shift").alias("_shifted"))
     )
-    within = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
+    shift = F.when(group == F.col("_shifted"), F.col("_shift")).otherwise(0)
     return (
-        join_null_safe(ranged.withColumn(rank, within), F.broadcast(shifts), keys, "left")
-        .withColumn(rank, F.col(rank) + F.coalesce("_shift", F.lit(0)))
-        .drop("_range", "_shift")
+        ranged.withColumn(rank, F.row_number().over(Window.partitionBy(keys).orderBy(*order)))
+        .join(F.broadcast(shifts), "_range", "left")
+        .select(*rows.columns, (F.col(rank) + shift).alias(rank))
     )
 
 
 def _with_range(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add ``_range``, which never falls along ``order`` and splits even a run of equal amounts.
 
-    The bounds are the sort keys with the lowest hashes. That is an even sample, and unlike the one
-    that ``repartitionByRange`` draws it is the same whenever any part of the plan is recomputed.
+    The bounds are sort keys that are picked by their hashes. That is an even sample, and unlike the
+    one that ``repartitionByRange`` draws it is the same whenever part of the plan is recomputed.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min((4 * partitions).bit_length(), MAX_RANGE_BITS)
     key = F.struct(*[column.alias(f"by_{place}") for place, column in enumerate(order)])
     keyed = rows.withColumn("_key", key)
-    sample = keyed.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(2**bits - 1)
-    bounds = sample.agg(F.sort_array(F.collect_list("_key"))).scalar()
+    lot = F.xxhash64("_key")
+    sample = keyed.groupBy(F.pmod(lot, 2**bits - 1)).agg(F.min(F.struct(lot, "_key")).alias("pick"))
+    bounds = sample.agg(F.sort_array(F.collect_list("pick._key"))).scalar()
 
     searched = keyed.select("*", bounds.alias("_bounds"), F.lit(0).alias("_range"))
     for bit in reversed(range(bits)):

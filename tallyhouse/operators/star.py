@@ -8,13 +8,13 @@ from functools import cache, cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import is_small
+from tallyhouse.frames import built_once, is_small
 from tallyhouse.functions import money
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.dataset import read_table
 
 
-@cache
+@built_once
 def _merged_partials() -> tuple[Column, ...]:
     """The aggregates that merge rows of ``Star.booked``."""
     return (

@@ -1,5 +1,7 @@
 """What plans take from a data set: its rules, its documents and a private copy of its star."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +37,18 @@ def all_documents(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {source: documents(spark, data_dir, source) for source in FORMATS}
 
 
-def export_folders(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, str]:
-    """Unpack the archived documents of some sources, or of all, into a folder of files each."""
+@contextmanager
+def export_folders(spark: SparkSession, data_dir: str, *sources: str) -> Iterator[dict[str, str]]:
+    """The archived documents of some sources, or of all, unpacked into a scratch folder each."""
+    with Scratch(spark, "exports") as scratch:
 
-    def unpack(source: str) -> tuple[str, str]:
-        folder = Scratch(spark, FORMATS[source].name)
-        folder.make_folder()
-        write_export_folder(read_table(spark, data_dir, FORMATS[source].name), folder.uri)
-        return source, folder.path
+        def unpack(source: str) -> tuple[str, str]:
+            folder = scratch / source
+            folder.make_folder()
+            write_export_folder(read_table(spark, data_dir, FORMATS[source].name), folder.uri)
+            return source, folder.path
 
-    return dict(run_together(spark, *[partial(unpack, source) for source in sources or FORMATS]))
+        yield dict(run_together(spark, *[partial(unpack, source) for source in sources or FORMATS]))
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -30,9 +30,9 @@ described AS (
 
 
 def _load_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    warehouse = inputs.star_copy(spark, data_dir)
-    folder = inputs.export_folders(spark, data_dir, source)[source]
-    result = loading.load_exports(warehouse, source, folder, inputs.rules(spark, data_dir))
+    warehouse, rules = inputs.star_copy(spark, data_dir), inputs.rules(spark, data_dir)
+    with inputs.export_folders(spark, data_dir, source) as folders:
+        result = loading.load_exports(warehouse, source, folders[source], rules)
     return audit.facts_of_run(warehouse, result.run_id)
 
 
@@ -70,9 +70,9 @@ WHERE loaded.source_system = 'rootfi'
 
 def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both export formats into one copy of the star, and report each source's counts."""
-    warehouse = inputs.star_copy(spark, data_dir)
-    folders = inputs.export_folders(spark, data_dir)
-    results = loading.load_sources(warehouse, folders, rules=inputs.rules(spark, data_dir))
+    warehouse, rules = inputs.star_copy(spark, data_dir), inputs.rules(spark, data_dir)
+    with inputs.export_folders(spark, data_dir) as folders:
+        results = loading.load_sources(warehouse, folders, rules=rules)
     return audit.run_totals(warehouse, results)
 
 
@@ -132,9 +132,9 @@ FROM {sql.normalized()} WINDOW account AS (PARTITION BY account_id ORDER BY reco
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty a copy of the star, reload both export formats, and list the rebuilt accounts."""
-    warehouse = inputs.star_copy(spark, data_dir)
-    folders = inputs.export_folders(spark, data_dir)
-    lifecycle.full_refresh(warehouse, folders, inputs.rules(spark, data_dir), confirmed=True)
+    warehouse, rules = inputs.star_copy(spark, data_dir), inputs.rules(spark, data_dir)
+    with inputs.export_folders(spark, data_dir) as folders:
+        lifecycle.full_refresh(warehouse, folders, rules, confirmed=True)
     return audit.account_activity(lifecycle.star_of(warehouse))
 
 
@@ -148,9 +148,9 @@ FROM loaded JOIN described USING (account_id) GROUP BY ALL
 
 def exports_to_profit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from nothing: create a warehouse, load all exports and report quarterly profit."""
-    folders = inputs.export_folders(spark, data_dir)
-    warehouse = inputs.empty_warehouse(spark)
-    return lifecycle.first_start(warehouse, folders, inputs.rules(spark, data_dir))
+    warehouse, rules = inputs.empty_warehouse(spark), inputs.rules(spark, data_dir)
+    with inputs.export_folders(spark, data_dir) as folders:
+        return lifecycle.first_start(warehouse, folders, rules)
 
 
 EXPORTS_TO_PROFIT_LOSS_SQL = f"""

@@ -18,11 +18,16 @@ from tallyhouse.reports import catalog
 from tallyhouse.reports.questions import Assistant
 from tallyhouse.session import run_together
 
+# Ranking in the query lets Spark keep only the leaders. The view's own rank numbers every account.
 TOP_EXPENSES_AGAINST_REVENUE = """
-SELECT year_quarter, int(rank_in_quarter) AS rank_in_quarter, account_name, account_category,
-       total_amount, revenue, percent_of(total_amount, revenue) AS percent_of_revenue
-FROM v_top_accounts_quarterly JOIN v_profit_loss USING (year, quarter, year_quarter)
-WHERE year = :year AND account_type = 'expense' AND rank_in_quarter <= :places
+WITH expenses AS (
+    SELECT year, year_quarter, account_name, account_category, total_amount,
+           row_number() OVER (PARTITION BY year_quarter ORDER BY total_amount DESC, account_name,
+                              account_category NULLS LAST) AS rank_in_quarter
+    FROM v_top_accounts_quarterly WHERE year = :year AND account_type = 'expense')
+SELECT year_quarter, rank_in_quarter, account_name, account_category, total_amount, revenue,
+       percent_of(total_amount, revenue) AS percent_of_revenue
+FROM expenses JOIN v_profit_loss USING (year, year_quarter) WHERE rank_in_quarter <= :places
 ORDER BY year_quarter, rank_in_quarter
 """
 
@@ -126,6 +131,28 @@ def answer_question(
     )
 
 
+ANSWER_QUESTION_SQL = f"""
+WITH categories AS (
+    SELECT account_category, sum(amount) FILTER (year = 2025) AS this_year,
+           sum(amount) FILTER (year = 2024) - sum(if(year = 2023, amount, 0)) AS growth
+    FROM {sql.BOOKED} WHERE account_type = 'expense' AND account_category IS NOT NULL GROUP BY ALL),
+answers(number, label, amount) AS (
+    SELECT 1, 'revenue', sum(amount) FROM {sql.LINKED}
+    WHERE account_type = 'revenue' AND year_quarter = '2025-Q3'
+    UNION ALL SELECT 2, year_quarter, {sql.sum_of("revenue")} - {sql.sum_of("cogs", "expense")}
+    FROM {sql.BOOKED} WHERE year = 2024 GROUP BY year_quarter
+    UNION ALL SELECT 3, year_month, sum(amount)
+    FROM {sql.BOOKED} JOIN dim_date ON date_key = period_start_key
+    WHERE account_type = 'revenue' AND dim_date.year = 2024 GROUP BY year_month
+    UNION ALL SELECT 4, account_category, this_year FROM categories WHERE this_year IS NOT NULL
+    UNION ALL (SELECT 5, account_name, sum(amount) FROM {sql.LINKED}
+               WHERE account_type = 'expense' GROUP BY account_name ORDER BY 3 DESC, 2 LIMIT 5)
+    UNION ALL (SELECT 6, account_category, growth FROM categories
+               WHERE growth IS NOT NULL ORDER BY 3 DESC, 2 LIMIT 10))
+SELECT {list(COMMON_QUESTIONS)}[number] AS question, label, amount FROM answers
+"""
+
+
 def deduplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a fact table without the duplicates of repeated loads, and list what it kept."""
     survivors = upkeep.deduplicate_facts(inputs.star_copy(spark, data_dir, "fact_financials"))

@@ -17,6 +17,7 @@ from tallyhouse.reports import catalog
 from tallyhouse.sources.scratch import materialize
 
 MAX_REPAIRS = 2
+DEFAULT_LIMIT = 10
 
 
 class Request(NamedTuple):
@@ -45,53 +46,70 @@ Drafter = Callable[[Request], str]
 
 # What a question mentions, tried in order, and the query for its answer as (label, amount) rows.
 TEMPLATES = {
-    r"\b(top|largest|biggest)\b.*\baccounts?\b": """
+    r"\baccounts?\b": """
         SELECT account_name AS label, sum(amount) AS amount FROM v_ai_financial_data
         WHERE {period} AND account_type = '{account_type}'
         GROUP BY label ORDER BY amount DESC, label LIMIT {limit}""",
-    r"\b(grew|growth|increase)\b": """
+    r"\bcategor(y|ies) (grew|rose|increased)\b": """
         SELECT account_category AS label, absolute_growth AS amount FROM v_yoy_growth
         WHERE current_year = {year} AND account_type = '{account_type}'
         ORDER BY amount DESC, label LIMIT {limit}""",
     r"\bcategor(y|ies)\b": """
         SELECT account_category AS label, sum(total_amount) AS amount FROM v_category_performance
-        WHERE {period} AND account_type = '{account_type}' GROUP BY label ORDER BY amount DESC""",
-    r"\bprofit\b": """
+        WHERE {period} AND account_type = '{account_type}' GROUP BY label
+        ORDER BY amount DESC, label LIMIT {limit}""",
+    r"\b(net )?profit( (in each|by|per) quarter)?\b": """
         SELECT year_quarter AS label, net_profit AS amount FROM v_profit_loss
         WHERE {period} ORDER BY label""",
     r"\b(trends?|monthly|by month)\b": """
         SELECT year_month AS label, total_amount AS amount FROM v_monthly_summary
         WHERE {period} AND account_type = '{account_type}' ORDER BY label""",
-    r"\b(revenue|sales|income|expenses?|costs?|cogs)\b": """
+    r"\b(revenue|sales|income|expenses?|cost of goods|cogs)\b": """
         SELECT '{account_type}' AS label, sum(amount) AS amount FROM v_ai_financial_data
         WHERE {period} AND account_type = '{account_type}'""",
 }
 
 # The words that choose an account type, tried in order. Without any, a question is about expenses.
-TYPE_WORDS = {"cogs": r"\b(cogs|cost of (goods|sales))\b", "revenue": r"\b(revenue|sales|income)\b"}
+TYPE_WORDS = {
+    "cogs": r"\b(cogs|cost of (goods( sold)?|sales))\b",
+    "revenue": r"\b(revenue|sales|income)\b",
+    "expense": r"\bexpenses?\b",
+}
+YEAR_WORDS = r"\b(?:19|20)[0-9]{2}\b"
+QUARTER_WORDS = r"\bq([1-4])\b"
+TOP_WORDS = r"\b(?:top|largest|biggest|most)(?: ([0-9]{1,3}))?\b"
+FILLER_WORDS = r"\b(what|which|how much|was|were|is|are|show|me|compare|the|total|in|for|by|and)\b"
 
 
 def template_drafter(request: Request) -> str:
-    """Fill the first fitting template with the question's year, quarters, type and limit."""
-    text = request.question.lower()
-    template = next((sql for words, sql in TEMPLATES.items() if re.search(words, text)), None)
-    if template is None or request.error:
-        raise Unanswerable(request.error or f"no template fits {request.question!r}")
+    """Fill the first fitting template with the question's years, quarters, type and limit.
 
+    A question with words that the template makes no use of is refused, not answered in part.
+    """
     this_year = request.as_of.year
+    text = request.question.lower()
     text = text.replace("this year", str(this_year)).replace("last year", str(this_year - 1))
-    quarters = re.findall(r"\bq([1-4])\b", text)
-    years = re.findall(r"\b(?:19|20)[0-9]{2}\b", text) or ([str(this_year)] if quarters else [])
+    topic = next((words for words in TEMPLATES if re.search(words, text)), None)
+    if topic is None or request.error:
+        raise Unanswerable(request.error or f"no template fits {request.question!r}")
+
+    quarters = re.findall(QUARTER_WORDS, text)
+    years = re.findall(YEAR_WORDS, text) or ([str(this_year)] if quarters else [])
     mentioned = {"year": years, "quarter": quarters}
     period = [f"{name} IN ({', '.join(values)})" for name, values in mentioned.items() if values]
-    types = [kind for kind, words in TYPE_WORDS.items() if re.search(words, text)]
-    limits = re.findall(r"\btop ([0-9]+)\b", text)
-    return template.format(
-        period=" AND ".join(period) or "true",
-        year=max(years, default=this_year),
-        account_type=types[0] if types else "expense",
-        limit=limits[0] if limits else 10,
-    )
+    kind = next((kind for kind, words in TYPE_WORDS.items() if re.search(words, text)), "expense")
+    limit = next((number or DEFAULT_LIMIT for number in re.findall(TOP_WORDS, text)), "ALL")
+    slots = {
+        "period": (" AND ".join(period) or "true", f"{YEAR_WORDS}|{QUARTER_WORDS}"),
+        "year": (max(years, default=this_year), YEAR_WORDS),
+        "account_type": (kind, TYPE_WORDS[kind]),
+        "limit": (limit, TOP_WORDS),
+    }
+
+    used = [words for slot, (_, words) in slots.items() if f"{{{slot}}}" in TEMPLATES[topic]]
+    if unused := re.findall(r"\w+", re.sub("|".join([*used, topic, FILLER_WORDS]), "", text)):
+        raise Unanswerable(f"no template understands {' '.join(unused)!r}")
+    return TEMPLATES[topic].format_map({slot: value for slot, (value, _) in slots.items()})
 
 
 class Assistant:

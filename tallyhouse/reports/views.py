@@ -1,11 +1,11 @@
 """The eight reporting views. Money stays exact and rows unsorted, so others can build on them."""
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import built_once
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import month_label
 from tallyhouse.operators.ranking import largest_first, rank_rows
@@ -51,7 +51,7 @@ def category_performance(star: Star) -> DataFrame:
     return _summary(star.categorized(), "account_category", "account_type", *QUARTER)
 
 
-@cache
+@built_once
 def _income_sums() -> tuple[Column, ...]:
     return (
         F.sum("fact_count").alias("fact_count"),
@@ -124,7 +124,7 @@ def named_account_totals(star: Star, ranking: Ranking) -> DataFrame:
     return star.totals(*groups).selectExpr(*groups, *TOTAL_AND_MEAN)
 
 
-@cache
+@built_once
 def largest_account_first() -> list[Column]:
     """The order of every account ranking. Ties are broken, so ranks are reproducible."""
     return largest_first("total_amount", "account_name", "account_category")

@@ -14,8 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # This also decides which tables the library treats as small.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Lets a table of a few megabytes be scanned by more than one core.
     "spark.sql.files.openCostInBytes": "1m",
     # Spark renders the plan at every stage, which in full detail takes as long as a small stage.

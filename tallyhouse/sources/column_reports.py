@@ -8,12 +8,10 @@
 Inside a valid envelope, a list, an object or a name of the wrong JSON type counts as absent.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import with_columns_once
+from tallyhouse.frames import built_once, with_columns_once
 from tallyhouse.functions import money
 from tallyhouse.functions.nested import JSON_STRING, as_text, field, flatten_tree, has_value
 from tallyhouse.functions.text import strip
@@ -59,7 +57,7 @@ def section_type(group: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def _money_columns() -> Column:
     """A report's Money columns in order, each with its title and the last of each metadata pair."""
 
@@ -126,7 +124,7 @@ def _child_nodes(parent: Column) -> Column:
     return F.transform(parent["below"], node)
 
 
-@cache
+@built_once
 def _all_nodes() -> Column:
     return flatten_tree(_child_nodes(F.col("top")), _child_nodes)
 

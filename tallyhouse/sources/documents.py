@@ -3,14 +3,13 @@
 import os
 import uuid
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import estimated_bytes, with_columns_once
+from tallyhouse.frames import built_once, estimated_bytes, with_columns_once
 from tallyhouse.functions import nested
 from tallyhouse.sources.files import ANY_FILE_AGE
 
@@ -94,7 +93,7 @@ def write_export_folder(documents: DataFrame, folder_uri: str) -> None:
     documents.select("doc_id", "body").foreachPartition(write_files)
 
 
-@cache
+@built_once
 def _status(envelope_fault: Callable[[Column], Column]) -> Column:
     document = F.col("document")
     return (

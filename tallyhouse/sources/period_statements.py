@@ -8,11 +8,10 @@
 Inside a valid envelope, a list, an object or a name of the wrong JSON type counts as absent.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import built_once
 from tallyhouse.functions import money
 from tallyhouse.functions.nested import JSON_STRING, as_text, field, flatten_tree
 from tallyhouse.functions.text import is_blank, strip
@@ -105,7 +104,7 @@ def _item_nodes(parent: Column) -> Column:
     return F.transform(parent["below"], node)
 
 
-@cache
+@built_once
 def _all_nodes() -> Column:
     sections = F.concat(*[_section_nodes(*entry) for entry in SECTION_LISTS.items()])
     return flatten_tree(sections, _item_nodes)

@@ -16,11 +16,11 @@ from tallyhouse.sources.warehouse import Snapshot, Warehouse
 Trigger = Mapping[str, Any] | None
 
 # Without watermarks state is never evicted, so by default it is kept on disk and off the heap.
+# Changelog checkpointing stays off: with it, Spark 4.1 can fail to reload a killed task's store.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 

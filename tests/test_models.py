@@ -100,20 +100,23 @@ def test_a_straight_trend_with_a_gap_has_no_margin(spark):
 
 def test_clusters_join_branches_typos_and_synonyms(spark):
     things = [
-        ("revenue", "Revenue", ["Web Takings"]),
-        ("cogs", "Goods", ["Raw Materials", "Supplies Bought"]),
+        ("revenue", None, ["Web Takings"]),
+        ("cogs", None, ["Goods"]),
         ("cogs", "Goods", ["Packaging"]),
+        ("cogs", "Goods", ["Raw Materials", "Supplies Bought"]),
+        ("expense", None, ["Premises"]),
         ("expense", "Premises", ["Electricity", "Power Bills"]),
         ("expense", "Premises", ["Cleaning Crew", "Caretaking"]),
-        ("expense", "People", ["Wages"]),
+        ("expense", None, ["Wages"]),
     ]
     generator = random.Random(9)
     accounts, truth = [account(0, "?!")], {0: "nameless"}
     for branch in range(30):
-        for number, (kind, category, wordings) in enumerate(things):
+        for number, (kind, heading, wordings) in enumerate(things):
             wording = "Packeging" if (branch, number) == (3, 2) else generator.choice(wordings)
-            key, label = len(accounts), f"site{branch}x{branch}"
-            accounts.append(account(key, f"{wording} ({label})", kind, category, f"All ({label})"))
+            key, label = len(accounts), f"(site{branch}x{branch})"
+            parent = heading and f"{heading} {label}"
+            accounts.append(account(key, f"{wording} {label}", kind, heading, parent))
             truth[key] = number
 
     found = meanings.cluster_accounts(star(spark, accounts, [fact(3, "2024-01", 5)]))

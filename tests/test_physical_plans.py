@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.jobs import lifecycle
-from tallyhouse.plans import analyses, extraction, records, reports
+from tallyhouse.plans import analyses, extraction, records, reports, upkeep
 from tallyhouse.reports import standard
 from tests.support import account, fact, frame, keyed
 
@@ -71,6 +71,12 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, explained):
     assert "row_number(), 10, Partial" in explained(reports.top_accounts_yearly(spark, data_dir))
 
 
+def test_a_full_ranking_costs_nothing_if_sql_ignores_it(spark, data_dir, explained, large_tables):
+    text = explained(upkeep.query_warehouse(spark, data_dir))
+    assert "_range" not in text
+    assert text.count("EqualTo(year,2024)") == 2
+
+
 @pytest.mark.parametrize("plan", [reports.yoy_report, reports.expense_share])
 def test_subqueries_share_the_scan_of_the_facts(spark, data_dir, explained, plan):
     rows = plan(spark, data_dir)

@@ -53,6 +53,10 @@ def test_common_questions(star):
     assert {question: values(assistant.answer(question).rows) for question in expected} == expected
     with pytest.raises(Unanswerable, match="no template"):
         assistant.answer("Will it rain?")
+    with pytest.raises(Unanswerable, match="marketing january"):
+        assistant.answer("What were marketing expenses in January 2024?")
+    with pytest.raises(Unanswerable, match="profit"):
+        assistant.answer("Show profit by category")
 
 
 def test_faults_in_analysis_and_in_execution_are_repaired(star):

@@ -25,7 +25,7 @@ def largest_partition(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, any_size, how):
-    size = 3 * joins.HOT_KEYS
+    size = 30 * joins.MIN_HOT_ROWS
     key = "CASE WHEN id % 3 = 0 THEN 2 WHEN id > 9 THEN id END AS k"
     rows = spark.range(size).selectExpr("id", key)
     table = spark.range(0, size, 2).selectExpr("id AS k", "-id AS v")
