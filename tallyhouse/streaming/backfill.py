@@ -22,9 +22,12 @@ def backfill(
     is started anew for each delivery, from its checkpoint, just as a scheduler would run it.
     """
     spark = tables[0].sparkSession
-    # A stream keeps one state store per shuffle partition, and Spark's 200 suit no cluster's size.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with Scratch(spark, "backfill") as scratch, using_defaults(spark, partitions):
+    # One state store per core instead of Spark's 200, and none left open between the runs.
+    stores = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    }
+    with Scratch(spark, "backfill") as scratch, using_defaults(spark, stores):
         queues = [_Queue(table, scratch / str(place)) for place, table in enumerate(tables)]
         run_together(spark, *[partial(queue.fill, deliveries) for queue in queues])
         while sum(queue.deliver_next() for queue in queues):

@@ -1,8 +1,10 @@
 """Applying each delivery (micro-batch) of a stream to a warehouse exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,6 +53,22 @@ def read_feed(
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
+def first_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, however often and however late its ``key`` is sent again.
+
+    Spark's streaming de-duplication shuffles every copy to the task that holds the key's state. So
+    that a sender who is stuck on one row can't swamp that task, copies are first thinned out within
+    each batch of rows where they are read.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
+
+
 def start(
     name: str,
     rows: DataFrame,

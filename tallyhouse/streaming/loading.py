@@ -17,7 +17,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources import exports
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.deliveries import Delivery, Trigger, start
+from tallyhouse.streaming.deliveries import Delivery, Trigger, first_copies, start
 
 # The account columns that name the record which an account's description comes from.
 WINNER_COLUMNS = {"batch_id": "last_batch_id", "record_id": "last_record_id"}
@@ -72,8 +72,7 @@ def load_records(
             )
         delivery.commit(change)
 
-    unseen = raw_records.dropDuplicates(["record_id"])
-    return start("load_records", unseen, warehouse, apply, trigger)
+    return start("load_records", first_copies(raw_records, "record_id"), warehouse, apply, trigger)
 
 
 def upsert_accounts(

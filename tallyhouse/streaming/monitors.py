@@ -10,7 +10,14 @@ from tallyhouse.operators import cleaning
 from tallyhouse.operators.runs import COMPLETED, FAILED, STARTED
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.deliveries import Delivery, Trigger, latest_revisions, log_changes, start
+from tallyhouse.streaming.deliveries import (
+    Delivery,
+    Trigger,
+    first_copies,
+    latest_revisions,
+    log_changes,
+    start,
+)
 
 SOURCE_HOUR = ("source_system", "hour_start")
 ENTRY = ("account_id", "period_start", "period_end", "source_record_id")
@@ -22,15 +29,14 @@ def watch_reject_rates(
     raw_records: DataFrame, warehouse: Warehouse, trigger: Trigger = None
 ) -> StreamingQuery:
     """Count each source's records and rejects per hour of extraction, each record once."""
+    verdicts = cleaning.assess(raw_records).select(
+        "record_id",
+        "error_type",
+        cleaning.or_default("source_system").alias("source_system"),
+        hour_start("extracted_at").alias("hour_start"),
+    )
     hours = (
-        cleaning.assess(raw_records)
-        .select(
-            "record_id",
-            "error_type",
-            cleaning.or_default("source_system").alias("source_system"),
-            hour_start("extracted_at").alias("hour_start"),
-        )
-        .dropDuplicates(["record_id"])
+        first_copies(verdicts, "record_id")
         .groupBy(*SOURCE_HOUR)
         .agg(
             F.count("*").alias("record_count"),
@@ -55,10 +61,9 @@ def watch_restatements(
     size however often the entry is sent.
     """
     version = F.struct("extracted_at", "record_id", "amount")
+    accepted = cleaning.accepted(cleaning.assess(raw_records))
     restated = (
-        cleaning.accepted(cleaning.assess(raw_records))
-        .select(*ENTRY, "extracted_at", "record_id", "amount")
-        .dropDuplicates(["record_id"])
+        first_copies(accepted.select(*ENTRY, "extracted_at", "record_id", "amount"), "record_id")
         .groupBy(*ENTRY)
         .agg(
             F.count("*").alias("version_count"),

@@ -16,7 +16,7 @@ from tallyhouse.session import using_settings
 from tallyhouse.sources.documents import stream_export_folder
 from tallyhouse.sources.warehouse import Snapshot
 from tallyhouse.streaming import figures, loading, monitors
-from tallyhouse.streaming.deliveries import read_feed
+from tallyhouse.streaming.deliveries import first_copies, read_feed
 from tests.samples import REPORT, STATEMENT
 from tests.support import (
     NOON,
@@ -76,6 +76,16 @@ def test_records_load_once_across_repeats_and_both_kinds_of_stop(warehouse, feed
     assert values(warehouse.rejects(), "record_id", "error_type") == [(2, "invalid_amount")]
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
+    write_parquet(tmp_path / "inbox" / "1.parquet", {"id": "bigint"}, [(7,)] * 5000 + [(8,)])
+    unseen = first_copies(read_feed(spark, tmp_path / "inbox", {"id": "bigint"}), "id")
+    writer = unseen.writeStream.trigger(availableNow=True)
+    query = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert sorted(values(spark.read.parquet(str(tmp_path / "out")))) == [(7,), (8,)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_export_files_load_as_they_arrive(spark, warehouse, tmp_path):
     folders = {
         "quickbooks": export_folder(tmp_path / "reports", REPORT),
