@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # A file scan of this many bytes may well be a single task.
 SMALLEST_SPLIT_BYTES = 4 << 20
+# Less compressed input than this isn't worth a task of its own.
+MIN_TASK_BYTES = 16 << 10
 
 T = TypeVar("T")
 
@@ -30,14 +32,14 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan that is too small to occupy every core out to all of them, before costly work.
+    """Deal a scan that is too small to occupy every core out to more of them, before costly work.
 
     A larger scan already has enough tasks and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if not MIN_TASK_BYTES < size < cores * SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(min(cores, size // MIN_TASK_BYTES + 1))
 
 
 def built_once(build: Callable[..., T]) -> Callable[..., T]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money, periods
 from tallyhouse.jobs import star_writer
+from tallyhouse.jobs.keys import highest_keys
 from tallyhouse.jobs.loading import CUSTOM_SOURCE, loadable
 from tallyhouse.jobs.run_log import Run
 from tallyhouse.operators import cleaning, dimensions, facts
@@ -42,7 +43,7 @@ def merge_records(
     """
     records = loadable(raw_records)
     with Run(warehouse, source) as run, Scratch(warehouse.spark, "merge") as scratch:
-        staged = scratch.keep(cleaning.assess(records))
+        staged = star_writer.stage(run, records, scratch)
         accepted = cleaning.accepted(staged)
         stored = Star(warehouse.snapshot().table)
         decisions, run.result.records_failed, *_ = run_together(
@@ -53,7 +54,6 @@ def merge_records(
             partial(star_writer.add_days, run, accepted),
             partial(star_writer.add_sources, run, accepted),
             partial(_add_accounts, run, accepted, rules),
-            partial(star_writer.last_fact_key, run),
         )
         _apply(run, decisions)
     return decisions.select(*DECISION_COLUMNS)
@@ -61,7 +61,8 @@ def merge_records(
 
 def _add_accounts(run: Run, accepted: DataFrame, rules: CategoryRules) -> None:
     incoming = dimensions.distinct_accounts(accepted, rules, F.col("position"))
-    added = dimensions.new_accounts(run.change.table("dim_account"), incoming, run.started_at)
+    stored, taken = run.change.table("dim_account"), highest_keys(run.change)["account_key"]
+    added = dimensions.new_accounts(stored, incoming, run.started_at, taken)
     run.result.accounts_added = run.change.append("dim_account", added).count()
 
 

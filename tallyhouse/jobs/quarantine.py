@@ -33,7 +33,7 @@ def quarantine(raw_records: DataFrame, folder: str, source: str = CUSTOM_SOURCE)
 
 
 def replay(rejects: DataFrame, folder: str, source: str = "replay") -> Replay:
-    """Repair rejects and judge them again. Copies of a record are retried once.
+    """Repair rejects and assess them again. Copies of a record are retried once.
 
     Recovered records are written in the raw schema, ready for ``load_records``. The others are
     written as new rejects, with their new reason.

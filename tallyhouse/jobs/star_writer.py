@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.frames import is_small
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import moment_literal
+from tallyhouse.jobs.keys import highest_keys
 from tallyhouse.jobs.run_log import Run
 from tallyhouse.operators import cleaning, dimensions
 from tallyhouse.operators.categories import CategoryRules
@@ -16,8 +18,6 @@ from tallyhouse.operators.star import Star
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch
 
-LAST_FACT_KEY = "last_fact_key"
-
 
 def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
     """Write raw records to the star and the rejects, and note the counts in the run's result.
@@ -28,7 +28,7 @@ def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
     """
     spark = run.change.spark
     with Scratch(spark, "load") as scratch:
-        staged = scratch.keep(with_slots(cleaning.assess(records)))
+        staged = stage(run, records, scratch)
         accepted = cleaning.accepted(staged)
         counts, *_ = run_together(
             spark,
@@ -37,7 +37,6 @@ def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
             partial(add_days, run, accepted),
             partial(add_sources, run, accepted),
             partial(_merge_accounts, run, accepted, rules, scratch),
-            partial(last_fact_key, run),
         )
         run_together(
             spark,
@@ -49,6 +48,15 @@ def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
     run.result.amount_loaded = counts["amount"]
 
 
+def stage(run: Run, records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Assess the records into a scratch table, and meanwhile find out where new keys start."""
+    assessed = with_slots(cleaning.assess(records))
+    staged, _ = run_together(
+        scratch.spark, partial(scratch.keep, assessed), partial(highest_keys, run.change)
+    )
+    return staged
+
+
 def with_slots(rows: DataFrame) -> DataFrame:
     """Number rows for a ``KeyBlock``. The numbers only hold still once the rows are stored."""
     return rows.withColumn("slot", F.monotonically_increasing_id())
@@ -78,14 +86,15 @@ def add_days(run: Run, accepted: DataFrame) -> None:
 
 def add_sources(run: Run, accepted: DataFrame) -> None:
     """Add the source systems that are new."""
-    stored = run.change.table("dim_source")
-    added = dimensions.new_sources(stored, accepted, run.started_at)
+    stored, taken = run.change.table("dim_source"), highest_keys(run.change)["source_key"]
+    added = dimensions.new_sources(stored, accepted, run.started_at, taken)
     run.change.replace("dim_source", stored.unionByName(added))
 
 
 def _merge_accounts(run: Run, accepted: DataFrame, rules: CategoryRules, scratch: Scratch) -> None:
     incoming = scratch.keep(dimensions.distinct_accounts(accepted, rules, F.col("position")))
-    merged = dimensions.merge_accounts(run.change.table("dim_account"), incoming, run.started_at)
+    stored, taken = run.change.table("dim_account"), highest_keys(run.change)["account_key"]
+    merged = dimensions.merge_accounts(stored, incoming, run.started_at, taken)
     run.change.replace("dim_account", merged)
 
 
@@ -95,27 +104,20 @@ def count_new_accounts(run: Run) -> None:
     run.result.accounts_added = run.change.table("dim_account").where(is_new).count()
 
 
-def last_fact_key(run: Run) -> int:
-    """The highest fact key handed out. Only a warehouse's first load has to scan for it."""
-    marks = run.change.marks
-    if LAST_FACT_KEY not in marks:
-        facts = run.change.table("fact_financials")
-        marks[LAST_FACT_KEY] = facts.agg(money.or_zero(F.max("fact_key"))).first()[0]
-    return marks[LAST_FACT_KEY]
-
-
 def append_facts(run: Run, accepted: DataFrame, block: KeyBlock) -> None:
     """Append stored, accepted records as facts under new keys. The dimensions must be merged."""
-    now, after = moment_literal(run.started_at), last_fact_key(run)
+    now, highest = moment_literal(run.started_at), highest_keys(run.change)
     stamps = {
-        "fact_key": block.key(after),
+        "fact_key": block.key(highest["fact_key"]),
         "created_at": now,
         "updated_at": now,
         "run_id": F.lit(run.result.run_id),
     }
-    facts = resolve_keys(accepted, Star(run.change.table)).withColumns(stamps)
     columns = schemas.WAREHOUSE_TABLES["fact_financials"]
+    facts = resolve_keys(accepted, Star(run.change.table)).withColumns(stamps).selectExpr(*columns)
+    if is_small(accepted):
+        # A small load gets one file per year instead of one per year and task.
+        facts = facts.repartition(run.change.spark.sparkContext.defaultParallelism, "year")
     # In period order, Parquet's statistics let a filter on a quarter skip the rest of the year.
-    in_order = facts.select(*columns).sortWithinPartitions("year", "period_start_key")
-    run.change.append("fact_financials", in_order)
-    run.change.marks[LAST_FACT_KEY] = after + block.length
+    run.change.append("fact_financials", facts.sortWithinPartitions("year", "period_start_key"))
+    highest["fact_key"] += block.length

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import moment_literal, month_label, utc_now
+from tallyhouse.jobs.keys import highest_keys
 from tallyhouse.operators import cleaning, dimensions, facts
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.operators.star import Star
@@ -30,7 +31,8 @@ def merge_sources(warehouse: Warehouse, raw_records: DataFrame) -> DataFrame:
     """Append the source systems that are new, and return the dimension with ``is_new``."""
     change, now = warehouse.snapshot(), utc_now()
     accepted = cleaning.accepted(cleaning.assess(raw_records))
-    change.append("dim_source", dimensions.new_sources(change.table("dim_source"), accepted, now))
+    stored, taken = change.table("dim_source"), highest_keys(change)["source_key"]
+    change.append("dim_source", dimensions.new_sources(stored, accepted, now, taken))
     change.commit()
     is_new = F.col("created_at") == moment_literal(now)
     return change.table("dim_source").withColumn("is_new", is_new)
@@ -51,8 +53,9 @@ def upsert_accounts(
         described_by=dimensions.first_of_latest_batch(),
         introduced_by=F.struct("batch_id", "record_id"),
     )
+    stored, taken = change.table("dim_account"), highest_keys(change)["account_key"]
     with Scratch(warehouse.spark, "accounts") as scratch:
-        merged = dimensions.merge_accounts(change.table("dim_account"), scratch.keep(incoming), now)
+        merged = dimensions.merge_accounts(stored, scratch.keep(incoming), now, taken)
         written = change.replace("dim_account", merged)
     change.commit()
     action = (

@@ -50,28 +50,30 @@ def missing_days(stored: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def with_new_keys(
-    rows: DataFrame, identity: str, stored: DataFrame, key: str, lanes: int
+    rows: DataFrame, identity: str, stored: DataFrame, key: str, lanes: int, above: int = 0
 ) -> DataFrame:
-    """Give each row a distinct ``key`` above all those in ``stored``.
+    """Give each row a distinct ``key`` that exceeds ``above`` and all keys in ``stored``.
 
     One running number would pass all rows through one task. Instead they are dealt into lanes by
     their unique ``identity``, and lane i takes every ``lanes``-th key from i on. A recomputed task
     hands out the same keys again.
     """
-    highest = stored.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    highest = stored.agg(F.greatest(F.max(key), F.lit(above))).scalar()
     lane = F.pmod(F.xxhash64(identity), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(identity)).cast("bigint") - 1
     return rows.withColumn(key, turn * lanes + lane + 1).withColumn(key, F.col(key) + highest)
 
 
-def new_sources(stored: DataFrame, records: DataFrame, moment: datetime) -> DataFrame:
+def new_sources(
+    stored: DataFrame, records: DataFrame, moment: datetime, keys_above: int = 0
+) -> DataFrame:
     """Source rows for the records' source systems that ``stored`` lacks. Names compare exactly."""
     names = records.select(F.col("source_system").alias("source_name")).distinct()
     unseen = names.join(stored, "source_name", "left_anti")
     now = periods.moment_literal(moment)
     description = F.concat(title_case("source_name"), F.lit(" Data Source"))
     return (
-        with_new_keys(unseen, "source_name", stored, "source_key", SOURCE_KEY_LANES)
+        with_new_keys(unseen, "source_name", stored, "source_key", SOURCE_KEY_LANES, keys_above)
         .withColumns({"source_description": description, "created_at": now, "updated_at": now})
         .select(*schemas.SOURCES)
     )
@@ -106,16 +108,24 @@ def distinct_accounts(
     return categorize(accounts, rules).drop("matched_on", "rule_id")
 
 
-def new_accounts(stored: DataFrame, incoming: DataFrame, moment: datetime) -> DataFrame:
+def new_accounts(
+    stored: DataFrame, incoming: DataFrame, moment: datetime, keys_above: int = 0
+) -> DataFrame:
     """Account rows, with fresh keys, for the ``distinct_accounts`` that ``stored`` lacks."""
     unseen = incoming.join(stored, "account_id", "left_anti")
     now = periods.moment_literal(moment)
-    keyed = with_new_keys(unseen, "account_id", stored, "account_key", ACCOUNT_KEY_LANES)
+    keyed = with_new_keys(
+        unseen, "account_id", stored, "account_key", ACCOUNT_KEY_LANES, keys_above
+    )
     return keyed.withColumns({"is_parent": F.lit(False), "created_at": now, "updated_at": now})
 
 
 def merge_accounts(
-    stored: DataFrame, incoming: DataFrame, moment: datetime, also_overwrite: tuple[str, ...] = ()
+    stored: DataFrame,
+    incoming: DataFrame,
+    moment: datetime,
+    keys_above: int = 0,
+    also_overwrite: tuple[str, ...] = (),
 ) -> DataFrame:
     """The dimension after ``distinct_accounts`` were merged in.
 
@@ -135,4 +145,5 @@ def merge_accounts(
     }
     updates = incoming.select("account_id", update.alias("_update"))
     known = stored.join(updates, "account_id", "left").withColumns(values).select(stored.columns)
-    return known.unionByName(new_accounts(stored, incoming, moment), allowMissingColumns=True)
+    added = new_accounts(stored, incoming, moment, keys_above)
+    return known.unionByName(added, allowMissingColumns=True)

@@ -121,7 +121,8 @@ def source_differences(star: Star) -> DataFrame:
         "match_name", F.lower(strip("account_name"))
     )
     has_each = [F.bool_or(source == system) for system in sides.values()]
-    shared = accounts.groupBy(pair).agg((has_each[0] & has_each[1]).alias("in_both"))
+    pairs = accounts.groupBy(pair).agg((has_each[0] & has_each[1]).alias("in_both"))
+    shared = lookup(accounts, pairs.where("in_both"), pair, "left_semi")
     totals = [money.total(F.when(source == sides[s], F.col("amount"))).alias(s) for s in sides]
     difference = money.or_zero("report_amount") - money.or_zero("statement_amount")
     status = (
@@ -131,11 +132,10 @@ def source_differences(star: Star) -> DataFrame:
         .otherwise("differs")
     )
     return (
-        star.using(accounts=accounts)
+        star.using(accounts=shared)
         .booked(*pair, "source_system", "year", "month")
         .groupBy(*pair, "year", "month")
         .agg(*totals)
-        .join(shared.where("in_both").select(pair), pair)
         .withColumn("difference", difference)
         .withColumn("status", status)
     )

@@ -13,7 +13,7 @@ from tallyhouse.operators.categories import CategoryRules, categorize
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import views
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, materialize
 
 
 def relative_ranges(as_of: date) -> dict[str, tuple[date, date]]:
@@ -204,7 +204,9 @@ def search_accounts(star: Star, terms: Sequence[str]) -> DataFrame:
     wanted = F.lit(list(dict.fromkeys(terms))).cast("array<string>")
     found = F.filter(wanted, lambda term: F.col("lowered").contains(F.lower(term)))
     lowered = with_columns_once(star.accounts, lowered=F.lower("account_name"))
-    matches = lowered.withColumn("terms", found).where(F.size("terms") > 0)
+    searched = lowered.select("account_key", "account_name", "account_type", found.alias("terms"))
+    # Once stored, the matches have a known size, and a few of them are broadcast to the facts.
+    matches = materialize(searched.where(F.size("terms") > 0), "matches")
     booked = star.using(accounts=matches).totals("account_key")
     return matches.join(booked, "account_key", "left").select(
         F.explode("terms").alias("term"),

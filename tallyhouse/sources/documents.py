@@ -38,7 +38,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.load(str(folder), **JSON_FILES)
     files = scan.selectExpr(*FILE_COLUMNS)
     listed, size = len(scan._jdf.inputFiles()), estimated_bytes(scan)
-    tasks = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
+    tasks = max(min(spark.sparkContext.defaultParallelism, listed), size // BYTES_PER_TASK, 1)
     if files.coalesce(tasks).count() < listed:
         files = _with_empty_files(files)
     if size < listed * SMALL_FILE_BYTES:

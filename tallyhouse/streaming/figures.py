@@ -44,7 +44,7 @@ def watch_spikes(facts: DataFrame, warehouse: Warehouse, trigger: Trigger = None
     """Keep ``spike_alerts``: expense months above three times the mean of the six before them.
 
     The state has one row per account and year, with that year's monthly totals and those that lead
-    into it. A delivery therefore emits all it takes to judge the years that it touched again, and
+    into it. A delivery therefore emits all it takes to check the years that it touched again, and
     no history is read. A late fact can raise an alert or withdraw one.
     """
     key = ["account_key", "year"]

@@ -158,6 +158,15 @@ def test_records_are_merged_into_a_stored_star(spark, warehouse, tmp_path):
     assert quality.orphan_facts(lifecycle.star_of(warehouse)).isEmpty()
 
 
+def test_new_accounts_and_sources_never_inherit_orphaned_facts(spark, warehouse, tmp_path):
+    orphan = fact(50_000, "2022-01", 5, source_key=700)
+    attach_star(warehouse, tmp_path / "star", [account(1, "Old")], [orphan])
+    result = loading.load_records(warehouse, raw(spark, record(1, source_system="new")))
+    (loaded,) = audit.facts_of_run(warehouse, result.run_id).collect()
+    assert loaded["account_key"] > 50_000
+    assert loaded["source_key"] > 700
+
+
 @pytest.mark.parametrize(("owner", "step"), [(star_writer, "append_facts"), (Run, "complete")])
 def test_a_stopped_load_is_invisible_until_restarted(spark, warehouse, monkeypatch, owner, step):
     records = raw(spark, record(1), record(1), record(2, amount="x"), record(3, "Tax", batch_id=2))
