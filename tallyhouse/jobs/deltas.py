@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money, periods
 from tallyhouse.jobs import star_writer
-from tallyhouse.jobs.keys import highest_keys
+from tallyhouse.jobs.keys import stage_accounts
 from tallyhouse.jobs.loading import CUSTOM_SOURCE, loadable
 from tallyhouse.jobs.run_log import Run
 from tallyhouse.operators import cleaning, dimensions, facts
@@ -46,24 +46,27 @@ def merge_records(
         staged = star_writer.stage(run, records, scratch)
         accepted = cleaning.accepted(staged)
         stored = Star(warehouse.snapshot().table)
-        decisions, run.result.records_failed, *_ = run_together(
+        decisions, run.result.records_failed, *_, accounts = run_together(
             warehouse.spark,
             partial(_decide, run, accepted, stored),
             cleaning.rejected(staged).count,
             partial(star_writer.write_rejects, run, staged),
             partial(star_writer.add_days, run, accepted),
             partial(star_writer.add_sources, run, accepted),
-            partial(_add_accounts, run, accepted, rules),
+            partial(_add_accounts, run, accepted, rules, scratch),
         )
-        _apply(run, decisions)
+        _apply(run, decisions, accounts)
     return decisions.select(*DECISION_COLUMNS)
 
 
-def _add_accounts(run: Run, accepted: DataFrame, rules: CategoryRules) -> None:
-    incoming = dimensions.distinct_accounts(accepted, rules, F.col("position"))
-    stored, taken = run.change.table("dim_account"), highest_keys(run.change)["account_key"]
-    added = dimensions.new_accounts(stored, incoming, run.started_at, taken)
+def _add_accounts(
+    run: Run, accepted: DataFrame, rules: CategoryRules, scratch: Scratch
+) -> DataFrame:
+    distinct = dimensions.distinct_accounts(accepted, rules, F.col("position"))
+    accounts = stage_accounts(run.change, distinct, scratch)
+    added = dimensions.new_accounts(accounts, run.started_at)
     run.result.accounts_added = run.change.append("dim_account", added).count()
+    return accounts
 
 
 def _decide(run: Run, accepted: DataFrame, stored: Star) -> DataFrame:
@@ -78,7 +81,7 @@ def _decide(run: Run, accepted: DataFrame, stored: Star) -> DataFrame:
     )
 
 
-def _apply(run: Run, decisions: DataFrame) -> None:
+def _apply(run: Run, decisions: DataFrame, accounts: DataFrame) -> None:
     action = F.col("action")
     block, updates, run.result.records_processed, run.result.amount_loaded = decisions.agg(
         facts.KeyBlock.measure(),
@@ -95,4 +98,5 @@ def _apply(run: Run, decisions: DataFrame) -> None:
     if updates:
         run.change.update("fact_financials", restated, "fact_key")
         run.change.drop("monthly_metrics")
-    star_writer.append_facts(run, decisions.where(action == "insert"), facts.KeyBlock(*block))
+    inserts = decisions.where(action == "insert")
+    star_writer.append_facts(run, inserts, accounts, facts.KeyBlock(*block))

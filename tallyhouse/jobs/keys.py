@@ -1,8 +1,11 @@
-"""Where a warehouse's new keys start."""
+"""Handing out a warehouse's new keys."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.dimensions import with_account_keys
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Snapshot
 
 KEYS = ("fact_key", "account_key", "source_key")
@@ -22,3 +25,9 @@ def highest_keys(change: Snapshot) -> dict[str, int]:
         maxima = [or_zero(F.max(key)).alias(key) for key in KEYS]
         change.marks[HIGHEST_KEYS] = change.table("fact_financials").agg(*maxima).first().asDict()
     return change.marks[HIGHEST_KEYS]
+
+
+def stage_accounts(change: Snapshot, accounts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give distinct accounts their stored or new keys, and fix those in a scratch table."""
+    stored, taken = change.table("dim_account"), highest_keys(change)["account_key"]
+    return scratch.keep(with_account_keys(accounts, stored, taken))

@@ -9,12 +9,11 @@ from tallyhouse import schemas
 from tallyhouse.frames import is_small
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import moment_literal
-from tallyhouse.jobs.keys import highest_keys
+from tallyhouse.jobs.keys import highest_keys, stage_accounts
 from tallyhouse.jobs.run_log import Run
 from tallyhouse.operators import cleaning, dimensions
 from tallyhouse.operators.categories import CategoryRules
 from tallyhouse.operators.facts import KeyBlock, resolve_keys
-from tallyhouse.operators.star import Star
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch
 
@@ -30,7 +29,7 @@ def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
     with Scratch(spark, "load") as scratch:
         staged = stage(run, records, scratch)
         accepted = cleaning.accepted(staged)
-        counts, *_ = run_together(
+        counts, *_, accounts = run_together(
             spark,
             partial(_count, staged),
             partial(write_rejects, run, staged),
@@ -38,10 +37,10 @@ def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
             partial(add_sources, run, accepted),
             partial(_merge_accounts, run, accepted, rules, scratch),
         )
-        run_together(
+        _, run.result.accounts_added = run_together(
             spark,
-            partial(append_facts, run, accepted, KeyBlock(*counts["block"])),
-            partial(count_new_accounts, run),
+            partial(append_facts, run, accepted, accounts, KeyBlock(*counts["block"])),
+            accounts.where("is_new").count,
         )
     run.result.records_processed = counts["accepted"]
     run.result.records_failed = counts["rejected"]
@@ -91,21 +90,18 @@ def add_sources(run: Run, accepted: DataFrame) -> None:
     run.change.replace("dim_source", stored.unionByName(added))
 
 
-def _merge_accounts(run: Run, accepted: DataFrame, rules: CategoryRules, scratch: Scratch) -> None:
-    incoming = scratch.keep(dimensions.distinct_accounts(accepted, rules, F.col("position")))
-    stored, taken = run.change.table("dim_account"), highest_keys(run.change)["account_key"]
-    merged = dimensions.merge_accounts(stored, incoming, run.started_at, taken)
+def _merge_accounts(
+    run: Run, accepted: DataFrame, rules: CategoryRules, scratch: Scratch
+) -> DataFrame:
+    distinct = dimensions.distinct_accounts(accepted, rules, F.col("position"))
+    accounts = stage_accounts(run.change, distinct, scratch)
+    merged = dimensions.merge_accounts(run.change.table("dim_account"), accounts, run.started_at)
     run.change.replace("dim_account", merged)
+    return accounts
 
 
-def count_new_accounts(run: Run) -> None:
-    """Note in the run's result how many accounts it created."""
-    is_new = F.col("created_at") == moment_literal(run.started_at)
-    run.result.accounts_added = run.change.table("dim_account").where(is_new).count()
-
-
-def append_facts(run: Run, accepted: DataFrame, block: KeyBlock) -> None:
-    """Append stored, accepted records as facts under new keys. The dimensions must be merged."""
+def append_facts(run: Run, accepted: DataFrame, accounts: DataFrame, block: KeyBlock) -> None:
+    """Append stored, accepted records as facts under new keys, given their keyed ``accounts``."""
     now, highest = moment_literal(run.started_at), highest_keys(run.change)
     stamps = {
         "fact_key": block.key(highest["fact_key"]),
@@ -113,8 +109,8 @@ def append_facts(run: Run, accepted: DataFrame, block: KeyBlock) -> None:
         "updated_at": now,
         "run_id": F.lit(run.result.run_id),
     }
-    columns = schemas.WAREHOUSE_TABLES["fact_financials"]
-    facts = resolve_keys(accepted, Star(run.change.table)).withColumns(stamps).selectExpr(*columns)
+    keyed = resolve_keys(accepted, accounts, run.change.table("dim_source"))
+    facts = keyed.withColumns(stamps).selectExpr(*schemas.WAREHOUSE_TABLES["fact_financials"])
     if is_small(accepted):
         # A small load gets one file per year instead of one per year and task.
         facts = facts.repartition(run.change.spark.sparkContext.defaultParallelism, "year")

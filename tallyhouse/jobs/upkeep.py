@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import moment_literal, month_label, utc_now
-from tallyhouse.jobs.keys import highest_keys
+from tallyhouse.jobs.keys import highest_keys, stage_accounts
 from tallyhouse.operators import cleaning, dimensions, facts
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.operators.star import Star
@@ -53,9 +53,9 @@ def upsert_accounts(
         described_by=dimensions.first_of_latest_batch(),
         introduced_by=F.struct("batch_id", "record_id"),
     )
-    stored, taken = change.table("dim_account"), highest_keys(change)["account_key"]
     with Scratch(warehouse.spark, "accounts") as scratch:
-        merged = dimensions.merge_accounts(stored, scratch.keep(incoming), now, taken)
+        accounts = stage_accounts(change, incoming, scratch)
+        merged = dimensions.merge_accounts(change.table("dim_account"), accounts, now)
         written = change.replace("dim_account", merged)
     change.commit()
     action = (

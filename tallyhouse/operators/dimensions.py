@@ -38,7 +38,7 @@ def calendar_rows(days: DataFrame) -> DataFrame:
                 "year_month": periods.month_label(),
             }
         )
-        .select(*schemas.DATES)
+        .selectExpr(*schemas.DATES)
     )
 
 
@@ -49,33 +49,41 @@ def missing_days(stored: DataFrame, records: DataFrame) -> DataFrame:
     return calendar_rows(needed.join(stored, "date", "left_anti"))
 
 
-def with_new_keys(
-    rows: DataFrame, identity: str, stored: DataFrame, key: str, lanes: int, above: int = 0
+def with_keys(
+    rows: DataFrame, stored: DataFrame, identity: str, key: str, lanes: int, above: int = 0
 ) -> DataFrame:
-    """Give each row a distinct ``key`` that exceeds ``above`` and all keys in ``stored``.
+    """Give each unique ``identity`` its ``key`` from ``stored``, or a fresh one and ``is_new``.
 
-    One running number would pass all rows through one task. Instead they are dealt into lanes by
-    their unique ``identity``, and lane i takes every ``lanes``-th key from i on. A recomputed task
-    hands out the same keys again.
+    Fresh keys exceed ``above`` and all stored ones. One running number would pass all rows through
+    one task. Instead they are dealt into lanes, and lane i takes every ``lanes``-th key from i on,
+    so a recomputed task hands out the same keys again. Should ``stored`` hold an identity twice,
+    its lowest key is used, and no row is doubled.
     """
+    known = stored.groupBy(identity).agg(F.min(key).alias(key))
     highest = stored.agg(F.greatest(F.max(key), F.lit(above))).scalar()
     lane = F.pmod(F.xxhash64(identity), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(identity)).cast("bigint") - 1
-    return rows.withColumn(key, turn * lanes + lane + 1).withColumn(key, F.col(key) + highest)
+    turn = F.row_number().over(Window.partitionBy("is_new", lane).orderBy(identity)) - 1
+    return (
+        rows.join(known, identity, "left")
+        .withColumn("is_new", F.isnull(key))
+        .withColumn("_step", turn.cast("bigint") * lanes + lane + 1)
+        .withColumn(key, F.coalesce(key, highest + F.col("_step")))
+        .drop("_step")
+    )
 
 
 def new_sources(
     stored: DataFrame, records: DataFrame, moment: datetime, keys_above: int = 0
 ) -> DataFrame:
     """Source rows for the records' source systems that ``stored`` lacks. Names compare exactly."""
-    names = records.select(F.col("source_system").alias("source_name")).distinct()
-    unseen = names.join(stored, "source_name", "left_anti")
+    names = records.selectExpr("source_system AS source_name").distinct()
     now = periods.moment_literal(moment)
     description = F.concat(title_case("source_name"), F.lit(" Data Source"))
     return (
-        with_new_keys(unseen, "source_name", stored, "source_key", SOURCE_KEY_LANES, keys_above)
+        with_keys(names, stored, "source_name", "source_key", SOURCE_KEY_LANES, keys_above)
+        .where("is_new")
         .withColumns({"source_description": description, "created_at": now, "updated_at": now})
-        .select(*schemas.SOURCES)
+        .selectExpr(*schemas.SOURCES)
     )
 
 
@@ -108,29 +116,25 @@ def distinct_accounts(
     return categorize(accounts, rules).drop("matched_on", "rule_id")
 
 
-def new_accounts(
-    stored: DataFrame, incoming: DataFrame, moment: datetime, keys_above: int = 0
-) -> DataFrame:
-    """Account rows, with fresh keys, for the ``distinct_accounts`` that ``stored`` lacks."""
-    unseen = incoming.join(stored, "account_id", "left_anti")
+def with_account_keys(accounts: DataFrame, stored: DataFrame, keys_above: int = 0) -> DataFrame:
+    """Add ``account_key`` and ``is_new`` to ``distinct_accounts``."""
+    return with_keys(accounts, stored, "account_id", "account_key", ACCOUNT_KEY_LANES, keys_above)
+
+
+def new_accounts(incoming: DataFrame, moment: datetime) -> DataFrame:
+    """The dimension rows for those of the keyed accounts that are new."""
     now = periods.moment_literal(moment)
-    keyed = with_new_keys(
-        unseen, "account_id", stored, "account_key", ACCOUNT_KEY_LANES, keys_above
-    )
-    return keyed.withColumns({"is_parent": F.lit(False), "created_at": now, "updated_at": now})
+    fresh = {"is_parent": F.lit(False), "created_at": now, "updated_at": now}
+    return incoming.where("is_new").drop("is_new").withColumns(fresh)
 
 
 def merge_accounts(
-    stored: DataFrame,
-    incoming: DataFrame,
-    moment: datetime,
-    keys_above: int = 0,
-    also_overwrite: tuple[str, ...] = (),
+    stored: DataFrame, incoming: DataFrame, moment: datetime, also_overwrite: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The dimension after ``distinct_accounts`` were merged in.
+    """The dimension after keyed accounts were merged in. They are read twice, so store them first.
 
     A known account takes the incoming description, a null parent included. It keeps its key, its
-    creation time and the source's names for it. ``incoming`` is read twice, so store it first.
+    creation time and the source's names for it.
     """
     overwritten = (*DESCRIPTION, *also_overwrite)
     update = F.struct(
@@ -144,6 +148,5 @@ def merge_accounts(
         for name in (*overwritten, "is_parent", "updated_at")
     }
     updates = incoming.select("account_id", update.alias("_update"))
-    known = stored.join(updates, "account_id", "left").withColumns(values).select(stored.columns)
-    added = new_accounts(stored, incoming, moment, keys_above)
-    return known.unionByName(added, allowMissingColumns=True)
+    known = stored.join(updates, "account_id", "left").withColumns(values).drop("_update")
+    return known.unionByName(new_accounts(incoming, moment), allowMissingColumns=True)

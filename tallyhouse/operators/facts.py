@@ -57,16 +57,16 @@ def with_period_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def resolve_keys(records: DataFrame, star: Star) -> DataFrame:
+def resolve_keys(records: DataFrame, accounts: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the keys of each accepted record's account, source and days.
 
-    Should a dimension hold a name twice, its lowest key is used, so no record is ever doubled.
+    ``accounts`` need only hold the records' own, which are far fewer than the whole dimension.
     """
-    sources = star.sources.groupBy(F.col("source_name").alias("source_system")).agg(
+    source_keys = sources.groupBy(F.col("source_name").alias("source_system")).agg(
         F.min("source_key").alias("source_key")
     )
-    accounts = star.accounts.groupBy("account_id").agg(F.min("account_key").alias("account_key"))
-    keyed = lookup(lookup(records, sources, "source_system"), accounts, "account_id")
+    account_keys = accounts.select("account_id", "account_key")
+    keyed = lookup(lookup(records, source_keys, "source_system"), account_keys, "account_id")
     return with_period_keys(keyed)
 
 

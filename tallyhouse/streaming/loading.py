@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.frames import spread, union_all
 from tallyhouse.functions.periods import utc_now
-from tallyhouse.jobs.keys import highest_keys
+from tallyhouse.jobs.keys import stage_accounts
 from tallyhouse.jobs.loading import write_documents
 from tallyhouse.jobs.run_log import Run, create_missing_tables
 from tallyhouse.operators import cleaning, dimensions
@@ -107,9 +107,9 @@ def upsert_accounts(
             .where(F.isnull("held") | (precedence < F.col("held")))
             .drop("held")
         )
-        now, taken = utc_now(), highest_keys(change)["account_key"]
         with Scratch(warehouse.spark, "delivery") as scratch:
-            merged = dimensions.merge_accounts(stored, scratch.keep(newer), now, taken, winner)
+            accounts = stage_accounts(change, newer, scratch)
+            merged = dimensions.merge_accounts(stored, accounts, utc_now(), winner)
             change.replace("dim_account", merged)
         delivery.commit(change)
 

@@ -38,12 +38,16 @@ def test_the_latest_batch_describes_and_the_earliest_introduces(spark, warehouse
 
 
 def test_new_keys_are_distinct_unused_and_independent_of_partitioning(spark):
-    rows, stored = spark.range(5000), spark.range(40, 43).withColumnRenamed("id", "key")
-    keys = dict(values(dimensions.with_new_keys(rows, "id", stored, "key", lanes=16)))
-    assert len(set(keys.values())) == 5000
-    assert min(keys.values()) == 43
-    shuffled = dimensions.with_new_keys(rows.repartition(3), "id", stored, "key", lanes=16)
-    assert dict(values(shuffled)) == keys
+    stored = frame(spark, {"id": "bigint", "key": "bigint"}, [(7, 41), (7, 40), (-1, 42)])
+
+    def keyed(rows):
+        return sorted(values(dimensions.with_keys(rows, stored, "id", "key", lanes=16)))
+
+    found = keyed(spark.range(5000))
+    assert len({key for _, key, _ in found}) == len(found) == 5000
+    assert [row for row in found if not row[2]] == [(7, 40, False)]
+    assert min(key for _, key, is_new in found if is_new) == 43
+    assert keyed(spark.range(5000).repartition(3)) == found
 
 
 def test_sources_and_days_are_added_once(spark, warehouse, tmp_path):
