@@ -28,7 +28,9 @@ def run_totals(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFrame
 
 def facts_of_run(warehouse: Warehouse, run_id: str) -> DataFrame:
     """The facts that one run appended, joined to the dimensions as they are now."""
-    star = Star(warehouse.snapshot().table).where(F.col("run_id") == run_id)
+    state = warehouse.snapshot()
+    facts = state.written_rows("fact_financials").where(F.col("run_id") == run_id)
+    star = Star(state.table).using(facts=facts)
     return star.joined("account_id", *DESCRIPTION, "source_account_id")
 
 

@@ -23,6 +23,12 @@ def _worth(text: Column) -> Column:
     return money.or_zero(money.parse_amount(text, money.TOTAL))
 
 
+def _differing(totals: DataFrame, computed: str) -> DataFrame:
+    """The rows with a ``difference``. It is null where the numbers are too absurd to add up."""
+    compared = totals.withColumn("difference", F.try_subtract("stated_total", computed))
+    return compared.where(~F.col("difference").eqNullSafe(0))
+
+
 def report_total_differences(reports: DataFrame) -> DataFrame:
     """The account rows whose Total cell isn't the sum of their other cells.
 
@@ -35,20 +41,14 @@ def report_total_differences(reports: DataFrame) -> DataFrame:
 
     worths = F.transform("cells", lambda cell: _worth(column_reports.cell_text(cell)))
     stated = F.try_element_at("worths", place)
-    all_cells = F.aggregate("worths", F.lit(0).cast(money.TOTAL), lambda total, one: total + one)
+    all_cells = F.aggregate("worths", F.lit(0).cast(money.TOTAL), F.try_add)
     totals = with_columns_once(
         with_columns_once(rows, worths=worths),
         stated_total=stated,
-        computed_total=all_cells - stated,
+        computed_total=F.try_subtract(all_cells, stated),
     )
-    return totals.selectExpr(
-        "doc_id",
-        "account_name",
-        "account_type",
-        "stated_total",
-        "computed_total",
-        "stated_total - computed_total AS difference",
-    ).where(F.col("difference") != 0)
+    shown = ("doc_id", "account_name", "account_type", "stated_total", "computed_total")
+    return _differing(totals.select(*shown), "computed_total")
 
 
 def statement_total_differences(statements: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def statement_total_differences(statements: DataFrame) -> DataFrame:
     is_leaf, depth = F.col("is_leaf"), F.size("path")
     lengths = F.when(is_leaf, F.sequence(F.lit(1), depth - 1)).otherwise(F.array(depth))
     nodes = period_statements.items(statements).where("is_present")
-    return (
+    totals = (
         with_columns_once(nodes, worth=_worth(strip("value")))
         .withColumn("length", F.explode(lengths))
         .withColumn("path", F.array_join(F.slice("path", 1, "length").cast("array<string>"), "."))
@@ -67,11 +67,10 @@ def statement_total_differences(statements: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(~is_leaf, F.col("name"))).alias("name"),
             money.total(F.when(~is_leaf, F.col("worth"))).alias("stated_total"),
-            money.or_zero(money.total(F.when(is_leaf, F.col("worth")))).alias("leaf_total"),
+            F.try_sum(F.when(is_leaf, F.col("worth")).otherwise(0)).alias("leaf_total"),
         )
-        .withColumn("difference", F.col("stated_total") - F.col("leaf_total"))
-        .where(F.col("difference") != 0)
     )
+    return _differing(totals, "leaf_total")
 
 
 def cell_fates(reports: DataFrame, statements: DataFrame) -> DataFrame:

@@ -120,6 +120,10 @@ class Star:
             .join(self.calendar("period_end_key", end), "period_end_key")
         )
 
+    def _accounts_with(self, columns: Sequence[str]) -> DataFrame:
+        attributes = [name for name in columns if name not in self.facts.columns]
+        return self.accounts.selectExpr("account_key", *attributes)
+
     def booked(self, *columns: str) -> DataFrame:
         """Partial totals, labelled with ``account_key`` and the named fact and account columns.
 
@@ -129,8 +133,7 @@ class Star:
         totalled per account, so that the busiest account enters the join with one row per period.
         """
         grain = [name for name in self.facts.columns if name in ("account_key", *columns)]
-        attributes = [name for name in columns if name not in grain]
-        accounts = self.accounts.selectExpr("account_key", *attributes)
+        accounts = self._accounts_with(columns)
         if is_small(accounts):
             singles = self.facts.selectExpr(
                 *grain, "amount", "1L AS fact_count", "amount AS min_amount", "amount AS max_amount"
@@ -153,16 +156,16 @@ class Star:
     def summaries(self, *columns: str) -> DataFrame:
         """``totals`` with the exact ``account_count`` and the least and the greatest amount.
 
-        Each task notes the accounts that it saw as bits, 64 neighbouring keys to a number. That
-        shuffles far fewer rows than listing them, and no group's accounts meet in one task.
+        Totals per account only need counting. Given single facts, each task notes the accounts that
+        it saw as bits, 64 neighbouring keys to a number, which shuffles far less than listing them.
         """
-        blocks = self.booked(*columns).selectExpr("*", "shiftright(account_key, 6) AS key_block")
-        per_block = blocks.groupBy(*columns, "key_block").agg(
-            F.expr("bit_or(shiftleft(1L, int(account_key & 63))) AS seen"), *_merged_partials()
-        )
-        merged = per_block.groupBy(*columns).agg(
-            F.expr("sum(bit_count(seen)) AS account_count"), *_merged_partials()
-        )
+        partials, account_count = self.booked(*columns), "count(*) AS account_count"
+        if is_small(self._accounts_with(columns)):
+            seen = F.expr("bit_or(shiftleft(1L, int(account_key & 63))) AS seen")
+            blocks = partials.groupBy(*columns, F.shiftright("account_key", 6))
+            partials = blocks.agg(seen, *_merged_partials())
+            account_count = "sum(bit_count(seen)) AS account_count"
+        merged = partials.groupBy(*columns).agg(F.expr(account_count), *_merged_partials())
         return merged.withColumnRenamed("amount", "total_amount")
 
     def in_order(self, summary: DataFrame, *order: Column | str) -> DataFrame:

@@ -32,7 +32,8 @@ def monthly_report(
     star: Star, year: int | None = None, account_type: str | None = None
 ) -> DataFrame:
     """Amounts and active accounts per month and account type, newest month first."""
-    months = _of_year(views.monthly_summary(star.of_type(account_type)), year)
+    chosen = star.of_type(account_type).using(dates=_of_year(star.dates, year))
+    months = views.monthly_summary(chosen)
     return presented(star.in_order(months, F.desc("year"), F.desc("month"), "account_type"))
 
 

@@ -42,8 +42,16 @@ def _summary(star: Star, *groups: str) -> DataFrame:
 
 
 def monthly_summary(star: Star) -> DataFrame:
-    """Amounts and active accounts per calendar month and account type."""
-    return _summary(star.with_start_day(*MONTH), *MONTH, "account_type").drop("transaction_count")
+    """Amounts and active accounts per calendar month and account type.
+
+    Facts are grouped by one number that stands for a month's labels, which are attached afterwards.
+    """
+    days = star.dates.selectExpr("*", f"xxhash64({', '.join(MONTH)}) AS month_key")
+    labels = F.broadcast(days.selectExpr("month_key", *MONTH).distinct())
+    dated = star.using(dates=days).with_start_day("month_key")
+    months = _summary(dated, "month_key", "account_type")
+    measures = months.drop("month_key", "transaction_count").columns
+    return months.join(labels, "month_key").selectExpr(*MONTH, *measures)
 
 
 def category_performance(star: Star) -> DataFrame:

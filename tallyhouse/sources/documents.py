@@ -43,7 +43,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
         files = _with_empty_files(files)
     if size < listed * SMALL_FILE_BYTES:
         # Spark gives a task a few dozen files however small they are, and the largest to the same.
-        files = files.coalesce(tasks).repartition(tasks, "escaped_name")
+        files = files.repartition(tasks, "escaped_name")
     return _as_documents(files)
 
 

@@ -121,6 +121,10 @@ class Snapshot:
         entry = self._entry(name)
         return self._read(name, entry["parts"], entry["attached"])
 
+    def written_rows(self, name: str) -> DataFrame:
+        """The table without the data that was attached to it."""
+        return self._read(name, self.parts(name), None)
+
     def rejects(self) -> DataFrame:
         """The rejected records of all committed loads."""
         folders = [f"{self.root.path}/rejects/{name}" for name in self._reject_folders]

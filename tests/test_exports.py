@@ -2,10 +2,11 @@
 
 import json
 import random
+import re
 from collections import Counter
 
-from tallyhouse.operators import reconciliation
-from tallyhouse.sources import column_reports, period_statements
+from tallyhouse.operators import cleaning, reconciliation
+from tallyhouse.sources import column_reports, exports, period_statements
 from tallyhouse.sources.documents import read_export_folder, write_export_folder
 from tallyhouse.sources.files import Location
 from tests.samples import (
@@ -198,16 +199,53 @@ def test_every_value_is_accounted_for(spark):
     ]
 
 
+STRANGE_JSON = ["null", "true", "[]", "{}", "[[1]]", "[null]", '{"Row": 1}', '""', '"\\ud800"']
+STRANGE_JSON += ["-0.0", "1e999", "1e-999", "1" + "0" * 37, "9" * 60, "0." + "0" * 37 + "1"]
+STRANGE_JSON += ['"1e2147483647"', "9" * 36, '"9e35"']
+
+
+def damaged(document, generator):
+    """The document as text, with some values at any depth replaced by strange ones."""
+
+    def visit(value):
+        if generator.random() < 0.04:
+            return "strange"
+        if isinstance(value, dict):
+            return {key: visit(entry) for key, entry in value.items()}
+        return [visit(entry) for entry in value] if isinstance(value, list) else value
+
+    strange = generator.choice(STRANGE_JSON)
+    return re.sub('"strange"', lambda _: strange, json.dumps(visit(document)))
+
+
+def test_no_damage_to_a_document_stops_a_job(spark):
+    generator = random.Random(10)
+    tables = {
+        source: documents(spark, *[damaged(sample, generator) for _ in range(3000)])
+        for source, sample in zip(exports.FORMATS, (REPORT, STATEMENT), strict=True)
+    }
+    assessed = cleaning.assess(exports.extract(tables)).collect()
+    fates = reconciliation.cell_fates(*tables.values()).collect()
+    assert len(fates) == exports.validate(tables).where("status = 'valid'").count()
+    assert Counter((row.source_system, row.doc_id) for row in assessed) == {
+        (row.source_system, row.doc_id): row.extracted for row in fates if row.extracted
+    }
+    assert reconciliation.report_total_differences(tables["quickbooks"]).collect()
+    assert reconciliation.statement_total_differences(tables["rootfi"]).collect()
+
+
 def test_report_totals_are_checked_where_there_is_exactly_one(spark):
     total = money_column("Total")
     rows = [
         data_row("Right", "0.505", "1.02", "0.505"),
         data_row("Wrong", "$1,000", "n/a", "1e20"),
         data_row("Short", "5"),
+        data_row("Absurd", "9e35", "1", "9e35"),
     ]
     reports = documents(spark, report(rows, [DECEMBER, total, JANUARY]), report(rows, [total] * 3))
     assert values(reconciliation.report_total_differences(reports)) == [
-        (1, "Wrong", "other", 0, 10**20 + 1000, -(10**20) - 1000)
+        (1, "Wrong", "other", 0, 10**20 + 1000, -(10**20) - 1000),
+        (1, "Absurd", "other", 1, None, None),
     ]
 
 
