@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.frames import is_small
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import moment_literal
 from tallyhouse.jobs.keys import highest_keys, stage_accounts
@@ -111,9 +110,6 @@ def append_facts(run: Run, accepted: DataFrame, accounts: DataFrame, block: KeyB
     }
     keyed = resolve_keys(accepted, accounts, run.change.table("dim_source"))
     facts = keyed.withColumns(stamps).selectExpr(*schemas.WAREHOUSE_TABLES["fact_financials"])
-    if is_small(accepted):
-        # A small load gets one file per year instead of one per year and task.
-        facts = facts.repartition(run.change.spark.sparkContext.defaultParallelism, "year")
     # In period order, Parquet's statistics let a filter on a quarter skip the rest of the year.
     run.change.append("fact_financials", facts.sortWithinPartitions("year", "period_start_key"))
     highest["fact_key"] += block.length

@@ -30,9 +30,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def count_entries(self) -> int:
-        """The number of files and folders directly inside, 0 if this folder doesn't exist."""
-        return len(self._system.listStatus(self._path)) if self.exists() else 0
+    def last_name(self, pattern: str) -> str | None:
+        """Of the names directly inside that match a glob pattern, the one that sorts last."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def folder_names(self) -> list[str]:
         """The names of the folders directly inside."""

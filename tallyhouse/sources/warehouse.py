@@ -4,7 +4,7 @@ A load writes several tables, and plain Parquet can't publish them together. So
 written to new folders, and becomes visible when the next numbered manifest names them. A job that
 stops midway leaves folders that no reader sees. Nothing is overwritten or deleted.
 
-    _manifests/7.json
+    _manifests/0000000007.json
     dim_account/part=p3f2a.../*.parquet
     fact_financials/part=p91c0.../year=2024/*.parquet
     rejects/failed_SOURCE_TIME_RUN/*.csv
@@ -48,9 +48,11 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         """The present state, to read several tables consistently or to prepare a change."""
         manifests = self.root / "_manifests"
-        version = manifests.count_entries()
-        text = (manifests / f"{version}.json").read_text() if version else "{}"
-        return Snapshot(self.root, version, **json.loads(text))
+        latest = manifests.last_name("[0-9]*.json")
+        if latest is None:
+            return Snapshot(self.root, version=0)
+        state = json.loads((manifests / latest).read_text())
+        return Snapshot(self.root, int(latest.removesuffix(".json")), **state)
 
     def table(self, name: str) -> DataFrame:
         return self.snapshot().table(name)
@@ -208,7 +210,7 @@ class Snapshot:
         }
         manifests = self.root / "_manifests"
         manifests.make_folder()
-        manifest = manifests / f"{self.version + 1}.json"
+        manifest = manifests / f"{self.version + 1:010d}.json"
         try:
             manifest.publish_text(json.dumps(state, indent=1), drafts=self.root / "_drafts")
         except FileExistsError as error:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse import schemas
 from tallyhouse.session import using_defaults
 from tallyhouse.sources.files import ANY_FILE_AGE
-from tallyhouse.sources.warehouse import Snapshot, Warehouse
+from tallyhouse.sources.warehouse import Snapshot, Warehouse, WarehouseError
 
 # The arguments of ``DataStreamWriter.trigger``. By default a job works off what is there and stops.
 Trigger = Mapping[str, Any] | None
@@ -81,7 +81,9 @@ def start(
     After a stop, Spark offers the last delivery again. The warehouse's mark tells whether that one
     was committed. The checkpoint lives in the warehouse, so the two can't be mixed up with others.
     """
-    mark = f"stream_{name}"
+    mark, checkpoint = f"stream_{name}", warehouse.root / "_streams" / name
+    if mark in warehouse.snapshot().marks and not checkpoint.exists():
+        raise WarehouseError(f"{checkpoint.path} is gone, so it is unknown what has been applied")
 
     def handle(batch: DataFrame, number: int) -> None:
         if number > warehouse.snapshot().marks.get(mark, -1):
@@ -93,7 +95,7 @@ def start(
     with using_defaults(rows.sparkSession, STATE_SETTINGS):
         return (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{warehouse.root.path}/_streams/{name}")
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(handle)
             .start()

@@ -14,7 +14,7 @@ from tallyhouse.jobs import audit, lifecycle
 from tallyhouse.operators import quality
 from tallyhouse.session import using_settings
 from tallyhouse.sources.documents import stream_export_folder
-from tallyhouse.sources.warehouse import Snapshot
+from tallyhouse.sources.warehouse import Snapshot, WarehouseError
 from tallyhouse.streaming import figures, loading, monitors
 from tallyhouse.streaming.deliveries import first_copies, read_feed
 from tests.samples import REPORT, STATEMENT
@@ -136,6 +136,15 @@ def test_a_late_fact_corrects_its_quarter_once(warehouse, feed, tmp_path):
     ]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(warehouse, feed, tmp_path):
+    attach_star(warehouse, tmp_path / "star", [account(1, "Rent")])
+    deliver = feed(figures.track_profit_loss, schemas.FACTS)
+    deliver(fact(1, "2024-01", 5))
+    shutil.rmtree(f"{warehouse.root.path}/_streams")
+    with pytest.raises(WarehouseError, match="is gone"):
+        deliver(fact(1, "2024-02", 5))
+
+
 def test_late_facts_raise_and_withdraw_spike_alerts(warehouse, feed, tmp_path):
     attach_star(warehouse, tmp_path / "star", [account(1, "Sales", "revenue"), account(2, "Rent")])
     deliver = feed(figures.watch_spikes, schemas.FACTS)

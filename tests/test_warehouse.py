@@ -44,6 +44,18 @@ def test_the_second_of_two_writers_fails(spark, warehouse):
     assert warehouse.table("numbers").count() == 1
 
 
+def test_the_latest_manifest_counts_whatever_else_its_folder_holds(warehouse):
+    change = warehouse.snapshot()
+    for number in range(1, 13):
+        change.marks["number"] = number
+        change.commit()
+    manifests = Path(warehouse.root.path) / "_manifests"
+    min(manifests.glob("*.json")).unlink()
+    (manifests / "notes.json").touch()
+    (manifests / "notes.txt").touch()
+    assert warehouse.snapshot().marks == {"number": 12}
+
+
 def test_an_update_rewrites_only_the_folders_that_it_touches(spark, warehouse, tmp_path):
     attach_star(warehouse, tmp_path / "star", [], [fact(1, "2022-01", 1, fact_key=9)])
     change = warehouse.snapshot()
