@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import spread
+from tallyhouse.frames import spread, with_columns_once
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch
 
@@ -91,17 +91,24 @@ def jaccard_pairs(
         tokens = ordered.selectExpr(f"id AS {side}_id", f"tokens.token AS {side}_tokens")
         pairs = lookup(pairs, tokens, f"{side}_id")
     shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
-    similarity = shared / (F.size("left_tokens") + F.size("right_tokens") - shared)
-    scored = pairs.select("left_id", "right_id", similarity.alias("similarity"))
+    similarity = "shared / (size(left_tokens) + size(right_tokens) - shared) AS similarity"
+    scored = with_columns_once(pairs, shared=shared).selectExpr("left_id", "right_id", similarity)
     return scored.where(F.col("similarity") >= threshold)
 
 
 def _rarest_first(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The sets with their tokens as (count, token), rarest first, and a 64-bit bitmap of them.
 
-    Two sets differ in at least as many tokens as their bitmaps do in bits.
+    Tokens become 64-bit hashes, which are quicker to sort and intersect than text. Two sets differ
+    in at least as many tokens as their bitmaps do in bits.
     """
-    members = spread(sets).select("id", "block", "is_left", F.explode("tokens").alias("token"))
+    # For a plain explode, Spark would compute the tokens twice more just to filter out empty sets.
+    members = (
+        spread(sets)
+        .withColumn("token", F.explode_outer("tokens"))
+        .dropna(subset="token")
+        .selectExpr("id", "xxhash64(block) AS block", "is_left", "xxhash64(token) AS token")
+    )
     counts = scratch.keep(members.groupBy("token").count())
     return (
         lookup(members, counts, "token")
