@@ -1,37 +1,76 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import is_small
+from tallyhouse.session import shuffle_partitions
 
-# A key is hot if it has this many rows and is among this many most frequent keys.
-MIN_HOT_ROWS = 1_000
-MAX_HOT_KEYS = 10_000
+# A key is hot if it has twice this many rows and is among this many most frequent keys.
+MIN_HOT_ROWS = 250
+MAX_HOT_KEYS = 2_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with at most one row per key: inner, left, semi or anti.
+    """Join ``rows`` to a ``table`` with few rows per key: inner, left, semi or anti.
 
-    A small table is broadcast. Of a larger one, only the entries for the hot keys are, so their
-    rows are joined where they lie. The other rows are shuffled; each of their keys has either few
-    rows or less than one in ``MAX_HOT_KEYS`` of all. Without hot keys, Spark skips that branch.
+    A small table is broadcast. Otherwise both sides are shuffled once, with the rows of each hot
+    key dealt over several lanes and its table entry copied to each lane.
+
+    Finding the hot keys costs one scan of the keys, which runs now. It is saved if the table has a
+    column with each key's number of rows, named by ``frequency``. Rows pick their lane by a hash of
+    the columns ``spread_by``, all by default, so a task that is run again deals them alike.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    frequent = rows.groupBy(keys).count().where(F.col("count") >= MIN_HOT_ROWS)
-    most_frequent = frequent.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    hot_keys = F.broadcast(most_frequent.select(keys))
-    hot_entries = F.broadcast(table.join(hot_keys, keys, "left_semi"))
-    hot = rows.join(hot_keys, keys, "left_semi").join(hot_entries, keys, how)
-    rest = rows.join(hot_keys, keys, "left_anti").join(table, keys, how)
-    return hot.unionByName(rest)
+    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    if frequency:
+        counts = table.select(digest.alias("digest"), F.col(frequency).alias("count"))
+    else:
+        counts = rows.groupBy(digest.alias("digest")).count()
+    lanes_of = _hot_lanes(counts)
+    if not lanes_of:
+        return rows.join(table, keys, how)
+
+    lanes = _lane_count(digest, lanes_of)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*(spread_by or ["*"])), lanes))
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def _hot_lanes(counts: DataFrame) -> dict[int, int]:
+    """The number of lanes for the digest of each hot key, the most frequent first.
+
+    The most frequent key may fill every partition, and the others get lanes of the same length.
+    """
+    frequent = counts.where(F.col("count") >= 2 * MIN_HOT_ROWS)
+    hot = frequent.orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS).collect()
+    if not hot:
+        return {}
+    per_lane = max(MIN_HOT_ROWS, hot[0]["count"] / (4 * shuffle_partitions(counts.sparkSession)))
+    return {digest: math.ceil(count / per_lane) for digest, count in hot if count > per_lane}
+
+
+def _lane_count(digest: Column, lanes_of: Mapping[int, int]) -> Column:
+    """A key's number of lanes. A literal map is searched in order, so it is cut into short ones."""
+    slots = [[] for _ in range(math.isqrt(4 * len(lanes_of)))]
+    for key, lanes in lanes_of.items():
+        slots[key % len(slots)].append(f"{key}L, {lanes}")
+    maps = ", ".join(f"map({', '.join(slot)})" for slot in slots)
+    slot = F.get(F.expr(f"array({maps})"), F.pmod(digest, len(slots)).cast("int"))
+    return F.coalesce(F.try_element_at(slot, digest), F.lit(1))
 
 
 def join_null_safe(

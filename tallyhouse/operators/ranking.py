@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 # Up to this rank Spark keeps only each group's leaders in every task, before any shuffle.
 LEADERS_PER_TASK = 1000
 # A full ranking is cut into at most 2 ** 15 ranges, which also bounds what it broadcasts.
@@ -65,8 +67,7 @@ def _with_range(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     The bounds are sort keys that are picked by their hashes. That is an even sample, and unlike the
     one that ``repartitionByRange`` draws it is the same whenever part of the plan is recomputed.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((4 * partitions).bit_length(), MAX_RANGE_BITS)
+    bits = min((4 * shuffle_partitions(rows.sparkSession)).bit_length(), MAX_RANGE_BITS)
     key = F.struct(*[column.alias(f"by_{place}") for place, column in enumerate(order)])
     keyed = rows.withColumn("_key", key)
     lot = F.xxhash64("_key")
