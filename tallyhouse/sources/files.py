@@ -56,14 +56,18 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str, drafts: Location) -> None:
-        """Create this file whole or not at all, by way of a draft in the folder ``drafts``."""
-        draft = drafts / uuid.uuid4().hex
-        stream = self._system.create(draft._path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, refusing to replace one."""
+        stream = self._system.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+
+    def publish_text(self, text: str, drafts: Location) -> None:
+        """Create this file whole or not at all, by way of a draft in the folder ``drafts``."""
+        draft = drafts / uuid.uuid4().hex
+        draft.write_bytes(text.encode())
         draft.move_to(self)
 
 

@@ -4,6 +4,9 @@ A written table outlives any executor, cuts the lineage of iterative jobs, can b
 column, and tells the optimizer its true size.
 """
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -15,14 +18,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    """The session's checkpoint folder.
+
+    Only a single-machine session may do without one. It gets a folder that ends with the program.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    own_folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
