@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import strip
+
+BASE_CURRENCY = "USD"
 AMOUNT = "decimal(20,2)"
 TOTAL = "decimal(38,2)"
 
@@ -42,6 +45,11 @@ def parse_unrounded(text: Column) -> Column:
     return F.when(is_number(text), text.try_cast("double"))
 
 
+def currency_code() -> Column:
+    """The row's ``currency`` without padding and in capitals. Empty means the base currency."""
+    return F.coalesce(F.nullif(F.upper(strip("currency")), F.lit("")), F.lit(BASE_CURRENCY))
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, with 0 for null."""
     return F.coalesce(value, F.lit(0))

@@ -10,7 +10,6 @@ from tallyhouse.frames import union_all
 from tallyhouse.functions import money
 from tallyhouse.jobs.run_log import LoadResult
 from tallyhouse.operators.dimensions import DESCRIPTION
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import Star
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -72,7 +71,7 @@ def document_totals(warehouse: Warehouse) -> DataFrame:
     """The status, facts, rejects, accounts and amount of each document that was offered."""
     state = warehouse.snapshot()
     star = Star(state.table)
-    facts = lookup(star.facts, star.source_names(), "source_key")
+    facts = star.looking_up(star.facts, star.source_names(), "source_key")
     outcomes = _outcomes(facts, state.rejects(), ["source_system", "delivery_id"])
     document = ["source_system", "doc_id"]
     return (

@@ -58,7 +58,7 @@ def with_period_keys(records: DataFrame) -> DataFrame:
 
 
 def resolve_keys(records: DataFrame, accounts: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the keys of each accepted record's account, source and days.
+    """Add the keys of the account, source and days to accepted records that have a ``slot``.
 
     ``accounts`` need only hold the records' own, which are far fewer than the whole dimension.
     """
@@ -66,8 +66,9 @@ def resolve_keys(records: DataFrame, accounts: DataFrame, sources: DataFrame) ->
         F.min("source_key").alias("source_key")
     )
     account_keys = accounts.select("account_id", "account_key")
-    keyed = lookup(lookup(records, source_keys, "source_system"), account_keys, "account_id")
-    return with_period_keys(keyed)
+    salting = {"spread_by": ["slot"], "counted_in": records}
+    sourced = lookup(records, source_keys, "source_system", **salting)
+    return with_period_keys(lookup(sourced, account_keys, "account_id", **salting))
 
 
 def latest_fact(*columns: str) -> Column:
@@ -99,14 +100,16 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 
 def compare_with_stored(versions: DataFrame, star: Star) -> DataFrame:
-    """Add each version's ``stored_fact_key``, its ``stored_amount`` and the ``action`` to take."""
+    """Add the key, year and amount of each version's stored fact, and the ``action`` to take."""
     entry = ("account_id", *ENTRY)
     incoming = with_period_keys(versions)
-    stored = lookup(star.facts, star.accounts.select("account_key", "account_id"), "account_key")
+    account_ids = star.accounts.select("account_key", "account_id")
+    stored = star.looking_up(star.facts, account_ids, "account_key")
     wanted = incoming.select(*entry)
     if is_small(wanted):
         stored = join_null_safe(stored, F.broadcast(wanted), entry, "left_semi")
-    latest = stored.groupBy(*entry).agg(latest_fact("fact_key", "amount", "currency").alias("old"))
+    details = latest_fact("fact_key", "year", "amount", "currency")
+    latest = stored.groupBy(*entry).agg(details.alias("old"))
 
     old = F.col("old")
     is_same = (old["amount"] == F.col("amount")) & (old["currency"] == F.col("currency"))
@@ -114,6 +117,7 @@ def compare_with_stored(versions: DataFrame, star: Star) -> DataFrame:
     return join_null_safe(incoming, latest, entry, "left").select(
         *versions.columns,
         old["fact_key"].alias("stored_fact_key"),
+        old["year"].alias("stored_year"),
         old["amount"].alias("stored_amount"),
         action.alias("action"),
     )

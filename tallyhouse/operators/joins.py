@@ -1,76 +1,114 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import is_small
+from tallyhouse.frames import estimated_bytes, is_small
 from tallyhouse.session import shuffle_partitions
 
-# A key is hot if it has twice this many rows and is among this many most frequent keys.
-MIN_HOT_ROWS = 250
-MAX_HOT_KEYS = 2_000
+# A key is hot if it has this many rows and is among this many most frequent keys.
+MIN_HOT_ROWS = 500
+MAX_HOT_KEYS = 4_000
+# A map is searched entry by entry, so the hot keys are kept in this many short ones.
+HOT_KEY_MAPS = 256
+# The bitmap of a ``sifted`` has at most this many 64-bit numbers, which is 8 MiB.
+MAX_BITMAP_WORDS = 1 << 20
+
+LANE = "_lane"
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    frequency: str | None = None,
-    spread_by: Sequence[str] | None = None,
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", **salting
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key: inner, left, semi or anti.
 
-    A small table is broadcast. Otherwise both sides are shuffled once, with the rows of each hot
-    key dealt over several lanes and its table entry copied to each lane.
-
-    Finding the hot keys costs one scan of the keys, which runs now. It is saved if the table has a
-    column with each key's number of rows, named by ``frequency``. Rows pick their lane by a hash of
-    the columns ``spread_by``, all by default, so a task that is run again deals them alike.
+    A small table is broadcast. A larger one goes through ``salted_join``, which takes ``salting``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, **salting).drop(LANE)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] | None = None,
+    counted_in: DataFrame | None = None,
+    frequency: str | None = None,
+) -> DataFrame:
+    """One shuffle of each side, in which the rows of a hot key are dealt over several lanes.
+
+    The table's entries for that key are copied to each lane. The result has the column ``LANE``,
+    which is 0 for any other key. A row picks its lane by a hash, so a task that runs again deals
+    alike. By default that covers all columns and the row's partition, which parts even equal rows.
+    Naming a unique column in ``spread_by`` instead lets later filters still reach the scan.
 
+    Finding the hot keys costs one scan of the keys of ``rows``, or of ``counted_in`` if that has
+    the same ones and is cheaper. It is saved if the table's column ``frequency`` holds each key's
+    number of rows. Only 64-bit hashes of the hot keys are sent to the tasks.
+    """
     digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     if frequency:
         counts = table.select(digest.alias("digest"), F.col(frequency).alias("count"))
     else:
-        counts = rows.groupBy(digest.alias("digest")).count()
-    lanes_of = _hot_lanes(counts)
-    if not lanes_of:
-        return rows.join(table, keys, how)
+        counted = rows if counted_in is None else counted_in
+        counts = counted.groupBy(digest.alias("digest")).count()
+    short_map = F.get(_hot_lanes(counts), F.pmod(digest, HOT_KEY_MAPS).cast("int"))
+    lanes = F.try_element_at(short_map, digest)
 
-    lanes = _lane_count(digest, lanes_of)
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(*(spread_by or ["*"])), lanes))
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    lot = F.hash(*spread_by) if spread_by else F.hash("*", F.spark_partition_id())
+    own_lane = F.coalesce(F.pmod(lot, lanes) + 1, F.lit(0))
+    every_lane = F.explode(F.coalesce(F.sequence(F.lit(1), LANE), F.array(F.lit(0))))
+    copied = table.withColumn(LANE, lanes).withColumn(LANE, every_lane)
+    return rows.withColumn(LANE, own_lane).join(copied, [*keys, LANE], how)
 
 
-def _hot_lanes(counts: DataFrame) -> dict[int, int]:
-    """The number of lanes for the digest of each hot key, the most frequent first.
+def _hot_lanes(counts: DataFrame) -> Column:
+    """A subquery for maps from the digests of the hot keys to their numbers of lanes.
 
-    The most frequent key may fill every partition, and the others get lanes of the same length.
+    The most frequent key may reach every partition, and the others get lanes of the same length.
+    """
+    most_lanes = 4 * shuffle_partitions(counts.sparkSession)
+    frequent = counts.where(F.col("count") >= MIN_HOT_ROWS)
+    return (
+        frequent.orderBy(F.desc("count"), "digest")
+        .limit(MAX_HOT_KEYS)
+        .groupBy("digest")
+        .agg(F.max("count").alias("count"))
+        .selectExpr(
+            "collect_list(struct(digest, count)) AS hot",
+            f"greatest(max(count) / {most_lanes}, {MIN_HOT_ROWS // 2}) AS per_lane",
+        )
+        .selectExpr(
+            f"""transform(sequence(0, {HOT_KEY_MAPS - 1}), slot -> transform_values(
+                    map_from_entries(filter(hot, key -> pmod(key.digest, {HOT_KEY_MAPS}) = slot)),
+                    (digest, count) -> int(ceil(count / per_lane))))"""
+        )
+        .scalar()
+    )
+
+
+def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys a stored table has, and some others, chosen without shuffling them.
+
+    Ahead of a join that few rows survive, this spares the shuffle most of the rest. The keys are
+    hashed into a bitmap of bounded size, which lets more rows through once it fills up.
     """
-    frequent = counts.where(F.col("count") >= 2 * MIN_HOT_ROWS)
-    hot = frequent.orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS).collect()
-    if not hot:
-        return {}
-    per_lane = max(MIN_HOT_ROWS, hot[0]["count"] / (4 * shuffle_partitions(counts.sparkSession)))
-    return {digest: math.ceil(count / per_lane) for digest, count in hot if count > per_lane}
-
-
-def _lane_count(digest: Column, lanes_of: Mapping[int, int]) -> Column:
-    """A key's number of lanes. A literal map is searched in order, so it is cut into short ones."""
-    slots = [[] for _ in range(math.isqrt(4 * len(lanes_of)))]
-    for key, lanes in lanes_of.items():
-        slots[key % len(slots)].append(f"{key}L, {lanes}")
-    maps = ", ".join(f"map({', '.join(slot)})" for slot in slots)
-    slot = F.get(F.expr(f"array({maps})"), F.pmod(digest, len(slots)).cast("int"))
-    return F.coalesce(F.try_element_at(slot, digest), F.lit(1))
+    known = table.select(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    words = min(max(estimated_bytes(known) // 8, 1024), MAX_BITMAP_WORDS)
+    digest = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(digest, 6), words).cast("int"), digest.bitwiseAND(63).cast("int")
+    marks = known.select(word.alias("word"), F.call_function("shiftleft", F.expr("1L"), bit))
+    blanks = rows.sparkSession.range(0, words, numPartitions=1).selectExpr("int(id) AS word", "0L AS bits")
+    merged = blanks.union(marks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = merged.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return rows.where(F.getbit(F.get(bitmap, word), bit) == 1)
 
 
 def join_null_safe(

@@ -9,7 +9,6 @@ from tallyhouse.functions import money
 from tallyhouse.functions.periods import month_number, month_number_label
 from tallyhouse.functions.text import strip
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import Star
 
 ACCOUNT_TYPES = ("revenue", "cogs", "expense", "other")
@@ -62,7 +61,7 @@ def orphan_facts(star: Star) -> DataFrame:
 
     facts = star.facts.select("fact_key", "amount", *FOREIGN_KEYS)
     for key, dimension in (("source_key", star.sources), ("account_key", star.accounts)):
-        facts = lookup(facts, dimension.select(key, known(key)), key, "left")
+        facts = star.looking_up(facts, dimension.select(key, known(key)), key, "left")
     for key in ("period_start_key", "period_end_key"):
         facts = facts.join(star.calendar(key, known(key)), key, "left")
 

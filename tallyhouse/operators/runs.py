@@ -71,7 +71,7 @@ def load_health(events: DataFrame) -> DataFrame:
     timed = runs.where(seconds.isNotNull()).select(*groups, "seconds", "run_id")
     ranked = rank_rows(timed, groups, [seconds, F.col("run_id")], "rank", is_small(timed))
     medians = (
-        lookup(ranked, timed.groupBy(groups).count(), groups)
+        lookup(ranked, timed.groupBy(groups).count(), groups, frequency="count")
         .where(F.abs(F.col("rank") * 2 - F.col("count") - 1) <= 1)
         .groupBy(groups)
         .agg(F.avg(seconds).cast("double").alias("median_seconds"))

@@ -80,12 +80,13 @@ def outlier_facts(facts: DataFrame, min_facts: int = 12, max_z_score: float = 3.
     is_judged = (F.count("*") >= min_facts) & (F.min(amount) < F.max(amount))
     histories = facts.groupBy("account_key").agg(
         is_judged.alias("is_judged"),
+        F.count("*").alias("fact_count"),
         F.avg(amount).alias("mean_amount"),
         F.stddev_samp(amount).alias("stddev_amount"),
     )
     statistics = materialize(histories.where("is_judged").drop("is_judged"), "account-statistics")
     return (
-        lookup(facts, statistics, "account_key")
+        lookup(facts, statistics, "account_key", spread_by=["fact_key"], frequency="fact_count")
         .withColumn("z_score", F.try_divide(amount - F.col("mean_amount"), "stddev_amount"))
         .where(F.abs("z_score") > max_z_score)
         .select("fact_key", "account_key", "amount", "mean_amount", "stddev_amount", "z_score")

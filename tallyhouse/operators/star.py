@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import built_once, is_small
 from tallyhouse.functions import money
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import LANE, lookup, salted_join
 from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.scratch import materialize
+
+# An account has about one fact a month, so totalling by any of these leaves nearly all facts.
+FINE_COLUMNS = {"month", "month_key", "year_month", "period_start_key"}
+SINGLE_FACT = ("amount", "1L AS fact_count", "amount AS min_amount", "amount AS max_amount")
 
 
 @built_once
@@ -64,7 +70,7 @@ class Star:
 
     def using(self, **tables: DataFrame) -> Star:
         """This star with other ``facts``, ``accounts``, ``dates`` or ``sources``."""
-        changed = Star(self.open_table)
+        changed = type(self)(self.open_table)
         vars(changed).update(vars(self) | tables)
         return changed
 
@@ -76,6 +82,17 @@ class Star:
         """Keep the facts of one year; None and 0 keep all."""
         return self.where(F.col("year") == year) if year else self
 
+    def in_quarters(self, *labels: str) -> Star:
+        """Keep the facts of quarters such as 2024-Q1. Their years let whole folders be skipped."""
+        years = [F.lit(label.partition("-")[0]).try_cast("int") for label in labels]
+        return self.where(F.col("year").isin(years) & F.col("year_quarter").isin(*labels))
+
+    def starting_between(self, first: date, last: date) -> Star:
+        """Keep the facts whose periods start within some days, both bounds included."""
+        keys = [day.year * 10000 + day.month * 100 + day.day for day in (first, last)]
+        in_years = F.col("year").between(first.year, last.year)
+        return self.where(in_years & F.col("period_start_key").between(*keys))
+
     def of_type(self, *account_types: str | None) -> Star:
         """Keep the accounts of some types; None and '' keep all."""
         if not any(account_types):
@@ -100,11 +117,17 @@ class Star:
 
     def fully_linked(self) -> Star:
         """Keep the facts whose source and both days exist, as the wide ledger does."""
-        facts = lookup(self.facts, self.sources.select("source_key"), "source_key", "left_semi")
+        facts = self.looking_up(self.facts, self.sources, "source_key", "left_semi")
         for key in ("period_start_key", "period_end_key"):
             facts = facts.join(self.calendar(key), key, "left_semi")
         return self.using(facts=facts)
 
+    def looking_up(
+        self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+    ) -> DataFrame:
+        """``lookup`` for rows that come from this star's facts, in which the hot keys are counted."""
+        return lookup(facts, dimension, key, how, spread_by=["fact_key"], counted_in=self.facts)
+
     def source_names(self) -> DataFrame:
         """Each ``source_key`` with its name as ``source_system``."""
         return self.sources.selectExpr("source_key", "source_name AS source_system")
@@ -114,8 +137,9 @@ class Star:
         accounts = self.accounts.select("account_key", *account_columns)
         start = (F.col("date").alias("period_start"), "month_name", "year_month")
         end = F.col("date").alias("period_end")
+        sourced = self.looking_up(self.facts, self.source_names(), "source_key")
         return (
-            lookup(lookup(self.facts, self.source_names(), "source_key"), accounts, "account_key")
+            self.looking_up(sourced, accounts, "account_key")
             .join(self.calendar("period_start_key", *start), "period_start_key")
             .join(self.calendar("period_end_key", end), "period_end_key")
         )
@@ -129,16 +153,18 @@ class Star:
 
         Each row stands for ``fact_count`` facts that add up to ``amount`` and range from
         ``min_amount`` to ``max_amount``; callers aggregate further. While the accounts are small
-        enough to broadcast, every fact is a row and none is shuffled. Beyond that, facts are first
-        totalled per account, so that the busiest account enters the join with one row per period.
+        enough to broadcast, every fact is a row and none is shuffled. Beyond that, facts are
+        shuffled once: totalled per account first where that shrinks them or is wanted anyway, and
+        otherwise one by one, with the busiest accounts split into lanes.
         """
         grain = [name for name in self.facts.columns if name in ("account_key", *columns)]
         accounts = self._accounts_with(columns)
         if is_small(accounts):
-            singles = self.facts.selectExpr(
-                *grain, "amount", "1L AS fact_count", "amount AS min_amount", "amount AS max_amount"
-            )
+            singles = self.facts.selectExpr(*grain, *SINGLE_FACT)
             return singles.join(F.broadcast(accounts), "account_key")
+        if FINE_COLUMNS.intersection(grain) and "account_key" not in columns:
+            singles = self.facts.selectExpr(*grain, *SINGLE_FACT, "fact_key")
+            return salted_join(singles, accounts, ["account_key"], spread_by=["fact_key"])
         per_account = self.facts.groupBy(grain).agg(
             F.sum("amount").alias("amount"),
             F.count("*").alias("fact_count"),
@@ -156,28 +182,50 @@ class Star:
     def summaries(self, *columns: str) -> DataFrame:
         """``totals`` with the exact ``account_count`` and the least and the greatest amount.
 
-        Totals per account only need counting. Given single facts, each task notes the accounts that
-        it saw as bits, 64 neighbouring keys to a number, which shuffles far less than listing them.
+        Totals per account only need counting. Facts that were shuffled by account are counted where
+        they lie, and only split accounts are listed. Otherwise each task notes the accounts that it
+        saw as bits, 64 neighbouring keys to a number, which shuffles far less than listing them.
         """
-        partials, account_count = self.booked(*columns), "count(*) AS account_count"
-        if is_small(self._accounts_with(columns)):
+        partials, account_count = self.booked(*columns), "count(*)"
+        if LANE in partials.columns:
+            lanes = partials.groupBy(*columns, "account_key", LANE).agg(*_merged_partials())
+            split = F.when(F.col(LANE) > 0, F.col("account_key")).alias("split_account")
+            seen = F.count("*").alias("seen")
+            partials = lanes.groupBy(*columns, split).agg(seen, *_merged_partials())
+            account_count = "sum(if(split_account IS NULL, seen, 1))"
+        elif is_small(self._accounts_with(columns)):
             seen = F.expr("bit_or(shiftleft(1L, int(account_key & 63))) AS seen")
             blocks = partials.groupBy(*columns, F.shiftright("account_key", 6))
             partials = blocks.agg(seen, *_merged_partials())
-            account_count = "sum(bit_count(seen)) AS account_count"
-        merged = partials.groupBy(*columns).agg(F.expr(account_count), *_merged_partials())
+            account_count = "sum(bit_count(seen))"
+        counted = F.expr(account_count).alias("account_count")
+        merged = partials.groupBy(*columns).agg(counted, *_merged_partials())
         return merged.withColumnRenamed("amount", "total_amount")
 
-    def in_order(self, summary: DataFrame, *order: Column | str) -> DataFrame:
-        """Sort an aggregate of the facts.
+    def totalled(self, *grains: Sequence[str]) -> list[Star]:
+        """Total the facts by several sets of columns in one scan, and store the result.
 
-        A distributed sort takes a sampling job and a shuffle. If even the facts are small, so is
-        their summary, and it is sorted where it is computed.
+        Each of the stars that come back answers ``booked`` and ``totals`` within its own columns.
         """
-        return (summary.coalesce(1) if is_small(self.facts) else summary).orderBy(*order)
+        columns = list(dict.fromkeys(name for grain in grains for name in grain))
+        groups = self.booked(*columns).groupingSets(grains, *columns)
+        stored = materialize(groups.agg(F.grouping_id().alias("grain"), *_merged_partials()), "totals")
+        absent = ["".join("01"[name not in grain] for name in columns) for grain in grains]
+        parts = [stored.where(F.col("grain") == int(bits, 2)) for bits in absent]
+        return [_Totalled(self.open_table).using(facts=part) for part in parts]
 
     def account_totals(self) -> DataFrame:
         """``total_amount`` and ``fact_count`` per account key of the facts, known or not."""
         return self.facts.groupBy("account_key").agg(
             money.total().alias("total_amount"), F.count("*").alias("fact_count")
         )
+
+
+class _Totalled(Star):
+    """A star whose facts are stored rows of ``booked``, which carry their accounts' columns."""
+
+    def of_type(self, *account_types: str | None) -> Star:
+        return self.where(F.col("account_type").isin(*account_types)) if any(account_types) else self
+
+    def booked(self, *columns: str) -> DataFrame:
+        return self.facts

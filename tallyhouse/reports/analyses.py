@@ -41,7 +41,7 @@ def signed_profit(star: Star, year_quarter: str) -> DataFrame:
     signed = F.when(F.col("account_type") == "revenue", amount).otherwise(-amount)
     has_facts = F.count("*") > 0
     return (
-        star.where(F.col("year_quarter") == year_quarter)
+        star.in_quarters(year_quarter)
         .booked("account_type")
         .agg(
             F.when(has_facts, money.or_zero(money.total_of("revenue"))).alias("revenue"),
@@ -61,7 +61,7 @@ def monthly_revenue(star: Star, year: int) -> DataFrame:
     """A year's revenue per calendar month, oldest first."""
     month = ("year_month", "month_name")
     totals = star.in_year(year).of_type("revenue").with_start_day(*month).totals(*month)
-    return star.in_order(totals.selectExpr(*month, "total_amount AS revenue"), "year_month")
+    return totals.selectExpr(*month, "total_amount AS revenue").orderBy("year_month")
 
 
 def monthly_margin(star: Star, year: int) -> DataFrame:
@@ -74,7 +74,7 @@ def monthly_margin(star: Star, year: int) -> DataFrame:
         F.col("net_profit").alias("profit"),
         "profit_margin_percent",
     )
-    return star.in_order(margins, "year_month")
+    return margins.orderBy("year_month")
 
 
 def quarterly_revenue_change(star: Star, year: int) -> DataFrame:
@@ -91,7 +91,7 @@ def quarterly_revenue_change(star: Star, year: int) -> DataFrame:
             F.lag("total_amount").over(by_quarter).alias("previous_quarter_revenue"),
         )
     )
-    return star.in_order(quarters.withColumn("percent_change", change), "year_quarter")
+    return quarters.withColumn("percent_change", change).orderBy("year_quarter")
 
 
 def _side_by_side(star: Star, group: str, period: str, first: object, second: object) -> DataFrame:
@@ -110,7 +110,8 @@ def _side_by_side(star: Star, group: str, period: str, first: object, second: ob
 def compare_quarters(star: Star, first: str, second: str) -> DataFrame:
     """Two quarters side by side for each account type."""
     before, after = money.or_zero("before"), money.or_zero("after")
-    return _side_by_side(star, "account_type", "year_quarter", first, second).select(
+    chosen = star.in_quarters(first, second)
+    return _side_by_side(chosen, "account_type", "year_quarter", first, second).select(
         "account_type",
         before.alias("q1_amount"),
         after.alias("q2_amount"),
@@ -165,7 +166,7 @@ def category_by_quarter(star: Star, year: int) -> DataFrame:
         .summaries(*groups)
         .select(*groups, "account_count", "total_amount", money.mean().alias("avg_transaction"))
     )
-    return star.in_order(quarters, "year_quarter", F.desc("total_amount"), "account_category")
+    return quarters.orderBy("year_quarter", F.desc("total_amount"), "account_category")
 
 
 def account_growth(star: Star, account_type: str = "revenue") -> DataFrame:

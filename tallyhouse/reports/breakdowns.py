@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all, with_columns_once
 from tallyhouse.functions import money, periods
-from tallyhouse.functions.text import strip
 from tallyhouse.operators.categories import CategoryRules, categorize
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import Star
@@ -52,7 +51,8 @@ def relative_period_totals(star: Star, as_of: date) -> DataFrame:
         return F.coalesce(*[F.when(asked == name, span[side]) for name, span in bounds.items()])
 
     return (
-        star.using(dates=days)
+        star.starting_between(min(first for first, _ in bounds.values()), as_of)
+        .using(dates=days)
         .with_start_day("ranges")
         .totals("ranges", "account_type")
         .withColumn("range_name", F.explode(F.split("ranges", ",")))
@@ -104,10 +104,9 @@ def drilldown(star: Star) -> DataFrame:
 
 def profit_loss_by_currency(star: Star) -> DataFrame:
     """Quarterly profit and loss per currency. Case and padding are ignored; empty means USD."""
-    currency = F.coalesce(F.nullif(F.upper(strip("currency")), F.lit("")), F.lit("USD"))
     lines = (
         views.income_lines(star, "year_quarter", "currency")
-        .groupBy("year_quarter", currency.alias("currency"))
+        .groupBy("year_quarter", money.currency_code().alias("currency"))
         .agg(*[F.sum(name).alias(name) for name in views.INCOME_LINES])
     )
     return views.with_profit(lines).drop("gross_profit")

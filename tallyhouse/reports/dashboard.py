@@ -1,5 +1,6 @@
 """Everything that a profit-and-loss dashboard shows, ready to display."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from tallyhouse.functions.text import shorten
 from tallyhouse.operators.ranking import largest_first, leaders
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import standard, views
+from tallyhouse.session import run_together
 
 TOP_ACCOUNTS = 5
 TOP_CATEGORIES = 6
@@ -75,17 +77,24 @@ def _top_accounts(star: Star) -> DataFrame:
 
 
 def latest_year(facts: DataFrame) -> int | None:
-    """The greatest year with facts. As a constant, it lets later scans skip all other years."""
+    """The greatest year with facts."""
     return facts.agg(F.max("year")).first()[0]
 
 
+def _months_and_accounts(star: Star) -> list[Star]:
+    """All that a page needs, from one scan: totals per type and month, and per account and year."""
+    return star.totalled(("account_type", *views.QUARTER, "month"), (*views.NAMED_ACCOUNT, "year"))
+
+
 def overview(star: Star) -> Overview:
     """The reports behind the overview page, with all their columns."""
-    year = latest_year(star.facts)
+    year, (months, accounts) = run_together(
+        star.facts.sparkSession, partial(latest_year, star.facts), partial(_months_and_accounts, star)
+    )
     return Overview(
-        standard.profit_loss_report(star, year),
-        standard.trend_report(star, year),
-        _top_accounts(star),
+        standard.profit_loss_report(months, year),
+        standard.trend_report(months, year),
+        _top_accounts(accounts),
     )
 
 
@@ -97,24 +106,25 @@ def recent_revenue(star: Star, year: int | None) -> DataFrame:
 
 def charts(star: Star) -> DataFrame:
     """One row per point and series of the profit, top-account and revenue charts."""
-    year = latest_year(star.booked("year"))
+    months, accounts = _months_and_accounts(star)
+    year = latest_year(months.facts)
     # This window sees one row per calendar quarter.
     newest_first = Window.orderBy(F.desc("year"), F.desc("quarter"))
     profit = (
-        views.profit_loss(star)
+        views.profit_loss(months)
         .withColumn("position", F.row_number().over(newest_first))
         .withColumnsRenamed(PROFIT_SERIES)
         .unpivot(["position", "year_quarter"], list(PROFIT_SERIES.values()), "series", "value")
         .select(F.lit("profit_loss"), "position", "series", "year_quarter", "value")
     )
-    top = _top_accounts(star.in_year(year)).select(
+    top = _top_accounts(accounts.in_year(year)).select(
         _top_list_name(),
         "rank_in_type_year",
         F.lit("amount"),
         shorten("account_name", ACCOUNT_LABEL_WIDTH),
         "total_amount",
     )
-    revenue = recent_revenue(star, year).select(
+    revenue = recent_revenue(months, year).select(
         F.lit("revenue_trend"), "position", F.lit("Revenue"), "year_month", "month_total"
     )
     columns = ("chart", "position", "series", "label", "value")

@@ -24,43 +24,43 @@ def zero_as_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: F.nullifzero(name) for name in columns})
 
 
-def _of_year(rows: DataFrame, year: int | None, column: str = "year") -> DataFrame:
-    return rows.where(F.col(column) == year) if year else rows
+def _of_year(rows: DataFrame, year: int | None) -> DataFrame:
+    return rows.where(F.col("year") == year) if year else rows
 
 
 def monthly_report(
     star: Star, year: int | None = None, account_type: str | None = None
 ) -> DataFrame:
     """Amounts and active accounts per month and account type, newest month first."""
-    chosen = star.of_type(account_type).using(dates=_of_year(star.dates, year))
+    chosen = star.in_year(year).of_type(account_type).using(dates=_of_year(star.dates, year))
     months = views.monthly_summary(chosen)
-    return presented(star.in_order(months, F.desc("year"), F.desc("month"), "account_type"))
+    return presented(months.orderBy(F.desc("year"), F.desc("month"), "account_type"))
 
 
 def category_report(star: Star, account_type: str | None = None) -> DataFrame:
     """Each category's amounts, accounts and facts per quarter, largest total first."""
     quarters = views.category_performance(star.of_type(account_type))
     ties = ("account_category", "account_type", "year_quarter")
-    return presented(star.in_order(quarters, F.desc("total_amount"), *ties))
+    return presented(quarters.orderBy(F.desc("total_amount"), *ties))
 
 
 def profit_loss_report(star: Star, year: int | None = None) -> DataFrame:
     """Revenue, costs, profit and margin per quarter, newest first."""
     quarters = views.profit_loss(star.in_year(year))
-    return presented(star.in_order(quarters, F.desc("year"), F.desc("quarter")))
+    return presented(quarters.orderBy(F.desc("year"), F.desc("quarter")))
 
 
 def yoy_report(star: Star, year: int | None = None) -> DataFrame:
     """Each category's growth over the year before: newest year first, then fastest growth."""
-    growth = _of_year(views.yoy_growth(star), year, "current_year")
+    growth = views.growth_in_year(star, year) if year else views.yoy_growth(star)
     order = (F.desc("current_year"), F.desc("growth_percent"), "account_category", "account_type")
-    return presented(star.in_order(growth, *order))
+    return presented(growth.orderBy(*order))
 
 
 def trend_report(star: Star, year: int | None = None, account_type: str | None = None) -> DataFrame:
     """Monthly totals and their change, newest first. January still compares with December."""
     months = _of_year(views.monthly_trend(star.of_type(account_type)), year)
-    return presented(star.in_order(months, F.desc("year"), F.desc("month"), "account_type"))
+    return presented(months.orderBy(F.desc("year"), F.desc("month"), "account_type"))
 
 
 def top_accounts(
@@ -78,7 +78,7 @@ def top_accounts(
     groups = ["account_type", *ranking.period]
     top = top_per_group(totals, groups, views.largest_account_first(), limit, ranking.rank)
     order = (F.desc("year"), F.desc("total_amount"), *groups, ranking.rank)
-    return presented(star.in_order(top, *order))
+    return presented(top.orderBy(*order))
 
 
 def ledger_report(star: Star) -> DataFrame:

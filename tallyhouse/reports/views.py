@@ -10,6 +10,7 @@ from tallyhouse.functions import money
 from tallyhouse.functions.periods import month_label
 from tallyhouse.operators.ranking import largest_first, rank_rows
 from tallyhouse.operators.star import Star
+from tallyhouse.sources.scratch import materialize
 
 QUARTER = ("year", "quarter", "year_quarter")
 MONTH = ("year", "quarter", "month", "year_month", "year_quarter", "month_name")
@@ -90,9 +91,11 @@ def profit_loss(star: Star) -> DataFrame:
     return with_profit(income_lines(star, *QUARTER)).drop("fact_count")
 
 
-def yoy_growth(star: Star) -> DataFrame:
-    """Each category's yearly total against exactly the year before, from the second year on."""
-    totals = star.categorized().totals("account_category", "account_type", "year")
+def _category_years(star: Star) -> DataFrame:
+    return star.categorized().totals("account_category", "account_type", "year")
+
+
+def _against_year_before(totals: DataFrame) -> DataFrame:
     by_year = Window.partitionBy("account_category", "account_type").orderBy("year")
     follows_on = F.lag("year").over(by_year) == F.col("year") - 1
     compared = totals.select(
@@ -101,14 +104,26 @@ def yoy_growth(star: Star) -> DataFrame:
         F.col("year").alias("current_year"),
         F.col("total_amount").alias("current_amount"),
         F.when(follows_on, F.lag("total_amount").over(by_year)).alias("previous_amount"),
-    )
+    ).selectExpr("*", "current_amount - coalesce(previous_amount, 0) AS absolute_growth")
+    return compared.withColumn("growth_percent", money.percent("absolute_growth", "previous_amount"))
+
+
+def yoy_growth(star: Star) -> DataFrame:
+    """Each category's yearly total against exactly the year before, from the second year on."""
+    totals = _category_years(star)
     # Because it mentions the total, the subquery shares the aggregation instead of scanning again.
     first_year = totals.agg(F.min(F.when(F.isnotnull("total_amount"), F.col("year")))).scalar()
-    return (
-        compared.where(F.col("current_year") > first_year)
-        .selectExpr("*", "current_amount - coalesce(previous_amount, 0) AS absolute_growth")
-        .withColumn("growth_percent", money.percent("absolute_growth", "previous_amount"))
-    )
+    return _against_year_before(totals).where(F.col("current_year") > first_year)
+
+
+def growth_in_year(star: Star, year: int) -> DataFrame:
+    """One year of ``yoy_growth``. Facts before the previous year are read only if that has none."""
+    two_years = _category_years(star.where(F.col("year").between(year - 1, year)))
+    totals = materialize(two_years, "category-years")
+    earlier = [totals.where(F.col("year") < year), _category_years(star.where(F.col("year") < year))]
+    is_first_year = all(some.isEmpty() for some in earlier)
+    growth = _against_year_before(totals).where(F.col("current_year") == year)
+    return growth.limit(0) if is_first_year else growth
 
 
 def monthly_trend(star: Star) -> DataFrame:

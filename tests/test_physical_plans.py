@@ -6,8 +6,11 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.jobs import lifecycle
-from tallyhouse.plans import analyses, extraction, records, reports, upkeep
+from tallyhouse.operators.star import Star
+from tallyhouse.plans import analyses, breakdowns, extraction, quality, records, reports, upkeep
 from tallyhouse.reports import standard
+from tallyhouse.session import using_settings
+from tallyhouse.sources.scratch import Scratch
 from tests.support import account, fact, frame, keyed
 
 
@@ -30,8 +33,10 @@ def data_dir(data_root):
 )
 def test_extraction_parses_each_document_once_in_the_jvm(spark, data_dir, explained, plan):
     text = explained(plan(spark, data_dir))
-    assert text.count("parseJson") == 1
-    assert not re.search("Python|Join|hashpartitioning", text)
+    assert len(re.findall(r"parseJson\(concat\(\[, (regexp_replace\()?body", text)) == 1
+    (sent_to_python,) = re.findall(r"Arguments: \[pieces\((.*)", text)
+    assert sent_to_python.startswith("CASE WHEN isnull(document")
+    assert not re.search("Join|hashpartitioning", text)
 
 
 def test_cleaning_parses_each_value_once_in_the_jvm(spark, data_dir, explained):
@@ -82,3 +87,72 @@ def test_subqueries_share_the_scan_of_the_facts(spark, data_dir, explained, plan
     rows = plan(spark, data_dir)
     rows.collect()
     assert re.search(r"ShuffleQueryStage \(\d+\).*\n.*ReusedExchange", explained(rows))
+
+
+@pytest.fixture
+def executed(spark, monkeypatch):
+    """Runs a plan with too many accounts to broadcast, and gives the operators of all its jobs."""
+    keep, lines = Scratch.keep, []
+
+    def run(rows):
+        rows.collect()
+        text = rows._jdf.queryExecution().executedPlan().toString()
+        skipped_below = None
+        for line in text.splitlines():
+            depth = re.search(r"[\w*=]", line).start()
+            if skipped_below is None or depth < skipped_below:
+                skipped_below = depth if "== Initial Plan ==" in line else None
+                lines.append(line[depth:])
+        return lines
+
+    monkeypatch.setattr(Scratch, "keep", lambda self, rows: run(rows) and keep(self, rows))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "1500",
+        "spark.sql.maxMetadataStringLength": "2000",
+    }
+    with using_settings(spark, settings):
+        yield run
+
+
+def fact_scans(operators):
+    return [line for line in operators if "FileScan" in line and "fact_financials" in line]
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        reports.wide_ledger,
+        reports.trend_report,
+        reports.monthly_report,
+        reports.dashboard_overview,
+        reports.dashboard_charts,
+        quality.orphan_facts,
+        breakdowns.approx_amount_quantiles,
+    ],
+)
+def test_facts_are_read_once_and_their_hot_keys_once(spark, data_root, executed, plan):
+    scans = fact_scans(executed(plan(spark, str(data_root / "sf0.01"))))
+    assert sorted(scan.endswith("struct<account_key:bigint>") for scan in scans) == [False, True]
+
+
+@pytest.mark.parametrize("plan", [reports.trend_report, reports.monthly_report])
+def test_monthly_reports_shuffle_the_facts_once(spark, data_root, executed, plan):
+    operators = executed(plan(spark, str(data_root / "sf0.01")))
+    by_account = [line for line in operators if re.match(r"Exchange hash.*account_key#", line)]
+    assert len(by_account) == 2
+    assert all("_lane#" in exchange for exchange in by_account)
+
+
+@pytest.mark.parametrize(
+    ("report", "pushed"),
+    [
+        (breakdowns.relative_period_totals, "GreaterThanOrEqual(year,2024)"),
+        (analyses.signed_profit, "EqualTo(year,2024)"),
+        (analyses.compare_quarters, "EqualTo(year,2024)"),
+        (lambda *given: standard.monthly_report(Star.read(*given), 2023), "EqualTo(year,2023)"),
+        (lambda *given: standard.yoy_report(Star.read(*given), 2023), "ThanOrEqual(year,2022)"),
+    ],
+)
+def test_periods_reach_the_scan_of_the_facts(spark, data_dir, executed, report, pushed):
+    (scan,) = fact_scans(executed(report(spark, data_dir)))
+    assert pushed in scan
