@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from tallyhouse.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# The model knows the most frequent terms only, so its size doesn't grow with the accounts.
-VOCABULARY_SIZE = 2**16
+# Every term is hashed to one of this many features, so none is dropped and the model's size is fixed.
+FEATURES = 2**15
 ITERATIONS = 20
 REGULARIZATION = 1e-4
 
@@ -50,14 +50,12 @@ class CategoryModel:
         self._stages = stages
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> CategoryModel:
-        """Train on accounts with a ``label``."""
+    def fit(cls, labelled: DataFrame, features: int = FEATURES) -> CategoryModel:
+        """Train on all accounts with a ``label``. With more ``features``, fewer terms share one."""
         stages = [
             # The spare class that 'keep' adds lets the regression run on a single label too.
             StringIndexer(inputCol="label", outputCol="class", handleInvalid="keep"),
-            CountVectorizer(
-                inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-            ),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
             LogisticRegression(
                 labelCol="class",
                 family="multinomial",

@@ -4,7 +4,8 @@
 2. Words that occur across account types or categories say where, not what: branch labels, "North",
    "(old)". What remains of a name is its wording.
 3. A branch picks one wording for each thing. So two wordings under one heading are synonyms if many
-   branches use either but none uses both, such as "Raw Materials" and "Materials Bought".
+   branches use either but none uses both, such as "Raw Materials" and "Materials Bought". Synonyms
+   of synonyms are one cluster.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import is_small
 from tallyhouse.functions import money
 from tallyhouse.functions.text import words
+from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.hierarchy import parent_links
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import largest_first, rank_rows
 from tallyhouse.operators.similarity import deletions
 from tallyhouse.operators.star import Star
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, materialize
 
 # A word is misspelt if it is this long and one this many times as frequent is nearly the same.
 MIN_TYPO_LENGTH = 4
@@ -30,13 +32,15 @@ MIN_CATEGORY_SHARE = 0.4
 MIN_INHERITED_SHARE = 0.3
 # Two wordings only count as avoiding each other if by chance they would share this many branches.
 MIN_EXPECTED_BRANCHES = 2.5
-# Wordings of similar popularity form a band, in which each is one bit of a number.
-BAND_WIDTH = 62
 
 
 def cluster_accounts(star: Star) -> DataFrame:
     """Each account's cluster, with the cluster's usual name, its size and its total amount."""
-    scratch = Scratch(star.accounts.sparkSession, "meanings")
+    with Scratch(star.accounts.sparkSession, "wordings") as scratch:
+        return materialize(_clusters(star, scratch), "meanings")
+
+
+def _clusters(star: Star, scratch: Scratch) -> DataFrame:
     worded = scratch.keep(_wordings(star.accounts, scratch))
     headings = _headings(worded, parent_links(star.accounts))
     synonyms = scratch.keep(_synonyms(worded, scratch.keep(headings), scratch))
@@ -150,44 +154,56 @@ def _headings(worded: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _synonyms(worded: DataFrame, headings: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``synonym`` of each ``wording`` that has a more popular one.
+    """For each ``wording`` of a group of synonyms but one, that one as its ``synonym``.
 
-    A branch's wordings become a bit mask. OR-ing the masks of all branches that use a wording shows
-    everything it was ever seen with, so no pairs of accounts or wordings are listed.
+    A wording chooses the most popular one of its heading that it is never seen with. It is linked
+    to its choice if it isn't seen with the choice's own choice either, or is that choice itself.
     """
     usage = worded.select("wording", "branch").dropna().distinct()
     branches = usage.agg(F.count_distinct("branch")).scalar()
     popular = usage.groupBy("wording").count().where(F.col("count") > MIN_EXPECTED_BRANCHES)
-    siblings = popular.join(headings, "wording")
     order = largest_first("count", "wording")
-    ranked = rank_rows(siblings, ["heading"], order, "rank", is_small(worded))
-    seats = scratch.keep(
-        ranked.selectExpr(
-            "wording",
-            "count",
-            f"struct(heading, (rank - 1) div {BAND_WIDTH} AS number) AS band",
-            f"shiftleft(1L, int((rank - 1) % {BAND_WIDTH})) AS bit",
-        )
+    ranked = rank_rows(popular.join(headings, "wording"), ["heading"], order, "rank", is_small(worded))
+    seats = scratch.keep(ranked.selectExpr("wording", "count", "heading", "rank - 1 AS seat"))
+    choosers = scratch.keep(_with_choices(lookup(usage, seats, "wording", frequency="count")))
+
+    chosen = choosers.selectExpr(
+        "heading", "seat AS choice", "wording AS other", "count AS other_count", "choice AS third"
+    )
+    meets_third = "getbit(coalesce(try_element_at(seen, third div 64), 0), int(third % 64)) = 1"
+    links = (
+        lookup(choosers, chosen, ["heading", "choice"], spread_by=["wording"])
+        .where(f"third = seat OR NOT {meets_third}")
+        .where(F.col("count") * F.col("other_count") >= branches * MIN_EXPECTED_BRANCHES)
+        .selectExpr("greatest(wording, other) AS high", "least(wording, other) AS low")
     )
+    return connected_components(links, scratch).toDF("wording", "synonym")
 
-    seated = lookup(usage, seats, "wording")
-    masks = seated.groupBy("band", "branch").agg(F.bit_or("bit").alias("mask"))
-    # The lowest bit that is not set is the most popular wording never seen with this one.
-    choices = (
-        seated.join(masks, ["band", "branch"])
-        .groupBy("wording", "count", "band", "bit")
-        .agg(F.bit_or("mask").alias("seen"))
-        .withColumn("couple", F.expr("bit | (~seen & (seen + 1))"))
+
+def _with_choices(seated: DataFrame) -> DataFrame:
+    """Each wording with the seats that it was ``seen`` with, and the first other as its ``choice``.
+
+    Seats are bits, 64 to a number and as many numbers as a heading needs. OR-ing those of all
+    branches that use a wording shows all it was ever seen with, so no pairs of wordings are listed.
+    """
+    masks = seated.groupBy("heading", "branch", F.expr("seat div 64 AS number")).agg(
+        F.expr("bit_or(shiftleft(1L, int(seat % 64))) AS mask")
     )
-    expected = F.min("count") * F.max("count")
+    wording = ["wording", "count", "heading", "seat"]
+    seen = F.sort_array(F.collect_list(F.struct("number", "mask")))
     return (
-        choices.groupBy("band", "couple")
+        seated.join(masks, ["heading", "branch"])
+        .groupBy(*wording, "number")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy(wording)
         .agg(
-            F.max_by("wording", "bit").alias("wording"),
-            F.min_by("wording", "bit").alias("synonym"),
-            expected.alias("expected"),
+            F.map_from_entries(seen).alias("seen"),
+            F.size(F.filter(seen, lambda one, n: (one.number == n) & (one.mask == -1))).alias("full"),
+        )
+        .withColumn("mask", F.expr("coalesce(try_element_at(seen, bigint(full)), 0)"))
+        .selectExpr(
+            *wording,
+            "seen",
+            "64L * full + filter(sequence(0, 63), bit -> getbit(mask, bit) = 0)[0] AS choice",
         )
-        .where(F.col("wording") != F.col("synonym"))
-        .where(F.col("expected") >= branches * MIN_EXPECTED_BRANCHES)
-        .select("wording", "synonym")
     )

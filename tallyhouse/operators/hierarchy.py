@@ -7,7 +7,7 @@ from tallyhouse.functions import money
 from tallyhouse.operators import graphs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import Star
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, materialize
 
 PATH_SEPARATOR = " > "
 
@@ -45,20 +45,19 @@ def _forest(accounts: DataFrame, scratch: Scratch) -> DataFrame:
 
 def account_hierarchy(accounts: DataFrame) -> DataFrame:
     """Each account's parent, root, depth and path of names, at any depth, with loops flagged."""
-    scratch = Scratch(accounts.sparkSession, "hierarchy")
-    return graphs.root_paths(_forest(accounts, scratch), PATH_SEPARATOR, scratch).selectExpr(
-        "node AS account_key",
-        "parent AS parent_key",
-        "root AS root_key",
-        "depth",
-        "path",
-        "in_loop",
-    )
+    keys = ("node AS account_key", "parent AS parent_key", "root AS root_key")
+    with Scratch(accounts.sparkSession, "hierarchy-passes") as scratch:
+        paths = graphs.root_paths(_forest(accounts, scratch), PATH_SEPARATOR, scratch)
+        return materialize(paths.selectExpr(*keys, "depth", "path", "in_loop"), "hierarchy")
 
 
 def hierarchy_rollup(star: Star) -> DataFrame:
     """Each account's yearly total, by itself and together with all its sub-accounts."""
-    scratch = Scratch(star.accounts.sparkSession, "rollup")
+    with Scratch(star.accounts.sparkSession, "rollup-passes") as scratch:
+        return materialize(_rollup(star, scratch), "rollup")
+
+
+def _rollup(star: Star, scratch: Scratch) -> DataFrame:
     links = _forest(star.accounts, scratch).select("node", "parent").dropna()
     own = scratch.keep(star.totals("account_key", "year").withColumnRenamed("account_key", "node"))
     subtrees = graphs.subtree_sums(own, links, ["year"], ["total_amount", "fact_count"], scratch)

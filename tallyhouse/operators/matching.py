@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.similarity import jaccard_pairs, one_edit_edges
 from tallyhouse.operators.star import Star
 from tallyhouse.sources import column_reports, period_statements
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, materialize
 
 
 def name_groups(star: Star) -> DataFrame:
@@ -19,7 +19,11 @@ def name_groups(star: Star) -> DataFrame:
     Accounts of one type are linked if their letters and digits are equal or one edit apart, and a
     group is everything that links connect. Equal names are collapsed before any comparison.
     """
-    scratch = Scratch(star.accounts.sparkSession, "name-groups")
+    with Scratch(star.accounts.sparkSession, "spellings") as scratch:
+        return materialize(_name_groups(star, scratch), "name-groups")
+
+
+def _name_groups(star: Star, scratch: Scratch) -> DataFrame:
     spelled = star.accounts.select(
         "account_key",
         "account_name",
@@ -55,7 +59,11 @@ def match_names(accounts: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Similarity is the share of trigrams that two names have in common. No pair is missed.
     """
-    scratch = Scratch(accounts.sparkSession, "name-matches")
+    with Scratch(accounts.sparkSession, "spellings") as scratch:
+        return materialize(_matching_names(accounts, threshold, scratch), "name-matches")
+
+
+def _matching_names(accounts: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     source = F.col("source_system")
     spelled = accounts.where(
         source.isin(column_reports.SOURCE_SYSTEM, period_statements.SOURCE_SYSTEM)

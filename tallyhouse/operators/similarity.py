@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import spread, with_columns_once
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.sources.scratch import Scratch
 
 # A token that occurs in more sets than this is too common to be a signature by itself.
@@ -56,11 +56,7 @@ def jaccard_pairs(
     first few. Where even that token is common, it only counts together with the next shared one.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
-    ordered = scratch.keep(_rarest_first(sets, scratch))
-    # The smaller set of a pair shares at least 2t / (1 + t) of its tokens, the larger at least t.
-    smaller = _signatures(ordered, 2 * ratio / (1 + ratio), common_token_sets)
-    larger = _signatures(ordered, ratio, common_token_sets)
-
+    ordered = scratch.keep(rarest_first(sets, scratch))
     small, large = F.col("small"), F.col("large")
     sizes = small["size"] + large["size"]
     differing = F.bit_count(small["bitmap"].bitwiseXOR(large["bitmap"]))
@@ -73,11 +69,7 @@ def jaccard_pairs(
         )
     )
     candidates = (
-        smaller.withColumnRenamed("set", "small")
-        .join(
-            larger.selectExpr("signature", "NOT is_left AS is_left", "set AS large"),
-            ["signature", "is_left"],
-        )
+        signature_meetings(ordered, ratio, common_token_sets)
         .where(may_match)
         .selectExpr(
             "if(is_left, small.id, large.id) AS left_id",
@@ -86,17 +78,33 @@ def jaccard_pairs(
         .distinct()
     )
 
-    pairs = scratch.keep(candidates)
+    pairs = stored = scratch.keep(candidates)
     for side in ("left", "right"):
         tokens = ordered.selectExpr(f"id AS {side}_id", f"tokens.token AS {side}_tokens")
-        pairs = lookup(pairs, tokens, f"{side}_id")
+        pairs = lookup(pairs, tokens, f"{side}_id", spread_by=stored.columns, counted_in=stored)
     shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
     similarity = "shared / (size(left_tokens) + size(right_tokens) - shared) AS similarity"
     scored = with_columns_once(pairs, shared=shared).selectExpr("left_id", "right_id", similarity)
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _rarest_first(sets: DataFrame, scratch: Scratch) -> DataFrame:
+def signature_meetings(ordered: DataFrame, ratio: Fraction, common_token_sets: int) -> DataFrame:
+    """A ``small`` and a ``large`` set of different sides, for each signature that they share.
+
+    A frequent signature is few bytes but much work, which adaptive execution can't see. So its
+    smaller sets are dealt over lanes, each of which meets all the larger ones.
+    """
+    # The smaller set of a pair shares at least 2t / (1 + t) of its tokens, the larger at least t.
+    smaller = _signatures(ordered, 2 * ratio / (1 + ratio), common_token_sets)
+    larger = _signatures(ordered, ratio, common_token_sets)
+    return salted_join(
+        smaller.withColumnRenamed("set", "small"),
+        larger.selectExpr("signature", "NOT is_left AS is_left", "set AS large"),
+        ["signature", "is_left"],
+    )
+
+
+def rarest_first(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The sets with their tokens as (count, token), rarest first, and a 64-bit bitmap of them.
 
     Tokens become 64-bit hashes, which are quicker to sort and intersect than text. Two sets differ
@@ -111,7 +119,7 @@ def _rarest_first(sets: DataFrame, scratch: Scratch) -> DataFrame:
     )
     counts = scratch.keep(members.groupBy("token").count())
     return (
-        lookup(members, counts, "token")
+        lookup(members, counts, "token", frequency="count")
         .groupBy("id", "block", "is_left")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "token"))).alias("tokens"),

@@ -98,32 +98,59 @@ def test_a_straight_trend_with_a_gap_has_no_margin(spark):
     assert (row.slope, row.forecast, row.margin) == pytest.approx((1e9, 1.08e11, 0), abs=0.01)
 
 
-def test_clusters_join_branches_typos_and_synonyms(spark):
-    things = [
-        ("revenue", None, ["Web Takings"]),
-        ("cogs", None, ["Goods"]),
-        ("cogs", "Goods", ["Packaging"]),
-        ("cogs", "Goods", ["Raw Materials", "Supplies Bought"]),
-        ("expense", None, ["Premises"]),
-        ("expense", "Premises", ["Electricity", "Power Bills"]),
-        ("expense", "Premises", ["Cleaning Crew", "Caretaking"]),
-        ("expense", None, ["Wages"]),
-    ]
+def test_a_rare_telling_word_counts_among_very_many_terms(spark):
+    labels = "array_join(transform(sequence(1, 40), n -> 'site' || (id div 4 * 40 + n)), ' ')"
+    accounts = spark.range(7000).selectExpr(
+        f"if(id < 3, 'zeppelin hire', {labels}) AS account_name",
+        "'expense' AS account_type",
+        "string(NULL) AS parent_account_name",
+        "if(id < 3 OR id % 4 = 0, 'Travel', 'Office') AS label",
+    )
+    model = category_model.CategoryModel.fit(accounts)
+    new = frame(spark, schemas.ACCOUNTS, [account(1, "Zeppelin hire"), account(2, "")])
+    assert values(model.predict(new), "predicted_category") == [("Travel",), ("Office",)]
+
+
+def branch_accounts(things, branches):
+    """Each branch's account for each (type, heading, wordings), and the lowest key of its thing."""
     generator = random.Random(9)
-    accounts, truth = [account(0, "?!")], {0: "nameless"}
-    for branch in range(30):
+    accounts, lowest = [account(0, "?!")], {0: 0}
+    for branch in range(branches):
         for number, (kind, heading, wordings) in enumerate(things):
             wording = "Packeging" if (branch, number) == (3, 2) else generator.choice(wordings)
             key, label = len(accounts), f"(site{branch}x{branch})"
             parent = heading and f"{heading} {label}"
             accounts.append(account(key, f"{wording} {label}", kind, heading, parent))
-            truth[key] = number
+            lowest[key] = number + 1
+    return accounts, lowest
+
 
+THINGS = [
+    ("revenue", None, ["Web Takings"]),
+    ("cogs", None, ["Goods"]),
+    ("cogs", "Goods", ["Packaging"]),
+    ("cogs", "Goods", ["Raw Materials", "Supplies Bought"]),
+    ("expense", None, ["Premises"]),
+    ("expense", "Premises", ["Electricity", "Power Bills"]),
+    ("expense", "Premises", ["Cleaning Crew", "Caretaking"]),
+    ("expense", None, ["Wages"]),
+]
+
+
+def test_clusters_join_branches_typos_and_synonyms(spark):
+    accounts, lowest = branch_accounts(THINGS, 30)
     found = meanings.cluster_accounts(star(spark, accounts, [fact(3, "2024-01", 5)]))
-    clusters = dict(values(found, "account_key", "cluster_key"))
-    lowest = {thing: min(key for key in truth if truth[key] == thing) for thing in truth.values()}
-    assert clusters == {key: lowest[thing] for key, thing in truth.items()}
+    assert dict(values(found, "account_key", "cluster_key")) == lowest
     packaging = found.where("cluster_key = 3")
     assert set(values(packaging, "cluster_name", "cluster_size", "cluster_amount")) == {
         ("packaging", 30, 5)
     }
+
+
+def test_three_synonyms_merge_under_a_heading_with_two_hundred_wordings(spark):
+    things = [*THINGS, ("expense", "Premises", ["Heating", "Warmth", "Boiler Fuel"])]
+    things += [("expense", "Premises", [f"thing{number}"]) for number in range(200)]
+    things += [("cogs", "Goods", [f"ware{number}"]) for number in range(30)]
+    accounts, lowest = branch_accounts(things, 45)
+    found = meanings.cluster_accounts(star(spark, accounts))
+    assert dict(values(found, "account_key", "cluster_key")) == lowest

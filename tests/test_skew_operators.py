@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins, ranking
+from tallyhouse.operators import joins, ranking, similarity
 from tallyhouse.session import using_settings
-from tests.support import frame, values
+from tallyhouse.sources.scratch import Scratch
+from tests.support import account, fact, frame, star, values
 
 SCORES = {"team": "string", "score": "bigint", "name": "string"}
 
@@ -33,10 +35,41 @@ def test_lookup_equals_a_plain_join(spark, any_size, how):
     assert Counter(values(found)) == Counter(values(rows.join(table, "k", how)))
 
 
-def test_lookup_spreads_a_key_that_holds_most_rows(spark, large_tables, fixed_partitions):
-    rows = spark.range(0, 80_000, numPartitions=8).selectExpr("if(id % 4 = 0, id, 7) AS k")
-    joined = joins.lookup(rows, spark.range(80_000).selectExpr("id AS k"), "k")
-    assert largest_partition(joined) <= 10_000
+@pytest.mark.parametrize("spread_by", [None, ["id"]])
+def test_lookup_spreads_a_key_that_holds_most_rows(spark, large_tables, fixed_partitions, spread_by):
+    numbers = spark.range(0, 80_000, numPartitions=80)
+    rows = numbers.selectExpr("if(id % 4 = 0, id, 7) AS k", *(spread_by or []))
+    joined = joins.lookup(rows, numbers.selectExpr("id AS k"), "k", spread_by=spread_by)
+    assert largest_partition(joined) <= 2 * 80_000 / 8
+
+
+def test_sifting_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 7) AS k")
+    with Scratch(spark, "test") as scratch:
+        table = scratch.keep(rows.where("k IS NULL OR k % 100 = 0").selectExpr("int(k) AS k"))
+        kept = set(values(joins.sifted(rows, table, ["k"])))
+        assert kept >= set(values(table))
+    assert len(kept) < 1500
+
+
+def test_a_hot_account_is_split_by_month_grain_and_still_counts_once(
+    spark, large_tables, fixed_partitions
+):
+    accounts = [account(key, f"A{key}") for key in range(50)]
+    facts = [fact(0 if n % 5 else n // 5 % 50, "2024-01", 1) for n in range(10_000)]
+    skewed = star(spark, accounts, facts)
+    assert largest_partition(skewed.booked("month")) <= 2 * 10_000 / 8
+    assert values(skewed.summaries("month"), "account_count", "fact_count") == [(50, 10_000)]
+
+
+def test_the_pairs_of_one_signature_are_shared_between_tasks(spark, large_tables, fixed_partitions):
+    sets = spark.range(4100).selectExpr("id", "0 AS block", "id < 100 AS is_left", "array('t') AS tokens")
+    with Scratch(spark, "test") as scratch:
+        ordered = scratch.keep(similarity.rarest_first(sets, scratch))
+        meetings = similarity.signature_meetings(ordered, Fraction(4, 5), 200).where("NOT is_left")
+        per_task = values(meetings.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 4000 * 100
+    assert max(per_task) <= (4000 * 100 / 3,)
 
 
 @pytest.fixture(scope="module")
