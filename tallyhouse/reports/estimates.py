@@ -14,6 +14,10 @@ SKETCH_BITS = 14
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one in this many of its group's facts.
 QUANTILE_ACCURACY = 2000
+QUANTILE_GROUP = ["account_category", "account_type", "year"]
+# Below this size, different amounts are different doubles.
+EXACT_AS_DOUBLE = 1e13
+RANK_STEPS = 500
 
 
 def active_accounts(star: Star) -> DataFrame:
@@ -39,23 +43,37 @@ def active_accounts(star: Star) -> DataFrame:
 
 
 def amount_quantiles(star: Star) -> DataFrame:
-    """Estimated typical and extreme amounts per category, account type and year."""
-    groups = ["account_category", "account_type"]
-    accounts = star.categorized().accounts.select("account_key", *groups)
-    amount = F.col("amount")
-    quantiles = F.percentile_approx(amount.cast("double"), [*QUANTILES.values()], QUANTILE_ACCURACY)
-
-    def as_amount(estimate: Column) -> Column:
-        # The sketch holds doubles, which can't give back every digit of an extreme amount.
-        least, greatest = F.min(amount), F.max(amount)
-        exact = F.when(estimate <= least, least).when(estimate >= greatest, greatest)
-        return exact.otherwise(estimate.cast(AMOUNT))
+    """Estimated typical and extreme amounts per category, account type and year.
 
-    return (
-        lookup(star.facts, accounts, "account_key")
-        .groupBy(*groups, "year")
-        .agg(
-            F.count("*").alias("fact_count"),
-            *[as_amount(quantiles[place]).alias(name) for place, name in enumerate(QUANTILES)],
-        )
-    )
+    Every estimate is a stored amount. The sketch holds doubles, which name an amount exactly unless
+    it is huge; only then are the facts read a second time.
+    """
+    accounts = star.categorized().accounts.select("account_key", *QUANTILE_GROUP[:2])
+    facts = star.looking_up(star.facts, accounts, "account_key")
+    rough = F.percentile_approx(F.col("amount").cast("double"), [*QUANTILES.values()], QUANTILE_ACCURACY)
+    groups = facts.groupBy(QUANTILE_GROUP).agg(F.count("*").alias("fact_count"), rough.alias("rough"))
+    groups = materialize(groups, "quantiles")
+
+    is_huge = F.exists("rough", lambda estimate: F.abs(estimate) >= EXACT_AS_DOUBLE)
+    amounts = {name: F.col("rough")[place].cast(AMOUNT) for place, name in enumerate(QUANTILES)}
+    ordinary, huge = groups.where(~is_huge).withColumns(amounts), groups.where(is_huge)
+    if huge.isEmpty():
+        return ordinary.drop("rough")
+    again = lookup(facts, huge, QUANTILE_GROUP, spread_by=["fact_key"], frequency="fact_count")
+    refined = [_among_alike(place).alias(name) for place, name in enumerate(QUANTILES)]
+    return ordinary.unionByName(again.groupBy(huge.columns).agg(*refined)).drop("rough")
+
+
+def _among_alike(place: int) -> Column:
+    """Aggregate: of the amounts that are the same double as an estimate, the one at its rank.
+
+    Their distances from the estimate are small, so a second sketch holds those exactly.
+    """
+    estimate, amount = F.col("rough")[place], F.col("amount")
+    is_alike, base = amount.cast("double") == estimate, estimate.cast("decimal(22,2)")
+    steps = F.expr(f"array({', '.join(f'{step / RANK_STEPS}D' for step in range(RANK_STEPS + 1))})")
+    distance = F.when(is_alike, (amount - base).cast("double"))
+    rank = [*QUANTILES.values()][place] * F.count("*") - F.count_if(amount.cast("double") < estimate)
+    share = F.least(F.greatest(rank / F.count_if(is_alike), F.lit(0)), F.lit(1))
+    distances = F.percentile_approx(distance, steps, QUANTILE_ACCURACY)
+    return (base + distances[F.round(share * RANK_STEPS).cast("int")].cast(AMOUNT)).cast(AMOUNT)

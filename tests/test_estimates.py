@@ -3,6 +3,8 @@
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
+import pytest
+
 from tallyhouse.plans import breakdowns
 from tallyhouse.plans.sql_parts import BOOKED, YEAR_MONTH
 from tallyhouse.reports import estimates
@@ -50,3 +52,14 @@ def test_extreme_amounts_keep_all_their_digits(spark):
     facts = [fact(1, "2024-01", amount) for amount in (-largest, "0.07", largest)]
     found = estimates.amount_quantiles(star(spark, [account(1, "A", category="C")], facts))
     assert values(found, *estimates.QUANTILES) == [(-largest, Decimal("0.07"), largest, largest)]
+
+
+def test_huge_amounts_that_are_one_double_are_told_apart(spark, any_size):
+    huge = Decimal("223456789012345678.00")
+    amounts = [-5, *[huge + Decimal(cents) / 100 for cents in range(98)], 3 * huge]
+    facts = [fact(1, "2023-01", 7), *[fact(1, "2024-01", amount) for amount in amounts]]
+    found = estimates.amount_quantiles(star(spark, [account(1, "A", category="C")], facts))
+    plain, told_apart = values(found.orderBy("year"), *estimates.QUANTILES)
+    assert plain == (7, 7, 7, 7)
+    ranks = [amounts.index(amount) + 1 for amount in told_apart]
+    assert ranks == pytest.approx([1, 50, 90, 99], abs=1)
