@@ -1,12 +1,32 @@
-"""Reading JSON documents of unknown depth as VARIANT values."""
+"""Reading JSON documents of any depth and size as VARIANT values.
 
+A parsed row has the columns ``document`` and ``fragments``. The second is null unless the text was
+too large for Spark and had to be cut up; ``entries`` then follows the references into it.
+"""
+
+import secrets
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-END_MARK = "end of document"
+from tallyhouse.frames import built_once, with_columns_once
+from tallyhouse.functions import oversized
+
+# Tasks get this module with the function that uses it, so it needn't be installed on executors.
+cloudpickle.register_pickle_by_value(oversized)
+
+# Text that no document can know, to mark its end and the references to its fragments.
+MARK = f"mark_{secrets.token_hex(12)}"
+
+# The end of a key, and a number that Spark would read as a double: with an exponent, or very long.
+INEXACT_NUMBER = (
+    r'"[ \t\r\n]*+:[ \t\r\n]*+(?=[-.0-9]{38}|[-.0-9]++[eE])'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)"
+)
 
 # Only a JSON string casts from VARIANT to binary, whereas any value casts to string. Reading a
 # field with this type and passing it through ``as_text`` therefore gives null for other values.
@@ -18,21 +38,75 @@ TOP_LEVELS = 4
 Step = Callable[[Column], Column]
 
 
-def parse_document(body: Column | str) -> Column:
-    """Parse JSON text for use with ``is_complete``, ``field`` and ``has_value``.
+def parse(rows: DataFrame, shape: oversized.Shape) -> DataFrame:
+    """Add the ``document`` and ``fragments`` of each ``body``, which is parsed once, in the JVM.
+
+    Only a body that Spark refuses is sent to Python, to be cut up if it is JSON after all. Amounts
+    that are written as numbers keep all their digits.
+    """
+    tried = with_columns_once(rows, document=_first_try(shape))
+    pieces = with_columns_once(tried, fragments=_cut_up(shape))
+    return pieces.withColumns(_second_try())
 
-    Spark's parser stops after the first value and overlooks whatever follows it. The text is
+
+def _as_document(text: Column) -> Column:
+    """Spark's parser stops after the first value and overlooks whatever follows it. The text is
     therefore parsed as the head of a list whose end mark is only reached if nothing is left over.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{MARK}"]')))
+
+
+@built_once
+def _first_try(shape: oversized.Shape) -> Column:
+    text = F.col("body")
+    for key in sorted(shape.amounts):
+        text = F.regexp_replace(text, f'"{key}{INEXACT_NUMBER}', f'"{key}":"$1"')
+    return _as_document(text)
+
+
+@built_once
+def _cut_up(shape: oversized.Shape) -> Column:
+    cut = partial(oversized.cut_up, shape=shape, reference_key=MARK)
+
+    @F.arrow_udf("array<string>")
+    def pieces(bodies: pa.Array) -> pa.Array:
+        texts = [cut(body.decode(errors="replace")) if body else None for body in bodies.to_pylist()]
+        return pa.array(texts, pa.list_(pa.string()))
+
+    return pieces(F.when(F.isnull("document"), F.col("body").cast("binary")))
+
+
+@built_once
+def _second_try() -> dict[str, Column]:
+    fragments = F.slice("fragments", 2, F.size("fragments"))
+    return {
+        "document": F.coalesce("document", _as_document(F.get("fragments", 0))),
+        "fragments": F.transform(fragments, lambda text: F.parse_json(text)),
+    }
 
 
 def is_complete(document: Column) -> Column:
     """Whether the parsed text was exactly one JSON value."""
-    marked = F.try_variant_get(document, "$[1]", "string").eqNullSafe(END_MARK)
+    marked = F.try_variant_get(document, "$[1]", "string").eqNullSafe(MARK)
     return marked & F.try_variant_get(document, "$[2]", "variant").isNull()
 
 
+def entries(value: Column, read: Step) -> Column:
+    """The array that ``read`` makes of a value, also if that has been moved out into fragments."""
+    return F.coalesce(_moved_entries(value, "$", read), read(value))
+
+
+def list_field(document: Column, path: str, list_type: str) -> Column:
+    """Like ``field``, for a list that may have been moved out into fragments."""
+    moved = _moved_entries(document, f"$[0].{path}", lambda part: part.try_cast(list_type))
+    return F.coalesce(moved, field(document, path, list_type))
+
+
+def _moved_entries(value: Column, path: str, read: Step) -> Column:
+    first, count = (F.try_variant_get(value, f"{path}.{MARK}.{n}", "int") for n in ("first", "count"))
+    return F.flatten(F.transform(F.slice("fragments", first, count), read))
+
+
 def field(document: Column, path: str, sql_type: str) -> Column:
     """The value at a dotted path, null if it is absent or of another shape."""
     return F.try_variant_get(document, f"$[0].{path}", sql_type)
@@ -59,8 +133,9 @@ def flatten_tree(roots: Column, children_of: Step) -> Column:
 
     The walk is a single expression, so a document is read once and needs no shuffle. ``aggregate``
     can't leave its loop early and copies what it has gathered at every step. So a short loop takes
-    the top levels, and only what lies deeper enters three nested loops of eight steps. Those skip
-    ahead once the tree is exhausted, and their 512 levels are more than the JSON parser accepts.
+    the top levels, and only what lies deeper enters three nested loops. Those skip ahead once the
+    tree is exhausted. They have 512 steps for the document and for each of its ``fragments``, which
+    is more than the JSON parser lets one of them hold, so no node is ever left unread.
     """
 
     def has_children(node: Column) -> Column:
@@ -84,7 +159,7 @@ def flatten_tree(roots: Column, children_of: Step) -> Column:
             F.concat(walk["seen"], finished(walk["level"])).alias("seen"),
         )
 
-    def repeat(times: int, step: Step, first: Column, finish: Step | None = None) -> Column:
+    def repeat(times: Column | int, step: Step, first: Column, finish: Step | None = None) -> Column:
         def unless_exhausted(walk: Column, _: Column) -> Column:
             return F.when(F.size(walk["level"]) > 0, step(walk)).otherwise(walk)
 
@@ -92,6 +167,9 @@ def flatten_tree(roots: Column, children_of: Step) -> Column:
 
     def with_deeper_levels(walk: Column) -> Column:
         sixty_four_levels = partial(repeat, 8, partial(repeat, 8, descend))
-        return F.concat(walk["seen"], repeat(8, sixty_four_levels, start(walk["level"]))["seen"])
+        pieces = F.greatest(F.size("fragments"), F.lit(0)) + 1
+        deeper = repeat(8 * pieces, sixty_four_levels, start(walk["level"]))["seen"]
+        is_deep = F.size(walk["level"]) > 0
+        return F.when(is_deep, F.concat(walk["seen"], deeper)).otherwise(walk["seen"])
 
     return repeat(TOP_LEVELS, descend, start(roots), with_deeper_levels)

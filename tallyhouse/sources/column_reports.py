@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import built_once, with_columns_once
 from tallyhouse.functions import money
-from tallyhouse.functions.nested import JSON_STRING, as_text, field, flatten_tree, has_value
+from tallyhouse.functions.nested import (
+    JSON_STRING,
+    as_text,
+    entries,
+    field,
+    flatten_tree,
+    has_value,
+)
+from tallyhouse.functions.oversized import Shape
 from tallyhouse.functions.text import strip
 from tallyhouse.sources import documents as export_files
 
@@ -32,6 +40,15 @@ ROW = f"""struct<
     type: string, group: {JSON_STRING}, ColData: array<struct<value: {JSON_STRING}>>,
     Rows: struct<Row: variant>>"""
 
+SHAPE = Shape(
+    lists=frozenset({"Row"}),
+    amounts=frozenset(),
+    others=frozenset(
+        {"data", "Header", "Currency", "Columns", "Column", "ColType", "ColTitle", "MetaData"}
+        | {"Name", "Value", "Rows", "type", "group", "ColData", "value"}
+    ),
+)
+
 
 def _envelope_fault(document: Column) -> Column:
     return (
@@ -43,7 +60,7 @@ def _envelope_fault(document: Column) -> Column:
 
 def parse(documents: DataFrame) -> DataFrame:
     """The documents, parsed and with their ``status``."""
-    return export_files.parse(documents, _envelope_fault)
+    return export_files.parse(documents, SHAPE, _envelope_fault)
 
 
 def section_type(group: Column) -> Column:
@@ -118,7 +135,7 @@ def _child_nodes(parent: Column) -> Column:
             F.coalesce(announced, parent["account_type"]).alias("account_type"),
             F.coalesce(named_parent, parent["parent_account"]).alias("parent_account"),
             row["ColData"]["value"].alias("cells"),
-            _row_list(row["Rows"]["Row"]).alias("below"),
+            entries(row["Rows"]["Row"], _row_list).alias("below"),
         )
 
     return F.transform(parent["below"], node)
@@ -140,11 +157,13 @@ def rows(documents: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("account_name"),
         F.lit("other").alias("account_type"),
         F.lit(None).cast("string").alias("parent_account"),
-        _row_list(F.col("top_rows")).alias("below"),
+        entries(F.col("top_rows"), _row_list).alias("below"),
     )
     top_rows = field(F.col("document"), "data.Rows.Row", "variant")
     reports = with_columns_once(_valid_reports(documents).withColumn("top_rows", top_rows), top=top)
-    nodes = reports.select("doc_id", "currency", "periods", F.inline_outer(_all_nodes()))
+    nodes = reports.select(
+        "doc_id", "sort_name", "currency", "periods", F.inline_outer(_all_nodes())
+    )
     return nodes.withColumn("cells", F.slice("cells", 2, F.size("periods")).cast("array<string>"))
 
 
@@ -183,6 +202,6 @@ def records(documents: DataFrame) -> DataFrame:
             F.lit(SOURCE_SYSTEM).alias("source_system"),
             F.lit(None).cast("string").alias("source_account_id"),
             F.lit(None).cast("string").alias("source_record_id"),
-            F.struct("doc_id", "path").alias("position"),
+            F.struct("sort_name", "doc_id", "path").alias("position"),
         )
     )

@@ -4,14 +4,14 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import built_once, estimated_bytes, with_columns_once
+from tallyhouse.frames import built_once, estimated_bytes
 from tallyhouse.functions import nested
-from tallyhouse.sources.files import ANY_FILE_AGE
+from tallyhouse.functions.oversized import Shape
+from tallyhouse.sources.files import ANY_FILE_AGE, Location
 
 VALID = "valid"
 BYTES_PER_TASK = 32 << 20
@@ -33,7 +33,8 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.json`` file of a folder, in the documents schema.
 
     A file that is named by a number, such as ``1042.json``, has that number as its ``doc_id`` and
-    so as its place in the load order. Any other name gives a stable id that is derived from it.
+    so as its place in the load order. Other files follow in the order of their names, which they
+    have as ``sort_name``, under a stable id that is derived from it.
     """
     scan = spark.read.load(str(folder), **JSON_FILES)
     files = scan.selectExpr(*FILE_COLUMNS)
@@ -48,7 +49,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files that arrive in a folder, as a stream of documents."""
+    """The files that arrive in a folder, as a stream of documents. See also ``unread_files``."""
     scan = spark.readStream.load(str(folder), **JSON_FILES, **ANY_FILE_AGE)
     return _as_documents(scan.selectExpr(*FILE_COLUMNS))
 
@@ -61,17 +62,41 @@ def _as_documents(files: DataFrame) -> DataFrame:
         name.alias("file_name"),
         "received_at",
         "body",
+        F.when(number.isNull(), name).alias("sort_name"),
     )
 
 
 def _with_empty_files(files: DataFrame) -> DataFrame:
     """Add the files of length zero, which Spark lists but never scans, so that they get refused."""
-    listed = pa.table({"escaped_name": [uri.rpartition("/")[2] for uri in files.inputFiles()]})
-    names = files.sparkSession.createDataFrame(listed)
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    # This wraps the list that the scan holds anyway, rather than copy it into Python.
+    paths = jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    names = DataFrame(listed.toDF(), spark).select(_escaped_name("value"))
     empty = names.join(files, "escaped_name", "left_anti")
     return files.unionByName(empty, allowMissingColumns=True)
 
 
+def _escaped_name(address: str) -> Column:
+    return F.substring_index(address, "/", -1).alias("escaped_name")
+
+
+def unread_files(delivered: DataFrame, source_log: Location, delivery: int) -> DataFrame:
+    """The JSON files that a stream's source has logged for a delivery but not scanned: empty ones.
+
+    They are documents without a body. A source that keeps no such log has none.
+    """
+    for log in (source_log / str(delivery), source_log / f"{delivery}.compact"):
+        if log.exists():
+            entries = delivered.sparkSession.read.json(log.path, "path string, batchId bigint")
+            files = entries.where((F.col("batchId") == delivery) & F.col("path").endswith(".json"))
+            nothing = {"received_at": "timestamp_ntz", "body": "string"}
+            blanks = [F.lit(None).cast(sql_type).alias(name) for name, sql_type in nothing.items()]
+            logged = _as_documents(files.select(_escaped_name("path"), *blanks))
+            return logged.join(delivered, "file_name", "left_anti")
+    return delivered.limit(0)
+
+
 def write_export_folder(documents: DataFrame, folder_uri: str) -> None:
     """Unpack an archive of documents into an existing folder, as one ``DOC_ID.json`` each.
 
@@ -103,7 +128,9 @@ def _status(envelope_fault: Callable[[Column], Column]) -> Column:
     )
 
 
-def parse(documents: DataFrame, envelope_fault: Callable[[Column], Column]) -> DataFrame:
+def parse(
+    documents: DataFrame, shape: Shape, envelope_fault: Callable[[Column], Column]
+) -> DataFrame:
     """Add the parsed ``document``, its ``status`` and, unless that is valid, its ``invalid_body``.
 
     ``envelope_fault`` names what a document with a ``data`` entry lacks in its format, or is null.
@@ -113,8 +140,10 @@ def parse(documents: DataFrame, envelope_fault: Callable[[Column], Column]) -> D
         return documents
     # Without this Spark refuses an object with a repeated key; with it the last one counts.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if "sort_name" not in documents.columns:
+        documents = documents.withColumn("sort_name", F.lit(None).cast("string"))
     return (
-        with_columns_once(documents, document=nested.parse_document("body"))
+        nested.parse(documents, shape)
         .withColumn("status", _status(envelope_fault))
         .withColumn("invalid_body", F.when(F.col("status") != VALID, F.col("body")))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import built_once
 from tallyhouse.functions import money
-from tallyhouse.functions.nested import JSON_STRING, as_text, field, flatten_tree
+from tallyhouse.functions.nested import JSON_STRING, as_text, entries, flatten_tree, list_field
+from tallyhouse.functions.oversized import Shape
 from tallyhouse.functions.text import is_blank, strip
 from tallyhouse.sources import documents as export_files
 
@@ -30,47 +31,57 @@ ITEMS = f"""array<struct<
     name: {JSON_STRING}, value: string, account_id: string, line_items: variant>>"""
 PERIODS = f"""array<struct<
     rootfi_id: string, period_start: string, period_end: string, currency_id: string,
-    {", ".join(f"{name}: {ITEMS}" for name in SECTION_LISTS)}>>"""
+    {", ".join(f"{name}: variant" for name in SECTION_LISTS)}>>"""
+
+SHAPE = Shape(
+    lists=frozenset({"data", *SECTION_LISTS, "line_items"}),
+    amounts=frozenset({"value"}),
+    others=frozenset(
+        {"rootfi_id", "period_start", "period_end", "currency_id", "name", "account_id"}
+    ),
+)
 
 
 def _envelope_fault(document: Column) -> Column:
-    # Only the length of the list matters, so its entries are read as the cheapest type.
-    entries = field(document, "data", "array<boolean>")
     # Read as a variant, a key that holds null is still present.
-    start = field(document, "data[0].period_start", "variant")
-    end = field(document, "data[0].period_end", "variant")
+    bounds = list_field(document, "data", "array<struct<period_start: variant, period_end: variant>>")
+    first = F.get(bounds, 0)
     return (
-        F.when(entries.isNull(), "data_not_list")
-        .when(F.size(entries) == 0, "empty_data")
-        .when(start.isNull() | end.isNull(), "missing_period")
+        F.when(bounds.isNull(), "data_not_list")
+        .when(F.size(bounds) == 0, "empty_data")
+        .when(first["period_start"].isNull() | first["period_end"].isNull(), "missing_period")
     )
 
 
 def parse(documents: DataFrame) -> DataFrame:
     """The documents, parsed and with their ``status``."""
-    return export_files.parse(documents, _envelope_fault)
+    return export_files.parse(documents, SHAPE, _envelope_fault)
 
 
 def periods(documents: DataFrame) -> DataFrame:
-    """One row per period of each valid statement, with its section lists still nested."""
-    entries = field(F.col("document"), "data", PERIODS)
+    """One row per period of each valid statement, with its sections and items as ``nodes``."""
     return (
         parse(documents)
         .where(F.col("status") == export_files.VALID)
-        .select("doc_id", F.posexplode(entries).alias("offset", "period"))
+        .select("doc_id", "sort_name", F.posexplode(_walked_periods()).alias("offset", "period"))
         .selectExpr(
             "doc_id",
+            "sort_name",
             "offset + 1 AS period_index",
             "period.period_start",
             "period.period_end",
             "(period.period_start <> '' AND period.period_end <> '') IS TRUE AS is_dated",
             "coalesce(nullif(period.currency_id, ''), 'USD') AS currency",
             "coalesce(period.rootfi_id, '') AS source_record_id",
-            *[f"period.{name}" for name in SECTION_LISTS],
+            "period.nodes",
         )
     )
 
 
+def _item_list(value: Column) -> Column:
+    return entries(value, lambda part: part.try_cast(ITEMS))
+
+
 def _node(
     item: Column, path: Column, account_type: Column, parent: Column, is_named: Column
 ) -> Column:
@@ -83,16 +94,16 @@ def _node(
         parent.alias("parent_name"),
         item["value"].alias("value"),
         item["account_id"].alias("source_account_id"),
-        item["line_items"].try_cast(ITEMS).alias("below"),
+        _item_list(item["line_items"]).alias("below"),
     )
 
 
-def _section_nodes(list_name: str, account_type: str) -> Column:
+def _section_nodes(sections: Column, account_type: str) -> Column:
     def node(section: Column, offset: Column) -> Column:
         no_parent = F.lit(None).cast("string")
         return _node(section, F.array(offset + 1), F.lit(account_type), no_parent, F.lit(True))
 
-    return F.transform(F.coalesce(list_name, F.array()), node)
+    return F.transform(F.coalesce(_item_list(sections), F.array()), node)
 
 
 def _item_nodes(parent: Column) -> Column:
@@ -105,9 +116,13 @@ def _item_nodes(parent: Column) -> Column:
 
 
 @built_once
-def _all_nodes() -> Column:
-    sections = F.concat(*[_section_nodes(*entry) for entry in SECTION_LISTS.items()])
-    return flatten_tree(sections, _item_nodes)
+def _walked_periods() -> Column:
+    def walked(period: Column) -> Column:
+        sections = [_section_nodes(period[name], kind) for name, kind in SECTION_LISTS.items()]
+        nodes = flatten_tree(F.concat(*sections), _item_nodes)
+        return period.withField("nodes", nodes).dropFields(*SECTION_LISTS)
+
+    return F.transform(list_field(F.col("document"), "data", PERIODS), walked)
 
 
 def items(documents: DataFrame) -> DataFrame:
@@ -119,9 +134,9 @@ def items(documents: DataFrame) -> DataFrame:
     is_leaf = F.col("is_present") & (F.size("path") > 1) & ~F.col("has_children")
     return (
         periods(documents)
-        .select("*", F.inline_outer(_all_nodes()))
+        .select("*", F.inline_outer("nodes"))
         .withColumn("is_leaf", is_leaf)
-        .drop("has_children", *SECTION_LISTS)
+        .drop("has_children", "nodes")
     )
 
 
@@ -155,6 +170,6 @@ def records(documents: DataFrame) -> DataFrame:
             F.lit(SOURCE_SYSTEM).alias("source_system"),
             "source_account_id",
             "source_record_id",
-            F.struct("doc_id", path.alias("path")).alias("position"),
+            F.struct("sort_name", "doc_id", path.alias("path")).alias("position"),
         )
     )

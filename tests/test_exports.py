@@ -4,7 +4,11 @@ import json
 import random
 import re
 from collections import Counter
+from decimal import Decimal
 
+import pytest
+
+from tallyhouse.functions import oversized
 from tallyhouse.operators import cleaning, reconciliation
 from tallyhouse.sources import column_reports, exports, period_statements
 from tallyhouse.sources.documents import read_export_folder, write_export_folder
@@ -44,6 +48,9 @@ def test_report_envelopes(spark):
         (whole[:-1], "invalid_json"),
         (whole + " x", "invalid_json"),
         (whole + "]", "invalid_json"),
+        (whole + ',"end of document"] junk', "invalid_json"),
+        ("[" * 50_000, "invalid_json"),
+        ("[" * 50_000 + "]" * 50_000, "missing_data"),
         (f"{whole},{whole}", "invalid_json"),
         (f"{whole}\n{whole}", "invalid_json"),
         ('{"data": NaN}', "invalid_json"),
@@ -156,16 +163,52 @@ def test_odd_statement_items(spark):
     ]
 
 
-def test_very_deep_trees_are_walked_to_the_bottom(spark):
-    depth = 450
+@pytest.mark.parametrize("depth", [450, 600, 2000])
+def test_very_deep_trees_are_walked_to_the_bottom(spark, depth):
     row, line = data_row("Level 0", "1"), item("Leaf", 1)
     for level in range(1, depth):
-        row, line = data_row(f"Level {level}", "1", below=row), item(f"Level {level}", 1, line)
-    assert column_reports.records(documents(spark, report(row))).count() == depth
+        row = data_row(f"Level {level}", "1", below=row if level % 5 else [row])
+        line = item(f"Level {level}", 1, line)
+    rows = column_reports.records(documents(spark, report(row)))
+    parents = dict(values(rows, "account_name", "parent_account"))
+    assert [parents[f"Level {n}"] for n in range(depth - 1)] == [f"Level {n}" for n in range(1, depth)]
     leaves = period_statements.records(documents(spark, statement(period(revenue=[line]))))
     assert values(leaves, "account_name", "parent_account") == [("Leaf", "Level 1")]
 
 
+def beyond_the_parser(text):
+    """The same document with one more key, whose number is too long for Spark."""
+    return f'{text[:-1]}, "checksum": {"7" * 1200}}}' if text.endswith("}") and text != "{}" else text
+
+
+def test_a_long_list_is_read_from_its_fragments(spark):
+    padding = " " * (oversized.FRAGMENT_CHARACTERS // 50)
+    leaves = [item(f"Leaf {number}{padding}", number) for number in range(1, 101)]
+    months = [period(rootfi_id=f"{n}{padding}", revenue=[item("S", 0, leaves[0])]) for n in range(60)]
+    body = json.dumps(statement(period(revenue=[item("S", 0, *leaves)]), *months))
+    records = period_statements.records(documents(spark, beyond_the_parser(body)))
+    assert in_load_order(records, "period_index", "amount") == [
+        *[(1, str(number)) for number in range(1, 101)],
+        *[(index, "1") for index in range(2, 62)],
+    ]
+
+
+def test_numbers_are_rounded_from_their_written_digits(spark):
+    amounts = {
+        "1234567890123456.78e0": Decimal("1234567890123456.78"),
+        "0.004999999999999999999e0": 0,
+        "-0.004" + "9" * 40: 0,
+        "12.345" + "0" * 1200: Decimal("12.35"),
+        "9" * 1200: None,
+    }
+    body = json.dumps(statement(period(revenue=[item("S", 0, item('"value": 1e5', "AMOUNT"))])))
+    bodies = [body.replace('"AMOUNT"', written) for written in amounts]
+    assessed = cleaning.assess(period_statements.records(documents(spark, *bodies)))
+    assert values(assessed.orderBy("doc_id"), "account_name", "clean_amount") == [
+        ('"value": 1e5', amount) for amount in amounts.values()
+    ]
+
+
 def test_random_trees_give_back_what_was_nested(spark):
     generator = random.Random(2)
     parents = {node: generator.randrange(node) for node in range(1, 400)}
@@ -234,6 +277,21 @@ def test_no_damage_to_a_document_stops_a_job(spark):
     assert reconciliation.statement_total_differences(tables["rootfi"]).collect()
 
 
+@pytest.mark.parametrize(("source", "sample"), zip(exports.FORMATS, (REPORT, STATEMENT)))
+def test_a_document_that_is_cut_up_reads_the_same(spark, source, sample):
+    generator = random.Random(11)
+    bodies = [damaged(sample, generator) for _ in range(500)]
+
+    def read(texts):
+        table = {source: documents(spark, *texts)}
+        records = cleaning.assess(exports.extract(table))
+        columns = ("doc_id", "account_name", "parent_account", "start_day", "clean_amount")
+        found = values(exports.validate(table), "doc_id", "status") + values(records, *columns)
+        return Counter(found)
+
+    assert read(map(beyond_the_parser, bodies)) == read(bodies)
+
+
 def test_report_totals_are_checked_where_there_is_exactly_one(spark):
     total = money_column("Total")
     rows = [
@@ -279,3 +337,11 @@ def test_empty_and_freely_named_files_are_documents_too(spark, tmp_path):
     }
     assert found["7.json"]["doc_id"] == 7
     assert len({row["doc_id"] for row in found.values()}) == 3
+
+
+def test_files_load_by_number_and_then_by_name(spark, tmp_path):
+    names = ["9", "10", "2024-01", "2024-02", "2024-03", "2024-04"]
+    for name in names:
+        (tmp_path / f"{name}.json").write_text(json.dumps(report(data_row(name, "1"))))
+    records = column_reports.records(read_export_folder(spark, str(tmp_path)))
+    assert in_load_order(records, "account_name") == [(name,) for name in names]
