@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money, periods
 from tallyhouse.jobs import star_writer
-from tallyhouse.jobs.keys import stage_accounts
 from tallyhouse.jobs.loading import CUSTOM_SOURCE, loadable
 from tallyhouse.jobs.run_log import Run
 from tallyhouse.operators import cleaning, dimensions, facts
@@ -37,9 +36,9 @@ def merge_records(
 ) -> DataFrame:
     """Merge records in one run, and return what was decided for each entry.
 
-    An entry is an account, a period and the source's record id. A restated fact keeps its key.
-    Decisions stay in the table ``merge_decisions``, and merging the same input again changes no
-    fact.
+    An entry is an account, a period and the source's record id. A restated fact keeps its key, and
+    only the years with such a fact are written again. Decisions stay in the table
+    ``merge_decisions``, and merging the same input again changes no fact.
     """
     records = loadable(raw_records)
     with Run(warehouse, source) as run, Scratch(warehouse.spark, "merge") as scratch:
@@ -62,8 +61,7 @@ def merge_records(
 def _add_accounts(
     run: Run, accepted: DataFrame, rules: CategoryRules, scratch: Scratch
 ) -> DataFrame:
-    distinct = dimensions.distinct_accounts(accepted, rules, F.col("position"))
-    accounts = stage_accounts(run.change, distinct, scratch)
+    accounts = star_writer.keyed_accounts(run, accepted, rules, scratch)
     added = dimensions.new_accounts(accounts, run.started_at)
     run.result.accounts_added = run.change.append("dim_account", added).count()
     return accounts
@@ -71,9 +69,8 @@ def _add_accounts(
 
 def _decide(run: Run, accepted: DataFrame, stored: Star) -> DataFrame:
     """Compare with only those stored facts that start within the span of the incoming periods."""
-    start = periods.date_key("period_start")
-    first, last = accepted.agg(F.min(start), F.max(start)).first()
-    in_span = stored.where(F.col("period_start_key").between(first, last))
+    first, last = accepted.agg(F.min("period_start"), F.max("period_start")).first()
+    in_span = stored.starting_between(first, last) if first else stored.where(F.lit(False))
     versions = facts.latest_versions(accepted.select(*VERSION_COLUMNS))
     decisions = star_writer.with_slots(facts.compare_with_stored(versions, in_span))
     return run.change.append(
@@ -91,6 +88,7 @@ def _apply(run: Run, decisions: DataFrame, accounts: DataFrame) -> None:
     ).first()
     restated = decisions.where(action == "update").select(
         F.col("stored_fact_key").alias("fact_key"),
+        F.col("stored_year").alias("year"),
         "amount",
         "currency",
         periods.moment_literal(run.started_at).alias("updated_at"),

@@ -27,6 +27,13 @@ def highest_keys(change: Snapshot) -> dict[str, int]:
     return change.marks[HIGHEST_KEYS]
 
 
+def retire_keys(change: Snapshot) -> None:
+    """Never hand out the keys of the present accounts and sources again, even once they are gone."""
+    highest = highest_keys(change)
+    for table, key in (("dim_account", "account_key"), ("dim_source", "source_key")):
+        highest[key] = max(highest[key], change.table(table).agg(or_zero(F.max(key))).first()[0])
+
+
 def stage_accounts(change: Snapshot, accounts: DataFrame, scratch: Scratch) -> DataFrame:
     """Give distinct accounts their stored or new keys, and fix those in a scratch table."""
     stored, taken = change.table("dim_account"), highest_keys(change)["account_key"]

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.frames import union_all
-from tallyhouse.jobs.loading import load_sources, raise_failures
-from tallyhouse.jobs.run_log import LoadResult, create_missing_tables
+from tallyhouse.jobs.keys import retire_keys
+from tallyhouse.jobs.loading import FEED_SOURCE, load_sources, raise_failures, write_documents
+from tallyhouse.jobs.run_log import LoadResult, Run, create_missing_tables
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import catalog, views
 from tallyhouse.sources import exports
+from tallyhouse.sources.documents import read_export_folder
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.warehouse import Warehouse, WarehouseError
+from tallyhouse.streaming import deliveries
+
+# The tables that only describe the star and its loads, and the streams that write to the star.
+DERIVED_TABLES = ("load_documents", "merge_decisions", "monthly_metrics", "monthly_statements")
+STAR_STREAMS = ("load_exports", "upsert_accounts")
 
 
 def star_of(warehouse: Warehouse) -> Star:
@@ -23,12 +30,12 @@ def star_of(warehouse: Warehouse) -> Star:
 
 
 def initialize(warehouse: Warehouse) -> DataFrame:
-    """Create the missing tables, publish the views, and list the tables with their sizes."""
+    """Create the missing tables, have SQL follow them, and list the tables with their sizes."""
     state = warehouse.snapshot()
     created = create_missing_tables(state)
     if created:
         state.commit()
-    catalog.publish(Star(state.table))
+    catalog.follow(warehouse)
     return union_all(
         state.table(name).agg(
             F.lit(name).alias("table_name"),
@@ -50,7 +57,7 @@ def first_start(
     star = star_of(warehouse)
     if star.facts.isEmpty():
         raise WarehouseError("no facts were loaded")
-    catalog.publish(star)
+    catalog.follow(warehouse)
     return views.with_profit(views.income_lines(star, *views.QUARTER)).orderBy("year", "quarter")
 
 
@@ -63,8 +70,10 @@ def full_refresh(
 ) -> list[LoadResult]:
     """Empty the star and its logs, and load the folders anew under the given rules.
 
-    Nothing changes unless this is ``confirmed`` and every folder exists. If a source fails, the
-    others are still loaded and ``LoadFailed`` is raised at the end.
+    Nothing changes unless this is ``confirmed`` and every folder exists. Readers see the old star
+    until the new one is complete. If a source fails, the old star stays and ``LoadFailed`` is
+    raised. The streams' own tables are kept; a stream that wrote to the star refuses to go on
+    until ``deliveries.start_afresh`` lets it read its feed again.
     """
     if not confirmed:
         raise ValueError("a full refresh empties the warehouse and has to be confirmed")
@@ -72,10 +81,20 @@ def full_refresh(
         exports.export_format(source)
         if not Location(warehouse.spark, folder).exists():
             raise FileNotFoundError(folder)
-    emptied = warehouse.snapshot()
-    emptied.clear()
-    create_missing_tables(emptied)
-    emptied.commit()
-    results = load_sources(warehouse, folders, rules=rules)
-    raise_failures(results)
+    change = warehouse.snapshot()
+    create_missing_tables(change)
+    retire_keys(change)
+    for table in (*schemas.WAREHOUSE_TABLES, *DERIVED_TABLES):
+        change.drop(table)
+    change.drop_rejects(but_of_source=FEED_SOURCE)
+    create_missing_tables(change)
+    for stream in STAR_STREAMS:
+        deliveries.halt(change, stream)
+
+    results = []
+    for source, folder in folders.items():
+        with Run(warehouse, source, within=change) as run:
+            write_documents(run, {source: read_export_folder(warehouse.spark, folder)}, rules)
+        results.append(run.result)
+    change.commit()
     return results

@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 ALL_SOURCES = "all"
 CUSTOM_SOURCE = "custom"
+FEED_SOURCE = "feed"
 
 
 def loadable(raw_records: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 # Each event is a folder of its own until there are this many; then they are written as one.
 MAX_LOG_FOLDERS = 32
+LAST_EVENT = "last_event_id"
 
 
 @dataclass
@@ -59,16 +60,26 @@ class Run:
 
     Data is written through ``change`` and committed together with the 'completed' event, so the
     log and the tables can't disagree. In a ``with`` block the run completes or fails by itself.
+
+    A run ``within`` a caller's change commits nothing but a failure. So several runs can be
+    published together or not at all.
     """
 
-    def __init__(self, warehouse: Warehouse, source: str, load_key: str | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        source: str,
+        load_key: str | None = None,
+        within: Snapshot | None = None,
+    ):
         self.warehouse = warehouse
         self.load_key = load_key
         self.started_at = utc_now()
         self.result = LoadResult(str(uuid.uuid4()), source)
-        self.change = warehouse.snapshot()
+        self.change = within or warehouse.snapshot()
+        self._within = within
         create_missing_tables(self.change)
-        self._commit_event(self.change, STARTED)
+        self._log(self.change, STARTED)
 
     def __enter__(self) -> Run:
         return self
@@ -82,7 +93,7 @@ class Run:
     def complete(self) -> None:
         """Publish everything that the run wrote."""
         try:
-            self._commit_event(self.change, COMPLETED)
+            self._log(self.change, COMPLETED)
         except Exception as error:
             self.fail(error)
 
@@ -90,12 +101,15 @@ class Run:
         """Log the error, abandon everything that the run wrote, and raise ``LoadFailed``."""
         message = f"{type(error).__name__}: {error}"
         self.result = LoadResult(self.result.run_id, self.result.source, error=message)
-        self._commit_event(self.warehouse.snapshot(), FAILED)
+        untouched = self.warehouse.snapshot()
+        create_missing_tables(untouched)
+        self._log(untouched, FAILED)
         raise LoadFailed(self.result) from error
 
-    def _commit_event(self, change: Snapshot, status: str) -> None:
+    def _log(self, change: Snapshot, status: str) -> None:
+        change.marks[LAST_EVENT] = change.marks.get(LAST_EVENT, change.version) + 1
         event = asdict(self.result) | {
-            "event_id": change.version + 1,
+            "event_id": change.marks[LAST_EVENT],
             "source_system": self.result.source,
             "status": status,
             "event_at": utc_now().isoformat(),
@@ -109,7 +123,8 @@ class Run:
             change.append("load_runs", logged)
         else:
             change.replace("load_runs", change.table("load_runs").union(logged).hint("rebalance"))
-        change.commit()
+        if change is not self._within:
+            change.commit()
         logger.info("run %s of %s %s", self.result.run_id, self.result.source, status)
 
 

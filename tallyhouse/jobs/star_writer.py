@@ -1,5 +1,6 @@
 """The path that every load takes: clean once, merge the dimensions, then append the facts."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -15,6 +16,7 @@ from tallyhouse.operators.categories import CategoryRules
 from tallyhouse.operators.facts import KeyBlock, resolve_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.warehouse import Snapshot, by_partition
 
 
 def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
@@ -34,10 +36,11 @@ def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
             partial(write_rejects, run, staged),
             partial(add_days, run, accepted),
             partial(add_sources, run, accepted),
-            partial(_merge_accounts, run, accepted, rules, scratch),
+            partial(keyed_accounts, run, accepted, rules, scratch),
         )
-        _, run.result.accounts_added = run_together(
+        *_, run.result.accounts_added = run_together(
             spark,
+            partial(write_accounts, run.change, accounts, run.started_at),
             partial(append_facts, run, accepted, accounts, KeyBlock(*counts["block"])),
             accounts.where("is_new").count,
         )
@@ -89,14 +92,23 @@ def add_sources(run: Run, accepted: DataFrame) -> None:
     run.change.replace("dim_source", stored.unionByName(added))
 
 
-def _merge_accounts(
+def keyed_accounts(
     run: Run, accepted: DataFrame, rules: CategoryRules, scratch: Scratch
 ) -> DataFrame:
+    """The records' distinct accounts under their stored or new keys, in a scratch table."""
     distinct = dimensions.distinct_accounts(accepted, rules, F.col("position"))
-    accounts = stage_accounts(run.change, distinct, scratch)
-    merged = dimensions.merge_accounts(run.change.table("dim_account"), accounts, run.started_at)
-    run.change.replace("dim_account", merged)
-    return accounts
+    return stage_accounts(run.change, distinct, scratch)
+
+
+def write_accounts(
+    change: Snapshot, accounts: DataFrame, moment: datetime, also_overwrite: tuple[str, ...] = ()
+) -> None:
+    """Merge stored, keyed accounts into the dimension. Only their ranges of keys are rewritten."""
+    stored = change.partitions_of("dim_account", accounts)
+    if missing := [name for name in also_overwrite if name not in stored.columns]:
+        stored = stored.unionByName(accounts.select(missing).limit(0), allowMissingColumns=True)
+    merged = dimensions.merge_accounts(stored, accounts, moment, also_overwrite)
+    change.replace_partitions("dim_account", by_partition("dim_account", merged.select(stored.columns)))
 
 
 def append_facts(run: Run, accepted: DataFrame, accounts: DataFrame, block: KeyBlock) -> None:

@@ -1,5 +1,6 @@
 """Keeping a warehouse's tables current and tidy between loads."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import moment_literal, month_label, utc_now
 from tallyhouse.jobs.keys import highest_keys, stage_accounts
-from tallyhouse.operators import cleaning, dimensions, facts
+from tallyhouse.jobs.star_writer import write_accounts
+from tallyhouse.operators import cleaning, dimensions, facts, overlap
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.operators.star import Star
 from tallyhouse.reports.breakdowns import monthly_statements
-from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.warehouse import PARTITION_COLUMNS, Warehouse
+from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.sources.warehouse import Warehouse, by_partition
 
 METRICS_COVER = "monthly_metrics_covered_until"
 
@@ -54,16 +56,14 @@ def upsert_accounts(
         introduced_by=F.struct("batch_id", "record_id"),
     )
     with Scratch(warehouse.spark, "accounts") as scratch:
-        accounts = stage_accounts(change, incoming, scratch)
-        merged = dimensions.merge_accounts(change.table("dim_account"), accounts, now)
-        written = change.replace("dim_account", merged)
+        write_accounts(change, stage_accounts(change, incoming, scratch), now)
     change.commit()
     action = (
         F.when(F.col("created_at") == moment_literal(now), "inserted")
         .when(F.col("updated_at") == moment_literal(now), "updated")
         .otherwise("kept")
     )
-    return written.withColumn("action", action)
+    return change.table("dim_account").withColumn("action", action)
 
 
 def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
@@ -79,6 +79,26 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     return written
 
 
+def resolve_source_overlap(
+    warehouse: Warehouse, source_order: Sequence[str] = overlap.SOURCE_ORDER
+) -> DataFrame:
+    """Replace the fact table by one in which only each entry's most trusted source counts.
+
+    Facts without an account are left out. Returns what was kept and dropped, per quarter, account
+    type and source.
+    """
+    change = warehouse.snapshot()
+    star = Star(change.table)
+    with Scratch(warehouse.spark, "overlap") as scratch:
+        judged = overlap.judge_facts(star, source_order, scratch)
+        kept = judged.where("is_kept").select(star.facts.columns)
+        change.replace("fact_financials", kept)
+        totals = materialize(overlap.overlap_totals(judged), "overlap-totals")
+    change.drop("monthly_metrics")
+    change.commit()
+    return totals
+
+
 def refresh_monthly_metrics(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
     """Bring the table ``monthly_metrics`` up to the facts loaded before ``until``, or to all.
 
@@ -132,6 +152,5 @@ def export_monthly_statements(warehouse: Warehouse, months: list[str] | None = N
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table that many small loads have left in many small files."""
     change = warehouse.snapshot()
-    by = [PARTITION_COLUMNS[table]] if table in PARTITION_COLUMNS else []
-    change.replace(table, change.table(table).hint("rebalance", *by))
+    change.replace(table, by_partition(table, change.table(table)))
     change.commit()

@@ -1,7 +1,9 @@
 """Plans that load a data set's new deliveries into a scratch warehouse and show the outcome."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.jobs import audit, deltas, lifecycle, loading
 from tallyhouse.jobs.run_log import Run
 from tallyhouse.jobs.star_writer import write_records
@@ -9,8 +11,10 @@ from tallyhouse.operators.dimensions import DESCRIPTION
 from tallyhouse.plans import inputs
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.plans.extraction import DOCUMENT_PARTS
+from tallyhouse.reports import catalog
 from tallyhouse.sources import column_reports, period_statements
 from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 BOOKING = ("period_start", "period_end", "year_quarter", "amount", "currency")
@@ -164,6 +168,55 @@ FROM loaded GROUP BY 1, 2, 3 ORDER BY 1, 2
 """
 
 
+def views_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a warehouse and its views once, and read the views before and after each load."""
+    warehouse, rules = inputs.empty_warehouse(spark), inputs.rules(spark, data_dir)
+
+    def read_views(stage: str) -> DataFrame:
+        totals = catalog.control_totals(spark).select(F.lit(stage).alias("stage"), "*")
+        return materialize(totals, "view-totals")
+
+    lifecycle.initialize(warehouse)
+    stages = [read_views("created")]
+    with inputs.export_folders(spark, data_dir) as folders:
+        for source, folder in folders.items():
+            loading.load_exports(warehouse, source, folder, rules)
+            stages.append(read_views(source))
+    return union_all(stages)
+
+
+VIEWS_FOLLOW_LOADS_SQL = f"""
+WITH RECURSIVE {LOADED_EXPORTS},
+seen AS (
+    SELECT unnest(list_distinct([loaded.source_system, 'rootfi'])) AS stage, described.*, amount,
+           year(period_start) AS year, month(period_start) AS month, year_quarter
+    FROM loaded JOIN described USING (account_id)),
+yearly AS (
+    SELECT stage, account_category, account_type, year, sum(amount) AS amount FROM seen GROUP BY ALL),
+lines(stage, view_name, amount) AS (
+    SELECT stage, unnest(['v_monthly_summary', 'v_trend_analysis']), sum(amount) FROM seen
+    GROUP BY stage, year, month, account_type
+    UNION ALL SELECT stage, 'v_category_performance', sum(amount) FROM seen
+    GROUP BY stage, account_category, account_type, year_quarter
+    UNION ALL SELECT stage, 'v_profit_loss',
+        {sql.sum_of("revenue")} - {sql.sum_of("cogs", "expense")}
+    FROM seen GROUP BY stage, year_quarter
+    UNION ALL SELECT stage, 'v_yoy_growth', yearly.amount - coalesce(earlier.amount, 0)
+    FROM yearly LEFT JOIN (SELECT * REPLACE (year + 1 AS year) FROM yearly) earlier
+    USING (stage, account_category, account_type, year)
+    QUALIFY year > min(year) OVER (PARTITION BY stage)
+    UNION ALL SELECT stage, 'v_top_accounts_yearly', sum(amount) FROM seen
+    GROUP BY stage, account_name, account_type, account_category, year
+    UNION ALL SELECT stage, 'v_top_accounts_quarterly', sum(amount) FROM seen
+    GROUP BY stage, account_name, account_type, account_category, year_quarter
+    UNION ALL SELECT stage, 'v_ai_financial_data', amount FROM seen
+    UNION ALL SELECT stage, unnest({list(catalog.VIEWS)}), NULL
+    FROM (VALUES ('created'), ('quickbooks'), ('rootfi')) stages(stage))
+SELECT stage, view_name, count(amount) AS row_count, coalesce(sum(amount), 0) AS control_total
+FROM lines GROUP BY ALL
+"""
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon a load just before its commit, restart it, and total each batch."""
     records, rules = read_table(spark, data_dir, "raw_records"), inputs.rules(spark, data_dir)

@@ -103,7 +103,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an expense account's month jumps far above its recent months."""
     warehouse = inputs.star_copy(spark, data_dir, "dim_account")
     _backfill(warehouse, data_dir, "fact_financials", figures.watch_spikes)
-    return warehouse.table("spike_alerts")
+    return figures.spike_alerts(warehouse)
 
 
 STREAM_SPIKE_ALERTS_SQL = f"""
@@ -158,7 +158,7 @@ def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on loads that start but don't end within an hour."""
     warehouse = inputs.empty_warehouse(spark)
     _backfill(warehouse, data_dir, "run_events", monitors.watch_stalled_runs)
-    return warehouse.table("stalled_runs")
+    return monitors.stalled_runs(warehouse)
 
 
 STREAM_STALLED_RUNS_SQL = """

@@ -3,31 +3,43 @@
 from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import schemas
 from tallyhouse.frames import union_all
 from tallyhouse.functions import money
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import views
+from tallyhouse.sources.warehouse import AFTER_COMMIT, Snapshot, Warehouse
 
 
 class View(NamedTuple):
-    """How a view is defined, and the money column whose sum shows that it answers."""
+    """A view's definition, the money column whose sum shows that it answers, and its row order.
+
+    A minus sign sorts a column descending. Spark drops the sort below a join or an aggregate.
+    """
 
     define: Callable[[Star], DataFrame]
     control_column: str
+    order: tuple[str, ...] = ()
+
+    def rows(self, star: Star) -> DataFrame:
+        order = [F.desc(name[1:]) if name[0] == "-" else F.asc(name) for name in self.order]
+        return self.define(star).orderBy(order) if order else self.define(star)
 
 
 VIEWS = {
     "v_monthly_summary": View(views.monthly_summary, "total_amount"),
     "v_category_performance": View(views.category_performance, "total_amount"),
-    "v_profit_loss": View(views.profit_loss, "net_profit"),
-    "v_yoy_growth": View(views.yoy_growth, "absolute_growth"),
+    "v_profit_loss": View(views.profit_loss, "net_profit", ("year", "quarter")),
+    "v_yoy_growth": View(views.yoy_growth, "absolute_growth", ("-current_year", "-absolute_growth")),
     "v_top_accounts_yearly": View(views.accounts_ranked_yearly, "total_amount"),
     "v_top_accounts_quarterly": View(views.accounts_ranked_quarterly, "total_amount"),
-    "v_trend_analysis": View(views.monthly_trend, "month_total"),
-    "v_ai_financial_data": View(views.wide_ledger, "amount"),
+    "v_trend_analysis": View(views.monthly_trend, "month_total", ("account_type", "year", "month")),
+    "v_ai_financial_data": View(
+        views.wide_ledger, "amount", ("-period_start", "account_name", "fact_key")
+    ),
 }
 
 OBSOLETE_VIEWS = ("v_top_accounts",)
@@ -42,16 +54,17 @@ RETURNS DOUBLE RETURN {money.percent_sql("part", "whole")}
 def publish(star: Star) -> dict[str, DataFrame]:
     """Make the four star tables, the eight views and ``percent_of`` usable in the session's SQL.
 
-    No data is read. The names show the star as it is now, so publish again after a load.
+    No data is read. The names show this star until another one is published or followed.
     """
     named = {
         "fact_financials": star.facts,
         "dim_account": star.accounts,
         "dim_date": star.dates,
         "dim_source": star.sources,
-        **{name: view.define(star) for name, view in VIEWS.items()},
+        **{name: view.rows(star) for name, view in VIEWS.items()},
     }
     spark = star.facts.sparkSession
+    AFTER_COMMIT.pop(spark, None)
     spark.sql(PERCENT_FUNCTION)
     for name in OBSOLETE_VIEWS:
         spark.catalog.dropTempView(name)
@@ -60,11 +73,34 @@ def publish(star: Star) -> dict[str, DataFrame]:
     return named
 
 
+def follow(warehouse: Warehouse) -> None:
+    """Publish a warehouse's star, and again whenever a job of this session has changed it."""
+    _follow_from(warehouse.snapshot())
+
+
+def _follow_from(state: Snapshot) -> None:
+    def contents(of: Snapshot) -> list:
+        return [of.root.uri, *[of.has(name) and of.parts(name) for name in schemas.STAR_TABLES]]
+
+    def after_commit(later: Snapshot) -> None:
+        if later.root.uri == shown[0] and contents(later) != shown:
+            _follow_from(later)
+
+    shown = contents(state)
+    publish(Star(state.table))
+    AFTER_COMMIT[state.spark] = after_commit
+
+
 def recreate_views(star: Star) -> DataFrame:
-    """Publish the views, and read each one's row count and control total through its name."""
+    """Publish the views, and return their ``control_totals``."""
     publish(star)
+    return control_totals(star.facts.sparkSession)
+
+
+def control_totals(spark: SparkSession) -> DataFrame:
+    """Each view's row count and control total, as read through its name."""
     return union_all(
-        star.facts.sparkSession.table(name).agg(
+        spark.table(name).agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
             money.or_zero(money.total(view.control_column)).alias("control_total"),

@@ -5,7 +5,7 @@ written to new folders, and becomes visible when the next numbered manifest name
 stops midway leaves folders that no reader sees. Nothing is overwritten or deleted.
 
     _manifests/0000000007.json
-    dim_account/part=p3f2a.../*.parquet
+    dim_account/part=p3f2a.../key_range=0/*.parquet
     fact_financials/part=p91c0.../year=2024/*.parquet
     rejects/failed_SOURCE_TIME_RUN/*.csv
 
@@ -15,9 +15,11 @@ A warehouse takes one writer at a time. One that finds its manifest number taken
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +30,15 @@ from tallyhouse.sources.dataset import literal_table
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.rejects import read_rejects, write_rejects
 
-PARTITION_COLUMNS = {"fact_financials": "year", "monthly_statements": "year_month"}
+# The name and the SQL of the value by which a table is divided into folders.
+PARTITIONS = {
+    "fact_financials": ("year", "year"),
+    "monthly_statements": ("year_month", "year_month"),
+    "dim_account": ("key_range", "shiftright(account_key, 20)"),
+}
 
-# The folder of a row's file, in the form in which manifests list it.
-PART_OF_FILE = "regexp_extract(_metadata.file_path, '/(part=[^/]+(/[^/]+)?)/[^/]+$', 1)"
+# What each session wants done after any commit that it makes.
+AFTER_COMMIT: WeakKeyDictionary[SparkSession, Callable[[Snapshot], None]] = WeakKeyDictionary()
 
 
 class WarehouseError(RuntimeError):
@@ -153,36 +160,32 @@ class Snapshot:
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has values for, and keep the others."""
-        earlier = self.parts(name) if self.has(name) else []
-        self.replace(name, rows)
-        written = {part.partition("/")[2] for part in self.parts(name)}
-        kept = [part for part in earlier if part.partition("/")[2] not in written]
-        self._tables[name]["parts"] += kept
+        parts = self._write(name, rows)
+        if not self.has(name):
+            self.create(name, {})
+        entry, written = self._entry(name), set(map(_partition_value, parts))
+        entry["schema"] = dict(rows.dtypes)
+        entry["parts"] = [p for p in entry["parts"] if _partition_value(p) not in written] + parts
+        if entry["attached"]:
+            entry["detached"] = sorted(written.union(entry.get("detached", ())))
+
+    def partitions_of(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table's rows in the partitions that ``rows`` fall into. No other folder is read."""
+        entry, value = self._entry(name), F.expr(PARTITIONS[name][1])
+        wanted = [row[0] for row in rows.select(value).distinct().collect()]
+        parts = [part for part in entry["parts"] if _partition_value(part) in map(str, wanted)]
+        return self._read(name, parts, entry["attached"]).where(value.isin(wanted))
 
     def update(self, name: str, changes: DataFrame, key: str) -> None:
         """Set the columns of ``changes`` on the rows with its unique ``key``.
 
-        Only the folders that hold such a row are written again.
+        Changes name their rows' partitions, and only those are read and written again.
         """
-        entry = self._entry(name)
-        if not entry["parts"] and not entry["attached"]:
-            return
-        located = self._read(name, entry["parts"], entry["attached"], f"{PART_OF_FILE} AS _folder")
-        hits = located.join(changes, key, "left_semi").select("_folder").distinct()
-        touched = {row["_folder"] for row in hits.collect()}
-        if not touched:
-            return
-        attached = entry["attached"] if touched - set(entry["parts"]) else None
-        stored = self._read(name, [part for part in entry["parts"] if part in touched], attached)
-
-        new = F.col("_new")
+        stored, new = self.partitions_of(name, changes), F.col("_new")
         columns = [column for column in changes.columns if column != key]
         joined = stored.join(changes.select(key, F.struct(*columns).alias("_new")), key, "left")
         chosen = {c: F.when(new.isNull(), F.col(c)).otherwise(new[c]) for c in columns}
-        rewritten = self._write(name, joined.withColumns(chosen).drop("_new"))
-        entry["parts"] = [part for part in entry["parts"] if part not in touched] + rewritten
-        if attached:
-            entry["attached"] = None
+        self.replace_partitions(name, joined.withColumns(chosen).select(stored.columns))
 
     def add_rejects(self, rejects: DataFrame, source: str, run_id: str | None = None) -> str | None:
         """Write a run's rejects and return their folder, or None if there are none."""
@@ -195,11 +198,10 @@ class Snapshot:
         """Forget a table if it exists. Its files stay where they are."""
         self._tables.pop(name, None)
 
-    def clear(self) -> None:
-        """Drop every table, reject and mark. Their files stay where they are."""
-        self._tables.clear()
-        self._reject_folders.clear()
-        self.marks.clear()
+    def drop_rejects(self, but_of_source: str) -> None:
+        """Forget the rejects of every other source. Their files stay where they are."""
+        kept = rf"failed_{re.escape(but_of_source)}_[0-9]+_[0-9]+_[0-9a-f]+"
+        self._reject_folders = [name for name in self._reject_folders if re.fullmatch(kept, name)]
 
     def commit(self) -> None:
         """Show everything that was written through this snapshot to readers, all at once."""
@@ -216,32 +218,44 @@ class Snapshot:
         except FileExistsError as error:
             raise WarehouseError(f"another writer has changed {self.root.path}") from error
         self.version += 1
+        if self.spark in AFTER_COMMIT:
+            AFTER_COMMIT[self.spark](self)
 
     def _entry(self, name: str) -> dict[str, Any]:
         if not self.has(name):
             raise WarehouseError(f"{self.root.path} has no table {name}")
         return self._tables[name]
 
-    def _read(
-        self, name: str, parts: Sequence[str], attached: str | None, *extra: str
-    ) -> DataFrame:
-        schema = self._entry(name)["schema"]
+    def _read(self, name: str, parts: Sequence[str], attached: str | None) -> DataFrame:
+        schema, detached = self._entry(name)["schema"], self._entry(name).get("detached")
         base = f"{self.root.path}/{name}"
         scans = []
         if attached:
-            scans.append(self.spark.read.schema(schemas.ddl(schema)).parquet(attached))
+            scan = self.spark.read.schema(schemas.ddl(schema)).parquet(attached)
+            scans.append(scan.where(~F.expr(PARTITIONS[name][1]).isin(detached)) if detached else scan)
         if parts:
             reader = self.spark.read.schema(schemas.ddl(schema)).option("basePath", base)
             scans.append(reader.parquet(*[f"{base}/{part}" for part in parts]))
         if not scans:
             return literal_table(self.spark, schema)
-        return union_all(scan.selectExpr(*schema, *extra) for scan in scans)
+        return union_all(scan.selectExpr(*schema) for scan in scans)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         part = f"part=p{uuid.uuid4().hex}"
         target = self.root / name / part
-        if name not in PARTITION_COLUMNS:
+        if name not in PARTITIONS:
             rows.write.parquet(target.path)
             return [part]
-        rows.write.partitionBy(PARTITION_COLUMNS[name]).parquet(target.path)
+        column, value = PARTITIONS[name]
+        divided = rows if column == value else rows.withColumn(column, F.expr(value))
+        divided.write.partitionBy(column).parquet(target.path)
         return [f"{part}/{partition}" for partition in target.folder_names()]
+
+
+def _partition_value(part: str) -> str:
+    return part.rpartition("=")[2]
+
+
+def by_partition(name: str, rows: DataFrame) -> DataFrame:
+    """Rows for the table ``name``, dealt out so that each of its folders gets few, full files."""
+    return rows.hint("rebalance", *[F.expr(sql) for sql in PARTITIONS.get(name, ())[1:]])

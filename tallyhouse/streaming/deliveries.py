@@ -1,5 +1,6 @@
 """Applying each delivery (micro-batch) of a stream to a warehouse exactly once."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import schemas
 from tallyhouse.session import using_defaults
-from tallyhouse.sources.files import ANY_FILE_AGE
+from tallyhouse.sources.files import ANY_FILE_AGE, Location
 from tallyhouse.sources.warehouse import Snapshot, Warehouse, WarehouseError
 
 # The arguments of ``DataStreamWriter.trigger``. By default a job works off what is there and stops.
@@ -26,13 +27,17 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# What a stream's mark holds instead of a number once its output has been emptied.
+HALTED = "halted"
+
 
 class Delivery(NamedTuple):
-    """The rows of one micro-batch, its number, and the warehouse mark that remembers it."""
+    """A micro-batch's rows and number, the mark that remembers it, and its stream's checkpoint."""
 
     rows: DataFrame
     number: int
     mark: str
+    checkpoint: Location
 
     def acknowledge(self, change: Snapshot) -> None:
         """Have the commit of ``change`` record that this delivery is applied."""
@@ -42,6 +47,10 @@ class Delivery(NamedTuple):
         self.acknowledge(change)
         change.commit()
 
+    def log(self, change: Snapshot, table: str, rows: DataFrame) -> None:
+        """Append new versions of a table's rows, for ``latest_revisions`` to read."""
+        change.append(table, rows.withColumn("revision", F.lit(self.number)))
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: schemas.Schema, max_bytes: int | None = None
@@ -81,13 +90,14 @@ def start(
     After a stop, Spark offers the last delivery again. The warehouse's mark tells whether that one
     was committed. The checkpoint lives in the warehouse, so the two can't be mixed up with others.
     """
-    mark, checkpoint = f"stream_{name}", warehouse.root / "_streams" / name
-    if mark in warehouse.snapshot().marks and not checkpoint.exists():
+    state = warehouse.snapshot()
+    checkpoint = warehouse.root / "_streams" / state.marks.get(f"checkpoint_{name}", name)
+    if _last_applied(state, name) >= 0 and not checkpoint.exists():
         raise WarehouseError(f"{checkpoint.path} is gone, so it is unknown what has been applied")
 
     def handle(batch: DataFrame, number: int) -> None:
-        if number > warehouse.snapshot().marks.get(mark, -1):
-            apply(Delivery(batch, number, mark))
+        if number > _last_applied(warehouse.snapshot(), name):
+            apply(Delivery(batch, number, f"stream_{name}", checkpoint))
         else:
             # The rows must still be computed, or the stream's own state would miss this delivery.
             batch.write.format("noop").mode("append").save()
@@ -102,6 +112,31 @@ def start(
         )
 
 
+def _last_applied(state: Snapshot, name: str) -> int:
+    number = state.marks.get(f"stream_{name}", -1)
+    if number == HALTED:
+        raise WarehouseError(f"a refresh has emptied the output of {name}; it has to start afresh")
+    return number
+
+
+def halt(change: Snapshot, name: str) -> None:
+    """Keep a stream whose output is being emptied from going on as if it were still there."""
+    if f"stream_{name}" in change.marks:
+        change.marks[f"stream_{name}"] = HALTED
+
+
+def start_afresh(warehouse: Warehouse, name: str) -> None:
+    """Have the next start of a halted stream read its whole feed again, under a new checkpoint.
+
+    Files that the refresh has loaded should have left the feed by then, or they count twice.
+    """
+    change = warehouse.snapshot()
+    if change.marks.pop(f"stream_{name}", None) != HALTED:
+        raise WarehouseError(f"{name} isn't halted, and would apply its feed a second time")
+    change.marks[f"checkpoint_{name}"] = f"{name}-{uuid.uuid4().hex}"
+    change.commit()
+
+
 def log_changes(
     name: str, rows: DataFrame, warehouse: Warehouse, trigger: Trigger = None
 ) -> StreamingQuery:
@@ -112,14 +147,14 @@ def log_changes(
 
     def apply(delivery: Delivery) -> None:
         change = warehouse.snapshot()
-        change.append(name, delivery.rows.withColumn("revision", F.lit(delivery.number)))
+        delivery.log(change, name, delivery.rows)
         delivery.commit(change)
 
     return start(name, rows, warehouse, apply, trigger)
 
 
 def latest_revisions(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The current rows of a table that ``log_changes`` writes."""
+    """The current rows of a table of changes with their ``revision``."""
     columns = changes.drop("revision").columns
     latest = F.max_by(F.struct(*[name for name in columns if name not in key]), "revision")
     current = changes.groupBy(*key).agg(latest.alias("latest"))

@@ -4,17 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.frames import with_columns_once
+from tallyhouse.frames import is_small
 from tallyhouse.functions import money
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import views
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.deliveries import Delivery, Trigger, start
+from tallyhouse.streaming.deliveries import Delivery, Trigger, latest_revisions, start
 
 BASELINE_MONTHS = 6
 MIN_BASELINE_MONTHS = 3
 SPIKE_FACTOR = 3
+ACCOUNT_YEAR = ("account_key", "year")
 
 
 def track_profit_loss(
@@ -41,29 +42,36 @@ def track_profit_loss(
 
 
 def watch_spikes(facts: DataFrame, warehouse: Warehouse, trigger: Trigger = None) -> StreamingQuery:
-    """Keep ``spike_alerts``: expense months above three times the mean of the six before them.
+    """Log the expense months above three times the mean of the six before them.
 
     The state has one row per account and year, with that year's monthly totals and those that lead
     into it. A delivery therefore emits all it takes to check the years that it touched again, and
-    no history is read. A late fact can raise an alert or withdraw one.
+    appends their alerts without reading any history. A late fact can raise an alert or withdraw one.
+
+    Accounts that are known not to be expenses are kept out of the state while they can be broadcast.
     """
-    key = ["account_key", "year"]
 
     def apply(delivery: Delivery) -> None:
         change = warehouse.snapshot()
         expenses = change.table("dim_account").where(F.col("account_type") == "expense")
         with Scratch(warehouse.spark, "delivery") as scratch:
-            touched = scratch.keep(delivery.rows)
-            alerts = _spikes(touched).join(expenses, "account_key", "left_semi")
-            if change.has("spike_alerts"):
-                untouched = change.table("spike_alerts").join(touched, key, "left_anti")
-                alerts = alerts.unionByName(untouched)
-            change.replace("spike_alerts", alerts.hint("rebalance"))
+            # Stored first, because a join may skip rows that the stream's state has to see.
+            years = scratch.keep(delivery.rows.select(*ACCOUNT_YEAR, _spikes().alias("spikes")))
+            delivery.log(change, "spike_alerts", years.join(expenses, "account_key", "left_semi"))
         delivery.commit(change)
 
+    others = warehouse.table("dim_account").where("lower(account_type) <> 'expense'")
+    if is_small(others := others.select("account_key")):
+        facts = facts.join(F.broadcast(others), "account_key", "left_anti")
     return start("spike_alerts", _account_years(facts), warehouse, apply, trigger)
 
 
+def spike_alerts(warehouse: Warehouse) -> DataFrame:
+    """The current result of ``watch_spikes``."""
+    years = latest_revisions(warehouse.table("spike_alerts"), ACCOUNT_YEAR)
+    return years.select(*ACCOUNT_YEAR, F.inline("spikes"))
+
+
 def _account_years(facts: DataFrame) -> DataFrame:
     """Per account and year, the ``totals`` of the previous year's last months and of all twelve."""
     leads_on = F.col("month") > 12 - BASELINE_MONTHS
@@ -78,24 +86,25 @@ def _account_years(facts: DataFrame) -> DataFrame:
     return placed.groupBy("account_key", "year").agg(F.array(*totals).alias("totals"))
 
 
-def _spikes(account_years: DataFrame) -> DataFrame:
-    def total(months_back: int) -> Column:
-        return F.get("totals", F.col("month") + (BASELINE_MONTHS - 1 - months_back))
+def _spikes() -> Column:
+    """The alerts in a row of ``_account_years``."""
 
-    earlier = [total(back) for back in range(1, BASELINE_MONTHS + 1)]
-    months = with_columns_once(
-        account_years.selectExpr("*", "explode(sequence(1, 12)) AS month"),
-        month_total=total(0),
-        baseline_total=sum(map(money.or_zero, earlier)),
-        baseline_months=sum(amount.isNotNull().cast("int") for amount in earlier),
-    )
-    count, baseline_total = F.col("baseline_months"), F.col("baseline_total")
-    is_spike = F.col("month_total") * count > baseline_total * SPIKE_FACTOR
-    return months.where((count >= MIN_BASELINE_MONTHS) & (baseline_total > 0) & is_spike).select(
-        "account_key",
-        "year",
-        "month",
-        "month_total",
-        money.mean("baseline_total", "baseline_months").alias("baseline"),
-        "baseline_months",
-    )
+    def judged(month: Column) -> Column:
+        earlier = F.array_compact(F.slice("totals", month, BASELINE_MONTHS))
+        return F.struct(
+            month.alias("month"),
+            F.get("totals", month + (BASELINE_MONTHS - 1)).alias("month_total"),
+            F.aggregate(earlier, F.lit(0).cast(money.TOTAL), F.try_add).alias("baseline"),
+            F.size(earlier).alias("baseline_months"),
+        )
+
+    def is_spike(month: Column) -> Column:
+        count, total = month["baseline_months"], month["baseline"]
+        is_high = month["month_total"] * count > total * SPIKE_FACTOR
+        return (count >= MIN_BASELINE_MONTHS) & (total > 0) & is_high
+
+    def with_mean(month: Column) -> Column:
+        return month.withField("baseline", month["baseline"].cast("double") / month["baseline_months"])
+
+    months = F.transform(F.sequence(F.lit(1), F.lit(12)), judged)
+    return F.transform(F.filter(months, is_spike), with_mean)

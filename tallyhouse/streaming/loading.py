@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.frames import spread, union_all
 from tallyhouse.functions.periods import utc_now
 from tallyhouse.jobs.keys import stage_accounts
-from tallyhouse.jobs.loading import write_documents
+from tallyhouse.jobs.loading import FEED_SOURCE, write_documents
 from tallyhouse.jobs.run_log import Run, create_missing_tables
+from tallyhouse.jobs.star_writer import write_accounts
 from tallyhouse.operators import cleaning, dimensions
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.session import run_together
 from tallyhouse.sources import exports
+from tallyhouse.sources.documents import unread_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.deliveries import Delivery, Trigger, first_copies, start
@@ -30,23 +32,28 @@ def load_exports(
     rules: CategoryRules = DEFAULT_RULES,
     trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Load a stream of documents per source into the star, in one logged run per delivery."""
+    """Load a stream of documents per source into the star, in one logged run per delivery.
+
+    A file of length zero in a ``stream_export_folder`` is listed as invalid, as in a batch load.
+    """
     for source in feeds:
         exports.export_format(source)
 
+    def documents_of(source: str, delivery: Delivery) -> DataFrame:
+        delivered = spread(delivery.rows.where(F.col("source_system") == source))
+        logs = delivery.checkpoint / "sources"
+        if "sort_name" not in feeds[source].columns or len(logs.folder_names()) != len(feeds):
+            return delivered
+        empty = unread_files(delivered, logs / str(sorted(feeds).index(source)), delivery.number)
+        return delivered.unionByName(empty, allowMissingColumns=True)
+
     def apply(delivery: Delivery) -> None:
-        by_source = {
-            source: spread(delivery.rows.where(F.col("source_system") == source))
-            for source in feeds
-        }
         with Run(warehouse, "exports") as run:
-            write_documents(run, by_source, rules)
+            write_documents(run, {source: documents_of(source, delivery) for source in feeds}, rules)
             delivery.acknowledge(run.change)
 
-    documents = union_all(
-        feeds[source].withColumn("source_system", F.lit(source)) for source in sorted(feeds)
-    )
-    return start("load_exports", documents, warehouse, apply, trigger)
+    labelled = [feeds[source].withColumn("source_system", F.lit(source)) for source in sorted(feeds)]
+    return start("load_exports", union_all(labelled, fill_missing=True), warehouse, apply, trigger)
 
 
 def load_records(
@@ -69,7 +76,7 @@ def load_records(
             run_together(
                 warehouse.spark,
                 partial(change.append, "ledger", ledger),
-                partial(change.add_rejects, rejects, "feed"),
+                partial(change.add_rejects, rejects, FEED_SOURCE),
             )
         delivery.commit(change)
 
@@ -85,7 +92,7 @@ def upsert_accounts(
     """Keep the account dimension at the description in each account's highest batch.
 
     The dimension remembers the winning record, so a late one never undoes a newer description and
-    the stream needs no state of its own.
+    the stream needs no state of its own. A delivery rewrites only the ranges of keys it changes.
     """
     winner = tuple(WINNER_COLUMNS.values())
     precedence = dimensions.first_of_latest_batch(*winner)
@@ -108,9 +115,7 @@ def upsert_accounts(
             .drop("held")
         )
         with Scratch(warehouse.spark, "delivery") as scratch:
-            accounts = stage_accounts(change, newer, scratch)
-            merged = dimensions.merge_accounts(stored, accounts, utc_now(), winner)
-            change.replace("dim_account", merged)
+            write_accounts(change, stage_accounts(change, newer, scratch), utc_now(), winner)
         delivery.commit(change)
 
     return start("upsert_accounts", raw_records, warehouse, apply, trigger)

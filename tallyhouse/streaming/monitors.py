@@ -93,10 +93,11 @@ def restatements(warehouse: Warehouse) -> DataFrame:
 def watch_stalled_runs(
     events: DataFrame, warehouse: Warehouse, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Keep ``stalled_runs``: those that ended, or are still open, over an hour after their start.
+    """Log the runs that ended, or are still open, over an hour after their start.
 
-    Time is that of the latest event seen. It can stall a run that has no new event, so the runs
-    that are open or slow are kept in ``watched_runs`` and judged again after every delivery.
+    Time is that of the latest event seen. It can stall a run that has no new event, so the open
+    runs of the last hour are kept in ``watched_runs`` and judged again after every delivery. A
+    delivery appends the verdicts on only those runs that it has news of or that have just stalled.
     """
     status = F.col("status")
     event = F.struct("event_at", "event_id", "source_system")
@@ -117,16 +118,22 @@ def watch_stalled_runs(
             changed = scratch.keep(delivery.rows)
             so_far = F.lit(change.marks.get(LATEST_EVENT)).cast("timestamp_ntz")
             clock = changed.agg(F.greatest(F.max("latest_at"), so_far).cast("string")).first()[0]
-            watched = changed.where(is_open | is_slow).drop("latest_at")
+            judged = changed.drop("latest_at").withColumn("is_changed", F.lit(True))
             if change.has("watched_runs"):
                 unchanged = change.table("watched_runs").join(changed, "run_id", "left_anti")
-                watched = watched.unionByName(unchanged)
-            watched = change.replace("watched_runs", watched.hint("rebalance"))
+                judged = judged.unionByName(unchanged.withColumn("is_changed", F.lit(False)))
 
-        waited = seconds_between(started_at, F.lit(clock).cast("timestamp_ntz"))
-        alert = F.when(is_slow, "slow").when(is_open & (waited > PATIENCE_SECONDS), "unfinished")
-        change.replace("stalled_runs", watched.withColumn("alert", alert).dropna(subset="alert"))
+            waited = seconds_between(started_at, F.lit(clock).cast("timestamp_ntz"))
+            alert = F.when(is_slow, "slow").when(is_open & (waited > PATIENCE_SECONDS), "unfinished")
+            news = judged.where(F.col("is_changed") | alert.isNotNull()).withColumn("alert", alert)
+            delivery.log(change, "stalled_runs", news.drop("is_changed"))
+            change.replace("watched_runs", judged.where(is_open & alert.isNull()).drop("is_changed"))
         change.marks[LATEST_EVENT] = clock
         delivery.commit(change)
 
     return start("stalled_runs", runs, warehouse, apply, trigger)
+
+
+def stalled_runs(warehouse: Warehouse) -> DataFrame:
+    """The current result of ``watch_stalled_runs``."""
+    return latest_revisions(warehouse.table("stalled_runs"), ["run_id"]).dropna(subset="alert")

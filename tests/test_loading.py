@@ -216,6 +216,43 @@ def test_a_full_refresh_drops_everything_and_applies_the_new_rules(warehouse, fo
         assert logged(warehouse, "source_system") == [("rootfi",)]
 
 
+@pytest.mark.parametrize("fault", [PowerCut, OSError])
+def test_a_refresh_that_stops_midway_leaves_the_old_star(
+    warehouse, folders, tmp_path, monkeypatch, fault
+):
+    attach_star(warehouse, tmp_path / "star", [account(1, "Old")], [fact(1, "2022-01", 5)])
+    read_folder = lifecycle.read_export_folder
+
+    def fail_on_the_second(spark, folder):
+        if folder == folders["rootfi"]:
+            raise fault
+        return read_folder(spark, folder)
+
+    monkeypatch.setattr(lifecycle, "read_export_folder", fail_on_the_second)
+    with pytest.raises((PowerCut, LoadFailed)):
+        lifecycle.full_refresh(warehouse, folders, confirmed=True)
+    ledger = views.wide_ledger(lifecycle.star_of(warehouse))
+    assert values(ledger, "account_name", "amount") == [("Old", 5)]
+    assert fault is PowerCut or logged(warehouse, "source_system", "status") == [("rootfi", "failed")]
+
+
+def test_sql_shows_each_load_at_once_and_in_order(spark, warehouse, folders):
+    lifecycle.initialize(warehouse)
+    profits = "SELECT year_quarter, net_profit FROM v_profit_loss"
+    loading.load_exports(warehouse, "rootfi", folders["rootfi"])
+    assert values(spark.sql(profits)) == [("2024-Q1", 400)]
+
+    loading.load_exports(Warehouse(spark, warehouse.root.path), "quickbooks", folders["quickbooks"])
+    assert values(spark.sql(profits)) == [("2023-Q4", 600), ("2024-Q1", 1750)]
+    assert (spark.table("fact_financials").count(), spark.table("dim_source").count()) == (9, 2)
+    growth = values(spark.table("v_yoy_growth"), "current_year", "absolute_growth")
+    assert growth == sorted(growth, reverse=True)
+    trend = values(spark.table("v_trend_analysis"), "account_type", "year", "month")
+    assert trend == sorted(trend)
+    ledger = values(spark.table("v_ai_financial_data"), "period_start", "account_name")
+    assert ledger == sorted(ledger, key=lambda row: (-row[0].toordinal(), row[1]))
+
+
 def test_initializing_creates_only_what_is_missing(spark, warehouse):
     assert sorted(values(lifecycle.initialize(warehouse))) == [
         (name, True, 0) for name in sorted(schemas.WAREHOUSE_TABLES)
@@ -234,6 +271,7 @@ def test_merging_inserts_updates_and_skips(spark, warehouse, tmp_path):
         fact(1, "2024-01", 7),
         fact(1, "2024-01", 10, source_record_id="same"),
         fact(1, "2024-01", 10, source_record_id="euro"),
+        fact(1, "2022-01", 1),
     ]
     attach_star(warehouse, tmp_path / "star", [account(1, "Rent")], stored)
     records = raw(
@@ -256,7 +294,8 @@ def test_merging_inserts_updates_and_skips(spark, warehouse, tmp_path):
     ]
     facts = sorted(values(warehouse.table("fact_financials"), "fact_key", "amount", "currency"))
     assert facts[:4] == [(1, Decimal("9.50"), "USD"), (2, 7, "USD"), (3, 10, "USD"), (4, 10, "EUR")]
-    assert len(facts) == 6
+    assert len(facts) == 7
+    assert set(values(warehouse.snapshot().written_rows("fact_financials"), "year")) == {(2024,)}
     assert values(warehouse.rejects(), "record_id") == [(7,)]
     assert quality.orphan_facts(lifecycle.star_of(warehouse)).isEmpty()
 

@@ -16,7 +16,7 @@ from tallyhouse.session import using_settings
 from tallyhouse.sources.documents import stream_export_folder
 from tallyhouse.sources.warehouse import Snapshot, WarehouseError
 from tallyhouse.streaming import figures, loading, monitors
-from tallyhouse.streaming.deliveries import first_copies, read_feed
+from tallyhouse.streaming.deliveries import first_copies, read_feed, start_afresh
 from tests.samples import REPORT, STATEMENT
 from tests.support import (
     NOON,
@@ -97,16 +97,76 @@ def test_export_files_load_as_they_arrive(spark, warehouse, tmp_path):
     (tmp_path / "reports" / "2.json").write_text("{cut off")
     shutil.copy(tmp_path / "reports" / "1.json", tmp_path / "reports" / "3.json")
     os.utime(tmp_path / "reports" / "3.json", (0, 0))
+    (tmp_path / "statements" / "2.json").touch()
     loading.load_exports(feeds, warehouse).awaitTermination()
     assert sorted(values(audit.document_totals(warehouse))) == [
         ("quickbooks", 1, "valid", 6, 1, 5, 3080),
         ("quickbooks", 2, "invalid_json", 0, 0, 0, 0),
         ("quickbooks", 3, "valid", 6, 1, 5, 3080),
         ("rootfi", 1, "valid", 3, 0, 2, 600),
+        ("rootfi", 2, "invalid_json", 0, 0, 0, 0),
     ]
     assert quality.orphan_facts(lifecycle.star_of(warehouse)).isEmpty()
 
 
+def test_a_refresh_loses_no_streamed_record(warehouse, feed):
+    deliver = feed(loading.load_records, schemas.RAW_RECORDS)
+    deliver(record(1), record(2), record(9, amount="x"))
+    lifecycle.full_refresh(warehouse, {}, confirmed=True)
+    deliver(record(1), record(2), record(3))
+    assert sorted(values(warehouse.table("ledger"), "record_id")) == [(1,), (2,), (3,)]
+    assert values(warehouse.rejects(), "record_id") == [(9,)]
+
+
+def test_a_stream_whose_output_was_emptied_refuses_until_it_starts_afresh(warehouse, feed):
+    deliver = feed(loading.upsert_accounts, schemas.RAW_RECORDS)
+    deliver(record(1, "Rent"))
+    with pytest.raises(WarehouseError, match="isn't halted"):
+        start_afresh(warehouse, "upsert_accounts")
+    lifecycle.full_refresh(warehouse, {}, confirmed=True)
+    with pytest.raises(WarehouseError, match="start afresh"):
+        deliver(record(2, "Wages"))
+    start_afresh(warehouse, "upsert_accounts")
+    deliver()
+    assert sorted(values(warehouse.table("dim_account"), "account_name")) == [("Rent",), ("Wages",)]
+
+
+def rows_written_by(action, warehouse, table):
+    """How many rows an action writes to a table, and how many of its files it replaces."""
+    before = set(warehouse.table(table).inputFiles())
+    action()
+    after = set(warehouse.table(table).inputFiles())
+    return warehouse.spark.read.parquet(*after - before).count(), len(before - after)
+
+
+def test_one_record_rewrites_only_the_range_of_its_account(warehouse, feed, tmp_path):
+    accounts = [account(number << 20, name) for number, name in enumerate(["Rent", "Tax", "Fees"])]
+    attach_star(warehouse, tmp_path / "star", accounts)
+    deliver = feed(loading.upsert_accounts, schemas.RAW_RECORDS)
+    deliver(record(1, "RENT"), record(2, "TAX"))
+    later = record(3, "tax", batch_id=2)
+    assert rows_written_by(lambda: deliver(later), warehouse, "dim_account") == (1, 1)
+    names = values(warehouse.table("dim_account").orderBy("account_key"), "account_name")
+    assert names == [("RENT",), ("tax",), ("Fees",)]
+
+
+def test_one_fact_appends_one_year_of_alerts(warehouse, feed, tmp_path):
+    attach_star(warehouse, tmp_path / "star", [account(key, f"A{key}") for key in range(9)])
+    deliver = feed(figures.watch_spikes, schemas.FACTS)
+    deliver(*[fact(key, f"2024-{month}", 10**month) for key in range(9) for month in (1, 2, 3, 4)])
+    late = fact(1, "2024-01", 10_000)
+    assert rows_written_by(lambda: deliver(late), warehouse, "spike_alerts") == (1, 0)
+    assert figures.spike_alerts(warehouse).count() == 8
+
+
+def test_one_event_appends_one_verdict(warehouse, feed):
+    deliver = feed(monitors.watch_stalled_runs, schemas.RUN_EVENTS)
+    deliver(*[event(number, f"run {number}", "started", 100 * number) for number in range(9)])
+    late = event(9, "run 0", "completed", 5)
+    assert rows_written_by(lambda: deliver(late), warehouse, "stalled_runs") == (1, 0)
+    assert monitors.stalled_runs(warehouse).count() == 7
+
+
 def test_a_late_record_never_undoes_a_newer_description(warehouse, feed):
     deliver = feed(loading.upsert_accounts, schemas.RAW_RECORDS)
 
@@ -150,11 +210,11 @@ def test_late_facts_raise_and_withdraw_spike_alerts(warehouse, feed, tmp_path):
     deliver = feed(figures.watch_spikes, schemas.FACTS)
     months = {"2023-06": 999, "2023-07": 10, "2023-10": 10, "2024-01": "30.01"}
     deliver(*[fact(key, month, amount) for key in (1, 2) for month, amount in months.items()])
-    assert warehouse.table("spike_alerts").isEmpty()
+    assert figures.spike_alerts(warehouse).isEmpty()
     deliver(fact(1, "2023-12", 10), fact(2, "2023-12", 10))
-    assert values(warehouse.table("spike_alerts").drop("month_total")) == [(2, 2024, 1, 10.0, 3)]
+    assert values(figures.spike_alerts(warehouse).drop("month_total")) == [(2, 2024, 1, 10.0, 3)]
     deliver(fact(2, "2023-07", "0.01"))
-    assert warehouse.table("spike_alerts").isEmpty()
+    assert figures.spike_alerts(warehouse).isEmpty()
 
 
 def test_a_late_record_counts_in_its_own_hour(warehouse, feed):
@@ -181,7 +241,7 @@ def test_stalled_runs_arise_with_time_and_are_corrected_by_late_events(warehouse
     deliver = feed(monitors.watch_stalled_runs, schemas.RUN_EVENTS)
 
     def alerts():
-        return dict(values(warehouse.table("stalled_runs"), "run_id", "alert"))
+        return dict(values(monitors.stalled_runs(warehouse), "run_id", "alert"))
 
     deliver(event(1, "a", "started", 0), event(2, "b", "started", 0), event(3, "c", "failed", 60))
     assert alerts() == {}
