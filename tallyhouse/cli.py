@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import schemas
 from tallyhouse.jobs import audit, deltas, lifecycle, loading
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.operators.runs import run_states
 from tallyhouse.plans.index import all_plans
-from tallyhouse.reports import catalog
-from tallyhouse.reports.questions import Assistant, Unanswerable
+from tallyhouse.reports import catalog, questions
 from tallyhouse.session import build_session
+from tallyhouse.sources.dataset import literal_table
 from tallyhouse.sources.exports import FORMATS
 from tallyhouse.sources.warehouse import Warehouse, WarehouseError
 
@@ -97,7 +98,9 @@ def sql(spark: SparkSession, options: Options) -> DataFrame:
 def ask(spark: SparkSession, options: Options) -> DataFrame:
     """answer a common finance question"""
     star = lifecycle.star_of(Warehouse(spark, options.warehouse))
-    return Assistant(star, options.as_of).answer(options.question).rows
+    asked = literal_table(spark, schemas.QUESTIONS, [(1, options.question, options.as_of)])
+    answer = questions.answer_all(star, asked).drop("question_id", "question")
+    return answer.orderBy("measure", "period", "position")
 
 
 def plan(spark: SparkSession, options: Options) -> DataFrame:
@@ -157,7 +160,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(options.output)
         else:
             result.show(options.rows, truncate=False)
-    except (PySparkException, WarehouseError, Unanswerable, OSError, ValueError) as error:
+    except (PySparkException, WarehouseError, OSError, ValueError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
     return 0

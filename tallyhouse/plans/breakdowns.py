@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import inputs
 from tallyhouse.plans import sql_parts as sql
-from tallyhouse.reports import breakdowns, estimates, timing
+from tallyhouse.reports import breakdowns, currencies, estimates, timing
+from tallyhouse.sources.dataset import read_table
 
 SEARCH_TERMS = ("wages", "lease", "café", "r&d", "rd_")
 
@@ -70,6 +71,34 @@ FROM {sql.BOOKED} GROUP BY 1, 2
 """
 
 
+def profit_loss_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report quarterly profit and loss in US dollars, at each fact's monthly exchange rate."""
+    rates = read_table(spark, data_dir, "exchange_rates")
+    return currencies.converted_profit_loss(Star.read(spark, data_dir), rates)
+
+
+CURRENCY_CODE = f"coalesce(nullif(upper({sql.strip('currency')}), ''), 'USD')"
+
+PROFIT_LOSS_IN_ONE_CURRENCY_SQL = f"""
+WITH rates AS (SELECT *, {CURRENCY_CODE} AS code FROM exchange_rates WHERE rate > 0),
+facts AS (SELECT *, {CURRENCY_CODE} AS code FROM {sql.BOOKED}),
+converted AS (
+    SELECT year_quarter, account_type, (rates.year, rates.month) < (facts.year, facts.month)
+               AND rate IS NOT NULL AS is_carried,
+           if(facts.code = 'USD', amount, round(amount * rate, 2)) AS amount
+    FROM facts LEFT JOIN rates ON rates.code = nullif(facts.code, 'USD')
+     AND rates.year * 100 + rates.month <= facts.year * 100 + facts.month
+    QUALIFY row_number() OVER (PARTITION BY fact_key
+        ORDER BY rates.year DESC, rates.month DESC, published_at DESC, rate_id DESC) = 1)
+SELECT year_quarter, count(*) AS fact_count, count(*) FILTER (is_carried) AS carried_count,
+       count(*) - count(amount) AS unconverted_count, {sql.sum_of("revenue")} AS revenue,
+       {sql.sum_of("cogs")} AS cogs, {sql.sum_of("expense")} AS expenses,
+       revenue - cogs AS gross_profit, gross_profit - expenses AS net_profit,
+       {sql.percent("net_profit", "revenue")} AS profit_margin_percent
+FROM converted GROUP BY year_quarter
+"""
+
+
 def expense_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each quarter's change in expenses by the category and the account that moved most."""
     return breakdowns.expense_change_drivers(Star.read(spark, data_dir))

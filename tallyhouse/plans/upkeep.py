@@ -1,22 +1,19 @@
 """Plans that set up, query and maintain a warehouse around a data set's star."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
-from functools import partial
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.frames import union_all
 from tallyhouse.jobs import lifecycle, upkeep
 from tallyhouse.operators.facts import ENTRY
+from tallyhouse.operators.overlap import SOURCE_ORDER
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import inputs
 from tallyhouse.plans import sql_parts as sql
-from tallyhouse.reports import catalog
-from tallyhouse.reports.questions import Assistant
-from tallyhouse.session import run_together
+from tallyhouse.reports import catalog, questions
+from tallyhouse.sources.dataset import read_table
 
 # Ranking in the query lets Spark keep only the leaders. The view's own rank numbers every account.
 TOP_EXPENSES_AGAINST_REVENUE = """
@@ -31,15 +28,6 @@ FROM expenses JOIN v_profit_loss USING (year, year_quarter) WHERE rank_in_quarte
 ORDER BY year_quarter, rank_in_quarter
 """
 
-COMMON_QUESTIONS = (
-    "What was revenue in Q3 2025?",
-    "What was the profit in each quarter last year?",
-    "Show the revenue trend for 2024.",
-    "Show expenses by category this year.",
-    "What are the top 5 expense accounts?",
-    "Which expense categories grew most in 2024?",
-)
-
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create what a warehouse with only the stored star lacks, and list its tables."""
@@ -117,40 +105,11 @@ ORDER BY year_quarter, rank_in_quarter
 
 
 def answer_question(
-    spark: SparkSession,
-    data_dir: str,
-    questions: Sequence[str] = COMMON_QUESTIONS,
-    as_of: date = date(2025, 10, 15),
+    spark: SparkSession, data_dir: str, list_length: int = questions.LIST_LENGTH
 ) -> DataFrame:
-    """Answer plain-language finance questions, as rows of question, label and amount."""
-    assistant = Assistant(Star.read(spark, data_dir), as_of)
-    answers = run_together(spark, *[partial(assistant.answer, question) for question in questions])
-    return union_all(
-        answer.rows.select(F.lit(question).alias("question"), "label", "amount")
-        for question, answer in zip(questions, answers, strict=True)
-    )
-
-
-ANSWER_QUESTION_SQL = f"""
-WITH categories AS (
-    SELECT account_category, sum(amount) FILTER (year = 2025) AS this_year,
-           sum(amount) FILTER (year = 2024) - sum(if(year = 2023, amount, 0)) AS growth
-    FROM {sql.BOOKED} WHERE account_type = 'expense' AND account_category IS NOT NULL GROUP BY ALL),
-answers(number, label, amount) AS (
-    SELECT 1, 'revenue', sum(amount) FROM {sql.LINKED}
-    WHERE account_type = 'revenue' AND year_quarter = '2025-Q3'
-    UNION ALL SELECT 2, year_quarter, {sql.sum_of("revenue")} - {sql.sum_of("cogs", "expense")}
-    FROM {sql.BOOKED} WHERE year = 2024 GROUP BY year_quarter
-    UNION ALL SELECT 3, year_month, sum(amount)
-    FROM {sql.BOOKED} JOIN dim_date ON date_key = period_start_key
-    WHERE account_type = 'revenue' AND dim_date.year = 2024 GROUP BY year_month
-    UNION ALL SELECT 4, account_category, this_year FROM categories WHERE this_year IS NOT NULL
-    UNION ALL (SELECT 5, account_name, sum(amount) FROM {sql.LINKED}
-               WHERE account_type = 'expense' GROUP BY account_name ORDER BY 3 DESC, 2 LIMIT 5)
-    UNION ALL (SELECT 6, account_category, growth FROM categories
-               WHERE growth IS NOT NULL ORDER BY 3 DESC, 2 LIMIT 10))
-SELECT {list(COMMON_QUESTIONS)}[number] AS question, label, amount FROM answers
-"""
+    """Answer every plain-language question of the data set, or say why it can't be answered."""
+    asked = read_table(spark, data_dir, "questions")
+    return questions.answer_all(Star.read(spark, data_dir), asked, list_length)
 
 
 def deduplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +129,28 @@ QUALIFY row_number() OVER (entry ORDER BY created_at DESC, fact_key DESC) = 1
 """
 
 
+def resolve_source_overlap(
+    spark: SparkSession, data_dir: str, source_order: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """Write a ledger in which an entry of several sources counts once, and total what it dropped."""
+    warehouse = inputs.star_copy(spark, data_dir, "fact_financials", "dim_account")
+    return upkeep.resolve_source_overlap(warehouse, source_order)
+
+
+RESOLVE_SOURCE_OVERLAP_SQL = f"""
+WITH judged AS (
+    SELECT *, rank() OVER (
+        PARTITION BY period_start_key, period_end_key, account_type,
+                     lower({sql.strip("account_name")})
+        ORDER BY source_system <> 'quickbooks', source_system <> 'rootfi', source_system) = 1 AS kept
+    FROM {sql.BOOKED})
+SELECT year_quarter, account_type, source_system, count(*) FILTER (kept) AS kept_count,
+       sum(if(kept, amount, 0)) AS kept_amount, count(*) FILTER (NOT kept) AS dropped_count,
+       sum(if(kept, 0, amount)) AS dropped_amount
+FROM judged GROUP BY ALL
+"""
+
+
 def refresh_monthly_metrics(
     spark: SparkSession, data_dir: str, built_at: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:

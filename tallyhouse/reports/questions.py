@@ -1,140 +1,250 @@
-"""Answering a plain-language question: draft SQL, check it, run it, and repair it if it fails.
+"""Answering a whole table of plain-language finance questions in one job.
 
-Writing the SQL is left to a ``Drafter``, which will usually call a language model. The built-in
-one needs none and knows a handful of common questions.
+A question is *drafted* by looking for known phrases, which say what to add up, over which periods
+and by what. It is *checked* by striking those phrases out: if a word is left, the question is not
+understood. It is then *repaired* up to twice, by respelling that word, and otherwise refused rather
+than answered in part. Questions that ask the same are *run* once, on monthly totals of one scan.
 """
 
-import re
-from collections.abc import Callable
-from datetime import date
-from typing import NamedTuple
-
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all, with_columns_once
+from tallyhouse.functions import money, periods
+from tallyhouse.functions.text import plain
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.star import Star
-from tallyhouse.reports import catalog
-from tallyhouse.sources.scratch import materialize
-
-MAX_REPAIRS = 2
-DEFAULT_LIMIT = 10
-
-
-class Request(NamedTuple):
-    """What a drafter is told. For a repair, it includes the failed SQL and Spark's message."""
-
-    question: str
-    as_of: date
-    schema: str
-    failed_sql: str | None = None
-    error: str | None = None
-
-
-class Answer(NamedTuple):
-    """The computed rows, the SQL that gave them, and how often it had to be repaired."""
-
-    rows: DataFrame
-    sql: str
-    repairs: int
-
-
-class Unanswerable(RuntimeError):
-    """No working query was found for a question."""
-
-
-Drafter = Callable[[Request], str]
-
-# What a question mentions, tried in order, and the query for its answer as (label, amount) rows.
-TEMPLATES = {
-    r"\baccounts?\b": """
-        SELECT account_name AS label, sum(amount) AS amount FROM v_ai_financial_data
-        WHERE {period} AND account_type = '{account_type}'
-        GROUP BY label ORDER BY amount DESC, label LIMIT {limit}""",
-    r"\bcategor(y|ies) (grew|rose|increased)\b": """
-        SELECT account_category AS label, absolute_growth AS amount FROM v_yoy_growth
-        WHERE current_year = {year} AND account_type = '{account_type}'
-        ORDER BY amount DESC, label LIMIT {limit}""",
-    r"\bcategor(y|ies)\b": """
-        SELECT account_category AS label, sum(total_amount) AS amount FROM v_category_performance
-        WHERE {period} AND account_type = '{account_type}' GROUP BY label
-        ORDER BY amount DESC, label LIMIT {limit}""",
-    r"\b(net )?profit( (in each|by|per) quarter)?\b": """
-        SELECT year_quarter AS label, net_profit AS amount FROM v_profit_loss
-        WHERE {period} ORDER BY label""",
-    r"\b(trends?|monthly|by month)\b": """
-        SELECT year_month AS label, total_amount AS amount FROM v_monthly_summary
-        WHERE {period} AND account_type = '{account_type}' ORDER BY label""",
-    r"\b(revenue|sales|income|expenses?|cost of goods|cogs)\b": """
-        SELECT '{account_type}' AS label, sum(amount) AS amount FROM v_ai_financial_data
-        WHERE {period} AND account_type = '{account_type}'""",
+from tallyhouse.reports.assistant import MAX_REPAIRS
+from tallyhouse.sources.scratch import Scratch, materialize
+
+LIST_LENGTH = 10
+EVERY_LINE = 2**31 - 1
+
+MONTHS = (
+    *("january", "february", "march", "april", "may", "june"),
+    *("july", "august", "september", "october", "november", "december"),
+)
+YEAR = "(?:19|20)[0-9]{2}"
+PART_OF_YEAR = f"q[1-4]|{'|'.join(MONTHS)}"
+
+# The phrases that are understood, in lower case and without punctuation.
+PERIOD = (
+    f"(?:this|last) (?:quarter|month)|{YEAR} q[1-4]|(?:{PART_OF_YEAR})(?: (?:of |in )?{YEAR})?|{YEAR}"
+)
+MEASURES = {
+    "revenue": "revenues?|(?<!cost of )sales|(?<!net )income|performance",
+    "cogs": "cogs|cost of (?:goods(?: sold)?|sales)|performance",
+    "expenses": "expenses?|performance",
+    "profit": "(?:net )?profits?|net income|performance",
 }
-
-# The words that choose an account type, tried in order. Without any, a question is about expenses.
-TYPE_WORDS = {
-    "cogs": r"\b(cogs|cost of (goods( sold)?|sales))\b",
-    "revenue": r"\b(revenue|sales|income)\b",
-    "expense": r"\bexpenses?\b",
+GROUPINGS = {
+    "account": "accounts?",
+    "category": "categor(?:y|ies)",
+    "quarter": "quarterly(?: trends?)?|(?:each|by|per) quarter",
+    "month": "monthly|(?<!quarterly )trends?|over time|(?:each|by|per) month",
+}
+RANKING = "(?:top|largest|biggest|highest|most)(?: ([1-9][0-9]{0,2}))?"
+INCREASE = "increased?|growth|grew|rose"
+YEAR_OVER_YEAR = "year over year"
+FILLERS = (
+    "what|which|how much|was|were|is|are|had|show|give|list|me|our|the|total|in|for|of|by|and"
+    "|compare|compared (?:to|with)|versus|vs"
+)
+
+# A word that is one letter from one of these is repaired. Shorter ones would be guesses.
+SPELLINGS = (
+    *("account", "accounts", "biggest", "categories", "category", "compare", "expense", "expenses"),
+    *("highest", "increase", "largest", "monthly", "performance", "profit", "quarter", "revenue"),
+    *[month for month in MONTHS if len(month) > 5],
+)
+
+# How each account type enters a measure.
+SIGNS = {
+    "revenue": {"revenue": 1},
+    "cogs": {"cogs": 1},
+    "expenses": {"expense": 1},
+    "profit": {"revenue": 1, "cogs": -1, "expense": -1},
 }
-YEAR_WORDS = r"\b(?:19|20)[0-9]{2}\b"
-QUARTER_WORDS = r"\bq([1-4])\b"
-TOP_WORDS = r"\b(?:top|largest|biggest|most)(?: ([0-9]{1,3}))?\b"
-FILLER_WORDS = r"\b(what|which|how much|was|were|is|are|show|me|compare|the|total|in|for|by|and)\b"
 
+# What makes two requests the same: ``months`` from the month ``first``, less those ``back`` before.
+REQUEST = ["measure", "grouping", "first", "months", "back"]
 
-def template_drafter(request: Request) -> str:
-    """Fill the first fitting template with the question's years, quarters, type and limit.
 
-    A question with words that the template makes no use of is refused, not answered in part.
+def answer_all(star: Star, questions: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
+    """Every line of the answer to every row of (question_id, question, as_of).
+
+    A question has a line for each period and measure, and within those for each account, category,
+    month or quarter if it asks for them. ``status`` is answered, no_facts, or refused with a
+    ``reason``. The period and measure columns show how the question was read:
+
+    - A month or quarter without a year is in the last year named, or else in that of ``as_of``.
+    - No period means all time, or for an increase the year of ``as_of``.
+    - An increase is over the period before, or over the same one a year before if the question
+      says so. It needs facts in the later period; missing earlier ones count as 0.
+    - A ranking without a number has one line if it is asked in the singular, else ``list_length``.
     """
-    this_year = request.as_of.year
-    text = request.question.lower()
-    text = text.replace("this year", str(this_year)).replace("last year", str(this_year - 1))
-    topic = next((words for words in TEMPLATES if re.search(words, text)), None)
-    if topic is None or request.error:
-        raise Unanswerable(request.error or f"no template fits {request.question!r}")
-
-    quarters = re.findall(QUARTER_WORDS, text)
-    years = re.findall(YEAR_WORDS, text) or ([str(this_year)] if quarters else [])
-    mentioned = {"year": years, "quarter": quarters}
-    period = [f"{name} IN ({', '.join(values)})" for name, values in mentioned.items() if values]
-    kind = next((kind for kind, words in TYPE_WORDS.items() if re.search(words, text)), "expense")
-    limit = next((number or DEFAULT_LIMIT for number in re.findall(TOP_WORDS, text)), "ALL")
-    slots = {
-        "period": (" AND ".join(period) or "true", f"{YEAR_WORDS}|{QUARTER_WORDS}"),
-        "year": (max(years, default=this_year), YEAR_WORDS),
-        "account_type": (kind, TYPE_WORDS[kind]),
-        "limit": (limit, TOP_WORDS),
-    }
+    scratch = Scratch(questions.sparkSession, "answers")
+    drafts = scratch.keep(_drafts(questions, list_length))
+    lines = _monthly_lines(star)
+    spans = F.min("month").alias("first"), (F.max("month") - F.min("month") + 1).alias("months")
+    first, months = lines.where("grouping = 'total'").agg(*spans).first()
+    drafts = drafts.fillna({"first": first or 0, "months": months or 1})
+
+    requests = drafts.where(F.isnull("reason")).groupBy(REQUEST).agg(F.max("limit").alias("limit"))
+    answers = scratch.keep(_run(scratch.keep(requests), lines))
+    status = F.when(F.isnotnull("reason"), "refused").when(F.isnull("amount"), "no_facts")
+    return (
+        lookup(drafts, answers, REQUEST, "left", spread_by=["question_id"])
+        .where("position IS NULL OR position <= limit")
+        .select(
+            "question_id",
+            "question",
+            status.otherwise("answered").alias("status"),
+            "reason",
+            "repairs",
+            F.concat("measure", F.expr("if(back > 0, ' increase', '')")).alias("measure"),
+            "period",
+            "position",
+            "label",
+            "amount",
+        )
+    )
 
-    used = [words for slot, (_, words) in slots.items() if f"{{{slot}}}" in TEMPLATES[topic]]
-    if unused := re.findall(r"\w+", re.sub("|".join([*used, topic, FILLER_WORDS]), "", text)):
-        raise Unanswerable(f"no template understands {' '.join(unused)!r}")
-    return TEMPLATES[topic].format_map({slot: value for slot, (value, _) in slots.items()})
 
+def _phrase(*patterns: str) -> str:
+    return rf"(?<!\S)(?:{'|'.join(patterns)})(?!\S)"
 
-class Assistant:
-    """Answers questions about one star, whose tables and views it publishes."""
 
-    def __init__(self, star: Star, as_of: date, drafter: Drafter = template_drafter):
-        self.spark = star.facts.sparkSession
-        self.as_of = as_of
-        self.drafter = drafter
-        self.schema = "\n".join(
-            f"{name}({', '.join(' '.join(column) for column in rows.dtypes)})"
-            for name, rows in catalog.publish(star).items()
-        )
+def _mentioned(options: dict[str, str]) -> Column:
+    found = [F.when(F.col("text").rlike(_phrase(words)), name) for name, words in options.items()]
+    return F.array_compact(F.array(*found))
+
 
-    def answer(self, question: str) -> Answer:
-        """Compute the answer, handing a failing query back to the drafter up to twice."""
-        request = Request(question, self.as_of, self.schema)
-        for repairs in range(MAX_REPAIRS + 1):
-            sql = self.drafter(request).strip().removesuffix(";")
-            try:
-                return Answer(materialize(self._checked(sql), "answer"), sql, repairs)
-            except PySparkException as error:
-                request = request._replace(failed_sql=sql, error=str(error))
-        raise Unanswerable(request.error)
-
-    def _checked(self, sql: str) -> DataFrame:
-        """Only a query parses as a subquery, so no draft can create, change or drop anything."""
-        return self.spark.sql(f"SELECT * FROM ({sql}\n)")
+def _checked(questions: DataFrame) -> DataFrame:
+    """Add the repaired ``text``, its number of ``repairs``, and its first ``unknown`` word."""
+    text = plain(F.coalesce("question", F.lit("")), " ")
+    for words, years_back in (("this year", 0), ("last year", 1)):
+        text = F.regexp_replace(text, F.lit(_phrase(words)), (F.year("as_of") - years_back).cast("string"))
+    phrases = [PERIOD, *MEASURES.values(), *GROUPINGS.values(), RANKING, INCREASE, YEAR_OVER_YEAR]
+    unknown = F.regexp_substr(F.regexp_replace("text", _phrase(*phrases, FILLERS), ""), F.lit(r"\S+"))
+    near = F.filter(F.lit(list(SPELLINGS)), lambda word: F.levenshtein(word, "unknown", 1) == 1)
+    respelled = F.regexp_replace("text", F.format_string(_phrase("%s"), "unknown"), F.col("meant"))
+    repaired = {
+        "text": F.coalesce(respelled, "text"),
+        "repairs": F.col("repairs") + F.isnotnull("meant").cast("int"),
+    }
+    rows = with_columns_once(questions, text=text, repairs=F.lit(0))
+    for _ in range(MAX_REPAIRS):
+        rows = with_columns_once(with_columns_once(rows, unknown=unknown), meant=F.get(near, 0))
+        rows = rows.withColumns(repaired).drop("unknown", "meant")
+    return rows.withColumn("unknown", unknown)
+
+
+def _period(words: Column) -> Column:
+    """The label, the ``first`` month and the number of ``months`` of a ``PERIOD``."""
+    named_years = F.regexp_extract_all("text", F.lit(_phrase(YEAR)), 0)
+    year = F.coalesce(F.regexp_substr(words, F.lit(YEAR)), F.try_element_at(named_years, F.lit(-1)))
+    january = F.coalesce(year.cast("int"), F.year("as_of")) * 12
+    month = F.array_position(F.lit(list(MONTHS)), F.substring_index(words, " ", 1)).cast("int")
+    quarter = F.regexp_substr(words, F.lit("(?<=q)[1-4]")).cast("int")
+    months = F.when((month > 0) | words.endswith("month"), 1).when(words.contains("q"), 3).otherwise(12)
+    now = F.year("as_of") * 12 + F.month("as_of") - 1
+    first = (
+        F.when(words.startswith("this"), now - now % months)
+        .when(words.startswith("last"), now - now % months - months)
+        .otherwise(january + F.greatest(month - 1, 3 * quarter - 3, F.lit(0)))
+    )
+    label = (
+        F.when(months == 1, periods.month_number_label(first))
+        .when(months == 3, periods.quarter_label(*periods.year_and_quarter(F.floor(first / 3))))
+        .otherwise(words)
+    )
+    return F.struct(label.alias("period"), first.alias("first"), months.alias("months"))
+
+
+def _drafts(questions: DataFrame, list_length: int) -> DataFrame:
+    """A row per question, period and measure, or a single one with the ``reason`` for refusing."""
+    text, measures, groupings = F.col("text"), F.col("measures"), F.col("groupings")
+    is_increase = text.rlike(_phrase(INCREASE, YEAR_OVER_YEAR))
+    named = F.regexp_extract_all("text", F.lit(_phrase(PERIOD)), 0)
+    implied = F.when(is_increase & (F.size(named) == 0), F.array(F.year("as_of").cast("string")))
+    read = with_columns_once(
+        _checked(questions),
+        measures=_mentioned(MEASURES),
+        groupings=_mentioned(GROUPINGS),
+        spans=F.array_distinct(F.transform(F.coalesce(implied, named), _period)),
+    )
+
+    grouping = F.coalesce(F.get(groupings, 0), F.lit("total"))
+    is_list, is_ranking = grouping.isin("account", "category"), text.rlike(_phrase(RANKING))
+    reason = (
+        F.when(F.isnotnull("unknown"), F.concat(F.lit("unknown word: "), "unknown"))
+        .when((F.size(measures) == 0) & ~is_list, "nothing to add up")
+        .when(F.size(groupings) > 1, "more than one grouping")
+        .when(is_ranking & ~is_list, "only accounts and categories are ranked")
+        .when(is_increase & grouping.isin("month", "quarter"), "a trend has no single increase")
+    )
+    limit = F.coalesce(
+        F.when(grouping == "total", 1).when(~is_ranking, EVERY_LINE),
+        F.regexp_extract(text, _phrase(RANKING), 1).try_cast("int"),
+        F.when(text.rlike(_phrase("account|category")), 1).otherwise(list_length),
+    )
+    all_time = F.expr("array(struct('all time' AS period, int(NULL) AS first, int(NULL) AS months))")
+    each_type = F.lit(["revenue", "cogs", "expenses"])
+    back = F.when(text.rlike(_phrase(YEAR_OVER_YEAR)), 12).when(is_increase, F.col("months"))
+
+    def unless_refused(found: Column, default: Column) -> Column:
+        return F.when(F.isnull("reason"), F.when(F.size(found) > 0, found).otherwise(default))
+
+    return (
+        read.withColumns({"reason": reason, "grouping": grouping, "limit": limit})
+        .select("*", F.inline_outer(unless_refused(F.col("spans"), all_time)))
+        .withColumn("measure", F.explode_outer(unless_refused(measures, each_type)))
+        .withColumn("back", back.otherwise(0))
+        .select("question_id", "question", "reason", "repairs", "period", "limit", *REQUEST)
+    )
+
+
+def _monthly_lines(star: Star) -> DataFrame:
+    """(grouping, label, account_type, month, amount) for every grouping, from one scan."""
+    month = ("account_type", "year", "month")
+    grains = [(*month, name) for name in ("year_quarter", "account_category", "account_name")]
+    types, categories, accounts = (totalled.facts for totalled in star.totalled(*grains))
+    labelled = {
+        "total": (types, F.lit("total")),
+        "month": (types, periods.month_label()),
+        "quarter": (types, F.col("year_quarter")),
+        "category": (categories.dropna(subset="account_category"), F.col("account_category")),
+        "account": (accounts, F.col("account_name")),
+    }
+    number = periods.month_number().alias("month")
+    return union_all(
+        rows.select(F.lit(name).alias("grouping"), label.alias("label"), "account_type", number, "amount")
+        for name, (rows, label) in labelled.items()
+    )
+
+
+def _run(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """The numbered lines of each ``REQUEST``: lists by amount, and trends in order of time."""
+    signs = [
+        F.when(F.col("measure") == measure, F.map_from_arrays(F.lit([*of]), F.lit([*of.values()])))
+        for measure, of in SIGNS.items()
+    ]
+    terms = (
+        requests.select("*", F.explode(F.coalesce(*signs)).alias("account_type", "sign"))
+        .selectExpr("*", "explode(array_distinct(array(0, back))) AS shift")
+        .selectExpr("*", "explode(sequence(first - shift, first - shift + months - 1)) AS month")
+    )
+    signed = F.expr("if((sign > 0) = (shift = 0), amount, -amount)")
+    totals = (
+        lookup(lines, materialize(terms, "terms"), ["grouping", "account_type", "month"])
+        .groupBy(*REQUEST, "limit", "label")
+        .agg(money.total(signed).alias("amount"), F.min("shift").alias("least_shift"))
+        .where("least_shift = 0")
+    )
+    is_list = F.col("grouping").isin("account", "category")
+    longest = requests.agg(F.max(F.when(is_list, F.col("limit")).otherwise(F.col("months"))))
+    order = [F.when(is_list, -F.col("amount")).otherwise(0), F.col("label")]
+    ranked = top_per_group(totals, REQUEST, order, longest.first()[0] or 1, "position")
+    return ranked.where("position <= limit").select(*REQUEST, "position", "label", "amount")

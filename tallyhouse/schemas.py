@@ -134,6 +134,17 @@ CATEGORY_REVIEWS = {
     "reviewed_at": "timestamp_ntz",
 }
 
+EXCHANGE_RATES = {
+    "rate_id": "bigint",
+    "currency": "string",
+    "year": "int",
+    "month": "int",
+    "rate": "decimal(12,6)",
+    "published_at": "timestamp_ntz",
+}
+
+QUESTIONS = {"question_id": "bigint", "question": "string", "as_of": "date"}
+
 STAR_TABLES = {
     "dim_account": ACCOUNTS,
     "dim_date": DATES,
@@ -155,6 +166,8 @@ DATASET_TABLES = {
     "run_events": RUN_EVENTS,
     "category_rules": CATEGORY_RULES,
     "category_reviews": CATEGORY_REVIEWS,
+    "exchange_rates": EXCHANGE_RATES,
+    "questions": QUESTIONS,
 }
 
 

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import timedelta
+from decimal import Decimal
 
 from tests import samples
 from tests.support import NOON, account, document_rows, event, fact, record, star_tables
@@ -106,6 +107,14 @@ def _statement(pick):
     return samples.statement(period(), period(), period())
 
 
+def _rates(pick):
+    rates = [None, *map(Decimal, ("0", "-1", "0.5", "1.000500", "1.25"))]
+    return [
+        (key, pick(["EUR", " eur", "USD", ""]), pick([2023, 2024]), pick([2, 3, 7]), pick(rates), at)
+        for key, at in enumerate([NOON + timedelta(days=1), NOON] * 30)
+    ]
+
+
 def odd_tables(seed=8):
     """The rows of every table of the data set."""
     pick = random.Random(seed).choice
@@ -118,4 +127,5 @@ def odd_tables(seed=8):
         "category_reviews": [(1, 0, "Food", NOON), (2, 0, None, NOON), (3, 999, "Food", NOON)],
         "column_reports": document_rows([*[_report(pick) for _ in range(6)], *broken]),
         "period_statements": document_rows([*broken, *[_statement(pick) for _ in range(6)]]),
+        "exchange_rates": _rates(pick),
     }

@@ -24,6 +24,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "decimal(12,6)": pa.decimal128(12, 6),
     "decimal(20,2)": pa.decimal128(20, 2),
     "decimal(38,2)": pa.decimal128(38, 2),
     "array<string>": pa.list_(pa.string()),

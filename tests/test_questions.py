@@ -1,85 +1,112 @@
-"""Answering plain-language questions. The questions and the faulty drafts are made up."""
+"""Answers to plain-language questions, worked out by hand. The questions are made up."""
 
+from collections import defaultdict
 from datetime import date
 
 import pytest
 
-from tallyhouse.reports.questions import Assistant, Unanswerable
-from tests import support
-from tests.support import account, fact, values
-
-AS_OF = date(2025, 3, 1)
+from tallyhouse import schemas
+from tallyhouse.plans import upkeep
+from tallyhouse.reports.questions import answer_all
+from tests.support import account, fact, frame, star, values
+
+AS_OF = date(2024, 7, 1)
+
+ACCOUNTS = [
+    account(1, "Sales", "revenue", "Revenue"),
+    account(2, "Rent", category="Premises"),
+    account(3, "Wages", category="People"),
+    account(4, "Fees"),
+    account(5, "Steel", "cogs", "Materials"),
+    account(6, "Suspense", "other"),
+]
+FACTS = [
+    *[fact(1, month, amount) for month, amount in (("2023-02", 70), ("2023-11", 10))],
+    *[fact(1, month, amount) for month, amount in (("2024-01", 100), ("2024-05", 50))],
+    *[fact(2, month, amount) for month, amount in (("2023-01", 35), ("2024-02", 40))],
+    *[fact(key, "2024-06", amount) for key, amount in ((3, 20), (4, 20), (5, 3), (6, 999), (99, 1))],
+]
+
+# Each answer as lines of measure, period, label and amount.
+ANSWERS = {
+    "What was the total profit in Q1?": ["profit 2024-Q1 total 60"],
+    "What was the total profit in 2024?": ["profit 2024 total 67"],
+    "  GIVE me our  total net profit": ["profit all time total 112"],
+    "What were expenses last quarter?": ["expenses 2024-Q2 total 40"],
+    "What was cost of goods sold in June 2024?": ["cogs 2024-06 total 3"],
+    "Show me revenue trends for 2024": ["revenue 2024 2024-01 100", "revenue 2024 2024-05 50"],
+    "Profit in each quarter last year": ["profit 2023 2023-Q1 35", "profit 2023 2023-Q4 10"],
+    "Compare revenue in 2023 and 2024": ["revenue 2023 total 80", "revenue 2024 total 150"],
+    "Compare profit in Q4 2023 and Q1 2024": ["profit 2023-Q4 total 10", "profit 2024-Q1 total 60"],
+    "Compare sales in Q1 and Q4 last year": ["revenue 2023-Q1 total 70", "revenue 2023-Q4 total 10"],
+    "Compare Q1 and Q2 performance": [
+        *["cogs 2024-Q1 no_facts", "cogs 2024-Q2 total 3"],
+        *["expenses 2024-Q1 total 40", "expenses 2024-Q2 total 40"],
+        *["profit 2024-Q1 total 60", "profit 2024-Q2 total 7"],
+        *["revenue 2024-Q1 total 100", "revenue 2024-Q2 total 50"],
+    ],
+    "Which expense category had the highest increase this year?": ["expenses increase 2024 People 20"],
+    "What is year-over-year revenue growth?": ["revenue increase 2024 total 70"],
+    "What was the increase in revenue in 2024-Q1?": ["revenue increase 2024-Q1 total 90"],
+    "Year-over-year increase in revenue in Q1": ["revenue increase 2024-Q1 total 30"],
+    "What was the increase in expenses this month?": ["expenses increase 2024-07 no_facts"],
+    "What was the largest expense account in Q2?": ["expenses 2024-Q2 Fees 20"],
+    "List our top expense accounts": ["expenses all time Rent 75", "expenses all time Fees 20"],
+    "Top 3 expense accounts in 2024": [f"expenses 2024 {a}" for a in ("Rent 40", "Fees 20", "Wages 20")],
+    "Which account had the biggest increase?": [
+        "cogs increase 2024 Steel 3",
+        "expenses increase 2024 Fees 20",
+        "revenue increase 2024 Sales 70",
+    ],
+    "What was revnue in Febuary 2023?": ["revenue 2023-02 total 70"],
+}
+
+REFUSALS = {
+    None: "nothing to add up",
+    "Will it rain?": "unknown word: will",
+    "Delete all revenue in 2024": "unknown word: delete",
+    "What were marketing expenses in January 2024?": "unknown word: marketing",
+    "What was revenue in Q5 2024?": "unknown word: q5",
+    "What was gross profit?": "unknown word: gross",
+    "Monthly expenses by category": "more than one grouping",
+    "What was the highest profit?": "only accounts and categories are ranked",
+    "Compar revnue in Febuary": "unknown word: febuary",
+}
 
 
 @pytest.fixture(scope="module")
-def star(spark):
-    accounts = [
-        account(1, "Sales", "revenue", "Revenue"),
-        account(2, "Rent", category="Premises"),
-        account(3, "Wages", category="People"),
-    ]
-    facts = [
-        fact(2, "2023-01", 35),
-        fact(1, "2024-01", 100),
-        fact(2, "2024-02", 40),
-        fact(1, "2024-05", 50),
-        fact(3, "2024-05", 20),
-        fact(1, "2025-01", 7),
-    ]
-    return support.star(spark, accounts, facts)
-
-
-def scripted(*drafts):
-    """A drafter that gives these drafts in turn, and the list of requests that it was sent."""
-    requests = []
-
-    def drafter(request):
-        requests.append(request)
-        return drafts[len(requests) - 1]
-
-    return drafter, requests
-
-
-def test_common_questions(star):
-    assistant = Assistant(star, AS_OF)
-    expected = {
-        "What was revenue in Q1?": [("revenue", 7)],
-        "Compare profit in Q1 and Q2 last year": [("2024-Q1", 60), ("2024-Q2", 30)],
-        "Show the sales trend for 2024": [("2024-01", 100), ("2024-05", 50)],
-        "Top 1 expense account?": [("Rent", 75)],
-        "Expenses by category in 2024": [("Premises", 40), ("People", 20)],
-        "Which expense category grew most in 2024?": [("People", 20), ("Premises", 5)],
-    }
-    assert {question: values(assistant.answer(question).rows) for question in expected} == expected
-    with pytest.raises(Unanswerable, match="no template"):
-        assistant.answer("Will it rain?")
-    with pytest.raises(Unanswerable, match="marketing january"):
-        assistant.answer("What were marketing expenses in January 2024?")
-    with pytest.raises(Unanswerable, match="profit"):
-        assistant.answer("Show profit by category")
-
-
-def test_faults_in_analysis_and_in_execution_are_repaired(star):
-    drafter, requests = scripted(
-        "SELECT proft FROM v_profit_loss",
-        "SELECT int(raise_error(year_quarter)) AS n FROM v_profit_loss",
-        "SELECT sum(net_profit) AS profit FROM v_profit_loss;",
-    )
-    answer = Assistant(star, AS_OF, drafter).answer("Profit so far?")
-    assert (values(answer.rows), answer.repairs) == ([(62,)], 2)
-    assert "v_profit_loss(year int" in requests[0].schema
-    assert "proft" in requests[1].error
-    assert "raise_error" in requests[2].failed_sql
-
-
-def test_commands_are_never_run_and_the_third_failure_is_final(spark, star, tmp_path):
-    drafter, requests = scripted(
-        "DROP VIEW v_profit_loss",
-        f"WITH t AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{tmp_path}/x' USING csv TABLE t",
-        "SELECT 1); DROP VIEW v_profit_loss; SELECT (1",
-    )
-    with pytest.raises(Unanswerable):
-        Assistant(star, AS_OF, drafter).answer("Tidy up")
-    assert len(requests) == 3
-    assert spark.catalog.tableExists("v_profit_loss")
-    assert not (tmp_path / "x").exists()
+def answers(spark):
+    rows = [(number, text, AS_OF) for number, text in enumerate([*ANSWERS, *REFUSALS])]
+    found = answer_all(star(spark, ACCOUNTS, FACTS), frame(spark, schemas.QUESTIONS, rows), 2)
+    by_question = defaultdict(list)
+    for row in found.orderBy("measure", "period", "position").collect():
+        by_question[row.question].append(row)
+    return by_question
+
+
+@pytest.mark.parametrize("question", ANSWERS)
+def test_a_question_is_answered(answers, question):
+    def line(row):
+        figure = f"{row.label} {row.amount:.0f}" if row.status == "answered" else row.status
+        return f"{row.measure} {row.period} {figure}"
+
+    assert list(map(line, answers[question])) == ANSWERS[question]
+    assert {row.repairs for row in answers[question]} == {2 if "revnue" in question else 0}
+
+
+@pytest.mark.parametrize("question", REFUSALS)
+def test_a_question_is_refused_rather_than_answered_in_part(answers, question):
+    found = [(row.status, row.reason, row.amount) for row in answers[question]]
+    assert found == [("refused", REFUSALS[question], None)]
+
+
+def test_every_question_of_a_data_set_gets_an_answer_or_a_reason(spark, data_root, large_tables):
+    data_dir = str(data_root / "sf0.001")
+    refused = dict(values(upkeep.answer_question(spark, data_dir), "question_id", "reason"))
+    assert len(refused) == spark.read.parquet(f"{data_dir}/questions.parquet").count()
+    assert 0.8 < sum(reason is None for reason in refused.values()) / len(refused) < 1
+
+
+def test_an_empty_star_has_no_facts_for_any_question(spark):
+    asked = frame(spark, schemas.QUESTIONS, [(1, "Revenue?", AS_OF)])
+    assert values(answer_all(star(spark, []), asked), "status") == [("no_facts",)]
