@@ -1,10 +1,27 @@
-"""Each operator with its production settings, on the whole table of a data set."""
+"""Each operator with its production settings, on the whole table of a data set.
 
-from pyspark.sql import DataFrame, SparkSession
+The constants named ``..._SQL`` state results independently, in DuckDB's SQL, for the tests.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import spread
-from tallyhouse.llm import documents, host_rules, jaccard, mixing, packing, substrings, token_files
+from tallyhouse.llm import (
+    documents,
+    host_rules,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    quality_model,
+    substrings,
+    token_files,
+)
 from tallyhouse.llm.shingles import Similarity
 from tallyhouse.llm.tokenizing import load_tokenizer
 from tallyhouse.sources.dataset import table_path
@@ -19,6 +36,11 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is held out from learning, by a checksum of its id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
 def token_file_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +59,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allotted.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, as learned from the labels of four fifths of them."""
+    docs, held_out = read(spark, data_dir), in_fold(5, 0)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    ranker = quality_model.fit(docs, labels.selectExpr("doc_id", "quality AS grade"))
+    predicted = F.col("accepted").cast("int").alias("predicted")
+    scored = quality_model.score(docs, ranker, threshold=0.3)
+    return scored.select("doc_id", held_out, "score", predicted, "merit")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the others."""
     docs = read(spark, data_dir).select("doc_id", "text")
@@ -47,11 +79,78 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{documents.WORD}') AS words
+    FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+runs AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                               ROWS BETWEEN CURRENT ROW AND {REPEAT_WINDOW - 1} FOLLOWING) AS run
+    FROM places),
+starts AS (
+    SELECT doc_id, word, place,
+           len(run) = {REPEAT_WINDOW}
+               AND count(*) OVER (PARTITION BY array_to_string(run, ' ')) > 1 AS repeats
+    FROM runs),
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place
+                                     ROWS {REPEAT_WINDOW - 1} PRECEDING) AS is_removed
+    FROM starts)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of those that share nine tenths of their three-word shingles."""
     return jaccard.components(read(spark, data_dir), Similarity(words=3, threshold=0.9))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{documents.WORD}') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 2], ' ')
+                                    FOR n IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT one.doc_id AS near, other.doc_id AS far FROM sized one JOIN sized other USING (shingle)
+    GROUP BY near, far, one.size, other.size
+    HAVING 100 * count(*) >= 90 * (one.size + other.size - count(*))),
+reached(doc_id, near) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, far FROM reached JOIN links USING (near))
+SELECT doc_id, size AS n_shingles, min(near) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, as learned from two thirds of them.
+
+    ``language`` is the same, or ``und`` where the margin is too narrow to rely on.
+    """
+    docs, held_out = read(spark, data_dir), in_fold(3, 1)
+    identified = language.identify(docs, language.learn(docs.where(~held_out)))
+    guess = F.col("best_guess").alias("lang_pred"), F.col("confidence").alias("score")
+    return identified.select("doc_id", held_out, *guess, "language", "margin")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it and its source pass the quality rules."""
     judged = host_rules.judge(read(spark, data_dir), host="source")
@@ -59,6 +158,27 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *host_rules.MEASURES, *verdicts)
 
 
+RULE_MEASURES_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{documents.WORD}') AS words,
+           [line FOR line IN string_split(body, chr(10))
+            IF regexp_matches(line, '{documents.WORD}')] AS lines
+    FROM documents),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
+           unnest([words[n:n + 2] FOR n IN range(1, len(words) - 1)]) AS run
+    FROM texts),
+repeats AS (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 3)) FROM repeats)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '{documents.SPACE}', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '{host_rules.SYMBOLS}')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN (SELECT doc_id, count(*) AS n FROM covered GROUP BY doc_id) USING (doc_id)
+"""
+
+
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of sequences of 1,024 byte-level tokens, with their ids and a checksum of them."""
     tokenizer = load_tokenizer(docs.sparkSession, "byte_bpe_50k.json", tokenizer_dir)
@@ -72,3 +192,14 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
     return pack_for_training(read(spark, data_dir), tokenizer_dir).drop("ids")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document declares, and the strictest of their terms."""
+    return licenses.scan(read(spark, data_dir)).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "terms",
+        F.size("matches").alias("n_matches"),
+        F.array_max("matches.containment").alias("containment"),
+    )
