@@ -24,12 +24,13 @@ from tallyhouse.llm.count_tree import CountTree, reaches
 from tallyhouse.llm.shingles import Similarity, summarize
 from tallyhouse.llm.words import scramble
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sifted
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.scratch import Scratch, materialize
 
 # A tile is made of one or two chunks with about this many shingles and counts.
 CHUNK_WEIGHT = 1 << 19
+TILES = "tile bigint, doc_id bigint, label bigint"
 LINKS = "high bigint, low bigint"
 
 
@@ -147,7 +148,7 @@ class _Join:
             F.bool_or(F.col("place") < F.col("lead")).alias("is_leading"),
         )
         shared = self._scratch.keep(shingles.where("holders > 1 AND is_leading"))
-        held = postings.select("shingle", "doc_id", "weight", "rank")
+        held = sifted(postings.select("shingle", "doc_id", "weight", "rank"), shared, ["shingle"])
         followers = lookup(held, shared, "shingle", frequency="holders")
         return followers.selectExpr("leader", "doc_id", "weight", "rank = leader AS leads").distinct()
 
@@ -183,10 +184,10 @@ class _Join:
 
     def _verify(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
         """What ``report`` finds among the surviving pairs of rows of (tile, doc_id, label)."""
-        points = tiles.join(self._sets.select("doc_id", "counts"), "doc_id")
+        vectors = sifted(self._sets.select("doc_id", "counts"), self._members, ["doc_id"])
         screen = partial(_screen, self._similarity)
-        suspects = _by_tile(points, screen, "tile bigint, doc_id bigint, label bigint")
-        fetched = self._scratch.keep(suspects).join(self._texts, "doc_id")
+        suspects = self._scratch.keep(_by_tile(tiles.join(vectors, "doc_id"), screen, TILES))
+        fetched = suspects.join(sifted(self._texts, suspects, ["doc_id"]), "doc_id")
         return _by_tile(fetched, partial(_compare, self._similarity, report), schema)
 
 
