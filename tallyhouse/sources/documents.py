@@ -69,8 +69,8 @@ def _as_documents(files: DataFrame) -> DataFrame:
 def _with_empty_files(files: DataFrame) -> DataFrame:
     """Add the files of length zero, which Spark lists but never scans, so that they get refused."""
     spark, jvm = files.sparkSession, files.sparkSession._jvm
-    # This wraps the list that the scan holds anyway, rather than copy it into Python.
-    paths = jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    # The names that the scan has listed stay in the JVM.
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
     names = DataFrame(listed.toDF(), spark).select(_escaped_name("value"))
     empty = names.join(files, "escaped_name", "left_anti")

@@ -258,4 +258,7 @@ def _partition_value(part: str) -> str:
 
 def by_partition(name: str, rows: DataFrame) -> DataFrame:
     """Rows for the table ``name``, dealt out so that each of its folders gets few, full files."""
-    return rows.hint("rebalance", *[F.expr(sql) for sql in PARTITIONS.get(name, ())[1:]])
+    if name not in PARTITIONS:
+        return rows.hint("rebalance")
+    divided = rows.withColumn("_partition", F.expr(PARTITIONS[name][1]))
+    return divided.hint("rebalance", "_partition").drop("_partition")

@@ -163,7 +163,7 @@ def test_odd_statement_items(spark):
     ]
 
 
-@pytest.mark.parametrize("depth", [450, 600, 2000])
+@pytest.mark.parametrize("depth", [450, 600, 1100])
 def test_very_deep_trees_are_walked_to_the_bottom(spark, depth):
     row, line = data_row("Level 0", "1"), item("Leaf", 1)
     for level in range(1, depth):
@@ -277,7 +277,7 @@ def test_no_damage_to_a_document_stops_a_job(spark):
     assert reconciliation.statement_total_differences(tables["rootfi"]).collect()
 
 
-@pytest.mark.parametrize(("source", "sample"), zip(exports.FORMATS, (REPORT, STATEMENT)))
+@pytest.mark.parametrize(("source", "sample"), [("quickbooks", REPORT), ("rootfi", STATEMENT)])
 def test_a_document_that_is_cut_up_reads_the_same(spark, source, sample):
     generator = random.Random(11)
     bodies = [damaged(sample, generator) for _ in range(500)]

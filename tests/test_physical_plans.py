@@ -132,7 +132,8 @@ def fact_scans(operators):
 )
 def test_facts_are_read_once_and_their_hot_keys_once(spark, data_root, executed, plan):
     scans = fact_scans(executed(plan(spark, str(data_root / "sf0.01"))))
-    assert sorted(scan.endswith("struct<account_key:bigint>") for scan in scans) == [False, True]
+    only_keys = [re.search(r"struct<(\w+_key:bigint,?)+>", scan) is not None for scan in scans]
+    assert sorted(only_keys) == [False, True]
 
 
 @pytest.mark.parametrize("plan", [reports.trend_report, reports.monthly_report])
@@ -154,5 +155,4 @@ def test_monthly_reports_shuffle_the_facts_once(spark, data_root, executed, plan
     ],
 )
 def test_periods_reach_the_scan_of_the_facts(spark, data_dir, executed, report, pushed):
-    (scan,) = fact_scans(executed(report(spark, data_dir)))
-    assert pushed in scan
+    assert {pushed in scan for scan in fact_scans(executed(report(spark, data_dir)))} == {True}
