@@ -37,8 +37,8 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r",
     "x",
-    " padded  text\r\n\r\nit's here 　 ÄÖ Σ. ",
-    "漢字 🎪🎪 é <|endoftext|> a\x00b\x1c\x85 1,000.50!? Привет мир",
+    " padded  text\r\n\r\nit's\u00a0here \u3000 ÄÖ Σ. ",
+    "漢字 🎪🎪 e\u0301 <|endoftext|> a\x00b\x1c\x85 1,000.50!? Привет мир",
     "x" * 5000,
 ]
 

@@ -18,7 +18,7 @@ from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.words import Words
 from tests.llm.support import ODD_TEXTS, packed_ids, prose, tokenizers_for, windows_of, words_of
 
-FRAGMENTS = [*"abZ19 \t\n\r\x0b.,!'-é́Σ\x85\xa0 　漢🎪", "'s", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"abZ19 \t\n\r\x0b.,!'-é\u0301Σ\x85\xa0\u2003\u3000漢🎪", "'s", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
 PASSAGES = st.lists(st.tuples(st.text("abc", max_size=14), st.integers(1, 2)), max_size=5)
 

@@ -102,7 +102,7 @@ def test_held_out_texts_of_any_length_are_identified(spark, dictionaries):
 
 
 def test_texts_without_letters_or_with_a_narrow_margin_are_undetermined(spark, dictionaries):
-    docs = corpus(spark, [None, "", " 12 ½ 🎪 ́", "漢字仮名交じり文"])
+    docs = corpus(spark, [None, "", " 12 ½ 🎪 \u0301", "漢字仮名交じり文"])
     assert bag(language.identify(docs, dictionaries), "best_guess", "language", "confidence") == {
         ("und", "und", 0): 3,
         ("aa", "und", 1 / 3): 1,

@@ -33,7 +33,7 @@ def pages(host, good, bad):
 
 def test_measures_equal_a_count_by_hand(spark):
     generator = random.Random(1)
-    pieces = ["a ", "b ", "ab ", "🎪 ", "#", "<b> ", "\n", "\n", "\r", "\t", " "]
+    pieces = ["a ", "b ", "ab ", "🎪 ", "#", "<b> ", "\n", "\n", "\r", "\t", "\u00a0"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(60))) for _ in range(300)]
     texts += [*ODD_TEXTS, prose(150_000, 1, vocabulary=200), "again " * 50_000]
     judged = host_rules.judge(with_clashes(corpus(spark, texts)))
