@@ -6,6 +6,8 @@ The ids are those of the whole text, for about a tenth of the work.
 """
 
 import os
+import re
+import struct
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
@@ -24,11 +26,11 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # What a process remembers: about 100 MB at most.
 REMEMBERED_PIECES = 650_000
 REMEMBERED_BYTES = 40
-PIECES_PER_CALL = 256
-STOPS = b",.!?;:"
+# The alphabets below this code point have no letters that combine with each other.
+PLAIN_LETTERS_END = 0x530
 
 # Made-up text with every kind of place at which texts are cut.
-PROBE = "One, two.Three  it's\n\nfour: \n 5x;6 é!\tΣ ok?'s\r\nend.\nSo.   a.b(c) 1 2 \n"
+PROBE = "One, two.Three  it's\n\nfour: \n 5x;6 é!\tΣ ok?'s\r\nend.\nSo. \xa0 a.b(c)-d/e 1 2 \n"
 
 
 def load_tokenizer(spark: SparkSession, file: str, folder: str | None = None) -> Broadcast:
@@ -55,10 +57,14 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
         self.highest_id = max(self._tokenizer.get_vocab().values())
+        self._spellings = _spellings(self._tokenizer)
+        letters = "".join(map(chr, self._spellings)).strip()
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "").fullmatch
+        self._tokenize = self._tokenizer.model.tokenize
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = PROBE + " x ".join([*added, ""])
         data, bounds = flat_bytes(pa.array([probe]))
-        piecewise = self._ask(cut_at(data, _word_ends(data, bounds)).to_pylist())
+        piecewise = map(self._ask, cut_at(data, _word_ends(data, bounds)).to_pylist())
         self.cuts_words = b"".join(piecewise) == self._whole(probe)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,34 +92,51 @@ class Encoder:
         new = [place for place, ids in enumerate(packed) if ids is None]
         if len(self._known) + len(new) > REMEMBERED_PIECES:
             self._known = dict(islice(self._known.items(), REMEMBERED_PIECES * 2 // 3))
-        for place, ids in zip(new, self._ask([pieces[place] for place in new]), strict=True):
-            packed[place] = ids
+        for place in new:
+            packed[place] = self._ask(pieces[place])
             if len(pieces[place]) <= REMEMBERED_BYTES:
-                self._known[pieces[place]] = ids
+                self._known[pieces[place]] = packed[place]
         return pa.array(packed, pa.large_binary())
 
-    def _ask(self, pieces: list[bytes]) -> list[bytes]:
-        answers = []
-        for first in range(0, len(pieces), PIECES_PER_CALL):
-            some = [piece.decode() for piece in pieces[first : first + PIECES_PER_CALL]]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoded.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            answers += [packed[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
-        return answers
+    def _ask(self, piece: bytes) -> bytes:
+        """A piece's packed ids. A plain word goes straight to the model, four times as fast."""
+        text = piece.decode()
+        if not self._is_plain(text):
+            return self._whole(text)
+        ids = [token.id for token in self._tokenize(text.translate(self._spellings))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model sees of a space before a word, and of each letter that never ends a word."""
+
+    def seen(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        split = tokenizer.pre_tokenizer
+        return [word for word, _ in split.pre_tokenize_str(text)] if split else [text]
+
+    letters = filter(str.isalpha, map(chr, range(PLAIN_LETTERS_END)))
+    in_a_word = {ord(letter): seen(f"a{letter}a") for letter in letters}
+    inside = {code: words[0][1:-1] for code, words in in_a_word.items() if len(words) == 1}
+    return {ord(" "): "".join(seen(" a"))[:-1]} | inside
 
 
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where to cut: between texts, before white space that follows a word, and before a stop.
+    """Where to cut: between texts, and between a word and the white space or sign after it.
 
     A word is known to end with a visible ASCII character or one from U+00C0 to U+07FF, since none
-    of those is white space. A stop is cut off from an ASCII letter only.
+    of those is white space. Signs and single line breaks are cut off from ASCII letters only.
     """
-    visible = data - np.uint8(0x21) < 0x5E
-    visible[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
-    letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
-    stop = np.logical_or.reduce([data == mark for mark in STOPS])
+
+    def within(values: np.ndarray, first: str, last: str) -> np.ndarray:
+        return values - np.uint8(ord(first)) <= ord(last) - ord(first)
+
+    visible = within(data, "!", "~")
+    visible[1:] |= within(data[:-1], "\xc3", "\xdf")
+    letter = within(data | np.uint8(0x20), "a", "z")
+    sign = within(data, "!", "/") | within(data, ":", ";") | (data == ord("?"))
     cuts = np.zeros(len(data) + 1, dtype=bool)
-    cuts[1:-1] = visible[:-1] & is_space(data[1:]) | letter[:-1] & stop[1:]
+    cuts[1:-1] = visible[:-1] & is_space(data[1:]) | letter[:-1] & sign[1:]
+    cuts[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
     cuts[bounds] = True
     return np.flatnonzero(cuts)
