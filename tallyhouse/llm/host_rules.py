@@ -156,7 +156,7 @@ def host_verdicts(checked: DataFrame, rules: Rules, scratch: Scratch) -> DataFra
     typical, strength = _beta_prior(hosts)
     rate = (F.col("failures") + typical * strength) / (F.col("host_docs") + strength)
     kept = F.round(1 - rate - rules.min_host_ratio * (1 - typical), 12) >= 0
-    return hosts.select("host", "host_docs", rate.alias("host_failure_rate"), kept.alias("host_kept"))
+    return hosts.withColumns({"host_failure_rate": rate, "host_kept": kept}).drop("failures")
 
 
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:

@@ -49,8 +49,8 @@ def components(
         join = _Join(docs, similarity, chunk_weight, scratch)
         found = join.components().withColumnRenamed("node", "doc_id")
         rows = lookup(join.summaries.select("doc_id", "size"), found, "doc_id", "left")
-        component = F.coalesce("component", "doc_id").alias("component_id")
-        return materialize(rows.select("doc_id", F.col("size").alias("n_shingles"), component), "groups")
+        columns = "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
+        return materialize(rows.selectExpr(*columns), "groups")
 
 
 def similar_pairs(
@@ -84,7 +84,9 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
 class _Join:
     """The stored tables of one join, and the rounds that read them."""
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, chunk_weight: int, scratch: Scratch):
+    def __init__(
+        self, docs: DataFrame, similarity: Similarity, chunk_weight: int, scratch: Scratch
+    ):
         self._similarity, self._chunk_weight, self._scratch = similarity, chunk_weight, scratch
         self._texts = docs.select(documents.doc_id(), documents.text())
         self.summaries = scratch.keep(summarize(self._texts, similarity))
@@ -134,7 +136,7 @@ class _Join:
         A shingle's leader is the holder with the fewest rare shingles. That is the original of a
         group of near copies, so a document has few leaders however long its prefix is.
         """
-        rank = F.shiftleft(F.col("rarity").cast("bigint"), 55) + F.pmod(F.xxhash64("doc_id"), 1 << 55)
+        rank = F.col("rarity") * 2**55 + F.pmod(F.xxhash64("doc_id"), 2**55)
         postings = self._sets.select(
             "doc_id",
             "lead",
@@ -150,7 +152,8 @@ class _Join:
         shared = self._scratch.keep(shingles.where("holders > 1 AND is_leading"))
         held = sifted(postings.select("shingle", "doc_id", "weight", "rank"), shared, ["shingle"])
         followers = lookup(held, shared, "shingle", frequency="holders")
-        return followers.selectExpr("leader", "doc_id", "weight", "rank = leader AS leads").distinct()
+        members = followers.selectExpr("leader", "doc_id", "weight", "rank = leader AS leads")
+        return members.distinct()
 
     def _chunks(self, weight: Column) -> Column:
         return F.ceil(weight / self._chunk_weight)
@@ -218,7 +221,8 @@ def _screen(similarity: Similarity, rows: pa.Table) -> tasks.Columns:
     tree = CountTree(tiles, similarity.points(rows["counts"]), similarity.ratio)
     clusters = tree.connect(seats, lambda left, right: True)
     kept = np.isin(clusters, clusters[clusters != seats])
-    return {"tile": clusters[kept], "doc_id": rows["doc_id"].to_numpy()[kept], "label": labels[kept]}
+    columns = {"tile": clusters, "doc_id": rows["doc_id"].to_numpy(), "label": labels}
+    return {name: values[kept] for name, values in columns.items()}
 
 
 def _compare(similarity: Similarity, report: Callable, rows: pa.Table) -> tasks.Columns:
@@ -242,6 +246,6 @@ def _spanning_links(tree: CountTree, labels: np.ndarray, jaccard: Callable) -> t
 
 
 def _all_links(tree: CountTree, labels: np.ndarray, jaccard: Callable) -> tasks.Columns:
-    scored = ((labels[[left, right]], jaccard(left, right)) for left, right in tree.survivors(labels))
+    scored = ((labels[list(pair)], jaccard(*pair)) for pair in tree.survivors(labels))
     links = [(ends.max(), ends.min(), score) for ends, score in scored if score]
     return {name: [link[n] for link in links] for n, name in enumerate(("high", "low", "jaccard"))}

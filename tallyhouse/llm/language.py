@@ -57,11 +57,12 @@ def learn(examples: DataFrame, sampling: Sampling = Sampling()) -> dict[str, byt
     taken once. More than ``max_languages`` are an error.
     """
     labelled = examples.select(documents.text(), F.col("lang").cast("string")).dropna()
-    counts = labelled.groupBy("lang").count().limit(sampling.max_languages + 1).collect()
+    distinct_texts = F.greatest(F.approx_count_distinct("text"), F.lit(1))
+    counts = labelled.groupBy("lang").agg(distinct_texts).take(sampling.max_languages + 1)
     if len(counts) > sampling.max_languages:
         raise ValueError(f"more than {sampling.max_languages} languages")
-    sizes = literal_table(examples.sparkSession, {"lang": "string", "rows": "bigint"}, counts)
-    is_drawn = F.pmod(F.xxhash64("text"), "rows") < sampling.documents
+    sizes = literal_table(examples.sparkSession, {"lang": "string", "texts": "bigint"}, counts)
+    is_drawn = F.pmod(F.xxhash64("text"), "texts") < sampling.documents
     drawn = labelled.join(F.broadcast(sizes), "lang").where(is_drawn)
     cut = partial(_passages, sampling.passage_bytes)
     passages = tasks.map_texts(drawn, cut, "lang string, passage binary").distinct()

@@ -91,7 +91,8 @@ class WindowClass:
         step = max(1, HASHES_PER_STEP // (self.width * len(self._seeds)))
         for first in range(0, len(starts), step):
             some = starts[first : first + step]
-            keys = self._band_keys(shingles.take(some[:, None] + np.arange(self.width), mode="clip"))
+            windows = shingles.take(some[:, None] + np.arange(self.width), mode="clip")
+            keys = self._band_keys(windows)
             low, high = self._keys.searchsorted(keys), self._keys.searchsorted(keys, "right")
             hits = zip(some[np.nonzero(high > low)[0]].tolist(), low[high > low], high[high > low])
             yield from {(at, found) for at, a, b in hits for found in self._templates[a:b].tolist()}
@@ -125,7 +126,8 @@ class Scanner:
         """The ``RESULTS`` for each text."""
         words, size = _tokens(texts), self._matching.shingle_words
         hashes = words.gram_hashes(size)
-        known = np.flatnonzero(self._filter[hashes >> (64 - FILTER_BITS)] & (words.remaining >= size))
+        is_known = self._filter[hashes >> (64 - FILTER_BITS)]
+        known = np.flatnonzero(is_known & (words.remaining >= size))
         owners = words.bounds.searchsorted(known, "right") - 1
         found: list[list[Match]] = [[] for _ in range(len(texts))]
         for first, stop in tasks.runs(owners):

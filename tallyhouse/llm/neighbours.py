@@ -96,7 +96,7 @@ def search(
 def measure_recall(
     index: Index, queries: DataFrame, found: DataFrame, k: int, sample_queries: int = 200
 ) -> float:
-    """The share of the true ``k`` nearest that ``found`` holds, on a sample other than the trial."""
+    """The share of the true ``k`` nearest that ``found`` holds, on a sample drawn afresh."""
     sample = _draw(_as_queries(queries, index), sample_queries, seed=1)
     truth = _exact(index.entries, sample, k).select("query_id", "vec_id").toArrow()
     wanted = F.broadcast(found.sparkSession.createDataFrame(truth))
@@ -148,7 +148,8 @@ def _exact(entries: DataFrame, queries: pa.Table, k: int) -> DataFrame:
 def _depth_for(recall: float, trial: pa.Table, truth: DataFrame, index: Index) -> int:
     """The number of cells per query that holds this share of the trial's true neighbours."""
     cells_of = defaultdict(list)
-    for row in index.entries.join(F.broadcast(truth), "vec_id").select("query_id", "cell").collect():
+    located = index.entries.join(F.broadcast(truth), "vec_id")
+    for row in located.select("query_id", "cell").collect():
         cells_of[row.query_id].append(row.cell)
     depths = []
     for query in trial.to_pylist():
@@ -163,7 +164,12 @@ def _depth_for(recall: float, trial: pa.Table, truth: DataFrame, index: Index) -
 
 
 def _rerank(
-    entries: DataFrame, queries: DataFrame, quantiser: Quantiser, depth: int, k: int, scratch: Scratch
+    entries: DataFrame,
+    queries: DataFrame,
+    quantiser: Quantiser,
+    depth: int,
+    k: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """Each query's best ``k`` scores in every shard that it visits."""
     spark = entries.sparkSession
@@ -198,7 +204,9 @@ def _rerank(
     return visits.groupBy(tile).cogroup(copies.groupBy(tile)).applyInArrow(rerank, SCORES)
 
 
-def _visits(layout: Broadcast, depth: int, k: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+def _visits(
+    layout: Broadcast, depth: int, k: int, batches: tasks.Batches
+) -> Iterator[tasks.Columns]:
     """A query's first ``depth`` cells by shard, and more if they have too few entries."""
     quantiser, extents = layout.value[0], layout.value[1].tolist()
     for batch in batches:

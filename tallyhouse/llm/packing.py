@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import documents, tasks
 from tallyhouse.llm.tokenizing import ID_TYPE, encoder_for
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import materialize
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
@@ -118,8 +118,8 @@ def pack(
     """
     spark = docs.sparkSession
     texts = docs.select(documents.doc_id(), documents.text())
-    online = tasks.map_partitions(texts, partial(_pack_partition, tokenizer, end_id, windows), PIECES)
-    placed = Scratch(spark, "packed").keep(online)
+    online = partial(_pack_partition, tokenizer, end_id, windows)
+    placed = materialize(tasks.map_partitions(texts, online, PIECES), "packed")
     leftovers = placed.where(F.isnotnull("merge_group"))
     merged = tasks.map_groups(leftovers, "merge_group", partial(_merge_leftovers, windows), PIECES)
     return placed.where(F.isnull("merge_group")).unionByName(merged).drop("merge_group")

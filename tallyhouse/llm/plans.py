@@ -148,7 +148,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
     vectors = read(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+    queries = vectors.where("vec_id % 20 = 0")
+    return neighbours.search(neighbours.build_index(vectors), queries, k=20)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RULE_MEASURES_SQL = f"""
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{documents.WORD}') AS words,
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '{documents.WORD}') AS words,
            [line FOR line IN string_split(body, chr(10))
             IF regexp_matches(line, '{documents.WORD}')] AS lines
     FROM documents),
@@ -189,7 +191,9 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
     return pack_for_training(read(spark, data_dir), tokenizer_dir).drop("ids")
 

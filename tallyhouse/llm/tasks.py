@@ -1,11 +1,12 @@
 """Running array code inside Spark tasks, on batches of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ STEP_SETTINGS = {
 Columns = dict[str, object]
 Batches = Iterator[pa.RecordBatch]
 
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+
 
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
@@ -43,18 +46,17 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the session's tasks, also where it isn't installed."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
+    context = spark.sparkContext
+    if context in _SUPPLIED:
+        return
     package, packed = Path(tallyhouse.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Scratch(SparkSession.active(), "library") / "tallyhouse-tasks.zip"
+    target = Scratch(spark, "library") / f"tallyhouse-{uuid.uuid4().hex}.zip"
     target.write_bytes(packed.getvalue())
     context.addPyFile(target.uri)
+    _SUPPLIED.add(context)
 
 
 def map_partitions(

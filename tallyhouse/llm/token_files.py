@@ -57,9 +57,10 @@ def write_token_files(
     spark = docs.sparkSession
     root = Location(spark, folder)
     (root / "shards").make_folder()
+    # Rows that are alike can come in any order, so their origin lets the ranges part them.
     ordered = (
-        docs.select(*documents.row_key(), documents.text())
-        .repartitionByRange(*documents.ROW_KEY)
+        docs.select(*documents.row_key(), documents.text(), F.spark_partition_id().alias("origin"))
+        .repartitionByRange(*documents.ROW_KEY, "origin")
         .sortWithinPartitions(*documents.ROW_KEY)
     )
     write = partial(_write_shards, root.uri, tokenizer, end_id, layout)
@@ -92,7 +93,10 @@ def read_token_files(
 
 
 def _requests_by_shard(shards: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(file, wanted): the ids within each shard's range, found by a search of the manifest."""
+    """(file, wanted): the ids within each shard's range, found by a search of the manifest.
+
+    The manifest is broadcast. Like the file list of any scan, it has one row for each file.
+    """
     ranges = shards.where(F.isnotnull("last_id")).select("file", "first_id", "last_id")
     shared = shards.sparkSession.sparkContext.broadcast(ranges.toArrow().sort_by("file"))
 

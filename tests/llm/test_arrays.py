@@ -83,7 +83,8 @@ def test_a_count_tree_keeps_exactly_the_pairs_within_its_bound(points):
 
     def may_link(one, other):
         overlap = np.minimum(counts[one], counts[other]).sum()
-        return tiles[one] == tiles[other] and 5 * overlap >= 4 * (counts[[one, other]].sum() - overlap)
+        union = counts[[one, other]].sum() - overlap
+        return tiles[one] == tiles[other] and 5 * overlap >= 4 * union
 
     survivors = CountTree(tiles, counts, Fraction(4, 5)).survivors(np.arange(points))
     expected = [pair for pair in combinations(range(points), 2) if may_link(*pair)]

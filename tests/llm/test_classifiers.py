@@ -9,7 +9,11 @@ import pytest
 from tallyhouse.llm import language, quality_model
 from tests.llm.support import ODD_TEXTS, bag, corpus, prose, with_clashes
 
-SYLLABLES = {"aa": "ka lo mi tu ren sa vo", "bb": "schö ber ung zei tä lich", "cc": "при вет да ко ни"}
+SYLLABLES = {
+    "aa": "ka lo mi tu ren sa vo",
+    "bb": "schö ber ung zei tä lich",
+    "cc": "при вет да ко ни",
+}
 
 
 def speech(lang, words, seed):
@@ -31,7 +35,8 @@ def grades(spark, rows):
 @pytest.fixture(scope="module")
 def ranker(spark):
     docs = corpus(spark, [*[(key, graded_text(key)) for key in range(300)], (1, None), (None, "x")])
-    rows = [(key, int(key % 5 > 0)) for key in range(150)] + [(2, 1), (3, None), (None, 0), (999, 0)]
+    rows = [(key, int(key % 5 > 0)) for key in range(150)]
+    rows += [(2, 1), (3, None), (None, 0), (999, 0)]
     training = quality_model.Training(max_labelled_rows=120)
     return quality_model.fit(with_clashes(docs), grades(spark, rows), training)
 
@@ -116,5 +121,6 @@ def test_one_language_or_none(spark, dictionaries):
     assert language.learn(corpus(spark, [])) == {}
     assert bag(language.identify(docs, {}), "best_guess", "confidence") == {("und", 0): 2}
     assert language.identify(corpus(spark, []), dictionaries).isEmpty()
+    two_languages = corpus(spark, [(0, "a", "a"), (1, "b", "b")])
     with pytest.raises(ValueError, match="more than 1 languages"):
-        language.learn(corpus(spark, [(0, "a", "a"), (1, "b", "b")]), language.Sampling(max_languages=1))
+        language.learn(two_languages, language.Sampling(max_languages=1))

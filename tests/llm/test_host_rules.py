@@ -28,7 +28,8 @@ def measured(text):
 
 
 def pages(host, good, bad):
-    return [(prose(60, f"{host}{n}") if n < good else "short", None, host) for n in range(good + bad)]
+    texts = [prose(60, f"{host}{n}") for n in range(good)] + ["short"] * bad
+    return [(text, None, host) for text in texts]
 
 
 def test_measures_equal_a_count_by_hand(spark):

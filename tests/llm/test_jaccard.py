@@ -55,9 +55,9 @@ def test_components_lose_no_link(spark, large_tables, words, threshold, chunk_we
 
 def test_pairs_are_all_links_between_different_sets(spark):
     rows, firsts = families(), {}
-    copies = {(firsts.setdefault(shingle_set(text, 3), key), key): 1.0 for key, text in rows if text}
+    copies = [(firsts.setdefault(shingle_set(text, 3), key), key) for key, text in rows if text]
     expected = similar_ids([rows[key] for key in firsts.values()], 3, 0.85)
-    expected |= {ends: score for ends, score in copies.items() if ends[0] != ends[1]}
+    expected |= {(first, key): 1.0 for first, key in copies if first != key}
     found = jaccard.similar_pairs(corpus(spark, rows), Similarity(3, 0.85), chunk_weight=9000)
     assert bag(found) == {(*ends, score): 1 for ends, score in expected.items()}
 

@@ -28,7 +28,8 @@ def test_each_standard_wording_names_its_own_license_at_any_place():
     templates = standard_templates()
     scanner = Scanner(templates, Matching())
     for offset in range(9):
-        texts = [f"{prose(offset, 1)}\n{one.text.upper()}.\n{prose(offset % 3, 2)}" for one in templates]
+        before, after = prose(offset, 1), prose(offset % 3, 2)
+        texts = [f"{before}\n{one.text.upper()}.\n{after}" for one in templates]
         assert scanner.scan(pa.array(texts))["licenses"] == [[one.license] for one in templates]
 
 
@@ -56,7 +57,8 @@ def test_documents_get_their_licenses_and_the_strictest_terms(spark):
     docs = with_clashes(corpus(spark, [*rows, rows[-1]], partitions=1))
     found = licenses.scan(docs.withColumnRenamed("row", "Terms")).collect()
     assert len(found) == len(rows) + 1
-    assert [(row.licenses, row.terms, row.matches) for row in found if row.terms or row.matches] == [
+    matching = [row for row in found if row.licenses or row.terms or row.matches]
+    assert [(row.licenses, row.terms, row.matches) for row in matching] == [
         (
             ["CC-BY-NC-4.0", "MIT"],
             "restricted",

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from statistics import mean
 
 import pytest
 
@@ -39,7 +40,7 @@ def test_each_source_misses_its_target_by_half_a_document_at_most(spark, any_siz
     hot = [row for row in allotted if row.source == "hot"]
     for sizes in (range(1, 10), range(30, 40)):
         copies = [row.copies for row in hot if row.size in sizes]
-        assert sum(copies) / len(copies) == pytest.approx(hot[0].target / hot[0].source_size, abs=0.07)
+        assert mean(copies) == pytest.approx(hot[0].target / hot[0].source_size, abs=0.07)
 
 
 def test_the_mix_depends_on_the_seed_but_not_on_the_order_of_rows(spark):

@@ -38,7 +38,8 @@ def test_recall_with_uneven_norms_and_a_third_of_all_vectors_equal(
     points = (points * generator.uniform(0.5, 1.5, (3000, 1))).astype(np.float32).astype(float)
     points[::3] = points[0] * 2
     vectors = table(spark, enumerate(points.tolist()))
-    index, queries = neighbours.build_index(vectors, sample_rows=1000), vectors.where("vec_id % 5 = 0")
+    index = neighbours.build_index(vectors, sample_rows=1000)
+    queries = vectors.where("vec_id % 5 = 0")
     result = neighbours.search(index, queries, k=10)
 
     found, hits = ranked(result), 0
@@ -56,7 +57,8 @@ def test_recall_with_uneven_norms_and_a_third_of_all_vectors_equal(
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = [(1, [1, 2, 1]), (1, [1, 2, 1]), (2, [3]), (3, [0, 0, -1]), (3, [9, 9, 9]), (4, [3, 0, 0])]
+    repeated_ids = [(1, [1, 2, 1]), (1, [1, 2, 1]), (3, [0, 0, -1]), (3, [9, 9, 9])]
+    rows = [*repeated_ids, (2, [3]), (4, [3, 0, 0])]
     odd = [None, [], [0, -0.0, 0], [1, None, 1], [1, math.nan, 1], [1, -math.inf, 1]]
     vectors = table(spark, [*rows, *enumerate(odd, 10), (None, [1, 1, 1])])
     assert ranked(neighbours.search(neighbours.build_index(vectors), vectors, k=20)) == {

@@ -6,7 +6,15 @@ import pytest
 
 from tallyhouse.llm import packing
 from tallyhouse.llm.packing import Packer, Piece, Windows
-from tests.llm.support import ODD_TEXTS, bag, corpus, packed_ids, prose, tokenizers_for, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    bag,
+    corpus,
+    packed_ids,
+    prose,
+    tokenizers_for,
+    with_clashes,
+)
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +25,8 @@ def tokenizers(spark):
 def closed_and_open(windows, *lengths):
     packer = Packer(windows)
     closed = list(packer.pack(Piece(0, 0, n, n, bytes(4 * n)) for n in lengths))
-    return [[[piece.length for piece in one] for one in some] for some in (closed, packer.leftovers())]
+    both = closed, packer.leftovers()
+    return [[[piece.length for piece in window] for window in some] for some in both]
 
 
 def test_a_piece_goes_where_it_fits_best_and_the_fullest_window_makes_way():

@@ -56,7 +56,8 @@ def test_nine_in_ten_nearest_vectors_are_found(spark, data_dir):
     vectors = column(data_dir, "embeddings", "embedding")
     ids, points = np.array(list(vectors)), np.array(list(vectors.values()))
     scores = np.where(ids[:, None] == ids, -np.inf, points @ points.T)
-    best = {(q, key) for q, row in zip(ids, scores) if q % 20 == 0 for key in ids[row.argsort()[-20:]]}
+    nearest = zip(ids, ids[scores.argsort()[:, -20:]], strict=True)
+    best = {(query, key) for query, keys in nearest if query % 20 == 0 for key in keys}
     found = values(plans.nearest_vectors(spark, data_dir), "query_id", "vec_id")
     assert len(found) == len(best)
     assert len(best & set(found)) >= 0.9 * len(best)

@@ -12,7 +12,15 @@ from pyspark.errors import AnalysisException, PythonException
 from tallyhouse.llm import token_files
 from tallyhouse.llm.seekable import DamagedFileError, FrameReader, FrameWriter
 from tallyhouse.session import using_settings
-from tests.llm.support import ODD_TEXTS, bag, corpus, packed_ids, prose, tokenizers_for, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    bag,
+    corpus,
+    packed_ids,
+    prose,
+    tokenizers_for,
+    with_clashes,
+)
 
 SMALL = token_files.Layout(frame_tokens=100, shard_tokens=2000, shard_docs=9)
 
