@@ -5,12 +5,15 @@ last return the columns that they were given, whatever their names. Null, empty
 fare as each operator's docstring says, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import host_rules, jaccard, mixing, plans, substrings
 from tallyhouse.llm.shingles import Similarity
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import build_session
+from tallyhouse.sources.scratch import Scratch, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
     row = F.when(F.col("n_removed") == 0, F.col("given")).otherwise(shortened)
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(row.alias("row")).select("row.*")
+    kept = cut.where("n_removed = 0 OR n_removed < n_words")
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +63,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on a data set's documents, each stored as Parquet and read by the next."""
-    docs = plans.read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    docs, (*earlier, (name, last)) = plans.read(spark, sf_dir), STAGES
+    with Scratch(spark, "stages") as scratch:
+        for _, stage in earlier:
+            docs = scratch.keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir), name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
