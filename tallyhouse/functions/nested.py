@@ -70,8 +70,8 @@ def _cut_up(shape: oversized.Shape) -> Column:
 
     @F.arrow_udf("array<string>")
     def pieces(bodies: pa.Array) -> pa.Array:
-        texts = [cut(body.decode(errors="replace")) if body else None for body in bodies.to_pylist()]
-        return pa.array(texts, pa.list_(pa.string()))
+        texts = [body and body.decode(errors="replace") for body in bodies.to_pylist()]
+        return pa.array([cut(text) if text else None for text in texts], pa.list_(pa.string()))
 
     return pieces(F.when(F.isnull("document"), F.col("body").cast("binary")))
 
@@ -103,7 +103,8 @@ def list_field(document: Column, path: str, list_type: str) -> Column:
 
 
 def _moved_entries(value: Column, path: str, read: Step) -> Column:
-    first, count = (F.try_variant_get(value, f"{path}.{MARK}.{n}", "int") for n in ("first", "count"))
+    first = F.try_variant_get(value, f"{path}.{MARK}.first", "int")
+    count = F.try_variant_get(value, f"{path}.{MARK}.count", "int")
     return F.flatten(F.transform(F.slice("fragments", first, count), read))
 
 
@@ -159,7 +160,9 @@ def flatten_tree(roots: Column, children_of: Step) -> Column:
             F.concat(walk["seen"], finished(walk["level"])).alias("seen"),
         )
 
-    def repeat(times: Column | int, step: Step, first: Column, finish: Step | None = None) -> Column:
+    def repeat(
+        times: Column | int, step: Step, first: Column, finish: Step | None = None
+    ) -> Column:
         def unless_exhausted(walk: Column, _: Column) -> Column:
             return F.when(F.size(walk["level"]) > 0, step(walk)).otherwise(walk)
 

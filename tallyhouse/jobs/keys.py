@@ -28,7 +28,7 @@ def highest_keys(change: Snapshot) -> dict[str, int]:
 
 
 def retire_keys(change: Snapshot) -> None:
-    """Never hand out the keys of the present accounts and sources again, even once they are gone."""
+    """Never hand out the present account and source keys again, even once their rows are gone."""
     highest = highest_keys(change)
     for table, key in (("dim_account", "account_key"), ("dim_source", "source_key")):
         highest[key] = max(highest[key], change.table(table).agg(or_zero(F.max(key))).first()[0])

@@ -108,7 +108,8 @@ def write_accounts(
     if missing := [name for name in also_overwrite if name not in stored.columns]:
         stored = stored.unionByName(accounts.select(missing).limit(0), allowMissingColumns=True)
     merged = dimensions.merge_accounts(stored, accounts, moment, also_overwrite)
-    change.replace_partitions("dim_account", by_partition("dim_account", merged.select(stored.columns)))
+    in_stored_order = merged.select(stored.columns)
+    change.replace_partitions("dim_account", by_partition("dim_account", in_stored_order))
 
 
 def append_facts(run: Run, accepted: DataFrame, accounts: DataFrame, block: KeyBlock) -> None:

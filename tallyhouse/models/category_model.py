@@ -20,7 +20,7 @@ from tallyhouse.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Every term is hashed to one of this many features, so none is dropped and the model's size is fixed.
+# Every term is hashed to one of this many features, so none is dropped and the model can't grow.
 FEATURES = 2**15
 ITERATIONS = 20
 REGULARIZATION = 1e-4

@@ -163,7 +163,8 @@ def _synonyms(worded: DataFrame, headings: DataFrame, scratch: Scratch) -> DataF
     branches = usage.agg(F.count_distinct("branch")).scalar()
     popular = usage.groupBy("wording").count().where(F.col("count") > MIN_EXPECTED_BRANCHES)
     order = largest_first("count", "wording")
-    ranked = rank_rows(popular.join(headings, "wording"), ["heading"], order, "rank", is_small(worded))
+    siblings = popular.join(headings, "wording")
+    ranked = rank_rows(siblings, ["heading"], order, "rank", is_small(worded))
     seats = scratch.keep(ranked.selectExpr("wording", "count", "heading", "rank - 1 AS seat"))
     choosers = scratch.keep(_with_choices(lookup(usage, seats, "wording", frequency="count")))
 
@@ -198,7 +199,7 @@ def _with_choices(seated: DataFrame) -> DataFrame:
         .groupBy(wording)
         .agg(
             F.map_from_entries(seen).alias("seen"),
-            F.size(F.filter(seen, lambda one, n: (one.number == n) & (one.mask == -1))).alias("full"),
+            F.size(F.filter(seen, lambda at, n: (at.number == n) & (at.mask == -1))).alias("full"),
         )
         .withColumn("mask", F.expr("coalesce(try_element_at(seen, bigint(full)), 0)"))
         .selectExpr(

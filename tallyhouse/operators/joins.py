@@ -13,7 +13,7 @@ MIN_HOT_ROWS = 500
 MAX_HOT_KEYS = 4_000
 # A map is searched entry by entry, so the hot keys are kept in this many short ones.
 HOT_KEY_MAPS = 256
-# The bitmap of a ``sifted`` has at most this many 64-bit numbers, which is 8 MiB.
+# The bitmap of ``sifted`` has at most this many 64-bit numbers, which is 8 MiB.
 MAX_BITMAP_WORDS = 1 << 20
 
 LANE = "_lane"
@@ -103,10 +103,12 @@ def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     known = table.select(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     words = min(max(estimated_bytes(known) // 8, 1024), MAX_BITMAP_WORDS)
     digest = F.xxhash64(*keys)
-    word, bit = F.pmod(F.shiftright(digest, 6), words).cast("int"), digest.bitwiseAND(63).cast("int")
-    marks = known.select(word.alias("word"), F.call_function("shiftleft", F.expr("1L"), bit))
-    blanks = rows.sparkSession.range(0, words, numPartitions=1).selectExpr("int(id) AS word", "0L AS bits")
-    merged = blanks.union(marks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    word = F.pmod(F.shiftright(digest, 6), words).cast("int")
+    bit = digest.bitwiseAND(63).cast("int")
+    marks = known.select(word, F.call_function("shiftleft", F.expr("1L"), bit))
+    blanks = rows.sparkSession.range(0, words, numPartitions=1).selectExpr("int(id)", "0L")
+    by_word = blanks.union(marks).toDF("word", "bits").groupBy("word")
+    merged = by_word.agg(F.bit_or("bits").alias("bits"))
     bitmap = merged.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
     return rows.where(F.getbit(F.get(bitmap, word), bit) == 1)
 

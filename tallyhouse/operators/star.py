@@ -125,7 +125,7 @@ class Star:
     def looking_up(
         self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
     ) -> DataFrame:
-        """``lookup`` for rows that come from this star's facts, in which the hot keys are counted."""
+        """``lookup`` for rows that come from this star's facts, where the hot keys are counted."""
         return lookup(facts, dimension, key, how, spread_by=["fact_key"], counted_in=self.facts)
 
     def source_names(self) -> DataFrame:
@@ -209,7 +209,8 @@ class Star:
         """
         columns = list(dict.fromkeys(name for grain in grains for name in grain))
         groups = self.booked(*columns).groupingSets(grains, *columns)
-        stored = materialize(groups.agg(F.grouping_id().alias("grain"), *_merged_partials()), "totals")
+        totals = groups.agg(F.grouping_id().alias("grain"), *_merged_partials())
+        stored = materialize(totals, "totals")
         absent = ["".join("01"[name not in grain] for name in columns) for grain in grains]
         parts = [stored.where(F.col("grain") == int(bits, 2)) for bits in absent]
         return [_Totalled(self.open_table).using(facts=part) for part in parts]
@@ -225,7 +226,9 @@ class _Totalled(Star):
     """A star whose facts are stored rows of ``booked``, which carry their accounts' columns."""
 
     def of_type(self, *account_types: str | None) -> Star:
-        return self.where(F.col("account_type").isin(*account_types)) if any(account_types) else self
+        if not any(account_types):
+            return self
+        return self.where(F.col("account_type").isin(*account_types))
 
     def booked(self, *columns: str) -> DataFrame:
         return self.facts

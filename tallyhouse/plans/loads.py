@@ -192,7 +192,8 @@ seen AS (
            year(period_start) AS year, month(period_start) AS month, year_quarter
     FROM loaded JOIN described USING (account_id)),
 yearly AS (
-    SELECT stage, account_category, account_type, year, sum(amount) AS amount FROM seen GROUP BY ALL),
+    SELECT stage, account_category, account_type, year, sum(amount) AS amount
+    FROM seen GROUP BY ALL),
 lines(stage, view_name, amount) AS (
     SELECT stage, unnest(['v_monthly_summary', 'v_trend_analysis']), sum(amount) FROM seen
     GROUP BY stage, year, month, account_type

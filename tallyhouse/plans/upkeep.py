@@ -132,7 +132,7 @@ QUALIFY row_number() OVER (entry ORDER BY created_at DESC, fact_key DESC) = 1
 def resolve_source_overlap(
     spark: SparkSession, data_dir: str, source_order: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:
-    """Write a ledger in which an entry of several sources counts once, and total what it dropped."""
+    """Write a ledger in which an entry of several sources counts once; total what it dropped."""
     warehouse = inputs.star_copy(spark, data_dir, "fact_financials", "dim_account")
     return upkeep.resolve_source_overlap(warehouse, source_order)
 
@@ -142,7 +142,8 @@ WITH judged AS (
     SELECT *, rank() OVER (
         PARTITION BY period_start_key, period_end_key, account_type,
                      lower({sql.strip("account_name")})
-        ORDER BY source_system <> 'quickbooks', source_system <> 'rootfi', source_system) = 1 AS kept
+        ORDER BY source_system <> 'quickbooks', source_system <> 'rootfi',
+                 source_system) = 1 AS kept
     FROM {sql.BOOKED})
 SELECT year_quarter, account_type, source_system, count(*) FILTER (kept) AS kept_count,
        sum(if(kept, amount, 0)) AS kept_amount, count(*) FILTER (NOT kept) AS dropped_count,

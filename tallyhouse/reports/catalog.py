@@ -33,7 +33,9 @@ VIEWS = {
     "v_monthly_summary": View(views.monthly_summary, "total_amount"),
     "v_category_performance": View(views.category_performance, "total_amount"),
     "v_profit_loss": View(views.profit_loss, "net_profit", ("year", "quarter")),
-    "v_yoy_growth": View(views.yoy_growth, "absolute_growth", ("-current_year", "-absolute_growth")),
+    "v_yoy_growth": View(
+        views.yoy_growth, "absolute_growth", ("-current_year", "-absolute_growth")
+    ),
     "v_top_accounts_yearly": View(views.accounts_ranked_yearly, "total_amount"),
     "v_top_accounts_quarterly": View(views.accounts_ranked_quarterly, "total_amount"),
     "v_trend_analysis": View(views.monthly_trend, "month_total", ("account_type", "year", "month")),

@@ -19,7 +19,8 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
     currency, and that month stands for all later ones.
     """
     usable = rates.where((F.col("rate") > 0) & (money.currency_code() != money.BASE_CURRENCY))
-    published = usable.groupBy(money.currency_code().alias("code"), month_number().alias("since")).agg(
+    month = money.currency_code().alias("code"), month_number().alias("since")
+    published = usable.groupBy(*month).agg(
         F.max_by("rate", F.struct("published_at", "rate_id")).alias("rate")
     )
     following = F.lead("since").over(Window.partitionBy("code").orderBy("since"))
@@ -54,5 +55,8 @@ def converted_profit_loss(star: Star, rates: DataFrame) -> DataFrame:
     converted = star.using(facts=convert(star.facts, rates))
     parts = views.income_lines(converted, "year_quarter", "is_carried", "is_unconverted")
     fact_count, *sums = [F.sum(name).alias(name) for name in views.INCOME_LINES]
-    counts = [facts_that(f"is_{kind}").alias(f"{kind}_count") for kind in ("carried", "unconverted")]
+    counts = [
+        facts_that("is_carried").alias("carried_count"),
+        facts_that("is_unconverted").alias("unconverted_count"),
+    ]
     return views.with_profit(parts.groupBy("year_quarter").agg(fact_count, *counts, *sums))

@@ -89,7 +89,9 @@ def _months_and_accounts(star: Star) -> list[Star]:
 def overview(star: Star) -> Overview:
     """The reports behind the overview page, with all their columns."""
     year, (months, accounts) = run_together(
-        star.facts.sparkSession, partial(latest_year, star.facts), partial(_months_and_accounts, star)
+        star.facts.sparkSession,
+        partial(latest_year, star.facts),
+        partial(_months_and_accounts, star),
     )
     return Overview(
         standard.profit_loss_report(months, year),

@@ -51,9 +51,10 @@ def amount_quantiles(star: Star) -> DataFrame:
     """
     accounts = star.categorized().accounts.select("account_key", *QUANTILE_GROUP[:2])
     facts = star.looking_up(star.facts, accounts, "account_key")
-    rough = F.percentile_approx(F.col("amount").cast("double"), [*QUANTILES.values()], QUANTILE_ACCURACY)
-    groups = facts.groupBy(QUANTILE_GROUP).agg(F.count("*").alias("fact_count"), rough.alias("rough"))
-    groups = materialize(groups, "quantiles")
+    shares = list(QUANTILES.values())
+    rough = F.percentile_approx(F.col("amount").cast("double"), shares, QUANTILE_ACCURACY)
+    sketches = F.count("*").alias("fact_count"), rough.alias("rough")
+    groups = materialize(facts.groupBy(QUANTILE_GROUP).agg(*sketches), "quantiles")
 
     is_huge = F.exists("rough", lambda estimate: F.abs(estimate) >= EXACT_AS_DOUBLE)
     amounts = {name: F.col("rough")[place].cast(AMOUNT) for place, name in enumerate(QUANTILES)}
@@ -74,7 +75,8 @@ def _among_alike(place: int) -> Column:
     is_alike, base = amount.cast("double") == estimate, estimate.cast("decimal(22,2)")
     steps = F.expr(f"array({', '.join(f'{step / RANK_STEPS}D' for step in range(RANK_STEPS + 1))})")
     distance = F.when(is_alike, (amount - base).cast("double"))
-    rank = [*QUANTILES.values()][place] * F.count("*") - F.count_if(amount.cast("double") < estimate)
+    below = F.count_if(amount.cast("double") < estimate)
+    rank = list(QUANTILES.values())[place] * F.count("*") - below
     share = F.least(F.greatest(rank / F.count_if(is_alike), F.lit(0)), F.lit(1))
     distances = F.percentile_approx(distance, steps, QUANTILE_ACCURACY)
     return (base + distances[F.round(share * RANK_STEPS).cast("int")].cast(AMOUNT)).cast(AMOUNT)

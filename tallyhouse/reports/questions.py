@@ -30,7 +30,8 @@ PART_OF_YEAR = f"q[1-4]|{'|'.join(MONTHS)}"
 
 # The phrases that are understood, in lower case and without punctuation.
 PERIOD = (
-    f"(?:this|last) (?:quarter|month)|{YEAR} q[1-4]|(?:{PART_OF_YEAR})(?: (?:of |in )?{YEAR})?|{YEAR}"
+    f"(?:this|last) (?:quarter|month)|{YEAR} q[1-4]"
+    f"|(?:{PART_OF_YEAR})(?: (?:of |in )?{YEAR})?|{YEAR}"
 )
 MEASURES = {
     "revenue": "revenues?|(?<!cost of )sales|(?<!net )income|performance",
@@ -125,9 +126,11 @@ def _checked(questions: DataFrame) -> DataFrame:
     """Add the repaired ``text``, its number of ``repairs``, and its first ``unknown`` word."""
     text = plain(F.coalesce("question", F.lit("")), " ")
     for words, years_back in (("this year", 0), ("last year", 1)):
-        text = F.regexp_replace(text, F.lit(_phrase(words)), (F.year("as_of") - years_back).cast("string"))
+        year = (F.year("as_of") - years_back).cast("string")
+        text = F.regexp_replace(text, _phrase(words), year)
     phrases = [PERIOD, *MEASURES.values(), *GROUPINGS.values(), RANKING, INCREASE, YEAR_OVER_YEAR]
-    unknown = F.regexp_substr(F.regexp_replace("text", _phrase(*phrases, FILLERS), ""), F.lit(r"\S+"))
+    rest = F.regexp_replace("text", _phrase(*phrases, FILLERS), "")
+    unknown = F.regexp_substr(rest, F.lit(r"\S+"))
     near = F.filter(F.lit(list(SPELLINGS)), lambda word: F.levenshtein(word, "unknown", 1) == 1)
     respelled = F.regexp_replace("text", F.format_string(_phrase("%s"), "unknown"), F.col("meant"))
     repaired = {
@@ -148,7 +151,8 @@ def _period(words: Column) -> Column:
     january = F.coalesce(year.cast("int"), F.year("as_of")) * 12
     month = F.array_position(F.lit(list(MONTHS)), F.substring_index(words, " ", 1)).cast("int")
     quarter = F.regexp_substr(words, F.lit("(?<=q)[1-4]")).cast("int")
-    months = F.when((month > 0) | words.endswith("month"), 1).when(words.contains("q"), 3).otherwise(12)
+    is_month = (month > 0) | words.endswith("month")
+    months = F.when(is_month, 1).when(words.contains("q"), 3).otherwise(12)
     now = F.year("as_of") * 12 + F.month("as_of") - 1
     first = (
         F.when(words.startswith("this"), now - now % months)
@@ -190,7 +194,7 @@ def _drafts(questions: DataFrame, list_length: int) -> DataFrame:
         F.regexp_extract(text, _phrase(RANKING), 1).try_cast("int"),
         F.when(text.rlike(_phrase("account|category")), 1).otherwise(list_length),
     )
-    all_time = F.expr("array(struct('all time' AS period, int(NULL) AS first, int(NULL) AS months))")
+    all_time = F.expr("array(struct('all time' period, int(NULL) first, int(NULL) months))")
     each_type = F.lit(["revenue", "cogs", "expenses"])
     back = F.when(text.rlike(_phrase(YEAR_OVER_YEAR)), 12).when(is_increase, F.col("months"))
 
@@ -218,9 +222,9 @@ def _monthly_lines(star: Star) -> DataFrame:
         "category": (categories.dropna(subset="account_category"), F.col("account_category")),
         "account": (accounts, F.col("account_name")),
     }
-    number = periods.month_number().alias("month")
+    measures = "account_type", periods.month_number().alias("month"), "amount"
     return union_all(
-        rows.select(F.lit(name).alias("grouping"), label.alias("label"), "account_type", number, "amount")
+        rows.select(F.lit(name).alias("grouping"), label.alias("label"), *measures)
         for name, (rows, label) in labelled.items()
     )
 

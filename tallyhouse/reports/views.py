@@ -105,7 +105,8 @@ def _against_year_before(totals: DataFrame) -> DataFrame:
         F.col("total_amount").alias("current_amount"),
         F.when(follows_on, F.lag("total_amount").over(by_year)).alias("previous_amount"),
     ).selectExpr("*", "current_amount - coalesce(previous_amount, 0) AS absolute_growth")
-    return compared.withColumn("growth_percent", money.percent("absolute_growth", "previous_amount"))
+    growth = money.percent("absolute_growth", "previous_amount")
+    return compared.withColumn("growth_percent", growth)
 
 
 def yoy_growth(star: Star) -> DataFrame:
@@ -120,8 +121,10 @@ def growth_in_year(star: Star, year: int) -> DataFrame:
     """One year of ``yoy_growth``. Facts before the previous year are read only if that has none."""
     two_years = _category_years(star.where(F.col("year").between(year - 1, year)))
     totals = materialize(two_years, "category-years")
-    earlier = [totals.where(F.col("year") < year), _category_years(star.where(F.col("year") < year))]
-    is_first_year = all(some.isEmpty() for some in earlier)
+    earlier = F.col("year") < year
+    is_first_year = (
+        totals.where(earlier).isEmpty() and _category_years(star.where(earlier)).isEmpty()
+    )
     growth = _against_year_before(totals).where(F.col("current_year") == year)
     return growth.limit(0) if is_first_year else growth
 

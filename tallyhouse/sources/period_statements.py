@@ -44,7 +44,8 @@ SHAPE = Shape(
 
 def _envelope_fault(document: Column) -> Column:
     # Read as a variant, a key that holds null is still present.
-    bounds = list_field(document, "data", "array<struct<period_start: variant, period_end: variant>>")
+    both_keys = "struct<period_start: variant, period_end: variant>"
+    bounds = list_field(document, "data", f"array<{both_keys}>")
     first = F.get(bounds, 0)
     return (
         F.when(bounds.isNull(), "data_not_list")

@@ -232,7 +232,10 @@ class Snapshot:
         scans = []
         if attached:
             scan = self.spark.read.schema(schemas.ddl(schema)).parquet(attached)
-            scans.append(scan.where(~F.expr(PARTITIONS[name][1]).isin(detached)) if detached else scan)
+            if detached:
+                # These partitions of the attached data have been written anew.
+                scan = scan.where(~F.expr(PARTITIONS[name][1]).isin(detached))
+            scans.append(scan)
         if parts:
             reader = self.spark.read.schema(schemas.ddl(schema)).option("basePath", base)
             scans.append(reader.parquet(*[f"{base}/{part}" for part in parts]))

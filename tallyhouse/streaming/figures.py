@@ -46,9 +46,9 @@ def watch_spikes(facts: DataFrame, warehouse: Warehouse, trigger: Trigger = None
 
     The state has one row per account and year, with that year's monthly totals and those that lead
     into it. A delivery therefore emits all it takes to check the years that it touched again, and
-    appends their alerts without reading any history. A late fact can raise an alert or withdraw one.
+    appends their alerts without reading any history. A late fact can raise or withdraw an alert.
 
-    Accounts that are known not to be expenses are kept out of the state while they can be broadcast.
+    Accounts that are known not to be expenses stay out of the state, if they can be broadcast.
     """
 
     def apply(delivery: Delivery) -> None:
@@ -104,7 +104,8 @@ def _spikes() -> Column:
         return (count >= MIN_BASELINE_MONTHS) & (total > 0) & is_high
 
     def with_mean(month: Column) -> Column:
-        return month.withField("baseline", month["baseline"].cast("double") / month["baseline_months"])
+        mean = month["baseline"].cast("double") / month["baseline_months"]
+        return month.withField("baseline", mean)
 
     months = F.transform(F.sequence(F.lit(1), F.lit(12)), judged)
     return F.transform(F.filter(months, is_spike), with_mean)

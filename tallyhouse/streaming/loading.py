@@ -49,10 +49,11 @@ def load_exports(
 
     def apply(delivery: Delivery) -> None:
         with Run(warehouse, "exports") as run:
-            write_documents(run, {source: documents_of(source, delivery) for source in feeds}, rules)
+            by_source = {source: documents_of(source, delivery) for source in feeds}
+            write_documents(run, by_source, rules)
             delivery.acknowledge(run.change)
 
-    labelled = [feeds[source].withColumn("source_system", F.lit(source)) for source in sorted(feeds)]
+    labelled = [feeds[name].withColumn("source_system", F.lit(name)) for name in sorted(feeds)]
     return start("load_exports", union_all(labelled, fill_missing=True), warehouse, apply, trigger)
 
 

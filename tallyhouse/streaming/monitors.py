@@ -124,10 +124,11 @@ def watch_stalled_runs(
                 judged = judged.unionByName(unchanged.withColumn("is_changed", F.lit(False)))
 
             waited = seconds_between(started_at, F.lit(clock).cast("timestamp_ntz"))
-            alert = F.when(is_slow, "slow").when(is_open & (waited > PATIENCE_SECONDS), "unfinished")
-            news = judged.where(F.col("is_changed") | alert.isNotNull()).withColumn("alert", alert)
+            is_overdue = is_open & (waited > PATIENCE_SECONDS)
+            alert = F.when(is_slow, "slow").when(is_overdue, "unfinished")
+            news = judged.where(F.col("is_changed") | is_overdue).withColumn("alert", alert)
             delivery.log(change, "stalled_runs", news.drop("is_changed"))
-            change.replace("watched_runs", judged.where(is_open & alert.isNull()).drop("is_changed"))
+            change.replace("watched_runs", judged.where(is_open & ~is_overdue).drop("is_changed"))
         change.marks[LATEST_EVENT] = clock
         delivery.commit(change)
 

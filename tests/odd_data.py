@@ -109,8 +109,9 @@ def _statement(pick):
 
 def _rates(pick):
     rates = [None, *map(Decimal, ("0", "-1", "0.5", "1.000500", "1.25"))]
+    codes = ["EUR", " eur", "USD", ""]
     return [
-        (key, pick(["EUR", " eur", "USD", ""]), pick([2023, 2024]), pick([2, 3, 7]), pick(rates), at)
+        (key, pick(codes), pick([2023, 2024]), pick([2, 3, 7]), pick(rates), at)
         for key, at in enumerate([NOON + timedelta(days=1), NOON] * 30)
     ]
 

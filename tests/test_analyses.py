@@ -71,7 +71,10 @@ def test_a_quarter_without_facts_compares_as_zero(star):
         ("revenue", -40, 0, 40, -100),
     ]
     across_years = analyses.compare_quarters(star, "2023-Q4", "2024-Q3")
-    assert sorted(values(across_years)) == [("expense", -3, 0, 3, -100), ("revenue", 0, 60, 60, None)]
+    assert sorted(values(across_years)) == [
+        ("expense", -3, 0, 3, -100),
+        ("revenue", 0, 60, 60, None),
+    ]
 
 
 def test_a_new_category_rises_by_its_total_but_is_not_established(star):
@@ -127,7 +130,12 @@ def test_of_equal_accounts_the_one_without_a_category_comes_last(star):
 
 def test_the_driver_of_a_change_is_the_largest_in_size(spark):
     accounts = [account(1, "A"), account(2, "B", category="Z"), account(3, "C", category="Z")]
-    amounts = {"2023-12": (1, 5, 5), "2024-01": (11, 0, 0), "2024-04": (0, 0, 0), "2024-07": (0, 1, 2)}
+    amounts = {
+        "2023-12": (1, 5, 5),
+        "2024-01": (11, 0, 0),
+        "2024-04": (0, 0, 0),
+        "2024-07": (0, 1, 2),
+    }
     facts = [fact(key, month, n) for month, row in amounts.items() for key, n in enumerate(row, 1)]
     changing = support.star(spark, accounts, [*facts, fact(1, "2025-01", 9)])
     assert sorted(values(breakdowns.expense_change_drivers(changing))) == [
@@ -210,7 +218,8 @@ def foreign(spark):
 
 def test_currencies_are_kept_apart_but_not_by_case_or_padding(foreign):
     found = breakdowns.profit_loss_by_currency(foreign.in_year(2024))
-    assert sorted(values(found, "currency", "fact_count", "net_profit", "profit_margin_percent")) == [
+    columns = ("currency", "fact_count", "net_profit", "profit_margin_percent")
+    assert sorted(values(found, *columns)) == [
         ("EUR", 3, Decimal("500.04"), 100.01),
         ("US$", 1, 0, None),
         ("USD", 2, 70, 70),

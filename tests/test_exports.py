@@ -171,20 +171,22 @@ def test_very_deep_trees_are_walked_to_the_bottom(spark, depth):
         line = item(f"Level {level}", 1, line)
     rows = column_reports.records(documents(spark, report(row)))
     parents = dict(values(rows, "account_name", "parent_account"))
-    assert [parents[f"Level {n}"] for n in range(depth - 1)] == [f"Level {n}" for n in range(1, depth)]
+    names = [f"Level {level}" for level in range(depth)]
+    assert parents == dict(zip(names, [*names[1:], None], strict=True))
     leaves = period_statements.records(documents(spark, statement(period(revenue=[line]))))
     assert values(leaves, "account_name", "parent_account") == [("Leaf", "Level 1")]
 
 
 def beyond_the_parser(text):
     """The same document with one more key, whose number is too long for Spark."""
-    return f'{text[:-1]}, "checksum": {"7" * 1200}}}' if text.endswith("}") and text != "{}" else text
+    return f'{text[:-1]}, "checksum": {"7" * 1200}}}' if text.startswith('{"') else text
 
 
 def test_a_long_list_is_read_from_its_fragments(spark):
     padding = " " * (oversized.FRAGMENT_CHARACTERS // 50)
     leaves = [item(f"Leaf {number}{padding}", number) for number in range(1, 101)]
-    months = [period(rootfi_id=f"{n}{padding}", revenue=[item("S", 0, leaves[0])]) for n in range(60)]
+    one_leaf = [item("S", 0, leaves[0])]
+    months = [period(rootfi_id=f"{number}{padding}", revenue=one_leaf) for number in range(60)]
     body = json.dumps(statement(period(revenue=[item("S", 0, *leaves)]), *months))
     records = period_statements.records(documents(spark, beyond_the_parser(body)))
     assert in_load_order(records, "period_index", "amount") == [

@@ -233,7 +233,8 @@ def test_a_refresh_that_stops_midway_leaves_the_old_star(
         lifecycle.full_refresh(warehouse, folders, confirmed=True)
     ledger = views.wide_ledger(lifecycle.star_of(warehouse))
     assert values(ledger, "account_name", "amount") == [("Old", 5)]
-    assert fault is PowerCut or logged(warehouse, "source_system", "status") == [("rootfi", "failed")]
+    if fault is OSError:
+        assert logged(warehouse, "source_system", "status") == [("rootfi", "failed")]
 
 
 def test_sql_shows_each_load_at_once_and_in_order(spark, warehouse, folders):

@@ -71,15 +71,20 @@ def test_categories_are_standard_only_as_spelled(spark):
 
 def test_a_rule_counts_the_accounts_that_it_decides_and_their_latest_reviews(spark):
     names = ["Audit", "IT help", "Edit suite", "Rent"]
-    accounts = [*[account(key, name) for key, name in enumerate(names)], account(9, "IT", "revenue")]
+    accounts = [account(key, name) for key, name in enumerate(names)]
+    accounts.append(account(9, "IT", "revenue"))
     later = NOON + timedelta(days=1)
-    reviews = [(1, 0, "Tech", NOON), (2, 0, "Fees", later), (3, 1, "Tech", NOON), (4, 1, None, later)]
+    reviews = [(1, 0, "Tech", NOON), (2, 0, "Fees", later)]
+    reviews += [(3, 1, "Tech", NOON), (4, 1, None, later)]
     usage = categories.rule_usage(
         frame(spark, schemas.ACCOUNTS, accounts),
         frame(spark, schemas.CATEGORY_RULES, [(1, "Tech", "it"), (2, "Fees", "audit")]),
         frame(spark, schemas.CATEGORY_REVIEWS, reviews),
     )
-    assert sorted(values(usage)) == [(1, "Tech", "it", 3, 2, 1, 50), (2, "Fees", "audit", 0, 0, 0, None)]
+    assert sorted(values(usage)) == [
+        (1, "Tech", "it", 3, 2, 1, 50),
+        (2, "Fees", "audit", 0, 0, 0, None),
+    ]
 
 
 def test_a_run_counts_in_its_first_month_with_its_latest_state(spark, any_size):
@@ -100,7 +105,7 @@ def test_a_run_counts_in_its_first_month_with_its_latest_state(spark, any_size):
 
 def test_only_accounts_with_twelve_unequal_facts_have_outliers(spark, any_size):
     histories = {1: [-12, *[0] * 11], 2: [999, *[0] * 10], 3: [5] * 12}
-    facts = keyed([fact(key, "2024-01", amount) for key, some in histories.items() for amount in some])
+    facts = keyed([fact(key, "2024-01", n) for key, amounts in histories.items() for n in amounts])
     (found,) = values(series.outlier_facts(frame(spark, schemas.FACTS, facts)))
     assert found[:3] == (1, 1, -12)
     assert found[3:] == pytest.approx((-1, math.sqrt(12), -11 / math.sqrt(12)))

@@ -24,7 +24,7 @@ FACTS = [
     *[fact(1, month, amount) for month, amount in (("2023-02", 70), ("2023-11", 10))],
     *[fact(1, month, amount) for month, amount in (("2024-01", 100), ("2024-05", 50))],
     *[fact(2, month, amount) for month, amount in (("2023-01", 35), ("2024-02", 40))],
-    *[fact(key, "2024-06", amount) for key, amount in ((3, 20), (4, 20), (5, 3), (6, 999), (99, 1))],
+    *[fact(key, "2024-06", amount) for key, amount in {3: 20, 4: 20, 5: 3, 6: 999, 99: 1}.items()],
 ]
 
 # Each answer as lines of measure, period, label and amount.
@@ -38,21 +38,30 @@ ANSWERS = {
     "Profit in each quarter last year": ["profit 2023 2023-Q1 35", "profit 2023 2023-Q4 10"],
     "Compare revenue in 2023 and 2024": ["revenue 2023 total 80", "revenue 2024 total 150"],
     "Compare profit in Q4 2023 and Q1 2024": ["profit 2023-Q4 total 10", "profit 2024-Q1 total 60"],
-    "Compare sales in Q1 and Q4 last year": ["revenue 2023-Q1 total 70", "revenue 2023-Q4 total 10"],
+    "Compare sales in Q1 and Q4 last year": [
+        "revenue 2023-Q1 total 70",
+        "revenue 2023-Q4 total 10",
+    ],
     "Compare Q1 and Q2 performance": [
         *["cogs 2024-Q1 no_facts", "cogs 2024-Q2 total 3"],
         *["expenses 2024-Q1 total 40", "expenses 2024-Q2 total 40"],
         *["profit 2024-Q1 total 60", "profit 2024-Q2 total 7"],
         *["revenue 2024-Q1 total 100", "revenue 2024-Q2 total 50"],
     ],
-    "Which expense category had the highest increase this year?": ["expenses increase 2024 People 20"],
+    "Which expense category had the highest increase this year?": [
+        "expenses increase 2024 People 20"
+    ],
     "What is year-over-year revenue growth?": ["revenue increase 2024 total 70"],
     "What was the increase in revenue in 2024-Q1?": ["revenue increase 2024-Q1 total 90"],
     "Year-over-year increase in revenue in Q1": ["revenue increase 2024-Q1 total 30"],
     "What was the increase in expenses this month?": ["expenses increase 2024-07 no_facts"],
     "What was the largest expense account in Q2?": ["expenses 2024-Q2 Fees 20"],
     "List our top expense accounts": ["expenses all time Rent 75", "expenses all time Fees 20"],
-    "Top 3 expense accounts in 2024": [f"expenses 2024 {a}" for a in ("Rent 40", "Fees 20", "Wages 20")],
+    "Top 3 expense accounts in 2024": [
+        "expenses 2024 Rent 40",
+        "expenses 2024 Fees 20",
+        "expenses 2024 Wages 20",
+    ],
     "Which account had the biggest increase?": [
         "cogs increase 2024 Steel 3",
         "expenses increase 2024 Fees 20",

@@ -36,7 +36,9 @@ def test_lookup_equals_a_plain_join(spark, any_size, how):
 
 
 @pytest.mark.parametrize("spread_by", [None, ["id"]])
-def test_lookup_spreads_a_key_that_holds_most_rows(spark, large_tables, fixed_partitions, spread_by):
+def test_lookup_spreads_a_key_that_holds_most_rows(
+    spark, large_tables, fixed_partitions, spread_by
+):
     numbers = spark.range(0, 80_000, numPartitions=80)
     rows = numbers.selectExpr("if(id % 4 = 0, id, 7) AS k", *(spread_by or []))
     joined = joins.lookup(rows, numbers.selectExpr("id AS k"), "k", spread_by=spread_by)
@@ -63,7 +65,8 @@ def test_a_hot_account_is_split_by_month_grain_and_still_counts_once(
 
 
 def test_the_pairs_of_one_signature_are_shared_between_tasks(spark, large_tables, fixed_partitions):
-    sets = spark.range(4100).selectExpr("id", "0 AS block", "id < 100 AS is_left", "array('t') AS tokens")
+    columns = ("id", "0 AS block", "id < 100 AS is_left", "array('t') AS tokens")
+    sets = spark.range(4100).selectExpr(*columns)
     with Scratch(spark, "test") as scratch:
         ordered = scratch.keep(similarity.rarest_first(sets, scratch))
         meetings = similarity.signature_meetings(ordered, Fraction(4, 5), 200).where("NOT is_left")
