@@ -82,7 +82,7 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 class _Join:
-    """The stored tables of one join, and the rounds that read them."""
+    """The stored tables of one join, and the passes that read them."""
 
     def __init__(
         self, docs: DataFrame, similarity: Similarity, chunk_weight: int, scratch: Scratch

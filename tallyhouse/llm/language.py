@@ -26,6 +26,8 @@ RESULTS = "best_guess string, language string, margin double, confidence double"
 LEVEL = 5
 # A text is compressed in blocks, since a long one would soon find all it needs in itself.
 BLOCK_BYTES = 4096
+# A few words alone would be stored as they are, whatever the dictionary. With zeros, they never are.
+BLOCK_FRAME = b" %s " + bytes(32)
 # Each byte more that a language needs makes it this many times less likely.
 ODDS_PER_BYTE = 2.0
 
@@ -51,7 +53,7 @@ def letters(texts: pa.Array) -> list[bytes]:
 
 
 def learn(examples: DataFrame, sampling: Sampling = Sampling()) -> dict[str, bytes]:
-    """A dictionary for each language in rows of (text, lang), the same for any order of rows.
+    """A dictionary for each language in rows of (text, lang), the most common language first.
 
     Rows with a null language or without a letter teach nothing, and a passage that occurs again is
     taken once. More than ``max_languages`` are an error.
@@ -68,10 +70,10 @@ def learn(examples: DataFrame, sampling: Sampling = Sampling()) -> dict[str, byt
     passages = tasks.map_texts(drawn, cut, "lang string, passage binary").distinct()
     order = [F.xxhash64("passage"), F.col("passage")]
     chosen = top_per_group(passages, ["lang"], order, sampling.passages, "place")
-    dictionaries: dict[str, bytearray] = {}
+    dictionaries = {lang: bytearray() for _, lang in sorted((-n, lang) for lang, n in counts)}
     for lang, _, passage in sorted(chosen.select("lang", "place", "passage").collect()):
-        dictionaries.setdefault(lang, bytearray()).extend(passage)
-    return {lang: bytes(content) for lang, content in dictionaries.items()}
+        dictionaries[lang] += passage
+    return {lang: bytes(content) for lang, content in dictionaries.items() if content}
 
 
 def _passages(size: int, batch: pa.RecordBatch) -> tasks.Columns:
@@ -97,12 +99,12 @@ def identify(
 
     ``margin`` is the share of the runner-up's bytes that the best saves. If it is narrower than
     either minimum, the guess is rejected and ``language`` is ``und``. ``confidence`` runs from 0 to
-    1. A tie goes to the first language in order, and a single language runs against no dictionary.
+    1. A tie goes to the earlier dictionary, and a single language runs against no dictionary.
 
     A null text, one without letters, and any text when there are no dictionaries, is ``und`` in
     both columns, with 0 for both figures. Each row is judged by its text alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(dictionaries.items())))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(dictionaries.items()))
     return tasks.annotate(docs, partial(_identify, shared, min_margin, min_margin_bytes), RESULTS)
 
 
@@ -117,7 +119,7 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.
 def _identify(
     dictionaries: Broadcast, min_margin: float, min_margin_bytes: int, texts: pa.Array
 ) -> tasks.Columns:
-    blocks = [_blocks(text, BLOCK_BYTES) for text in letters(texts)]
+    blocks = [[BLOCK_FRAME % one for one in _blocks(text, BLOCK_BYTES)] for text in letters(texts)]
     sizes = np.column_stack(
         [
             [sum(len(compressor.compress(block)) for block in text) for text in blocks]

@@ -95,7 +95,7 @@ def _allot(
     sized: DataFrame, weights: Weights, share: float, max_copies: int, seed: int, results: Scratch
 ) -> DataFrame:
     """The columns of ``allot_copies`` for each distinct row, stored in ``results``."""
-    with Scratch(sized.sparkSession, "mix-rounds") as scratch:
+    with Scratch(sized.sparkSession, "mix-levels") as scratch:
         units = scratch.keep(sized.groupBy(sized.columns).agg(F.sum("size").alias("words")))
         totals = F.sum("words").alias("source_size"), F.count("*").alias("members")
         sources = units.groupBy(SOURCE_KEY).agg(*totals)

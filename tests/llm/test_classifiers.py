@@ -97,7 +97,7 @@ def test_dictionaries_are_bounded_and_hold_no_passage_twice(dictionaries):
 
 
 def test_held_out_texts_of_any_length_are_identified(spark, dictionaries):
-    lengths = (4, 10, 100, 30_000)
+    lengths = (2, 4, 10, 100, 30_000)
     rows = [(None, speech(lang, n, 1000 + n), lang) for lang in SYLLABLES for n in lengths]
     rows += [(1, text.upper().replace(" ", "!! "), lang) for _, text, lang in rows]
     found = language.identify(with_clashes(corpus(spark, rows)), dictionaries).collect()
@@ -110,7 +110,7 @@ def test_texts_without_letters_or_with_a_narrow_margin_are_undetermined(spark, d
     docs = corpus(spark, [None, "", " 12 ½ 🎪 \u0301", "漢字仮名交じり文"])
     assert bag(language.identify(docs, dictionaries), "best_guess", "language", "confidence") == {
         ("und", "und", 0): 3,
-        ("aa", "und", 1 / 3): 1,
+        (next(iter(dictionaries)), "und", 1 / 3): 1,
     }
 
 
