@@ -13,7 +13,7 @@ from tallyhouse.frames import built_once, is_small
 from tallyhouse.functions import money
 from tallyhouse.operators.joins import LANE, lookup, salted_join
 from tallyhouse.sources.dataset import read_table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 
 # An account has about one fact a month, so totalling by any of these leaves nearly all facts.
 FINE_COLUMNS = {"month", "month_key", "year_month", "period_start_key"}
@@ -202,15 +202,14 @@ class Star:
         merged = partials.groupBy(*columns).agg(counted, *_merged_partials())
         return merged.withColumnRenamed("amount", "total_amount")
 
-    def totalled(self, *grains: Sequence[str]) -> list[Star]:
+    def totalled(self, grains: Sequence[Sequence[str]], scratch: Scratch) -> list[Star]:
         """Total the facts by several sets of columns in one scan, and store the result.
 
         Each of the stars that come back answers ``booked`` and ``totals`` within its own columns.
         """
         columns = list(dict.fromkeys(name for grain in grains for name in grain))
         groups = self.booked(*columns).groupingSets(grains, *columns)
-        totals = groups.agg(F.grouping_id().alias("grain"), *_merged_partials())
-        stored = materialize(totals, "totals")
+        stored = scratch.keep(groups.agg(F.grouping_id().alias("grain"), *_merged_partials()))
         absent = ["".join("01"[name not in grain] for name in columns) for grain in grains]
         parts = [stored.where(F.col("grain") == int(bits, 2)) for bits in absent]
         return [_Totalled(self.open_table).using(facts=part) for part in parts]

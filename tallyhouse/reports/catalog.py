@@ -1,8 +1,10 @@
 """The star and its views under their SQL names, and SQL queries over them."""
 
+import logging
 from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tallyhouse.operators.star import Star
 from tallyhouse.reports import views
 from tallyhouse.sources.warehouse import AFTER_COMMIT, Snapshot, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class View(NamedTuple):
     """A view's definition, the money column whose sum shows that it answers, and its row order.
@@ -86,7 +90,11 @@ def _follow_from(state: Snapshot) -> None:
 
     def after_commit(later: Snapshot) -> None:
         if later.root.uri == shown[0] and contents(later) != shown:
-            _follow_from(later)
+            try:
+                _follow_from(later)
+            except PySparkException:
+                # The job has committed. Failing it now would invite a second load of the same data.
+                logger.exception("SQL still shows an earlier state of %s", later.root.path)
 
     shown = contents(state)
     publish(Star(state.table))

@@ -13,6 +13,7 @@ from tallyhouse.operators.ranking import largest_first, leaders
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import standard, views
 from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import Scratch
 
 TOP_ACCOUNTS = 5
 TOP_CATEGORIES = 6
@@ -83,7 +84,8 @@ def latest_year(facts: DataFrame) -> int | None:
 
 def _months_and_accounts(star: Star) -> list[Star]:
     """All that a page needs, from one scan: totals per type and month, and per account and year."""
-    return star.totalled(("account_type", *views.QUARTER, "month"), (*views.NAMED_ACCOUNT, "year"))
+    grains = [("account_type", *views.QUARTER, "month"), (*views.NAMED_ACCOUNT, "year")]
+    return star.totalled(grains, Scratch(star.facts.sparkSession, "dashboard"))
 
 
 def overview(star: Star) -> Overview:

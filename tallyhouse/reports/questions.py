@@ -85,15 +85,16 @@ def answer_all(star: Star, questions: DataFrame, list_length: int = LIST_LENGTH)
       says so. It needs facts in the later period; missing earlier ones count as 0.
     - A ranking without a number has one line if it is asked in the singular, else ``list_length``.
     """
-    scratch = Scratch(questions.sparkSession, "answers")
-    drafts = scratch.keep(_drafts(questions, list_length))
-    lines = _monthly_lines(star)
-    spans = F.min("month").alias("first"), (F.max("month") - F.min("month") + 1).alias("months")
-    first, months = lines.where("grouping = 'total'").agg(*spans).first()
-    drafts = drafts.fillna({"first": first or 0, "months": months or 1})
-
-    requests = drafts.where(F.isnull("reason")).groupBy(REQUEST).agg(F.max("limit").alias("limit"))
-    answers = scratch.keep(_run(scratch.keep(requests), lines))
+    drafts = materialize(_drafts(questions, list_length), "drafts")
+    with Scratch(questions.sparkSession, "requests") as scratch:
+        lines = _monthly_lines(star, scratch)
+        first, last = lines.where("grouping = 'total'").agg(F.min("month"), F.max("month")).first()
+        all_time = {"first": first or 0, "months": last - first + 1 if first else 1}
+        drafts = drafts.fillna(all_time)
+        understood = drafts.where(F.isnull("reason"))
+        requests = understood.groupBy(REQUEST).agg(F.max("limit").alias("limit"))
+        answers = materialize(_run(scratch.keep(requests), lines, scratch), "answers")
+
     status = F.when(F.isnotnull("reason"), "refused").when(F.isnull("amount"), "no_facts")
     return (
         lookup(drafts, answers, REQUEST, "left", spread_by=["question_id"])
@@ -210,11 +211,11 @@ def _drafts(questions: DataFrame, list_length: int) -> DataFrame:
     )
 
 
-def _monthly_lines(star: Star) -> DataFrame:
+def _monthly_lines(star: Star, scratch: Scratch) -> DataFrame:
     """(grouping, label, account_type, month, amount) for every grouping, from one scan."""
     month = ("account_type", "year", "month")
     grains = [(*month, name) for name in ("year_quarter", "account_category", "account_name")]
-    types, categories, accounts = (totalled.facts for totalled in star.totalled(*grains))
+    types, categories, accounts = (totalled.facts for totalled in star.totalled(grains, scratch))
     labelled = {
         "total": (types, F.lit("total")),
         "month": (types, periods.month_label()),
@@ -229,7 +230,7 @@ def _monthly_lines(star: Star) -> DataFrame:
     )
 
 
-def _run(requests: DataFrame, lines: DataFrame) -> DataFrame:
+def _run(requests: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The numbered lines of each ``REQUEST``: lists by amount, and trends in order of time."""
     signs = [
         F.when(F.col("measure") == measure, F.map_from_arrays(F.lit([*of]), F.lit([*of.values()])))
@@ -242,7 +243,7 @@ def _run(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
     signed = F.expr("if((sign > 0) = (shift = 0), amount, -amount)")
     totals = (
-        lookup(lines, materialize(terms, "terms"), ["grouping", "account_type", "month"])
+        lookup(lines, scratch.keep(terms), ["grouping", "account_type", "month"])
         .groupBy(*REQUEST, "limit", "label")
         .agg(money.total(signed).alias("amount"), F.min("shift").alias("least_shift"))
         .where("least_shift = 0")
