@@ -26,7 +26,7 @@ RESULTS = "best_guess string, language string, margin double, confidence double"
 LEVEL = 5
 # A text is compressed in blocks, since a long one would soon find all it needs in itself.
 BLOCK_BYTES = 4096
-# A few words alone would be stored as they are, whatever the dictionary. With zeros, they never are.
+# A few words alone would be stored uncompressed, whatever the dictionary. Zeros prevent that.
 BLOCK_FRAME = b" %s " + bytes(32)
 # Each byte more that a language needs makes it this many times less likely.
 ODDS_PER_BYTE = 2.0

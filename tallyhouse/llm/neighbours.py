@@ -192,8 +192,8 @@ def _rerank(
     demand = scratch.keep(visits.groupBy("shard").agg(*totals))
     visits = lookup(visits, demand, "shard", frequency="visits", spread_by=["query_id"])
     visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    copies = lookup(sharded, demand.select("shard", every_block), "shard", spread_by=["vec_id"])
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    copies = sharded.join(demand, "shard").withColumn("block", every_block)
 
     def rerank(visitors: pa.Table, shard: pa.Table) -> pa.Table:
         nothing = {"query_id": visitors["query_id"][:0], "vec_id": shard["vec_id"][:0]}

@@ -146,10 +146,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20.
+
+    ``sampled_recall`` is that of the whole search, measured against brute force on some queries.
+    """
     vectors = read(spark, data_dir, "embeddings")
     queries = vectors.where("vec_id % 20 = 0")
-    return neighbours.search(neighbours.build_index(vectors), queries, k=20)
+    index = neighbours.build_index(vectors)
+    found = neighbours.search(index, queries, k=20)
+    recall = neighbours.measure_recall(index, queries, found, k=20)
+    return found.withColumn("sampled_recall", F.lit(recall))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
