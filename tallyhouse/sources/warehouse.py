@@ -37,6 +37,9 @@ PARTITIONS = {
     "dim_account": ("key_range", "shiftright(account_key, 20)"),
 }
 
+# The folder of a row's file, in the form in which manifests list it.
+PART_OF_FILE = "regexp_extract(_metadata.file_path, '/(part=[^/]+(/[^/]+)?)/[^/]+$', 1)"
+
 # What each session wants done after any commit that it makes.
 AFTER_COMMIT: WeakKeyDictionary[SparkSession, Callable[[Snapshot], None]] = WeakKeyDictionary()
 
@@ -169,23 +172,35 @@ class Snapshot:
         if entry["attached"]:
             entry["detached"] = sorted(written.union(entry.get("detached", ())))
 
-    def partitions_of(self, name: str, rows: DataFrame) -> DataFrame:
+    def partitions_of(self, name: str, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's rows in the partitions that ``rows`` fall into. No other folder is read."""
         entry, value = self._entry(name), F.expr(PARTITIONS[name][1])
         wanted = [row[0] for row in rows.select(value).distinct().collect()]
-        parts = [part for part in entry["parts"] if _partition_value(part) in map(str, wanted)]
-        return self._read(name, parts, entry["attached"]).where(value.isin(wanted))
+        names = set(map(str, wanted))
+        parts = [part for part in entry["parts"] if _partition_value(part) in names]
+        return self._read(name, parts, entry["attached"], *extra).where(value.isin(wanted))
 
     def update(self, name: str, changes: DataFrame, key: str) -> None:
-        """Set the columns of ``changes`` on the rows with its unique ``key``.
+        """Set the columns of ``changes`` on the stored rows with its unique ``key``.
 
-        Changes name their rows' partitions, and only those are read and written again.
+        Changes name their rows' partitions. Only those are searched, and only the folders that hold
+        such a row are written again.
         """
-        stored, new = self.partitions_of(name, changes), F.col("_new")
+        entry, value = self._entry(name), F.expr(PARTITIONS[name][1])
+        located = self.partitions_of(name, changes, f"{PART_OF_FILE} AS _folder")
+        hits = located.join(changes, key, "left_semi").select("_folder", value).distinct().collect()
+        touched = {folder for folder, _ in hits}.intersection(entry["parts"])
+        detached = [partition for folder, partition in hits if folder not in touched]
+        of_attached = self._read(name, [], entry["attached"]).where(value.isin(detached))
+        stored = self._read(name, sorted(touched), None).union(of_attached)
+
+        new = F.col("_new")
         columns = [column for column in changes.columns if column != key]
         joined = stored.join(changes.select(key, F.struct(*columns).alias("_new")), key, "left")
         chosen = {c: F.when(new.isNull(), F.col(c)).otherwise(new[c]) for c in columns}
-        self.replace_partitions(name, joined.withColumns(chosen).select(stored.columns))
+        rewritten = self._write(name, joined.withColumns(chosen).drop("_new"))
+        entry["parts"] = [part for part in entry["parts"] if part not in touched] + rewritten
+        entry["detached"] = sorted({*entry.get("detached", ()), *map(str, detached)})
 
     def add_rejects(self, rejects: DataFrame, source: str, run_id: str | None = None) -> str | None:
         """Write a run's rejects and return their folder, or None if there are none."""
@@ -226,7 +241,9 @@ class Snapshot:
             raise WarehouseError(f"{self.root.path} has no table {name}")
         return self._tables[name]
 
-    def _read(self, name: str, parts: Sequence[str], attached: str | None) -> DataFrame:
+    def _read(
+        self, name: str, parts: Sequence[str], attached: str | None, *extra: str
+    ) -> DataFrame:
         schema, detached = self._entry(name)["schema"], self._entry(name).get("detached")
         base = f"{self.root.path}/{name}"
         scans = []
@@ -241,7 +258,7 @@ class Snapshot:
             scans.append(reader.parquet(*[f"{base}/{part}" for part in parts]))
         if not scans:
             return literal_table(self.spark, schema)
-        return union_all(scan.selectExpr(*schema) for scan in scans)
+        return union_all(scan.selectExpr(*schema, *extra) for scan in scans)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         part = f"part=p{uuid.uuid4().hex}"

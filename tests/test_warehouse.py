@@ -56,24 +56,27 @@ def test_the_latest_manifest_counts_whatever_else_its_folder_holds(warehouse):
     assert warehouse.snapshot().marks == {"number": 12}
 
 
-def test_an_update_rewrites_only_the_years_that_it_touches(spark, warehouse, tmp_path):
+def test_an_update_rewrites_only_the_folders_that_it_touches(spark, warehouse, tmp_path):
     stored = [fact(1, "2021-01", 1, fact_key=8), fact(1, "2022-01", 1, fact_key=9)]
     attach_star(warehouse, tmp_path / "star", [], stored)
     change = warehouse.snapshot()
     facts = keyed([fact(1, "2023-01", 2), fact(1, "2024-01", 3), fact(1, "2024-02", 4)])
     change.append("fact_financials", frame(spark, schemas.FACTS, facts))
     before = set(change.parts("fact_financials"))
+    other_load = frame(spark, schemas.FACTS, [fact(1, "2024-03", 5, fact_key=4)])
+    other_files = set(change.append("fact_financials", other_load).inputFiles())
 
     def restate(key, year):
         columns = {"fact_key": "bigint", "year": "int", "currency": "string"}
         change.update("fact_financials", frame(spark, columns, [(key, year, "EUR")]), "fact_key")
         return dict(values(change.table("fact_financials"), "fact_key", "currency"))
 
-    assert restate(2, 2024) == {8: "USD", 9: "USD", 1: "USD", 2: "EUR", 3: "USD"}
+    assert restate(2, 2024) == {8: "USD", 9: "USD", 1: "USD", 2: "EUR", 3: "USD", 4: "USD"}
     (kept,) = before & set(change.parts("fact_financials"))
     assert kept.endswith("year=2023")
-    assert restate(9, 2022) == {8: "USD", 9: "EUR", 1: "USD", 2: "EUR", 3: "USD"}
-    assert change.table("fact_financials").count() == 5
+    assert restate(9, 2022) == {8: "USD", 9: "EUR", 1: "USD", 2: "EUR", 3: "USD", 4: "USD"}
+    assert change.table("fact_financials").count() == 6
+    assert other_files < set(change.table("fact_financials").inputFiles())
     assert change.written_rows("fact_financials").where("year = 2021").isEmpty()
     attached = spark.read.parquet(str(tmp_path / "star" / "fact_financials.parquet"))
     assert values(attached, "currency") == [("USD",)] * 2
