@@ -190,10 +190,11 @@ def _rerank(
 
     totals = F.count("*").alias("visits"), F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")
     demand = scratch.keep(visits.groupBy("shard").agg(*totals))
-    visits = lookup(visits, demand, "shard", frequency="visits", spread_by=["query_id"])
-    visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    copies = sharded.join(demand, "shard").withColumn("block", every_block)
+    own_block = F.pmod(F.xxhash64("query_id"), "blocks").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    blocked = lookup(visits, demand, "shard", frequency="visits", spread_by=["query_id"])
+    visits = blocked.select(*visits.columns, own_block)
+    copies = sharded.join(demand, "shard").select(*sharded.columns, every_block)
 
     def rerank(visitors: pa.Table, shard: pa.Table) -> pa.Table:
         nothing = {"query_id": visitors["query_id"][:0], "vec_id": shard["vec_id"][:0]}
