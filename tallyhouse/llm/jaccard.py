@@ -26,10 +26,13 @@ from tallyhouse.llm.words import scramble
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup, sifted
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch, materialize
 
-# A tile is made of one or two chunks with about this many shingles and counts.
+# A tile is made of one or two chunks with about this many shingles and counts. Chunks get smaller,
+# down to the minimum, where a tile would otherwise exceed a partition's fair share.
 CHUNK_WEIGHT = 1 << 19
+MIN_CHUNK_WEIGHT = 1 << 13
 TILES = "tile bigint, doc_id bigint, label bigint"
 LINKS = "high bigint, low bigint"
 
@@ -87,7 +90,7 @@ class _Join:
     def __init__(
         self, docs: DataFrame, similarity: Similarity, chunk_weight: int, scratch: Scratch
     ):
-        self._similarity, self._chunk_weight, self._scratch = similarity, chunk_weight, scratch
+        self._similarity, self._scratch = similarity, scratch
         self._texts = docs.select(documents.doc_id(), documents.text())
         self.summaries = scratch.keep(summarize(self._texts, similarity))
 
@@ -99,7 +102,11 @@ class _Join:
         holders = linkable.selectExpr("digest", "doc_id AS high")
         copies = lookup(holders, repeated, "digest", frequency="copies")
         self._copies = copies.where("high > low").select("high", "low")
+
         self._members = scratch.keep(self._neighbourhoods())
+        weight = self._members.agg(F.sum("weight")).first()[0] or 0
+        fair_chunk = weight // (2 * shuffle_partitions(docs.sparkSession))
+        self._chunk_weight = min(chunk_weight, max(fair_chunk, MIN_CHUNK_WEIGHT))
 
     def components(self) -> DataFrame:
         """(node, component) for every document but the first of its component."""

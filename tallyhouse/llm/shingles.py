@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm import tasks
 from tallyhouse.llm.words import Words
+from tallyhouse.session import shuffle_partitions
 
 SUMMARIES = (
     "doc_id bigint, size bigint, digest binary, counts binary, rarity int, "
@@ -87,7 +88,9 @@ def summarize(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """For each cell of a sketch of all sets: 0, or the bits of its count above the usual one."""
     schema = "slice int, counts binary"
-    counted = tasks.map_partitions(texts, partial(_count_cells, similarity), schema)
+    # Each task sends a whole sketch, so there are no more of them than a shuffle has partitions.
+    gathered = texts.coalesce(shuffle_partitions(texts.sparkSession))
+    counted = tasks.map_partitions(gathered, partial(_count_cells, similarity), schema)
     counts = np.zeros(similarity.sketch_cells, np.int64)
     for row in tasks.map_groups(counted, "slice", _add_slices, schema).collect():
         counts[row.slice :: SKETCH_SLICES] = np.frombuffer(row.counts, np.int64)
