@@ -29,7 +29,7 @@ from tallyhouse.llm import documents, tasks
 from tallyhouse.llm.documents import ROW_KEY
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.words import Words, is_space
-from tallyhouse.operators.joins import join_null_safe, lookup
+from tallyhouse.operators.joins import join_null_safe, lookup, sifted
 from tallyhouse.sources.scratch import Scratch, materialize
 
 PLACE = "doc_id bigint, fingerprint bigint, first int"
@@ -95,9 +95,9 @@ def _passages(texts: DataFrame, window: int, sharding: Sharding, scratch: Scratc
     shared = scratch.keep(stretches.groupBy("anchor").agg(*totals).where("seen > 1").drop("seen"))
     crowded = (F.col("n") > sharding.max_anchor_stretches).cast("bigint")
     wanted = F.flatten(F.collect_set(F.array("first", "windows", "anchor", crowded)))
-    joined = lookup(stretches, shared, "anchor", frequency="n")
+    joined = lookup(sifted(stretches, shared, ["anchor"]), shared, "anchor", frequency="n")
     by_text = scratch.keep(joined.groupBy(ROW_KEY).agg(wanted.alias("wanted")))
-    holders = join_null_safe(texts, by_text, ROW_KEY)
+    holders = join_null_safe(sifted(texts, by_text, ROW_KEY), by_text, ROW_KEY)
     return scratch.keep(tasks.map_partitions(holders, partial(_spell_out, window), PASSAGES))
 
 

@@ -29,6 +29,8 @@ BATCH_ROWS = 4096
 STEP_SETTINGS = {
     # Every step ends in a stored table, so nothing will read its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a batch while it is cut into small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BATCH_BYTES),
 }
 
 Columns = dict[str, object]
