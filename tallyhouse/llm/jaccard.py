@@ -73,13 +73,12 @@ def similar_pairs(
 def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the ``components``, the document with the least id, unchanged.
 
-    Of several rows with that id, the one whose text has the least hash stays. Rows with a null id
-    belong to no component, and all stay.
+    Of several rows with that id, the one with the least hash stays. Rows with a null id belong to
+    no component, and all stay.
     """
     later = components(docs, similarity).where("doc_id > component_id").select("doc_id")
-    rows = docs.select(*documents.row_key(), F.struct("*").alias("row"))
-    named = rows.where(F.isnotnull("doc_id"))
-    firsts = top_per_group(named, ["doc_id"], [F.col("fingerprint")], 1, "place")
+    named = docs.select(documents.doc_id(), F.struct("*").alias("row")).dropna(subset="doc_id")
+    firsts = top_per_group(named, ["doc_id"], [F.xxhash64(F.col("row").cast("string"))], 1, "place")
     kept = firsts.join(later, "doc_id", "left_anti")
     return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 

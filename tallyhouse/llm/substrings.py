@@ -37,13 +37,15 @@ STRETCHES = f"{PLACE}, windows int, anchor bigint, sightings int"
 PASSAGES = f"{PLACE}, anchor bigint, digest bigint, passage binary, reference_words int"
 RESULTS = "text string, n_words bigint, n_removed bigint, spans array<struct<first:int,stop:int>>"
 
+# What a word takes in an automaton, besides its text. Longer words count as several.
+WORD_BYTES = 400
 MAX_STRETCH_WINDOWS = 64
 REMEMBERED_PASSAGES = 1 << 18
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """Sizes that bound memory and never change the result. An automaton takes 400 bytes a word.
+    """Sizes that bound memory and never change the result.
 
     An anchor with more than ``max_anchor_stretches`` would overfill its shard, so each of its
     windows is sharded by its own hash.
@@ -146,7 +148,7 @@ def _spell_out(window: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
             for first, size, anchor, passage in _passages_of(text.split(), wanted, window):
                 digest = _signed_hash(passage, anchor)
                 times = sent[anchor, digest] = sent.get((anchor, digest), 0) + 1
-                spelling = (passage, size) if times <= 2 else (None, 0)
+                spelling = (passage, size + len(passage) // WORD_BYTES) if times <= 2 else (None, 0)
                 rows.append((owner, first, anchor, digest, *spelling))
         owners, *columns = zip(*rows)
         yield {
