@@ -186,7 +186,9 @@ def _rerank(
     )
     extents = np.column_stack([sizes, starts // shard_rows, (starts + sizes - 1) // shard_rows])
     route = partial(_visits, spark.sparkContext.broadcast((quantiser, extents)), depth, k)
-    visits = scratch.keep(tasks.map_partitions(queries.repartition("query_id"), route, VISITS))
+    # A query is few bytes but much work, so the number of tasks isn't left to adaptive execution.
+    dealt = queries.repartition(shuffle_partitions(spark), "query_id")
+    visits = scratch.keep(tasks.map_partitions(dealt, route, VISITS))
 
     totals = F.count("*").alias("visits"), F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")
     demand = scratch.keep(visits.groupBy("shard").agg(*totals))
