@@ -48,7 +48,8 @@ def encoder_for(definition: str) -> "Encoder":
 class Encoder:
     """Encodes whole texts without adding special tokens, truncating or padding.
 
-    A tokenizer that looks across the ends of words is recognised, and gets its texts uncut.
+    The text of a special token gets that token's id, as it does by the library's default. A
+    tokenizer that looks across the ends of words is recognised, and gets its texts uncut.
     """
 
     def __init__(self, definition: str):
@@ -61,11 +62,7 @@ class Encoder:
         letters = "".join(map(chr, self._spellings)).strip()
         self._is_plain = re.compile(f" ?[{letters}]+" if letters else "").fullmatch
         self._tokenize = self._tokenizer.model.tokenize
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = PROBE + " x ".join([*added, ""])
-        data, bounds = flat_bytes(pa.array([probe]))
-        piecewise = map(self._ask, cut_at(data, _word_ends(data, bounds)).to_pylist())
-        self.cuts_words = b"".join(piecewise) == self._whole(probe)
+        self.cuts_words = self._cutting_changes_nothing()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and their bounds."""
@@ -81,6 +78,16 @@ class Encoder:
         ends = ends // ID_TYPE.itemsize
         return np.insert(packed.view(ID_TYPE), ends[1:], end_id), ends + np.arange(len(ends))
 
+    def _cutting_changes_nothing(self) -> bool:
+        """Whether the pieces of a probe reach the model as the same words and give its ids."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = PROBE + " x ".join([*added, ""])
+        data, bounds = flat_bytes(pa.array([probe]))
+        pieces = cut_at(data, _word_ends(data, bounds)).to_pylist()
+        words = [word for piece in pieces for word in _model_words(self._tokenizer, piece.decode())]
+        same_words = words == _model_words(self._tokenizer, probe)
+        return same_words and b"".join(map(self._ask, pieces)) == self._whole(probe)
+
     def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, ID_TYPE).tobytes()
@@ -107,18 +114,19 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
-    """What the model sees of a space before a word, and of each letter that never ends a word."""
+def _model_words(tokenizer: Tokenizer, text: str) -> list[str]:
+    """A text as the tokenizer's model gets it: normalised and split."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    split = tokenizer.pre_tokenizer
+    return [word for word, _ in split.pre_tokenize_str(text)] if split else [text]
 
-    def seen(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        split = tokenizer.pre_tokenizer
-        return [word for word, _ in split.pre_tokenize_str(text)] if split else [text]
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model sees of a space before a word, and of each letter that never ends a word."""
     letters = filter(str.isalpha, map(chr, range(PLAIN_LETTERS_END)))
-    in_a_word = {ord(letter): seen(f"a{letter}a") for letter in letters}
+    in_a_word = {ord(letter): _model_words(tokenizer, f"a{letter}a") for letter in letters}
     inside = {code: words[0][1:-1] for code, words in in_a_word.items() if len(words) == 1}
-    return {ord(" "): "".join(seen(" a"))[:-1]} | inside
+    return {ord(" "): "".join(_model_words(tokenizer, " a"))[:-1]} | inside
 
 
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The plans on sample data, and the pipeline on made-up documents with planted cases."""
 
+import zlib
 from collections import Counter
 from statistics import mean
 
@@ -40,6 +41,35 @@ def test_plan_equals_its_sql(spark, data_dir, name):
         assert_same_rows(values(found, *expected.columns), expected.fetchall())
 
 
+def test_digests_of_token_files_and_of_pieces_are_those_of_the_ids(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    texts = column(data_dir, "documents", "text")
+    by_word, _ = tokenizers_for(spark, "word_bpe_49k.json")
+    expected, start = [], 0
+    for key, text in sorted(texts.items()):
+        ids = packed_ids(by_word, text, 1)
+        expected.append((key, start, len(ids) // 4, zlib.crc32(ids)))
+        start += len(ids) // 4
+    assert sorted(values(plans.token_file_digests(spark, data_dir))) == expected
+
+    by_byte, _ = tokenizers_for(spark, "byte_bpe_50k.json")
+    ids_of = {key: packed_ids(by_byte, text, 0) for key, text in texts.items()}
+    pieces = plans.packed_pieces(spark, data_dir).collect()
+    for key, start, length, checksum, *_ in pieces:
+        assert checksum == zlib.crc32(ids_of[key][4 * start : 4 * (start + length)])
+    tokens = sum(piece.length for piece in pieces)
+    assert 4 * tokens == sum(map(len, ids_of.values()))
+    assert tokens > 0.99 * 1024 * len({piece.sequence_id for piece in pieces})
+
+
+def test_the_mix_takes_about_as_many_words_as_there_are(spark, data_dir):
+    mixed = plans.source_mix(spark, data_dir).toPandas().groupby("source")
+    targets, longest = mixed["target"].first(), mixed["size"].max()
+    assert targets.sum() == pytest.approx(mixed["size"].sum().sum())
+    assert list(targets[:4] / targets.iloc[2]) == pytest.approx([5, 2, 1, 5])
+    assert ((mixed["taken"].sum() - targets).abs() <= longest / 2).all()
+
+
 def test_quality_is_predicted_for_held_out_documents(spark, data_dir):
     labels, scored = column(data_dir, "labels", "quality"), plans.quality_scores(spark, data_dir)
     held_out = values(scored.where("held_out"), "doc_id", "predicted")
