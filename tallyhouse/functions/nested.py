@@ -50,7 +50,9 @@ def parse(rows: DataFrame, shape: oversized.Shape) -> DataFrame:
 
 
 def _as_document(text: Column) -> Column:
-    """Spark's parser stops after the first value and overlooks whatever follows it. The text is
+    """Parse text for use with ``is_complete``, ``field`` and ``has_value``.
+
+    Spark's parser stops after the first value and overlooks whatever follows it. The text is
     therefore parsed as the head of a list whose end mark is only reached if nothing is left over.
     """
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{MARK}"]')))

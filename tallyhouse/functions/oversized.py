@@ -8,6 +8,7 @@ where they are takes their place. What the document means is still worked out by
 
 import json
 import sys
+from itertools import accumulate, groupby
 from json.scanner import py_make_scanner
 from typing import NamedTuple
 
@@ -75,7 +76,7 @@ class _Writer:
         else:
             entries = [self.text(entry, "", below) for entry in value]
             if key in self._shape.lists and sum(map(len, entries)) > FRAGMENT_CHARACTERS:
-                return self._moved_out([f"[{entry}]" for entry in entries])
+                return self._moved_out(_shorter_lists(entries))
             whole = f"[{','.join(entries)}]"
         return self._moved_out([whole]) if is_deep else whole
 
@@ -83,3 +84,10 @@ class _Writer:
         first = len(self.fragments)
         self.fragments += parts
         return json.dumps({self._reference_key: {"first": first + 1, "count": len(parts)}})
+
+
+def _shorter_lists(entries: list[str]) -> list[str]:
+    """The entries in order, as JSON lists of about ``FRAGMENT_CHARACTERS``."""
+    placed = zip(accumulate(map(len, entries)), entries, strict=True)
+    batches = groupby(placed, lambda pair: pair[0] // FRAGMENT_CHARACTERS)
+    return [f"[{','.join(entry for _, entry in batch)}]" for _, batch in batches]

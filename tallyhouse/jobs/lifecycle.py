@@ -26,16 +26,17 @@ STAR_STREAMS = ("load_exports", "upsert_accounts")
 
 def star_of(warehouse: Warehouse) -> Star:
     """The warehouse's star as it is now. Later loads don't change what it shows."""
-    return Star(warehouse.snapshot().table)
+    state = warehouse.snapshot()
+    return Star(state.table, state)
 
 
 def initialize(warehouse: Warehouse) -> DataFrame:
-    """Create the missing tables, have SQL follow them, and list the tables with their sizes."""
+    """Create the missing tables, publish the views, and list the tables with their sizes."""
     state = warehouse.snapshot()
     created = create_missing_tables(state)
     if created:
         state.commit()
-    catalog.follow(warehouse)
+    catalog.publish(Star(state.table, state))
     return union_all(
         state.table(name).agg(
             F.lit(name).alias("table_name"),
@@ -57,7 +58,7 @@ def first_start(
     star = star_of(warehouse)
     if star.facts.isEmpty():
         raise WarehouseError("no facts were loaded")
-    catalog.follow(warehouse)
+    catalog.publish(star)
     return views.with_profit(views.income_lines(star, *views.QUARTER)).orderBy("year", "quarter")
 
 

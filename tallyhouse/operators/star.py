@@ -14,6 +14,7 @@ from tallyhouse.functions import money
 from tallyhouse.operators.joins import LANE, lookup, salted_join
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.warehouse import Snapshot
 
 # An account has about one fact a month, so totalling by any of these leaves nearly all facts.
 FINE_COLUMNS = {"month", "month_key", "year_month", "period_start_key"}
@@ -39,8 +40,10 @@ class Star:
     it starts, and currencies are added as they are.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], state: Snapshot | None = None):
+        """``state`` is that of the warehouse whose whole star this is, if any."""
         self.open_table = cache(open_table)
+        self.state = state
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Star:
@@ -71,7 +74,7 @@ class Star:
     def using(self, **tables: DataFrame) -> Star:
         """This star with other ``facts``, ``accounts``, ``dates`` or ``sources``."""
         changed = type(self)(self.open_table)
-        vars(changed).update(vars(self) | tables)
+        vars(changed).update(vars(self) | tables, state=None)
         return changed
 
     def where(self, condition: Column) -> Star:

@@ -13,7 +13,7 @@ from tallyhouse.frames import union_all
 from tallyhouse.functions import money
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import views
-from tallyhouse.sources.warehouse import AFTER_COMMIT, Snapshot, Warehouse
+from tallyhouse.sources.warehouse import AFTER_COMMIT, Snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ RETURNS DOUBLE RETURN {money.percent_sql("part", "whole")}
 def publish(star: Star) -> dict[str, DataFrame]:
     """Make the four star tables, the eight views and ``percent_of`` usable in the session's SQL.
 
-    No data is read. The names show this star until another one is published or followed.
+    No data is read. The names of a warehouse's star follow every later job of the session.
     """
     named = {
         "fact_financials": star.facts,
@@ -76,28 +76,23 @@ def publish(star: Star) -> dict[str, DataFrame]:
         spark.catalog.dropTempView(name)
     for name, rows in named.items():
         rows.createOrReplaceTempView(name)
+    if star.state:
+        _follow(star.state)
     return named
 
 
-def follow(warehouse: Warehouse) -> None:
-    """Publish a warehouse's star, and again whenever a job of this session has changed it."""
-    _follow_from(warehouse.snapshot())
-
-
-def _follow_from(state: Snapshot) -> None:
-    def contents(of: Snapshot) -> list:
-        return [of.root.uri, *[of.has(name) and of.parts(name) for name in schemas.STAR_TABLES]]
+def _follow(state: Snapshot) -> None:
+    """Publish a warehouse's star again after the next commit of this session that changes it."""
+    folder, shown = state.root.uri, list(map(state.contents, schemas.STAR_TABLES))
 
     def after_commit(later: Snapshot) -> None:
-        if later.root.uri == shown[0] and contents(later) != shown:
+        if later.root.uri == folder and list(map(later.contents, schemas.STAR_TABLES)) != shown:
             try:
-                _follow_from(later)
+                publish(Star(later.table, later))
             except PySparkException:
                 # The job has committed. Failing it now would invite a second load of the same data.
-                logger.exception("SQL still shows an earlier state of %s", later.root.path)
+                logger.exception("SQL still shows an earlier state of %s", folder)
 
-    shown = contents(state)
-    publish(Star(state.table))
     AFTER_COMMIT[state.spark] = after_commit
 
 

@@ -123,6 +123,10 @@ class Snapshot:
         """The table's folders, relative to the table's own."""
         return list(self._entry(name)["parts"])
 
+    def contents(self, name: str) -> tuple:
+        """A value that changes whenever the table's rows do."""
+        return (self._entry(name)["attached"], *self.parts(name)) if self.has(name) else ()
+
     def folders(self) -> set[str]:
         """The folders of all writes that this state has data in, relative to the warehouse."""
         parts = [(name, part) for name in self._tables for part in self.parts(name)]

@@ -242,6 +242,7 @@ def test_sql_shows_each_load_at_once_and_in_order(spark, warehouse, folders):
     profits = "SELECT year_quarter, net_profit FROM v_profit_loss"
     loading.load_exports(warehouse, "rootfi", folders["rootfi"])
     assert values(spark.sql(profits)) == [("2024-Q1", 400)]
+    assert values(catalog.query(lifecycle.star_of(warehouse), profits)) == [("2024-Q1", 400)]
 
     loading.load_exports(Warehouse(spark, warehouse.root.path), "quickbooks", folders["quickbooks"])
     assert values(spark.sql(profits)) == [("2023-Q4", 600), ("2024-Q1", 1750)]
