@@ -25,7 +25,7 @@ PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
     "sequence_id bigint, offset bigint, merge_group int"
 )
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 8
 # A sequence id is the number of the task that closed it, followed by this many bits of a counter.
 COUNTER_BITS = 32
 
