@@ -8,10 +8,13 @@ its halves' distances to the two centroids, where distance is the negated inner
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush, heapreplace
+from itertools import islice
 
 import numpy as np
 
 LLOYD_STEPS = 12
+# An inner product differs from machine to machine by far less than this share of its terms.
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -35,14 +38,40 @@ class Quantiser:
         front, back = np.array_split(vectors, 2, axis=1)
         return _nearest(front, self.first) * len(self.second) + _nearest(back, self.second)
 
+    def distances(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Each cell's distance from a query, or its row of distances from a matrix of queries."""
+        down, across = self._half_distances(queries)
+        rows, columns = np.divmod(cells, len(self.second))
+        return down[rows] + across[columns]
+
+    def visit(
+        self, query: np.ndarray, depth: int, sizes: np.ndarray, entries: int
+    ) -> tuple[np.ndarray, float]:
+        """The first ``depth`` cells, more until their ``sizes`` make ``entries``, and the *reach*.
+
+        Cells that tie with the last are visited too. So the visited cells are just those whose
+        distance is within the reach, and that one number can travel in their place.
+        """
+        traversal = self.traverse(query)
+        cells = list(islice(traversal, depth))
+        missing = entries - sizes[cells].sum()
+        while missing > 0 and len(cells) < self.cell_count:
+            cells.append(next(traversal))
+            missing -= sizes[cells[-1]]
+        largest = max(np.abs(self.first).max(), np.abs(self.second).max())
+        reach = self.distances(query, cells[-1]) + ROUNDING * np.abs(query).sum() * largest
+        down, across = self._half_distances(query)
+        within_reach = np.searchsorted(np.sort(across), reach - down, "right").sum()
+        cells += islice(traversal, max(within_reach - len(cells), 0))
+        return np.array(cells), float(reach)
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells from the nearest on, found one by one with a heap.
 
         With the centroids of each half in order of distance, cells form a table whose rows and
         columns rise. The heap holds the next cell of every row that has been begun.
         """
-        front, back = np.array_split(query, 2)
-        down, across = -(self.first @ front), -(self.second @ back)
+        down, across = self._half_distances(query)
         rows, columns = np.argsort(down, kind="stable"), np.argsort(across, kind="stable")
         down, across = down[rows].tolist(), across[columns].tolist()
         rows, columns = (rows * len(columns)).tolist(), columns.tolist()
@@ -57,6 +86,10 @@ class Quantiser:
             if column == 0 and row + 1 < len(rows):
                 heappush(heap, (down[row + 1] + across[0], row + 1, 0))
 
+    def _half_distances(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        front, back = np.array_split(queries.T, 2)
+        return -(self.first @ front), -(self.second @ back)
+
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.argmax(points @ centroids.T - (centroids**2).sum(axis=1) / 2, axis=1)

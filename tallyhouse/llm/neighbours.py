@@ -6,7 +6,8 @@ guessed: a sample of the queries is answered by brute force, and the search goes
 wanted recall needs. Clustered vectors need few cells; vectors without structure need most.
 
 Cells are laid end to end and cut into shards of equal size, so a crowded cell spans several. A task
-holds one shard and one block of the queries that visit it.
+holds one shard and one block of the queries that visit it. A query brings the distance of its last
+cell instead of a list of cells, so what is shuffled for a visit doesn't grow with the depth.
 """
 
 import math
@@ -23,14 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import tasks
-from tallyhouse.llm.multi_index import Quantiser
+from tallyhouse.llm.multi_index import ROUNDING, Quantiser
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch, materialize
 
 SCORES = "query_id bigint, vec_id bigint, score double"
-VISITS = "query_id bigint, vector array<double>, shard bigint, cells array<int>"
+VISITS = "query_id bigint, vector array<double>, shard bigint, reach double"
 
 ROWS_PER_CELL = 8
 SHARD_ROWS = (1 << 10, 1 << 15)
@@ -47,6 +48,22 @@ class Index:
     dimensions: int
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """Each cell's number of entries, and the first and last shard that they lie in."""
+
+    sizes: np.ndarray
+    first_shards: np.ndarray
+    last_shards: np.ndarray
+
+    def shards_of(self, cells: np.ndarray) -> np.ndarray:
+        filled = cells[self.sizes[cells] > 0]
+        firsts, lasts = self.first_shards[filled], self.last_shards[filled]
+        is_split = lasts > firsts
+        further = map(np.arange, firsts[is_split] + 1, lasts[is_split] + 1)
+        return np.unique(np.concatenate([firsts, *further]))
+
+
 def build_index(vectors: DataFrame, sample_rows: int = 16_384, max_centroids: int = 512) -> Index:
     """Index every row of (vec_id, embedding), with codebooks fitted on ``sample_rows`` of them.
 
@@ -151,15 +168,11 @@ def _depth_for(recall: float, trial: pa.Table, truth: DataFrame, index: Index) -
     located = index.entries.join(F.broadcast(truth), "vec_id")
     for row in located.select("query_id", "cell").collect():
         cells_of[row.query_id].append(row.cell)
-    depths = []
+    depths, every_cell = [], np.arange(index.quantiser.cell_count)
     for query in trial.to_pylist():
-        missing = cells_of[query["query_id"]]
-        for depth, cell in enumerate(index.quantiser.traverse(np.array(query["vector"])), 1):
-            while cell in missing:
-                missing.remove(cell)
-                depths.append(depth)
-            if not missing:
-                break
+        distances = index.quantiser.distances(np.array(query["vector"]), every_cell)
+        true_cells = cells_of[query["query_id"]]
+        depths += [np.count_nonzero(distances < distances[cell]) + 1 for cell in true_cells]
     return int(np.quantile(depths or [1], recall, method="higher"))
 
 
@@ -184,8 +197,8 @@ def _rerank(
     sharded = entries.join(F.broadcast(spark.createDataFrame(cells)), "cell").select(
         *entries.columns, F.floor(place / shard_rows).alias("shard")
     )
-    extents = np.column_stack([sizes, starts // shard_rows, (starts + sizes - 1) // shard_rows])
-    route = partial(_visits, spark.sparkContext.broadcast((quantiser, extents)), depth, k)
+    layout = _Layout(sizes, starts // shard_rows, (starts + sizes - 1) // shard_rows)
+    route = partial(_visits, spark.sparkContext.broadcast((quantiser, layout)), depth, k)
     # A query is few bytes but much work, so the number of tasks isn't left to adaptive execution.
     dealt = queries.repartition(shuffle_partitions(spark), "query_id")
     visits = scratch.keep(tasks.map_partitions(dealt, route, VISITS))
@@ -200,7 +213,7 @@ def _rerank(
 
     def rerank(visitors: pa.Table, shard: pa.Table) -> pa.Table:
         nothing = {"query_id": visitors["query_id"][:0], "vec_id": shard["vec_id"][:0]}
-        found = [nothing | {"score": np.empty(0)}, *_best_in_block(visitors, shard, k)]
+        found = [nothing | {"score": np.empty(0)}, *_best_in_block(visitors, shard, k, quantiser)]
         return pa.concat_tables(map(pa.table, found))
 
     tile = ["shard", "block"]
@@ -208,40 +221,40 @@ def _rerank(
 
 
 def _visits(
-    layout: Broadcast, depth: int, k: int, batches: tasks.Batches
+    routing: Broadcast, depth: int, k: int, batches: tasks.Batches
 ) -> Iterator[tasks.Columns]:
-    """A query's first ``depth`` cells by shard, and more if they have too few entries."""
-    quantiser, extents = layout.value[0], layout.value[1].tolist()
+    """The shards of a query's first ``depth`` cells, and of more if they have too few entries."""
+    quantiser, layout = routing.value
     for batch in batches:
-        for query_id, vector in zip(batch["query_id"].to_pylist(), _matrix(batch["vector"])):
-            cells_by_shard, entries = defaultdict(list), 0
-            for visited, cell in enumerate(quantiser.traverse(vector), 1):
-                size, first_shard, last_shard = extents[cell]
-                for shard in range(first_shard, last_shard + 1) if size else ():
-                    cells_by_shard[shard].append(cell)
-                entries += size
-                if visited >= depth and entries > k:
-                    break
+        for row, vector in enumerate(_matrix(batch["vector"])):
+            cells, reach = quantiser.visit(vector, depth, layout.sizes, k + 1)
+            shards = layout.shards_of(cells)
+            copies = batch.take(np.full(len(shards), row))
             yield {
-                "query_id": [query_id] * len(cells_by_shard),
-                "vector": [vector] * len(cells_by_shard),
-                "shard": list(cells_by_shard),
-                "cells": list(cells_by_shard.values()),
+                "query_id": copies["query_id"],
+                "vector": copies["vector"],
+                "shard": shards,
+                "reach": np.full(len(shards), reach),
             }
 
 
-def _best_in_block(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[tasks.Columns]:
-    """Each query's best ``k`` entries, among those of its ``cells`` if it has that column."""
+def _best_in_block(
+    queries: pa.Table, entries: pa.Table, k: int, quantiser: Quantiser | None = None
+) -> Iterator[tasks.Columns]:
+    """Each query's best ``k`` entries: given a quantiser, of the cells within its ``reach``."""
     if not entries.num_rows:
         return
     entries = entries.sort_by("cell")
     ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"])
+    cells = entries["cell"].to_numpy()
+    distinct_cells, extents = cells[tasks.changes(cells)], tasks.runs(cells)
     step = max(1, SCORES_PER_STEP // len(ids))
     for first in range(0, queries.num_rows, step):
         some = queries.slice(first, step)
         query_ids, points = some["query_id"].to_numpy(), _matrix(some["vector"])
-        if "cells" in some.column_names:
-            rough = _scores_in_cells(points, some["cells"], vectors, entries["cell"].to_numpy())
+        if quantiser:
+            visited = quantiser.distances(points, distinct_cells) <= some["reach"].to_numpy()
+            rough = _scores_in_cells(points, visited, vectors, extents)
         else:
             rough = points @ vectors.T
         rough[query_ids[:, None] == ids] = -np.inf
@@ -250,16 +263,15 @@ def _best_in_block(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[tas
 
 
 def _scores_in_cells(
-    points: np.ndarray, visited: pa.ChunkedArray, vectors: np.ndarray, cells: np.ndarray
+    points: np.ndarray, visited: np.ndarray, vectors: np.ndarray, extents: list[tuple[int, int]]
 ) -> np.ndarray:
-    """Inner products of each point with the vectors in the cells that it visits, else -inf."""
-    visited = visited.combine_chunks()
-    wanted = visited.flatten().to_numpy()
-    order = np.argsort(wanted, kind="stable")
-    wanted, visitors = wanted[order], visited.value_parent_indices().to_numpy()[order]
+    """Inner products of each point with the vectors in the cells that it visits, else -inf.
+
+    For each cell, ``visited`` marks its visitors and ``extents`` bounds its vectors.
+    """
     scores = np.full((len(points), len(vectors)), -np.inf)
-    for first, stop in tasks.runs(wanted):
-        rows, inside = visitors[first:stop], slice(*cells.searchsorted(wanted[first] + [0, 1]))
+    for cell in np.flatnonzero(visited.any(axis=1)):
+        rows, inside = np.flatnonzero(visited[cell]), slice(*extents[cell])
         scores[rows, inside] = points[rows] @ vectors[inside].T
     return scores
 
@@ -273,7 +285,7 @@ def _best_per_row(
     k-th are added up again in component order, which gives equal vectors equal scores.
     """
     kth = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-    slack = 1e-12 * np.abs(points).sum(axis=1) * np.abs(vectors).max()
+    slack = ROUNDING * np.abs(points).sum(axis=1) * np.abs(vectors).max()
     rows, columns = np.nonzero((rough >= (kth - slack)[:, None]) & (rough > -np.inf))
     scores = np.zeros(len(rows))
     for left, right in zip(points.T, vectors.T, strict=True):

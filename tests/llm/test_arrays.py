@@ -105,6 +105,23 @@ def test_cells_are_traversed_in_order_of_summed_distance():
     assert list(quantiser.traverse(query)) == np.argsort(distances, axis=None).tolist()
 
 
+@pytest.mark.parametrize(
+    ("back_scale", "depth", "entries", "visited"),
+    [(1, 5, 0, 5), (1, 5, 23, 12), (1, 5, 1000, 81), (1, 1000, 0, 81), (0, 10, 0, 18)],
+)
+def test_the_reach_of_a_query_stands_for_the_cells_that_it_visits(
+    back_scale, depth, entries, visited
+):
+    generator = np.random.default_rng(2)
+    quantiser, query = Quantiser.fit(generator.normal(size=(200, 7)), 9), generator.normal(size=7)
+    # With zeros for its second half, the query is equally far from the nine cells of a row.
+    query[4:] *= back_scale
+    cells, reach = quantiser.visit(query, depth, np.full(81, 2), entries)
+    assert cells.tolist() == list(quantiser.traverse(query))[:visited]
+    in_a_block = quantiser.distances(np.stack([-query, query]), np.arange(81))[:, 1]
+    assert np.flatnonzero(in_a_block <= reach).tolist() == sorted(cells)
+
+
 def test_batches_are_bounded_and_groups_stay_whole(monkeypatch):
     monkeypatch.setattr(tasks, "BATCH_BYTES", 10_000)
     keys = np.repeat(np.arange(400), np.arange(400) % 37)
