@@ -76,7 +76,10 @@ def build_index(vectors: DataFrame, sample_rows: int = 16_384, max_centroids: in
         rows, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
         dimensions = max(longest or 0, 2)
         usable = _fitted(usable, dimensions)
-        drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
+        lot = F.xxhash64("vec_id")
+        # A limit alone would send a whole sample from every partition to a single task.
+        thinned = usable.where(F.pmod(lot, max(rows, 1)) < 2 * sample_rows)
+        drawn = thinned.orderBy(lot, "vec_id").limit(sample_rows).toArrow()
         sample = _matrix(drawn["vector"]) if rows else np.zeros((1, dimensions))
         quantiser = Quantiser.fit(sample, min(math.isqrt(rows // ROWS_PER_CELL) + 1, max_centroids))
 
