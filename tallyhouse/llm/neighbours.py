@@ -104,8 +104,9 @@ def search(
     """
     with tasks.working_tables(queries.sparkSession, "searching") as scratch:
         queries = scratch.keep(_as_queries(queries, index))
-        # Of equal vectors only the first can be among anyone's nearest.
-        firsts = top_per_group(index.entries, ["vector"], [F.col("vec_id")], k + 1, "place")
+        # Of equal vectors only the first can be among anyone's nearest. They share a cell, and
+        # sorting by that first spares most comparisons of whole vectors.
+        firsts = top_per_group(index.entries, ["cell", "vector"], [F.col("vec_id")], k + 1, "place")
         entries = scratch.keep(firsts.drop("place"))
         trial = _draw(queries, trial_queries, seed=0)
         depth = _depth_for(recall, trial, _exact(entries, trial, k), index)
