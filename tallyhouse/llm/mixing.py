@@ -25,6 +25,9 @@ from tallyhouse.sources.scratch import Scratch
 GROUP_SIZE = 48
 # A struct equals another also when the name inside is null, so it can be joined on.
 SOURCE_KEY = "source_key"
+# Rows that agree in id, text and source are twins. Each gets the whole copies, and they share the
+# extras, one to a row.
+ALLOTMENT = ("twins", "whole_copies", "extras")
 
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -61,26 +64,49 @@ def allot_copies(
     ``max_copies`` times its source's size, and the others divide what that leaves. A source without
     a positive weight gets nothing.
 
-    Documents with a null source form one source. Those without words get no copies. Rows that agree
-    in id, text and source get the same number each. Ids may be null, and no rows give no rows.
+    Documents with a null source form one source. Those without words get no copies. Every row is a
+    document, so of repeated rows some may get one copy more than the others. Ids may be null, and
+    no rows give no rows.
     """
     results = Scratch(docs.sparkSession, "mix")
     sized = results.keep(_sized(docs))
     allotted = _allot(sized, weights, share, max_copies, seed, results)
-    return join_null_safe(sized.select(documents.ROW_KEY), allotted, documents.ROW_KEY)
+    rows = join_null_safe(sized.select(documents.ROW_KEY), allotted, documents.ROW_KEY)
+    return _with_copies(rows, allotted, results)
 
 
 def mix(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
     """Every document unchanged, as many times as ``allot_copies`` says."""
-    spark = docs.sparkSession
-    with Scratch(spark, "mix-sizes") as scratch:
-        sized = scratch.keep(_sized(docs))
-        allotted = _allot(sized, weights, share, max_copies, seed, Scratch(spark, "mix"))
-    taken = allotted.where("copies > 0").select(*documents.ROW_KEY, "copies")
-    joined = documents.beside(docs, taken, "source", how="inner")
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    results = Scratch(docs.sparkSession, "mix")
+    with Scratch(docs.sparkSession, "mix-sizes") as scratch:
+        allotted = _allot(scratch.keep(_sized(docs)), weights, share, max_copies, seed, results)
+    taken = allotted.where("whole_copies + extras > 0").select(*documents.ROW_KEY, *ALLOTMENT)
+    rows = _with_copies(documents.beside(docs, taken, "source", how="inner"), taken, results)
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), "copies"))).select("row.*")
+
+
+def _with_copies(rows: DataFrame, allotted: DataFrame, results: Scratch) -> DataFrame:
+    """Turn the ``ALLOTMENT`` beside each row into its own number of ``copies``.
+
+    Twins with fewer extras than rows are numbered, by ranges so that no task gets all of them.
+    Their serial numbers are stored first, and part only rows that are alike in every column.
+    """
+
+    def dealt(rows: DataFrame, place: Column) -> DataFrame:
+        copies = F.col("whole_copies") + (place <= F.col("extras")).cast("int")
+        return rows.withColumn("copies", copies.cast("int")).drop(*ALLOTMENT, "serial", "place")
+
+    is_uneven = F.col("extras").between(1, F.col("twins") - 1)
+    even = dealt(rows.where(~is_uneven), F.lit(1))
+    if allotted.where(is_uneven).isEmpty():
+        return even
+    serial = F.monotonically_increasing_id().alias("serial")
+    twins = results.keep(rows.where(is_uneven).select("*", serial))
+    order = [F.xxhash64(F.struct(*rows.columns).cast("string")), F.col("serial")]
+    numbered = rank_rows(twins, documents.ROW_KEY, order, "place")
+    return even.unionByName(dealt(numbered, F.col("place")))
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -94,44 +120,42 @@ def _sized(docs: DataFrame) -> DataFrame:
 def _allot(
     sized: DataFrame, weights: Weights, share: float, max_copies: int, seed: int, results: Scratch
 ) -> DataFrame:
-    """The columns of ``allot_copies`` for each distinct row, stored in ``results``."""
+    """Each distinct row's size, target and ``ALLOTMENT``, stored in ``results``.
+
+    Twins pool their claims first, so that they too bring less than one document to the meetings.
+    """
     with Scratch(sized.sparkSession, "mix-levels") as scratch:
-        units = scratch.keep(sized.groupBy(sized.columns).agg(F.sum("size").alias("words")))
-        totals = F.sum("words").alias("source_size"), F.count("*").alias("members")
+        units = scratch.keep(sized.groupBy(sized.columns).agg(F.count("*").alias("twins")))
+        totals = F.expr("sum(size * twins) AS source_size"), F.count("*").alias("members")
         sources = units.groupBy(SOURCE_KEY).agg(*totals)
         sources = scratch.keep(sources.withColumn("source", F.col(SOURCE_KEY)["name"]))
         sources = scratch.keep(weights(sources))
         targets = sources.withColumn("target", _target(sources, share, max_copies))
 
-        rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+        rate = F.when(F.col("size") > 0, F.try_divide("target", "source_size")).otherwise(0.0)
+        pooled = rate % 1 * F.col("twins")
         lot = F.xxhash64(*documents.ROW_KEY, F.lit(seed))
         groups = F.ceil(F.col("members") / GROUP_SIZE)
         claims = lookup(units, targets, SOURCE_KEY, frequency="members").select(
             "source",
             "source_size",
             "target",
-            F.floor(rate).alias("whole_copies"),
             groups.alias("groups"),
             F.pmod(lot, groups).alias("group"),
             F.struct(
                 lot.alias("lot"),
                 *documents.ROW_KEY,
                 "size",
-                F.col("words").cast("double").alias("words"),
-                (rate % 1 * F.col("words")).alias("claim"),
+                "twins",
+                F.floor(rate).alias("whole_copies"),
+                F.floor(pooled).alias("extras"),
+                (pooled % 1 * F.col("size")).alias("claim"),
             ).alias("unit"),
         )
-        extra = (2 * F.col("unit.claim") > F.col("unit.words")).cast("int")
-        copies = F.when(F.col("unit.size") > 0, F.col("whole_copies") + extra).otherwise(0)
-        return results.keep(
-            _settle(claims, scratch).select(
-                *[f"unit.{name}" for name in (*documents.ROW_KEY, "size")],
-                "source",
-                "source_size",
-                "target",
-                copies.cast("int").alias("copies"),
-            )
-        )
+        settled = _settle(claims, scratch).select("unit.*", "source", "source_size", "target")
+        has_won = (2 * F.col("claim") > F.col("size")).cast("int")
+        allotted = settled.withColumn("extras", F.col("extras") + has_won)
+        return results.keep(allotted.drop("lot", "claim"))
 
 
 def _target(sources: DataFrame, share: float, max_copies: int) -> Column:
@@ -174,8 +198,8 @@ def _meetings(units: Column, level: int) -> Column:
     def meet(so_far: Column, newcomer: Column) -> Column:
         holder = so_far[0]
         pooled = holder["claim"] + newcomer["claim"]
-        most = F.least(holder["words"], pooled)
-        least = F.greatest(pooled - newcomer["words"], F.lit(0.0))
+        most = F.least(holder["size"], pooled)
+        least = F.greatest(pooled - newcomer["size"], F.lit(0.0))
         draw = F.shiftrightunsigned(F.xxhash64(newcomer["lot"], F.lit(level)), 11) / 2**53
         holder_gains = draw * (most - least) < holder["claim"] - least
         pair = F.when(holder_gains, _fill(holder, newcomer, pooled))
@@ -187,7 +211,7 @@ def _meetings(units: Column, level: int) -> Column:
 
 def _fill(winner: Column, loser: Column, pooled: Column) -> Column:
     """[open, settled] after the winner has taken as much of the pooled claims as it can hold."""
-    full = winner.withField("claim", winner["words"])
-    overflowed = F.array(loser.withField("claim", pooled - winner["words"]), full)
+    full = winner.withField("claim", winner["size"].cast("double"))
+    overflowed = F.array(loser.withField("claim", pooled - winner["size"]), full)
     drained = F.array(winner.withField("claim", pooled), loser.withField("claim", F.lit(0.0)))
-    return F.when(pooled >= winner["words"], overflowed).otherwise(drained)
+    return F.when(pooled >= winner["size"], overflowed).otherwise(drained)

@@ -65,5 +65,20 @@ def test_odd_rows_are_mixed_and_keep_their_columns(spark):
     assert bag(allotted, "copies") == {(3,): 4, (0,): 3}
 
 
+@pytest.mark.parametrize("share", [0.45, 1.45])
+def test_the_target_is_met_when_one_repeated_row_is_a_third_of_all(spark, large_tables, share):
+    rows = [document(n, 10, "only") for n in range(200)]
+    rows += [(None, "word " * 10, ("en", "de")[n % 2], "only") for n in range(100)]
+    weights = mixing.named_weights({"only": 1})
+    mixed = bag(mixing.mix(corpus(spark, rows), weights, share), "doc_id")
+    assert mixed.total() == round(300 * share)
+    assert mixed[None,] == pytest.approx(100 * share, abs=1)
+
+    allotted = mixing.allot_copies(corpus(spark, rows[::-1], 5), weights, share).collect()
+    assert len(allotted) == len(rows)
+    assert all(abs(row.copies - share) < 1 for row in allotted)
+    assert Counter((row.doc_id,) for row in allotted for _ in range(row.copies)) == mixed
+
+
 def test_no_documents_give_no_rows(spark):
     assert mixing.mix(corpus(spark, []), mixing.cycling_weights([1])).isEmpty()
