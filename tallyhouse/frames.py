@@ -42,6 +42,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, size // MIN_TASK_BYTES + 1))
 
 
+def gathered(totals: DataFrame) -> DataFrame:
+    """Finished totals in one partition. Only for results with a few rows per calendar period.
+
+    The aggregation before it stays parallel. Windows and sorts after it need no further shuffle,
+    and a sort doesn't run that aggregation a second time to sample its ranges.
+    """
+    return totals.repartition(1)
+
+
 def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Keep the column expressions that a function builds for the life of the Spark context.
 

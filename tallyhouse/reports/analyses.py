@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import gathered
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import month_label
 from tallyhouse.operators.ranking import largest_first, leaders
@@ -61,7 +62,7 @@ def monthly_revenue(star: Star, year: int) -> DataFrame:
     """A year's revenue per calendar month, oldest first."""
     month = ("year_month", "month_name")
     totals = star.in_year(year).of_type("revenue").with_start_day(*month).totals(*month)
-    return totals.selectExpr(*month, "total_amount AS revenue").orderBy("year_month")
+    return gathered(totals).selectExpr(*month, "total_amount AS revenue").orderBy("year_month")
 
 
 def monthly_margin(star: Star, year: int) -> DataFrame:
@@ -74,7 +75,7 @@ def monthly_margin(star: Star, year: int) -> DataFrame:
         F.col("net_profit").alias("profit"),
         "profit_margin_percent",
     )
-    return margins.orderBy("year_month")
+    return gathered(margins).orderBy("year_month")
 
 
 def quarterly_revenue_change(star: Star, year: int) -> DataFrame:

@@ -6,7 +6,8 @@ In every filter, None, year 0 and account type '' all mean "no filter".
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.frames import gathered
+from tallyhouse.operators.ranking import LEADERS_PER_TASK, top_per_group
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import views
 
@@ -33,7 +34,7 @@ def monthly_report(
 ) -> DataFrame:
     """Amounts and active accounts per month and account type, newest month first."""
     chosen = star.in_year(year).of_type(account_type).using(dates=_of_year(star.dates, year))
-    months = views.monthly_summary(chosen)
+    months = gathered(views.monthly_summary(chosen))
     return presented(months.orderBy(F.desc("year"), F.desc("month"), "account_type"))
 
 
@@ -46,7 +47,7 @@ def category_report(star: Star, account_type: str | None = None) -> DataFrame:
 
 def profit_loss_report(star: Star, year: int | None = None) -> DataFrame:
     """Revenue, costs, profit and margin per quarter, newest first."""
-    quarters = views.profit_loss(star.in_year(year))
+    quarters = gathered(views.profit_loss(star.in_year(year)))
     return presented(quarters.orderBy(F.desc("year"), F.desc("quarter")))
 
 
@@ -77,6 +78,8 @@ def top_accounts(
     totals = views.named_account_totals(star.in_year(year).of_type(account_type), ranking)
     groups = ["account_type", *ranking.period]
     top = top_per_group(totals, groups, views.largest_account_first(), limit, ranking.rank)
+    if limit <= LEADERS_PER_TASK:
+        top = gathered(top)
     order = (F.desc("year"), F.desc("total_amount"), *groups, ranking.rank)
     return presented(top.orderBy(*order))
 

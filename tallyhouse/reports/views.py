@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import built_once
+from tallyhouse.frames import built_once, gathered
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import month_label
 from tallyhouse.operators.ranking import largest_first, rank_rows
@@ -132,7 +132,7 @@ def growth_in_year(star: Star, year: int) -> DataFrame:
 def monthly_trend(star: Star) -> DataFrame:
     """Each account type's monthly total against its nearest earlier month with facts."""
     by_month = Window.partitionBy("account_type").orderBy("year", "month")
-    months = star.totals("account_type", "year", "month").select(
+    months = gathered(star.totals("account_type", "year", "month")).select(
         "account_type",
         "year",
         "month",

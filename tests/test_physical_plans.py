@@ -72,6 +72,22 @@ def test_many_accounts_meet_facts_already_totalled(spark, data_dir, explained, l
     assert re.search(r"hashpartitioning\(account_key#\d+L, year#", text)
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        reports.profit_loss_report,
+        reports.monthly_report,
+        reports.trend_report,
+        reports.top_accounts_yearly,
+        analyses.monthly_revenue,
+    ],
+)
+def test_periods_are_totalled_in_parallel_and_sorted_unsampled(spark, data_dir, explained, plan):
+    exchanges = re.findall(r"Arguments: (\w+[pP]artition)", explained(plan(spark, data_dir)))
+    assert set(exchanges[:-1]) == {"hashpartition"}
+    assert exchanges[-1] == "SinglePartition"
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, explained):
     assert "row_number(), 10, Partial" in explained(reports.top_accounts_yearly(spark, data_dir))
 
