@@ -1,7 +1,8 @@
 """Reading JSON documents of any depth and size as VARIANT values.
 
-A parsed row has the columns ``document`` and ``fragments``. The second is null unless the text was
-too large for Spark and had to be cut up; ``entries`` then follows the references into it.
+A parsed row has the columns ``document``, ``fragments`` and ``long_texts``. The last two are null
+unless the text was too large for Spark and had to be cut up; ``entries`` and ``as_text`` then
+follow the references into them.
 """
 
 import secrets
@@ -12,21 +13,30 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from tallyhouse import schemas
 from tallyhouse.frames import built_once, with_columns_once
 from tallyhouse.functions import oversized
 
 # Tasks get this module with the function that uses it, so it needn't be installed on executors.
 cloudpickle.register_pickle_by_value(oversized)
 
-# Text that no document can know, to mark its end and the references to its fragments.
+# Text that no document can know, to mark its end and the references to what was moved out of it.
 MARK = f"mark_{secrets.token_hex(12)}"
 
-# The end of a key, and a number that Spark would read as a double: with an exponent, or very long.
-INEXACT_NUMBER = (
-    r'"[ \t\r\n]*+:[ \t\r\n]*+(?=[-.0-9]{38}|[-.0-9]++[eE])'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)"
-)
+PIECES = "document string, fragments array<string>, long_texts map<string,string>"
+
+# Any JSON number, and one that Spark gives back as it was written.
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+PLAIN_NUMBER = r"-?[1-9][0-9]{0,17}+(?:\.[0-9]{1,18}+(?<!0))?+[^0-9.eE]"
+
+# Spark's parser has no limit that a text can reach with fewer bytes (the length of a key), unless
+# it has this many opening brackets or this many digits in a row.
+SAFE_BYTES = 50_000
+SAFE_BRACKETS = 990
+SAFE_DIGITS = 330
 
 # Only a JSON string casts from VARIANT to binary, whereas any value casts to string. Reading a
 # field with this type and passing it through ``as_text`` therefore gives null for other values.
@@ -39,14 +49,29 @@ Step = Callable[[Column], Column]
 
 
 def parse(rows: DataFrame, shape: oversized.Shape) -> DataFrame:
-    """Add the ``document`` and ``fragments`` of each ``body``, which is parsed once, in the JVM.
+    """Add the ``document`` of each ``body``, which is parsed once, in the JVM.
 
-    Only a body that Spark refuses is sent to Python, to be cut up if it is JSON after all. Amounts
-    that are written as numbers keep all their digits.
+    It is null if Spark refuses the body. ``is_oversized`` says that this may have been for its size
+    rather than for a fault, and such a row needs ``parse_oversized``.
     """
-    tried = with_columns_once(rows, document=_first_try(shape))
-    pieces = with_columns_once(tried, fragments=_cut_up(shape))
-    return pieces.withColumns(_second_try())
+    tried = with_columns_once(rows, document=_whole_document(shape))
+    return tried.withColumns(
+        {
+            "fragments": F.lit(None).cast("array<variant>"),
+            "long_texts": F.lit(None).cast("map<string,string>"),
+            "is_oversized": F.isnull("document") & _may_exceed_a_limit(),
+        }
+    )
+
+
+def parse_oversized(rows: DataFrame, text: str, shape: oversized.Shape) -> DataFrame:
+    """Parse the column ``text`` of rows from ``parse`` again, after Python has cut it up.
+
+    The shuffle gives huge documents a task each, and leaves a single idle task if there are none.
+    """
+    dealt = rows.drop(*_parsed_pieces()).hint("rebalance")
+    pieces = with_columns_once(dealt, pieces=_cut_up(text, shape))
+    return with_columns_once(pieces, **_parsed_pieces()).drop("pieces")
 
 
 def _as_document(text: Column) -> Column:
@@ -59,31 +84,39 @@ def _as_document(text: Column) -> Column:
 
 
 @built_once
-def _first_try(shape: oversized.Shape) -> Column:
-    text = F.col("body")
-    for key in sorted(shape.amounts):
-        text = F.regexp_replace(text, f'"{key}{INEXACT_NUMBER}', f'"{key}":"$1"')
-    return _as_document(text)
+def _whole_document(shape: oversized.Shape) -> Column:
+    """The body as a document. Numbers that Spark would round or respell are quoted first."""
+    key = rf'"(?:{"|".join(sorted(shape.verbatim))})"[ \t\r\n]*+:[ \t\r\n]*+'
+    return _as_document(F.regexp_replace("body", f"({key})(?!{PLAIN_NUMBER})({NUMBER})", '$1"$2"'))
 
 
 @built_once
-def _cut_up(shape: oversized.Shape) -> Column:
-    cut = partial(oversized.cut_up, shape=shape, reference_key=MARK)
+def _may_exceed_a_limit() -> Column:
+    size = F.octet_length("body")
+    brackets = size - F.octet_length(F.replace(F.replace("body", F.lit("{")), F.lit("[")))
+    has_long_number = F.col("body").rlike(f"[0-9]{{{SAFE_DIGITS}}}")
+    is_large = (size >= SAFE_BYTES) | (brackets >= SAFE_BRACKETS) | has_long_number
+    return F.isnotnull("body") & is_large
+
 
-    @F.arrow_udf("array<string>")
+@built_once
+def _cut_up(text: str, shape: oversized.Shape) -> Column:
+    cut = partial(oversized.cut_up, shape=shape, mark=MARK)
+    layout = to_arrow_type(StructType.fromDDL(PIECES))
+
+    @F.arrow_udf(PIECES)
     def pieces(bodies: pa.Array) -> pa.Array:
-        texts = [body and body.decode(errors="replace") for body in bodies.to_pylist()]
-        return pa.array([cut(text) if text else None for text in texts], pa.list_(pa.string()))
+        return pa.array([cut(body.as_py().decode(errors="replace")) for body in bodies], layout)
 
-    return pieces(F.when(F.isnull("document"), F.col("body").cast("binary")))
+    return pieces(F.col(text).cast("binary"))
 
 
 @built_once
-def _second_try() -> dict[str, Column]:
-    fragments = F.slice("fragments", 2, F.size("fragments"))
+def _parsed_pieces() -> dict[str, Column]:
     return {
-        "document": F.coalesce("document", _as_document(F.get("fragments", 0))),
-        "fragments": F.transform(fragments, lambda text: F.parse_json(text)),
+        "document": _as_document(F.col("pieces.document")),
+        "fragments": F.transform("pieces.fragments", lambda text: F.parse_json(text)),
+        "long_texts": F.col("pieces.long_texts"),
     }
 
 
@@ -122,17 +155,24 @@ def has_value(document: Column, path: str) -> Column:
     return is_object | is_list | field(document, path, "string").isNotNull()
 
 
-def as_text(json_string: Column) -> Column:
-    """The text of a value that was read as ``JSON_STRING``."""
-    return json_string.cast("string")
+def as_text(value: Column) -> Column:
+    """The whole text of a value that was read as a string or as ``JSON_STRING``."""
+    text = value.cast("string")
+    return F.coalesce(F.try_element_at("long_texts", text), text)
+
 
+def as_texts(values: Column) -> Column:
+    """``as_text`` for each value of an array."""
+    texts = values.cast("array<string>")
+    return F.when(F.isnull("long_texts"), texts).otherwise(F.transform(values, as_text))
 
-def flatten_tree(roots: Column, children_of: Step) -> Column:
+
+def flatten_tree(roots: Column, children_of: Step, fields: schemas.Schema) -> Column:
     """An array of all nodes of the trees that start at ``roots``, level by level.
 
-    A node is a struct with an array field ``below``, its unread children; ``children_of`` turns
-    that array into nodes and hands down whatever they inherit. In the result, ``has_children``
-    takes the place of ``below``.
+    A node is a struct with the given ``fields`` and an array ``below``, its unread children;
+    ``children_of`` turns that array into nodes and hands down whatever they inherit. In the result,
+    ``has_children`` takes the place of ``below``.
 
     The walk is a single expression, so a document is read once and needs no shuffle. ``aggregate``
     can't leave its loop early and copies what it has gathered at every step. So a short loop takes
@@ -141,25 +181,19 @@ def flatten_tree(roots: Column, children_of: Step) -> Column:
     is more than the JSON parser lets one of them hold, so no node is ever left unread.
     """
 
-    def has_children(node: Column) -> Column:
-        return F.coalesce(F.size(node["below"]) > 0, F.lit(False))
-
-    def finished(level: Column) -> Column:
-        def flagged(node: Column) -> Column:
-            return node.withField("has_children", has_children(node)).dropFields("below")
-
-        return F.transform(level, flagged)
+    def finished(node: Column) -> Column:
+        has_children = (F.size(node["below"]) > 0).eqNullSafe(True).alias("has_children")
+        return F.struct(*[node[name].alias(name) for name in fields], has_children)
 
     def start(level: Column) -> Column:
-        # Never evaluated: this only gives the empty array its type.
-        no_nodes = F.when(F.lit(False), finished(level)).otherwise(F.array())
+        no_nodes = F.array().cast(f"array<struct<{schemas.ddl(fields)}, has_children boolean>>")
         return F.struct(level.alias("level"), no_nodes.alias("seen"))
 
     def descend(walk: Column) -> Column:
-        parents = F.filter(walk["level"], has_children)
+        parents = F.filter(walk["level"], lambda node: F.size(node["below"]) > 0)
         return F.struct(
             F.flatten(F.transform(parents, children_of)).alias("level"),
-            F.concat(walk["seen"], finished(walk["level"])).alias("seen"),
+            F.concat(walk["seen"], F.transform(walk["level"], finished)).alias("seen"),
         )
 
     def repeat(

@@ -3,7 +3,8 @@
 Spark stops at 1,000 levels, 1,000 digits, 20 million characters in a string and 128 MiB in all.
 Here a document is validated without such limits and written again with only the keys that its
 format reads. Lists that lie deep or are long move out into *fragments*, and an object that says
-where they are takes their place. What the document means is still worked out by Spark.
+where they are takes their place. Long texts move out too, whole, and leave a short *stand-in*. What
+the document means is still worked out by Spark.
 """
 
 import json
@@ -14,27 +15,37 @@ from typing import NamedTuple
 
 FRAGMENT_LEVELS = 400
 FRAGMENT_CHARACTERS = 1 << 20
+LONG_TEXT_CHARACTERS = 1 << 16
 # No format reads a value that lies this many levels below the nearest list that can be moved out.
 UNREAD_LEVELS = 100
-# Texts beyond these lengths are far too long to load, and stay so.
-MAX_DIGITS = 900
-MAX_CHARACTERS = 10_000_000
 
 
 class Shape(NamedTuple):
-    """The keys of a format: of lists that can be moved out, of amounts, and all others it reads."""
+    """The keys that a format reads.
+
+    ``lists`` can be moved out. A number under a ``verbatim`` key is read as the text that was
+    written; under one of the ``others`` it only matters that it is a number.
+    """
 
     lists: frozenset[str]
-    amounts: frozenset[str]
+    verbatim: frozenset[str]
     others: frozenset[str]
 
 
+class Pieces(NamedTuple):
+    """A document and its fragments as JSON, and its long texts in UTF-8 by their stand-ins."""
+
+    document: str
+    fragments: list[str]
+    long_texts: dict[str, bytes]
+
+
 class _Number(str):
     """A JSON number as it was written."""
 
 
-def cut_up(body: str, shape: Shape, reference_key: str) -> list[str] | None:
-    """The document and then its fragments as JSON texts, or None if it isn't one JSON value."""
+def cut_up(body: str, shape: Shape, mark: str) -> Pieces | None:
+    """The pieces of a body that doesn't hold ``mark``, or None if it isn't one JSON value."""
     decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=int)
     limit = sys.getrecursionlimit()
     # Calls between Python functions need no machine stack, so they can go as deep as any text.
@@ -45,8 +56,8 @@ def cut_up(body: str, shape: Shape, reference_key: str) -> list[str] | None:
         except RecursionError:
             decoder.scan_once = py_make_scanner(decoder)
             value = decoder.decode(body)
-        writer = _Writer(shape, reference_key)
-        return [writer.text(value, "", 0), *writer.fragments]
+        writer = _Writer(shape, mark)
+        return Pieces(writer.text(value, "", 0), writer.fragments, writer.long_texts)
     except ValueError:
         return None
     finally:
@@ -54,17 +65,16 @@ def cut_up(body: str, shape: Shape, reference_key: str) -> list[str] | None:
 
 
 class _Writer:
-    def __init__(self, shape: Shape, reference_key: str):
+    def __init__(self, shape: Shape, mark: str):
         self.fragments: list[str] = []
-        self._shape, self._reference_key = shape, reference_key
-        self._keys = shape.lists | shape.amounts | shape.others
+        self.long_texts: dict[str, bytes] = {}
+        self._shape, self._mark = shape, mark
+        self._keys = shape.lists | shape.verbatim | shape.others
 
     def text(self, value: object, key: str, level: int) -> str:
         """The JSON for a value that stands under ``key``, so many levels into its fragment."""
-        if isinstance(value, _Number) and key not in self._shape.amounts:
-            return value[:MAX_DIGITS].rstrip(".eE+-")
         if not isinstance(value, list | dict):
-            return json.dumps(value[:MAX_CHARACTERS] if isinstance(value, str) else value)
+            return self._scalar(value, key)
         if level > FRAGMENT_LEVELS + UNREAD_LEVELS:
             return "null"
 
@@ -80,10 +90,19 @@ class _Writer:
             whole = f"[{','.join(entries)}]"
         return self._moved_out([whole]) if is_deep else whole
 
+    def _scalar(self, value: object, key: str) -> str:
+        if isinstance(value, _Number) and key not in self._shape.verbatim:
+            return "0"
+        if isinstance(value, str) and len(value) > LONG_TEXT_CHARACTERS:
+            stand_in = f"{len(self.long_texts)}_{self._mark}"
+            self.long_texts[stand_in] = value.encode(errors="replace")
+            return json.dumps(stand_in)
+        return json.dumps(value)
+
     def _moved_out(self, parts: list[str]) -> str:
         first = len(self.fragments)
         self.fragments += parts
-        return json.dumps({self._reference_key: {"first": first + 1, "count": len(parts)}})
+        return json.dumps({self._mark: {"first": first + 1, "count": len(parts)}})
 
 
 def _shorter_lists(entries: list[str]) -> list[str]:

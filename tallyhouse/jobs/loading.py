@@ -57,7 +57,7 @@ def write_documents(run: Run, documents: Mapping[str, DataFrame], rules: Categor
     Each document is read and parsed once for both purposes.
     """
     parsed = {
-        source: exports.export_format(source).parse(table).drop("body").persist()
+        source: exports.export_format(source).parser.first_try(table).drop("body").persist()
         for source, table in documents.items()
     }
     try:

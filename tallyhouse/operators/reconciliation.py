@@ -144,7 +144,7 @@ def repeated_uploads(documents: Mapping[str, DataFrame]) -> DataFrame:
     """The valid documents whose text their source has sent before, and which would count twice."""
     digests = union_all(
         exports.export_format(source)
-        .parse(table)
+        .parser.parse(table)
         .where(F.col("status") == VALID)
         .select(F.lit(source).alias("source_system"), "doc_id", "file_name", "body")
         for source, table in documents.items()

@@ -16,6 +16,7 @@ from tallyhouse.functions import money
 from tallyhouse.functions.nested import (
     JSON_STRING,
     as_text,
+    as_texts,
     entries,
     field,
     flatten_tree,
@@ -39,13 +40,21 @@ COLUMN = """struct<
 ROW = f"""struct<
     type: string, group: {JSON_STRING}, ColData: array<struct<value: {JSON_STRING}>>,
     Rows: struct<Row: variant>>"""
+NODE = {
+    "path": "array<int>",
+    "is_data": "boolean",
+    "account_name": "string",
+    "account_type": "string",
+    "parent_account": "string",
+    "cells": "array<string>",
+}
 
 SHAPE = Shape(
     lists=frozenset({"Row"}),
-    amounts=frozenset(),
+    verbatim=frozenset({"Currency", "ColTitle", "Value"}),
     others=frozenset(
-        {"data", "Header", "Currency", "Columns", "Column", "ColType", "ColTitle", "MetaData"}
-        | {"Name", "Value", "Rows", "type", "group", "ColData", "value"}
+        {"data", "Header", "Columns", "Column", "ColType", "MetaData", "Name", "Rows"}
+        | {"type", "group", "ColData", "value"}
     ),
 )
 
@@ -58,9 +67,12 @@ def _envelope_fault(document: Column) -> Column:
     )
 
 
+PARSER = export_files.Parser(SHAPE, _envelope_fault)
+
+
 def parse(documents: DataFrame) -> DataFrame:
     """The documents, parsed and with their ``status``."""
-    return export_files.parse(documents, SHAPE, _envelope_fault)
+    return PARSER.parse(documents)
 
 
 def section_type(group: Column) -> Column:
@@ -81,10 +93,10 @@ def _money_columns() -> Column:
     def period(column: Column) -> Column:
         def last_value(name: str) -> Column:
             pairs = F.filter(column["MetaData"], lambda pair: pair["Name"] == name)
-            return F.try_element_at(pairs, F.lit(-1))["Value"]
+            return as_text(F.try_element_at(pairs, F.lit(-1))["Value"])
 
         return F.struct(
-            column["ColTitle"].alias("title"),
+            as_text(column["ColTitle"]).alias("title"),
             last_value("StartDate").alias("start_date"),
             last_value("EndDate").alias("end_date"),
             last_value("ColKey").alias("col_key"),
@@ -97,7 +109,7 @@ def _money_columns() -> Column:
 
 def _valid_reports(documents: DataFrame) -> DataFrame:
     """The valid documents with their ``currency`` and their Money columns as ``periods``."""
-    currency = field(F.col("document"), "data.Header.Currency", "string")
+    currency = as_text(field(F.col("document"), "data.Header.Currency", "string"))
     return with_columns_once(
         parse(documents).where(F.col("status") == export_files.VALID),
         currency=F.coalesce(currency, F.lit("USD")),
@@ -134,16 +146,27 @@ def _child_nodes(parent: Column) -> Column:
             F.when(is_data, name).alias("account_name"),
             F.coalesce(announced, parent["account_type"]).alias("account_type"),
             F.coalesce(named_parent, parent["parent_account"]).alias("parent_account"),
-            row["ColData"]["value"].alias("cells"),
+            as_texts(row["ColData"]["value"]).alias("cells"),
             entries(row["Rows"]["Row"], _row_list).alias("below"),
         )
 
     return F.transform(parent["below"], node)
 
 
+@built_once
+def _top_node() -> Column:
+    return F.struct(
+        F.array().cast("array<int>").alias("path"),
+        F.lit(None).cast("string").alias("account_name"),
+        F.lit("other").alias("account_type"),
+        F.lit(None).cast("string").alias("parent_account"),
+        entries(field(F.col("document"), "data.Rows.Row", "variant"), _row_list).alias("below"),
+    )
+
+
 @built_once
 def _all_nodes() -> Column:
-    return flatten_tree(_child_nodes(F.col("top")), _child_nodes)
+    return flatten_tree(_child_nodes(F.col("top")), _child_nodes, NODE)
 
 
 def rows(documents: DataFrame) -> DataFrame:
@@ -152,19 +175,11 @@ def rows(documents: DataFrame) -> DataFrame:
     ``path`` holds the positions from the top down, so it sorts in document order. ``cells`` are the
     texts after the name: the i-th belongs to the i-th of ``periods``, whatever other columns exist.
     """
-    top = F.struct(
-        F.array().cast("array<int>").alias("path"),
-        F.lit(None).cast("string").alias("account_name"),
-        F.lit("other").alias("account_type"),
-        F.lit(None).cast("string").alias("parent_account"),
-        entries(F.col("top_rows"), _row_list).alias("below"),
-    )
-    top_rows = field(F.col("document"), "data.Rows.Row", "variant")
-    reports = with_columns_once(_valid_reports(documents).withColumn("top_rows", top_rows), top=top)
+    reports = with_columns_once(_valid_reports(documents), top=_top_node())
     nodes = reports.select(
         "doc_id", "sort_name", "currency", "periods", F.inline_outer(_all_nodes())
     )
-    return nodes.withColumn("cells", F.slice("cells", 2, F.size("periods")).cast("array<string>"))
+    return nodes.withColumn("cells", F.slice("cells", 2, F.size("periods")))
 
 
 def account_rows(documents: DataFrame) -> DataFrame:

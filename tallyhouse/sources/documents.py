@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -118,6 +119,39 @@ def write_export_folder(documents: DataFrame, folder_uri: str) -> None:
     documents.select("doc_id", "body").foreachPartition(write_files)
 
 
+@dataclass(frozen=True)
+class Parser:
+    """Parses the documents of one format and gives each its ``status``.
+
+    ``envelope_fault`` names what a document with a ``data`` entry lacks in its format, or is null.
+    """
+
+    shape: Shape
+    envelope_fault: Callable[[Column], Column]
+
+    def first_try(self, documents: DataFrame) -> DataFrame:
+        """The part of ``parse`` that stays in the JVM. Cache this to read documents only once."""
+        # Without this Spark refuses an object with a repeated key; with it the last one counts.
+        documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        if "sort_name" not in documents.columns:
+            documents = documents.withColumn("sort_name", F.lit(None).cast("string"))
+        return self._judged(nested.parse(documents, self.shape), "body")
+
+    def parse(self, documents: DataFrame) -> DataFrame:
+        """Add the ``document``, its ``status`` and, unless that is valid, its ``invalid_body``.
+
+        Documents that Spark may have refused for their size take a branch of their own, through
+        Python. No other document comes near it.
+        """
+        tried = documents if "status" in documents.columns else self.first_try(documents)
+        recovered = nested.parse_oversized(tried.where("is_oversized"), "invalid_body", self.shape)
+        return tried.where("NOT is_oversized").unionByName(self._judged(recovered, "invalid_body"))
+
+    def _judged(self, parsed: DataFrame, text: str) -> DataFrame:
+        judged = parsed.withColumn("status", _status(self.envelope_fault))
+        return judged.withColumn("invalid_body", F.when(F.col("status") != VALID, F.col(text)))
+
+
 @built_once
 def _status(envelope_fault: Callable[[Column], Column]) -> Column:
     document = F.col("document")
@@ -126,24 +160,3 @@ def _status(envelope_fault: Callable[[Column], Column]) -> Column:
         .when(~nested.has_value(document, "data"), "missing_data")
         .otherwise(F.coalesce(envelope_fault(document), F.lit(VALID)))
     )
-
-
-def parse(
-    documents: DataFrame, shape: Shape, envelope_fault: Callable[[Column], Column]
-) -> DataFrame:
-    """Add the parsed ``document``, its ``status`` and, unless that is valid, its ``invalid_body``.
-
-    ``envelope_fault`` names what a document with a ``data`` entry lacks in its format, or is null.
-    Documents that are parsed already stay as they are.
-    """
-    if "document" in documents.columns:
-        return documents
-    # Without this Spark refuses an object with a repeated key; with it the last one counts.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    if "sort_name" not in documents.columns:
-        documents = documents.withColumn("sort_name", F.lit(None).cast("string"))
-    return (
-        nested.parse(documents, shape)
-        .withColumn("status", _status(envelope_fault))
-        .withColumn("invalid_body", F.when(F.col("status") != VALID, F.col("body")))
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
 from tallyhouse.sources import column_reports, period_statements
+from tallyhouse.sources.documents import Parser
 
 
 @dataclass(frozen=True)
@@ -15,16 +16,16 @@ class ExportFormat:
     """How the documents of one source system are checked and turned into raw records."""
 
     name: str
-    parse: Callable[[DataFrame], DataFrame]
+    parser: Parser
     records: Callable[[DataFrame], DataFrame]
 
 
 FORMATS = {
     column_reports.SOURCE_SYSTEM: ExportFormat(
-        "column_reports", column_reports.parse, column_reports.records
+        "column_reports", column_reports.PARSER, column_reports.records
     ),
     period_statements.SOURCE_SYSTEM: ExportFormat(
-        "period_statements", period_statements.parse, period_statements.records
+        "period_statements", period_statements.PARSER, period_statements.records
     ),
 }
 
@@ -40,7 +41,9 @@ def validate(documents: Mapping[str, DataFrame]) -> DataFrame:
     """Every document's status, and the body of each invalid one, from a table per source system."""
     listed = ("doc_id", "file_name", "status", "invalid_body")
     return union_all(
-        export_format(source).parse(table).select(F.lit(source).alias("source_system"), *listed)
+        export_format(source)
+        .parser.parse(table)
+        .select(F.lit(source).alias("source_system"), *listed)
         for source, table in documents.items()
     )
 

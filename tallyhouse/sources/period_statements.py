@@ -29,16 +29,25 @@ SECTION_LISTS = {
 
 ITEMS = f"""array<struct<
     name: {JSON_STRING}, value: string, account_id: string, line_items: variant>>"""
+PERIOD_TEXTS = ("rootfi_id", "period_start", "period_end", "currency_id")
 PERIODS = f"""array<struct<
-    rootfi_id: string, period_start: string, period_end: string, currency_id: string,
+    {", ".join(f"{name}: string" for name in PERIOD_TEXTS)},
     {", ".join(f"{name}: variant" for name in SECTION_LISTS)}>>"""
+NODE = {
+    "path": "array<int>",
+    "account_type": "string",
+    "is_present": "boolean",
+    "is_named": "boolean",
+    "name": "string",
+    "parent_name": "string",
+    "value": "string",
+    "source_account_id": "string",
+}
 
 SHAPE = Shape(
     lists=frozenset({"data", *SECTION_LISTS, "line_items"}),
-    amounts=frozenset({"value"}),
-    others=frozenset(
-        {"rootfi_id", "period_start", "period_end", "currency_id", "name", "account_id"}
-    ),
+    verbatim=frozenset({*PERIOD_TEXTS, "value", "account_id"}),
+    others=frozenset({"name"}),
 )
 
 
@@ -54,9 +63,12 @@ def _envelope_fault(document: Column) -> Column:
     )
 
 
+PARSER = export_files.Parser(SHAPE, _envelope_fault)
+
+
 def parse(documents: DataFrame) -> DataFrame:
     """The documents, parsed and with their ``status``."""
-    return export_files.parse(documents, SHAPE, _envelope_fault)
+    return PARSER.parse(documents)
 
 
 def periods(documents: DataFrame) -> DataFrame:
@@ -93,18 +105,18 @@ def _node(
         is_named.alias("is_named"),
         as_text(item["name"]).alias("name"),
         parent.alias("parent_name"),
-        item["value"].alias("value"),
-        item["account_id"].alias("source_account_id"),
+        as_text(item["value"]).alias("value"),
+        as_text(item["account_id"]).alias("source_account_id"),
         _item_list(item["line_items"]).alias("below"),
     )
 
 
-def _section_nodes(sections: Column, account_type: str) -> Column:
+def _section_nodes(listed: Column) -> Column:
     def node(section: Column, offset: Column) -> Column:
         no_parent = F.lit(None).cast("string")
-        return _node(section, F.array(offset + 1), F.lit(account_type), no_parent, F.lit(True))
+        return _node(section, F.array(offset + 1), listed["account_type"], no_parent, F.lit(True))
 
-    return F.transform(F.coalesce(_item_list(sections), F.array()), node)
+    return F.transform(F.coalesce(listed["sections"], F.array()), node)
 
 
 def _item_nodes(parent: Column) -> Column:
@@ -119,9 +131,14 @@ def _item_nodes(parent: Column) -> Column:
 @built_once
 def _walked_periods() -> Column:
     def walked(period: Column) -> Column:
-        sections = [_section_nodes(period[name], kind) for name, kind in SECTION_LISTS.items()]
-        nodes = flatten_tree(F.concat(*sections), _item_nodes)
-        return period.withField("nodes", nodes).dropFields(*SECTION_LISTS)
+        lists = [
+            F.struct(F.lit(kind).alias("account_type"), _item_list(period[name]).alias("sections"))
+            for name, kind in SECTION_LISTS.items()
+        ]
+        sections = F.flatten(F.transform(F.array(*lists), _section_nodes))
+        nodes = flatten_tree(sections, _item_nodes, NODE)
+        texts = [as_text(period[name]).alias(name) for name in PERIOD_TEXTS]
+        return F.struct(*texts, nodes.alias("nodes"))
 
     return F.transform(list_field(F.col("document"), "data", PERIODS), walked)
 

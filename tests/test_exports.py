@@ -1,5 +1,6 @@
 """Validating and flattening both export formats. All documents are made up, broken ones too."""
 
+import hashlib
 import json
 import random
 import re
@@ -195,6 +196,63 @@ def test_a_long_list_is_read_from_its_fragments(spark):
     ]
 
 
+def test_huge_names_come_back_whole_in_both_formats(spark):
+    name = "é" + "n" * 21_000_000 + "z"
+    blank = " " * (oversized.LONG_TEXT_CHARACTERS + 1)
+    row = data_row(f" {name} ", "1", below=data_row(blank, "9", below=data_row("Child", "2")))
+    leaves = [item(name, 1), item(f" {name} ", 2, item("Child", 2)), item(blank, 9)]
+    tables = {
+        "quickbooks": documents(spark, report(row)),
+        "rootfi": documents(spark, statement(period(revenue=[item(None, 0, *leaves)]))),
+    }
+    records = exports.extract(tables)
+    digests = records.selectExpr("md5(account_name)", "md5(parent_account)", "amount")
+    whole, child = (hashlib.md5(text.encode()).hexdigest() for text in (name, "Child"))
+    assert Counter(values(digests)) == {(whole, None, "1"): 2, (child, whole, "2"): 2}
+
+
+def test_every_text_that_is_read_may_be_long(spark):
+    long = "0" * oversized.LONG_TEXT_CHARACTERS
+    columns = [money_column(f"t{long}", f"s{long}", f"e{long}")]
+    body = report(section(f"{long}Income", data_row("A", f"{long}7")), columns, f"c{long}")
+    reports = documents(spark, beyond_the_parser(json.dumps(body)))
+    leaf = item("A", f"{long}7", account_id=f"a{long}")
+    texts = {"currency_id": f"c{long}", "rootfi_id": f"r{long}"}
+    body = statement(period(f"s{long}", f"e{long}", revenue=[item("S", 0, leaf)], **texts))
+    statements = documents(spark, beyond_the_parser(json.dumps(body)))
+
+    records = exports.extract({"quickbooks": reports, "rootfi": statements})
+    shared = ("revenue", f"s{long}", f"e{long}", f"{long}7", f"c{long}")
+    columns = ("account_type", "period_start", "period_end", "amount", "currency")
+    assert set(values(records, *columns, "source_account_id", "source_record_id")) == {
+        (*shared, None, None),
+        (*shared, f"a{long}", f"r{long}"),
+    }
+    assert values(column_reports.periods(reports), "title") == [(f"t{long}",)]
+
+
+def test_numeric_ids_come_back_as_they_were_written(spark):
+    ids = ["7" * 45, "7" * 44 + "8", "7" * 1200, "7" * 70_000, "0", "-0", "12", "1.50", "1E+3"]
+    ids += ["1" + "0" * 18, "0.0000001", "-12.5", "1." + "0" * 17 + "1"]
+    leaf = item("A", 1, account_id="ID")
+    body = json.dumps(statement(period(rootfi_id="ID", revenue=[item("S", 0, leaf)])), indent=1)
+    records = period_statements.records(documents(spark, *[body.replace('"ID"', n) for n in ids]))
+    found = values(records.orderBy("doc_id"), "source_record_id", "source_account_id")
+    assert found == [(written, written) for written in ids]
+
+
+def test_only_documents_beyond_a_limit_of_the_parser_leave_the_main_path(spark):
+    whole = json.dumps(REPORT)
+    extras = [f'"k": {"[" * depth}{"]" * depth}' for depth in (997, 998, 999, 1000)]
+    extras += [f'"k": {"1" * n}.{"1" * n}e{"0" * n}' for n in (300, 333, 334, 335)]
+    extras += [f'"{"k" * length}": 1' for length in (49_999, 50_001)]
+    large = [f"{whole[:-1]}, {extra}}}" for extra in extras]
+    parsed = column_reports.parse(documents(spark, whole, whole[:-9], "<html>", None, *large))
+    found = values(parsed.orderBy("doc_id"), "status", "is_oversized")
+    assert found[:4] == [("valid", False), *[("invalid_json", False)] * 3]
+    assert set(found[4:]) == {("valid", False), ("valid", True)}
+
+
 def test_numbers_are_rounded_from_their_written_digits(spark):
     amounts = {
         "1234567890123456.78e0": Decimal("1234567890123456.78"),

@@ -31,12 +31,14 @@ def data_dir(data_root):
 @pytest.mark.parametrize(
     "plan", [extraction.extract_column_reports, extraction.extract_period_statements]
 )
-def test_extraction_parses_each_document_once_in_the_jvm(spark, data_dir, explained, plan):
-    text = explained(plan(spark, data_dir))
-    assert len(re.findall(r"parseJson\(concat\(\[, (regexp_replace\()?body", text)) == 1
-    (sent_to_python,) = re.findall(r"Arguments: \[pieces\((.*)", text)
-    assert sent_to_python.startswith("CASE WHEN isnull(document")
-    assert not re.search("Join|hashpartitioning", text)
+def test_ordinary_documents_are_parsed_once_and_meet_no_python(spark, data_dir, plan):
+    text = plan(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    ordinary, refused, _ = text.split("FileScan")
+    whole_body = r"parseJson\(concat\(\[, regexp_replace\(body"
+    assert len(re.findall(whole_body, ordinary)) == 1
+    assert not re.search("Python|Join|hashpartitioning", ordinary)
+    steps = "Python", r"Filter isnull\(document", whole_body, r"Filter [^\n]*octet_length\(body"
+    assert re.search(".*".join(steps), refused, re.DOTALL)
 
 
 def test_cleaning_parses_each_value_once_in_the_jvm(spark, data_dir, explained):
