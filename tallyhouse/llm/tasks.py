@@ -149,3 +149,22 @@ def changes(values: np.ndarray) -> np.ndarray:
     changed = np.ones(len(values), dtype=bool)
     np.not_equal(values[1:], values[:-1], out=changed[1:])
     return changed
+
+
+def expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of some ranges end to end, as (the number of the range, the value)."""
+    lengths = stops - starts
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, np.arange(len(owners)) + (stops - np.cumsum(lengths))[owners]
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Give the places of each pair, and all that share their labels, the least label in reach."""
+    while (is_apart := labels[left] != labels[right]).any():
+        left, right = left[is_apart], right[is_apart]
+        names, codes = np.unique(labels, return_inverse=True)
+        lower, ends = np.arange(len(names)), (codes[left], codes[right])
+        np.minimum.at(lower, np.maximum(*ends), np.minimum(*ends))
+        while (lower[lower] != lower).any():
+            lower = lower[lower]
+        labels[:] = names[lower[codes]]

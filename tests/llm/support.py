@@ -28,7 +28,8 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for their own columns, and names that need quoting.
 CLASHING_NAMES = (
     "row fingerprint _right_doc_id _lane count size words lines host kept copies col place weight "
-    "given bounds n_words n_removed spans length offset ids score merit component_id a.b c`d"
+    "given bounds n_words n_removed spans length offset ids score merit component_id a.b c`d "
+    "member label groups n_best pair word n language best_guess margin confidence terms matches"
 ).split()
 
 # Made-up texts with unusual white space, scripts and lengths.
@@ -49,6 +50,14 @@ def prose(length, seed, vocabulary=5000):
     return " ".join(f"w{generator.randrange(vocabulary)}" for _ in range(length))
 
 
+def form_letters(count, words=200, slots=20):
+    """Made-up letters from one template, whose evenly spaced slots have three values each."""
+    generator, template = random.Random(count), [f"t{place}" for place in range(words)]
+    for slot in range(slots):
+        template[slot * (words // slots) + 4] = f"s{slot}v{{}}"
+    return [" ".join(template).format(*generator.choices("123", k=slots)) for _ in range(count)]
+
+
 def corpus(spark, rows, partitions=3):
     """Documents from tuples of their first columns, or from texts, which get ids from 0."""
     tuples = [row if isinstance(row, tuple) else (place, row) for place, row in enumerate(rows)]
