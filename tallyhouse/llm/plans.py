@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import spread
 from tallyhouse.llm import (
+    alignment,
     documents,
     host_rules,
     jaccard,
     language,
     licenses,
     mixing,
+    near_copies,
     neighbours,
     packing,
     quality_model,
@@ -109,7 +111,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.components(read(spark, data_dir), Similarity(words=3, threshold=0.9))
 
 
-NEAR_DUPLICATE_GROUPS_SQL = f"""
+def _components_sql(percent: int) -> str:
+    return f"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{documents.WORD}') AS words
@@ -125,7 +128,7 @@ sized AS (FROM shingles JOIN sizes USING (doc_id)),
 links AS MATERIALIZED (
     SELECT one.doc_id AS near, other.doc_id AS far FROM sized one JOIN sized other USING (shingle)
     GROUP BY near, far, one.size, other.size
-    HAVING 100 * count(*) >= 90 * (one.size + other.size - count(*))),
+    HAVING 100 * count(*) >= {percent} * (one.size + other.size - count(*))),
 reached(doc_id, near) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, far FROM reached JOIN links USING (near))
@@ -134,6 +137,17 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
 
+NEAR_DUPLICATE_GROUPS_SQL = _components_sql(90)
+
+
+def near_copy_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by b-bit MinHash, and whether it is the one to keep."""
+    return near_copies.components(read(spark, data_dir), Similarity(words=3, threshold=0.85))
+
+
+NEAR_COPY_VERDICTS_SQL = f"SELECT *, doc_id = component_id AS kept FROM ({_components_sql(85)})"
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, as learned from two thirds of them.
 
@@ -213,3 +227,15 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("matches").alias("n_matches"),
         F.array_max("matches.containment").alias("containment"),
     )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document align, with a digest."""
+    files = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    tokenizers = alignment.load_tokenizers(spark, *files, tokenizer_dir)
+    aligned = alignment.align(read(spark, data_dir), tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    sizes = "n_a", "n_b", "n_groups", "n_links"
+    return aligned.select("doc_id", *sizes, *alignment.SCORES, digest.alias("groups_sha256"))

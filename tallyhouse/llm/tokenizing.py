@@ -68,7 +68,7 @@ class Encoder:
         """The ids of all texts end to end, each followed by ``end_id``, and their bounds."""
         if self.cuts_words:
             data, bounds = flat_bytes(texts)
-            cuts = _word_ends(data, bounds)
+            cuts = word_ends(data, bounds)
             pieces = cut_at(data, cuts).dictionary_encode()
             packed, ends = flat_bytes(self._recall(pieces.dictionary).take(pieces.indices))
             ends = ends[np.searchsorted(cuts, bounds)]
@@ -83,10 +83,10 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = PROBE + " x ".join([*added, ""])
         data, bounds = flat_bytes(pa.array([probe]))
-        pieces = cut_at(data, _word_ends(data, bounds)).to_pylist()
+        pieces = cut_at(data, word_ends(data, bounds)).to_pylist()
         words = [word for piece in pieces for word in _model_words(self._tokenizer, piece.decode())]
         same_words = words == _model_words(self._tokenizer, probe)
-        return same_words and b"".join(map(self._ask, pieces)) == self._whole(probe)
+        return same_words and b"".join(map(self.ask, pieces)) == self._whole(probe)
 
     def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -100,12 +100,12 @@ class Encoder:
         if len(self._known) + len(new) > REMEMBERED_PIECES:
             self._known = dict(islice(self._known.items(), REMEMBERED_PIECES * 2 // 3))
         for place in new:
-            packed[place] = self._ask(pieces[place])
+            packed[place] = self.ask(pieces[place])
             if len(pieces[place]) <= REMEMBERED_BYTES:
                 self._known[pieces[place]] = packed[place]
         return pa.array(packed, pa.large_binary())
 
-    def _ask(self, piece: bytes) -> bytes:
+    def ask(self, piece: bytes) -> bytes:
         """A piece's packed ids. A plain word goes straight to the model, four times as fast."""
         text = piece.decode()
         if not self._is_plain(text):
@@ -129,7 +129,7 @@ def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
     return {ord(" "): "".join(_model_words(tokenizer, " a"))[:-1]} | inside
 
 
-def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where to cut: between texts, and between a word and the white space or sign after it.
 
     A word is known to end with a visible ASCII character or one from U+00C0 to U+07FF, since none

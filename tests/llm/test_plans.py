@@ -19,6 +19,7 @@ STATED_IN_SQL = {
     "rule_verdicts": plans.RULE_MEASURES_SQL,
     "repeated_passages": plans.REPEATED_PASSAGES_SQL,
     "near_duplicate_groups": plans.NEAR_DUPLICATE_GROUPS_SQL,
+    "near_copy_verdicts": plans.NEAR_COPY_VERDICTS_SQL,
 }
 
 
