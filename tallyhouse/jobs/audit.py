@@ -29,7 +29,7 @@ def facts_of_run(warehouse: Warehouse, run_id: str) -> DataFrame:
     """The facts that one run appended, joined to the dimensions as they are now."""
     state = warehouse.snapshot()
     facts = state.written_rows("fact_financials").where(F.col("run_id") == run_id)
-    star = Star(state.table).using(facts=facts)
+    star = Star.of(state).using(facts=facts)
     return star.joined("account_id", *DESCRIPTION, "source_account_id")
 
 
@@ -70,7 +70,7 @@ def batch_totals(warehouse: Warehouse) -> DataFrame:
 def document_totals(warehouse: Warehouse) -> DataFrame:
     """The status, facts, rejects, accounts and amount of each document that was offered."""
     state = warehouse.snapshot()
-    star = Star(state.table)
+    star = Star.of(state)
     facts = star.looking_up(star.facts, star.source_names(), "source_key")
     outcomes = _outcomes(facts, state.rejects(), ["source_system", "delivery_id"])
     document = ["source_system", "doc_id"]

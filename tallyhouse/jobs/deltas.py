@@ -44,7 +44,7 @@ def merge_records(
     with Run(warehouse, source) as run, Scratch(warehouse.spark, "merge") as scratch:
         staged = star_writer.stage(run, records, scratch)
         accepted = cleaning.accepted(staged)
-        stored = Star(warehouse.snapshot().table)
+        stored = Star.of(warehouse.snapshot())
         decisions, run.result.records_failed, *_, accounts = run_together(
             warehouse.spark,
             partial(_decide, run, accepted, stored),

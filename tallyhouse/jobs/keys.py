@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.dimensions import with_account_keys
+from tallyhouse.sources.revisions import current_table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Snapshot
 
@@ -31,10 +32,11 @@ def retire_keys(change: Snapshot) -> None:
     """Never hand out the present account and source keys again, even once their rows are gone."""
     highest = highest_keys(change)
     for table, key in (("dim_account", "account_key"), ("dim_source", "source_key")):
-        highest[key] = max(highest[key], change.table(table).agg(or_zero(F.max(key))).first()[0])
+        stored = current_table(change, table)
+        highest[key] = max(highest[key], stored.agg(or_zero(F.max(key))).first()[0])
 
 
 def stage_accounts(change: Snapshot, accounts: DataFrame, scratch: Scratch) -> DataFrame:
     """Give distinct accounts their stored or new keys, and fix those in a scratch table."""
-    stored, taken = change.table("dim_account"), highest_keys(change)["account_key"]
+    stored, taken = current_table(change, "dim_account"), highest_keys(change)["account_key"]
     return scratch.keep(with_account_keys(accounts, stored, taken))

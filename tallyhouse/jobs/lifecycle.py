@@ -16,6 +16,7 @@ from tallyhouse.reports import catalog, views
 from tallyhouse.sources import exports
 from tallyhouse.sources.documents import read_export_folder
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.revisions import ACCOUNT_LOG
 from tallyhouse.sources.warehouse import Warehouse, WarehouseError
 from tallyhouse.streaming import deliveries
 
@@ -27,7 +28,7 @@ STAR_STREAMS = ("load_exports", "upsert_accounts")
 def star_of(warehouse: Warehouse) -> Star:
     """The warehouse's star as it is now. Later loads don't change what it shows."""
     state = warehouse.snapshot()
-    return Star(state.table, state)
+    return Star.of(state)
 
 
 def initialize(warehouse: Warehouse) -> DataFrame:
@@ -36,7 +37,7 @@ def initialize(warehouse: Warehouse) -> DataFrame:
     created = create_missing_tables(state)
     if created:
         state.commit()
-    catalog.publish(Star(state.table, state))
+    catalog.publish(Star.of(state))
     return union_all(
         state.table(name).agg(
             F.lit(name).alias("table_name"),
@@ -85,7 +86,7 @@ def full_refresh(
     change = warehouse.snapshot()
     create_missing_tables(change)
     retire_keys(change)
-    for table in (*schemas.WAREHOUSE_TABLES, *DERIVED_TABLES):
+    for table in (*schemas.WAREHOUSE_TABLES, ACCOUNT_LOG, *DERIVED_TABLES):
         change.drop(table)
     change.drop_rejects(but_of_source=FEED_SOURCE)
     create_missing_tables(change)

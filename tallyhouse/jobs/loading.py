@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.frames import spread
+from tallyhouse.jobs.account_writer import AccountWriter, write_accounts
 from tallyhouse.jobs.run_log import LoadFailed, LoadResult, Run, completed_result
 from tallyhouse.jobs.star_writer import write_records
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
@@ -50,7 +51,12 @@ def load_records(
     return run.result
 
 
-def write_documents(run: Run, documents: Mapping[str, DataFrame], rules: CategoryRules) -> None:
+def write_documents(
+    run: Run,
+    documents: Mapping[str, DataFrame],
+    rules: CategoryRules,
+    merge: AccountWriter = write_accounts,
+) -> None:
     """Write the records of a table of documents per source, and list all in ``load_documents``.
 
     An invalid document loads nothing and stops no other. It is listed with its reason and its text.
@@ -69,7 +75,7 @@ def write_documents(run: Run, documents: Mapping[str, DataFrame], rules: Categor
             {"delivery_id": F.col("doc_id"), "record_id": F.lit(None).cast("bigint")}
         )
         (run.result.documents, run.result.invalid_documents), _ = run_together(
-            run.change.spark, counts.first, partial(write_records, run, records, rules)
+            run.change.spark, counts.first, partial(write_records, run, records, rules, merge)
         )
     finally:
         for table in parsed.values():

@@ -1,6 +1,5 @@
 """The path that every load takes: clean once, merge the dimensions, then append the facts."""
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import moment_literal
+from tallyhouse.jobs.account_writer import AccountWriter, write_accounts
 from tallyhouse.jobs.keys import highest_keys, stage_accounts
 from tallyhouse.jobs.run_log import Run
 from tallyhouse.operators import cleaning, dimensions
@@ -16,10 +16,11 @@ from tallyhouse.operators.categories import CategoryRules
 from tallyhouse.operators.facts import KeyBlock, resolve_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.warehouse import Snapshot, by_partition
 
 
-def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
+def write_records(
+    run: Run, records: DataFrame, rules: CategoryRules, merge: AccountWriter = write_accounts
+) -> None:
     """Write raw records to the star and the rejects, and note the counts in the run's result.
 
     Besides the record fields, ``records`` has a ``record_id``, a ``delivery_id`` and a sortable
@@ -40,7 +41,7 @@ def write_records(run: Run, records: DataFrame, rules: CategoryRules) -> None:
         )
         *_, run.result.accounts_added = run_together(
             spark,
-            partial(write_accounts, run.change, accounts, run.started_at),
+            partial(merge, run.change, accounts, run.started_at),
             partial(append_facts, run, accepted, accounts, KeyBlock(*counts["block"])),
             accounts.where("is_new").count,
         )
@@ -100,18 +101,6 @@ def keyed_accounts(
     return stage_accounts(run.change, distinct, scratch)
 
 
-def write_accounts(
-    change: Snapshot, accounts: DataFrame, moment: datetime, also_overwrite: tuple[str, ...] = ()
-) -> None:
-    """Merge stored, keyed accounts into the dimension. Only their ranges of keys are rewritten."""
-    stored = change.partitions_of("dim_account", accounts)
-    if missing := [name for name in also_overwrite if name not in stored.columns]:
-        stored = stored.unionByName(accounts.select(missing).limit(0), allowMissingColumns=True)
-    merged = dimensions.merge_accounts(stored, accounts, moment, also_overwrite)
-    in_stored_order = merged.select(stored.columns)
-    change.replace_partitions("dim_account", by_partition("dim_account", in_stored_order))
-
-
 def append_facts(run: Run, accepted: DataFrame, accounts: DataFrame, block: KeyBlock) -> None:
     """Append stored, accepted records as facts under new keys, given their keyed ``accounts``."""
     now, highest = moment_literal(run.started_at), highest_keys(run.change)

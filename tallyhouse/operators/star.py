@@ -13,6 +13,7 @@ from tallyhouse.frames import built_once, is_small
 from tallyhouse.functions import money
 from tallyhouse.operators.joins import LANE, lookup, salted_join
 from tallyhouse.sources.dataset import read_table
+from tallyhouse.sources.revisions import current_table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Snapshot
 
@@ -45,6 +46,11 @@ class Star:
         self.open_table = cache(open_table)
         self.state = state
 
+    @classmethod
+    def of(cls, state: Snapshot) -> Star:
+        """The star in one state of a warehouse."""
+        return cls(partial(current_table, state), state)
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Star:
         """The star that is stored in a data set."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs import audit
+from tallyhouse.jobs.lifecycle import star_of
 from tallyhouse.operators.dimensions import DESCRIPTION
 from tallyhouse.plans import inputs
 from tallyhouse.plans import sql_parts as sql
@@ -64,7 +65,7 @@ def stream_account_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = inputs.rules(spark, data_dir)
     _backfill(warehouse, data_dir, "raw_records", loading.upsert_accounts, rules=rules)
     winner = loading.WINNER_COLUMNS.values()
-    return warehouse.table("dim_account").select("account_id", "account_key", *DESCRIPTION, *winner)
+    return star_of(warehouse).accounts.select("account_id", "account_key", *DESCRIPTION, *winner)
 
 
 # New keys may be any unused ones, so they are left null here.

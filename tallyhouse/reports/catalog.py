@@ -13,6 +13,7 @@ from tallyhouse.frames import union_all
 from tallyhouse.functions import money
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import views
+from tallyhouse.sources.revisions import ACCOUNT_LOG
 from tallyhouse.sources.warehouse import AFTER_COMMIT, Snapshot
 
 logger = logging.getLogger(__name__)
@@ -60,7 +61,8 @@ RETURNS DOUBLE RETURN {money.percent_sql("part", "whole")}
 def publish(star: Star) -> dict[str, DataFrame]:
     """Make the four star tables, the eight views and ``percent_of`` usable in the session's SQL.
 
-    No data is read. The names of a warehouse's star follow every later job of the session.
+    No data is read. The names of a warehouse's star follow every later job of the session. To
+    follow those of other sessions, use ``readers.attach``.
     """
     named = {
         "fact_financials": star.facts,
@@ -81,14 +83,19 @@ def publish(star: Star) -> dict[str, DataFrame]:
     return named
 
 
+def star_contents(state: Snapshot) -> list[tuple]:
+    """A value that changes whenever a warehouse's star does."""
+    return [state.contents(name) for name in (*schemas.STAR_TABLES, ACCOUNT_LOG)]
+
+
 def _follow(state: Snapshot) -> None:
     """Publish a warehouse's star again after the next commit of this session that changes it."""
-    folder, shown = state.root.uri, list(map(state.contents, schemas.STAR_TABLES))
+    folder, shown = state.root.uri, star_contents(state)
 
     def after_commit(later: Snapshot) -> None:
-        if later.root.uri == folder and list(map(later.contents, schemas.STAR_TABLES)) != shown:
+        if later.root.uri == folder and star_contents(later) != shown:
             try:
-                publish(Star(later.table, later))
+                publish(Star.of(later))
             except PySparkException:
                 # The job has committed. Failing it now would invite a second load of the same data.
                 logger.exception("SQL still shows an earlier state of %s", folder)

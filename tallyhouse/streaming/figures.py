@@ -9,8 +9,9 @@ from tallyhouse.functions import money
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import views
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.revisions import latest_revisions
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.deliveries import Delivery, Trigger, latest_revisions, start
+from tallyhouse.streaming.deliveries import Delivery, Trigger, start
 
 BASELINE_MONTHS = 6
 MIN_BASELINE_MONTHS = 3
@@ -28,7 +29,7 @@ def track_profit_loss(
 
     def apply(delivery: Delivery) -> None:
         change = warehouse.snapshot()
-        lines = views.income_lines(Star(change.table).using(facts=delivery.rows), *views.QUARTER)
+        lines = views.income_lines(Star.of(change).using(facts=delivery.rows), *views.QUARTER)
         if change.has("live_profit_loss"):
             lines = (
                 lines.unionByName(change.table("live_profit_loss").select(lines.columns))
@@ -53,14 +54,14 @@ def watch_spikes(facts: DataFrame, warehouse: Warehouse, trigger: Trigger = None
 
     def apply(delivery: Delivery) -> None:
         change = warehouse.snapshot()
-        expenses = change.table("dim_account").where(F.col("account_type") == "expense")
+        expenses = Star.of(change).accounts.where(F.col("account_type") == "expense")
         with Scratch(warehouse.spark, "delivery") as scratch:
             # Stored first, because a join may skip rows that the stream's state has to see.
             years = scratch.keep(delivery.rows.select(*ACCOUNT_YEAR, _spikes().alias("spikes")))
             delivery.log(change, "spike_alerts", years.join(expenses, "account_key", "left_semi"))
         delivery.commit(change)
 
-    others = warehouse.table("dim_account").where("lower(account_type) <> 'expense'")
+    others = Star.of(warehouse.snapshot()).accounts.where("lower(account_type) <> 'expense'")
     if is_small(others := others.select("account_key")):
         facts = facts.join(F.broadcast(others), "account_key", "left_anti")
     return start("spike_alerts", _account_years(facts), warehouse, apply, trigger)

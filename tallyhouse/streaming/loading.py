@@ -9,15 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.frames import spread, union_all
 from tallyhouse.functions.periods import utc_now
+from tallyhouse.jobs.account_writer import log_accounts
 from tallyhouse.jobs.keys import stage_accounts
 from tallyhouse.jobs.loading import FEED_SOURCE, write_documents
 from tallyhouse.jobs.run_log import Run, create_missing_tables
-from tallyhouse.jobs.star_writer import write_accounts
 from tallyhouse.operators import cleaning, dimensions
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.session import run_together
 from tallyhouse.sources import exports
 from tallyhouse.sources.documents import unread_files
+from tallyhouse.sources.revisions import current_table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.deliveries import Delivery, Trigger, first_copies, start
@@ -50,7 +51,7 @@ def load_exports(
     def apply(delivery: Delivery) -> None:
         with Run(warehouse, "exports") as run:
             by_source = {source: documents_of(source, delivery) for source in feeds}
-            write_documents(run, by_source, rules)
+            write_documents(run, by_source, rules, log_accounts)
             delivery.acknowledge(run.change)
 
     labelled = [feeds[name].withColumn("source_system", F.lit(name)) for name in sorted(feeds)]
@@ -93,7 +94,7 @@ def upsert_accounts(
     """Keep the account dimension at the description in each account's highest batch.
 
     The dimension remembers the winning record, so a late one never undoes a newer description and
-    the stream needs no state of its own. A delivery rewrites only the ranges of keys it changes.
+    the stream needs no state of its own. A delivery appends only the accounts that it changes.
     """
     winner = tuple(WINNER_COLUMNS.values())
     precedence = dimensions.first_of_latest_batch(*winner)
@@ -101,7 +102,7 @@ def upsert_accounts(
     def apply(delivery: Delivery) -> None:
         change = warehouse.snapshot()
         create_missing_tables(change)
-        stored = change.table("dim_account")
+        stored = current_table(change, "dim_account")
         stored = stored.withColumns(
             {name: F.lit(None).cast("bigint") for name in winner if name not in stored.columns}
         )
@@ -116,7 +117,7 @@ def upsert_accounts(
             .drop("held")
         )
         with Scratch(warehouse.spark, "delivery") as scratch:
-            write_accounts(change, stage_accounts(change, newer, scratch), utc_now(), winner)
+            log_accounts(change, stage_accounts(change, newer, scratch), utc_now(), winner)
         delivery.commit(change)
 
     return start("upsert_accounts", raw_records, warehouse, apply, trigger)

@@ -9,12 +9,12 @@ from tallyhouse.functions.periods import hour_start, seconds_between
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.runs import COMPLETED, FAILED, STARTED
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.revisions import latest_revisions
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.deliveries import (
     Delivery,
     Trigger,
     first_copies,
-    latest_revisions,
     log_changes,
     start,
 )

@@ -6,18 +6,21 @@ import shutil
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schemas
 from tallyhouse.jobs import audit, lifecycle
+from tallyhouse.jobs.loading import load_records
 from tallyhouse.operators import quality
 from tallyhouse.session import using_settings
 from tallyhouse.sources.documents import stream_export_folder
+from tallyhouse.sources.revisions import ACCOUNT_LOG
 from tallyhouse.sources.warehouse import Snapshot, WarehouseError
 from tallyhouse.streaming import figures, loading, monitors
 from tallyhouse.streaming.deliveries import first_copies, read_feed, start_afresh
-from tests.samples import REPORT, STATEMENT
+from tests.samples import REPORT, STATEMENT, data_row, report, section
 from tests.support import (
     NOON,
     account,
@@ -25,6 +28,7 @@ from tests.support import (
     event,
     export_folder,
     fact,
+    raw,
     record,
     values,
     write_parquet,
@@ -150,6 +154,42 @@ def test_one_record_rewrites_only_the_range_of_its_account(warehouse, feed, tmp_
     assert names == [("RENT",), ("tax",), ("Fees",)]
 
 
+def test_ten_scattered_accounts_write_ten_rows_in_either_stream(spark, warehouse, feed, tmp_path):
+    attach_star(warehouse, tmp_path / "star", [account(n << 14, f"a{n}") for n in range(640)])
+    changed = range(0, 640, 64)
+
+    def account_rows_on_disk():
+        files = Path(warehouse.root.path).glob("*account*/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    def names():
+        return dict(values(lifecycle.star_of(warehouse).accounts, "account_key", "account_name"))
+
+    def renamed(*numbers):
+        return {n << 14: f"A{n}" if n in numbers else f"a{n}" for n in range(640)}
+
+    rows = section("Expenses", [data_row(f"A{n}", "1") for n in changed])
+    folder = export_folder(tmp_path / "reports", report(rows))
+    feeds = {"quickbooks": stream_export_folder(spark, folder)}
+    loading.load_exports(feeds, warehouse).awaitTermination()
+    assert (account_rows_on_disk(), names()) == (10, renamed(*changed))
+
+    deliver = feed(loading.upsert_accounts, schemas.RAW_RECORDS)
+    # This stream brings further columns, for which the log is written again once.
+    deliver(record(0, "A0"))
+    assert account_rows_on_disk() == 21
+    deliver(*[record(n, f"a{n}", batch_id=2) for n in changed[1:]], record(1, "New"))
+    assert account_rows_on_disk() == 31
+    deliver(record(2, "A64"), record(3, "NEW", batch_id=2))
+    expected = renamed(0) | {max(names()): "NEW"}
+    assert (account_rows_on_disk(), names()) == (32, expected)
+
+    load_records(warehouse, raw(spark, record(4, "A1")))
+    assert not warehouse.snapshot().has(ACCOUNT_LOG)
+    assert names() == expected | {1 << 14: "A1"}
+    assert warehouse.table("dim_account").count() == 641
+
+
 def test_one_fact_appends_one_year_of_alerts(warehouse, feed, tmp_path):
     attach_star(warehouse, tmp_path / "star", [account(key, f"A{key}") for key in range(9)])
     deliver = feed(figures.watch_spikes, schemas.FACTS)
