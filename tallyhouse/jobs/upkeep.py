@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.functions.periods import moment_literal, month_label, utc_now
+from tallyhouse.jobs.account_writer import fold_account_log, write_accounts
 from tallyhouse.jobs.keys import highest_keys, stage_accounts
-from tallyhouse.jobs.star_writer import write_accounts
 from tallyhouse.operators import cleaning, dimensions, facts, overlap
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.operators.star import Star
@@ -88,11 +88,10 @@ def resolve_source_overlap(
     type and source.
     """
     change = warehouse.snapshot()
-    star = Star(change.table)
+    star = Star.of(change)
     with Scratch(warehouse.spark, "overlap") as scratch:
-        judged = overlap.judge_facts(star, source_order, scratch)
-        kept = judged.where("is_kept").select(star.facts.columns)
-        change.replace("fact_financials", kept)
+        judged = scratch.keep(overlap.judge_parts(star, source_order))
+        change.replace("fact_financials", overlap.kept_facts(star.facts, judged))
         totals = materialize(overlap.overlap_totals(judged), "overlap-totals")
     change.drop("monthly_metrics")
     change.commit()
@@ -107,7 +106,7 @@ def refresh_monthly_metrics(warehouse: Warehouse, until: datetime | None = None)
     table, and the next refresh builds it anew.
     """
     change = warehouse.snapshot()
-    star, loaded_at = Star(change.table), F.col("created_at")
+    star, loaded_at = Star.of(change), F.col("created_at")
     covered = change.marks.get(METRICS_COVER) if change.has("monthly_metrics") else None
     if covered:
         star = star.where(loaded_at > moment_literal(datetime.fromisoformat(covered)))
@@ -141,7 +140,7 @@ def export_monthly_statements(warehouse: Warehouse, months: list[str] | None = N
     Each month is one folder of the table ``monthly_statements``; writing it again replaces it.
     """
     change = warehouse.snapshot()
-    statements = monthly_statements(Star(change.table))
+    statements = monthly_statements(Star.of(change))
     if months is not None:
         statements = statements.where(F.col("year_month").isin(months))
     change.replace_partitions("monthly_statements", statements.hint("rebalance", "year_month"))
@@ -152,5 +151,7 @@ def export_monthly_statements(warehouse: Warehouse, months: list[str] | None = N
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table that many small loads have left in many small files."""
     change = warehouse.snapshot()
+    if table == "dim_account":
+        fold_account_log(change)
     change.replace(table, by_partition(table, change.table(table)))
     change.commit()

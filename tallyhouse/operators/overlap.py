@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
@@ -10,39 +10,47 @@ from tallyhouse.functions.text import strip
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import Star
 from tallyhouse.sources import column_reports, period_statements
-from tallyhouse.sources.scratch import Scratch
 
 SOURCE_ORDER = (column_reports.SOURCE_SYSTEM, period_statements.SOURCE_SYSTEM)
-ENTRY = ["account_type", "match_name", "period_start_key", "period_end_key"]
+PERIOD = ["period_start_key", "period_end_key"]
 
 
-def judge_facts(star: Star, source_order: Sequence[str], scratch: Scratch) -> DataFrame:
-    """The facts that have an account, with its type and source and whether the fact ``is_kept``.
+def with_trust(parts: DataFrame, accounts: DataFrame, source_order: Sequence[str]) -> DataFrame:
+    """The rows that have an account, with its type and source and whether that ``is_trusted``.
 
     An entry is a period, an account type and a name in any case and padding. Of its sources, the
-    first in ``source_order`` keeps all its facts; sources that aren't listed follow by name. Only
-    the entries with several sources are stored and joined back.
+    first in ``source_order`` is trusted; those that aren't listed follow by name. ``parts`` has to
+    be totalled to a few rows per account and period, which leaves no account and no entry large.
     """
-    name = F.lower(strip("account_name")).alias("match_name")
-    accounts = star.accounts.select("account_key", "account_type", "source_system", name)
-    facts = star.looking_up(star.facts, accounts, "account_key")
-
+    alike = Window.partitionBy("account_type", F.lower(strip("account_name")))
+    name_key = F.min("account_key").over(alike).alias("name_key")
+    named = accounts.select("account_key", "account_type", "source_system", name_key)
     source = F.col("source_system")
     order = F.array_append(F.lit(list(source_order)).cast("array<string>"), source)
-    entries = facts.groupBy(ENTRY).agg(
-        F.min_by(source, F.struct(F.array_position(order, source), source)).alias("trusted"),
-        (F.min(source) < F.max(source)).alias("is_contested"),
-    )
-    contested = scratch.keep(entries.where("is_contested"))
-    judged = lookup(facts, contested, ENTRY, "left", spread_by=["fact_key"])
-    return judged.withColumn("is_kept", source == F.coalesce("trusted", source))
+    entry = Window.partitionBy("name_key", *PERIOD).orderBy(F.array_position(order, source), source)
+    judged = parts.join(named, "account_key").withColumn("is_trusted", F.rank().over(entry) == 1)
+    return judged.drop("name_key")
+
+
+def judge_parts(star: Star, source_order: Sequence[str]) -> DataFrame:
+    """The number and the sum of the facts of each account and period, ``with_trust``."""
+    sums = F.count("*").alias("fact_count"), money.total().alias("amount")
+    parts = star.facts.groupBy("account_key", *PERIOD, "year_quarter").agg(*sums)
+    return with_trust(parts, star.accounts, source_order)
+
+
+def kept_facts(facts: DataFrame, judged: DataFrame) -> DataFrame:
+    """The facts of the trusted ones among stored ``judge_parts``."""
+    trusted, keys = judged.where("is_trusted"), ["account_key", *PERIOD]
+    kept = lookup(facts, trusted, keys, "left_semi", spread_by=["fact_key"], frequency="fact_count")
+    return kept.select(facts.columns)
 
 
 def overlap_totals(judged: DataFrame) -> DataFrame:
     """The number and the sum of the kept and the dropped facts per quarter, type and source."""
-    fates = {"kept": F.col("is_kept"), "dropped": ~F.col("is_kept")}
     measures = []
-    for fate, applies in fates.items():
+    for fate, applies in {"kept": F.col("is_trusted"), "dropped": ~F.col("is_trusted")}.items():
+        count = money.or_zero(F.sum(F.when(applies, F.col("fact_count"))))
         amount = money.or_zero(money.total(F.when(applies, F.col("amount"))))
-        measures += [F.count_if(applies).alias(f"{fate}_count"), amount.alias(f"{fate}_amount")]
+        measures += [count.alias(f"{fate}_count"), amount.alias(f"{fate}_amount")]
     return judged.groupBy("year_quarter", "account_type", "source_system").agg(*measures)
