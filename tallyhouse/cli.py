@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.jobs import audit, deltas, lifecycle, loading
+from tallyhouse.jobs import audit, closing, deltas, lifecycle, loading
 from tallyhouse.operators.categories import DEFAULT_RULES, CategoryRules
 from tallyhouse.operators.runs import run_states
 from tallyhouse.plans.index import all_plans
@@ -99,8 +99,14 @@ def ask(spark: SparkSession, options: Options) -> DataFrame:
     """answer a common finance question"""
     star = lifecycle.star_of(Warehouse(spark, options.warehouse))
     asked = literal_table(spark, schemas.QUESTIONS, [(1, options.question, options.as_of)])
-    answer = questions.answer_all(star, asked).drop("question_id", "question")
-    return answer.orderBy("measure", "period", "position")
+    answer = questions.answer_all(star, asked).drop("question_id")
+    return answer.orderBy("measure", "position", "period")
+
+
+def close(spark: SparkSession, options: Options) -> DataFrame:
+    """write the closed ledger in dollars, and show how each correction moves quarterly profit"""
+    warehouse, rates = Warehouse(spark, options.warehouse), spark.read.parquet(options.rates)
+    return closing.close_books(warehouse, schemas.require(rates, schemas.EXCHANGE_RATES))
 
 
 def plan(spark: SparkSession, options: Options) -> DataFrame:
@@ -143,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(ask, "warehouse", "question").add_argument(
         "--as-of", type=date.fromisoformat, default=date.today()
     )
+    add(close, "warehouse", "rates")
     named_plan = add(plan)
     named_plan.add_argument("name", choices=all_plans(), metavar="name", help="%(choices)s")
     named_plan.add_argument("data_dir")

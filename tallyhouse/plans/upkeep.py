@@ -1,19 +1,32 @@
 """Plans that set up, query and maintain a warehouse around a data set's star."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import lifecycle, upkeep
+from tallyhouse import schemas
+from tallyhouse.jobs import closing, lifecycle, upkeep
 from tallyhouse.operators.facts import ENTRY
 from tallyhouse.operators.overlap import SOURCE_ORDER
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import inputs
 from tallyhouse.plans import sql_parts as sql
-from tallyhouse.reports import catalog, questions
-from tallyhouse.sources.dataset import read_table
+from tallyhouse.plans.breakdowns import CURRENCY_CODE
+from tallyhouse.reports import catalog
+from tallyhouse.reports.questions import LIST_LENGTH, answer_all
+from tallyhouse.sources.dataset import literal_table, read_table
+
+DRILLDOWN_QUESTIONS = (
+    "What were payroll expenses in 2024?",
+    "Show marketing expenses by quarter",
+    "Top 5 travel expense accounts last year",
+    "Which month had the highest revenue in 2024?",
+    "Which 3 quarters had the lowest profit?",
+    "Which month had the highest technology expenses this year?",
+    "What were spaceship expenses?",
+)
 
 # Ranking in the query lets Spark keep only the leaders. The view's own rank numbers every account.
 TOP_EXPENSES_AGAINST_REVENUE = """
@@ -105,11 +118,55 @@ ORDER BY year_quarter, rank_in_quarter
 
 
 def answer_question(
-    spark: SparkSession, data_dir: str, list_length: int = questions.LIST_LENGTH
+    spark: SparkSession, data_dir: str, list_length: int = LIST_LENGTH
 ) -> DataFrame:
     """Answer every plain-language question of the data set, or say why it can't be answered."""
     asked = read_table(spark, data_dir, "questions")
-    return questions.answer_all(Star.read(spark, data_dir), asked, list_length)
+    answers = answer_all(Star.read(spark, data_dir), asked, list_length)
+    return answers.drop("category", "repairs")
+
+
+def answer_drilldown_questions(
+    spark: SparkSession,
+    data_dir: str,
+    questions: Sequence[str] = DRILLDOWN_QUESTIONS,
+    as_of: date = date(2025, 10, 15),
+) -> DataFrame:
+    """Answer questions, numbered from 1, that may name a category or rank months and quarters."""
+    rows = [(number, question, as_of) for number, question in enumerate(questions, 1)]
+    asked = literal_table(spark, schemas.QUESTIONS, rows)
+    return answer_all(Star.read(spark, data_dir), asked).drop("repairs")
+
+
+ANSWER_DRILLDOWN_QUESTIONS_SQL = f"""
+WITH ledger AS (
+    SELECT account_type AS measure, account_category AS category, account_name AS label, year,
+           year || '-Q' || quarter AS in_quarter, {sql.YEAR_MONTH} AS in_month, amount
+    FROM {sql.LINKED}),
+spent AS (FROM ledger WHERE measure = 'expense'),
+answers(question_id, measure, category, period, label, position, amount) AS (
+    SELECT 1, 'expense', 'Payroll & Compensation', '2024', NULL, NULL, sum(amount)
+    FROM spent WHERE category = 'Payroll & Compensation' AND year = 2024
+    UNION ALL SELECT 2, measure, category, in_quarter, NULL, NULL, sum(amount)
+    FROM spent WHERE category = 'Marketing & Advertising' GROUP BY 2, 3, 4
+    UNION ALL SELECT 3, measure, category, '2024', label,
+        row_number() OVER (ORDER BY sum(amount) DESC, label) AS place, sum(amount)
+    FROM spent WHERE category = 'Travel & Entertainment' AND year = 2024
+    GROUP BY 2, 3, 5 QUALIFY place <= 5
+    UNION ALL SELECT 4, measure, NULL, in_month, NULL,
+        row_number() OVER (ORDER BY sum(amount) DESC, in_month) AS place, sum(amount)
+    FROM ledger WHERE measure = 'revenue' AND year = 2024 GROUP BY 2, 4 QUALIFY place = 1
+    UNION ALL SELECT 5, 'profit', NULL, in_quarter, NULL,
+        row_number() OVER (ORDER BY profit, in_quarter) AS place, profit
+    FROM (SELECT in_quarter, sum(if(measure = 'revenue', amount, -amount)) AS profit FROM ledger
+          WHERE measure IN ('revenue', 'cogs', 'expense') GROUP BY ALL) QUALIFY place <= 3
+    UNION ALL SELECT 6, measure, category, in_month, NULL,
+        row_number() OVER (ORDER BY sum(amount) DESC, in_month) AS place, sum(amount)
+    FROM spent WHERE category = 'Technology & IT' AND year = 2025
+    GROUP BY 2, 3, 4 QUALIFY place = 1)
+SELECT * REPLACE (question_id::BIGINT AS question_id, position::INT AS position) FROM answers
+UNION ALL BY NAME SELECT 7 AS question_id, 'unknown word: spaceship' AS reason
+"""
 
 
 def deduplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,14 +194,12 @@ def resolve_source_overlap(
     return upkeep.resolve_source_overlap(warehouse, source_order)
 
 
+IS_TRUSTED = f"""rank() OVER (
+    PARTITION BY period_start_key, period_end_key, account_type, lower({sql.strip("account_name")})
+    ORDER BY source_system <> 'quickbooks', source_system <> 'rootfi', source_system) = 1"""
+
 RESOLVE_SOURCE_OVERLAP_SQL = f"""
-WITH judged AS (
-    SELECT *, rank() OVER (
-        PARTITION BY period_start_key, period_end_key, account_type,
-                     lower({sql.strip("account_name")})
-        ORDER BY source_system <> 'quickbooks', source_system <> 'rootfi',
-                 source_system) = 1 AS kept
-    FROM {sql.BOOKED})
+WITH judged AS (SELECT *, {IS_TRUSTED} AS kept FROM {sql.BOOKED})
 SELECT year_quarter, account_type, source_system, count(*) FILTER (kept) AS kept_count,
        sum(if(kept, amount, 0)) AS kept_amount, count(*) FILTER (NOT kept) AS dropped_count,
        sum(if(kept, 0, amount)) AS dropped_amount
@@ -152,6 +207,53 @@ FROM judged GROUP BY ALL
 """
 
 
+def close_group_books(
+    spark: SparkSession, data_dir: str, source_order: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """Write one ledger in dollars and what it leaves out; show how each stage moves profit."""
+    warehouse = inputs.star_copy(spark, data_dir, "fact_financials", "dim_account")
+    rates = read_table(spark, data_dir, "exchange_rates")
+    return closing.close_books(warehouse, rates, source_order)
+
+
+CLOSING_STAGES = "\n    UNION ALL ".join(
+    f"SELECT {step} AS step, year_quarter, account_type, amount FROM {stage}"
+    for step, stage in enumerate(closing.STAGES, 1)
+)
+
+CLOSE_GROUP_BOOKS_SQL = f"""
+WITH booked AS (
+    SELECT facts.*, account_type, account_name, source_system, {CURRENCY_CODE} AS code
+    FROM fact_financials facts LEFT JOIN dim_account USING (account_key)),
+matched AS (FROM booked WHERE account_type IS NOT NULL),
+deduplicated AS (
+    FROM matched QUALIFY 1 = row_number() OVER (
+        PARTITION BY account_key, period_start_key, period_end_key, source_record_id
+        ORDER BY created_at DESC, fact_key DESC)),
+single_source AS (FROM deduplicated QUALIFY {IS_TRUSTED}),
+rates AS (SELECT *, {CURRENCY_CODE} AS code FROM exchange_rates WHERE rate > 0),
+convertible AS (
+    FROM (SELECT *, if(code = 'USD', 1, (
+        SELECT first(rate ORDER BY rates.year DESC, rates.month DESC, published_at DESC,
+                     rate_id DESC)
+        FROM rates WHERE rates.code = facts.code
+          AND rates.year * 100 + rates.month <= facts.year * 100 + facts.month)) AS rate
+        FROM single_source facts) WHERE rate IS NOT NULL),
+converted AS (SELECT * REPLACE (round(amount * rate, 2) AS amount) FROM convertible),
+staged AS ({CLOSING_STAGES}),
+lines AS (
+    SELECT year_quarter, step, count(amount) AS fact_count, {sql.sum_of("revenue")} AS revenue,
+           {sql.sum_of("cogs")} AS cogs, {sql.sum_of("expense")} AS expenses,
+           revenue - cogs - expenses AS net_profit
+    FROM (SELECT DISTINCT year_quarter, unnest(range(1, 7)) AS step FROM booked)
+    LEFT JOIN staged USING (year_quarter, step) GROUP BY year_quarter, step)
+SELECT year_quarter, {list(closing.STAGES)}[step] AS stage, * EXCLUDE (year_quarter, step),
+       net_profit - lag(net_profit) OVER (PARTITION BY year_quarter ORDER BY step) AS profit_change
+FROM lines
+ORDER BY year_quarter, step
+"""
+
+
 def refresh_monthly_metrics(
     spark: SparkSession, data_dir: str, built_at: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:

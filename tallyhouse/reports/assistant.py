@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.star import Star
 from tallyhouse.reports import catalog
+from tallyhouse.reports.phrasing import MAX_REPAIRS
 from tallyhouse.sources.scratch import materialize
 
-MAX_REPAIRS = 2
-
 
 class Request(NamedTuple):
     """What a drafter is told. For a repair, it includes the failed SQL and Spark's message."""

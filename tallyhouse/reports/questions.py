@@ -1,255 +1,120 @@
 """Answering a whole table of plain-language finance questions in one job.
 
-A question is *drafted* by looking for known phrases, which say what to add up, over which periods
-and by what. It is *checked* by striking those phrases out: if a word is left, the question is not
-understood. It is then *repaired* up to twice, by respelling that word, and otherwise refused rather
-than answered in part. Questions that ask the same are *run* once, on monthly totals of one scan.
+``phrasing`` drafts, checks and repairs what each question asks for. Questions that ask the same are
+then run once, all in one join against monthly totals from a single scan of the facts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import union_all, with_columns_once
+from tallyhouse.frames import union_all
 from tallyhouse.functions import money, periods
-from tallyhouse.functions.text import plain
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.star import Star
-from tallyhouse.reports.assistant import MAX_REPAIRS
+from tallyhouse.reports.phrasing import ALL_TIME, ANY_CATEGORY, draft
 from tallyhouse.sources.scratch import Scratch, materialize
 
 LIST_LENGTH = 10
-EVERY_LINE = 2**31 - 1
-
-MONTHS = (
-    *("january", "february", "march", "april", "may", "june"),
-    *("july", "august", "september", "october", "november", "december"),
-)
-YEAR = "(?:19|20)[0-9]{2}"
-PART_OF_YEAR = f"q[1-4]|{'|'.join(MONTHS)}"
-
-# The phrases that are understood, in lower case and without punctuation.
-PERIOD = (
-    f"(?:this|last) (?:quarter|month)|{YEAR} q[1-4]"
-    f"|(?:{PART_OF_YEAR})(?: (?:of |in )?{YEAR})?|{YEAR}"
-)
-MEASURES = {
-    "revenue": "revenues?|(?<!cost of )sales|(?<!net )income|performance",
-    "cogs": "cogs|cost of (?:goods(?: sold)?|sales)|performance",
-    "expenses": "expenses?|performance",
-    "profit": "(?:net )?profits?|net income|performance",
-}
-GROUPINGS = {
-    "account": "accounts?",
-    "category": "categor(?:y|ies)",
-    "quarter": "quarterly(?: trends?)?|(?:each|by|per) quarter",
-    "month": "monthly|(?<!quarterly )trends?|over time|(?:each|by|per) month",
-}
-RANKING = "(?:top|largest|biggest|highest|most)(?: ([1-9][0-9]{0,2}))?"
-INCREASE = "increased?|growth|grew|rose"
-YEAR_OVER_YEAR = "year over year"
-FILLERS = (
-    "what|which|how much|was|were|is|are|had|show|give|list|me|our|the|total|in|for|of|by|and"
-    "|compare|compared (?:to|with)|versus|vs"
-)
-
-# A word that is one letter from one of these is repaired. Shorter ones would be guesses.
-SPELLINGS = (
-    *("account", "accounts", "biggest", "categories", "category", "compare", "expense", "expenses"),
-    *("highest", "increase", "largest", "monthly", "performance", "profit", "quarter", "revenue"),
-    *[month for month in MONTHS if len(month) > 5],
-)
-
-# How each account type enters a measure.
-SIGNS = {
-    "revenue": {"revenue": 1},
-    "cogs": {"cogs": 1},
-    "expenses": {"expense": 1},
-    "profit": {"revenue": 1, "cogs": -1, "expense": -1},
-}
-
-# What makes two requests the same: ``months`` from the month ``first``, less those ``back`` before.
-REQUEST = ["measure", "grouping", "first", "months", "back"]
 
+# What makes two requests the same.
+REQUEST = ["measure", "category", "grouping", "period", "baseline", "direction"]
 
-def answer_all(star: Star, questions: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
-    """Every line of the answer to every row of (question_id, question, as_of).
+# How account types enter a measure.
+SIGNS = "if(measure = 'profit', map('revenue', 1, 'cogs', -1, 'expense', -1), map(measure, 1))"
 
-    A question has a line for each period and measure, and within those for each account, category,
-    month or quarter if it asks for them. ``status`` is answered, no_facts, or refused with a
-    ``reason``. The period and measure columns show how the question was read:
 
-    - A month or quarter without a year is in the last year named, or else in that of ``as_of``.
-    - No period means all time, or for an increase the year of ``as_of``.
-    - An increase is over the period before, or over the same one a year before if the question
-      says so. It needs facts in the later period; missing earlier ones count as 0.
-    - A ranking without a number has one line if it is asked in the singular, else ``list_length``.
+def answer_all(star: Star, questions: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
+    """The answers to all rows of (question_id, question, as_of), from the wide ledger's facts.
+
+    ``measure`` is an account type or profit, and "performance" means every type with facts in one
+    of the periods. A word before "expenses" narrows them to the ``category`` that has it in its
+    name. ``period`` reads 2024, 2024-Q1, 2024-03 or all; ``as_of`` supplies what isn't said.
+
+    - Totals, comparisons and increases have a row per measure and period. Without facts, a plain
+      total's ``amount`` is null and any other is 0.
+    - An increase is that of a period, by default this year, over the earlier one named, the same
+      one a year before if the question says so, or else the one just before it.
+    - A trend has a row for each month or quarter with facts.
+    - A ranking has a ``position`` for each leading month, quarter, or ``label`` of an account or a
+      category, among those with facts. Ties go to the earlier period or label. Without a number it
+      has one row if it is asked in the singular, else ``list_length``.
+    - A question that isn't understood has one row, with only a ``reason``.
     """
-    drafts = materialize(_drafts(questions, list_length), "drafts")
     with Scratch(questions.sparkSession, "requests") as scratch:
-        lines = _monthly_lines(star, scratch)
-        first, last = lines.where("grouping = 'total'").agg(F.min("month"), F.max("month")).first()
-        all_time = {"first": first or 0, "months": last - first + 1 if first else 1}
-        drafts = drafts.fillna(all_time)
+        drafts = scratch.keep(draft(questions, list_length))
         understood = drafts.where(F.isnull("reason"))
-        requests = understood.groupBy(REQUEST).agg(F.max("limit").alias("limit"))
-        answers = materialize(_run(scratch.keep(requests), lines, scratch), "answers")
-
-    status = F.when(F.isnotnull("reason"), "refused").when(F.isnull("amount"), "no_facts")
-    return (
-        lookup(drafts, answers, REQUEST, "left", spread_by=["question_id"])
-        .where("position IS NULL OR position <= limit")
-        .select(
-            "question_id",
-            "question",
-            status.otherwise("answered").alias("status"),
-            "reason",
-            "repairs",
-            F.concat("measure", F.expr("if(back > 0, ' increase', '')")).alias("measure"),
-            "period",
-            "position",
-            "label",
-            "amount",
+        by_account = not understood.where("grouping = 'account'").isEmpty()
+        lines = _lines(star.fully_linked(), by_account, scratch)
+        asked = scratch.keep(_with_performance(understood, lines, scratch))
+        requests = scratch.keep(asked.groupBy(REQUEST).agg(F.max("limit").alias("limit")))
+        found = scratch.keep(_run(requests, lines, scratch))
+
+        by_time = F.col("grouping").isin("month", "quarter")
+        answers = (
+            lookup(asked, found, REQUEST, "left", spread_by=["question_id"])
+            .where("grouping = 'total' OR place <= limit")
+            .select(
+                "question_id",
+                "measure",
+                F.nullif("category", F.lit(ANY_CATEGORY)).alias("category"),
+                F.when(by_time, F.col("label")).otherwise(F.col("period")).alias("period"),
+                F.expr("if(grouping IN ('account', 'category'), label, NULL) AS label"),
+                F.nullif("place", F.lit(0)).alias("position"),
+                F.coalesce("amount", "if_none").cast(money.TOTAL).alias("amount"),
+                "reason",
+                "repairs",
+            )
         )
-    )
-
-
-def _phrase(*patterns: str) -> str:
-    return rf"(?<!\S)(?:{'|'.join(patterns)})(?!\S)"
-
-
-def _mentioned(options: dict[str, str]) -> Column:
-    found = [F.when(F.col("text").rlike(_phrase(words)), name) for name, words in options.items()]
-    return F.array_compact(F.array(*found))
-
-
-def _checked(questions: DataFrame) -> DataFrame:
-    """Add the repaired ``text``, its number of ``repairs``, and its first ``unknown`` word."""
-    text = plain(F.coalesce("question", F.lit("")), " ")
-    for words, years_back in (("this year", 0), ("last year", 1)):
-        year = (F.year("as_of") - years_back).cast("string")
-        text = F.regexp_replace(text, _phrase(words), year)
-    phrases = [PERIOD, *MEASURES.values(), *GROUPINGS.values(), RANKING, INCREASE, YEAR_OVER_YEAR]
-    rest = F.regexp_replace("text", _phrase(*phrases, FILLERS), "")
-    unknown = F.regexp_substr(rest, F.lit(r"\S+"))
-    near = F.filter(F.lit(list(SPELLINGS)), lambda word: F.levenshtein(word, "unknown", 1) == 1)
-    respelled = F.regexp_replace("text", F.format_string(_phrase("%s"), "unknown"), F.col("meant"))
-    repaired = {
-        "text": F.coalesce(respelled, "text"),
-        "repairs": F.col("repairs") + F.isnotnull("meant").cast("int"),
-    }
-    rows = with_columns_once(questions, text=text, repairs=F.lit(0))
-    for _ in range(MAX_REPAIRS):
-        rows = with_columns_once(with_columns_once(rows, unknown=unknown), meant=F.get(near, 0))
-        rows = rows.withColumns(repaired).drop("unknown", "meant")
-    return rows.withColumn("unknown", unknown)
-
-
-def _period(words: Column) -> Column:
-    """The label, the ``first`` month and the number of ``months`` of a ``PERIOD``."""
-    named_years = F.regexp_extract_all("text", F.lit(_phrase(YEAR)), 0)
-    year = F.coalesce(F.regexp_substr(words, F.lit(YEAR)), F.try_element_at(named_years, F.lit(-1)))
-    january = F.coalesce(year.cast("int"), F.year("as_of")) * 12
-    month = F.array_position(F.lit(list(MONTHS)), F.substring_index(words, " ", 1)).cast("int")
-    quarter = F.regexp_substr(words, F.lit("(?<=q)[1-4]")).cast("int")
-    is_month = (month > 0) | words.endswith("month")
-    months = F.when(is_month, 1).when(words.contains("q"), 3).otherwise(12)
-    now = F.year("as_of") * 12 + F.month("as_of") - 1
-    first = (
-        F.when(words.startswith("this"), now - now % months)
-        .when(words.startswith("last"), now - now % months - months)
-        .otherwise(january + F.greatest(month - 1, 3 * quarter - 3, F.lit(0)))
-    )
-    label = (
-        F.when(months == 1, periods.month_number_label(first))
-        .when(months == 3, periods.quarter_label(*periods.year_and_quarter(F.floor(first / 3))))
-        .otherwise(words)
-    )
-    return F.struct(label.alias("period"), first.alias("first"), months.alias("months"))
-
-
-def _drafts(questions: DataFrame, list_length: int) -> DataFrame:
-    """A row per question, period and measure, or a single one with the ``reason`` for refusing."""
-    text, measures, groupings = F.col("text"), F.col("measures"), F.col("groupings")
-    is_increase = text.rlike(_phrase(INCREASE, YEAR_OVER_YEAR))
-    named = F.regexp_extract_all("text", F.lit(_phrase(PERIOD)), 0)
-    implied = F.when(is_increase & (F.size(named) == 0), F.array(F.year("as_of").cast("string")))
-    read = with_columns_once(
-        _checked(questions),
-        measures=_mentioned(MEASURES),
-        groupings=_mentioned(GROUPINGS),
-        spans=F.array_distinct(F.transform(F.coalesce(implied, named), _period)),
-    )
-
-    grouping = F.coalesce(F.get(groupings, 0), F.lit("total"))
-    is_list, is_ranking = grouping.isin("account", "category"), text.rlike(_phrase(RANKING))
-    reason = (
-        F.when(F.isnotnull("unknown"), F.concat(F.lit("unknown word: "), "unknown"))
-        .when((F.size(measures) == 0) & ~is_list, "nothing to add up")
-        .when(F.size(groupings) > 1, "more than one grouping")
-        .when(is_ranking & ~is_list, "only accounts and categories are ranked")
-        .when(is_increase & grouping.isin("month", "quarter"), "a trend has no single increase")
-    )
-    limit = F.coalesce(
-        F.when(grouping == "total", 1).when(~is_ranking, EVERY_LINE),
-        F.regexp_extract(text, _phrase(RANKING), 1).try_cast("int"),
-        F.when(text.rlike(_phrase("account|category")), 1).otherwise(list_length),
-    )
-    all_time = F.expr("array(struct('all time' period, int(NULL) first, int(NULL) months))")
-    each_type = F.lit(["revenue", "cogs", "expenses"])
-    back = F.when(text.rlike(_phrase(YEAR_OVER_YEAR)), 12).when(is_increase, F.col("months"))
-
-    def unless_refused(found: Column, default: Column) -> Column:
-        return F.when(F.isnull("reason"), F.when(F.size(found) > 0, found).otherwise(default))
-
-    return (
-        read.withColumns({"reason": reason, "grouping": grouping, "limit": limit})
-        .select("*", F.inline_outer(unless_refused(F.col("spans"), all_time)))
-        .withColumn("measure", F.explode_outer(unless_refused(measures, each_type)))
-        .withColumn("back", back.otherwise(0))
-        .select("question_id", "question", "reason", "repairs", "period", "limit", *REQUEST)
-    )
+        refusals = drafts.where(F.isnotnull("reason")).select("question_id", "reason", "repairs")
+        return materialize(union_all([answers, refusals], fill_missing=True), "answers")
+
+
+def _lines(star: Star, by_account: bool, scratch: Scratch) -> DataFrame:
+    """Monthly totals with their ``label`` in each ``grouping``, and each ``period`` they lie in."""
+    month = ("account_type", "account_category", "year", "quarter", "month")
+    stored = star.totalled([month, (*month, "account_name")][: 1 + by_account], scratch)
+    quarter_label, month_label = periods.quarter_label("year", "quarter"), periods.month_label()
+    labels = [
+        (stored[0], "total", F.lit("")),
+        (stored[0], "month", month_label),
+        (stored[0], "quarter", quarter_label),
+        (stored[0], "category", F.col("account_category")),
+        *[(named, "account", F.col("account_name")) for named in stored[1:]],
+    ]
+    around = F.array(F.lit(ALL_TIME), F.col("year").cast("string"), quarter_label, month_label)
+    measures = "account_type", "account_category", F.explode(around).alias("period"), "amount"
+    return union_all(
+        totals.facts.select(F.lit(name).alias("grouping"), label.alias("label"), *measures)
+        for totals, name, label in labels
+    ).dropna(subset="label")
 
 
-def _monthly_lines(star: Star, scratch: Scratch) -> DataFrame:
-    """(grouping, label, account_type, month, amount) for every grouping, from one scan."""
-    month = ("account_type", "year", "month")
-    grains = [(*month, name) for name in ("year_quarter", "account_category", "account_name")]
-    types, categories, accounts = (totalled.facts for totalled in star.totalled(grains, scratch))
-    labelled = {
-        "total": (types, F.lit("total")),
-        "month": (types, periods.month_label()),
-        "quarter": (types, F.col("year_quarter")),
-        "category": (categories.dropna(subset="account_category"), F.col("account_category")),
-        "account": (accounts, F.col("account_name")),
-    }
-    measures = "account_type", periods.month_number().alias("month"), "amount"
-    return union_all(
-        rows.select(F.lit(name).alias("grouping"), label.alias("label"), *measures)
-        for name, (rows, label) in labelled.items()
-    )
+def _with_performance(drafts: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Put each account type that has facts in one of a question's periods for "performance"."""
+    booked = lines.where("grouping = 'total'").selectExpr("period", "account_type AS measure")
+    general = drafts.where("measure = 'performance'").drop("measure")
+    types = lookup(general, scratch.keep(booked.distinct()), "period", spread_by=["question_id"])
+    spelled_out = general.join(types.select("question_id", "measure").distinct(), "question_id")
+    return drafts.where("measure <> 'performance'").unionByName(spelled_out)
 
 
 def _run(requests: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """The numbered lines of each ``REQUEST``: lists by amount, and trends in order of time."""
-    signs = [
-        F.when(F.col("measure") == measure, F.map_from_arrays(F.lit([*of]), F.lit([*of.values()])))
-        for measure, of in SIGNS.items()
-    ]
-    terms = (
-        requests.select("*", F.explode(F.coalesce(*signs)).alias("account_type", "sign"))
-        .selectExpr("*", "explode(array_distinct(array(0, back))) AS shift")
-        .selectExpr("*", "explode(sequence(first - shift, first - shift + months - 1)) AS month")
+    """The amount of each label of each ``REQUEST``, and its ``place`` in a ranking or else 0."""
+    terms = requests.selectExpr("*", f"explode({SIGNS}) AS (account_type, sign)").selectExpr(
+        "*", "posexplode(array(period, baseline)) AS (is_baseline, covered)"
     )
-    signed = F.expr("if((sign > 0) = (shift = 0), amount, -amount)")
-    totals = (
-        lookup(lines, scratch.keep(terms), ["grouping", "account_type", "month"])
+    covered = lines.withColumnRenamed("period", "covered")
+    signed = F.expr("if((sign > 0) = (is_baseline = 0), amount, -amount)")
+    totals = scratch.keep(
+        lookup(covered, scratch.keep(terms), ["grouping", "account_type", "covered"])
+        .where(F.col("category").isin(ANY_CATEGORY, F.col("account_category")))
         .groupBy(*REQUEST, "limit", "label")
-        .agg(money.total(signed).alias("amount"), F.min("shift").alias("least_shift"))
-        .where("least_shift = 0")
+        .agg(money.total(signed).alias("amount"), F.min("is_baseline").alias("only_earlier"))
+        .where("only_earlier = 0 OR grouping = 'total'")
     )
-    is_list = F.col("grouping").isin("account", "category")
-    longest = requests.agg(F.max(F.when(is_list, F.col("limit")).otherwise(F.col("months"))))
-    order = [F.when(is_list, -F.col("amount")).otherwise(0), F.col("label")]
-    ranked = top_per_group(totals, REQUEST, order, longest.first()[0] or 1, "position")
-    return ranked.where("position <= limit").select(*REQUEST, "position", "label", "amount")
+    longest = requests.where("direction <> 0").agg(F.max("limit")).first()[0] or 1
+    order = [F.expr("if(direction < 0, -amount, amount)"), F.col("label")]
+    ranked = top_per_group(totals.where("direction <> 0"), REQUEST, order, longest, "place")
+    placed = ranked.unionByName(totals.where("direction = 0").withColumn("place", F.lit(0)))
+    return placed.where("place <= limit").select(*REQUEST, "place", "label", "amount")

@@ -5,12 +5,14 @@ import re
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.functions.text import WHITE_SPACE
 from tallyhouse.jobs import lifecycle
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import analyses, breakdowns, extraction, quality, records, reports, upkeep
 from tallyhouse.reports import standard
 from tallyhouse.session import using_settings
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.warehouse import Snapshot
 from tests.support import account, fact, frame, keyed
 
 
@@ -116,7 +118,7 @@ def executed(spark, monkeypatch):
         rows.collect()
         text = rows._jdf.queryExecution().executedPlan().toString()
         skipped_below = None
-        for line in text.splitlines():
+        for line in text.replace(WHITE_SPACE, " ").splitlines():
             depth = re.search(r"[\w*=]", line).start()
             if skipped_below is None or depth < skipped_below:
                 skipped_below = depth if "== Initial Plan ==" in line else None
@@ -154,6 +156,18 @@ def test_facts_are_read_once_and_their_hot_keys_once(spark, data_root, executed,
     assert sorted(only_keys) == [False, True]
 
 
+@pytest.mark.parametrize("plan", [upkeep.resolve_source_overlap, upkeep.close_group_books])
+def test_corrections_read_the_facts_once_to_judge_and_once_to_write(
+    spark, data_root, executed, monkeypatch, plan
+):
+    # Only the exchange rates fit this.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    replace = Snapshot.replace
+    monkeypatch.setattr(Snapshot, "replace", lambda *given: executed(given[2]) and replace(*given))
+    scans = fact_scans(executed(plan(spark, str(data_root / "sf0.01"))))
+    assert ["updated_at" in scan for scan in scans] == [False, True]
+
+
 @pytest.mark.parametrize("plan", [reports.trend_report, reports.monthly_report])
 def test_monthly_reports_shuffle_the_facts_once(spark, data_root, executed, plan):
     operators = executed(plan(spark, str(data_root / "sf0.01")))

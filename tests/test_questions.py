@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.plans import upkeep
+from tallyhouse.reports.phrasing import draft
 from tallyhouse.reports.questions import answer_all
 from tests.support import account, fact, frame, star, values
 
@@ -14,8 +15,8 @@ AS_OF = date(2024, 7, 1)
 
 ACCOUNTS = [
     account(1, "Sales", "revenue", "Revenue"),
-    account(2, "Rent", category="Premises"),
-    account(3, "Wages", category="People"),
+    account(2, "Rent", category="Facilities & Operations"),
+    account(3, "Wages", category="Payroll & Compensation"),
     account(4, "Fees"),
     account(5, "Steel", "cogs", "Materials"),
     account(6, "Suspense", "other"),
@@ -25,97 +26,141 @@ FACTS = [
     *[fact(1, month, amount) for month, amount in (("2024-01", 100), ("2024-05", 50))],
     *[fact(2, month, amount) for month, amount in (("2023-01", 35), ("2024-02", 40))],
     *[fact(key, "2024-06", amount) for key, amount in {3: 20, 4: 20, 5: 3, 6: 999, 99: 1}.items()],
+    fact(1, "2024-01", 5000, source_key=77),
 ]
 
-# Each answer as lines of measure, period, label and amount.
+# Each answer as lines of measure, category, period, label, position and amount, without nulls.
 ANSWERS = {
-    "What was the total profit in Q1?": ["profit 2024-Q1 total 60"],
-    "What was the total profit in 2024?": ["profit 2024 total 67"],
-    "  GIVE me our  total net profit": ["profit all time total 112"],
-    "What were expenses last quarter?": ["expenses 2024-Q2 total 40"],
-    "What was cost of goods sold in June 2024?": ["cogs 2024-06 total 3"],
-    "Show me revenue trends for 2024": ["revenue 2024 2024-01 100", "revenue 2024 2024-05 50"],
-    "Profit in each quarter last year": ["profit 2023 2023-Q1 35", "profit 2023 2023-Q4 10"],
-    "Compare revenue in 2023 and 2024": ["revenue 2023 total 80", "revenue 2024 total 150"],
-    "Compare profit in Q4 2023 and Q1 2024": ["profit 2023-Q4 total 10", "profit 2024-Q1 total 60"],
-    "Compare sales in Q1 and Q4 last year": [
-        "revenue 2023-Q1 total 70",
-        "revenue 2023-Q4 total 10",
-    ],
-    "Compare Q1 and Q2 performance": [
-        *["cogs 2024-Q1 no_facts", "cogs 2024-Q2 total 3"],
-        *["expenses 2024-Q1 total 40", "expenses 2024-Q2 total 40"],
-        *["profit 2024-Q1 total 60", "profit 2024-Q2 total 7"],
-        *["revenue 2024-Q1 total 100", "revenue 2024-Q2 total 50"],
+    "What was the total profit in Q1?": ["profit 2024-Q1 60"],
+    "What was the total profit in 2024?": ["profit 2024 67"],
+    "  GIVE me our  total net profit": ["profit all 112"],
+    "What were expenses last quarter?": ["expense 2024-Q2 40"],
+    "What was cost of goods sold in June, 2024?": ["cogs 2024-06 3"],
+    "In 2024-05, what was revenue?": ["revenue 2024-05 50"],
+    "What was revenue in the last quarter of 2023?": ["revenue 2023-Q4 10"],
+    "Revenue in the first quarter of last year": ["revenue 2023-Q1 70"],
+    "What was revenue in 2019?": ["revenue 2019"],
+    "Net income, cost of sales and income": ["cogs all 3", "profit all 112", "revenue all 230"],
+    "Show me revenue trends for 2024": ["revenue 2024-01 100", "revenue 2024-05 50"],
+    "Show the monthly trend of COGS in 2023": [],
+    "Profit in each quarter last year": ["profit 2023-Q1 35", "profit 2023-Q4 10"],
+    "Compare COGS for 2023, 2025 and 2024": ["cogs 2023 0", "cogs 2024 3", "cogs 2025 0"],
+    "Compare COGS for last year and 2023": ["cogs 2023 0"],
+    "What was profit in Q4 2023 compared to Q1?": ["profit 2023-Q4 10", "profit 2024-Q1 60"],
+    "Compare sales in Q1 and Q4 last year": ["revenue 2023-Q1 70", "revenue 2023-Q4 10"],
+    "Compare 2024-Q1 and Q4 2023 revenue": ["revenue 2023-Q4 10", "revenue 2024-Q1 100"],
+    "Compare May and June performance": [
+        *["cogs 2024-05 0", "cogs 2024-06 3", "expense 2024-05 0", "expense 2024-06 40"],
+        *["other 2024-05 0", "other 2024-06 999", "revenue 2024-05 50", "revenue 2024-06 0"],
     ],
+    "Compare April and May performance": ["revenue 2024-04 0", "revenue 2024-05 50"],
     "Which expense category had the highest increase this year?": [
-        "expenses increase 2024 People 20"
+        "expense 2024 Payroll & Compensation 1 20"
     ],
-    "What is year-over-year revenue growth?": ["revenue increase 2024 total 70"],
-    "What was the increase in revenue in 2024-Q1?": ["revenue increase 2024-Q1 total 90"],
-    "Year-over-year increase in revenue in Q1": ["revenue increase 2024-Q1 total 30"],
-    "What was the increase in expenses this month?": ["expenses increase 2024-07 no_facts"],
-    "What was the largest expense account in Q2?": ["expenses 2024-Q2 Fees 20"],
-    "List our top expense accounts": ["expenses all time Rent 75", "expenses all time Fees 20"],
-    "Top 3 expense accounts in 2024": [
-        "expenses 2024 Rent 40",
-        "expenses 2024 Fees 20",
-        "expenses 2024 Wages 20",
+    "What is year-over-year revenue growth?": ["revenue 2024 70"],
+    "What was the increase in revenue in 2024-Q1?": ["revenue 2024-Q1 90"],
+    "Year-over-year increase in revenue in Q1": ["revenue 2024-Q1 30"],
+    "What was the increase in revenue in 2024 compared to 2022?": ["revenue 2024 150"],
+    "Increase in revenue Q1 2024 vs Q1 2023": ["revenue 2024-Q1 30"],
+    "Revenue growth from November 2023 to May 2024": ["revenue 2024-05 40"],
+    "Increase in profit between 2023 and 2024": ["profit 2024 22"],
+    "What was the increase in expenses this month?": ["expense 2024-07 -40"],
+    "What was the largest expense account in Q2?": ["expense 2024-Q2 Fees 1 20"],
+    "List our top expense accounts": ["expense all Rent 1 75", "expense all Fees 2 20"],
+    "Top 2000 expense accounts in 2024": [
+        "expense 2024 Rent 1 40",
+        "expense 2024 Fees 2 20",
+        "expense 2024 Wages 3 20",
     ],
+    "Top 99999999999 revenue accounts": ["revenue all Sales 1 230"],
     "Which account had the biggest increase?": [
-        "cogs increase 2024 Steel 3",
-        "expenses increase 2024 Fees 20",
-        "revenue increase 2024 Sales 70",
+        "cogs 2024 Steel 1 3",
+        "expense 2024 Fees 1 20",
+        "revenue 2024 Sales 1 70",
+    ],
+    "What were PAYROLL expenses in 2024?": ["expense Payroll & Compensation 2024 20"],
+    "Research and development expenses": ["expense Research & Development all"],
+    "Show operations expenses by quarter": [
+        "expense Facilities & Operations 2023-Q1 35",
+        "expense Facilities & Operations 2024-Q1 40",
+    ],
+    "Top 5 payroll expense accounts": ["expense Payroll & Compensation all Wages 1 20"],
+    "Which month had the highest revenue in 2024?": ["revenue 2024-01 1 100"],
+    "Which month had the highest expenses?": ["expense 2024-02 1 40"],
+    "Which 3 quarters had the lowest profit?": [
+        "profit 2024-Q2 1 7",
+        "profit 2023-Q4 2 10",
+        "profit 2023-Q1 3 35",
     ],
-    "What was revnue in Febuary 2023?": ["revenue 2023-02 total 70"],
+    "What was revnue in Febuary 2023?": ["revenue 2023-02 70"],
 }
 
 REFUSALS = {
     None: "nothing to add up",
     "Will it rain?": "unknown word: will",
     "Delete all revenue in 2024": "unknown word: delete",
-    "What were marketing expenses in January 2024?": "unknown word: marketing",
+    "What were spaceship expenses?": "unknown word: spaceship",
+    "What was marketing revenue?": "unknown word: marketing",
+    "What were travel and office expenses?": "no single category goes by that name",
+    "What were sales expenses in 2024?": "unclear what to add up",
+    "Revenue in 2023 and expenses in 2024": "unclear what to add up",
+    "Revenue last quarter in 2023": "unclear which periods are meant",
+    "Revenue 2022-2024": "unclear which periods are meant",
+    "Revenue from 2022": "unclear how its parts combine",
+    "Revenue from 2022 to 2024": "a range of periods is only understood for an increase",
+    "Increase in revenue in 2022 vs 2024": "an increase has one period and one before it",
+    "Increase in revenue in 2022 and 2024": "an increase has one period and one before it",
     "What was revenue in Q5 2024?": "unknown word: q5",
     "What was gross profit?": "unknown word: gross",
     "Monthly expenses by category": "more than one grouping",
-    "What was the highest profit?": "only accounts and categories are ranked",
+    "What was the highest profit?": "only accounts, categories, months and quarters are ranked",
+    "Revenue for 3 months": "unclear whether the highest or the lowest are meant",
+    "The largest 2024 expense account": "unclear how many are meant",
+    "Which month had the highest revenue growth?": "months and quarters have no single increase",
+    "Quarterly revenue in May": "a month has no quarters",
     "Compar revnue in Febuary": "unknown word: febuary",
+    "Revenue and " * 5000: "unclear what to add up",
 }
 
 
 @pytest.fixture(scope="module")
 def answers(spark):
-    rows = [(number, text, AS_OF) for number, text in enumerate([*ANSWERS, *REFUSALS])]
+    texts = [*ANSWERS, *REFUSALS]
+    rows = [(number, text, AS_OF) for number, text in enumerate(texts)]
     found = answer_all(star(spark, ACCOUNTS, FACTS), frame(spark, schemas.QUESTIONS, rows), 2)
     by_question = defaultdict(list)
-    for row in found.orderBy("measure", "period", "position").collect():
-        by_question[row.question].append(row)
+    for row in found.orderBy("measure", "position", "period").collect():
+        by_question[texts[row.question_id]].append(row)
     return by_question
 
 
 @pytest.mark.parametrize("question", ANSWERS)
 def test_a_question_is_answered(answers, question):
     def line(row):
-        figure = f"{row.label} {row.amount:.0f}" if row.status == "answered" else row.status
-        return f"{row.measure} {row.period} {figure}"
+        return " ".join(str(value) for value in row[1:-1] if value is not None).removesuffix(".00")
 
     assert list(map(line, answers[question])) == ANSWERS[question]
-    assert {row.repairs for row in answers[question]} == {2 if "revnue" in question else 0}
+    assert {row.repairs for row in answers[question]} <= {2 if "revnue" in question else 0}
 
 
-@pytest.mark.parametrize("question", REFUSALS)
-def test_a_question_is_refused_rather_than_answered_in_part(answers, question):
-    found = [(row.status, row.reason, row.amount) for row in answers[question]]
-    assert found == [("refused", REFUSALS[question], None)]
+@pytest.mark.parametrize("question", REFUSALS, ids=lambda question: str(question)[:50])
+def test_a_question_is_refused_rather_than_answered_as_another(answers, question):
+    assert [row[1:-1] for row in answers[question]] == [(*[None] * 6, REFUSALS[question])]
 
 
-def test_every_question_of_a_data_set_gets_an_answer_or_a_reason(spark, data_root, large_tables):
-    data_dir = str(data_root / "sf0.001")
-    refused = dict(values(upkeep.answer_question(spark, data_dir), "question_id", "reason"))
-    assert len(refused) == spark.read.parquet(f"{data_dir}/questions.parquet").count()
-    assert 0.8 < sum(reason is None for reason in refused.values()) / len(refused) < 1
+def test_only_the_unanswerable_questions_of_a_data_set_are_refused(spark, data_root, large_tables):
+    data_dir = str(data_root / "sf0.01")
+    answered = upkeep.answer_question(spark, data_dir)
+    keys = values(answered, "question_id", "measure", "period", "label")
+    assert len(set(keys)) == len(keys)
+    asked = spark.read.parquet(f"{data_root}/sf0.1/questions.parquet")
+    reasons = dict(values(draft(asked, 10), "question_id", "reason"))
+    assert len(reasons) == asked.count()
+    assert 0.85 < sum(reason is None for reason in reasons.values()) / len(reasons) < 1
+    kinds = {reason.partition(":")[0] for reason in reasons.values() if reason}
+    assert kinds == {"unknown word", "nothing to add up"}
 
 
 def test_an_empty_star_has_no_facts_for_any_question(spark):
     asked = frame(spark, schemas.QUESTIONS, [(1, "Revenue?", AS_OF)])
-    assert values(answer_all(star(spark, []), asked), "status") == [("no_facts",)]
+    assert values(answer_all(star(spark, []), asked), "period", "amount") == [("all", None)]
