@@ -11,7 +11,9 @@ from tallyhouse.operators.dimensions import DESCRIPTION
 from tallyhouse.plans import inputs
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.plans.extraction import DOCUMENT_PARTS
-from tallyhouse.reports import catalog
+from tallyhouse.plans.upkeep import RECREATE_VIEWS_SQL
+from tallyhouse.reports import catalog, readers
+from tallyhouse.session import separate_session
 from tallyhouse.sources import column_reports, period_statements
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.scratch import materialize
@@ -168,29 +170,14 @@ FROM loaded GROUP BY 1, 2, 3 ORDER BY 1, 2
 """
 
 
-def views_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a warehouse and its views once, and read the views before and after each load."""
-    warehouse, rules = inputs.empty_warehouse(spark), inputs.rules(spark, data_dir)
-
-    def read_views(stage: str) -> DataFrame:
-        totals = catalog.control_totals(spark).select(F.lit(stage).alias("stage"), "*")
-        return materialize(totals, "view-totals")
-
-    lifecycle.initialize(warehouse)
-    stages = [read_views("created")]
-    with inputs.export_folders(spark, data_dir) as folders:
-        for source, folder in folders.items():
-            loading.load_exports(warehouse, source, folder, rules)
-            stages.append(read_views(source))
-    return union_all(stages)
+def _read_views(spark: SparkSession, stage: str) -> DataFrame:
+    totals = catalog.control_totals(spark).select(F.lit(stage).alias("stage"), "*")
+    return materialize(totals, "view-totals")
 
 
-VIEWS_FOLLOW_LOADS_SQL = f"""
-WITH RECURSIVE {LOADED_EXPORTS},
-seen AS (
-    SELECT unnest(list_distinct([loaded.source_system, 'rootfi'])) AS stage, described.*, amount,
-           year(period_start) AS year, month(period_start) AS month, year_quarter
-    FROM loaded JOIN described USING (account_id)),
+def _view_totals_sql(*stages: str) -> str:
+    """The rest of a statement, given the facts that are ``seen`` at each stage with accounts."""
+    return f"""
 yearly AS (
     SELECT stage, account_category, account_type, year, sum(amount) AS amount
     FROM seen GROUP BY ALL),
@@ -212,12 +199,70 @@ lines(stage, view_name, amount) AS (
     GROUP BY stage, account_name, account_type, account_category, year_quarter
     UNION ALL SELECT stage, 'v_ai_financial_data', amount FROM seen
     UNION ALL SELECT stage, unnest({list(catalog.VIEWS)}), NULL
-    FROM (VALUES ('created'), ('quickbooks'), ('rootfi')) stages(stage))
+    FROM unnest({list(stages)}) stages(stage))
 SELECT stage, view_name, count(amount) AS row_count, coalesce(sum(amount), 0) AS control_total
 FROM lines GROUP BY ALL
 """
 
 
+def views_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a warehouse and its views once, and read the views before and after each load."""
+    warehouse, rules = inputs.empty_warehouse(spark), inputs.rules(spark, data_dir)
+    lifecycle.initialize(warehouse)
+    stages = [_read_views(spark, "created")]
+    with inputs.export_folders(spark, data_dir) as folders:
+        for source, folder in folders.items():
+            loading.load_exports(warehouse, source, folder, rules)
+            stages.append(_read_views(spark, source))
+    return union_all(stages)
+
+
+VIEWS_FOLLOW_LOADS_SQL = f"""
+WITH RECURSIVE {LOADED_EXPORTS},
+seen AS (
+    SELECT unnest(list_distinct([loaded.source_system, 'rootfi'])) AS stage, described.*, amount,
+           year(period_start) AS year, month(period_start) AS month, year_quarter
+    FROM loaded JOIN described USING (account_id)),
+{_view_totals_sql("created", "quickbooks", "rootfi")}"""
+
+
+def share_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach a second session once, and read the views in it while this one refreshes and loads."""
+    warehouse, rules = inputs.star_copy(spark, data_dir), inputs.rules(spark, data_dir)
+    lifecycle.initialize(warehouse)
+    dashboard = readers.attach(separate_session(spark), warehouse.root.path)
+    stored = _read_views(dashboard, "stored")
+    with inputs.export_folders(spark, data_dir) as folders:
+        lifecycle.full_refresh(warehouse, folders, rules, confirmed=True)
+    refreshed = _read_views(dashboard, "refreshed")
+    loading.load_records(warehouse, read_table(spark, data_dir, "raw_records"), rules=rules)
+    return union_all([stored, refreshed, _read_views(dashboard, "loaded")])
+
+
+SHARE_WAREHOUSE_SQL = f"""
+SELECT 'stored' AS stage, * FROM ({RECREATE_VIEWS_SQL})
+UNION ALL FROM (
+WITH RECURSIVE {LOADED_EXPORTS},
+added AS (FROM {sql.normalized()}),
+redescribed AS (
+    SELECT account_id, account_name, account_type, account_category
+    FROM added QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY record_id) = 1),
+accounts AS (
+    SELECT 'refreshed' AS stage, * FROM described
+    UNION ALL BY NAME SELECT 'loaded' AS stage, * FROM redescribed
+    UNION ALL BY NAME
+    SELECT 'loaded' AS stage, * FROM described ANTI JOIN redescribed USING (account_id)),
+facts AS (
+    SELECT unnest(['refreshed', 'loaded']) AS stage, account_id, period_start, amount FROM loaded
+    UNION ALL SELECT 'loaded', account_id, period_start, amount FROM added),
+seen AS (
+    SELECT *, year(period_start) AS year, month(period_start) AS month,
+           year(period_start) || '-Q' || quarter(period_start) AS year_quarter
+    FROM facts JOIN accounts USING (stage, account_id)),
+{_view_totals_sql("refreshed", "loaded")})
+"""
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon a load just before its commit, restart it, and total each batch."""
     records, rules = read_table(spark, data_dir, "raw_records"), inputs.rules(spark, data_dir)

@@ -33,6 +33,14 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster and settings, but none of this one's views or functions."""
+    separate = spark.newSession()
+    for key, value in spark.conf.getAll.items() - separate.conf.getAll.items():
+        separate.conf.set(key, value)
+    return separate
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's joins and aggregations start from."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
