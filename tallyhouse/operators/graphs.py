@@ -109,6 +109,13 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS component")
 
 
+def merged_components(found: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The result of ``connected_components`` after further edges between its components."""
+    merged = connected_components(edges, scratch)
+    moved = lookup(found, merged.toDF("component", "lower"), "component", "left")
+    return moved.selectExpr("node", "coalesce(lower, component) AS component").union(merged)
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

@@ -100,6 +100,11 @@ def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     Ahead of a join that few rows survive, this spares the shuffle most of the rest. The keys are
     hashed into a bitmap of bounded size, which lets more rows through once it fills up.
     """
+    return rows.where(may_match(rows, table, keys))
+
+
+def may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    """The condition of ``sifted``. It is never null, and false only for keys that aren't there."""
     known = table.select(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     words = min(max(estimated_bytes(known) // 8, 1024), MAX_BITMAP_WORDS)
     digest = F.xxhash64(*keys)
@@ -110,7 +115,7 @@ def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_word = blanks.union(marks).toDF("word", "bits").groupBy("word")
     merged = by_word.agg(F.bit_or("bits").alias("bits"))
     bitmap = merged.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return rows.where(F.getbit(F.get(bitmap, word), bit) == 1)
+    return F.getbit(F.get(bitmap, word), bit) == 1
 
 
 def join_null_safe(
