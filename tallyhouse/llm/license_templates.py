@@ -1,109 +1,147 @@
-"""Wordings by which common licenses are declared, under their SPDX names where they have one."""
+"""The wordings by which common licenses are declared, under their SPDX names where they have one.
 
+A license is known by its whole text, which is in the folder ``license_texts``, by the notice that
+its publisher gives for the heads of files, and by short statements of its name.
+"""
+
+from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 # What a license demands of reuse, from least to most.
 TERMS = ("public-domain", "permissive", "copyleft", "restricted", "reserved")
+RESERVED = TERMS[-1]
 
 
 class Template(NamedTuple):
-    """One wording of a license whose ``terms`` are among the ``TERMS``."""
+    """One wording of a license whose ``terms`` are among the ``TERMS``.
+
+    A copy may depart from the ``text``, but not from the passages of it that are ``required``.
+    """
 
     license: str
     terms: str
     text: str
+    required: tuple[str, ...] = ()
 
 
-# Notices and opening clauses, in the licenses' own published words.
-WORDINGS = {
-    ("MIT", "permissive"): (
-        "under the MIT License",
-        "under the terms of the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software",
-    ),
-    ("Apache-2.0", "permissive"): (
-        "under the Apache License, Version 2.0",
-        "under the Apache License 2.0",
-        "www.apache.org/licenses/LICENSE-2.0",
-    ),
-    ("BSD-2-Clause", "permissive"): (
-        "under the BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    ("BSD-3-Clause", "permissive"): (
-        "under the BSD 3-Clause License",
-        "nor the names of its contributors may be used to endorse or promote products derived from "
-        "this software without specific prior written permission",
-    ),
-    ("ISC", "permissive"): (
-        "under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies",
-    ),
-    ("MPL-2.0", "copyleft"): (
-        "Mozilla Public License, v. 2.0",
-        "Mozilla Public License, version 2.0",
-    ),
-    ("Unlicense", "public-domain"): (
-        "This is free and unencumbered software released into the public domain",
-    ),
-    ("CC0-1.0", "public-domain"): (
-        "CC0 1.0 Universal",
-        "under CC0 1.0",
-        "creativecommons.org/publicdomain/zero/1.0",
-    ),
-    ("All-Rights-Reserved", "reserved"): ("All rights reserved",),
+# The terms of each family of licenses, and the elements that Creative Commons licenses combine.
+FAMILIES = {
+    "public-domain": ("CC0", "Unlicense"),
+    "permissive": ("Apache", "BSD-2-Clause", "BSD-3-Clause", "CC-BY", "ISC", "MIT", "Zlib"),
+    "copyleft": ("AGPL", "Artistic", "CC-BY-SA", "GFDL", "GPL", "LGPL", "MPL"),
+    "restricted": ("CC-BY-NC", "CC-BY-NC-ND", "CC-BY-NC-SA", "CC-BY-ND"),
+    "reserved": ("All-Rights-Reserved",),
 }
-
-# The GNU licenses with their versions, and the elements that Creative Commons licenses combine.
-GNU_LICENSES = (
-    ("GPL", "GNU General Public License", ("2", "3")),
-    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
-    ("AGPL", "GNU Affero General Public License", ("3",)),
-)
 COMMONS_ELEMENTS = {
     "BY": "Attribution",
     "NC": "NonCommercial",
     "ND": "NoDerivatives",
     "SA": "ShareAlike",
 }
-COMMONS_TERMS = {
-    "BY": "permissive",
-    "BY-SA": "copyleft",
-    "BY-ND": "restricted",
-    "BY-NC": "restricted",
-    "BY-NC-SA": "restricted",
-    "BY-NC-ND": "restricted",
+COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# The titles of the licenses that are named with a version, and the versions as they write them.
+TITLES = (
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("Apache", "Apache License", ("2.0",)),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("MPL", "Mozilla Public License", ("1.1", "2.0")),
+)
+
+# Notices and granting clauses in the licenses' own published words. Stars mark what is required.
+GNU_NOTICE = (
+    "you can redistribute it and/or modify it under the terms of the *{title}* as published by the "
+    "Free Software Foundation; *either version {version}* of the License, or (at your option) any "
+    "later version."
+)
+GNU_FIXED_NOTICE = (
+    "under the terms of the *{title}* as published by the Free Software "
+    "*Foundation; version {version}*"
+)
+GNU_DOCUMENT_NOTICE = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the "
+    "*{title}, Version {version}* or any later version published by the Free Software Foundation"
+)
+NOTICES = {
+    "Apache-2.0": (
+        'Licensed under the *Apache License, Version 2.0* (the "License"); you may not use this '
+        "file except in compliance with the License. You may obtain a copy of the License at"
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose *with or "
+        "without fee* is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies"
+    ),
+    "MIT": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and associated documentation files (the "Software"), to deal in the *Software '
+        "without restriction*, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software"
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the *Mozilla Public License, v. 2.0*. If "
+        "a copy of the MPL was not distributed with this file, You can obtain one at"
+    ),
+}
+
+# Statements of a name, which only count word for word.
+STATEMENTS = {
+    "All-Rights-Reserved": ("All rights reserved",),
+    "Apache-2.0": ("www.apache.org/licenses/LICENSE-2.0",),
+    "BSD-2-Clause": ("under the BSD 2-Clause License", "under the 2-Clause BSD License"),
+    "BSD-3-Clause": ("under the BSD 3-Clause License", "under the 3-Clause BSD License"),
+    "CC0-1.0": ("CC0 1.0 Universal", "under CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    "ISC": ("under the ISC License",),
+    "MIT": ("under the MIT License", "under the terms of the MIT License", "licensed under MIT"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "Zlib": ("under the zlib License",),
 }
-COMMONS_VERSIONS = ("3.0", "4.0")
 
 
 def standard_templates() -> list[Template]:
-    """The wordings above, and an SPDX tag for each license."""
-    wordings = dict(WORDINGS)
-    for short, title, versions in GNU_LICENSES:
-        for version in versions:
-            wordings[f"{short}-{float(version)}", "copyleft"] = (
-                f"{title}, version {version}",
-                f"{title} v{version}",
-                f"under the terms of the {title} as published by the Free Software Foundation, "
-                f"either version {version} of the License",
-            )
-    for elements, terms in COMMONS_TERMS.items():
+    """The whole texts, the notices and the statements of all licenses above."""
+    texts = sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+    wordings = [(file.name.removesuffix(".txt"), file.read_text("utf-8"), ()) for file in texts]
+    for name, marked in _notices():
+        wordings.append((name, marked.replace("*", ""), tuple(marked.split("*")[1::2])))
+    statements = list(_statements())
+    names = dict.fromkeys(name for name, *_ in wordings + statements)
+    statements += [(name, f"License-Identifier: {name}") for name in names]
+    wordings += [(name, text, (text,)) for name, text in statements]
+    return [Template(name, terms_of(name), *wording) for name, *wording in wordings]
+
+
+def terms_of(name: str) -> str:
+    """The terms of the family whose name is the longest beginning of a license's."""
+    families = [(len(one), terms, one) for terms, some in FAMILIES.items() for one in some]
+    return max(family for family in families if name.startswith(family[2]))[1]
+
+
+def _notices() -> Iterator[tuple[str, str]]:
+    yield from NOTICES.items()
+    for family, title, versions in TITLES:
+        notices = (GNU_DOCUMENT_NOTICE,) if family == "GFDL" else (GNU_NOTICE, GNU_FIXED_NOTICE)
+        for version in versions if title.startswith("GNU") else ():
+            for notice in notices:
+                yield f"{family}-{float(version)}", notice.format(title=title, version=version)
+
+
+def _statements() -> Iterator[tuple[str, str]]:
+    yield from ((name, text) for name, texts in STATEMENTS.items() for text in texts)
+    for family, title, versions in TITLES:
+        forms = [f"{title}{joint}" for joint in (", version ", ", v. ", " v", " ")]
+        for lead in ("licensed under", "released under", "under the", "under the GNU"):
+            forms += [f"{lead} {family}{joint}" for joint in ("v", " v", "-", " version ")]
+        for version in map(float, versions):
+            for spelling in dict.fromkeys((f"{version}", f"{version:g}")):
+                yield from ((f"{family}-{version}", form + spelling) for form in forms)
+    for family in (one for some in FAMILIES.values() for one in some if one.startswith("CC-")):
+        elements = family.removeprefix("CC-")
         title = "-".join(COMMONS_ELEMENTS[element] for element in elements.split("-"))
         for version in COMMONS_VERSIONS:
-            wordings[f"CC-{elements}-{version}", terms] = (
-                f"CC {elements} {version}",
-                f"Commons {title} {version}",
-                f"licenses/{elements}/{version}",
-            )
-    return [
-        Template(name, terms, text)
-        for (name, terms), texts in wordings.items()
-        for text in (*texts, f"License-Identifier: {name}")
-    ]
+            for form in (f"CC {elements} ", f"Commons {title} ", f"licenses/{elements}/"):
+                yield f"{family}-{version}", form + version

@@ -1,7 +1,8 @@
 """Finding license texts in documents, by MinHash bands over overlapping windows.
 
 Texts and templates are sets of word shingles, without case or punctuation. A template *occurs*
-where a stretch at most ``STRETCH`` times its length contains the wanted share of its shingles.
+where a stretch at most ``STRETCH`` times its length contains the wanted share of its shingles,
+and all of those that state the license's name and version.
 
 Templates are classed by length. Each class has windows that overlap so far that one of them holds
 any such stretch whole, which bounds its Jaccard similarity with the template from below. The class
@@ -13,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm import tasks
-from tallyhouse.llm.license_templates import TERMS, Template, standard_templates
+from tallyhouse.llm.license_templates import RESERVED, TERMS, Template, standard_templates
 from tallyhouse.llm.words import STEP, Words, scramble
 
 RESULTS = (
@@ -30,7 +32,7 @@ RESULTS = (
 )
 STRETCH = 1.25
 ROWS_PER_BAND = 2
-HASHES_PER_STEP = 1 << 21
+HASHES_PER_STEP = 1 << 22
 FILTER_BITS = 22
 
 
@@ -52,17 +54,27 @@ class Matching:
 
 
 class Match(NamedTuple):
-    """A template's occurrence from one word up to another."""
+    """A template's occurrence from one word up to another, and its shingles less those missing."""
 
+    evidence: int
     containment: float
-    shingles: int
     template: int
     first: int
     stop: int
 
 
 def _tokens(texts: pa.Array) -> Words:
-    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN ]+", " "))
+    """The runs of letters and digits. A number such as 2.1 is one, so that 2 doesn't match it."""
+    joined = pc.replace_substring_regex(pc.utf8_lower(texts), r"([0-9])\.([0-9])", r"\1p\2")
+    return Words(pc.replace_substring_regex(joined, r"[^\pL\pN ]+", " "))
+
+
+def _shingles(texts: Sequence[str], size: int) -> list[np.ndarray]:
+    words = _tokens(pa.array(texts, pa.string()))
+    if (words.counts < size).any():
+        raise ValueError(f"a template and what it requires need at least {size} words")
+    hashes = words.gram_hashes(size)
+    return [hashes[first : stop - size + 1] for first, stop in pairwise(words.bounds)]
 
 
 class WindowClass:
@@ -75,6 +87,7 @@ class WindowClass:
         self.least_needed = min(sizes)[0]
         self.least_jaccard = min(needed / (self.width + size - needed) for needed, size in sizes)
         self.bands = matching.bands_for(self.least_jaccard)
+        self.shingles = np.unique(np.concatenate(list(sets.values())))
         self._seeds = scramble(np.arange(1, self.bands * ROWS_PER_BAND + 1, dtype=np.uint64) * STEP)
         keys = np.concatenate([self._band_keys(shingles[None])[0] for shingles in sets.values()])
         order = np.argsort(keys)
@@ -83,7 +96,7 @@ class WindowClass:
     def retrieve(self, shingles: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int]]:
         """(start, template) for each window of a text and each template that shares a band with it.
 
-        A window isn't hashed if too few of its shingles are at the places ``known`` to templates.
+        A window isn't hashed if too few of its places hold shingles that are ``known`` here.
         """
         starts = np.arange(0, len(shingles), self.stride)
         inside = known.searchsorted(starts + self.width) - known.searchsorted(starts)
@@ -98,7 +111,8 @@ class WindowClass:
             yield from {(at, found) for at, a, b in hits for found in self._templates[a:b].tolist()}
 
     def _band_keys(self, windows: np.ndarray) -> np.ndarray:
-        minima = scramble(windows[:, :, None] ^ self._seeds).min(axis=1)
+        values, factors = (some.astype(np.uint32) | 1 for some in (windows, self._seeds))
+        minima = (values[:, :, None] * factors).min(axis=1) + self._seeds
         return scramble(minima).reshape(len(windows), self.bands, ROWS_PER_BAND).sum(axis=2)
 
 
@@ -107,14 +121,16 @@ class Scanner:
 
     def __init__(self, templates: Sequence[Template], matching: Matching):
         self._templates, self._matching = templates, matching
-        words = _tokens(pa.array([template.text for template in templates], pa.string()))
-        spans = words.counts - matching.shingle_words + 1
-        if (spans < 1).any():
-            raise ValueError(f"a template needs at least {matching.shingle_words} words")
-        hashes = words.gram_hashes(matching.shingle_words)
-        sets = [np.unique(hashes[first : first + span]) for first, span in zip(words.bounds, spans)]
+        written = _shingles([template.text for template in templates], matching.shingle_words)
+        sets = list(map(np.unique, written))
         self._sets = [frozenset(shingles.tolist()) for shingles in sets]
-        self._reaches = [int(STRETCH * span) for span in spans]
+        self._reaches = [int(STRETCH * len(shingles)) for shingles in written]
+        passages = [passage for template in templates for passage in template.required]
+        shingles_of = dict(zip(passages, _shingles(passages, matching.shingle_words), strict=True))
+        self._required = [
+            {shingle for passage in template.required for shingle in shingles_of[passage].tolist()}
+            for template in templates
+        ]
         self._filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         by_reach = defaultdict(dict)
         for number, (reach, shingles) in enumerate(zip(self._reaches, sets, strict=True)):
@@ -124,16 +140,7 @@ class Scanner:
 
     def scan(self, texts: pa.Array) -> tasks.Columns:
         """The ``RESULTS`` for each text."""
-        words, size = _tokens(texts), self._matching.shingle_words
-        hashes = words.gram_hashes(size)
-        is_known = self._filter[hashes >> (64 - FILTER_BITS)]
-        known = np.flatnonzero(is_known & (words.remaining >= size))
-        owners = words.bounds.searchsorted(known, "right") - 1
-        found: list[list[Match]] = [[] for _ in range(len(texts))]
-        for first, stop in tasks.runs(owners):
-            begin, end = words.bounds[owners[first] : owners[first] + 2]
-            shingles = hashes[begin : end - size + 1]
-            found[owners[first]] = _best_apart(self._matches(shingles, known[first:stop] - begin))
+        found = [self._standing(matches) for matches in self._matches(_tokens(texts))]
         used = [[self._templates[match.template] for match in some] for some in found]
         return {
             "licenses": [sorted({template.license for template in some}) for some in used],
@@ -144,37 +151,62 @@ class Scanner:
             ],
         }
 
-    def _matches(self, shingles: np.ndarray, known: np.ndarray) -> set[Match]:
-        return {
-            match
-            for windows in self.classes
-            for start, template in windows.retrieve(shingles, known)
-            for match in self._verify(template, shingles[start : start + windows.width], start)
-        }
+    def _matches(self, words: Words) -> list[set[Match]]:
+        """All occurrences of templates in each text."""
+        size = self._matching.shingle_words
+        hashes, found = words.gram_hashes(size), [set() for _ in words.counts]
+        is_familiar = self._filter[hashes >> (64 - FILTER_BITS)] & (words.remaining >= size)
+        familiar = np.flatnonzero(is_familiar)
+        for windows in self.classes:
+            known = familiar[np.isin(hashes[familiar], windows.shingles)]
+            owners = words.bounds.searchsorted(known, "right") - 1
+            for first, stop in tasks.runs(owners):
+                begin, end = words.bounds[owners[first] : owners[first] + 2]
+                shingles = hashes[begin : end - size + 1]
+                for start, template in windows.retrieve(shingles, known[first:stop] - begin):
+                    window = shingles[start : start + windows.width]
+                    found[owners[first]].update(self._verify(template, window, start))
+        return found
 
     def _verify(self, template: int, window: np.ndarray, start: int) -> Iterator[Match]:
         """Every stretch of the window, between shingles of the template, that contains enough."""
-        wanted, reach = self._sets[template], self._reaches[template]
-        hits = [hit for hit in enumerate(window.tolist(), start) if hit[1] in wanted]
+        wanted, reach, shingles = self._sets[template], self._reaches[template], window.tolist()
         inside, oldest, needed = Counter(), 0, self._matching.needed(len(wanted))
-        for place, shingle in hits if len(hits) >= needed else ():
+        if len(wanted.intersection(shingles)) < needed:
+            return
+        hits = [hit for hit in enumerate(shingles, start) if hit[1] in wanted]
+        for place, shingle in hits:
             inside[shingle] += 1
             while place - hits[oldest][0] >= reach or inside[hits[oldest][1]] > 1:
-                inside -= {hits[oldest][1]: 1}
-                oldest += 1
-            if len(inside) >= needed:
-                stop = place + self._matching.shingle_words
-                yield Match(len(inside) / len(wanted), len(inside), template, hits[oldest][0], stop)
-
-
-def _best_apart(matches: set[Match]) -> list[Match]:
-    """The matches that overlap no better one, in order of place. Of equals the shortest is best."""
-    chosen, taken = [], set()
-    for match in sorted(matches, key=lambda m: (-m.containment, -m.shingles, m.stop - m.first, m)):
-        if taken.isdisjoint(range(match.first, match.stop)):
-            taken.update(range(match.first, match.stop))
-            chosen.append(match)
-    return sorted(chosen, key=lambda match: match.first)
+                leaving, oldest = hits[oldest][1], oldest + 1
+                inside[leaving] -= 1
+                if not inside[leaving]:
+                    del inside[leaving]
+            if len(inside) >= needed and self._required[template] <= inside.keys():
+                span = hits[oldest][0], place + self._matching.shingle_words
+                evidence = 2 * len(inside) - len(wanted)
+                yield Match(evidence, len(inside) / len(wanted), template, *span)
+
+    def _standing(self, matches: set[Match]) -> list[Match]:
+        """The matches that overlap none with more evidence, in order of place.
+
+        So a whole text silences the other licenses that it mentions. But a copy whose very heading
+        states another name goes by that name, and rights count as reserved only if none is granted.
+        """
+        chosen, taken = [], set()
+        for match in sorted(matches, key=lambda m: (-m.evidence, m.stop - m.first, m)):
+            if taken.isdisjoint(range(match.first, match.stop)):
+                headings = self._headings(match, matches) if match.containment < 1 else []
+                named = max(headings, default=match)
+                taken.update(range(named.first, match.stop))
+                chosen.append(match._replace(template=named.template, first=named.first))
+        grants = [match for match in chosen if self._templates[match.template].terms != RESERVED]
+        return sorted(grants or chosen, key=lambda match: match.first)
+
+    def _headings(self, body: Match, matches: set[Match]) -> list[Match]:
+        """The statements of a name that begin before a match and run into it."""
+        leading = (match for match in matches if match.first < body.first < match.stop)
+        return [one for one in leading if self._required[one.template] == self._sets[one.template]]
 
 
 def scan(
@@ -182,10 +214,13 @@ def scan(
 ) -> DataFrame:
     """Add each whole text's ``licenses``, the strictest of their ``terms``, and the ``matches``.
 
-    A match has its place in runs of letters and digits. Where matches overlap, the one with the
-    higher containment stands, then that with more shingles, then the earlier template. A null or
-    empty text, like any without a match, has empty lists and null terms. Each row is judged by its
-    text alone.
+    A match has its place in runs of letters and digits. Where matches overlap, the one stands that
+    has most shingles beyond those it lacks, then the shorter, then the earlier template. "All
+    rights reserved" only counts in a text that grants no license.
+
+    A null or empty text, like any without a match, has empty lists and null terms. Each row is
+    judged by its text alone, and no rows give no rows. The added columns replace any of the same
+    names. A text of any length is read whole, and takes some thirty times its size in its task.
     """
     scanner = Scanner(standard_templates() if templates is None else templates, matching)
     shared = docs.sparkSession.sparkContext.broadcast(scanner)

@@ -2,12 +2,13 @@
 
 import random
 import re
+import textwrap
 
 import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import licenses
-from tallyhouse.llm.license_templates import Template, standard_templates
+from tallyhouse.llm.license_templates import GNU_NOTICE, Template, standard_templates
 from tallyhouse.llm.licenses import Matching, Scanner
 from tests.llm.support import ODD_TEXTS, corpus, prose, windows_of, with_clashes
 
@@ -19,6 +20,66 @@ def best_containment(text, template):
     return max(map(len, inside), default=0) / len(set(wanted))
 
 
+@pytest.fixture(scope="module")
+def scanner():
+    return Scanner(standard_templates(), Matching())
+
+
+def verdict(scanner, text):
+    found = scanner.scan(pa.array([text]))
+    return *found["licenses"][0], found["terms"][0]
+
+
+def whole_text(name):
+    return max((one.text for one in standard_templates() if one.license == name), key=len)
+
+
+WHOLE_TEXTS = {
+    "permissive": "Apache-2.0 BSD-2-Clause BSD-3-Clause ISC MIT Zlib",
+    "copyleft": "Artistic-1.0-Perl GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 "
+    "LGPL-3.0 MPL-1.1 MPL-2.0",
+    "public-domain": "CC0-1.0",
+}
+
+
+@pytest.mark.parametrize(
+    ("name", "terms"),
+    [(name, terms) for terms, names in WHOLE_TEXTS.items() for name in names.split()],
+)
+def test_a_whole_text_is_one_license_also_when_edited_and_rewrapped(scanner, name, terms):
+    text = f"Copyright (c) Some Body. All rights reserved.\n\n{whole_text(name)}"
+    words = text.split()
+    words[30::40] = ["changed"] * len(words[30::40])
+    commented = textwrap.indent(textwrap.fill(" ".join(words), 50, break_long_words=False), " * ")
+    assert verdict(scanner, text) == verdict(scanner, commented) == (name, terms)
+
+
+def test_a_text_with_other_holders_or_another_heading_is_told_from_its_kin(scanner):
+    regents = re.sub(r"(?i)copyright\s+holders?", "Regents", whole_text("BSD-3-Clause"))
+    assert verdict(scanner, f"All rights reserved. {regents}") == ("BSD-3-Clause", "permissive")
+    affero = re.sub(r"(?i)GNU\s+General", "GNU Affero General", whole_text("GPL-3.0"))
+    assert verdict(scanner, affero) == ("AGPL-3.0", "copyleft")
+    both = f"{whole_text('MIT')}\n{whole_text('MPL-2.0')}"
+    assert verdict(scanner, both) == ("MIT", "MPL-2.0", "copyleft")
+
+
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("Licensed under GPLv3", ("GPL-3.0", "copyleft")),
+        ("All rights reserved. Licensed under the MIT License.", ("MIT", "permissive")),
+        ("(c) Some Body. All rights reserved.", ("All-Rights-Reserved", "reserved")),
+        ("SPDX-License-Identifier: LGPL-2.1-or-later", ("LGPL-2.1", "copyleft")),
+        ("under the GNU General Public License, version 2.5", (None,)),
+        (GNU_NOTICE.format(title="GNU General Public License", version=1), ("GPL-1.0", "copyleft")),
+        (GNU_NOTICE.format(title="GNU General Public License", version=7), (None,)),
+        (GNU_NOTICE.format(title="GNU Other Public License", version=2), (None,)),
+    ],
+)
+def test_a_notice_counts_only_if_its_name_and_version_agree(scanner, notice, expected):
+    assert verdict(scanner, notice) == expected
+
+
 def test_band_settings_keep_the_chance_of_a_miss_below_its_bound():
     for windows in Scanner(standard_templates(), Matching()).classes:
         assert (1 - windows.least_jaccard**licenses.ROWS_PER_BAND) ** windows.bands <= 1.001e-6
@@ -62,7 +123,7 @@ def test_documents_get_their_licenses_and_the_strictest_terms(spark):
         (
             ["CC-BY-NC-4.0", "MIT"],
             "restricted",
-            [(1, 5, "MIT", 1.0), (100_007, 100_012, "CC-BY-NC-4.0", 1.0)],
+            [(1, 5, "MIT", 1.0), (100_007, 100_011, "CC-BY-NC-4.0", 1.0)],
         )
     ] * 2
 
