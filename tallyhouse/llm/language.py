@@ -102,7 +102,9 @@ def identify(
     1. A tie goes to the earlier dictionary, and a single language runs against no dictionary.
 
     A null text, one without letters, and any text when there are no dictionaries, is ``und`` in
-    both columns, with 0 for both figures. Each row is judged by its text alone.
+    both columns, with 0 for both figures. Each row is judged by its text alone, and no rows give no
+    rows. The added columns replace any of the same names. A text of any length is read whole, and
+    takes a few times its size in its task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(dictionaries.items()))
     return tasks.annotate(docs, partial(_identify, shared, min_margin, min_margin_bytes), RESULTS)

@@ -115,6 +115,7 @@ def pack(
 
     A null or empty text is ``end_id`` alone. Every row is packed, also with a null or repeated id,
     and no rows give no pieces. Of equally good windows the one that got so full first is chosen.
+    Other columns are ignored. A text of any length takes some thirty times its size in its task.
     """
     spark = docs.sparkSession
     texts = docs.select(documents.doc_id(), documents.text())

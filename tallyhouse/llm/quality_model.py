@@ -150,7 +150,8 @@ def score(
     The ``drop_share`` quantile of all merits scores ``threshold``, and documents from there up are
     accepted. By default that is the share of the corpus which the ranker expects to be poor.
     Documents of equal merit fall on the same side. A null text scores as an empty one; ids play no
-    part and may be null or repeated. No rows give no rows.
+    part and may be null or repeated. No rows give no rows, and other columns are ignored. A text of
+    any length is read whole, and takes some thirty times its size in its task.
     """
     texts = docs.select(documents.doc_id(), documents.text())
     rated = tasks.annotate(texts, lambda some: {"merit": ranker.merits(some)}, "merit double")

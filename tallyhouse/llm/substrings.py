@@ -66,7 +66,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shard
     without repeats, a null one included, is unchanged.
 
     Each row is a document, also with a null or repeated id, so repeated rows repeat each other.
-    No rows give no rows.
+    No rows give no rows. The added columns replace any of the same names. A text of any length is
+    read whole, and takes some thirty times its size in its task.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

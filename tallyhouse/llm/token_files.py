@@ -52,7 +52,8 @@ def write_token_files(
 
     A null or empty text is ``end_id`` alone. Every row is written: null ids first, and rows of one
     id in the order of their texts' hashes. No documents give an empty manifest, and a folder that
-    already has a manifest is refused.
+    already has a manifest is refused. Other columns are ignored. A text of any length is encoded
+    whole, and takes some thirty times its size in its task.
     """
     spark = docs.sparkSession
     root = Location(spark, folder)

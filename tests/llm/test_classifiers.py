@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from tallyhouse.llm import language, quality_model
 from tests.llm.support import ODD_TEXTS, bag, corpus, prose, with_clashes
@@ -124,3 +125,40 @@ def test_one_language_or_none(spark, dictionaries):
     two_languages = corpus(spark, [(0, "a", "a"), (1, "b", "b")])
     with pytest.raises(ValueError, match="more than 1 languages"):
         language.learn(two_languages, language.Sampling(max_languages=1))
+
+
+def test_scores_rank_and_cut_as_plain_gradient_descent_on_all_pairs_does(spark):
+    texts = list(map(graded_text, range(200)))
+    points = quality_model.features(pa.array(texts)).astype(np.float64)
+    better, worse = points[:40][np.arange(40) % 5 > 0], points[:40:5]
+    differences = (better[:, None] - worse).reshape(-1, points.shape[1])
+    weights = np.zeros(points.shape[1])
+    for _ in range(2000):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights += 0.5 * (upsets @ differences / len(differences) - 0.01 * weights)
+    merits = points @ weights
+
+    docs, known = corpus(spark, texts), grades(spark, [(n, int(n % 5 > 0)) for n in range(40)])
+    ranker = quality_model.fit(docs, known, quality_model.Training(penalty=0.01))
+    scored = sorted(quality_model.score(docs, ranker, drop_share=0.2).collect())
+    assert np.corrcoef([row.merit for row in scored], merits)[0, 1] > 0.999
+    assert [row.accepted for row in scored] == list(merits > np.quantile(merits, 0.2))
+
+
+def test_guesses_equal_a_plain_compression_and_replace_like_named_columns(spark, dictionaries):
+    def size(text, content):
+        shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        block = language.BLOCK_FRAME % text.encode()
+        return len(zstandard.ZstdCompressor(language.LEVEL, shared).compress(block))
+
+    def plain_verdict(text):
+        sizes = {name: size(text, content) for name, content in dictionaries.items()}
+        best, (least, second, *_) = min(sizes, key=sizes.get), sorted(sizes.values())
+        is_clear = second - least >= max(2, 0.02 * second)
+        return text, best, best if is_clear else "und", (second - least) / second
+
+    texts = [f"{speech('aa', n, n)} {speech('bb', 41 - n, n)}" for n in range(1, 41)]
+    found = language.identify(with_clashes(corpus(spark, texts)), dictionaries)
+    expected = set(map(plain_verdict, texts))
+    assert bag(found, "text", "best_guess", "language", "margin").keys() == expected
+    assert {row[2] for row in expected} == {"aa", "bb", "und"}

@@ -1,5 +1,6 @@
 """Packing, by putting the documents together again. The texts are made up."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -29,6 +30,32 @@ def closed_and_open(windows, *lengths):
     return [[[piece.length for piece in window] for window in some] for some in both]
 
 
+def plain_best_fit(windows, lengths):
+    """The closed and the open windows, by trying every open one for every piece."""
+    closed, held = [], []
+    for length in lengths:
+        closed += [[windows.length]] * (length // windows.length)
+        if not (length := length % windows.length):
+            continue
+        fitting = [window for window in held if sum(window) + length <= windows.length]
+        chosen = held.pop(held.index(max(fitting, key=sum))) if fitting else []
+        if not fitting and len(held) == windows.open:
+            closed.append(held.pop(held.index(max(held, key=sum))))
+            if (room := windows.length - sum(closed[-1])) > windows.max_padding:
+                closed[-1].append(room)
+                length -= room
+        chosen.append(length)
+        (closed if sum(chosen) == windows.length else held).append(chosen)
+    return [closed, sorted(held, key=sum, reverse=True)]
+
+
+@pytest.mark.parametrize("windows", [Windows(), Windows(32, 1, 0), Windows(100, 5, 30)])
+def test_the_packer_equals_a_plain_one(windows):
+    generator = random.Random(windows.length)
+    lengths = [1 + int(generator.expovariate(2 / windows.length)) for _ in range(3000)]
+    assert closed_and_open(windows, *lengths) == plain_best_fit(windows, lengths)
+
+
 def test_a_piece_goes_where_it_fits_best_and_the_fullest_window_makes_way():
     assert closed_and_open(Windows(10, 2, 10), 5, 7, 2, 6) == [[[7, 2]], [[6], [5]]]
     assert closed_and_open(Windows(10, 2, 10), 23, 7, 20) == [[[10], [10], [3, 7], [10], [10]], []]
