@@ -23,7 +23,7 @@ from tallyhouse.llm.count_tree import reaches
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.overlaps import SetTable
 from tallyhouse.llm.shingles import Similarity
-from tallyhouse.operators.graphs import connected_components
+from tallyhouse.operators.graphs import connected_components, merged_components
 from tallyhouse.operators.joins import lookup, sifted
 from tallyhouse.sources.scratch import Scratch, materialize
 
@@ -31,7 +31,6 @@ SIGNED = (
     "doc_id bigint, member bigint, size bigint, digest binary, signature binary, "
     "bands array<bigint>"
 )
-SEATS = ("tile", "chunk", "member", "label")
 # A chunk of a tile has at most about this many shingles. A document counts for some more.
 CHUNK_WEIGHT = 1 << 19
 DOCUMENT_WEIGHT = 64
@@ -102,56 +101,61 @@ class _Search:
         self._copies = lookup(holders, repeated, "digest", frequency="copies").select("high", "low")
 
         self._members = scratch.keep(self._shared_buckets(sets))
-        involved = scratch.keep(self._members.select("member").distinct())
-        fetched = sifted(texts.drop("doc_id"), involved, ["member"]).dropDuplicates(["member"])
-        signatures = sets.select("member", "signature").join(involved, "member")
-        self._contents = scratch.keep(fetched.join(signatures, "member"))
+        self._followers = scratch.keep(self._choose_leaders())
+        fetched = sifted(texts.drop("doc_id"), self._followers, ["member"])
+        signatures = sets.select("member", "signature").join(self._followers, "member", "left_semi")
+        self._contents = scratch.keep(fetched.dropDuplicates(["member"]).join(signatures, "member"))
 
     def components(self) -> DataFrame:
         """(node, component) for every document but the first of its component."""
         scratch = self._scratch
-        found = connected_components(self._links(self._stars()).union(self._copies), scratch)
-        labelled = lookup(self._members, found.withColumnRenamed("node", "label"), "label", "left")
-        labelled = labelled.withColumn("label", F.coalesce("component", "label"))
-        unsettled = tiles.pooled(scratch.keep(labelled.select(tiles.MEMBERS)), scratch)
-        more = scratch.keep(self._links(tiles.cover(unsettled, self._chunk_weight, scratch)))
-        return found if more.isEmpty() else connected_components(more.union(found), scratch)
+        found = connected_components(self._confirmed(self._stars()).union(self._copies), scratch)
+        known = lookup(self._followers, found.withColumnRenamed("node", "label"), "label", "left")
+        known = known.selectExpr("member", "coalesce(component, label) AS label", "anchor")
+        members = self._members.drop("label").join(known, "member").select(tiles.MEMBERS)
+        seats = tiles.cover_pooled(scratch.keep(members), self._chunk_weight, scratch)
+        return merged_components(found, self._confirmed(self._screened(seats)), scratch)
 
     def _shared_buckets(self, sets: DataFrame) -> DataFrame:
-        """The ``tiles.MEMBERS`` of every band that several sets have, with its least as leader."""
+        """The members of every band that several sets have. The one with the least id leads."""
         weight = (F.col("size") + DOCUMENT_WEIGHT).alias("weight")
         bucket, label = F.explode("bands").alias("bucket"), F.col("doc_id").alias("label")
         postings = sets.select(bucket, "member", label, weight)
-        totals = F.min("member").alias("leader"), F.count("*").alias("holders")
-        shared = self._scratch.keep(postings.groupBy("bucket").agg(*totals).where("holders > 1"))
+        buckets = postings.groupBy("bucket").agg(
+            F.min_by("member", "label").alias("leader"),
+            F.min("label").alias("leader_id"),
+            F.count("*").alias("holders"),
+        )
+        shared = self._scratch.keep(buckets.where("holders > 1"))
         return lookup(sifted(postings, shared, ["bucket"]), shared, "bucket", frequency="holders")
 
-    def _stars(self) -> DataFrame:
-        """Tiles of a leader and a chunk of the members that share more bands with no other."""
-        keep, own = self._scratch.keep, ["member", "label", "weight"]
-        votes = self._members.where("member <> leader").groupBy(*own, "leader").count()
-        choice = F.max_by("leader", F.struct("count", "leader")).alias("leader")
-        followers = keep(votes.groupBy(own).agg(choice))
-        chunks = F.ceil(F.sum("weight") / tiles.fair_chunk(followers, self._chunk_weight))
-        stars = followers.groupBy("leader").agg(chunks.alias("chunks"), F.count("*").alias("size"))
-        labels = self._members.where("member = leader").select("leader", "label").distinct()
-        stars = keep(stars.join(labels, "leader"))
-
-        rays = lookup(followers, stars.drop("label"), "leader", frequency="size").selectExpr(
-            "xxhash64(leader, pmod(member, chunks)) AS tile", "1L AS chunk", "member", "label"
-        )
-        centres = stars.selectExpr("*", "explode(sequence(0L, chunks - 1)) AS ray")
-        return rays.union(centres.selectExpr("xxhash64(leader, ray)", "0L", "leader", "label"))
+    def _choose_leaders(self) -> DataFrame:
+        """Each member with the other that leads most of its buckets, and its least leader's id."""
+        own = ["member", "label", "weight"]
+        votes = self._members.repartition("member").groupBy(*own, "leader", "leader_id")
+        votes = votes.agg(F.count("*").alias("bands"), F.max("holders").alias("holders"))
+        preference = F.expr("struct(member <> leader, bands, ~leader_id, leader)")
+        choice = F.max_by(F.struct("leader", "leader_id", "holders"), preference).alias("choice")
+        chosen = votes.groupBy(own).agg(choice, F.min("leader_id").alias("anchor"))
+        return chosen.select(*own, "anchor", "choice.*")
 
-    def _links(self, seats: DataFrame) -> DataFrame:
+    def _stars(self) -> DataFrame:
+        """Small tiles, each of a leader and some of its followers."""
+        lanes = F.ceil(F.expr("holders * weight") * (tiles.FINEST_SPLIT / self._chunk_weight))
+        tile = F.xxhash64("leader", F.pmod("member", lanes))
+        followers = self._followers.where("member <> leader").withColumn("tile", tile)
+        leaders = followers.selectExpr("tile", "0L", "leader", "leader_id").distinct()
+        return followers.selectExpr("tile", "1L AS chunk", "member", "label").union(leaders)
+
+    def _screened(self, seats: DataFrame) -> DataFrame:
+        """The seats whose texts are worth fetching."""
+        signed = seats.join(self._contents.drop("text").hint("merge"), "member")
+        schema = ", ".join(f"{name} bigint" for name in tiles.SEATS)
+        return tiles.map_tiles(signed, self._comparer.screen, schema)
+
+    def _confirmed(self, seats: DataFrame) -> DataFrame:
         """(high, low) labels that confirmed pairs connect within some tiles."""
-
-        def having(rows: DataFrame, *columns: str) -> DataFrame:
-            return rows.join(self._contents.select("member", *columns).hint("merge"), "member")
-
-        schema = ", ".join(f"{name} bigint" for name in SEATS)
-        suspects = tiles.map_tiles(having(seats, "signature"), self._comparer.screen, schema)
-        fetched = having(self._scratch.keep(suspects), "signature", "text")
+        fetched = seats.join(self._contents.hint("merge"), "member")
         return tiles.map_tiles(fetched, self._comparer.confirm, "high bigint, low bigint")
 
 
@@ -181,7 +185,7 @@ class _Comparer:
         is_suspect = np.zeros(len(rows), dtype=bool)
         for left, right in self._promising(rows, rows["label"].to_numpy()):
             is_suspect[left] = is_suspect[right] = True
-        return {name: rows[name].to_numpy()[is_suspect] for name in SEATS}
+        return {name: rows[name].to_numpy()[is_suspect] for name in tiles.SEATS}
 
     def confirm(self, rows: pa.Table) -> tasks.Columns:
         """Each label that the full sets connect with a lower one, and the least of those."""

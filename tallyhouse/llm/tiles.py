@@ -4,6 +4,9 @@ A *bucket* holds *members* that may be similar, each with a ``weight`` for the m
 Members with the same ``label`` are known to be connected and needn't be compared. So only the
 *strays*, those without their bucket's heaviest label, have to meet all others. A large group of
 near copies with a few strays then costs about as much as its members, not their pairs.
+
+A family of similar documents shares many buckets, and its pairs would be compared in each. So the
+buckets whose members have the same least ``anchor`` are *pooled*, unless that adds many pairs.
 """
 
 from collections.abc import Callable
@@ -17,59 +20,63 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch
 
-MEMBERS = ["bucket", "member", "label", "weight"]
+SEATS = ["tile", "chunk", "member", "label"]
+MEMBERS = ["bucket", "member", "label", "weight", "anchor"]
 # Chunks get smaller than their limit by at most this factor, to keep every partition busy.
 FINEST_SPLIT = 64
 # Pooling sends a member once instead of once per bucket, which is worth this many times the pairs.
 POOLING_ALLOWANCE = 2
 
 
-def fair_chunk(members: DataFrame, chunk_weight: int) -> int:
-    """The weight of a chunk such that two are a partition's share of stored members, at most."""
-    weight = members.agg(F.sum("weight")).first()[0] or 0
-    share = weight // (2 * shuffle_partitions(members.sparkSession))
-    return max(min(share, chunk_weight), chunk_weight // FINEST_SPLIT, 1)
+def cover(members: DataFrame, chunk_weight: int, scratch: Scratch) -> DataFrame:
+    """(tile, chunk, member, label), such that each stray of stored ``MEMBERS`` meets its bucket."""
+    return _seats(members, scratch.keep(_survey(members)), chunk_weight)
+
 
+def cover_pooled(members: DataFrame, chunk_weight: int, scratch: Scratch) -> DataFrame:
+    """Like ``cover``, for buckets that overlap. Further pairs of a family may meet too."""
+    apart = scratch.keep(_survey(members))
+    related = lookup(members, apart, "bucket", frequency="members")
+    pooled = scratch.keep(related.withColumn("bucket", F.col("family")).select(MEMBERS).distinct())
+    costs = apart.groupBy("family").agg(F.sum("pairs").alias("pairs_apart"))
+    pools = _survey(pooled).join(costs, "family")
+    pools = pools.where(F.col("pairs") <= POOLING_ALLOWANCE * F.col("pairs_apart"))
+    alone = apart.join(pools, "family", "left_anti")
+    plans = scratch.keep(alone.unionByName(pools.drop("pairs_apart")))
+    return _seats(members.select(MEMBERS).union(pooled), plans, chunk_weight)
 
-def pooled(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The stored ``MEMBERS`` of the buckets with strays, pooled where those mostly overlap.
 
-    A family of similar documents shares many buckets, and its pairs would be compared in each. It
-    is named after the least member within two steps, and becomes one bucket unless that would add
-    many pairs. Either way, members that shared a bucket with a stray still do.
-    """
-    unsettled = scratch.keep(_survey(members))
-    held = lookup(members, unsettled, "bucket", frequency="members")
-    held = scratch.keep(held.select(*MEMBERS, "least", "members", "pairs"))
-    nearest = held.groupBy("member").agg(F.min("least").alias("family"))
-    buckets = held.join(nearest, "member").groupBy("bucket", "members", "pairs")
-    families = scratch.keep(buckets.agg(F.min("family").alias("family")))
-    related = scratch.keep(lookup(held.select(MEMBERS), families, "bucket", frequency="members"))
-
-    apart = families.groupBy("family").agg(
-        F.sum("pairs").alias("pairs_apart"), F.sum("members").alias("rows")
+def _survey(members: DataFrame) -> DataFrame:
+    """The buckets that have strays, with the weights of those and of the settled members."""
+    size, anchor = F.col("size").cast("double"), F.min("anchor")
+    parts = members.groupBy("bucket", "label").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("size"), anchor.alias("anchor")
     )
-    whole = _survey(related.withColumn("bucket", F.col("family")).select(MEMBERS).distinct())
-    pays = F.col("pairs") <= POOLING_ALLOWANCE * F.col("pairs_apart")
-    pools = apart.join(whole, F.col("family") == F.col("bucket")).where(pays)
-    pools = scratch.keep(pools.select("family", "rows", F.xxhash64("family").alias("pool")))
-    chosen = lookup(related, pools, "family", "left", frequency="rows")
-    chosen = chosen.withColumn("bucket", F.coalesce("pool", "bucket"))
-    return scratch.keep(chosen.select(MEMBERS).distinct())
+    buckets = parts.groupBy("bucket").agg(
+        F.max_by("label", "weight").alias("heaviest"),
+        F.max("weight").alias("settled"),
+        (F.sum("weight") - F.max("weight")).alias("strays"),
+        F.sum("size").alias("members"),
+        ((F.sum(size) ** 2 - F.sum(size**2)) / 2).alias("pairs"),
+        F.xxhash64(anchor).alias("family"),
+    )
+    return buckets.where("strays > 0")
 
 
-def cover(members: DataFrame, chunk_weight: int, scratch: Scratch) -> DataFrame:
-    """(tile, chunk, member, label), such that each stray of stored ``MEMBERS`` meets its bucket.
+def _seats(members: DataFrame, surveys: DataFrame, chunk_weight: int) -> DataFrame:
+    """The settled members fill a bucket's first chunks and the strays the rest.
 
-    The settled members fill a bucket's first chunks and the strays the rest. A tile is a chunk of
-    strays by itself, or with an earlier chunk. Many strays get full chunks, to be sent less often.
+    A tile is a chunk of strays by itself, or with an earlier chunk. Within the limit, chunks are as
+    large as gives each bucket about its share of the partitions in tiles.
     """
-    fair = fair_chunk(members, chunk_weight)
-    size = F.least(F.greatest("strays", F.lit(fair)), F.lit(chunk_weight))
-    chunks = {name: F.ceil(F.col(name) / size) for name in ("settled", "strays")}
-    plans = _survey(members).withColumn("is_split", F.col("settled") > size / 2)
-    plans = plans.withColumns(chunks).withColumn("settled", F.expr("if(is_split, settled, 0)"))
-
+    weight = surveys.agg(F.expr("sum(settled + strays)")).first()[0] or 0
+    share = max(weight / shuffle_partitions(members.sparkSession) / 2, chunk_weight / FINEST_SPLIT)
+    size = F.least(F.sqrt(F.greatest("strays", F.lit(share)) * share), F.lit(chunk_weight))
+    filled = F.col("settled") / size
+    chunks = {
+        "settled": F.when(filled > 0.5, F.ceil(filled)).otherwise(0),
+        "strays": F.least(F.ceil(F.col("strays") / size), "members"),
+    }
     is_stray = (F.col("settled") == 0) | (F.col("label") != F.col("heaviest"))
     lot = F.xxhash64("member", "bucket")
     own = F.when(is_stray, F.col("settled") + F.pmod(lot, "strays"))
@@ -77,29 +84,12 @@ def cover(members: DataFrame, chunk_weight: int, scratch: Scratch) -> DataFrame:
     lowest = F.when(is_stray, 0).otherwise(F.col("settled"))
     others = F.explode(F.sequence(lowest, F.col("settled") + F.col("strays") - 1))
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    planned = lookup(members, scratch.keep(plans), "bucket", frequency="members")
+    planned = lookup(members, surveys, "bucket", frequency="members").withColumns(chunks)
     return planned.withColumn("other", others).select(
         tile.alias("tile"), own.alias("chunk"), "member", "label"
     )
 
 
-def _survey(members: DataFrame) -> DataFrame:
-    """The buckets that have strays, with the weights of those and of the settled members."""
-    parts = members.groupBy("bucket", "label").agg(
-        F.sum("weight").alias("weight"), F.count("*").alias("size"), F.min("member").alias("least")
-    )
-    size = F.col("size").cast("double")
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("label", F.struct("weight", "label")).alias("heaviest"),
-        F.max("weight").alias("settled"),
-        (F.sum("weight") - F.max("weight")).alias("strays"),
-        F.sum("size").alias("members"),
-        ((F.sum(size) ** 2 - F.sum(size**2)) / 2).alias("pairs"),
-        F.min("least").alias("least"),
-    )
-    return buckets.where("strays > 0")
-
-
 def map_tiles(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to tables of one or more whole tiles, sorted by tile and chunk."""
     dealt = rows.repartition("tile").sortWithinPartitions("tile", "chunk")

@@ -72,13 +72,12 @@ def test_labels_merge_along_chains():
 
 
 def test_a_hot_bucket_is_tiled_so_that_only_its_strays_meet_everyone(spark, any_size):
-    rows = [(bucket, n, max(n, 1989), 1) for bucket in range(5) for n in range(2000)]
-    rows += [(9, n, 0, 1) for n in range(5000, 5100)]
+    rows = [(bucket, n, max(n, 1989), 1, 0) for bucket in range(5) for n in range(2000)]
+    rows += [(9, n, 0, 1, 0) for n in range(5000, 5100)]
     members = spark.createDataFrame(rows, ", ".join(f"{name} bigint" for name in tiles.MEMBERS))
     by_tile = defaultdict(set)
     with Scratch(spark, "test") as scratch:
-        unsettled = tiles.pooled(scratch.keep(members), scratch)
-        for seat in tiles.cover(unsettled, 100, scratch).collect():
+        for seat in tiles.cover_pooled(scratch.keep(members), 100, scratch).collect():
             by_tile[seat.tile].add(seat.member)
     assert max(map(len, by_tile.values())) < 200
     assert sum(map(len, by_tile.values())) < 2300
