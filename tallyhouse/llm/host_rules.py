@@ -49,21 +49,33 @@ def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> Data
 
     A document is kept unless it has a base failure or its host is rejected; a value on a limit
     passes. A null or empty text measures 0 throughout and fails. A document whose host is null is
-    judged by itself. Rows with null or repeated ids all count, and no rows give no rows.
+    judged by itself. Rows with null or repeated ids all count, and no rows give no rows. Other
+    columns are ignored, whatever their names. A text of any length is measured whole, and has to
+    fit in a task together with its list of words.
     """
     scratch = Scratch(docs.sparkSession, "host-rules")
-    named_host = documents.named(host).cast("string").alias("host")
-    texts = docs.select(*documents.row_key(host), named_host, documents.text())
-    checked = scratch.keep(_with_failures(measure(texts).drop("text"), rules))
+    checked = scratch.keep(_checked(docs, documents.doc_id(), host, rules))
     verdicts = scratch.keep(host_verdicts(checked, rules, scratch))
     kept = ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True))
     return lookup(checked, verdicts, "host", "left", frequency="host_docs").withColumn("kept", kept)
 
 
 def keep_passing(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The documents that ``judge`` keeps, unchanged."""
-    rejected = judge(docs, host, rules).where("NOT kept").select(documents.ROW_KEY)
-    return documents.beside(docs, rejected, host, how="left_anti").select("row.*")
+    """The documents that ``judge`` keeps, with all their columns unchanged.
+
+    Each is stored beside its own failures, so only the list of rejected hosts is joined to them.
+    """
+    scratch = Scratch(docs.sparkSession, "host-rules")
+    checked = scratch.keep(_checked(docs, F.struct("*").alias("row"), host, rules))
+    rejected = scratch.keep(host_verdicts(checked, rules, scratch).where("NOT host_kept"))
+    passing = checked.where("NOT base_failed")
+    return lookup(passing, rejected, "host", "left_anti", frequency="host_docs").select("row.*")
+
+
+def _checked(docs: DataFrame, carried: Column, host: str, rules: Rules) -> DataFrame:
+    named_host = documents.named(host).cast("string").alias("host")
+    texts = docs.select(carried, named_host, documents.text())
+    return _with_failures(measure(texts).drop("text"), rules)
 
 
 def measure(texts: DataFrame) -> DataFrame:

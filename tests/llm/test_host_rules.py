@@ -1,6 +1,7 @@
 """Quality rules and the verdicts on hosts. The texts and addresses are made up."""
 
 import random
+from statistics import mean, variance
 
 import pytest
 
@@ -81,3 +82,33 @@ def test_hosts_are_read_from_addresses(spark):
     urls = ["https://WWW.Example.org:8080/a?b", "http://blog.example.org./", "no address", None]
     hosts = bag(corpus(spark, urls), host_rules.host_of("text"))
     assert hosts == {("example.org",): 1, ("blog.example.org",): 1, (None,): 2}
+
+
+def plain_host_rates(failed_by_host):
+    """The typical failure rate, and each host's under the beta prior that matches the moments."""
+    rates = [mean(failed) for failed in failed_by_host.values()]
+    typical, noise = mean(rates), mean(1 / len(failed) for failed in failed_by_host.values())
+    correlation = (variance(rates) / (typical * (1 - typical)) - noise) / (1 - noise)
+    alpha, beta = typical * (1 / correlation - 1), (1 - typical) * (1 / correlation - 1)
+    return typical, {
+        host: (alpha + sum(failed)) / (alpha + beta + len(failed))
+        for host, failed in failed_by_host.items()
+    }
+
+
+def test_the_prior_and_the_verdicts_equal_a_plain_computation(spark, any_size):
+    generator, failed_by_host = random.Random(8), {}
+    for host in range(60):
+        rate = generator.betavariate(0.8, 2)
+        failed_by_host[f"h{host}"] = [generator.random() < rate for _ in range(1 + host % 25)]
+    flags = [(host, failed) for host, some in failed_by_host.items() for failed in some]
+    rows = [(n, prose(10 if bad else 60, n), None, host) for n, (host, bad) in enumerate(flags)]
+    typical, rates = plain_host_rates(failed_by_host)
+    good = {host for host, rate in rates.items() if 1 - rate >= (1 - typical) / 2}
+    kept = {n for n, (host, failed) in enumerate(flags) if host in good and not failed}
+    assert 0 < len(kept) < sum(not failed for _, failed in flags)
+
+    judged = host_rules.judge(corpus(spark, rows))
+    assert dict(bag(judged, "host", "host_failure_rate").keys()) == pytest.approx(rates)
+    assert {key for key, is_kept in bag(judged, "doc_id", "kept") if is_kept} == kept
+    assert {row[0] for row in bag(host_rules.keep_passing(corpus(spark, rows)))} == kept
