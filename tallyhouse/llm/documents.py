@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, may_match
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,10 +38,13 @@ def other_columns(docs: DataFrame, *replaced: str) -> list[Column]:
     return [named(name) for name in docs.columns if name.lower() not in replaced]
 
 
-def beside(docs: DataFrame, findings: DataFrame, *more: str, how: str = "left") -> DataFrame:
-    """Each document as a struct ``row``, beside the findings for its ``row_key(*more)``.
+def beside(docs: DataFrame, findings: DataFrame, *more: str) -> DataFrame:
+    """Each document as a struct ``row``, beside any stored findings for its ``row_key(*more)``.
 
-    Inside the struct, none of the caller's columns can clash with a finding.
+    Inside the struct, none of the caller's columns can clash with a finding. Documents that surely
+    have none go round the join, so their texts aren't shuffled.
     """
     keyed = docs.select(*row_key(*more), F.struct("*").alias("row"))
-    return join_null_safe(keyed, findings, ROW_KEY, how)
+    is_suspect = may_match(keyed, findings, ROW_KEY)
+    joined = join_null_safe(keyed.where(is_suspect), findings, ROW_KEY, "left")
+    return joined.unionByName(keyed.where(~is_suspect), allowMissingColumns=True)

@@ -66,7 +66,8 @@ def allot_copies(
 
     Documents with a null source form one source. Those without words get no copies. Every row is a
     document, so of repeated rows some may get one copy more than the others. Ids may be null, and
-    no rows give no rows.
+    no rows give no rows. Between equal claims hashes decide, and a last claim of exactly half a
+    document is rounded down. Other columns are ignored, and a text of any length is counted whole.
     """
     results = Scratch(docs.sparkSession, "mix")
     sized = results.keep(_sized(docs))
@@ -78,12 +79,22 @@ def allot_copies(
 def mix(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Every document unchanged, as many times as ``allot_copies`` says."""
+    """Every document with all its columns, as many times as ``allot_copies`` says.
+
+    Most get the whole copies of their source and no more. Only the others are joined row by row.
+    """
     results = Scratch(docs.sparkSession, "mix")
     with Scratch(docs.sparkSession, "mix-sizes") as scratch:
         allotted = _allot(scratch.keep(_sized(docs)), weights, share, max_copies, seed, results)
-    taken = allotted.where("whole_copies + extras > 0").select(*documents.ROW_KEY, *ALLOTMENT)
-    rows = _with_copies(documents.beside(docs, taken, "source", how="inner"), taken, results)
+    unusual = allotted.where("extras > 0 OR size = 0").select(*documents.ROW_KEY, *ALLOTMENT)
+    usual = allotted.groupBy(_source_key("source")).agg(
+        F.max("whole_copies").alias("usual_copies"), F.sum("twins").alias("members")
+    )
+    rows = documents.beside(docs, unusual, "source").select("*", _source_key("row.source"))
+    rows = lookup(rows, results.keep(usual), SOURCE_KEY, frequency="members")
+    rows = rows.withColumn("whole_copies", F.coalesce("whole_copies", "usual_copies"))
+    rows = rows.fillna({"twins": 1, "extras": 0}).select(*documents.ROW_KEY, "row", *ALLOTMENT)
+    rows = _with_copies(rows, unusual, results)
     return rows.select("row", F.explode(F.array_repeat(F.lit(1), "copies"))).select("row.*")
 
 
@@ -109,10 +120,14 @@ def _with_copies(rows: DataFrame, allotted: DataFrame, results: Scratch) -> Data
     return even.unionByName(dealt(numbered, F.col("place")))
 
 
+def _source_key(source: str) -> Column:
+    return F.struct(F.col(source).cast("string").alias("name")).alias(SOURCE_KEY)
+
+
 def _sized(docs: DataFrame) -> DataFrame:
     return docs.select(
         *documents.row_key("source"),
-        F.struct(F.col("source").cast("string").alias("name")).alias(SOURCE_KEY),
+        _source_key("source"),
         F.regexp_count(documents.text(), F.lit(documents.WORD)).cast("bigint").alias("size"),
     )
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 from statistics import mean
 
 import pytest
@@ -82,3 +83,51 @@ def test_the_target_is_met_when_one_repeated_row_is_a_third_of_all(spark, large_
 
 def test_no_documents_give_no_rows(spark):
     assert mixing.mix(corpus(spark, []), mixing.cycling_weights([1])).isEmpty()
+
+
+def plain_targets(sizes, weights, max_copies):
+    """Cap whatever overflows and share the rest again, until nothing does."""
+    capped = {}
+    while True:
+        left = sum(sizes.values()) - sum(capped.values())
+        free = {name: weight for name, weight in weights.items() if name not in capped}
+        targets = {name: left * weight / sum(free.values()) for name, weight in free.items()}
+        over = {name for name in free if targets[name] > max_copies * sizes[name]}
+        if not over:
+            return capped | targets
+        capped |= {name: max_copies * sizes[name] for name in over}
+
+
+def test_targets_of_many_sources_equal_a_plain_sharing(spark):
+    generator = random.Random(6)
+    sizes = {f"s{n:02}": int(generator.lognormvariate(4, 2)) + 1 for n in range(40)}
+    docs = corpus(spark, [document(n, size, name) for n, (name, size) in enumerate(sizes.items())])
+    allotted = mixing.allot_copies(docs, mixing.cycling_weights([5, 2, 1]))
+    expected = plain_targets(sizes, dict(zip(sizes, cycle([5, 2, 1]))), max_copies=3)
+    assert dict(bag(allotted, "source", "target").keys()) == pytest.approx(expected)
+
+
+def plain_outcomes(sizes, claims):
+    """The chance of every set of final claims, by following both outcomes of every meeting."""
+    partial = [n for n, claim in enumerate(claims) if 0 < claim < sizes[n]]
+    if len(partial) < 2:
+        return {tuple(claims): 1.0}
+    (a, b), chances = partial[:2], Counter()
+    up, down = min(sizes[a] - claims[a], claims[b]), min(claims[a], sizes[b] - claims[b])
+    for moved, chance in ((up, down / (up + down)), (-down, up / (up + down))):
+        after = [claim + moved * ((n == a) - (n == b)) for n, claim in enumerate(claims)]
+        chances.update({end: chance * p for end, p in plain_outcomes(sizes, after).items()})
+    return chances
+
+
+def test_meetings_end_as_often_in_each_way_as_plain_pivotal_rounding(spark):
+    sizes, claims, trials = (100, 40, 70, 10), (31, 23, 52, 6), 20_000
+    units = [
+        f"struct(xxhash64(id, {n}) AS lot, {size}L AS size, {claim}D AS claim)"
+        for n, (size, claim) in enumerate(zip(sizes, claims, strict=True))
+    ]
+    groups = spark.range(trials).selectExpr(f"array({', '.join(units)}) AS units")
+    ends = Counter()
+    for (met,) in groups.select(mixing._meetings(groups.units, 0)).collect():
+        ends[tuple(map({unit.size: unit.claim for unit in met}.get, sizes))] += 1 / trials
+    assert dict(ends) == pytest.approx(dict(plain_outcomes(sizes, claims)), abs=0.012)

@@ -142,6 +142,18 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert dict(values(pieces.groupBy("doc_id").sum("length"))) == tokens
 
 
+def test_each_stage_takes_null_empty_and_very_long_texts_itself(spark):
+    tokenizer, _ = tokenizers_for(spark, "byte_bpe_50k.json")
+    texts = [None, "", prose(300_000, 1)]
+    docs = with_clashes(corpus(spark, texts))
+    *stages, pieces = [stage(spark, docs, "unused") for _, stage in corpus_pipeline.STAGES]
+    everything, longest = bag(docs), bag(docs.where("doc_id = 2"))
+    assert list(map(bag, stages)) == [longest, everything, everything, longest]
+    assert dict(values(pieces.groupBy("doc_id").sum("length"))) == {
+        key: len(packed_ids(tokenizer, text, 0)) // 4 for key, text in enumerate(texts)
+    }
+
+
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     tokenizers_for(spark, "byte_bpe_50k.json")
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
