@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import host_rules, jaccard, mixing, plans, substrings
 from tallyhouse.llm.shingles import Similarity
 from tallyhouse.session import build_session
-from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.sources.scratch import Scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on a data set's documents, each stored as Parquet and read by the next."""
-    docs, (*earlier, (name, last)) = plans.read(spark, sf_dir), STAGES
+    """All stages on a data set's documents, each stored as Parquet and read by the next.
+
+    Packing stores its pieces itself, so the token ids are written only once.
+    """
+    docs, (*earlier, (_, last)) = plans.read(spark, sf_dir), STAGES
     with Scratch(spark, "stages") as scratch:
         for _, stage in earlier:
             docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), name)
+        return last(spark, docs, sf_dir)
 
 
 def main() -> None:
