@@ -38,11 +38,11 @@ def cover_pooled(members: DataFrame, chunk_weight: int, scratch: Scratch) -> Dat
     apart = scratch.keep(_survey(members))
     related = lookup(members, apart, "bucket", frequency="members")
     pooled = scratch.keep(related.withColumn("bucket", F.col("family")).select(MEMBERS).distinct())
-    costs = apart.groupBy("family").agg(F.sum("pairs").alias("pairs_apart"))
-    pools = _survey(pooled).join(costs, "family")
-    pools = pools.where(F.col("pairs") <= POOLING_ALLOWANCE * F.col("pairs_apart"))
-    alone = apart.join(pools, "family", "left_anti")
-    plans = scratch.keep(alone.unionByName(pools.drop("pairs_apart")))
+    totals = F.sum("pairs").alias("pairs_apart"), F.count("*").alias("buckets")
+    pools = _survey(pooled).join(apart.groupBy("family").agg(*totals), "family")
+    pools = scratch.keep(pools.where(F.col("pairs") <= POOLING_ALLOWANCE * F.col("pairs_apart")))
+    alone = lookup(apart, pools, "family", "left_anti", frequency="buckets")
+    plans = scratch.keep(alone.union(pools.select(alone.columns)))
     return _seats(members.select(MEMBERS).union(pooled), plans, chunk_weight)
 
 
