@@ -28,7 +28,7 @@ class Template(NamedTuple):
 # The terms of each family of licenses, and the elements that Creative Commons licenses combine.
 FAMILIES = {
     "public-domain": ("CC0", "Unlicense"),
-    "permissive": ("Apache", "BSD-2-Clause", "BSD-3-Clause", "CC-BY", "ISC", "MIT", "Zlib"),
+    "permissive": ("0BSD", "Apache", "BSD", "CC-BY", "ISC", "MIT", "Zlib"),
     "copyleft": ("AGPL", "Artistic", "CC-BY-SA", "GFDL", "GPL", "LGPL", "MPL"),
     "restricted": ("CC-BY-NC", "CC-BY-NC-ND", "CC-BY-NC-SA", "CC-BY-ND"),
     "reserved": ("All-Rights-Reserved",),
@@ -71,6 +71,10 @@ NOTICES = {
         'Licensed under the *Apache License, Version 2.0* (the "License"); you may not use this '
         "file except in compliance with the License. You may obtain a copy of the License at"
     ),
+    "BSD-Style": (
+        "Redistribution and use in source and binary forms, *with or without modification, are "
+        "permitted* provided that the following conditions are met"
+    ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose *with or "
         "without fee* is hereby granted, provided that the above copyright notice and this "

@@ -35,7 +35,7 @@ def whole_text(name):
 
 
 WHOLE_TEXTS = {
-    "permissive": "Apache-2.0 BSD-2-Clause BSD-3-Clause ISC MIT Zlib",
+    "permissive": "0BSD Apache-2.0 BSD-2-Clause BSD-3-Clause ISC MIT Zlib",
     "copyleft": "Artistic-1.0-Perl GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 "
     "LGPL-3.0 MPL-1.1 MPL-2.0",
     "public-domain": "CC0-1.0",
@@ -57,6 +57,8 @@ def test_a_whole_text_is_one_license_also_when_edited_and_rewrapped(scanner, nam
 def test_a_text_with_other_holders_or_another_heading_is_told_from_its_kin(scanner):
     regents = re.sub(r"(?i)copyright\s+holders?", "Regents", whole_text("BSD-3-Clause"))
     assert verdict(scanner, f"All rights reserved. {regents}") == ("BSD-3-Clause", "permissive")
+    reworded = f"All rights reserved. {whole_text('BSD-2-Clause')[:300]} {prose(100, 1)}"
+    assert verdict(scanner, reworded) == ("BSD-Style", "permissive")
     affero = re.sub(r"(?i)GNU\s+General", "GNU Affero General", whole_text("GPL-3.0"))
     assert verdict(scanner, affero) == ("AGPL-3.0", "copyleft")
     both = f"{whole_text('MIT')}\n{whole_text('MPL-2.0')}"
