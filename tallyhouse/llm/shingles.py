@@ -60,8 +60,7 @@ class Similarity:
 
     def count_vector(self, shingles: np.ndarray) -> np.ndarray:
         """How many of the shingles fall into each group, in the narrowest type that holds it."""
-        counts = np.bincount(_cells(shingles >> 24, self.groups), minlength=self.groups)
-        return counts.astype(np.min_scalar_type(counts.max()))
+        return _narrowed(np.bincount(_cells(shingles >> 24, self.groups), minlength=self.groups))
 
     def points(self, vectors: pa.ChunkedArray) -> np.ndarray:
         """The matrix of count vectors that are stored as bytes."""
@@ -69,6 +68,10 @@ class Similarity:
         return np.stack([np.frombuffer(row, f"u{len(row) // self.groups}") for row in stored])
 
 
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def _cells(shingles: np.ndarray, cells: int) -> np.ndarray:
     return shingles.astype(np.uint32) % cells
 
@@ -87,7 +90,7 @@ def summarize(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """For each cell of a sketch of all sets: 0, or the bits of its count above the usual one."""
-    schema = "slice int, counts binary"
+    schema = "slice int, width int, counts binary"
     # Each task sends a whole sketch, so there are no more of them than a shuffle has partitions.
     gathered = texts.coalesce(shuffle_partitions(texts.sparkSession))
     counted = tasks.map_partitions(gathered, partial(_count_cells, similarity), schema)
@@ -105,15 +108,17 @@ def _count_cells(similarity: Similarity, batches: tasks.Batches) -> Iterator[tas
         shingles = np.concatenate(similarity.sets(batch["text"]))
         np.add.at(counts, _cells(shingles, len(counts)), np.uint32(1))
     if counts.any():
-        slices = [counts[first::SKETCH_SLICES].tobytes() for first in range(SKETCH_SLICES)]
-        yield {"slice": range(SKETCH_SLICES), "counts": slices}
+        slices = [_narrowed(counts[first::SKETCH_SLICES]) for first in range(SKETCH_SLICES)]
+        widths, packed = [some.itemsize for some in slices], [some.tobytes() for some in slices]
+        yield {"slice": range(SKETCH_SLICES), "width": widths, "counts": packed}
 
 
 def _add_slices(batches: tasks.Batches) -> Iterator[tasks.Columns]:
     total = np.int64(0)
     for batch in batches:
-        total = sum((np.frombuffer(row.as_buffer(), np.uint32) for row in batch["counts"]), total)
-    yield {"slice": batch["slice"][:1], "counts": [total.tobytes()]}
+        for row in batch.to_pylist():
+            total = total + np.frombuffer(row["counts"], f"u{row['width']}")
+    yield {"slice": batch["slice"][:1], "width": [total.itemsize], "counts": [total.tobytes()]}
 
 
 def _summaries(similarity: Similarity, grades: Broadcast, batch: pa.RecordBatch) -> tasks.Columns:
