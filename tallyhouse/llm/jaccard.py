@@ -9,22 +9,24 @@
 For components, pairs that are already connected are skipped. A large neighbourhood is first linked
 within its tiles, and then only the members outside its largest component meet all others. So a
 group of near copies costs about as much as its members, not their pairs, and no link is lost.
+Where many members stay unlinked, as with form letters, ``covering`` splits the tiles once more.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import documents, tasks
+from tallyhouse.llm import covering, documents, tasks, tiles
 from tallyhouse.llm.count_tree import CountTree, reaches
 from tallyhouse.llm.shingles import Similarity, summarize
 from tallyhouse.llm.words import scramble
-from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import lookup, sifted
+from tallyhouse.operators.graphs import connected_components, merged_components
+from tallyhouse.operators.joins import lookup, may_match, sifted
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -33,7 +35,11 @@ from tallyhouse.sources.scratch import Scratch, materialize
 # down to the minimum, where a tile would otherwise exceed a partition's fair share.
 CHUNK_WEIGHT = 1 << 19
 MIN_CHUNK_WEIGHT = 1 << 13
-TILES = "tile bigint, doc_id bigint, label bigint"
+# The first tiles of a large neighbourhood only have to find its largest component.
+FIRST_TILE_MEMBERS = 64
+# A chunk holds this many times fewer count vectors than shingles, if it has no texts.
+VECTOR_WEIGHT = 32
+SUSPECTS = ", ".join(f"{name} bigint" for name in tiles.MEMBERS)
 LINKS = "high bigint, low bigint"
 
 
@@ -46,7 +52,8 @@ def components(
     with fewer words than a shingle is one shingle. A null or wordless text links with nothing.
 
     Rows that share an id are one node with all their links. A row with a null id takes no part and
-    has a null component. No rows give no rows.
+    has a null component. Other columns are ignored, whatever their names, and no rows give no rows.
+    A text of any length is read whole, and takes some thirty times its size in its task.
     """
     with tasks.working_tables(docs.sparkSession, "jaccard") as scratch:
         join = _Join(docs, similarity, chunk_weight, scratch)
@@ -74,13 +81,16 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     """Of each of the ``components``, the document with the least id, unchanged.
 
     Of several rows with that id, the one with the least hash stays. Rows with a null id belong to
-    no component, and all stay.
+    no component, and all stay. Only rows that may have to go are shuffled.
     """
-    later = components(docs, similarity).where("doc_id > component_id").select("doc_id")
-    named = docs.select(documents.doc_id(), F.struct("*").alias("row")).dropna(subset="doc_id")
-    firsts = top_per_group(named, ["doc_id"], [F.xxhash64(F.col("row").cast("string"))], 1, "place")
-    kept = firsts.join(later, "doc_id", "left_anti")
-    return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
+    is_later = F.bool_or(F.col("doc_id") > F.col("component_id")).alias("is_later")
+    ids = components(docs, similarity).groupBy("doc_id").agg(is_later, F.count("doc_id").alias("n"))
+    doubtful = materialize(ids.where("is_later OR n > 1"), "doubtful-ids")
+    named = docs.select(documents.doc_id(), F.struct("*").alias("row"))
+    may_go = F.isnotnull("doc_id") & may_match(named, doubtful, ["doc_id"])
+    kept = named.where(may_go).join(doubtful.where("is_later"), "doc_id", "left_anti")
+    firsts = top_per_group(kept, ["doc_id"], [F.xxhash64(F.col("row").cast("string"))], 1, "place")
+    return firsts.drop("place").union(named.where(~may_go)).select("row.*")
 
 
 class _Join:
@@ -103,37 +113,48 @@ class _Join:
         self._copies = copies.where("high > low").select("high", "low")
 
         self._members = scratch.keep(self._neighbourhoods())
-        weight = self._members.agg(F.sum("weight")).first()[0] or 0
-        fair_chunk = weight // (2 * shuffle_partitions(docs.sparkSession))
-        self._chunk_weight = min(chunk_weight, max(fair_chunk, MIN_CHUNK_WEIGHT))
+        self._chunk_weight = chunk_weight
 
     def components(self) -> DataFrame:
         """(node, component) for every document but the first of its component."""
-        members, keep = self._members, self._scratch.keep
-        totals = self._chunks(F.sum("weight")).alias("chunks"), F.count("*").alias("members")
-        large = keep(members.groupBy("leader").agg(*totals).where("chunks > 1"))
+        members, scratch = self._members, self._scratch
+        weight = members.agg(F.sum("weight")).first()[0] or 0
+        fair_chunk = weight // (2 * shuffle_partitions(scratch.spark))
+        chunk = min(self._chunk_weight, max(fair_chunk, MIN_CHUNK_WEIGHT))
+        totals = F.sum("weight").alias("total"), F.count("*").alias("members")
+        large = scratch.keep(members.groupBy("leader").agg(*totals).where(f"total > {chunk}"))
         sized = lookup(members, large, "leader", "left", frequency="members")
-        tiles = _own_tiles(sized.fillna({"chunks": 1}).withColumn("label", F.col("doc_id")))
-        links = self._verify(tiles, _spanning_links, LINKS).union(self._copies)
-        found = connected_components(links, self._scratch)
+        chunks = F.expr(f"ceil(greatest(total / {chunk}, members / {FIRST_TILE_MEMBERS}, 1))")
+        suspects = self._screened(_own_tiles(sized.withColumn("chunks", chunks)))
+        seats = suspects.selectExpr("bucket AS tile", "0L AS chunk", "member", "label")
+        links = self._verify(seats, suspects, _spanning_links, LINKS).union(self._copies)
+        found = connected_components(links, scratch)
         if large.isEmpty():
             return found
 
         labels = found.withColumnRenamed("node", "doc_id")
-        crowd = sized.where("chunks > 1").join(labels, "doc_id", "left")
-        label = F.coalesce("component", "doc_id").alias("label")
-        crowd = keep(crowd.select("leader", "doc_id", "weight", label))
-        tiles = keep(self._tiles_of_strays(crowd, skip_largest=True))
-        if tiles.isEmpty():
+        crowd = sized.dropna(subset="total").join(labels, "doc_id", "left").selectExpr(
+            "leader AS bucket",
+            "doc_id AS member",
+            "coalesce(component, doc_id) AS label",
+            f"{VECTOR_WEIGHT}L AS weight",
+            "min(leader) OVER (PARTITION BY doc_id) AS anchor",
+        )
+        crowd = scratch.keep(crowd)
+        suspects = self._screened(tiles.cover_pooled(crowd, self._chunk_weight, scratch))
+        if suspects.isEmpty():
             return found
-        more = keep(self._verify(tiles, _spanning_links, LINKS))
-        return found if more.isEmpty() else connected_components(more.union(found), self._scratch)
+        seats = tiles.cover(suspects, self._chunk_weight, scratch)
+        more = self._verify(seats, suspects, _spanning_links, LINKS)
+        return merged_components(found, more, scratch)
 
     def pairs(self) -> DataFrame:
         """(high, low, jaccard) for all links, some more than once."""
-        members = self._members.withColumn("label", F.col("doc_id"))
-        tiles = self._tiles_of_strays(members, skip_largest=False)
-        links = self._verify(tiles, _all_links, f"{LINKS}, jaccard double")
+        members = self._members.select("leader", "doc_id", "doc_id", "weight", "leader")
+        seats = tiles.cover(members.toDF(*tiles.MEMBERS), self._chunk_weight, self._scratch)
+        suspects = self._screened(seats)
+        seats = suspects.selectExpr("bucket AS tile", "0L AS chunk", "member", "label")
+        links = self._verify(seats, suspects, _all_links, f"{LINKS}, jaccard double")
         return links.union(self._copies.withColumn("jaccard", F.lit(1.0)))
 
     def _neighbourhoods(self) -> DataFrame:
@@ -161,43 +182,20 @@ class _Join:
         members = followers.selectExpr("leader", "doc_id", "weight", "rank = leader AS leads")
         return members.distinct()
 
-    def _chunks(self, weight: Column) -> Column:
-        return F.ceil(weight / self._chunk_weight)
-
-    def _tiles_of_strays(self, members: DataFrame, skip_largest: bool) -> DataFrame:
-        """Tiles in which every *stray* of a neighbourhood meets every member.
-
-        The members with the heaviest label are no strays if ``skip_largest``. They fill the first
-        chunks and the strays the rest; a tile is a chunk of strays and any other chunk.
-        """
-        parts = members.groupBy("leader", "label").agg(
-            F.sum("weight").alias("weight"), F.count("*").alias("members")
-        )
-        settled = F.max("weight") if skip_largest else F.lit(0)
-        plans = parts.groupBy("leader").agg(
-            F.max_by("label", F.struct("weight", "label")).alias("heaviest"),
-            self._chunks(settled).alias("settled"),
-            self._chunks(F.sum("weight") - settled).alias("strays"),
-            F.sum("members").alias("members"),
-        )
-        plans = self._scratch.keep(plans.where("strays > 0"))
-        is_stray = (F.col("settled") == 0) | (F.col("label") != F.col("heaviest"))
-        lot = F.xxhash64("doc_id", "leader")
-        own = F.when(is_stray, F.col("settled") + F.pmod(lot, "strays"))
-        own = own.otherwise(F.pmod(lot, F.greatest("settled", F.lit(1))))
-        lowest = F.when(is_stray, 0).otherwise(F.col("settled"))
-        others = F.explode(F.sequence(lowest, F.col("settled") + F.col("strays") - 1))
-        tile = F.xxhash64("leader", F.least(own, "other"), F.greatest(own, "other"))
-        planned = lookup(members, plans, "leader", frequency="members").withColumn("other", others)
-        return planned.select(tile.alias("tile"), "doc_id", "label")
-
-    def _verify(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
-        """What ``report`` finds among the surviving pairs of rows of (tile, doc_id, label)."""
+    def _screened(self, seats: DataFrame) -> DataFrame:
+        """The members of tiles that have a surviving pair, stored in buckets that those connect."""
         vectors = sifted(self._sets.select("doc_id", "counts"), self._members, ["doc_id"])
+        placed = seats.join(vectors.withColumnRenamed("doc_id", "member"), "member")
         screen = partial(_screen, self._similarity)
-        suspects = self._scratch.keep(_by_tile(tiles.join(vectors, "doc_id"), screen, TILES))
-        fetched = suspects.join(sifted(self._texts, suspects, ["doc_id"]), "doc_id")
-        return _by_tile(fetched, partial(_compare, self._similarity, report), schema)
+        return self._scratch.keep(tiles.map_tiles(placed, screen, SUSPECTS))
+
+    def _verify(
+        self, seats: DataFrame, suspects: DataFrame, report: Callable, schema: str
+    ) -> DataFrame:
+        """What ``report`` finds among the surviving pairs in tiles of stored suspects."""
+        texts = sifted(self._texts.withColumnRenamed("doc_id", "member"), suspects, ["member"])
+        compare = partial(_compare, self._similarity, report)
+        return tiles.map_tiles(seats.join(texts, "member"), compare, schema)
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
@@ -210,25 +208,20 @@ def _own_tiles(members: DataFrame) -> DataFrame:
         .otherwise(F.array(own))
     )
     placed = members.withColumn("chunk", F.explode(chunks))
-    return placed.select(F.xxhash64("leader", "chunk").alias("tile"), "doc_id", "label")
-
-
-def _by_tile(rows: DataFrame, work: Callable[[pa.Table], tasks.Columns], schema: str) -> DataFrame:
-    def run(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-        return map(work, tasks.whole_groups(batches, "tile"))
-
-    return tasks.map_partitions(rows.repartition("tile").sortWithinPartitions("tile"), run, schema)
+    tile = "xxhash64(leader, chunk) AS tile"
+    return placed.selectExpr(tile, "chunk", "doc_id AS member", "doc_id AS label")
 
 
 def _screen(similarity: Similarity, rows: pa.Table) -> tasks.Columns:
     """Smaller tiles: the members that surviving pairs connect. Members without one are left out."""
-    tiles, labels = rows["tile"].to_numpy(), rows["label"].to_numpy()
-    seats = scramble(scramble(labels.view(np.uint64)) + tiles.view(np.uint64)).view(np.int64)
-    tree = CountTree(tiles, similarity.points(rows["counts"]), similarity.ratio)
-    clusters = tree.connect(seats, lambda left, right: True)
+    tile, labels = rows["tile"].to_numpy(), rows["label"].to_numpy()
+    seats = scramble(scramble(labels.view(np.uint64)) + tile.view(np.uint64)).view(np.int64)
+    points = similarity.points(rows["counts"])
+    clusters = covering.connect(tile, points, similarity.ratio, seats, lambda left, right: True)
     kept = np.isin(clusters, clusters[clusters != seats])
-    columns = {"tile": clusters, "doc_id": rows["doc_id"].to_numpy(), "label": labels}
-    return {name: values[kept] for name, values in columns.items()}
+    weights = points.sum(axis=1, dtype=np.int64) + similarity.groups
+    columns = clusters, rows["member"].to_numpy(), labels, weights, clusters
+    return {name: values[kept] for name, values in zip(tiles.MEMBERS, columns, strict=True)}
 
 
 def _compare(similarity: Similarity, report: Callable, rows: pa.Table) -> tasks.Columns:
@@ -242,16 +235,24 @@ def _compare(similarity: Similarity, report: Callable, rows: pa.Table) -> tasks.
         overlap = np.count_nonzero(both[1:] == both[:-1])
         return overlap / (len(both) - overlap) if reaches(overlap, len(both), ratio) else 0.0
 
-    tree = CountTree(rows["tile"].to_numpy(), points, ratio)
-    return report(tree, rows["label"].to_numpy(), jaccard)
+    return report(rows["tile"].to_numpy(), points, ratio, rows["label"].to_numpy(), jaccard)
 
 
-def _spanning_links(tree: CountTree, labels: np.ndarray, jaccard: Callable) -> tasks.Columns:
-    least = tree.connect(labels, jaccard)
+def _spanning_links(
+    tile: np.ndarray, points: np.ndarray, ratio: Fraction, labels: np.ndarray, jaccard: Callable
+) -> tasks.Columns:
+    least = covering.connect(tile, points, ratio, labels, jaccard)
     return {"high": labels[least != labels], "low": least[least != labels]}
 
 
-def _all_links(tree: CountTree, labels: np.ndarray, jaccard: Callable) -> tasks.Columns:
-    scored = ((labels[list(pair)], jaccard(*pair)) for pair in tree.survivors(labels))
+def _all_links(
+    tile: np.ndarray, points: np.ndarray, ratio: Fraction, labels: np.ndarray, jaccard: Callable
+) -> tasks.Columns:
+    pairs = {
+        tuple(sorted(some[list(pair)]))
+        for some, parts in covering.rounds(tile, points, ratio, labels)
+        for pair in CountTree(parts, points[some], ratio).survivors(labels[some])
+    }
+    scored = ((labels[list(pair)], jaccard(*pair)) for pair in pairs)
     links = [(ends.max(), ends.min(), score) for ends, score in scored if score]
     return {name: [link[n] for link in links] for n, name in enumerate(("high", "low", "jaccard"))}

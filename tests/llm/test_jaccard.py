@@ -3,14 +3,17 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import jaccard
+from tallyhouse.llm import covering, jaccard
 from tallyhouse.llm.shingles import Similarity
 from tests.llm.support import (
     ODD_TEXTS,
     bag,
     corpus,
+    form_letters,
     least_reachable,
     prose,
     shingle_set,
@@ -53,6 +56,36 @@ def test_components_lose_no_link(spark, large_tables, words, threshold, chunk_we
     assert bag(found) == expected_components(rows, words, threshold)
 
 
+def links_by_matrix(texts, percent):
+    """All similar pairs of texts that have few shingles between them, from one matrix product."""
+    sets = [shingle_set(text, 3) for text in texts]
+    holds = np.array([[one in some for some in sets] for one in set().union(*sets)], np.float32)
+    overlaps, sizes = holds.T @ holds, holds.sum(axis=0)
+    is_link = 100 * overlaps >= percent * (sizes[:, None] + sizes - overlaps)
+    return list(map(tuple, np.argwhere(np.triu(is_link, 1)).tolist()))
+
+
+def test_form_letters_lose_no_link(spark):
+    texts = form_letters(3000, slots=16)
+    links, similarity = links_by_matrix(texts, 90), Similarity(3, 0.9)
+    found = jaccard.components(corpus(spark, texts), similarity)
+    assert len(links) > 300
+    assert dict(bag(found, "doc_id", "component_id").keys()) == least_reachable(range(3000), links)
+
+
+def test_a_crowd_is_split_into_few_pairs_that_hold_all_similar_ones():
+    texts, similarity = form_letters(4000), Similarity(3, 0.9)
+    counts = np.stack(list(map(similarity.count_vector, similarity.sets(pa.array(texts)))))
+    unseen, compared = set(links_by_matrix(texts, 90)), 0
+    assert unseen
+    for points, parts in covering.rounds(np.zeros(4000), counts, similarity.ratio, np.arange(4000)):
+        part_of, sizes = dict(zip(points, parts, strict=True)), np.bincount(parts)
+        unseen = {(a, b) for a, b in unseen if part_of.get(a, -1) != part_of.get(b, -2)}
+        compared += (sizes * (sizes - 1)).sum() // 2
+    assert not unseen
+    assert compared < 0.1 * 4000**2 / 2
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     rows, firsts = families(), {}
     copies = [(firsts.setdefault(shingle_set(text, 3), key), key) for key, text in rows if text]
