@@ -1,13 +1,13 @@
 """Reading JSON documents of any depth and size as VARIANT values.
 
-A parsed row has the columns ``document``, ``fragments`` and ``long_texts``. The last two are null
-unless the text was too large for Spark and had to be cut up; ``entries`` and ``as_text`` then
-follow the references into them.
+A parsed row has the column ``document``. If any text of a table was too large for Spark and had to
+be cut up, its rows also have ``fragments`` and ``long_texts``, which a ``Reader`` then consults.
 """
 
 import secrets
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -39,7 +39,7 @@ SAFE_BRACKETS = 990
 SAFE_DIGITS = 330
 
 # Only a JSON string casts from VARIANT to binary, whereas any value casts to string. Reading a
-# field with this type and passing it through ``as_text`` therefore gives null for other values.
+# field with this type and passing it through ``Reader.text`` therefore gives null for other values.
 JSON_STRING = "binary"
 
 # Nearly all nodes of a chart of accounts lie within this many levels of its top.
@@ -55,21 +55,21 @@ def parse(rows: DataFrame, shape: oversized.Shape) -> DataFrame:
     rather than for a fault, and such a row needs ``parse_oversized``.
     """
     tried = with_columns_once(rows, document=_whole_document(shape))
-    return tried.withColumns(
-        {
-            "fragments": F.lit(None).cast("array<variant>"),
-            "long_texts": F.lit(None).cast("map<string,string>"),
-            "is_oversized": F.isnull("document") & _may_exceed_a_limit(),
-        }
-    )
+    return tried.withColumn("is_oversized", F.isnull("document") & _may_exceed_a_limit())
+
+
+def count_oversized(rows: DataFrame, shape: oversized.Shape) -> int:
+    """How many rows ``parse`` finds oversized. Only those that could reach a limit are parsed."""
+    sized = with_columns_once(rows.select("body"), is_large=_may_exceed_a_limit())
+    return sized.where(F.when(F.col("is_large"), _whole_document(shape).isNull())).count()
 
 
 def parse_oversized(rows: DataFrame, text: str, shape: oversized.Shape) -> DataFrame:
     """Parse the column ``text`` of rows from ``parse`` again, after Python has cut it up.
 
-    The shuffle gives huge documents a task each, and leaves a single idle task if there are none.
+    This adds ``fragments`` and ``long_texts``. The shuffle gives huge documents a task each.
     """
-    dealt = rows.drop(*_parsed_pieces()).hint("rebalance")
+    dealt = rows.drop("document").hint("rebalance")
     pieces = with_columns_once(dealt, pieces=_cut_up(text, shape))
     return with_columns_once(pieces, **_parsed_pieces()).drop("pieces")
 
@@ -96,7 +96,8 @@ def _may_exceed_a_limit() -> Column:
     brackets = size - F.octet_length(F.replace(F.replace("body", F.lit("{")), F.lit("[")))
     has_long_number = F.col("body").rlike(f"[0-9]{{{SAFE_DIGITS}}}")
     is_large = (size >= SAFE_BYTES) | (brackets >= SAFE_BRACKETS) | has_long_number
-    return F.isnotnull("body") & is_large
+    is_cut_off = F.col("body").startswith("{") & ~F.btrim("body", F.lit(" \t\r\n")).endswith("}")
+    return F.isnotnull("body") & ~is_cut_off & is_large
 
 
 @built_once
@@ -126,23 +127,6 @@ def is_complete(document: Column) -> Column:
     return marked & F.try_variant_get(document, "$[2]", "variant").isNull()
 
 
-def entries(value: Column, read: Step) -> Column:
-    """The array that ``read`` makes of a value, also if that has been moved out into fragments."""
-    return F.coalesce(_moved_entries(value, "$", read), read(value))
-
-
-def list_field(document: Column, path: str, list_type: str) -> Column:
-    """Like ``field``, for a list that may have been moved out into fragments."""
-    moved = _moved_entries(document, f"$[0].{path}", lambda part: part.try_cast(list_type))
-    return F.coalesce(moved, field(document, path, list_type))
-
-
-def _moved_entries(value: Column, path: str, read: Step) -> Column:
-    first = F.try_variant_get(value, f"{path}.{MARK}.first", "int")
-    count = F.try_variant_get(value, f"{path}.{MARK}.count", "int")
-    return F.flatten(F.transform(F.slice("fragments", first, count), read))
-
-
 def field(document: Column, path: str, sql_type: str) -> Column:
     """The value at a dotted path, null if it is absent or of another shape."""
     return F.try_variant_get(document, f"$[0].{path}", sql_type)
@@ -155,19 +139,55 @@ def has_value(document: Column, path: str) -> Column:
     return is_object | is_list | field(document, path, "string").isNotNull()
 
 
-def as_text(value: Column) -> Column:
-    """The whole text of a value that was read as a string or as ``JSON_STRING``."""
-    text = value.cast("string")
-    return F.coalesce(F.try_element_at("long_texts", text), text)
+class Reader(NamedTuple):
+    """Reads lists and texts. References cost time, so it only follows them where any can be."""
+
+    follows_references: bool
+
+    @classmethod
+    def of(cls, parsed: DataFrame) -> "Reader":
+        return cls("fragments" in parsed.columns)
+
+    def entries(self, value: Column, read: Step) -> Column:
+        """The array that ``read`` makes of a value, also if that was moved out into fragments."""
+        return self._or_moved(read(value), value, "$", read)
+
+    def list_field(self, document: Column, path: str, list_type: str) -> Column:
+        """Like ``field``, for a list that may have been moved out into fragments."""
+        in_place = field(document, path, list_type)
+        return self._or_moved(in_place, document, f"$[0].{path}", lambda v: v.try_cast(list_type))
+
+    def text(self, value: Column) -> Column:
+        """The whole text of a value that was read as a string or as ``JSON_STRING``."""
+        text = value.cast("string")
+        if not self.follows_references:
+            return text
+        return F.coalesce(F.try_element_at("long_texts", text), text)
+
+    def texts(self, values: Column) -> Column:
+        """``text`` for each value of an array."""
+        if not self.follows_references:
+            return values.cast("array<string>")
+        return F.transform(values, self.text)
 
+    def pieces(self) -> Column:
+        """The number of pieces that the row's document is in."""
+        if not self.follows_references:
+            return F.lit(1)
+        return F.greatest(F.size("fragments"), F.lit(0)) + 1
 
-def as_texts(values: Column) -> Column:
-    """``as_text`` for each value of an array."""
-    texts = values.cast("array<string>")
-    return F.when(F.isnull("long_texts"), texts).otherwise(F.transform(values, as_text))
+    def _or_moved(self, in_place: Column, value: Column, path: str, read: Step) -> Column:
+        if not self.follows_references:
+            return in_place
+        first = F.try_variant_get(value, f"{path}.{MARK}.first", "int")
+        count = F.try_variant_get(value, f"{path}.{MARK}.count", "int")
+        moved = F.flatten(F.transform(F.slice("fragments", first, count), read))
+        return F.coalesce(moved, in_place)
 
 
-def flatten_tree(roots: Column, children_of: Step, fields: schemas.Schema) -> Column:
+def flatten_tree(
+    reader: Reader, roots: Column, children_of: Step, fields: schemas.Schema
+) -> Column:
     """An array of all nodes of the trees that start at ``roots``, level by level.
 
     A node is a struct with the given ``fields`` and an array ``below``, its unread children;
@@ -206,8 +226,7 @@ def flatten_tree(roots: Column, children_of: Step, fields: schemas.Schema) -> Co
 
     def with_deeper_levels(walk: Column) -> Column:
         sixty_four_levels = partial(repeat, 8, partial(repeat, 8, descend))
-        pieces = F.greatest(F.size("fragments"), F.lit(0)) + 1
-        deeper = repeat(8 * pieces, sixty_four_levels, start(walk["level"]))["seen"]
+        deeper = repeat(8 * reader.pieces(), sixty_four_levels, start(walk["level"]))["seen"]
         is_deep = F.size(walk["level"]) > 0
         return F.when(is_deep, F.concat(walk["seen"], deeper)).otherwise(walk["seen"])
 

@@ -6,6 +6,7 @@ Loads append: the same input loaded twice counts twice. To make a load safe to r
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -62,11 +63,11 @@ def write_documents(
     An invalid document loads nothing and stops no other. It is listed with its reason and its text.
     Each document is read and parsed once for both purposes.
     """
-    parsed = {
-        source: exports.export_format(source).parser.first_try(table).drop("body").persist()
-        for source, table in documents.items()
-    }
-    try:
+    with ExitStack() as caches:
+        parsed = {
+            source: caches.enter_context(exports.export_format(source).parser.cached(table))
+            for source, table in documents.items()
+        }
         listed = exports.validate(parsed).withColumn("run_id", F.lit(run.result.run_id))
         counts = run.change.append("load_documents", listed).agg(
             F.count("*"), F.count_if(F.col("status") != VALID)
@@ -77,9 +78,6 @@ def write_documents(
         (run.result.documents, run.result.invalid_documents), _ = run_together(
             run.change.spark, counts.first, partial(write_records, run, records, rules, merge)
         )
-    finally:
-        for table in parsed.values():
-            table.unpersist()
 
 
 def load_exports(

@@ -8,20 +8,14 @@
 Inside a valid envelope, a list, an object or a name of the wrong JSON type counts as absent.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import built_once, with_columns_once
 from tallyhouse.functions import money
-from tallyhouse.functions.nested import (
-    JSON_STRING,
-    as_text,
-    as_texts,
-    entries,
-    field,
-    flatten_tree,
-    has_value,
-)
+from tallyhouse.functions.nested import JSON_STRING, Reader, field, flatten_tree, has_value
 from tallyhouse.functions.oversized import Shape
 from tallyhouse.functions.text import strip
 from tallyhouse.sources import documents as export_files
@@ -59,7 +53,7 @@ SHAPE = Shape(
 )
 
 
-def _envelope_fault(document: Column) -> Column:
+def _envelope_fault(_: Reader, document: Column) -> Column:
     return (
         F.when(~has_value(document, "data.Header"), "missing_header")
         .when(~has_value(document, "data.Columns"), "missing_columns")
@@ -87,16 +81,16 @@ def section_type(group: Column) -> Column:
 
 
 @built_once
-def _money_columns() -> Column:
+def _money_columns(reader: Reader) -> Column:
     """A report's Money columns in order, each with its title and the last of each metadata pair."""
 
     def period(column: Column) -> Column:
         def last_value(name: str) -> Column:
             pairs = F.filter(column["MetaData"], lambda pair: pair["Name"] == name)
-            return as_text(F.try_element_at(pairs, F.lit(-1))["Value"])
+            return reader.text(F.try_element_at(pairs, F.lit(-1))["Value"])
 
         return F.struct(
-            as_text(column["ColTitle"]).alias("title"),
+            reader.text(column["ColTitle"]).alias("title"),
             last_value("StartDate").alias("start_date"),
             last_value("EndDate").alias("end_date"),
             last_value("ColKey").alias("col_key"),
@@ -109,11 +103,11 @@ def _money_columns() -> Column:
 
 def _valid_reports(documents: DataFrame) -> DataFrame:
     """The valid documents with their ``currency`` and their Money columns as ``periods``."""
-    currency = as_text(field(F.col("document"), "data.Header.Currency", "string"))
+    reports = parse(documents).where(F.col("status") == export_files.VALID)
+    reader = Reader.of(reports)
+    currency = reader.text(field(F.col("document"), "data.Header.Currency", "string"))
     return with_columns_once(
-        parse(documents).where(F.col("status") == export_files.VALID),
-        currency=F.coalesce(currency, F.lit("USD")),
-        periods=_money_columns(),
+        reports, currency=F.coalesce(currency, F.lit("USD")), periods=_money_columns(reader)
     )
 
 
@@ -132,13 +126,13 @@ def _row_list(entry: Column) -> Column:
     return F.when(entry.isNotNull(), listed)
 
 
-def _child_nodes(parent: Column) -> Column:
+def _child_nodes(reader: Reader, parent: Column) -> Column:
     """The rows directly below a node, with the type and the parent account that they inherit."""
 
     def node(row: Column, offset: Column) -> Column:
         is_data = row["type"] == "Data"
-        announced = F.when(row["type"] == "Section", section_type(as_text(row["group"])))
-        name = strip(as_text(F.get(row["ColData"], 0)["value"]))
+        announced = F.when(row["type"] == "Section", section_type(reader.text(row["group"])))
+        name = strip(reader.text(F.get(row["ColData"], 0)["value"]))
         named_parent = F.when(parent["account_name"] != "", parent["account_name"])
         return F.struct(
             F.concat(parent["path"], F.array(offset + 1)).alias("path"),
@@ -146,27 +140,29 @@ def _child_nodes(parent: Column) -> Column:
             F.when(is_data, name).alias("account_name"),
             F.coalesce(announced, parent["account_type"]).alias("account_type"),
             F.coalesce(named_parent, parent["parent_account"]).alias("parent_account"),
-            as_texts(row["ColData"]["value"]).alias("cells"),
-            entries(row["Rows"]["Row"], _row_list).alias("below"),
+            reader.texts(row["ColData"]["value"]).alias("cells"),
+            reader.entries(row["Rows"]["Row"], _row_list).alias("below"),
         )
 
     return F.transform(parent["below"], node)
 
 
 @built_once
-def _top_node() -> Column:
+def _top_node(reader: Reader) -> Column:
+    top_rows = field(F.col("document"), "data.Rows.Row", "variant")
     return F.struct(
         F.array().cast("array<int>").alias("path"),
         F.lit(None).cast("string").alias("account_name"),
         F.lit("other").alias("account_type"),
         F.lit(None).cast("string").alias("parent_account"),
-        entries(field(F.col("document"), "data.Rows.Row", "variant"), _row_list).alias("below"),
+        reader.entries(top_rows, _row_list).alias("below"),
     )
 
 
 @built_once
-def _all_nodes() -> Column:
-    return flatten_tree(_child_nodes(F.col("top")), _child_nodes, NODE)
+def _all_nodes(reader: Reader) -> Column:
+    children_of = partial(_child_nodes, reader)
+    return flatten_tree(reader, children_of(F.col("top")), children_of, NODE)
 
 
 def rows(documents: DataFrame) -> DataFrame:
@@ -175,9 +171,10 @@ def rows(documents: DataFrame) -> DataFrame:
     ``path`` holds the positions from the top down, so it sorts in document order. ``cells`` are the
     texts after the name: the i-th belongs to the i-th of ``periods``, whatever other columns exist.
     """
-    reports = with_columns_once(_valid_reports(documents), top=_top_node())
-    nodes = reports.select(
-        "doc_id", "sort_name", "currency", "periods", F.inline_outer(_all_nodes())
+    reports = _valid_reports(documents)
+    reader = Reader.of(reports)
+    nodes = with_columns_once(reports, top=_top_node(reader)).select(
+        "doc_id", "sort_name", "currency", "periods", F.inline_outer(_all_nodes(reader))
     )
     return nodes.withColumn("cells", F.slice("cells", 2, F.size("periods")))
 

@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyarrow import fs
@@ -29,6 +30,8 @@ FILE_COLUMNS = (
     "string(content) AS body",
 )
 
+EnvelopeFault = Callable[[nested.Reader, Column], Column]
+
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.json`` file of a folder, in the documents schema.
@@ -127,36 +130,50 @@ class Parser:
     """
 
     shape: Shape
-    envelope_fault: Callable[[Column], Column]
+    envelope_fault: EnvelopeFault
 
-    def first_try(self, documents: DataFrame) -> DataFrame:
-        """The part of ``parse`` that stays in the JVM. Cache this to read documents only once."""
+    def parse(self, documents: DataFrame) -> DataFrame:
+        """Add the ``document``, its ``status`` and, unless that is valid, its ``invalid_body``.
+
+        A quick pass first looks for documents that Spark refuses for their size. If there are any,
+        they alone take a branch through Python. Documents that are parsed already stay as they are.
+        """
+        if "document" in documents.columns:
+            return documents
+        tried = self._first_try(documents)
+        return self._recovered(tried) if nested.count_oversized(documents, self.shape) else tried
+
+    @contextmanager
+    def cached(self, documents: DataFrame) -> Iterator[DataFrame]:
+        """``parse`` without ``body``, for several uses. Each document is read only once."""
+        tried = self._first_try(documents).drop("body").persist()
+        try:
+            yield self._recovered(tried) if tried.where("is_oversized").count() else tried
+        finally:
+            tried.unpersist()
+
+    def _first_try(self, documents: DataFrame) -> DataFrame:
         # Without this Spark refuses an object with a repeated key; with it the last one counts.
         documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         if "sort_name" not in documents.columns:
             documents = documents.withColumn("sort_name", F.lit(None).cast("string"))
         return self._judged(nested.parse(documents, self.shape), "body")
 
-    def parse(self, documents: DataFrame) -> DataFrame:
-        """Add the ``document``, its ``status`` and, unless that is valid, its ``invalid_body``.
-
-        Documents that Spark may have refused for their size take a branch of their own, through
-        Python. No other document comes near it.
-        """
-        tried = documents if "status" in documents.columns else self.first_try(documents)
-        recovered = nested.parse_oversized(tried.where("is_oversized"), "invalid_body", self.shape)
-        return tried.where("NOT is_oversized").unionByName(self._judged(recovered, "invalid_body"))
+    def _recovered(self, tried: DataFrame) -> DataFrame:
+        cut_up = nested.parse_oversized(tried.where("is_oversized"), "invalid_body", self.shape)
+        whole = tried.where("NOT is_oversized")
+        return whole.unionByName(self._judged(cut_up, "invalid_body"), allowMissingColumns=True)
 
     def _judged(self, parsed: DataFrame, text: str) -> DataFrame:
-        judged = parsed.withColumn("status", _status(self.envelope_fault))
+        judged = parsed.withColumn("status", _status(self.envelope_fault, nested.Reader.of(parsed)))
         return judged.withColumn("invalid_body", F.when(F.col("status") != VALID, F.col(text)))
 
 
 @built_once
-def _status(envelope_fault: Callable[[Column], Column]) -> Column:
+def _status(envelope_fault: EnvelopeFault, reader: nested.Reader) -> Column:
     document = F.col("document")
     return (
         F.when(~nested.is_complete(document), "invalid_json")
         .when(~nested.has_value(document, "data"), "missing_data")
-        .otherwise(F.coalesce(envelope_fault(document), F.lit(VALID)))
+        .otherwise(F.coalesce(envelope_fault(reader, document), F.lit(VALID)))
     )

@@ -8,12 +8,14 @@
 Inside a valid envelope, a list, an object or a name of the wrong JSON type counts as absent.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import built_once
 from tallyhouse.functions import money
-from tallyhouse.functions.nested import JSON_STRING, as_text, entries, flatten_tree, list_field
+from tallyhouse.functions.nested import JSON_STRING, Reader, flatten_tree
 from tallyhouse.functions.oversized import Shape
 from tallyhouse.functions.text import is_blank, strip
 from tallyhouse.sources import documents as export_files
@@ -51,10 +53,10 @@ SHAPE = Shape(
 )
 
 
-def _envelope_fault(document: Column) -> Column:
+def _envelope_fault(reader: Reader, document: Column) -> Column:
     # Read as a variant, a key that holds null is still present.
     both_keys = "struct<period_start: variant, period_end: variant>"
-    bounds = list_field(document, "data", f"array<{both_keys}>")
+    bounds = reader.list_field(document, "data", f"array<{both_keys}>")
     first = F.get(bounds, 0)
     return (
         F.when(bounds.isNull(), "data_not_list")
@@ -73,10 +75,11 @@ def parse(documents: DataFrame) -> DataFrame:
 
 def periods(documents: DataFrame) -> DataFrame:
     """One row per period of each valid statement, with its sections and items as ``nodes``."""
+    parsed = parse(documents)
+    walked = F.posexplode(_walked_periods(Reader.of(parsed))).alias("offset", "period")
     return (
-        parse(documents)
-        .where(F.col("status") == export_files.VALID)
-        .select("doc_id", "sort_name", F.posexplode(_walked_periods()).alias("offset", "period"))
+        parsed.where(F.col("status") == export_files.VALID)
+        .select("doc_id", "sort_name", walked)
         .selectExpr(
             "doc_id",
             "sort_name",
@@ -91,56 +94,56 @@ def periods(documents: DataFrame) -> DataFrame:
     )
 
 
-def _item_list(value: Column) -> Column:
-    return entries(value, lambda part: part.try_cast(ITEMS))
+def _item_list(reader: Reader, value: Column) -> Column:
+    return reader.entries(value, lambda part: part.try_cast(ITEMS))
 
 
 def _node(
-    item: Column, path: Column, account_type: Column, parent: Column, is_named: Column
+    reader: Reader, item: Column, path: Column, kind: Column, parent: Column, is_named: Column
 ) -> Column:
     return F.struct(
         path.alias("path"),
-        account_type.alias("account_type"),
+        kind.alias("account_type"),
         item.isNotNull().alias("is_present"),
         is_named.alias("is_named"),
-        as_text(item["name"]).alias("name"),
+        reader.text(item["name"]).alias("name"),
         parent.alias("parent_name"),
-        as_text(item["value"]).alias("value"),
-        as_text(item["account_id"]).alias("source_account_id"),
-        _item_list(item["line_items"]).alias("below"),
+        reader.text(item["value"]).alias("value"),
+        reader.text(item["account_id"]).alias("source_account_id"),
+        _item_list(reader, item["line_items"]).alias("below"),
     )
 
 
-def _section_nodes(listed: Column) -> Column:
+def _section_nodes(reader: Reader, listed: Column) -> Column:
     def node(section: Column, offset: Column) -> Column:
         no_parent = F.lit(None).cast("string")
-        return _node(section, F.array(offset + 1), listed["account_type"], no_parent, F.lit(True))
+        return _node(reader, section, F.array(offset + 1), listed["kind"], no_parent, F.lit(True))
 
     return F.transform(F.coalesce(listed["sections"], F.array()), node)
 
 
-def _item_nodes(parent: Column) -> Column:
+def _item_nodes(reader: Reader, parent: Column) -> Column:
     def node(item: Column, offset: Column) -> Column:
         path = F.concat(parent["path"], F.array(offset + 1))
-        is_named = parent["is_named"] & ~is_blank(as_text(item["name"]))
-        return _node(item, path, parent["account_type"], parent["name"], is_named)
+        is_named = parent["is_named"] & ~is_blank(reader.text(item["name"]))
+        return _node(reader, item, path, parent["account_type"], parent["name"], is_named)
 
     return F.transform(parent["below"], node)
 
 
 @built_once
-def _walked_periods() -> Column:
+def _walked_periods(reader: Reader) -> Column:
     def walked(period: Column) -> Column:
         lists = [
-            F.struct(F.lit(kind).alias("account_type"), _item_list(period[name]).alias("sections"))
+            F.struct(F.lit(kind).alias("kind"), _item_list(reader, period[name]).alias("sections"))
             for name, kind in SECTION_LISTS.items()
         ]
-        sections = F.flatten(F.transform(F.array(*lists), _section_nodes))
-        nodes = flatten_tree(sections, _item_nodes, NODE)
-        texts = [as_text(period[name]).alias(name) for name in PERIOD_TEXTS]
+        sections = F.flatten(F.transform(F.array(*lists), partial(_section_nodes, reader)))
+        nodes = flatten_tree(reader, sections, partial(_item_nodes, reader), NODE)
+        texts = [reader.text(period[name]).alias(name) for name in PERIOD_TEXTS]
         return F.struct(*texts, nodes.alias("nodes"))
 
-    return F.transform(list_field(F.col("document"), "data", PERIODS), walked)
+    return F.transform(reader.list_field(F.col("document"), "data", PERIODS), walked)
 
 
 def items(documents: DataFrame) -> DataFrame:

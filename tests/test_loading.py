@@ -1,5 +1,6 @@
 """Loads from files and records to the star, the rejects and the run log."""
 
+import json
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
@@ -97,6 +98,13 @@ def test_reports_over_the_loaded_samples(started):
     ]
 
 
+def test_a_document_beyond_the_parser_loads_beside_an_ordinary_one(warehouse, tmp_path):
+    deep = f'{json.dumps(STATEMENT)[:-1]}, "unread": {"[" * 2000}{"]" * 2000}}}'
+    folder = export_folder(tmp_path / "statements", STATEMENT, deep, deep[:-1])
+    result = loading.load_exports(warehouse, "rootfi", folder)
+    assert (result.documents, result.invalid_documents, result.amount_loaded) == (3, 1, 1200)
+
+
 def test_first_start_fails_without_facts(warehouse, tmp_path):
     with pytest.raises(WarehouseError, match="no facts"):
         lifecycle.first_start(warehouse, {"rootfi": export_folder(tmp_path / "none")})

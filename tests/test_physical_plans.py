@@ -11,9 +11,11 @@ from tallyhouse.operators.star import Star
 from tallyhouse.plans import analyses, breakdowns, extraction, quality, records, reports, upkeep
 from tallyhouse.reports import standard
 from tallyhouse.session import using_settings
+from tallyhouse.sources import column_reports
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Snapshot
-from tests.support import account, fact, frame, keyed
+from tests.samples import REPORT
+from tests.support import account, documents, fact, frame, keyed
 
 
 @pytest.fixture
@@ -33,14 +35,19 @@ def data_dir(data_root):
 @pytest.mark.parametrize(
     "plan", [extraction.extract_column_reports, extraction.extract_period_statements]
 )
-def test_ordinary_documents_are_parsed_once_and_meet_no_python(spark, data_dir, plan):
-    text = plan(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
-    ordinary, refused, _ = text.split("FileScan")
-    whole_body = r"parseJson\(concat\(\[, regexp_replace\(body"
-    assert len(re.findall(whole_body, ordinary)) == 1
-    assert not re.search("Python|Join|hashpartitioning", ordinary)
-    steps = "Python", r"Filter isnull\(document", whole_body, r"Filter [^\n]*octet_length\(body"
-    assert re.search(".*".join(steps), refused, re.DOTALL)
+def test_ordinary_documents_are_parsed_once_and_meet_no_python(spark, data_dir, explained, plan):
+    text = explained(plan(spark, data_dir))
+    assert text.count("parseJson(") == 1
+    assert not re.search("Python|Union|Join|hashpartitioning", text)
+
+
+def test_only_refused_documents_take_the_branch_through_python(spark):
+    parsed = column_reports.parse(documents(spark, REPORT, "[" * 2000 + "]" * 2000))
+    text = parsed._jdf.queryExecution().executedPlan().toString()
+    ordinary, _, refused = text.partition("ArrowEvalPython")
+    assert "Scan" in ordinary
+    assert "Filter isnull(document" in refused
+    assert "Python" not in refused
 
 
 def test_cleaning_parses_each_value_once_in_the_jvm(spark, data_dir, explained):
