@@ -6,6 +6,7 @@
 3. A branch picks one wording for each thing. So two wordings under one heading are synonyms if many
    branches use either but none uses both, such as "Raw Materials" and "Materials Bought". Synonyms
    of synonyms are one cluster.
+4. Where accountants have compared pairs of accounts, their verdicts merge these clusters further.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import is_small
 from tallyhouse.functions import money
 from tallyhouse.functions.text import words
+from tallyhouse.models import pair_reviews
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.hierarchy import parent_links
 from tallyhouse.operators.joins import lookup
@@ -34,19 +36,27 @@ MIN_INHERITED_SHARE = 0.3
 MIN_EXPECTED_BRANCHES = 2.5
 
 
-def cluster_accounts(star: Star) -> DataFrame:
-    """Each account's cluster, with the cluster's usual name, its size and its total amount."""
+def cluster_accounts(star: Star, verdicts: DataFrame | None = None) -> DataFrame:
+    """Each account's cluster, with the cluster's usual name, its size and its total amount.
+
+    What ``pair_reviews.verdicts`` say of some accounts holds for all with the same wordings.
+    """
     with Scratch(star.accounts.sparkSession, "wordings") as scratch:
-        return materialize(_clusters(star, scratch), "meanings")
+        return materialize(_clusters(star, verdicts, scratch), "meanings")
 
 
-def _clusters(star: Star, scratch: Scratch) -> DataFrame:
+def _clusters(star: Star, verdicts: DataFrame | None, scratch: Scratch) -> DataFrame:
     worded = scratch.keep(_wordings(star.accounts, scratch))
     headings = _headings(worded, parent_links(star.accounts))
     synonyms = scratch.keep(_synonyms(worded, scratch.keep(headings), scratch))
     members = lookup(worded, synonyms, "wording", "left").withColumn(
         "meaning", F.coalesce("synonym", "wording")
     )
+    if verdicts is not None:
+        members = scratch.keep(members.withColumnRenamed("meaning", "cluster"))
+        merges = pair_reviews.merges(members, verdicts, scratch).toDF("cluster", "merged")
+        members = lookup(members, merges, "cluster", "left")
+        members = members.withColumn("meaning", F.coalesce("merged", "cluster"))
     clusters = (
         members.join(star.account_totals(), "account_key", "left")
         .groupBy("meaning", "short_name")
@@ -160,13 +170,14 @@ def _synonyms(worded: DataFrame, headings: DataFrame, scratch: Scratch) -> DataF
     to its choice if it isn't seen with the choice's own choice either, or is that choice itself.
     """
     usage = worded.select("wording", "branch").dropna().distinct()
-    branches = usage.agg(F.count_distinct("branch")).scalar()
     popular = usage.groupBy("wording").count().where(F.col("count") > MIN_EXPECTED_BRANCHES)
     order = largest_first("count", "wording")
     siblings = popular.join(headings, "wording")
     ranked = rank_rows(siblings, ["heading"], order, "rank", is_small(worded))
     seats = scratch.keep(ranked.selectExpr("wording", "count", "heading", "rank - 1 AS seat"))
-    choosers = scratch.keep(_with_choices(lookup(usage, seats, "wording", frequency="count")))
+    seated = scratch.keep(lookup(usage, seats, "wording", frequency="count"))
+    choosers = scratch.keep(_with_choices(seated))
+    choosers = lookup(choosers, scratch.keep(_branches(seated)), "heading")
 
     chosen = choosers.selectExpr(
         "heading", "seat AS choice", "wording AS other", "count AS other_count", "choice AS third"
@@ -175,12 +186,21 @@ def _synonyms(worded: DataFrame, headings: DataFrame, scratch: Scratch) -> DataF
     links = (
         lookup(choosers, chosen, ["heading", "choice"], spread_by=["wording"])
         .where(f"third = seat OR NOT {meets_third}")
-        .where(F.col("count") * F.col("other_count") >= branches * MIN_EXPECTED_BRANCHES)
+        .where(f"count * other_count >= branches * {MIN_EXPECTED_BRANCHES}")
         .selectExpr("greatest(wording, other) AS high", "least(wording, other) AS low")
     )
     return connected_components(links, scratch).toDF("wording", "synonym")
 
 
+def _branches(seated: DataFrame) -> DataFrame:
+    """Among how many ``branches`` of equal size each heading's wordings would meet as often.
+
+    Branches without the heading don't count, or they would make every meeting look unlikely.
+    """
+    sizes = seated.groupBy("heading", "branch").count()
+    return sizes.groupBy("heading").agg(F.expr("pow(sum(count), 2) / sum(count * count) branches"))
+
+
 def _with_choices(seated: DataFrame) -> DataFrame:
     """Each wording with the seats that it was ``seen`` with, and the first other as its ``choice``.
 

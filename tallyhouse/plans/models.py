@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import category_model, forecasts, meanings
+from tallyhouse.models import category_model, forecasts, meanings, pair_reviews
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.sources.dataset import read_table
@@ -53,3 +53,9 @@ def forecast_account_months(spark: SparkSession, data_dir: str, year: int = 2025
 def cluster_account_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the accounts that mean the same under different words, and total each cluster."""
     return meanings.cluster_accounts(Star.read(spark, data_dir))
+
+
+def learn_account_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from accountants' comparisons which accounts book the same thing, and total those."""
+    verdicts = pair_reviews.verdicts(read_table(spark, data_dir, "meaning_reviews"))
+    return meanings.cluster_accounts(Star.read(spark, data_dir), verdicts)

@@ -134,6 +134,14 @@ CATEGORY_REVIEWS = {
     "reviewed_at": "timestamp_ntz",
 }
 
+MEANING_REVIEWS = {
+    "review_id": "bigint",
+    "account_key": "bigint",
+    "other_account_key": "bigint",
+    "same_meaning": "boolean",
+    "reviewed_at": "timestamp_ntz",
+}
+
 EXCHANGE_RATES = {
     "rate_id": "bigint",
     "currency": "string",
@@ -166,6 +174,7 @@ DATASET_TABLES = {
     "run_events": RUN_EVENTS,
     "category_rules": CATEGORY_RULES,
     "category_reviews": CATEGORY_REVIEWS,
+    "meaning_reviews": MEANING_REVIEWS,
     "exchange_rates": EXCHANGE_RATES,
     "questions": QUESTIONS,
 }

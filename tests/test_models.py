@@ -147,6 +147,16 @@ def test_clusters_join_branches_typos_and_synonyms(spark):
     }
 
 
+def test_branches_without_a_heading_do_not_hide_its_synonyms(spark):
+    accounts, lowest = branch_accounts(THINGS, 30)
+    for shop in range(150):
+        for kind, wording in (("revenue", "Web Takings"), ("expense", "Wages")):
+            name = f"{wording} (shop{shop}y{shop})"
+            accounts.append(account(len(accounts), name, kind, None, name))
+    found = meanings.cluster_accounts(star(spark, accounts))
+    assert lowest.items() <= set(values(found, "account_key", "cluster_key"))
+
+
 def test_three_synonyms_merge_under_a_heading_with_two_hundred_wordings(spark):
     things = [*THINGS, ("expense", "Premises", ["Heating", "Warmth", "Boiler Fuel"])]
     things += [("expense", "Premises", [f"thing{number}"]) for number in range(200)]
