@@ -196,7 +196,11 @@ def carries_amount(text: Column) -> Column:
 
 def records(documents: DataFrame) -> DataFrame:
     """One raw record per account row and period with an amount, and its ``position`` in a load."""
-    cells = account_rows(documents).select("*", F.posexplode_outer("cells").alias("offset", "cell"))
+    return PARSER.extract(documents, _records)
+
+
+def _records(parsed: DataFrame) -> DataFrame:
+    cells = account_rows(parsed).select("*", F.posexplode_outer("cells").alias("offset", "cell"))
     period = F.get("periods", F.col("offset"))
     return (
         with_columns_once(cells, amount=cell_text(F.col("cell")))

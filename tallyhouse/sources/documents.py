@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import built_once, estimated_bytes
 from tallyhouse.functions import nested
 from tallyhouse.functions.oversized import Shape
+from tallyhouse.session import run_together
 from tallyhouse.sources.files import ANY_FILE_AGE, Location
 
 VALID = "valid"
@@ -138,10 +139,22 @@ class Parser:
         A quick pass first looks for documents that Spark refuses for their size. If there are any,
         they alone take a branch through Python. Documents that are parsed already stay as they are.
         """
+        return self.extract(documents, lambda parsed: parsed)
+
+    def extract(self, documents: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What the lazy step ``read`` makes of the result of ``parse``.
+
+        Planning a walk through trees takes long, so it is done during the quick pass, for the usual
+        case that this finds nothing.
+        """
         if "document" in documents.columns:
-            return documents
-        tried = self._first_try(documents)
-        return self._recovered(tried) if nested.count_oversized(documents, self.shape) else tried
+            return read(documents)
+        oversized, usual = run_together(
+            documents.sparkSession,
+            lambda: nested.count_oversized(documents, self.shape),
+            lambda: read(self._first_try(documents)),
+        )
+        return read(self._recovered(self._first_try(documents))) if oversized else usual
 
     @contextmanager
     def cached(self, documents: DataFrame) -> Iterator[DataFrame]:

@@ -171,12 +171,16 @@ def records(documents: DataFrame) -> DataFrame:
 
     The value of any other item is the subtotal of its leaves, and would count them twice.
     """
+    return PARSER.extract(documents, _records)
+
+
+def _records(parsed: DataFrame) -> DataFrame:
     loadable = F.col("is_leaf") & F.col("is_dated") & F.col("is_named")
     parent_is_item = F.size("path") > 2
     parent = F.when(parent_is_item, strip("parent_name")).otherwise(F.col("parent_name"))
     path = F.concat(F.array("period_index"), "path")
     return (
-        items(documents)
+        items(parsed)
         .where(loadable & carries_amount(F.col("value")))
         .select(
             "doc_id",
