@@ -1,6 +1,8 @@
 """A session that reads a warehouse while another one writes to it."""
 
 import shutil
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -16,6 +18,17 @@ from tests.support import raw, record, values
 
 EXPENSES = "SELECT expenses FROM v_profit_loss WHERE year = :year"
 
+# Attaches once, and then answers every line of SQL that it is sent.
+DASHBOARD = """
+import sys
+from tallyhouse.reports import readers
+from tallyhouse.session import build_session
+
+reader = readers.attach(build_session(settings={"spark.master": "local[2]"}), sys.argv[1])
+for query in sys.stdin:
+    print("answer", *reader.sql(query).first(), flush=True)
+"""
+
 
 def test_a_reader_sees_each_finished_write_and_no_other(spark, warehouse):
     loading.load_records(warehouse, raw(spark, record(1)))
@@ -48,6 +61,21 @@ def test_a_reader_needs_only_the_files_and_changes_none(spark, warehouse, tmp_pa
     assert set(Path(mirror).rglob("*")) == files
 
 
+def test_a_reader_in_another_process_follows_the_loads(spark, warehouse):
+    loading.load_records(warehouse, raw(spark, record(1)))
+    command = [sys.executable, "-c", DASHBOARD, warehouse.root.path]
+    pipes = {"stdin": subprocess.PIPE, "stdout": subprocess.PIPE, "text": True}
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1], **pipes) as dashboard:
+
+        def expenses():
+            print("SELECT expenses FROM v_profit_loss", file=dashboard.stdin, flush=True)
+            return next(line for line in dashboard.stdout if line.startswith("answer")).split()[1]
+
+        assert expenses() == "10.00"
+        loading.load_records(warehouse, raw(spark, record(2, "Wages", "5")))
+        assert expenses() == "15.00"
+
+
 def test_attaching_to_a_folder_without_a_star_fails(spark, tmp_path):
     with pytest.raises(WarehouseError, match="no table"):
         readers.attach(separate_session(spark), str(tmp_path))
