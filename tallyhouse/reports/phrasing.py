@@ -25,8 +25,15 @@ MONTHS = (
     *("january", "february", "march", "april", "may", "june"),
     *("july", "august", "september", "october", "november", "december"),
 )
-YEAR = "(?:19|20)[0-9]{2}"
-PART_OF_YEAR = f"(?:q[1-4]|{'|'.join(MONTHS)})"
+SHORT_MONTHS = [name[:3] for name in MONTHS]
+NUMBER_WORDS = [
+    *("one", "two", "three", "four", "five", "six"),
+    *("seven", "eight", "nine", "ten", "eleven", "twelve"),
+]
+# "This year" and "last year" become their number with this mark, so that they are never a count.
+YEAR_MARK = "_"
+YEAR = f"(?:19|20)[0-9]{{2}}{YEAR_MARK}?"
+PART_OF_YEAR = f"(?:q[1-4]|{'|'.join([*MONTHS, *SHORT_MONTHS])})"
 LOWEST = "lowest|smallest|least|bottom"
 SUPERLATIVE = f"top|largest|biggest|highest|most|{LOWEST}"
 CATEGORY_WORDS = sorted(
@@ -48,8 +55,18 @@ GROUPINGS = {
     "month": "monthly|(?:each |by |per )?months?",
 }
 
-# Other ways to name a period. The last gives "Q1 and Q2 2024" its year twice.
+# A number that could be a year is a count only as in "top 2000 accounts" or "the 2000 largest".
+COUNTED = "|".join([QUALIFIER, *MEASURES.values(), *GROUPINGS.values()])
+COUNT = (
+    f"(?!{YEAR}(?: |$))[1-9][0-9]*|(?<=(?:{SUPERLATIVE}) )[1-9][0-9]*(?= (?:{COUNTED})(?: |$))"
+    f"|(?<=^|(?:the|our|me|which|show|list) )[1-9][0-9]*(?= (?:{SUPERLATIVE}))"
+)
+# Signs that change what is asked: percent, currencies, comparisons and arithmetic.
+TELLING_SIGN = r"[%*\p{Sc}\p{Sm}]|(?<![0-9])/|(?<!\S)-(?=[0-9])|(?<=\p{L}\s{1,9})-(?=\s)"
+
+# Other ways to name a category or a period. The last gives "Q1 and Q2 2024" its year twice.
 REWORDINGS = {
+    "r (?:and )?d": "research",
     "first quarter": "q1",
     "second quarter": "q2",
     "third quarter": "q3",
@@ -64,7 +81,7 @@ REWORDINGS = {
 # kind. A question's signs in a row are its *shape*. Text is in lower case, with commas spelled out.
 PHRASES = {
     "W": f"{QUALIFIER}(?: (?:and |of )?{QUALIFIER}){{0,3}}(?= expenses?(?: |$))",
-    "N": f"(?:(?!{YEAR}(?: |$))|(?<=(?:{SUPERLATIVE}) )|(?=[0-9]+ (?:{SUPERLATIVE})))[1-9][0-9]*",
+    "N": "|".join([COUNT, *NUMBER_WORDS]),
     "P": f"(?:this|last) (?:quarter|month)|{YEAR} (?:q[1-4]|0[1-9]|1[0-2])|{YEAR}"
     f"|{PART_OF_YEAR}(?: (?:of |in |comma )?{YEAR})?",
     "M": "|".join(MEASURES.values()),
@@ -81,7 +98,7 @@ PHRASES = {
     "B": "between",
     "&": "(?:comma )?and",
     ",": "comma",
-    "": "what|which|how much|was|were|is|are|had|show|give|list|me|our|the|total|in|for|of|by",
+    "": "what(?: s)?|which|how much|was|were|is|are|had|show|give|list|me|our|the|total|in|for|of|by",
 }
 # The shapes of what is to be added up, and of when.
 SUBJECT = "WM|M(?:[&,V]M){0,4}"
@@ -116,9 +133,9 @@ def draft(questions: DataFrame, list_length: int) -> DataFrame:
     baseline = _label(F.when(F.size(spans) > 1, F.array_min(spans)).otherwise(preceding))
     asked = F.transform(F.when(is_increase, F.array(later)).otherwise(spans), _label)
     limit = (
-        F.when(_has("N"), F.coalesce(F.get(_of_kind("N"), 0).try_cast("int"), F.lit(EVERY_LINE)))
+        F.when(_has("N"), _count())
         .when(~_has("R"), EVERY_LINE)
-        .when(_is_singular(), 1)
+        .when(_is_singular() | _has("U"), 1)
         .otherwise(list_length)
     )
     direction = F.when(_says(LOWEST), 1).when(_has("[LU]"), -1).otherwise(0)
@@ -147,7 +164,7 @@ def _repaired(questions: DataFrame) -> DataFrame:
     """Add the ``text`` after its number of ``repairs``, and its first ``unknown`` word."""
     text = plain(F.replace(F.coalesce("question", F.lit("")), F.lit(","), F.lit(" comma ")), " ")
     for relative, years_back in (("this year", 0), ("last year", 1)):
-        year = (F.year("as_of") - years_back).cast("string")
+        year = F.concat((F.year("as_of") - years_back).cast("string"), F.lit(YEAR_MARK))
         text = F.regexp_replace(text, _phrase(relative), year)
     reworded = F.col("written")
     for wording, meaning in REWORDINGS.items():
@@ -216,6 +233,13 @@ def _has(pattern: str) -> Column:
     return F.col("shape").rlike(pattern)
 
 
+def _count() -> Column:
+    """How many lines a question that has a number asks for."""
+    written = F.get(_of_kind("N"), 0)
+    by_name = F.nullif(F.array_position(F.lit(NUMBER_WORDS), written).cast("int"), F.lit(0))
+    return F.coalesce(by_name, written.try_cast("int"), F.lit(EVERY_LINE))
+
+
 def _is_singular() -> Column:
     return _says("account|category|month|quarter")
 
@@ -237,8 +261,9 @@ def _reason() -> Column:
         "unclear how its parts combine": outline.rlike("[&VFTB]|R.*R|N.*N|L.*L"),
         "more than one grouping": (F.size("groupings") > 1) | (_has("G") & _has("[LU]")),
         "only accounts, categories, months and quarters are ranked": is_ranked & ~_has("[LU]"),
+        "a number is neither a period nor a count": _has("N") & ~_has("[LU]"),
         "unclear whether the highest or the lowest are meant": _has("[NU]") & ~is_ranked,
-        "unclear how many are meant": _is_singular() & (F.get(_of_kind("N"), 0) != "1"),
+        "unclear how many are meant": _is_singular() & _has("N") & (_count() != 1),
         "performance is only totalled or compared": is_performance & _has("[LUGIY]|M.*M"),
         "a range of periods is only understood for an increase": _has("[FB]") & ~is_increase,
         "months and quarters have no single increase": by_time & is_increase,
@@ -248,13 +273,15 @@ def _reason() -> Column:
         & (_has("(?<!B)P[&,]P|P.*P.*P") | runs_backwards),
     }
     unknown = F.concat(F.lit("unknown word: "), "unknown")
-    return F.coalesce(unknown, *[F.when(applies, fault) for fault, applies in faults.items()])
+    sign = F.concat(F.lit("unknown sign: "), F.regexp_substr("question", F.lit(TELLING_SIGN)))
+    return F.coalesce(unknown, sign, *[F.when(applies, fault) for fault, applies in faults.items()])
 
 
 def _span(phrase: Column) -> Column:
     """The ``first`` month and the number of ``months`` of a period."""
-    january = F.coalesce(F.regexp_substr(phrase, F.lit(YEAR)).cast("int"), F.year("as_of")) * 12
-    by_name = F.array_position(F.lit(list(MONTHS)), F.substring_index(phrase, " ", 1))
+    year = F.regexp_substr(phrase, F.lit("[0-9]{4}")).cast("int")
+    january = F.coalesce(year, F.year("as_of")) * 12
+    by_name = F.array_position(F.lit(SHORT_MONTHS), F.substring(phrase, 1, 3))
     by_number = F.regexp_substr(phrase, F.lit("(?<= )[0-9]{2}$"))
     month = F.coalesce(by_number.cast("int"), by_name.cast("int"))
     quarter = F.regexp_substr(phrase, F.lit("(?<=q)[1-4]")).cast("int")

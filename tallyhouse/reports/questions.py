@@ -38,7 +38,7 @@ def answer_all(star: Star, questions: DataFrame, list_length: int = LIST_LENGTH)
     - A trend has a row for each month or quarter with facts.
     - A ranking has a ``position`` for each leading month, quarter, or ``label`` of an account or a
       category, among those with facts. Ties go to the earlier period or label. Without a number it
-      has one row if it is asked in the singular, else ``list_length``.
+      has ``list_length`` rows for accounts or categories in the plural, else one.
     - A question that isn't understood has one row, with only a ``reason``.
     """
     with Scratch(questions.sparkSession, "requests") as scratch:

@@ -1,6 +1,6 @@
 """Answers to plain-language questions, worked out by hand. The questions are made up."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -9,6 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.plans import upkeep
 from tallyhouse.reports.phrasing import draft
 from tallyhouse.reports.questions import answer_all
+from tests.plain_answers import plain_answers
 from tests.support import account, fact, frame, star, values
 
 AS_OF = date(2024, 7, 1)
@@ -92,6 +93,15 @@ ANSWERS = {
         "profit 2023-Q4 2 10",
         "profit 2023-Q1 3 35",
     ],
+    "Which quarters had the lowest profit?": ["profit 2024-Q2 1 7"],
+    "Which expense accounts were the highest last year?": ["expense 2023 Rent 1 35"],
+    "Which expense accounts were the highest 2024-Q1?": ["expense 2024-Q1 Rent 1 40"],
+    "Show last year top expense accounts": ["expense 2023 Rent 1 35"],
+    "In 2023 top expense accounts": ["expense 2023 Rent 1 35"],
+    "Show the 2000 largest revenue accounts": ["revenue all Sales 1 230"],
+    "Which two months had the highest revenue?": ["revenue 2024-01 1 100", "revenue 2023-02 2 70"],
+    "What's our revenue in Nov last year?": ["revenue 2023-11 10"],
+    "R&D expenses in Q1/2024": ["expense Research & Development 2024-Q1"],
     "What was revnue in Febuary 2023?": ["revenue 2023-02 70"],
 }
 
@@ -111,6 +121,13 @@ REFUSALS = {
     "Increase in revenue in 2022 vs 2024": "an increase has one period and one before it",
     "Increase in revenue in 2022 and 2024": "an increase has one period and one before it",
     "What was revenue in Q5 2024?": "unknown word: q5",
+    "What was revenue in 2024-13?": "a number is neither a period nor a count",
+    "What was the % increase in revenue?": "unknown sign: %",
+    "What was revenue in € in 2024?": "unknown sign: €",
+    "Top expense accounts > 5000": "unknown sign: >",
+    "Revenue - expenses in 2024": "unknown sign: -",
+    "Revenue/expenses": "unknown sign: /",
+    "Top -3 expense accounts": "unknown sign: -",
     "What was gross profit?": "unknown word: gross",
     "Monthly expenses by category": "more than one grouping",
     "What was the highest profit?": "only accounts, categories, months and quarters are ranked",
@@ -161,6 +178,13 @@ def test_only_the_unanswerable_questions_of_a_data_set_are_refused(spark, data_r
     assert kinds == {"unknown word", "nothing to add up"}
 
 
+def test_all_answers_of_a_data_set_equal_those_worked_out_one_by_one(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    answered = upkeep.answer_question(spark, data_dir)
+    found = [(*row, reason is not None) for *row, reason in values(answered)]
+    assert Counter(found) == Counter(plain_answers(data_dir))
+
+
 def test_an_empty_star_has_no_facts_for_any_question(spark):
     asked = frame(spark, schemas.QUESTIONS, [(1, "Revenue?", AS_OF)])
     assert values(answer_all(star(spark, []), asked), "period", "amount") == [("all", None)]
