@@ -149,12 +149,13 @@ class Parser:
         """
         if "document" in documents.columns:
             return read(documents)
+        tried = self._first_try(documents)
         oversized, usual = run_together(
             documents.sparkSession,
             lambda: nested.count_oversized(documents, self.shape),
-            lambda: read(self._first_try(documents)),
+            lambda: read(tried),
         )
-        return read(self._recovered(self._first_try(documents))) if oversized else usual
+        return read(self._recovered(tried)) if oversized else usual
 
     @contextmanager
     def cached(self, documents: DataFrame) -> Iterator[DataFrame]:
