@@ -1,9 +1,10 @@
 """Reading plain-language finance questions with column expressions.
 
 A question is *drafted* from known phrases, which say what to add up, over which periods and by
-what. The draft is *checked* twice: every word has to belong to a phrase, and the phrases have to
-combine in a way that has one meaning. An unknown word is *repaired* by respelling, at most twice.
-Whatever still fails is refused with a reason, and never answered as some other question.
+what. The draft is *checked*: every word has to belong to a phrase, no sign such as % may change
+their sense, and the phrases have to combine in a way that has one meaning. An unknown word is
+*repaired* by respelling, at most twice. Whatever still fails is refused with a reason, and never
+answered as some other question.
 """
 
 import re
@@ -98,7 +99,8 @@ PHRASES = {
     "B": "between",
     "&": "(?:comma )?and",
     ",": "comma",
-    "": "what(?: s)?|which|how much|was|were|is|are|had|show|give|list|me|our|the|total|in|for|of|by",
+    "": "what(?: s)?|which|how much|was|were|is|are|had|show|give|list"
+    "|me|our|the|total|in|for|of|by",
 }
 # The shapes of what is to be added up, and of when.
 SUBJECT = "WM|M(?:[&,V]M){0,4}"
