@@ -37,6 +37,9 @@ PLAIN_NUMBER = r"-?[1-9][0-9]{0,17}+(?:\.[0-9]{1,18}+(?<!0))?+[^0-9.eE]"
 SAFE_BYTES = 50_000
 SAFE_BRACKETS = 990
 SAFE_DIGITS = 330
+# Skimming a text meets all limits but two: 20 million characters in a string, and 128 MiB in a
+# VARIANT, which is at most five times as large as its text. A shorter text reaches neither.
+SKIMMED_BYTES = 16 << 20
 
 # Only a JSON string casts from VARIANT to binary, whereas any value casts to string. Reading a
 # field with this type and passing it through ``Reader.text`` therefore gives null for other values.
@@ -59,9 +62,8 @@ def parse(rows: DataFrame, shape: oversized.Shape) -> DataFrame:
 
 
 def count_oversized(rows: DataFrame, shape: oversized.Shape) -> int:
-    """How many rows ``parse`` finds oversized. Only those that could reach a limit are parsed."""
-    sized = with_columns_once(rows.select("body"), is_large=_may_exceed_a_limit())
-    return sized.where(F.when(F.col("is_large"), _whole_document(shape).isNull())).count()
+    """How many rows need ``parse_oversized``. An ordinary body is only skimmed to find out."""
+    return rows.where(_is_refused_for_size(shape)).count()
 
 
 def parse_oversized(rows: DataFrame, text: str, shape: oversized.Shape) -> DataFrame:
@@ -90,6 +92,14 @@ def _whole_document(shape: oversized.Shape) -> Column:
     return _as_document(F.regexp_replace("body", f"({key})(?!{PLAIN_NUMBER})({NUMBER})", '$1"$2"'))
 
 
+@built_once
+def _is_refused_for_size(shape: oversized.Shape) -> Column:
+    """Counting a list's entries steps over their tokens, which is far cheaper than storing them."""
+    entries = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]")))
+    is_doubtful = (F.octet_length("body") > SKIMMED_BYTES) | entries.isNull()
+    return F.when(is_doubtful, _may_exceed_a_limit() & _whole_document(shape).isNull())
+
+
 @built_once
 def _may_exceed_a_limit() -> Column:
     size = F.octet_length("body")

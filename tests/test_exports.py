@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.functions import oversized
+from tallyhouse.functions import nested, oversized
 from tallyhouse.operators import cleaning, reconciliation
 from tallyhouse.sources import column_reports, exports, period_statements
 from tallyhouse.sources.documents import read_export_folder, write_export_folder
@@ -253,6 +253,25 @@ def test_only_documents_beyond_a_limit_of_the_parser_leave_the_main_path(spark):
     assert set(found[4:]) == {("valid", False), ("valid", True)}
 
 
+def test_skimming_finds_every_document_that_parsing_finds_oversized(spark):
+    entries = [f"{'[' * depth}{']' * depth}" for depth in range(996, 1002)]
+    entries += ['{"k":' * depth + "1" + "}" * depth for depth in range(996, 1002)]
+    entries += [f"{head}{'1' * n}" for head in ("", "-", "0.", "1e") for n in range(997, 1003)]
+    entries += [f'{{"{letter * n}": 1}}' for letter in ("k", "é", r"\n") for n in (50_000, 50_001)]
+    entries += ["'quoted'", '"a\ttab"', "1}, {", f'"{"n" * 60_000}"']
+    bodies = [f'{{"{key}": {entry}}}' for key in ("k", "value") for entry in entries]
+    rows, shape = documents(spark, None, "", *bodies), period_statements.SHAPE
+    parsed = nested.parse(rows, shape).where("is_oversized").count()
+    assert 0 < nested.count_oversized(rows, shape) == parsed < len(bodies)
+
+
+@pytest.mark.parametrize("entry", ["0", "1e0", "[" * 990 + "]" * 990], ids=len)
+def test_the_densest_text_that_is_only_skimmed_fits_a_document(spark, entry):
+    entries = [entry] * ((nested.SKIMMED_BYTES - 1) // (len(entry) + 1))
+    parsed = nested.parse(documents(spark, f"[{','.join(entries)}]"), period_statements.SHAPE)
+    assert values(parsed, "is_oversized") == [(False,)]
+
+
 def test_numbers_are_rounded_from_their_written_digits(spark):
     amounts = {
         "1234567890123456.78e0": Decimal("1234567890123456.78"),
