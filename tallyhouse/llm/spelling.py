@@ -49,6 +49,8 @@ class PartEnum:
     def __post_init__(self):
         if self.partitions < 1 or self.parts <= 2 // self.partitions:
             raise ValueError(f"a signature would cover no part: {self}")
+        if self.partitions * self.parts > 63:
+            raise ValueError(f"a set of parts has to fit the bits of a long: {self}")
 
     def subsets(self, distance: int) -> list[tuple[int, ...]]:
         """Sets of parts such that vectors within a Hamming distance agree on all parts of one."""
@@ -149,17 +151,17 @@ def _signatures(words: DataFrame, scheme: PartEnum) -> DataFrame:
     Words with one key are known to agree in their first ``front`` and last ``back`` letters.
     """
     # A word meets those of its length at distance 2, and longer and shorter ones at distance 1.
-    roles = (F.length("word"), 2), (F.length("word"), 1), (F.length("word") - 1, 1)
-    signatures = [
-        F.struct(
-            F.xxhash64(shorter, F.lit(list(some)), *[F.col("parts")[n] for n in some]).alias("key"),
-            shorter.alias("shorter"),
-        )
-        for shorter, distance in roles
+    roles = [
+        F.struct(F.lit(excess).alias("excess"), F.lit(sum(1 << n for n in some)).alias("subset"))
+        for excess, distance in ((0, 2), (0, 1), (1, 1))
         for some in scheme.subsets(distance)
     ]
-    nothing_known = F.lit(0).alias("front"), F.lit(0).alias("back")
-    return words.select("word", F.inline(F.array(*signatures)), *nothing_known)
+    # One expression for all signatures: code for each would be too long for the JVM to compile.
+    count = scheme.partitions * scheme.parts
+    parts = [f"parts[{n}] * getbit(bigint(subset), {n})" for n in range(count)]
+    sized = words.withColumn("size", F.length("word")).select("*", F.inline(F.array(*roles)))
+    key = f"xxhash64(size - excess, subset, {', '.join(parts)}) AS key"
+    return sized.selectExpr("word", key, "size - excess AS shorter", "0 AS front", "0 AS back")
 
 
 def _halves(rows: DataFrame) -> DataFrame:

@@ -82,3 +82,5 @@ def test_no_rows_and_bad_settings(spark):
         spelling.group_variants(corpus(spark, []), dominance=1)
     with pytest.raises(ValueError, match="no part"):
         PartEnum(parts=2)
+    with pytest.raises(ValueError, match="bits of a long"):
+        PartEnum(partitions=8, parts=8)
