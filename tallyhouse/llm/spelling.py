@@ -125,13 +125,18 @@ def near_pairs(words: DataFrame, scratch: Scratch, scheme: PartEnum = PartEnum()
         finished.append(lookup(rows, crowded, "key", "left_anti", frequency="count"))
         if crowded.isEmpty():
             break
-        rows = _halves(scratch.keep(lookup(rows, crowded, "key", "left_semi", frequency="count")))
+        rows = scratch.keep(lookup(rows, crowded, "key", "left_semi", frequency="count"))
+        rows = rows.select("word", "shorter", F.inline(F.array(*_halves())))
 
-    keyed = union_all(finished).selectExpr("key", "word", "length(word) - shorter AS excess")
-    others = keyed.toDF("key", "other", "other_excess").hint("merge")
-    in_order = "(excess < other_excess OR excess + other_excess = 0 AND word < other)"
-    near = keyed.join(others, "key").where(f"{in_order} AND levenshtein(word, other, 1) = 1")
-    return near.select("word", "other").distinct()
+    # A byte of each half's hash rules out most candidates before their edit distance is needed.
+    first, last = (half["key"].bitwiseAND(255) for half in _halves())
+    hints = F.expr("length(word) - shorter AS excess"), (first * 256 + last).alias("halves")
+    keyed = union_all(finished).select("key", "word", *hints)
+    others = keyed.toDF("key", "other", "other_excess", "other_halves").hint("merge")
+    is_near = """((halves ^ other_halves) < 256 OR ((halves ^ other_halves) & 255) = 0)
+        AND (excess < other_excess OR excess + other_excess = 0 AND word < other)
+        AND levenshtein(word, other, 1) = 1"""
+    return keyed.join(others, "key").where(is_near).select("word", "other").distinct()
 
 
 def _with_parts(words: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -164,8 +169,11 @@ def _signatures(words: DataFrame, scheme: PartEnum) -> DataFrame:
     return sized.selectExpr("word", key, "size - excess AS shorter", "0 AS front", "0 AS back")
 
 
-def _halves(rows: DataFrame) -> DataFrame:
-    """Each row twice: with the first half of its unknown letters in the key, and with the last."""
+def _halves() -> tuple[Column, Column]:
+    """(key, front, back) with the first half of a row's unknown letters, and with the last.
+
+    Near words with the same key share one of the two.
+    """
 
     def half(letters: Column, front: Column, back: Column) -> Column:
         key = F.xxhash64("key", front, letters)
@@ -176,4 +184,4 @@ def _halves(rows: DataFrame) -> DataFrame:
     back = F.col("back") + F.shiftright(unknown + 1, 1)
     first = half(F.left("word", front), front, F.col("back"))
     last = half(F.right("word", back), F.col("front"), back)
-    return rows.select("word", "shorter", F.inline(F.array(first, last)))
+    return first, last
