@@ -27,7 +27,7 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null and for text that is only white space."""
-    return F.coalesce(strip(text) == "", F.lit(True))
+    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
 
 
 def shorten(text: Column | str, width: int) -> Column:
