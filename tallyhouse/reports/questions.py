@@ -1,7 +1,8 @@
 """Answering a whole table of plain-language finance questions in one job.
 
 ``phrasing`` drafts, checks and repairs what each question asks for. Questions that ask the same are
-then run once, all in one join against monthly totals from a single scan of the facts.
+then run once, by a join against monthly totals. Those of accounts are nearly as many as the facts,
+so they are added up and ranked where they lie, and only the leaders of each task move on.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,17 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import union_all
 from tallyhouse.functions import money, periods
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.ranking import LEADERS_PER_TASK, top_per_group
 from tallyhouse.operators.star import Star
 from tallyhouse.reports.phrasing import ALL_TIME, ANY_CATEGORY, draft
 from tallyhouse.sources.scratch import Scratch, materialize
 
 LIST_LENGTH = 10
+# A task adds up about this many amounts of accounts, which bounds the totals that it holds.
+AMOUNTS_PER_TASK = 1_000_000
+
+KIND = ("account_type", "account_category")
+MONTH = ("year", "quarter", "month")
 
 # What makes two requests the same.
 REQUEST = ["measure", "category", "grouping", "period", "baseline", "direction"]
@@ -44,11 +50,12 @@ def answer_all(star: Star, questions: DataFrame, list_length: int = LIST_LENGTH)
     with Scratch(questions.sparkSession, "requests") as scratch:
         drafts = scratch.keep(draft(questions, list_length))
         understood = drafts.where(F.isnull("reason"))
-        by_account = not understood.where("grouping = 'account'").isEmpty()
-        lines = _lines(star.fully_linked(), by_account, scratch)
-        asked = scratch.keep(_with_performance(understood, lines, scratch))
-        requests = scratch.keep(asked.groupBy(REQUEST).agg(F.max("limit").alias("limit")))
-        found = scratch.keep(_run(requests, lines, scratch))
+        linked = star.fully_linked()
+        monthly = linked.totalled([(*KIND, *MONTH)], scratch)[0].facts
+        asked = scratch.keep(_with_performance(understood, _lines(monthly), scratch))
+        distinct = asked.groupBy(REQUEST).agg(F.max("limit").alias("limit"))
+        requests = scratch.keep(distinct.withColumn("request_id", F.monotonically_increasing_id()))
+        found = scratch.keep(_run(requests, linked, monthly, scratch))
 
         by_time = F.col("grouping").isin("month", "quarter")
         answers = (
@@ -70,23 +77,25 @@ def answer_all(star: Star, questions: DataFrame, list_length: int = LIST_LENGTH)
         return materialize(union_all([answers, refusals], fill_missing=True), "answers")
 
 
-def _lines(star: Star, by_account: bool, scratch: Scratch) -> DataFrame:
-    """Monthly totals with their ``label`` in each ``grouping``, and each ``period`` they lie in."""
-    month = ("account_type", "account_category", "year", "quarter", "month")
-    stored = star.totalled([month, (*month, "account_name")][: 1 + by_account], scratch)
-    quarter_label, month_label = periods.quarter_label("year", "quarter"), periods.month_label()
-    labels = [
-        (stored[0], "total", F.lit("")),
-        (stored[0], "month", month_label),
-        (stored[0], "quarter", quarter_label),
-        (stored[0], "category", F.col("account_category")),
-        *[(named, "account", F.col("account_name")) for named in stored[1:]],
-    ]
-    around = F.array(F.lit(ALL_TIME), F.col("year").cast("string"), quarter_label, month_label)
-    measures = "account_type", "account_category", F.explode(around).alias("period"), "amount"
+def _in_periods(monthly: DataFrame) -> DataFrame:
+    """Rows of a month, once for each ``period`` that they lie in."""
+    labels = periods.quarter_label("year", "quarter"), periods.month_label()
+    around = F.array(F.lit(ALL_TIME), F.col("year").cast("string"), *labels)
+    return monthly.withColumn("period", F.explode(around))
+
+
+def _lines(monthly: DataFrame) -> DataFrame:
+    """Monthly totals per ``period``, with their ``label`` in each ``grouping`` but by account."""
+    labels = {
+        "total": F.lit(""),
+        "month": periods.month_label(),
+        "quarter": periods.quarter_label("year", "quarter"),
+        "category": F.col("account_category"),
+    }
+    dated = _in_periods(monthly)
     return union_all(
-        totals.facts.select(F.lit(name).alias("grouping"), label.alias("label"), *measures)
-        for totals, name, label in labels
+        dated.select(F.lit(name).alias("grouping"), label.alias("label"), *KIND, "period", "amount")
+        for name, label in labels.items()
     ).dropna(subset="label")
 
 
@@ -99,22 +108,68 @@ def _with_performance(drafts: DataFrame, lines: DataFrame, scratch: Scratch) ->
     return drafts.where("measure <> 'performance'").unionByName(spelled_out)
 
 
-def _run(requests: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+def _run(requests: DataFrame, star: Star, monthly: DataFrame, scratch: Scratch) -> DataFrame:
     """The amount of each label of each ``REQUEST``, and its ``place`` in a ranking or else 0."""
-    terms = requests.selectExpr("*", f"explode({SIGNS}) AS (account_type, sign)").selectExpr(
-        "*", "posexplode(array(period, baseline)) AS (is_baseline, covered)"
+    by_account, is_long = F.col("grouping") == "account", F.col("limit") > LEADERS_PER_TASK
+    totals = scratch.keep(_totals(_lines(monthly), _terms(requests.where(~by_account), scratch)))
+    placed = [totals.where("direction = 0").withColumn("place", F.lit(0))]
+
+    # A long ranking has all its totals stored and sorted, so the short ones are kept apart from it.
+    batches = requests.where("direction <> 0").groupBy(by_account, is_long).agg(F.max("limit"))
+    order = [F.expr("if(direction < 0, -amount, amount)"), F.col("label")]
+    for of_accounts, long, longest in batches.collect():
+        if of_accounts:
+            terms = _terms(requests.where(by_account & (is_long == long)), scratch)
+            candidates = _totals(_account_lines(star, monthly, terms, scratch), terms)
+            candidates = scratch.keep(candidates) if long else candidates
+        else:
+            candidates = totals.where("direction <> 0").where(is_long == long)
+        placed.append(top_per_group(candidates, ["request_id"], order, longest, "place"))
+    found = union_all(placed).where("place <= limit").drop("direction", "limit")
+    return lookup(scratch.keep(found), requests, "request_id").select(
+        *REQUEST, "place", "label", "amount"
     )
-    covered = lines.withColumnRenamed("period", "covered")
+
+
+def _terms(requests: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each account type and ``period`` that enters a request, and how, in a stored table."""
+    signed = requests.selectExpr("*", f"explode({SIGNS}) AS (account_type, sign)")
+    kept = "request_id", "direction", "limit", "grouping", "category", "account_type", "sign"
+    covered = "posexplode(array(period, baseline)) AS (is_baseline, period)"
+    return scratch.keep(signed.selectExpr(*kept, covered).hint("rebalance"))
+
+
+def _with_terms(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """Lines, once for each term that they count in."""
+    matched = lookup(lines, terms, ["grouping", "account_type", "period"])
+    return matched.where(F.col("category").isin(ANY_CATEGORY, F.col("account_category")))
+
+
+def _totals(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """The amount of each request for each label that has facts in its period."""
     signed = F.expr("if((sign > 0) = (is_baseline = 0), amount, -amount)")
-    totals = scratch.keep(
-        lookup(covered, scratch.keep(terms), ["grouping", "account_type", "covered"])
-        .where(F.col("category").isin(ANY_CATEGORY, F.col("account_category")))
-        .groupBy(*REQUEST, "limit", "label")
-        .agg(money.total(signed).alias("amount"), F.min("is_baseline").alias("only_earlier"))
-        .where("only_earlier = 0 OR grouping = 'total'")
-    )
-    longest = requests.where("direction <> 0").agg(F.max("limit")).first()[0] or 1
-    order = [F.expr("if(direction < 0, -amount, amount)"), F.col("label")]
-    ranked = top_per_group(totals.where("direction <> 0"), REQUEST, order, longest, "place")
-    placed = ranked.unionByName(totals.where("direction = 0").withColumn("place", F.lit(0)))
-    return placed.where("place <= limit").select(*REQUEST, "place", "label", "amount")
+    is_listed = F.expr("bool_or(is_baseline = 0 OR grouping = 'total') AS is_listed")
+    groups = _with_terms(lines, terms).groupBy("request_id", "direction", "limit", "label")
+    totals = groups.agg(money.total(signed).alias("amount"), is_listed)
+    return totals.where("is_listed").drop("is_listed")
+
+
+def _account_lines(star: Star, monthly: DataFrame, terms: DataFrame, scratch: Scratch) -> DataFrame:
+    """Totals per account name and ``period``, with all those of a name in one partition.
+
+    Totals per request and name then need no shuffle. Facts are first totalled by month, so that a
+    busy name brings only a few rows to its task. ``monthly`` tells how many tasks both steps need.
+    """
+    by_account = {"grouping": F.lit("account")}
+    uses = _with_terms(_in_periods(monthly).withColumns(by_account), terms)
+    wanted = scratch.keep(uses.groupBy(*KIND, *MONTH, "fact_count").count())
+    sizes = wanted.selectExpr("sum(fact_count)", "sum(fact_count * count)").first()
+    cores = scratch.spark.sparkContext.defaultParallelism
+    month_tasks, name_tasks = (max(cores, (size or 0) // AMOUNTS_PER_TASK + 1) for size in sizes)
+
+    booked = star.booked("account_name", *KIND, *MONTH)
+    named = booked.withColumnRenamed("account_name", "label").dropna(subset="label")
+    amount = money.total().alias("amount")
+    months = named.repartition(month_tasks, "label", *MONTH).groupBy("label", *KIND, *MONTH)
+    dated = _in_periods(months.agg(amount).repartition(name_tasks, "label"))
+    return dated.groupBy("label", *KIND, "period").agg(amount).withColumns(by_account)

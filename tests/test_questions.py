@@ -9,6 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.plans import upkeep
 from tallyhouse.reports.phrasing import draft
 from tallyhouse.reports.questions import answer_all
+from tallyhouse.sources.scratch import Scratch
 from tests.plain_answers import plain_answers
 from tests.support import account, fact, frame, star, values
 
@@ -188,3 +189,24 @@ def test_all_answers_of_a_data_set_equal_those_worked_out_one_by_one(spark, data
 def test_an_empty_star_has_no_facts_for_any_question(spark):
     asked = frame(spark, schemas.QUESTIONS, [(1, "Revenue?", AS_OF)])
     assert values(answer_all(star(spark, []), asked), "period", "amount") == [("all", None)]
+
+
+def test_short_rankings_store_no_total_per_request_and_account(spark, monkeypatch, any_size):
+    keys, months = range(1, 201), [f"2024-{month:02}" for month in range(1, 7)]
+    accounts = [account(key, f"Cost {key}") for key in keys]
+    ledger = star(spark, accounts, [fact(key, month, key) for key in keys for month in months])
+    texts = [*[f"Top 2 expense accounts in {month}" for month in months], "Expenses by account"]
+    asked = frame(spark, schemas.QUESTIONS, [(*numbered, AS_OF) for numbered in enumerate(texts)])
+    keep, sizes = Scratch.keep, []
+
+    def counting(scratch, rows):
+        stored = keep(scratch, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "keep", counting)
+    found = values(answer_all(ledger, asked), "period", "position", "label", "amount")
+    short = [(month, 201 - key, f"Cost {key}", key) for month in months for key in (200, 199)]
+    whole = [("all", 201 - key, f"Cost {key}", 6 * key) for key in keys]
+    assert sorted(found) == sorted(short + whole)
+    assert max(sizes) == len(found)
