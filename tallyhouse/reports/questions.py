@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
 from tallyhouse.functions import money, periods
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_null_safe, lookup
 from tallyhouse.operators.ranking import LEADERS_PER_TASK, top_per_group
 from tallyhouse.operators.star import Star
 from tallyhouse.reports.phrasing import ALL_TIME, ANY_CATEGORY, draft
@@ -167,9 +167,21 @@ def _account_lines(star: Star, monthly: DataFrame, terms: DataFrame, scratch: Sc
     cores = scratch.spark.sparkContext.defaultParallelism
     month_tasks, name_tasks = (max(cores, (size or 0) // AMOUNTS_PER_TASK + 1) for size in sizes)
 
-    booked = star.booked("account_name", *KIND, *MONTH)
+    booked = _narrowed(star, wanted, scratch).booked("account_name", *KIND, *MONTH)
     named = booked.withColumnRenamed("account_name", "label").dropna(subset="label")
     amount = money.total().alias("amount")
     months = named.repartition(month_tasks, "label", *MONTH).groupBy("label", *KIND, *MONTH)
     dated = _in_periods(months.agg(amount).repartition(name_tasks, "label"))
     return dated.groupBy("label", *KIND, "period").agg(amount).withColumns(by_account)
+
+
+def _narrowed(star: Star, wanted: DataFrame, scratch: Scratch) -> Star:
+    """Keep the kinds of accounts and the months that are ``wanted``.
+
+    The accounts are stored, so that their true size decides whether facts have to be shuffled.
+    """
+    named = star.accounts.select("account_key", "account_name", *KIND)
+    accounts = join_null_safe(named, wanted.select(*KIND).distinct(), KIND, "left_semi")
+    months = F.broadcast(wanted.select(*MONTH).distinct())
+    facts = join_null_safe(star.facts, months, MONTH, "left_semi")
+    return star.using(facts=facts, accounts=scratch.keep(accounts))

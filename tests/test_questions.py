@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.operators.star import Star
 from tallyhouse.plans import upkeep
 from tallyhouse.reports.phrasing import draft
 from tallyhouse.reports.questions import answer_all
@@ -210,3 +211,19 @@ def test_short_rankings_store_no_total_per_request_and_account(spark, monkeypatc
     whole = [("all", 201 - key, f"Cost {key}", 6 * key) for key in keys]
     assert sorted(found) == sorted(short + whole)
     assert max(sizes) == len(found)
+
+
+def test_only_the_facts_of_a_ranking_are_totalled_by_account(spark, monkeypatch):
+    facts = [*FACTS, fact(3, "2023-06", 7)]
+    asked = frame(spark, schemas.QUESTIONS, [(1, "Top payroll expense accounts last year", AS_OF)])
+    booked, named = Star.booked, []
+
+    def recording(ledger, *columns):
+        rows = booked(ledger, *columns)
+        if "account_name" in columns:
+            named.extend(values(rows, "account_name", "amount"))
+        return rows
+
+    monkeypatch.setattr(Star, "booked", recording)
+    found = answer_all(star(spark, ACCOUNTS, facts), asked)
+    assert values(found, "label", "amount") == named == [("Wages", 7)]
