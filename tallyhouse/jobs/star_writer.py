@@ -52,7 +52,7 @@ def write_records(
 
 def stage(run: Run, records: DataFrame, scratch: Scratch) -> DataFrame:
     """Assess the records into a scratch table, and meanwhile find out where new keys start."""
-    assessed = with_slots(cleaning.assess(records))
+    assessed = with_slots(cleaning.without_replaced_fields(cleaning.assess(records)))
     staged, _ = run_together(
         scratch.spark, partial(scratch.keep, assessed), partial(highest_keys, run.change)
     )

@@ -23,6 +23,14 @@ DEFAULTS = {
 # Why a record is rejected, in order of precedence.
 ERROR_TYPES = ("invalid_dates", "invalid_amount", "too_long")
 
+# The readings that take the place of raw fields in an accepted record.
+TYPED = {
+    "clean_name": "account_name",
+    "start_day": "period_start",
+    "end_day": "period_end",
+    "clean_amount": "amount",
+}
+
 NORMALIZED_COLUMNS = (
     "account_id",
     "account_name",
@@ -83,19 +91,19 @@ def assess(records: DataFrame) -> DataFrame:
     return with_columns_once(trimmed, **_readings()).drop("_amount").withColumns(_verdict())
 
 
+def without_replaced_fields(assessed: DataFrame) -> DataFrame:
+    """Empty the raw fields that neither ``accepted`` nor ``rejected`` returns, ahead of storing."""
+    is_rejected = F.isnotnull("error_type")
+    return assessed.withColumns({name: F.when(is_rejected, F.col(name)) for name in TYPED.values()})
+
+
 def accepted(assessed: DataFrame) -> DataFrame:
     """The records that passed, with typed dates and amount and with the defaults filled in."""
     filled = {name: or_default(name) for name in ("account_type", "source_system", "currency")}
-    typed = {
-        "clean_name": "account_name",
-        "start_day": "period_start",
-        "end_day": "period_end",
-        "clean_amount": "amount",
-    }
     return (
         assessed.where(F.isnull("error_type"))
-        .drop("error_type", "error_message", *typed.values())
-        .withColumnsRenamed(typed)
+        .drop("error_type", "error_message", *TYPED.values())
+        .withColumnsRenamed(TYPED)
         .withColumns(filled)
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import is_small
 from tallyhouse.functions import money, periods
-from tallyhouse.operators.joins import join_null_safe, lookup
+from tallyhouse.operators.joins import hashed, join_null_safe, lookup
 from tallyhouse.operators.star import Star
 
 # With the account, these columns identify an entry. A null source_record_id differs from ''.
@@ -65,7 +65,7 @@ def resolve_keys(records: DataFrame, accounts: DataFrame, sources: DataFrame) ->
     source_keys = sources.groupBy(F.col("source_name").alias("source_system")).agg(
         F.min("source_key").alias("source_key")
     )
-    account_keys = accounts.select("account_id", "account_key")
+    account_keys = hashed(accounts.select("account_id", "account_key"))
     salting = {"spread_by": ["slot"], "counted_in": records}
     sourced = lookup(records, source_keys, "source_system", **salting)
     return with_period_keys(lookup(sourced, account_keys, "account_id", **salting))

@@ -15,6 +15,8 @@ MAX_HOT_KEYS = 4_000
 HOT_KEY_MAPS = 256
 # The bitmap of ``sifted`` has at most this many 64-bit numbers, which is 8 MiB.
 MAX_BITMAP_WORDS = 1 << 20
+# A task builds a hash table from at most this many stored bytes. Such a table can't spill.
+MAX_HASHED_BYTES = 16 << 20
 
 LANE = "_lane"
 
@@ -32,6 +34,18 @@ def lookup(
     return salted_join(rows, table, keys, how, **salting).drop(LANE)
 
 
+def hashed(dimension: DataFrame) -> DataFrame:
+    """A stored table with few rows per key, marked so that a shuffled join to it sorts nothing.
+
+    Each task looks rows up in its own share of the table. A table that can be broadcast, or whose
+    shares might not fit in memory, is left as it is.
+    """
+    share = estimated_bytes(dimension) // shuffle_partitions(dimension.sparkSession)
+    if is_small(dimension) or share > MAX_HASHED_BYTES:
+        return dimension
+    return dimension.hint("shuffle_hash")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import built_once, is_small
 from tallyhouse.functions import money
-from tallyhouse.operators.joins import LANE, lookup, salted_join
+from tallyhouse.operators.joins import LANE, hashed, lookup, salted_join
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.revisions import current_table
 from tallyhouse.sources.scratch import Scratch
@@ -143,7 +143,7 @@ class Star:
 
     def joined(self, *account_columns: str) -> DataFrame:
         """Each fact that finds all its dimensions, with its days, source and account columns."""
-        accounts = self.accounts.select("account_key", *account_columns)
+        accounts = hashed(self.accounts.select("account_key", *account_columns))
         start = (F.col("date").alias("period_start"), "month_name", "year_month")
         end = F.col("date").alias("period_end")
         sourced = self.looking_up(self.facts, self.source_names(), "source_key")
@@ -173,14 +173,14 @@ class Star:
             return singles.join(F.broadcast(accounts), "account_key")
         if FINE_COLUMNS.intersection(grain) and "account_key" not in columns:
             singles = self.facts.selectExpr(*grain, *SINGLE_FACT, "fact_key")
-            return salted_join(singles, accounts, ["account_key"], spread_by=["fact_key"])
+            return salted_join(singles, hashed(accounts), ["account_key"], spread_by=["fact_key"])
         per_account = self.facts.groupBy(grain).agg(
             F.sum("amount").alias("amount"),
             F.count("*").alias("fact_count"),
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
         )
-        return per_account.join(accounts, "account_key")
+        return per_account.join(hashed(accounts), "account_key")
 
     def totals(self, *columns: str, also: Sequence[Column] = ()) -> DataFrame:
         """``total_amount``, ``fact_count`` and further aggregates of ``booked`` per group."""

@@ -1,5 +1,8 @@
 """Plans that load a data set's new deliveries into a scratch warehouse and show the outcome."""
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from tallyhouse.plans import sql_parts as sql
 from tallyhouse.plans.extraction import DOCUMENT_PARTS
 from tallyhouse.plans.upkeep import RECREATE_VIEWS_SQL
 from tallyhouse.reports import catalog, readers
-from tallyhouse.session import separate_session
+from tallyhouse.session import run_together, separate_session
 from tallyhouse.sources import column_reports, period_statements
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.scratch import materialize
@@ -231,12 +234,15 @@ def share_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, rules = inputs.star_copy(spark, data_dir), inputs.rules(spark, data_dir)
     lifecycle.initialize(warehouse)
     dashboard = readers.attach(separate_session(spark), warehouse.root.path)
-    stored = _read_views(dashboard, "stored")
-    with inputs.export_folders(spark, data_dir) as folders:
+    read = partial(_read_views, dashboard)
+    # Unpacking and removing the exports mostly wait for storage, so the reader works meanwhile.
+    with ExitStack() as exports:
+        unpack = partial(exports.enter_context, inputs.export_folders(spark, data_dir))
+        stored, folders = run_together(spark, partial(read, "stored"), unpack)
         lifecycle.full_refresh(warehouse, folders, rules, confirmed=True)
-    refreshed = _read_views(dashboard, "refreshed")
+        refreshed, _ = run_together(spark, partial(read, "refreshed"), exports.close)
     loading.load_records(warehouse, read_table(spark, data_dir, "raw_records"), rules=rules)
-    return union_all([stored, refreshed, _read_views(dashboard, "loaded")])
+    return union_all([stored, refreshed, read("loaded")])
 
 
 SHARE_WAREHOUSE_SQL = f"""

@@ -49,7 +49,8 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
         files = _with_empty_files(files)
     if size < listed * SMALL_FILE_BYTES:
         # Spark gives a task a few dozen files however small they are, and the largest to the same.
-        files = files.repartition(tasks, "escaped_name")
+        # It would drop a coalesce that came directly before the shuffle.
+        return _as_documents(files.coalesce(2 * tasks)).repartition(tasks, "file_name")
     return _as_documents(files)
 
 

@@ -6,16 +6,19 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.functions.text import WHITE_SPACE
-from tallyhouse.jobs import lifecycle
+from tallyhouse.jobs import lifecycle, loading, star_writer
+from tallyhouse.jobs.run_log import Run
+from tallyhouse.operators import joins
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import analyses, breakdowns, extraction, quality, records, reports, upkeep
 from tallyhouse.reports import standard
 from tallyhouse.session import using_settings
 from tallyhouse.sources import column_reports
+from tallyhouse.sources.documents import read_export_folder
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Snapshot
 from tests.samples import REPORT
-from tests.support import account, documents, fact, frame, keyed
+from tests.support import account, documents, fact, frame, keyed, raw, record, values
 
 
 @pytest.fixture
@@ -195,3 +198,32 @@ def test_monthly_reports_shuffle_the_facts_once(spark, data_root, executed, plan
 )
 def test_periods_reach_the_scan_of_the_facts(spark, data_dir, executed, report, pushed):
     assert {pushed in scan for scan in fact_scans(executed(report(spark, data_dir)))} == {True}
+
+
+def test_views_meet_many_accounts_without_sorting_facts(spark, data_dir, explained, large_tables):
+    text = explained(upkeep.recreate_views(spark, data_dir))
+    by_account = re.findall(r"(\w+Join)\nLeft keys \[\d\]: \[account_key", text)
+    assert set(by_account) == {"ShuffledHashJoin"}
+
+
+def test_accounts_too_many_to_hash_are_sorted(
+    spark, data_dir, explained, large_tables, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 1)
+    assert "ShuffledHashJoin" not in explained(upkeep.recreate_views(spark, data_dir))
+
+
+def test_small_files_are_read_by_few_tasks(spark, tmp_path, explained):
+    for number in range(100):
+        (tmp_path / f"{number}.json").write_text("{}")
+    files = read_export_folder(spark, str(tmp_path))
+    assert re.search(r"Exchange.*Coalesce.*Scan binaryFile", explained(files), re.DOTALL)
+    assert sorted(values(files, "doc_id")) == [(number,) for number in range(100)]
+
+
+def test_only_rejects_are_staged_with_their_raw_fields(spark, warehouse):
+    delivered = loading.loadable(raw(spark, record(1, "Rent", "5"), record(2, "Wages", "n/a")))
+    with Scratch(spark, "load") as scratch:
+        staged = star_writer.stage(Run(warehouse, "custom"), delivered, scratch)
+        found = values(staged.orderBy("record_id"), "account_name", "amount", "clean_amount")
+    assert found == [(None, None, 5), ("Wages", "n/a", None)]
